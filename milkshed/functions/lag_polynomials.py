@@ -1,0 +1,40 @@
+"""Polynomials in the one-month step back B, acting on a series held as an array.
+
+The polynomial 1 + Σ weight·B^lag is an ``array<struct<lag, weight>>`` of its terms after the
+leading 1. Values before the start of a series count as zero.
+"""
+
+from milkshed.functions.arrays import after
+from milkshed.functions.sql import let
+
+
+def from_weights(weights: str, sign: int, step: int) -> str:
+    """1 + sign·Σ weights[i]·B^(step·i), with i counted from 1."""
+    term = f"named_struct('lag', {step} * (_i + 1), 'weight', {sign} * _w)"
+    return f"transform({weights}, (_w, _i) -> {term})"
+
+
+def differencing(times: str, step: int) -> str:
+    """(1 - B^step) to the power ``times``, which is 0, 1 or 2."""
+    return from_weights(f"array(array(), array(-1D), array(-2D, 1D))[{times}]", 1, step)
+
+
+def product(left: str, right: str) -> str:
+    term = "named_struct('lag', _l.lag + _r.lag, 'weight', _l.weight * _r.weight)"
+    mixed = f"flatten(transform({right}, _r -> transform({left}, _l -> {term})))"
+    return f"concat({left}, {right}, {mixed})"
+
+
+def multiply(values: str, terms: str) -> str:
+    """Apply the polynomial to ``values``, which must be a column or a bound variable."""
+    earlier = f"IF(_term.lag > _t, 0D, {values}[_t - _term.lag])"
+    value = f"aggregate({terms}, _x, (_sum, _term) -> _sum + _term.weight * {earlier})"
+    return f"transform({values}, (_x, _t) -> {value})"
+
+
+def divide(values: str, terms: str, history: str = "cast(array() AS array<double>)") -> str:
+    """The continuation of ``history`` that the polynomial would turn into ``values``."""
+    earlier = "IF(_term.lag > size(_out), 0D, _out[size(_out) - _term.lag])"
+    value = f"aggregate({terms}, _x, (_sum, _term) -> _sum - _term.weight * {earlier})"
+    whole = f"aggregate({values}, {history}, (_out, _x) -> array_append(_out, {value}))"
+    return let("_whole", whole, after("_whole", f"size({history})"))

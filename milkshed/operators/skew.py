@@ -1,0 +1,139 @@
+"""Joins, group totals and numbering that stay parallel when one key holds most of the rows.
+
+Windows over a series are safe anywhere, since the calendar bounds a series. These helpers are for
+groups that nothing bounds, such as the runs, models or areas of one market. Each uses the plain
+plan only if the files behind its input are small enough for a single task.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from milkshed.functions.sql import named, over, with_columns
+from milkshed.sources.scratch import materialize
+
+# Session settings and their defaults.
+SMALL_INPUT_BYTES = "spark.milkshed.smallInputBytes", 16 * 1024 * 1024
+HOT_KEY_ROWS = "spark.milkshed.hotKeyRows", 200_000
+# Only this many keys are salted. Any other holds under a thousandth of the rows and joins as usual.
+SALTED_KEYS = 1000
+
+
+def task_count(frame: DataFrame) -> int:
+    """Partitions for CPU-heavy work: every core at least, and more as the input grows."""
+    spark = frame.sparkSession
+    by_size = _input_bytes(frame) // max(_setting(frame, SMALL_INPUT_BYTES), 1)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(by_size, configured))
+
+
+def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` ahead of CPU-heavy work, which adaptive execution sizes by bytes."""
+    return frame.repartition(task_count(frame), *keys) if keys else frame
+
+
+def fill_cores(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``spread`` a scan only if it is too small to give every core a split of its own."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    is_narrow = _input_bytes(frame) < cores * _setting(frame, SMALL_INPUT_BYTES)
+    return spread(frame, keys) if is_narrow else frame
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner, left, semi or anti join of many rows to few, with hot keys split over tasks.
+
+    The rows of a hot key are salted by a hash of ``salt_by``, which a retried task reproduces,
+    and only that key's lookup rows are replicated.
+    """
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'cast({key} AS {types[key]})' for key in keys)})"
+    hot = _hot_keys(rows, key_hash)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    slices = min(math.ceil(max(hot.values()) / _setting(rows, HOT_KEY_ROWS)), task_count(rows))
+    is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
+    salted = with_columns(rows, salt=f"IF({is_hot}, pmod(hash({', '.join(salt_by)}), {slices}), 0)")
+    copies = with_columns(lookup, salt=f"explode(sequence(0, IF({is_hot}, {slices - 1}, 0)))")
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], salt_by: Sequence[str], **aggregates: str
+) -> DataFrame:
+    """Put aggregates of each row's group beside it. ``rows`` is evaluated once."""
+    if _is_small(rows):
+        return with_columns(rows, **{name: f"{sql} {over(keys)}" for name, sql in aggregates.items()})
+    rows = materialize(rows)
+    return lookup_join(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys, salt_by)
+
+
+def number_within(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    number: str,
+    previous: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """``row_number`` as ``number``, and ``lag`` of the ``previous`` columns under their new names.
+
+    ``order`` must be unique within a group. Large groups are cut into sorted ranges that are
+    numbered separately; only one summary row per range meets in a window.
+    """
+    previous = previous or {}
+    if keys and not _hot_keys(rows, f"xxhash64({', '.join(keys)})"):
+        return _numbered(rows, keys, order, number, previous)
+
+    ranges = rows.repartitionByRange(task_count(rows), *keys, *order)
+    ranges = materialize(ranges.withColumn("range_no", F.spark_partition_id()))
+    range_key, rank = [*keys, "range_no"], f"struct({', '.join(order)})"
+    summaries = ranges.groupBy(*range_key).agg(
+        *named(size="count(*)", **{new: f"max_by({old}, {rank})" for new, old in previous.items()})
+    )
+    in_order = over(keys, "range_no")
+    carried = summaries.select(
+        *range_key,
+        *named(rows_before=f"sum(size) {in_order} - size"),
+        *named(**{f"carried_{new}": f"lag({new}) {in_order}" for new in previous}),
+    )
+    joined = _numbered(ranges, range_key, order, number, previous).join(carried, range_key)
+    stitched = {new: f"IF({number} = 1, carried_{new}, {new})" for new in previous}
+    joined = with_columns(joined, **stitched, **{number: f"int({number} + rows_before)"})
+    return joined.select(*rows.columns, number, *previous)
+
+
+def _numbered(rows, keys, order, number, previous) -> DataFrame:
+    window = over(keys, ", ".join(order))
+    lags = {new: f"lag({old}) {window}" for new, old in previous.items()}
+    return with_columns(rows, **{number: f"row_number() {window}"}, **lags)
+
+
+def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """Row counts of the heaviest keys that are too large for one task, by key hash."""
+    if _is_small(rows):
+        return {}
+    counts = rows.groupBy(F.expr(key_hash)).count()
+    hot = counts.where(F.col("count") > _setting(rows, HOT_KEY_ROWS))
+    return dict(hot.orderBy(F.desc("count")).take(SALTED_KEYS))
+
+
+def _is_small(frame: DataFrame) -> bool:
+    return _input_bytes(frame) <= _setting(frame, SMALL_INPUT_BYTES)
+
+
+def _input_bytes(frame: DataFrame) -> int:
+    """The size of the largest source behind ``frame``. Unknown sizes count as huge."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
+
+
+def _setting(frame: DataFrame, setting: tuple[str, int]) -> int:
+    name, default = setting
+    return int(frame.sparkSession.conf.get(name, str(default)))
