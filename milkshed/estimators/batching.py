@@ -1,16 +1,14 @@
 """Lay the series of one Arrow batch side by side so that NumPy can step through them together."""
 
+import math
 from collections import defaultdict
 
 import numpy as np
 
-# Series are padded to whole multiples of this many months. The width then depends on the series
-# alone, which keeps its floating-point result independent of its neighbours in the batch.
-WIDTH_STEP = 144
 
-
-def padded_width(series):
-    return -(-len(series) // WIDTH_STEP) * WIDTH_STEP
+def padded_width(series, step=144):
+    """A width that depends on the series alone, so its neighbours cannot change its rounding."""
+    return math.ceil(len(series) / step) * step
 
 
 def stack(series, width):

@@ -1,146 +1,84 @@
-"""The two fitting stages of the production model.
+"""The production model's two fitting stages.
 
 Stage one is a penalised regression on a broken-line trend and yearly waves (Taylor and Letham
-2018). Stage two is gradient-boosted regression trees on its errors (Chen and Guestrin 2016).
+2018). Stage two boosts trees on its errors.
 """
 
 import json
 
 import numpy as np
 
-from milkshed.estimators.batching import in_blocks, stack
+from milkshed.estimators.batching import in_blocks, padded_width, stack
+from milkshed.estimators.trees import boost
 
 YEAR_DAYS = 365.25
 LINE_PRIOR_SCALE = 5.0
-REWEIGHTING_STEPS = 40
 SMALLEST_VARIANCE = 1e-10
-# Errors are summed as whole multiples of this share of the series' size. The sums are then
-# exact, so splits that separate the same months tie exactly and the first feature always wins.
-ERROR_GRAIN = 2.0**-32
+# The Laplace prior's corner is rounded off by this much in each Newton step.
+CORNER_RADII = np.maximum(0.02 * 0.4 ** np.arange(20), 1e-7)
 
 
 def fit_models(rows):
     """Fit each row's series ``y`` on its ``days`` and ``features``, as its ``spec`` says."""
-    return in_blocks(rows, lambda row: (row["spec"], -(-len(row["y"]) // 24) * 24), _fit_block, 48)
+    return in_blocks(rows, lambda row: (row["spec"], padded_width(row["y"], 84)), _fit_block, 32)
 
 
 def _fit_block(rows, spec_json, width):
     spec = json.loads(spec_json)
     y, observed = stack([row["y"] for row in rows], width)
     days, _ = stack([row["days"] for row in rows], width)
-    features, _ = stack([row["features"].reshape(len(row["y"]), -1) for row in rows], width)
     scale = np.abs(y).max(axis=1, keepdims=True)
     scale[scale == 0] = 1
+    span = np.array([[row["days"][-1] - row["days"][0]] for row in rows])
 
-    parts, errors = _fit_trend_and_waves(y / scale, days, observed, spec)
-    parts = {name: values if name == "bend_days" else values * scale for name, values in parts.items()}
-    parts["split_features"], parts["split_values"], leaves = _boost(errors, features, observed, spec)
-    parts["leaves"] = leaves * scale
-    return [dict(zip(parts, values)) for values in zip(*parts.values())]
-
-
-def _fit_trend_and_waves(y, days, observed, spec):
-    """The posterior mode, reached by treating the Laplace prior as a reweighted ridge penalty."""
-    months = observed.sum(axis=1, keepdims=True)
-    span = days.max(axis=1, keepdims=True, where=observed, initial=-np.inf) - days[:, :1]
-    reach = np.floor(months * spec["changepoint_range"]) - 1
-    ranks = np.arange(1, spec["changepoints"] + 1)
-    count = np.clip(reach, 1, max(spec["changepoints"], 1))
-    bend_rows = np.where(ranks <= count, np.round(ranks * reach / count), months - 1)
-    bend_days = np.take_along_axis(days, bend_rows.astype(int), axis=1)
-
-    knots = np.column_stack([days[:, :1], bend_days])
+    bend_days = _changepoints(days, observed.sum(axis=1, keepdims=True), spec)
+    knots = np.column_stack([days[:, 0], bend_days])
     ramps = np.maximum(days[:, None, :] - knots[:, :, None], 0) / span[:, :, None]
-    harmonics = np.arange(1, spec["yearly_order"] + 1)[:, None]
-    angles = 2 * np.pi / YEAR_DAYS * harmonics * days[:, None, :]
+    angles = 2 * np.pi / YEAR_DAYS * np.arange(1, spec["yearly_order"] + 1)[:, None] * days[:, None, :]
     design = np.concatenate([observed[:, None, :], ramps, np.sin(angles), np.cos(angles)], axis=1)
-    design *= observed[:, None, :]
-    gram, moments = design @ design.transpose(0, 2, 1), design @ y[..., None]
+    bends = slice(2, 2 + spec["changepoints"])
+    weights, errors = _posterior_mode(y / scale, design * observed[:, None, :], bends, spec)
 
-    bends, diagonal = slice(2, 2 + len(ranks)), np.arange(gram.shape[1])
-    precision = np.full(gram.shape[:2], spec["seasonality_scale"] ** -2.0)
-    precision[:, :2], precision[:, bends] = LINE_PRIOR_SCALE**-2, spec["changepoint_scale"] ** -2.0
-    errors = (y - y.sum(axis=1, keepdims=True) / months) * observed
-    squares = gram[:, diagonal, diagonal]
-    for _ in range(REWEIGHTING_STEPS):
-        variance = np.maximum((errors**2).sum(axis=1, keepdims=True) / months, SMALLEST_VARIANCE)
-        gram[:, diagonal, diagonal] = squares + variance * precision
-        weights = np.linalg.solve(gram, moments)[..., 0]
-        errors = y - (weights[:, None, :] @ design)[:, 0]
-        precision[:, bends] = 1 / (spec["changepoint_scale"] * (np.abs(weights[:, bends]) + 1e-9))
+    features = np.concatenate([row["features"].reshape(len(row["y"]), -1) for row in rows]).T
+    split_features, split_values, leaves = boost(errors[observed], features, observed.sum(axis=1), spec)
     parts = {
-        "line": weights[:, :2] / np.column_stack([np.ones_like(span), span]),
+        "line": weights[:, :2] * scale / np.column_stack([np.ones_like(span), span]),
         "bend_days": bend_days,
-        "bend_slopes": weights[:, bends] / span,
-        "waves": weights[:, bends.stop :],
+        "bend_slopes": weights[:, bends] * scale / span,
+        "waves": weights[:, bends.stop :] * scale,
+        "split_features": split_features,
+        "split_values": split_values,
+        "leaves": leaves * scale,
     }
-    return parts, errors
-
-
-def _boost(errors, features, observed, spec):
-    """Trees as complete binary heaps, laid end to end: split features, split values, leaves."""
-    features = np.ascontiguousarray(features.transpose(0, 2, 1))
-    by_value = np.argsort(features, axis=2, kind="stable")
-    trees = []
-    for _ in range(spec["trees"]):
-        grains = np.round(errors / ERROR_GRAIN)
-        node, columns, values = np.zeros(errors.shape, int), [], []
-        for level in range(spec["depth"]):
-            node[~observed] = 2**level
-            column, value = _best_splits(grains, features, by_value, node, 2**level, spec)
-            own_column = np.take_along_axis(column, node, axis=1)[:, None, :]
-            own_value = np.take_along_axis(features, own_column, axis=1)[:, 0]
-            node = 2 * node + (own_value >= np.take_along_axis(value, node, axis=1))
-            columns.append(column[:, :-1])
-            values.append(value[:, :-1])
-        node[~observed] = 2 ** spec["depth"]
-        total, size = _node_totals(grains, node, 2 ** spec["depth"])
-        leaves = spec["learning_rate"] * ERROR_GRAIN * total / np.maximum(size + spec["leaf_penalty"], 1)
-        errors = errors - np.take_along_axis(leaves, node, axis=1)
-        trees.append((np.hstack(columns), np.hstack(values), leaves[:, :-1]))
-    if not trees:
-        return np.zeros((3, len(errors), 0), int)
-    return [np.hstack(part) for part in zip(*trees)]
-
-
-def _node_totals(grains, node, nodes):
-    """Error sum and month count per series and node; the extra last node holds the padding."""
-    slots = (node + (nodes + 1) * np.arange(len(node))[:, None]).ravel()
-    shape = len(node), nodes + 1
-    total = np.bincount(slots, grains.ravel(), shape[0] * shape[1]).reshape(shape)
-    return total, np.bincount(slots, None, shape[0] * shape[1]).reshape(shape)
-
+    return [dict(zip(parts, values)) for values in zip(*parts.values())]
 
-def _best_splits(grains, features, by_value, node, nodes, spec):
-    """Score every cut of every node on every feature. A node that gains nothing sends all left."""
-    series, columns, width = features.shape
-    each, penalty = np.arange(series)[:, None], spec["leaf_penalty"]
-    row_starts = width * np.arange(series * columns).reshape(series, columns, 1)
-    flat = by_value + width * each[..., None]
-    by_node = np.argsort(node.astype(np.min_scalar_type(nodes)).take(flat), axis=2, kind="stable")
-    order = by_value.take(by_node + row_starts)
-    ordered = features.take(order + row_starts)
 
-    total, size = _node_totals(grains, node, nodes)
-    owner = np.sort(node, axis=1)
-    whole = total[each, owner]
-    right_size = size.cumsum(axis=1)[each, owner] - np.arange(1, width + 1)
-    left_size = size[each, owner] - right_size
-    right = total.cumsum(axis=1)[each, owner][:, None] - grains.take(order + width * each[..., None]).cumsum(axis=2)
-    left = whole[:, None] - right
-    score = left * left * (1 / (left_size + penalty))[:, None]
-    score += right * right * (1 / np.maximum(right_size + penalty, 1))[:, None]
-    score[..., :-1] *= ordered[..., 1:] > ordered[..., :-1]
+def _changepoints(days, months, spec):
+    """Evenly spaced early months. Those that do not fit go to the last month, where they idle."""
+    reach = np.maximum(np.floor(months * spec["changepoint_range"]) - 1, 0)
+    ranks, count = np.arange(1, spec["changepoints"] + 1), np.minimum(reach, spec["changepoints"])
+    rows = np.where(ranks <= count, np.round(ranks * reach / np.maximum(count, 1)), months - 1)
+    return np.take_along_axis(days, rows.astype(int), axis=1)
 
-    column = score.argmax(axis=1)
-    gain = score.max(axis=1) - whole * whole / (size[each, owner] + penalty)
-    gain[right_size == 0] = 0
-    top = np.zeros((series, nodes + 1))
-    np.maximum.at(top.reshape(-1), (owner + (nodes + 1) * each).ravel(), gain.ravel())
-    at, cut = np.nonzero((gain > 0) & (gain == top[each, owner]))
-    first = np.full((series, nodes + 1), columns * width)
-    np.minimum.at(first, (at, owner[at, cut]), column[at, cut] * width + cut)
 
-    column, cut = np.divmod(np.where(top > 0, first, 0), width)
-    middle = (ordered[each, column, cut] + ordered[each, column, cut + 1]) / 2
-    return column, np.where(top > 0, middle, np.inf)
+def _posterior_mode(y, design, bends, spec):
+    """Primal-dual Newton steps (Chan, Golub and Mulet 1999), alternating with the noise level."""
+    gram, moments = design @ design.transpose(0, 2, 1), (design @ y[..., None])[..., 0]
+    diagonal, months = np.arange(gram.shape[1]), gram[:, 0, :1].copy()
+    squares = gram[:, diagonal, diagonal]
+    curvature, pull = np.full(moments.shape, spec["seasonality_scale"] ** -2.0), np.zeros(moments.shape)
+    curvature[:, :2] = LINE_PRIOR_SCALE**-2
+    errors = y - moments[:, :1] / months * design[:, 0]
+    changes = signs = np.zeros((len(y), spec["changepoints"]))
+    for radius in CORNER_RADII:
+        variance = np.maximum((errors**2).sum(axis=1, keepdims=True) / months, SMALLEST_VARIANCE)
+        size = np.sqrt(changes**2 + radius**2)
+        bending = (1 - signs * changes / size) / size
+        offset = changes / size - bending * changes
+        curvature[:, bends], pull[:, bends] = np.array([bending, offset]) / spec["changepoint_scale"]
+        gram[:, diagonal, diagonal] = squares * (1 + 1e-13) + variance * curvature
+        weights = np.linalg.solve(gram, (moments - variance * pull)[..., None])[..., 0]
+        errors = y - (weights[:, None, :] @ design)[:, 0]
+        changes = weights[:, bends]
+        signs = np.clip(offset + bending * changes, -1, 1)
+    return weights, errors

@@ -55,14 +55,15 @@ def lookup_join(
     """
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'cast({key} AS {types[key]})' for key in keys)})"
-    hot = _hot_keys(rows, key_hash)
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    slices = min(math.ceil(max(hot.values()) / _setting(rows, HOT_KEY_ROWS)), task_count(rows))
-    is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
-    salted = with_columns(rows, salt=f"IF({is_hot}, pmod(hash({', '.join(salt_by)}), {slices}), 0)")
-    copies = with_columns(lookup, salt=f"explode(sequence(0, IF({is_hot}, {slices - 1}, 0)))")
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    if hot := _hot_keys(rows, key_hash):
+        slices = min(math.ceil(max(hot.values()) / _setting(rows, HOT_KEY_ROWS)), task_count(rows))
+        is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
+        salt = f"IF({is_hot}, pmod(hash({', '.join(salt_by)}), {slices}), 0)"
+        copies = with_columns(lookup, salt=f"explode(sequence(0, IF({is_hot}, {slices - 1}, 0)))")
+        joined = with_columns(rows, salt=salt).join(copies, [*keys, "salt"], how).drop("salt")
+    else:
+        joined = rows.join(lookup, list(keys), how)
+    return joined.select(*types, *(name for name in joined.columns if name not in types))
 
 
 def with_group_totals(
