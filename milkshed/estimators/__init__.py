@@ -1,7 +1,7 @@
 """Numerical steps that Spark has no built-in for, run inside tasks on batches of series.
 
-Only parameter estimation lives here. Assembling and screening series, building features,
-replaying, scoring and choosing models are all Spark expressions in ``milkshed.operators``.
+Only least squares, tree growing and month-by-month recursions live here. Assembling and screening
+series, building features, testing, scoring and ranking are Spark jobs in ``milkshed.operators``.
 Every function treats the series of a batch independently, so a result never depends on how
 Spark happened to partition the rows.
 """

@@ -2,22 +2,22 @@
 
 The series arrive already differenced. Models are fitted by conditional sum of squares, with
 everything before the first month taken as zero, which is how saved models are replayed too.
-An order is the tuple (p, q, seasonal p, seasonal q, constant).
+An order is (p, q, seasonal p, seasonal q, constant). A parameter vector has room for the largest
+order, and ends with the constant.
 """
 
 import numpy as np
 
 from milkshed.estimators.batching import in_blocks, padded_width, stack
-from milkshed.estimators.least_squares import minimise
+from milkshed.estimators.lag_filters import POLYNOMIALS, SEASON, divide, whiten
+from milkshed.estimators.least_squares import minimise, standard_errors
 
 LARGEST_ORDER = (5, 5, 2, 2)
 FIRST_ORDERS = [(2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)]
 MOVES = [(1, 0, 0, 0), (0, 1, 0, 0), (1, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (0, 0, 1, 1)]
-# Where each lag polynomial sits in a parameter vector, its sign and its step in months.
-AR, MA = (slice(0, 5), -1, 1), (slice(5, 10), 1, 1)
-SEASONAL_AR, SEASONAL_MA = (slice(10, 12), -1, 12), (slice(12, 14), 1, 12)
-POLYNOMIALS = {"ar": AR, "ma": MA, "seasonal_ar": SEASONAL_AR, "seasonal_ma": SEASONAL_MA}
-# For each parameter, the entry of the order that governs it and the size that switches it on.
+# Where each polynomial ends in a parameter vector. Then, for each parameter, the entry of the
+# order that governs it and the size that switches it on.
+ENDS = np.cumsum(LARGEST_ORDER)
 GOVERNED_BY = np.repeat(range(5), (*LARGEST_ORDER, 1))
 NEEDS_SIZE = np.concatenate([np.arange(1, size + 1) for size in (*LARGEST_ORDER, 1)])
 STABILITY_MARGIN = 0.999
@@ -26,131 +26,99 @@ SMALLEST_VARIANCE = 1e-24
 
 def search_orders(rows):
     """The lowest-AIC model found for each row's differenced series ``w``."""
-    return in_blocks(rows, lambda row: (padded_width(row["w"]),), _search_block, block_size=96)
+    return in_blocks(rows, lambda row: (padded_width(len(row["w"])),), _search_block, 128)
 
 
 def _search_block(rows, width):
     w, observed = stack([row["w"] for row in rows], width)
-    tried, best = [set() for _ in rows], [None] * len(rows)
+    months = observed.sum(axis=1)
+    scale = np.sqrt((w * w).sum(axis=1) / months)
+    scale[scale == 0] = 1
+    w /= scale[:, None]
+
+    best, tried = [None] * len(rows), [set() for _ in rows]
+    aic, x, errors = np.full(len(rows), np.inf), np.zeros((len(rows), len(NEEDS_SIZE))), w.copy()
     wanted = [
         {(*order, int(row["allows_constant"])) for order in FIRST_ORDERS} | {(0, 0, 0, 0, 0)}
         for row in rows
     ]
     while any(wanted):
-        at, orders = zip(*[(at, order) for at, new in enumerate(wanted) for order in sorted(new)])
-        hints = np.array([best[i]["vector"] if best[i] else np.zeros(len(NEEDS_SIZE)) for i in at])
-        for i, model in zip(at, _fit(w[list(at)], observed[list(at)], orders, hints)):
-            tried[i].add(model["order"])
-            if best[i] is None or model["aic"] < best[i]["aic"]:
-                best[i] = model
+        owners, orders = map(list, zip(*[(at, order) for at, new in enumerate(wanted) for order in sorted(new)]))
+        for at, order, *fit in zip(owners, orders, *_fit(w[owners], observed[owners], orders, x[owners])):
+            tried[at].add(order)
+            if fit[0] < aic[at]:
+                best[at], aic[at], x[at], errors[at] = order, *fit
         wanted = [
-            _neighbours(model["order"], row["allows_constant"]) - seen
-            for model, row, seen in zip(best, rows, tried)
+            _neighbours(order, row["allows_constant"]) - seen
+            for order, row, seen in zip(best, rows, tried)
         ]
-    return [_describe(model, len(seen)) for model, seen in zip(best, tried)]
+
+    used, variance = _used(best), (errors * errors).sum(axis=1) / months
+    spread = standard_errors(_slopes(x, errors, observed), used, variance)
+    x[:, -1], spread[:, -1] = x[:, -1] * scale, spread[:, -1] * scale
+    for at, order in enumerate(best):
+        yield {
+            **{name: part[:size] for name, part, size in zip(POLYNOMIALS, np.split(x[at], ENDS), order)},
+            "mu": x[at, -1],
+            "has_constant": bool(order[-1]),
+            "std_errors": spread[at, used[at]],
+            "sigma2": variance[at] * scale[at] ** 2,
+            "aic": aic[at] + 2 * months[at] * np.log(scale[at]),
+            "models_tried": len(tried[at]),
+        }
 
 
 def _neighbours(order, allows_constant):
     *sizes, constant = order
-    moved = ([size + sign * by for size, by in zip(sizes, move)] for move in MOVES for sign in (1, -1))
-    near = {(*new, constant) for new in moved if all(0 <= a <= b for a, b in zip(new, LARGEST_ORDER))}
-    return near | {(*sizes, 1 - constant)} if allows_constant else near
+    near = {(*sizes, 1 - constant)} if allows_constant else set()
+    for move in MOVES:
+        for sign in (1, -1):
+            moved = [size + sign * by for size, by in zip(sizes, move)]
+            if all(0 <= size <= largest for size, largest in zip(moved, LARGEST_ORDER)):
+                near.add((*moved, constant))
+    return near
 
 
-def _describe(model, models_tried):
-    used = np.array(model["order"])[GOVERNED_BY] >= NEEDS_SIZE
-    return {
-        **{name: model["vector"][part][used[part]] for name, (part, _, _) in POLYNOMIALS.items()},
-        "mu": model["vector"][-1],
-        "has_constant": bool(used[-1]),
-        "std_errors": model["spread"][used],
-        "sigma2": model["sigma2"],
-        "aic": model["aic"],
-        "models_tried": models_tried,
-    }
+def _used(orders):
+    return np.array(orders)[:, GOVERNED_BY] >= NEEDS_SIZE
 
 
 def _fit(w, observed, orders, hints):
-    """Fit one order per row, starting from white noise or from the row's hint."""
-    months = observed.sum(axis=1)
-    scale = np.sqrt((w * w).sum(axis=1) / months)
-    scale[scale == 0] = 1
-    w = w / scale[:, None]
-    used = np.array(orders)[:, GOVERNED_BY] >= NEEDS_SIZE
-    starts = np.stack([np.zeros_like(hints), hints])
-    starts[..., -1] = w.sum(axis=1) / months
+    """AIC, parameters and residuals of one order per row. Unstable fits get an infinite AIC."""
 
     def residuals(x, at):
-        x = np.moveaxis(x, -1, 0).copy()
-        return _by_series(_whiten(w[at].T[:, None] - x[-1], x), observed[at])
-
-    def jacobian(x, at, errors):
-        x, errors = x.T.copy(), errors.T.copy()
-        slopes = np.zeros((len(at), len(x), len(errors)))
-        for polynomial in POLYNOMIALS.values():
-            part, _, step = polynomial
-            undone = -_divide(errors, x, polynomial).T
-            for lag, parameter in enumerate(range(part.start, part.stop), 1):
-                slopes[:, parameter, lag * step :] = undone[:, : -lag * step]
-        slopes[:, -1] = -_whiten(np.ones_like(errors), x).T
-        slopes.transpose(0, 2, 1)[~observed[at]] = 0
-        return slopes
-
-    bound = np.where(used, np.inf, 0)
-    x, sse, spread = minimise(residuals, jacobian, starts * used, -bound, bound)
-    stable = np.all([_is_stable(-sign * x[:, part]) for part, sign, _ in POLYNOMIALS.values()], axis=0)
-    variance = np.maximum(sse / months, SMALLEST_VARIANCE)
-    aic = months * (np.log(2 * np.pi * variance * scale**2) + 1) + 2 * (used.sum(axis=1) + 1)
-    spread *= np.sqrt(variance)[:, None]
-    x[:, -1], spread[:, -1] = x[:, -1] * scale, spread[:, -1] * scale
-    fields = {
-        "order": orders,
-        "vector": x,
-        "spread": spread,
-        "sigma2": sse / months * scale**2,
-        "aic": np.where(stable, aic, np.inf),
-    }
-    return [dict(zip(fields, values)) for values in zip(*fields.values())]
-
-
-def _by_series(by_month, observed):
-    values = np.ascontiguousarray(np.moveaxis(by_month, 0, -1))
-    values[:, ~observed] = 0
-    return values
-
-
-def _whiten(values, x):
-    values = _multiply(_multiply(values, x, AR), x, SEASONAL_AR)
-    return _divide(_divide(values, x, SEASONAL_MA), x, MA)
-
-
-def _terms(x, polynomial):
-    part, sign, step = polynomial
-    return [(lag * step, sign * weight) for lag, weight in enumerate(x[part], 1) if weight.any()]
+        *weights, [mu] = np.split(np.moveaxis(x, -1, 0).copy(), ENDS)
+        errors = whiten(w[at].T[:, None] - mu, *weights)
+        return np.multiply(np.moveaxis(errors, 0, -1), observed[at], order="C")
 
+    months, used = observed.sum(axis=1), _used(orders)
+    starts, bound = np.stack([np.zeros_like(hints), hints]), np.where(used, np.inf, 0)
+    starts[..., -1] = w.sum(axis=1) / months
+    x, errors = minimise(residuals, lambda x, at, e: _slopes(x, e, observed[at]), starts * used, -bound, bound)
 
-def _multiply(values, x, polynomial):
-    result = values.copy()
-    for lag, weight in _terms(x, polynomial):
-        result[lag:] += weight * values[:-lag]
-    return result
+    ar, ma, seasonal_ar, seasonal_ma, _ = np.split(x, ENDS, axis=1)
+    stable = _is_stable(ar) & _is_stable(-ma) & _is_stable(seasonal_ar) & _is_stable(-seasonal_ma)
+    variance = np.maximum((errors * errors).sum(axis=1) / months, SMALLEST_VARIANCE)
+    aic = months * (np.log(2 * np.pi * variance) + 1) + 2 * (used.sum(axis=1) + 1)
+    return np.where(stable, aic, np.inf), x, errors
 
 
-def _divide(values, x, polynomial):
-    part, sign, step = polynomial
-    reach = max((lag for lag, _ in _terms(x, polynomial)), default=0) // step
-    if not reach:
-        return values
-    blocks = np.concatenate([values, np.zeros((reach * step, *values.shape[1:]))])
-    blocks = blocks.reshape(-1, step, *values.shape[1:])
-    weights = sign * x[part][:reach, None]
-    for done in range(len(blocks) - reach):
-        blocks[done + 1 : done + 1 + reach] -= weights * blocks[done]
-    return blocks[:-reach].reshape(values.shape)
+def _slopes(x, errors, observed):
+    """The Jacobian: for a weight, the lagged residuals with its own polynomial divided out."""
+    ar, ma, seasonal_ar, seasonal_ma, _ = np.split(x.T.copy(), ENDS)
+    errors, slopes = errors.T.copy(), np.zeros((*x.shape, errors.shape[1]))
+    columns = iter(slopes.transpose(1, 0, 2))
+    for weights, step in ((-ar, 1), (ma, 1), (-seasonal_ar, SEASON), (seasonal_ma, SEASON)):
+        undone = np.negative(divide(errors, weights, step).T, order="C")
+        for lag in range(step, step * len(weights) + 1, step):
+            next(columns)[:, lag:] = undone[:, :-lag]
+    next(columns)[:] = -whiten(np.ones_like(errors), ar, ma, seasonal_ar, seasonal_ma).T
+    slopes.transpose(0, 2, 1)[~observed] = 0
+    return slopes
 
 
 def _is_stable(weights):
-    """Whether 1 - Σ weights[i] B^(i+1) has all roots outside the unit circle (step-down test)."""
+    """Whether 1 - Σ weights[i]·B^(i+1) has all roots outside the unit circle (step-down test)."""
     stable = np.ones(len(weights), bool)
     while weights.shape[1]:
         last, rest = weights[:, -1:], weights[:, :-1]

@@ -2,19 +2,21 @@
 
 import math
 from collections import defaultdict
+from itertools import batched
 
 import numpy as np
 
 
-def padded_width(series, step=144):
+def padded_width(months, step=144):
     """A width that depends on the series alone, so its neighbours cannot change its rounding."""
-    return math.ceil(len(series) / step) * step
+    return math.ceil(months / step) * step
 
 
-def stack(series, width):
+def stack(series, width=None):
     """A zero-padded matrix with one series per row, and the mask of its real entries."""
-    observed = np.arange(width) < np.array([len(values) for values in series])[:, None]
-    matrix = np.zeros(observed.shape + series[0].shape[1:])
+    lengths = np.array([len(values) for values in series])
+    observed = np.arange(width or lengths.max()) < lengths[:, None]
+    matrix = np.zeros(observed.shape)
     matrix[observed] = np.concatenate(series)
     return matrix, observed
 
@@ -26,8 +28,7 @@ def in_blocks(rows, shape_of, fit_block, block_size):
         positions[shape_of(row)].append(position)
     results = [None] * len(rows)
     for shape, alike in positions.items():
-        for first in range(0, len(alike), block_size):
-            block = alike[first : first + block_size]
+        for block in batched(alike, block_size):
             for position, result in zip(block, fit_block([rows[at] for at in block], *shape)):
                 results[position] = result
     return results

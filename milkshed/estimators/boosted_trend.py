@@ -20,7 +20,7 @@ CORNER_RADII = np.maximum(0.02 * 0.4 ** np.arange(20), 1e-7)
 
 def fit_models(rows):
     """Fit each row's series ``y`` on its ``days`` and ``features``, as its ``spec`` says."""
-    return in_blocks(rows, lambda row: (row["spec"], padded_width(row["y"], 84)), _fit_block, 32)
+    return in_blocks(rows, lambda row: (row["spec"], padded_width(len(row["y"]), 84)), _fit_block, 32)
 
 
 def _fit_block(rows, spec_json, width):
@@ -40,7 +40,10 @@ def _fit_block(rows, spec_json, width):
     weights, errors = _posterior_mode(y / scale, design * observed[:, None, :], bends, spec)
 
     features = np.concatenate([row["features"].reshape(len(row["y"]), -1) for row in rows]).T
-    split_features, split_values, leaves = boost(errors[observed], features, observed.sum(axis=1), spec)
+    lengths, corrections = observed.sum(axis=1), np.zeros_like(y)
+    corrections[observed], split_features, split_values, leaves = boost(errors[observed], features, lengths, spec)
+    seasonal = (weights[:, None, bends.stop :] @ design[:, bends.stop :])[:, 0]
+    in_sample = {"trend": y / scale - errors - seasonal, "seasonal": seasonal, "boost": corrections}
     parts = {
         "line": weights[:, :2] * scale / np.column_stack([np.ones_like(span), span]),
         "bend_days": bend_days,
@@ -50,6 +53,8 @@ def _fit_block(rows, spec_json, width):
         "split_values": split_values,
         "leaves": leaves * scale,
     }
+    for name, values in in_sample.items():
+        parts[name] = [months[:length] for months, length in zip(values * scale, lengths)]
     return [dict(zip(parts, values)) for values in zip(*parts.values())]
 
 

@@ -1,9 +1,12 @@
-"""Least-squares weights and start states of Holt-Winters variants."""
+"""The Holt-Winters recursion over many series at once, and its least-squares parameters.
+
+A model's parameters are alpha, beta, gamma, phi, start level, start slope and start seasons.
+"""
 
 import numpy as np
 
 from milkshed.estimators.batching import in_blocks, padded_width, stack
-from milkshed.estimators.least_squares import minimise
+from milkshed.estimators.least_squares import minimise, standard_errors
 
 # Coarse grid of (alpha, beta, gamma); the search starts from its best point.
 START_WEIGHTS = np.array(
@@ -13,29 +16,53 @@ PHI_LOWEST, PHI_START, PHI_HIGHEST = 0.5, 0.998, 0.9999
 NUDGE = 1e-7
 
 
+def replay_models(rows):
+    """The ``fits``, ``sse`` and ``forecasts`` of given ``parameters``; none if a model fails."""
+
+    def shape(row):
+        months = len(row["y"]) + row["horizon"]
+        return padded_width(months, 156), row["trend"], row["seasonal"], len(row["parameters"])
+
+    return in_blocks(rows, shape, _replay_block, 2048)
+
+
 def fit_variants(rows):
-    """Fit each row's ``y`` with the variant that the row names; a failed fit gives no values."""
-    return in_blocks(rows, _variant, _fit_block, block_size=512)
+    """The same with the ``parameters`` and ``std_errors`` estimated for each row's variant."""
 
+    def shape(row):
+        variant = row["trend"], row["damped"], row["seasonal"], row["season_length"]
+        return padded_width(len(row["y"])), *variant
 
-def _variant(row):
-    return padded_width(row["y"]), row["trend"], row["damped"], row["seasonal"], row["season_length"]
+    fits = in_blocks(rows, shape, _fit_block, 512)
+    paths = replay_models([row | fit for row, fit in zip(rows, fits)])
+    return [path and path | fit for path, fit in zip(paths, fits)]
+
+
+def _replay_block(rows, width, trend, seasonal, size):
+    y, observed = stack([row["y"] for row in rows], width)
+    parameters, _ = stack([row["parameters"] for row in rows], size)
+    for row, path in zip(rows, _predict(y, observed, parameters, trend, seasonal).copy()):
+        fits, forecasts = path[: len(row["y"])], path[len(row["y"]) :][: row["horizon"]]
+        result = {"fits": fits, "sse": np.square(row["y"] - fits).sum(), "forecasts": forecasts}
+        yield result if np.isfinite(forecasts).all() else {}
 
 
 def _fit_block(rows, width, trend, damped, seasonal, season_length):
-    """A parameter vector is alpha, beta, gamma, phi, level, slope and all seasons but the last."""
     y, observed = stack([row["y"] for row in rows], width)
     scale = np.abs(y).max(axis=1, keepdims=True)
     y /= scale
-    if "mul" in (trend, seasonal):
-        y[(observed & (y <= 0)).any(axis=1)] = np.nan
 
     def residuals(x, at):
-        return _one_step_errors(y[at], observed[at], x, trend, damped, seasonal)
+        fits = _predict(y[at], observed[at], _with_last_season(x, seasonal), trend, seasonal)
+        errors = np.subtract(y[at], fits, order="C")
+        errors[:, ~observed[at]] = 0
+        return errors
 
     def jacobian(x, at, errors):
-        nudged = x + NUDGE * np.eye(x.shape[1])[:, None, :]
-        return ((residuals(nudged, at) - errors) / NUDGE).transpose(1, 0, 2)
+        changes = residuals(x + NUDGE * np.eye(x.shape[1])[:, None, :], at)
+        changes -= errors
+        changes *= 1 / NUDGE
+        return changes.transpose(1, 0, 2)
 
     state = _start_state(y, observed, trend, seasonal, season_length)
     starts = np.empty((len(START_WEIGHTS), len(y), 4 + state.shape[1]))
@@ -44,21 +71,21 @@ def _fit_block(rows, width, trend, damped, seasonal, season_length):
     lower, upper = np.full_like(starts[0], -np.inf), np.full_like(starts[0], np.inf)
     lower[:, :4] = 0, 0, 0, PHI_LOWEST if damped else 1
     upper[:, :4] = 1, 1, 1, PHI_HIGHEST if damped else 1
-    x, sse, spread = minimise(residuals, jacobian, starts, lower, upper)
+    x, errors = minimise(residuals, jacobian, starts, lower, upper)
 
+    variance = (errors * errors).sum(axis=1) / observed.sum(axis=1)
+    spread = standard_errors(jacobian(x, slice(None), errors), (x > lower) & (x < upper), variance)
     in_litres = [False] * 4 + [True, trend == "add"] + [seasonal == "add"] * season_length
     unit = np.where(in_litres, scale, 1.0)
-    estimates = np.column_stack([x, _last_season(x[:, 6:], seasonal)]) * unit
-    spread = spread * np.sqrt(sse / observed.sum(axis=1))[:, None] * unit[:, :-1]
-    return [
-        {"estimates": estimates[at], "std_errors": spread[at]} if np.isfinite(sse[at]) else {}
-        for at in range(len(rows))
-    ]
+    for parameters, std_errors in zip(_with_last_season(x, seasonal) * unit, spread * unit[:, :-1]):
+        yield {"parameters": parameters, "std_errors": std_errors}
 
 
-def _last_season(others, seasonal):
+def _with_last_season(x, seasonal):
     """Start seasons average 0, or 1 as factors; otherwise they could trade off with the level."""
-    return (others.shape[-1] + 1) * (seasonal == "mul") - others.sum(axis=-1)
+    others = x[..., 6:]
+    last = (others.shape[-1] + 1) * (seasonal == "mul") - others.sum(axis=-1, keepdims=True)
+    return np.concatenate([x, last], axis=-1)
 
 
 def _start_state(y, observed, trend, seasonal, season_length):
@@ -84,31 +111,28 @@ def _start_state(y, observed, trend, seasonal, season_length):
     return np.column_stack([level, slope, seasons[:, :-1]])
 
 
-def _one_step_errors(y, observed, x, trend, damped, seasonal):
-    """The recursion in error-correction form; NaN where a multiplicative model breaks down."""
-    alpha, beta, gamma, phi, level, slope, *seasons = np.moveaxis(x, -1, 0).copy()
-    seasons.append(_last_season(x[..., 6:], seasonal))
-    errors = np.empty((y.shape[1], *level.shape))
-    lowest = level.copy()
+def _predict(y, observed, parameters, trend, seasonal):
+    """One-step predictions in error-correction form; NaN where a multiplicative model fails.
+
+    After a series' end there are no errors to correct, so the predictions become its forecasts.
+    """
+    alpha, beta, gamma, phi, level, slope, *seasons = np.moveaxis(parameters, -1, 0).copy()
+    is_damped, must_be_positive = (phi != 1).any(), "mul" in (trend, seasonal)
+    fits = np.empty((y.shape[1], *level.shape))
+    lowest = np.minimum(level, y.min(axis=1, where=observed, initial=np.inf))
     for month, (value, is_real) in enumerate(zip(y.T.copy(), observed.T.copy())):
         season = seasons[month % len(seasons)]
-        if damped:
+        if is_damped:
             slope = slope**phi if trend == "mul" else slope * phi
         expected = level * slope if trend == "mul" else level + slope
-        if seasonal == "mul":
-            error = np.subtract(value, expected * season, out=errors[month])
-            lift = alpha * error / season
-            season += gamma * error / expected
-        else:
-            error = np.subtract(value, expected + season, out=errors[month])
-            lift = alpha * error
-            season += gamma * error
+        combine = np.multiply if seasonal == "mul" else np.add
+        error = (value - combine(expected, season, out=fits[month])) * is_real
+        lift = alpha * (error / season if seasonal == "mul" else error)
+        season += gamma * (error / expected if seasonal == "mul" else error)
         slope = slope + beta * (lift / level if trend == "mul" else lift)
         level = expected + lift
-        if "mul" in (trend, seasonal):
+        if must_be_positive:
             np.minimum(lowest, np.minimum(level, expected), out=lowest, where=is_real)
-    errors = np.ascontiguousarray(np.moveaxis(errors, 0, -1))
-    errors[:, ~observed] = 0
-    if "mul" in (trend, seasonal):
-        errors[lowest <= 0] = np.nan
-    return errors
+    if must_be_positive:
+        fits[:, ~(lowest > 0)] = np.nan
+    return np.moveaxis(fits, 0, -1)

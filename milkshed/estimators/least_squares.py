@@ -2,68 +2,68 @@
 
 import numpy as np
 
-MAX_STEPS = 60
-TOLERANCE = 1e-6
+MAX_STEPS = 50
+# A problem is solved when a step lowers its squared error by less than this share.
+TOLERANCE = 1e-5
 # Multiples of the current damping that every step tries side by side.
-DAMPING_TRIALS = np.array([0.05, 1.0, 20.0])
+DAMPING_TRIALS = np.array([0.1, 3.0])
 
 
 def minimise(residuals, jacobian, starts, lower, upper):
-    """Return the parameters, squared error and standard errors of each problem.
+    """Return each problem's parameters and residuals, beginning at the best of its ``starts``.
 
-    Each problem begins at the best of its ``starts`` (trials, problems, parameters). ``lower``
-    and ``upper`` are (problems, parameters), and equal bounds fix a parameter.
-    ``residuals(x, rows)`` maps (trials, rows, parameters) to (trials, rows, months), and
-    ``jacobian(x, rows, errors)`` gives (rows, parameters, months). Standard errors are per unit
-    of residual deviation, and NaN for parameters that end on a bound.
+    ``lower`` and ``upper`` are (problems, parameters), and equal bounds fix a parameter. ``starts``
+    has a leading axis of trials. ``residuals(x, rows)`` maps (trials, rows, parameters) to (trials,
+    rows, months), and ``jacobian(x, rows, errors)`` gives (rows, parameters, months).
     """
     everyone = np.arange(len(lower))
     start_errors = residuals(starts, everyone)
     best = _squared(start_errors).argmin(axis=0), everyone
     x, errors = starts[best], start_errors[best]
-    sse = _squared(errors)
-    damping = np.full(len(x), 1e-2)
+    sse, damping = _squared(errors), np.full(len(x), 1e-2)
     rows = everyone[np.isfinite(sse) & (sse > 0)]
     for _ in range(MAX_STEPS):
         if not len(rows):
             break
-        gram, gradient, norm = _normal_equations(jacobian(x[rows], rows, errors[rows]), errors[rows])
+        slopes = jacobian(x[rows], rows, errors[rows])
+        gradient = _finite((slopes @ errors[rows, :, None])[..., 0])
         free = np.where(gradient > 0, x[rows] > lower[rows], x[rows] < upper[rows])
         dampings = DAMPING_TRIALS[:, None] * damping[rows]
-        steps = np.linalg.solve(_damped(gram, free, dampings), (gradient * free)[None, ..., None])
-        trials = np.clip(x[rows] - steps[..., 0] / norm, lower[rows], upper[rows])
+        curvature, norm = _damped_curvature(slopes, free, dampings)
+        steps = np.linalg.solve(curvature, (gradient * free / norm)[None, ..., None])[..., 0]
+        trials = np.clip(x[rows] - steps / norm, lower[rows], upper[rows])
         trial_errors = residuals(trials, rows)
         trial_sse = _squared(trial_errors)
 
         best = trial_sse.argmin(axis=0), np.arange(len(rows))
         gain = 1 - trial_sse[best] / sse[rows]
         better = gain > 0
-        moved = rows[better]
-        x[moved], sse[moved] = trials[best][better], trial_sse[best][better]
-        errors[moved] = trial_errors[best][better]
-        damping[rows] = np.where(better, np.maximum(dampings[best], 1e-8), damping[rows] * 1e3)
-        rows = rows[np.where(better, gain > TOLERANCE, damping[rows] < 1e6)]
+        moved, chosen = rows[better], (best[0][better], best[1][better])
+        x[moved], errors[moved], sse[moved] = trials[chosen], trial_errors[chosen], trial_sse[chosen]
+        damping[rows] = np.where(better, np.maximum(dampings[best], 1e-8), damping[rows] * 300)
+        rows = rows[(np.abs(gain) > TOLERANCE) & (damping[rows] < 1e6)]
+    return x, errors
 
-    gram, _, norm = _normal_equations(jacobian(x, everyone, errors), errors)
-    inside = (x > lower) & (x < upper)
-    covariance = np.linalg.inv(_damped(gram, inside, np.full(len(x), 1e-10)))
-    spread = np.sqrt(np.abs(np.diagonal(covariance, axis1=1, axis2=2))) / norm
-    return x, sse, np.where(inside, spread, np.nan)
 
-
-def _squared(errors):
-    sse = (errors * errors).sum(axis=-1)
-    return np.where(np.isfinite(sse), sse, np.inf)
+def standard_errors(slopes, estimated, variance):
+    """From the Jacobian at the optimum; NaN for parameters that were not freely ``estimated``."""
+    curvature, norm = _damped_curvature(slopes, estimated, np.full(len(slopes), 1e-10))
+    spread = np.abs(np.diagonal(np.linalg.inv(curvature), axis1=1, axis2=2)) * variance[:, None]
+    return np.where(estimated, np.sqrt(spread) / norm, np.nan)
 
 
-def _normal_equations(jacobian, errors):
-    """J'J and J'e with every parameter scaled to unit length, and the scales."""
-    gram = np.nan_to_num(jacobian @ jacobian.transpose(0, 2, 1), posinf=0, neginf=0)
-    gradient = np.nan_to_num((jacobian @ errors[..., None])[..., 0], posinf=0, neginf=0)
+def _damped_curvature(slopes, free, damping):
+    """J'J of the free parameters, each scaled to unit length, plus damping; and the scales."""
+    gram = _finite(slopes @ slopes.transpose(0, 2, 1))
     norm = np.maximum(np.sqrt(np.diagonal(gram, axis1=1, axis2=2)), 1e-4)
-    return gram / norm[:, :, None] / norm[:, None, :], gradient / norm, norm
+    factor = free / norm
+    gram *= factor[:, :, None] * factor[:, None, :]
+    return gram + damping[..., None, None] * np.eye(gram.shape[-1]), norm
+
+
+def _squared(errors):
+    return _finite((errors * errors).sum(axis=-1), otherwise=np.inf)
 
 
-def _damped(gram, free, damping):
-    kept = gram * (free[:, :, None] & free[:, None, :])
-    return kept + damping[..., None, None] * np.eye(gram.shape[-1])
+def _finite(values, otherwise=0.0):
+    return np.where(np.isfinite(values), values, otherwise)

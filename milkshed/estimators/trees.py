@@ -14,8 +14,8 @@ FEATURE_DECIMALS = 9
 
 
 def boost(errors, features, lengths, spec):
-    """Each series' split features, split values and leaves: its trees as heaps, end to end."""
-    features = np.round(features, FEATURE_DECIMALS)
+    """The trees' total per month, and each series' split features, split values and leaves."""
+    features, corrections = np.round(features, FEATURE_DECIMALS), np.zeros_like(errors)
     series = np.repeat(np.arange(len(lengths)), lengths)
     by_value = np.stack([np.lexsort((column, series)) for column in features])
     has_ties = _repeats(features, by_value).any()
@@ -25,7 +25,7 @@ def boost(errors, features, lengths, spec):
     split_values = np.full(split_features.shape, np.inf)
     leaves = np.zeros((len(lengths), spec["trees"], forks + 1))
     for tree in range(spec["trees"]):
-        grains = np.round(errors / ERROR_GRAIN).astype(np.int64)
+        grains = np.round((errors - corrections) / ERROR_GRAIN).astype(np.int64)
         order, owner, node, size = by_value, np.arange(len(lengths)), 0 * lengths, lengths
         for _ in range(spec["depth"]):
             start = size.cumsum() - size
@@ -43,8 +43,9 @@ def boost(errors, features, lengths, spec):
             size = np.concatenate([left_size, (size - left_size)[split]])
         total = np.add.reduceat(grains[order[0]], size.cumsum() - size) * ERROR_GRAIN
         leaves[owner, tree, node - forks] = value = spec["learning_rate"] * total / (size + penalty)
-        errors[order[0]] -= np.repeat(value, size)
-    return [part.reshape(len(lengths), -1) for part in (split_features, split_values, leaves)]
+        corrections[order[0]] += np.repeat(value, size)
+    heaps = (part.reshape(len(lengths), -1) for part in (split_features, split_values, leaves))
+    return corrections, *heaps
 
 
 def _repeats(features, order):

@@ -55,22 +55,18 @@ def autocovariances(deviations: str, last_lag: str | int) -> str:
     return f"transform(sequence(0, {last_lag}), _lag -> {product} / size({deviations}))"
 
 
-def autocorrelations(deviations: str, last_lag: int) -> str:
-    ratios = "transform(_gamma, _x -> try_divide(_x, _gamma[0]))"
-    return let("_gamma", autocovariances(deviations, last_lag), ratios)
-
-
 def partial_autocorrelations(acf: str) -> str:
     """The Durbin-Levinson recursion; like ``acf``, the result starts at lag 0."""
     explained = total(f"transform(_fit.phi, (_phi, _j) -> _phi * {acf}[_order - 1 - _j])")
-    shrink = total(f"transform(_fit.phi, (_phi, _j) -> _phi * {acf}[_j + 1])")
-    extended = """named_struct(
-        'phi', array_append(zip_with(_fit.phi, reverse(_fit.phi), (_a, _b) -> _a - _last * _b), _last),
-        'pacf', array_append(_fit.pacf, _last))"""
-    step = let("_last", f"try_divide({acf}[_order] - {explained}, 1 - {shrink})", extended)
+    adjusted = "transform(_fit.phi, (_phi, _j) -> _phi - _last * _fit.phi[_order - 2 - _j])"
+    extended = f"""named_struct(
+        'phi', array_append({adjusted}, _last),
+        'pacf', array_append(_fit.pacf, _last),
+        'noise', _fit.noise * (1 - _last * _last))"""
+    step = let("_last", f"try_divide({acf}[_order] - {explained}, _fit.noise)", extended)
     return f"""aggregate(
         sequence(1, size({acf}) - 1),
-        named_struct('phi', cast(array() AS array<double>), 'pacf', array(1D)),
+        named_struct('phi', cast(array() AS array<double>), 'pacf', array(1D), 'noise', 1D),
         (_fit, _order) -> {step},
         _fit -> _fit.pacf)"""
 

@@ -1,6 +1,6 @@
 """Score stored forecasts against ``actuals``, a monthly ``volume`` per market and period."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,16 +11,23 @@ from milkshed.operators import runs
 from milkshed.operators.features import DAILY, MONTHLY
 from milkshed.operators.runs import RUN
 from milkshed.operators.skew import lookup_join, number_within
+from milkshed.sources.scratch import materialize
 
 # About 0.05% rank error on the quantiles.
 QUANTILE_ACCURACY = 2000
+MONTH = ["market_id", "period"]
 RELATIVE_SCORES = {"n": "count(*)", "bias_frac": "avg(rel_error)", "mape_frac": "avg(abs(rel_error))"}
 
 
-def with_actuals(forecasts: DataFrame, actuals: DataFrame, how: str = "inner") -> DataFrame:
-    """Put the ``actual`` of its market and month beside each forecast row."""
+def with_actuals(
+    forecasts: DataFrame,
+    actuals: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame] = runs.without_copies,
+    how: str = "inner",
+) -> DataFrame:
+    """Put the ``actual`` of its market and month beside each row of ``prepare(forecasts)``."""
     known = actuals.selectExpr("market_id", "period", "volume AS actual")
-    return lookup_join(forecasts, known, ["market_id", "period"], ["vintage", "run_ts"], how)
+    return lookup_join(prepare(forecasts), known, MONTH, ["vintage", "run_ts"], how, counted=forecasts)
 
 
 def standard_measures(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,7 +58,7 @@ def standard_measures(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
 def by_run(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """The standard measures of every run, for both targets."""
     targets = f"stack(2, '{MONTHLY}', actual, forecast_volume, '{DAILY}', {per_day('actual')}, forecast_daily)"
-    pairs = with_actuals(forecasts.distinct(), actuals).selectExpr(
+    pairs = with_actuals(forecasts, actuals).selectExpr(
         *RUN, "period", f"{targets} AS (target, actual, prediction)"
     )
     return standard_measures(pairs, [*RUN, "target"])
@@ -60,13 +67,13 @@ def by_run(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
 def by_horizon(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """How each market's error and bias grow with the number of months ahead."""
     scores = named(**RELATIVE_SCORES, rmse="sqrt(avg(pow(forecast_volume - actual, 2)))")
-    return _scored(runs.with_horizons(forecasts), actuals).groupBy("market_id", "horizon").agg(*scores)
+    return _scored(forecasts, actuals, runs.with_horizons).groupBy("market_id", "horizon").agg(*scores)
 
 
 def error_quantiles(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """Sketched median, 90% and 99% absolute relative error per horizon, over all markets."""
     quantiles = f"approx_percentile(abs(rel_error), array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
-    horizons = _scored(runs.with_horizons(forecasts), actuals).groupBy("horizon")
+    horizons = _scored(forecasts, actuals, runs.with_horizons).groupBy("horizon")
     return horizons.agg(*named(n="count(*)", q=quantiles)).selectExpr(
         "horizon", "n", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99"
     )
@@ -76,13 +83,13 @@ def leaderboard(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """Vintages ranked by the error of their latest runs over all markets."""
     close = f"avg(int({within_five_percent('forecast_volume', 'actual')}))"
     scores = named(markets="count(DISTINCT market_id)", **RELATIVE_SCORES, within_5_share=close)
-    vintages = _scored(runs.latest_runs(forecasts), actuals).groupBy("vintage").agg(*scores)
-    return number_within(vintages, [], ["mape_frac", "vintage"], "place")
+    vintages = _scored(forecasts, actuals, runs.latest_runs).groupBy("vintage").agg(*scores)
+    return number_within(materialize(vintages), [], ["mape_frac", "vintage"], "place")
 
 
 def compare_targets(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """How far the monthly and the per-day model disagree, and which came closer."""
-    complete = with_actuals(forecasts.distinct(), actuals).dropna(subset=["forecast_volume", "forecast_daily", "actual"])
+    complete = with_actuals(forecasts, actuals).dropna(subset=["forecast_volume", "forecast_daily", "actual"])
     markets = with_columns(complete, implied=f"forecast_daily * {days_in_month()}").groupBy("market_id").agg(
         *named(
             n="count(*)",
@@ -98,7 +105,7 @@ def alerts(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """Each distinct forecast's error, flagged if it misses by more than five percent."""
     error = "forecast_volume - actual"
     is_alert = f"coalesce(actual != 0 AND NOT {within_five_percent('forecast_volume', 'actual')}, false)"
-    return with_actuals(forecasts.drop("forecast_daily"), actuals).distinct().select(
+    return with_actuals(forecasts.drop("forecast_daily"), actuals).select(
         *RUN,
         "period",
         "actual",
@@ -107,6 +114,6 @@ def alerts(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     )
 
 
-def _scored(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
-    paired = with_actuals(forecasts.where("forecast_volume IS NOT NULL"), actuals.where("volume != 0"))
+def _scored(forecasts: DataFrame, actuals: DataFrame, prepare: Callable) -> DataFrame:
+    paired = with_actuals(forecasts, actuals, prepare).where("forecast_volume IS NOT NULL AND actual != 0")
     return with_columns(paired, rel_error=relative_error("forecast_volume", "actual"))

@@ -11,21 +11,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from milkshed.estimators.arima import search_orders
+from milkshed.estimators.lag_filters import POLYNOMIALS, replay_models
 from milkshed.functions import arrays
-from milkshed.functions import lag_polynomials as lags
 from milkshed.functions.normal import Z_95
-from milkshed.functions.sql import let, named, with_columns, with_steps
-from milkshed.operators.packed import CONSTANT, GAP, HAS_NULL, LAST_PERIOD, estimate, pair_with_models, shorter_than, usable
+from milkshed.functions.sql import named, with_columns
+from milkshed.operators.packed import (
+    CONSTANT,
+    GAP,
+    HAS_NULL,
+    LAST_PERIOD,
+    estimate,
+    months_ahead,
+    pair_with_models,
+    shorter_than,
+    usable,
+)
 from milkshed.operators.stationarity import with_differencing
 
 FITTABLE = GAP | HAS_NULL | shorter_than(36) | CONSTANT
-SEASON = 12
 # ``std_errors`` follows ar, ma, seasonal_ar and seasonal_ma, and ends with mu if that was fitted.
 SEARCH_RESULTS = (
     "ar array<double>, ma array<double>, seasonal_ar array<double>, seasonal_ma array<double>, "
     "mu double, has_constant boolean, std_errors array<double>, sigma2 double, aic double, "
     "models_tried int"
 )
+REPLAY_RESULTS = "e array<double>, sigma2 double, forecasts array<double>, psi array<double>"
 ORDERS = {
     "p": "size(ar)",
     "d": "d",
@@ -38,12 +48,14 @@ ORDERS = {
 
 def search(packed: DataFrame) -> DataFrame:
     """Add the best model that a stepwise search on AIC finds to each series that can have one."""
+    stationary = with_differencing(usable(packed, FITTABLE))
     inputs = {"w": "w", "allows_constant": "d + seasonal_d < 2"}
-    return estimate(with_differencing(usable(packed, FITTABLE)), search_orders, inputs, SEARCH_RESULTS).drop("w")
+    return estimate(stationary, search_orders, inputs, SEARCH_RESULTS, consumed=["w"])
 
 
 def chosen_orders(models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return models.select(*keys, *named(n="size(y)", **ORDERS), "has_constant", "sigma2", "aic", "models_tried")
+    orders = named(n="size(y)", **ORDERS)
+    return models.select(*keys, *orders, "has_constant", "sigma2", "aic", "models_tried")
 
 
 def saved(packed: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,51 +63,26 @@ def saved(packed: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFram
     return pair_with_models(usable(packed, FITTABLE), models, keys)
 
 
-def with_residuals(models: DataFrame) -> DataFrame:
-    """Add ``w`` and the residuals ``e``, one for each month that differencing leaves."""
-    multiplied = with_steps(
-        models,
-        differencing=lags.product(lags.differencing("d", 1), lags.differencing("seasonal_d", SEASON)),
-        autoregression=lags.product(lags.from_weights("ar", -1, 1), lags.from_weights("seasonal_ar", -1, SEASON)),
-        moving_average=lags.product(lags.from_weights("ma", 1, 1), lags.from_weights("seasonal_ma", 1, SEASON)),
-    )
-    differenced = let("all_months", lags.multiply("y", "differencing"), arrays.after("all_months", f"d + {SEASON} * seasonal_d"))
-    return with_steps(
-        multiplied,
-        w=f"transform({differenced}, x -> x - mu)",
-        e=lags.divide(lags.multiply("w", "autoregression"), "moving_average"),
-    )
-
-
-def with_forecasts(models: DataFrame, horizon: str) -> DataFrame:
-    """Add the ``forecasts`` of the next ``horizon`` months and their 95% ``margins``."""
-    quiet_future = let("shocks", f"concat(e, array_repeat(0D, {horizon}))", lags.multiply("shocks", "moving_average"))
-    future_w = lags.divide(f"slice({quiet_future}, size(e) + 1, {horizon})", "autoregression", history="w")
-    impulse = let("shocks", f"array_prepend(array_repeat(0D, {horizon} - 1), 1D)", lags.multiply("shocks", "moving_average"))
-    margin = f"{Z_95} * sqrt(variance * {arrays.sum_of_squares('slice(psi, 1, step + 1)')})"
-    return with_steps(
-        with_residuals(models),
-        forecasts=lags.divide(f"transform({future_w}, x -> x + mu)", "differencing", history="y"),
-        psi=lags.divide(lags.divide(impulse, "autoregression"), "differencing"),
-        margins=let("variance", arrays.mean_square("e"), f"transform(psi, (weight, step) -> {margin})"),
-    )
-
-
-def forecast_rows(forecasts: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """One row per month of ``with_forecasts``, beside the ``kept`` columns."""
-    ahead = forecasts.selectExpr(*kept, f"{LAST_PERIOD} AS origin", "posexplode(arrays_zip(forecasts, margins)) AS (step, month)")
-    return with_columns(
-        ahead,
-        horizon="step + 1",
-        period="add_months(origin, step + 1)",
-        forecast="month.forecasts",
-        lower="month.forecasts - month.margins",
-        upper="month.forecasts + month.margins",
-    ).drop("origin", "step", "month")
-
-
-def against_test_months(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def replay(models: DataFrame, horizon: int | str = 0) -> DataFrame:
+    """Trade each model's series for its residuals and its forecasts of ``horizon`` months.
+
+    ``e`` has one residual for each month that differencing leaves, up to ``last_period``, and
+    ``sigma2`` is their mean square. ``psi`` is the series' response to a residual of 1.
+    """
+    inputs = {name: name for name in ("y", "d", "seasonal_d", "mu", *POLYNOMIALS)}
+    dated = with_columns(models.drop("sigma2"), last_period=LAST_PERIOD)
+    return estimate(dated, replay_models, inputs | {"horizon": str(horizon)}, REPLAY_RESULTS, consumed=["periods", "y"])
+
+
+def forecast_rows(replayed: DataFrame, kept: Sequence[str], **alongside: str) -> DataFrame:
+    """One row per forecast month with its 95% interval, and the entries of arrays ``alongside``."""
+    margin = f"{Z_95} * sqrt(sigma2 * {arrays.sum_of_squares('slice(psi, 1, step + 1)')})"
+    margins = f"transform(psi, (weight, step) -> {margin})"
+    ahead = months_ahead(replayed, kept, "last_period", **alongside, forecast="forecasts", margin=margins)
+    return with_columns(ahead, lower="forecast - margin", upper="forecast + margin").drop("margin")
+
+
+def against_test_months(replayed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Forecasts and intervals beside the actuals of the test months."""
-    return forecast_rows(forecasts, [*keys, "test_y"]).selectExpr(
-        *keys, "period", "horizon", "test_y[horizon - 1] AS actual", "forecast", "lower", "upper"
-    )
+    months = forecast_rows(replayed, keys, actual="test_y")
+    return months.select(*keys, "period", "horizon", "actual", "forecast", "lower", "upper")

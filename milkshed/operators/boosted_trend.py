@@ -16,7 +16,7 @@ from milkshed.functions import arrays, fourier
 from milkshed.functions.normal import Z_95
 from milkshed.functions.sql import let, named, with_columns, with_steps
 from milkshed.operators.features import DAILY, HOLDOUT_TRAIN_END, HORIZON, MONTHLY, months_after
-from milkshed.operators.packed import FIRST_PERIOD, GAP, HAS_NULL, LAST_PERIOD, estimate, shorter_than, split_after
+from milkshed.operators.packed import FIRST_PERIOD, GAP, HAS_NULL, LAST_PERIOD, estimate, months_ahead, shorter_than, split_after
 
 MODELLABLE = GAP | HAS_NULL | shorter_than(36)
 # ``line`` is the level at train_start and the slope per day, and ``waves`` the sine weights
@@ -70,7 +70,7 @@ def with_specifications(targets: DataFrame, specifications: Mapping[str, Specifi
     return targets.withColumn("spec", F.create_map(pairs)[F.col("target")])
 
 
-def fit(packed: DataFrame) -> DataFrame:
+def fit(packed: DataFrame, results: str = PARAMETERS) -> DataFrame:
     """Add a model to each packed series, as its ``spec`` column or else the default specifies."""
     if "spec" not in packed.columns:
         packed = packed.withColumn("spec", F.lit(Specification().to_json()))
@@ -85,7 +85,7 @@ def fit(packed: DataFrame) -> DataFrame:
         "features": f"flatten(transform(periods, period -> {fourier.distinct_terms('period', 'step_days')}))",
         "spec": "spec",
     }
-    return estimate(prepared, fit_models, inputs, PARAMETERS)
+    return estimate(prepared, fit_models, inputs, results)
 
 
 def predictions(periods: str) -> str:
@@ -93,19 +93,17 @@ def predictions(periods: str) -> str:
     return f"transform({periods}, period -> {' + '.join(_components('period'))})"
 
 
-def components(models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each training month's actual, the model's three parts, and their sum."""
-    months = f"transform(periods, (period, t) -> struct(period, y[t], {', '.join(_components('period'))}))"
-    parts = models.selectExpr(*keys, f"inline({months}) AS (period, actual, trend, seasonal, boost)")
+def components(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fit each series, and give each month's actual, the model's three parts, and their sum."""
+    fitted = fit(packed, results="trend array<double>, seasonal array<double>, boost array<double>")
+    months = "inline(arrays_zip(periods, y, trend, seasonal, boost))"
+    parts = fitted.selectExpr(*keys, f"{months} AS (period, actual, trend, seasonal, boost)")
     return with_columns(parts, fitted="trend + seasonal + boost")
 
 
-def forecast(models: DataFrame, kept: Sequence[str], origin: str = "train_end", horizon: int = HORIZON) -> DataFrame:
-    """The ``forecast`` of each of the months after ``origin``, beside the ``kept`` columns."""
-    ahead = models.selectExpr(
-        *kept, f"{origin} AS origin", f"posexplode({predictions(months_after(origin, horizon))}) AS (step, forecast)"
-    )
-    return ahead.selectExpr(*kept, "step + 1 AS horizon", "add_months(origin, step + 1) AS period", "forecast")
+def forecast(models: DataFrame, kept: Sequence[str], horizon: int = HORIZON) -> DataFrame:
+    """The ``forecast`` of each of the months after training, beside the ``kept`` columns."""
+    return months_ahead(models, kept, "train_end", forecast=predictions(months_after("train_end", horizon)))
 
 
 def forecast_both_targets(models: DataFrame, keys: Sequence[str]) -> DataFrame:

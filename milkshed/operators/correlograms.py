@@ -1,4 +1,8 @@
-"""Autocorrelations and partial autocorrelations of packed series and of their monthly changes."""
+"""Autocorrelations and partial autocorrelations of packed series and of their monthly changes.
+
+The lagged products are plain aggregates, which Spark compiles. Packed series are already
+partitioned by their keys, so these need no further shuffle.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from milkshed.functions import arrays
 from milkshed.functions.normal import Z_95
-from milkshed.functions.sql import with_steps
+from milkshed.functions.sql import named, over, with_steps
 from milkshed.operators.packed import CONSTANT, GAP, HAS_NULL, levels_and_changes, shorter_than, usable
 
 LAGS = 36
@@ -14,27 +18,32 @@ LAGS = 36
 
 def autocorrelations(packed: DataFrame, keys: Sequence[str], lags: int = LAGS) -> DataFrame:
     """One row per series, form and lag, with Bartlett's 95% band."""
-    earlier = arrays.sum_of_squares("slice(r, 2, lag - 1)")
-    band = f"IF(lag = 0, 0D, {Z_95} * sqrt((1 + 2 * {earlier}) / size(y)))"
-    points = f"transform(r, (acf, lag) -> struct(lag, size(y), acf, {band}))"
-    return _with_correlations(packed, keys, lags, shortest=lags + 1).selectExpr(
-        *keys, "form", f"inline({points}) AS (lag, n, acf, band)"
-    )
+    rows = _correlations(packed, keys, lags, shortest=lags + 1).selectExpr("*", "posexplode(r) AS (lag, acf)")
+    earlier = over([*keys, "form"], "lag", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    band = f"IF(lag = 0, 0D, {Z_95} * sqrt((2 * sum(acf * acf) {earlier} - 1) / n))"
+    return rows.select(*keys, "form", "lag", "n", "acf", *named(band=band))
 
 
 def partial_autocorrelations(packed: DataFrame, keys: Sequence[str], lags: int = LAGS) -> DataFrame:
     """The Yule-Walker estimates, for series more than twice as long as the last lag."""
-    band = f"IF(lag = 0, 0D, {Z_95} / sqrt(size(y)))"
-    points = f"transform({arrays.partial_autocorrelations('r')}, (pacf, lag) -> struct(lag, size(y), pacf, {band}))"
-    return _with_correlations(packed, keys, lags, shortest=2 * lags + 1).selectExpr(
-        *keys, "form", f"inline({points}) AS (lag, n, pacf, band)"
-    )
+    partial = f"posexplode({arrays.partial_autocorrelations('r')}) AS (lag, pacf)"
+    rows = _correlations(packed, keys, lags, shortest=2 * lags + 1).selectExpr("*", partial)
+    return rows.select(*keys, "form", "lag", "n", "pacf", *named(band=f"IF(lag = 0, 0D, {Z_95} / sqrt(n))"))
+
+
+def deviation_rows(frame: DataFrame, values: str) -> DataFrame:
+    """One row per position ``t`` of an array, with its ``deviation`` and all ``deviations``."""
+    centred = with_steps(frame, deviations=arrays.centred(values))
+    return centred.selectExpr("*", "posexplode(deviations) AS (t, deviation)")
+
+
+def correlations_at(lags: range) -> str:
+    """An aggregate over ``deviation_rows``: the array of autocorrelations at these lags."""
+    ratios = (f"try_divide(sum(deviation * get(deviations, t - {lag})), sum(deviation * deviation))" for lag in lags)
+    return f"array({', '.join(ratios)})"
 
 
-def _with_correlations(packed: DataFrame, keys: Sequence[str], lags: int, shortest: int) -> DataFrame:
+def _correlations(packed: DataFrame, keys: Sequence[str], lags: int, shortest: int) -> DataFrame:
     forms = levels_and_changes(usable(packed, GAP | HAS_NULL), keys)
-    return with_steps(
-        usable(forms, shorter_than(shortest) | CONSTANT),
-        deviations=arrays.centred("y"),
-        r=arrays.autocorrelations("deviations", lags),
-    )
+    rows = deviation_rows(usable(forms, shorter_than(shortest) | CONSTANT), "y")
+    return rows.groupBy(*keys, "form").agg(*named(n="int(count(*))", r=correlations_at(range(lags + 1))))

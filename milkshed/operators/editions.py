@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milkshed.functions.sql import named, over, with_columns
 from milkshed.operators.sheets import EDITION
 from milkshed.operators.skew import lookup_join, with_group_totals
-from milkshed.sources.tables import columns_of
+from milkshed.sources.schemas import columns_of
 
 FACT_KEY = ("market_id", "area_code", "region", "period")
 
@@ -45,10 +45,9 @@ def newest_figures(rows: DataFrame) -> DataFrame:
     return dated.where("stated_on = newest").select(*columns)
 
 
-def with_merge_action(merged: DataFrame, incoming: DataFrame, before: DataFrame) -> DataFrame:
-    """Label each row of a merged fact as ``replaced``, ``inserted`` or ``kept``."""
+def with_merge_action(incoming: DataFrame, kept: DataFrame, before: DataFrame) -> DataFrame:
+    """The two parts of a merged fact, labelled as ``replaced``, ``inserted`` or ``kept``."""
     key = list(FACT_KEY)
-    stored_keys = with_columns(before.select(key).distinct(), action="'replaced'")
-    actions = incoming.select(key).distinct().join(stored_keys, key, "left").fillna("inserted", ["action"])
-    labelled = lookup_join(merged, actions, key, ["volume", "price"], "left")
-    return labelled.fillna("kept", ["action"]).select(*merged.columns, "action")
+    replaced = before.select(key).join(incoming, key, "left_semi").distinct()
+    labelled = incoming.join(with_columns(replaced, action="'replaced'"), key, "left")
+    return with_columns(kept, action="'kept'").unionByName(labelled.fillna("inserted", ["action"]))

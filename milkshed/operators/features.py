@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from milkshed.functions import arrays, fourier
+from milkshed.functions import fourier
 from milkshed.functions.dates import per_day
 from milkshed.functions.sql import let, named, with_columns, with_steps
 from milkshed.functions.text import percent_label
@@ -57,25 +57,20 @@ def feature_correlations(packed: DataFrame, keys: Sequence[str], targets: Sequen
 
     ``selected`` marks the strong ones for charts; the model uses every feature regardless.
     """
-    waves = ", ".join(
-        f"'{name}', transform(known, month -> {formula})"
-        for name, formula in fourier.terms("month.periods", "step_days").items()
+    series = for_targets(_with_training_step(packed), targets)
+    months = series.selectExpr(*keys, "target", "step_days", "inline(arrays_zip(periods, y)) AS (period, y)")
+    waves = ", ".join(fourier.terms("period", "step_days").values())
+    pairs = months.selectExpr(*keys, "target", "y", f"posexplode(array({waves})) AS (term, x)")
+    pearson = "try_divide(covar_pop(x, y), sqrt(var_pop(IF(y IS NULL, NULL, x)) * var_pop(y)))"
+    correlated = pairs.groupBy(*keys, "target", "term").agg(
+        *named(pairs="count(y)", r=f"IF(min(y) < max(y), {pearson}, NULL)")
     )
-    paired = with_steps(
-        for_targets(_with_training_step(packed), targets),
-        known="filter(arrays_zip(periods, y), month -> month.y IS NOT NULL)",
-        dy=let("known_y", "known.y", f"IF({arrays.is_constant('known_y')}, NULL, {arrays.centred('known_y')})"),
-    ).selectExpr(*keys, "target", "dy", f"stack({len(fourier.TERMS)}, {waves}) AS (feature, x)")
-    covariance = arrays.total("zip_with(dx, dy, (a, b) -> a * b)")
-    spread = f"sqrt({arrays.sum_of_squares('dx')} * {arrays.sum_of_squares('dy')})"
-    pearson = let("dx", arrays.centred("x"), f"try_divide({covariance}, {spread})")
-    correlated = with_steps(paired, r=f"IF({arrays.is_constant('x')}, NULL, {pearson})")
     is_strong = f"coalesce(abs(r) >= {STRONG_CORRELATION}, false)"
     return correlated.selectExpr(
         *keys,
         "target",
-        "feature",
-        "bigint(size(x)) AS pairs",
+        f"array{tuple(fourier.TERMS)}[term] AS feature",
+        "pairs",
         "r",
         f"{is_strong} AS selected",
         f"IF({is_strong}, {percent_label('r', 1, ' %')}, NULL) AS label",

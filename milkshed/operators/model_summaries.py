@@ -4,20 +4,21 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from milkshed.estimators.lag_filters import POLYNOMIALS, SEASON
 from milkshed.functions import metrics, normal
 from milkshed.functions.sql import is_finite, named, over, with_columns
 from milkshed.operators import arima, residuals
-from milkshed.operators.smoothing import WEIGHTS
+from milkshed.operators.smoothing import SCALARS, WEIGHTS
 
 SMOOTHING_NAME = """format_string('Holt-Winters(trend=%s%s, seasonal=%s, season=%d)',
     trend, IF(damped, ' damped', ''), seasonal, season_length)"""
-ARIMA_NAME = f"""format_string('ARIMA(%d,%d,%d)(%d,%d,%d)[{arima.SEASON}]%s',
+ARIMA_NAME = f"""format_string('ARIMA(%d,%d,%d)(%d,%d,%d)[{SEASON}]%s',
     {", ".join(arima.ORDERS.values())}, IF(has_constant, ' with constant', ''))"""
 
 
 def compare_families(smoothing: DataFrame, arima_forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Test errors of both winners. ``is_better`` goes to smoothing on a tie or without a score."""
-    sizes = named(train_months="size(y)", test_months="size(test_y)")
+    sizes = named(train_months="n", test_months="size(test_y)")
     errors = metrics.path_errors("test_y", "forecasts")
     scores = named(rmse=errors["rmse"], mape_frac=errors["mape_frac"])
     both = smoothing.select(*keys, *named(family="'smoothing'", model=SMOOTHING_NAME), *sizes, *scores).unionByName(
@@ -45,18 +46,17 @@ def summary(smoothing: DataFrame, arima_residuals: DataFrame, keys: Sequence[str
 
 
 def _smoothing_terms(winners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    names = f"concat(array{(*WEIGHTS, 'start_level', 'start_slope')!r}, {_numbered('start_seasons', 'start_season')})"
+    names = f"concat(array{SCALARS}, {_numbered('sequence(1, season_length)', 'start_season')})"
     section = f"IF(i < {len(WEIGHTS)}, 'parameter', 'start_state')"
     fit = {name: name for name in ("n", "sse", "aic", "bic", "aicc")}
     tested = {name: name for name in ("rmse", "mape_frac")}
-    terms = f"concat({_estimates(section, names, 'estimates')}, {_statistics('fit', fit)}, {_statistics('holdout', tested)})"
+    terms = f"concat({_estimates(section, names, 'parameters')}, {_statistics('fit', fit)}, {_statistics('holdout', tested)})"
     return _term_rows(winners, keys, "smoothing", SMOOTHING_NAME, terms)
 
 
 def _arima_terms(models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    polynomials = ("ar", "ma", "seasonal_ar", "seasonal_ma")
-    names = f"concat({', '.join(_numbered(name, name) for name in polynomials)}, array('mu'))"
-    values = f"concat({', '.join(polynomials)}, array_repeat(mu, int(has_constant)))"
+    names = f"concat({', '.join(_numbered(name, name) for name in POLYNOMIALS)}, array('mu'))"
+    values = f"concat({', '.join(POLYNOMIALS)}, array_repeat(mu, int(has_constant)))"
     parameters = "(size(std_errors) + 1)"
     fit = {
         "n": "size(e)",

@@ -9,10 +9,9 @@ from milkshed.functions.normal import Z_95
 from milkshed.functions.sql import named, with_columns
 from milkshed.functions.text import percent_label
 from milkshed.operators import runs
-from milkshed.operators.accuracy import with_actuals
-from milkshed.operators.skew import lookup_join
+from milkshed.operators.accuracy import MONTH, with_actuals
+from milkshed.operators.runs import RUN
 
-MONTH = ["market_id", "period"]
 NEWEST_FIRST = "struct(run_ts, vintage, forecast_volume)"
 
 
@@ -46,14 +45,17 @@ def side_by_side(forecasts: DataFrame, actuals: DataFrame, horizons: Sequence[in
 
 def bands(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """Each market's newest run, with a 95% band from the errors of all its other runs."""
-    run = "struct(run_ts, vintage)"
-    newest = forecasts.groupBy("market_id").agg(*named(newest=f"max({run})"))
-    rows = lookup_join(forecasts.drop("forecast_daily").distinct(), newest, ["market_id"], ["vintage", "run_ts"])
+    latest = forecasts.groupBy("market_id").agg(*named(run="max(struct(run_ts, vintage))"))
+    newest, volumes = latest.select("market_id", "run.*"), forecasts.drop("forecast_daily")
     calibration = (
-        with_actuals(rows.where(f"{run} != newest"), actuals)
+        with_actuals(volumes, actuals)
+        .groupBy(*RUN)
+        .agg(*named(n="count(actual - forecast_volume)", sse="sum(pow(actual - forecast_volume, 2))"))
+        .join(newest, list(RUN), "left_anti")
         .groupBy("market_id")
-        .agg(*named(n="count(actual - forecast_volume)", rmse="sqrt(avg(pow(actual - forecast_volume, 2)))"))
+        .agg(*named(n="sum(n)", rmse="sqrt(try_divide(sum(sse), sum(n)))"))
     )
-    banded = rows.where(f"{run} = newest").join(calibration, "market_id", "left").fillna(0, ["n"])
+    shown = runs.without_copies(volumes).join(newest, list(RUN), "left_semi")
+    banded = shown.join(calibration, "market_id", "left").fillna(0, ["n"])
     limits = named(lower=f"forecast_volume - {Z_95} * rmse", upper=f"forecast_volume + {Z_95} * rmse")
     return banded.select(*MONTH, "vintage", "forecast_volume", "n", "rmse", *limits)

@@ -49,6 +49,13 @@ def unpack(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return packed.selectExpr(*keys, "inline(arrays_zip(periods, y)) AS (period, volume)")
 
 
+def months_ahead(models: DataFrame, kept: Sequence[str], origin: str, **paths: str) -> DataFrame:
+    """One row per month after ``origin``, with its ``horizon`` and its entry of each array."""
+    months = f"posexplode(arrays_zip({', '.join(paths)})) AS (step, month)"
+    ahead = models.select(*kept, *named(origin=origin, **paths)).selectExpr(*kept, "origin", months)
+    return ahead.selectExpr(*kept, "step + 1 AS horizon", "add_months(origin, step + 1) AS period", "month.*")
+
+
 def usable(packed: DataFrame, rules: Rules) -> DataFrame:
     """The series that no rule rejects."""
     return packed.where(f"{first_label(rules)} IS NULL")
@@ -98,14 +105,16 @@ def estimate(
     estimator: Callable[[list[dict]], list[dict]],
     inputs: Mapping[str, str],
     results: str,
+    consumed: Sequence[str] = (),
 ) -> DataFrame:
     """Add the ``results`` columns that a NumPy estimator computes, one Arrow batch at a time.
 
     ``inputs`` names the SQL expressions that the estimator receives for each row. It returns a
-    dictionary per row, and whatever it leaves out becomes null.
+    dictionary per row, and whatever it leaves out becomes null. Catalyst cannot prune across this
+    step, so columns that are not needed afterwards should be named as ``consumed``.
     """
-    kept, names = len(packed.columns), list(inputs)
-    schema = StructType([*packed.schema.toNullable(), *StructType.fromDDL(results)])
+    passed = [field for field in packed.schema.toNullable() if field.name not in consumed]
+    kept, names = len(passed), list(inputs)
 
     def add_results(batch, arrow_schema):
         columns = map(_python_values, batch.columns[kept:])
@@ -115,7 +124,8 @@ def estimate(
         yield pa.record_batch([*batch.columns[:kept], *added], schema=arrow_schema)
 
     arguments = named(**{f"input_{name}": formula for name, formula in inputs.items()})
-    return map_batches(packed.select("*", *arguments), add_results, schema)
+    prepared = packed.select(*(field.name for field in passed), *arguments)
+    return map_batches(prepared, add_results, StructType([*passed, *StructType.fromDDL(results)]))
 
 
 def _python_values(column: pa.Array):

@@ -1,86 +1,77 @@
-"""Whether a model's residuals ``e`` look like normal white noise, as tables behind the charts."""
+"""Whether a model's residuals look like normal white noise, as the tables behind the charts.
+
+The input is a replayed model per row, identified by ``keys``, with its residuals in ``e``.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from milkshed.functions import arrays, normal
-from milkshed.functions.sql import let, named, with_columns, with_steps
+from milkshed.functions.sql import named, with_columns, with_steps
+from milkshed.operators.correlograms import correlations_at, deviation_rows
 
-CORRELOGRAM_LAGS = 10
+CORRELOGRAM_LAGS = range(1, 11)
 # Histogram bins of this width are centred from -4 to 4 standard deviations.
 BINS, FIRST_CENTRE, BIN_WIDTH = 17, -4.0, 0.5
 
 
-def quantile_points(models: DataFrame, kept: Sequence[str]) -> DataFrame:
+def quantile_points(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each residual, standardised, with its rank and the normal quantile of that rank."""
-    ranked = "sort_array(transform(e, (x, t) -> struct(x AS e, periods[size(periods) - n + t] AS period)))"
-    points = _with_scale(models).selectExpr(*kept, "n", "scale", f"posexplode({ranked}) AS (below, point)")
-    return with_columns(points, share="(below + 1) / (n + 1)").select(
-        *kept,
-        *named(
-            period="point.period",
-            residual="point.e",
-            standardized="point.e / scale",
-            position="below + 1",
-            normal_quantile=normal.quantile("share"),
-        ),
+    ranked = "posexplode(sort_array(transform(e, (x, t) -> struct(x AS residual, t AS t))))"
+    points = models.where("sigma2 > 0").selectExpr("*", f"{ranked} AS (below, point)")
+    columns = named(
+        period="add_months(last_period, point.t + 1 - size(e))",
+        residual="point.residual",
+        standardized="point.residual / sqrt(sigma2)",
+        position="below + 1",
+        normal_quantile=normal.quantile("share"),
     )
+    return with_columns(points, share="(below + 1) / (size(e) + 1)").select(*keys, *columns)
 
 
-def density(models: DataFrame, kept: Sequence[str]) -> DataFrame:
+def density(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A histogram and a kernel density of the standardised residuals, beside the normal curve."""
-    deviation = f"sqrt(try_divide({arrays.variance('z')} * n, n - 1))"
-    standardised = with_steps(
-        _with_scale(models),
-        z="transform(e, x -> x / scale)",
-        bandwidth=f"IF({arrays.is_constant('z')}, NULL, pow(n, -0.2) * {deviation})",
-    )
-    bins = with_columns(standardised.select(*kept, "n", "z", "bandwidth"), bin=f"explode(sequence(0, {BINS - 1}))")
-    inside = f"(bin = 0 OR x >= centre - {BIN_WIDTH / 2}) AND (bin = {BINS - 1} OR x < centre + {BIN_WIDTH / 2})"
-    kernel = arrays.total(f"transform(z, x -> {normal.density('try_divide(centre - x, bandwidth)')})")
-    counted = with_columns(
-        with_steps(bins, centre=f"{FIRST_CENTRE}D + bin * {BIN_WIDTH}D"), residuals=f"bigint(size(filter(z, x -> {inside})))"
-    )
+    deviation = f"sqrt({arrays.variance('e')} / sigma2 * size(e) / (size(e) - 1))"
+    bandwidth = f"IF({arrays.is_constant('e')}, NULL, pow(size(e), -0.2) * {deviation})"
+    scaled = with_steps(models.where("sigma2 > 0"), bandwidth=bandwidth)
+    bins = with_columns(scaled, bin=f"explode(sequence(0, {BINS - 1}))")
+    points = with_columns(bins, centre=f"{FIRST_CENTRE}D + bin * {BIN_WIDTH}D", residual="explode(e)")
+    inside = f"""(bin = 0 OR z >= centre - {BIN_WIDTH / 2})
+        AND (bin = {BINS - 1} OR z < centre + {BIN_WIDTH / 2})"""
     curves = named(
-        histogram=f"residuals / {BIN_WIDTH}D / n",
-        smoothed=f"try_divide({kernel}, n * bandwidth)",
+        residuals=f"count_if({inside})",
+        histogram=f"count_if({inside}) / {BIN_WIDTH}D / count(*)",
+        smoothed=f"avg(try_divide({normal.density('try_divide(centre - z, bandwidth)')}, bandwidth))",
         normal=normal.density("centre"),
     )
-    return counted.select(*kept, "bin", "centre", "residuals", *curves)
+    standardised = with_columns(points, z="residual / sqrt(sigma2)")
+    return standardised.groupBy(*keys, "bin", "centre").agg(*curves)
 
 
-def white_noise_tests(models: DataFrame, kept: Sequence[str]) -> DataFrame:
+def white_noise_tests(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Moments with Jarque-Bera, the correlogram with Ljung-Box, and the change of variance."""
-
-    def moment(power: int) -> str:
-        product = " * ".join("x" * power)
-        return f"({arrays.total(f'transform(deviations, x -> {product})')} / n)"
-
-    varying = with_steps(
-        with_columns(models.where(f"NOT {arrays.is_constant('e')}"), n="size(e)", third="int(round(size(e) / 3))"),
-        deviations=arrays.centred("e"),
-        acf=let("r", arrays.autocorrelations("deviations", CORRELOGRAM_LAGS), arrays.after("r", 1)),
-    )
-    shaped = with_columns(
-        varying,
-        sigma2=arrays.mean_square("e"),
-        skewness=f"try_divide({moment(3)}, pow({moment(2)}, 1.5))",
-        kurtosis=f"try_divide({moment(4)}, pow({moment(2)}, 2))",
+    varying = with_steps(models.where(f"NOT {arrays.is_constant('e')}"), third="round(size(e) / 3)")
+    rows = with_columns(deviation_rows(varying, "e"), square="e[t] * e[t]", spread="deviation * deviation")
+    moments = rows.groupBy(*keys).agg(
+        *named(
+            n="int(count(*))",
+            sigma2="avg(square)",
+            skewness="try_divide(avg(spread * deviation), pow(avg(spread), 1.5))",
+            kurtosis="try_divide(avg(spread * spread), pow(avg(spread), 2))",
+            acf=correlations_at(CORRELOGRAM_LAGS),
+            early="sum(IF(t < third, square, 0))",
+            late="sum(IF(t >= size(e) - third, square, 0))",
+        )
     )
-    late, early = (arrays.sum_of_squares(f"slice(e, {start}, third)") for start in ("n - third + 1", 1))
-    return shaped.select(
-        *kept,
+    return moments.selectExpr(
+        *keys,
         "n",
         "sigma2",
         "skewness",
         "kurtosis",
-        *named(jarque_bera="n * (pow(skewness, 2) + pow(kurtosis - 3, 2) / 4) / 6"),
+        "n * (pow(skewness, 2) + pow(kurtosis - 3, 2) / 4) / 6 AS jarque_bera",
         "acf",
-        *named(ljung_box="pow(acf[0], 2) * n * (n + 2) / (n - 1)", variance_ratio=f"try_divide({late}, {early})"),
+        "pow(acf[0], 2) * n * (n + 2) / (n - 1) AS ljung_box",
+        "try_divide(late, early) AS variance_ratio",
     )
-
-
-def _with_scale(models: DataFrame) -> DataFrame:
-    scaled = with_steps(with_columns(models, n="size(e)"), scale=f"sqrt({arrays.mean_square('e')})")
-    return scaled.where("scale > 0")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from milkshed.functions.dates import months_apart
 from milkshed.functions.sql import named, with_columns
 from milkshed.operators.features import HORIZON
-from milkshed.operators.skew import lookup_join, number_within, with_group_totals
-from milkshed.sources.tables import columns_of
+from milkshed.operators.skew import number_within, with_group_totals
+from milkshed.sources.schemas import columns_of
 
 RUN = ("market_id", "vintage", "run_ts")
 
@@ -27,6 +27,11 @@ def is_run(vintage: str, run_ts: datetime) -> Column:
     return (F.col("vintage") == vintage) & (F.col("run_ts") == run_time(run_ts))
 
 
+def without_copies(forecasts: DataFrame) -> DataFrame:
+    """Rows that repeat a run's month are exact copies, so each month is left once."""
+    return forecasts.distinct()
+
+
 def gathered(forecasts: DataFrame) -> DataFrame:
     """One row per run with its ``months`` in order. Copies collapse before the shuffle."""
     months = "sort_array(collect_set(struct(period, forecast_volume, forecast_daily)))"
@@ -42,7 +47,7 @@ def with_horizons(forecasts: DataFrame) -> DataFrame:
 def latest_runs(forecasts: DataFrame) -> DataFrame:
     """The distinct rows of each market's last run of each vintage."""
     latest = forecasts.groupBy("market_id", "vintage").agg(*named(run_ts="max(run_ts)"))
-    kept = lookup_join(forecasts.distinct(), latest, RUN, ["period"])
+    kept = without_copies(forecasts).join(latest, list(RUN), "left_semi")
     return kept.select(*columns_of("stored_forecasts"))
 
 

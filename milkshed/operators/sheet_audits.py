@@ -10,7 +10,6 @@ from milkshed.functions.sql import first_label, named, over, with_columns
 from milkshed.operators import sheets
 from milkshed.operators.editions import FACT_KEY
 from milkshed.operators.sheets import AREA_COLUMN, EDITION, HEADER_ROW, LABEL_COLUMN
-from milkshed.operators.skew import lookup_join
 
 TOTAL_LABEL = "Total"
 TOTAL_TOLERANCE = 0.5
@@ -20,7 +19,7 @@ def name_problems(cells: DataFrame, lookup: DataFrame) -> DataFrame:
     """Sheet names that match no row of the lookup, or more than one."""
     filled = cells.where(sheets.IS_DATA_CELL)
     volume_names = (
-        filled.where(f"{sheets.is_sheet('volume')} AND row_no > {HEADER_ROW} AND col_no <= {AREA_COLUMN}")
+        filled.where(f"{sheets.IS_VOLUME_SHEET} AND row_no > {HEADER_ROW} AND col_no <= {AREA_COLUMN}")
         .groupBy(*EDITION, "row_no")
         .agg(
             *named(
@@ -32,7 +31,7 @@ def name_problems(cells: DataFrame, lookup: DataFrame) -> DataFrame:
         .selectExpr(*EDITION, "'volume' AS kind", "name")
     )
     price_names = filled.where(
-        f"{sheets.is_sheet('price')} AND row_no = {HEADER_ROW} AND col_no > {LABEL_COLUMN}"
+        f"{sheets.IS_PRICE_SHEET} AND row_no = {HEADER_ROW} AND col_no > {LABEL_COLUMN}"
     ).selectExpr(*EDITION, "'price' AS kind", "cell_text AS name")
     key = ["office_id", "kind", "name"]
     names = volume_names.unionByName(price_names).groupBy(key).agg(
@@ -46,10 +45,11 @@ def name_problems(cells: DataFrame, lookup: DataFrame) -> DataFrame:
 def total_check(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per volume sheet and month: its stated total, its area rows' sum, and what a load stores."""
     matches = _alias_matches(lookup).where("kind = 'volume'").drop("kind")
-    grid = with_columns(sheets.volume_grid(rows), litres=cell.number("cell_text"))
-    figures = lookup_join(grid, matches, ["office_id", "name"], ["row_no", "col_no"], "left")
+    rows = rows.where(sheets.IS_VOLUME_SHEET)
+    grid = sheets.grid(rows).withColumnRenamed("value", "litres")
+    figures = grid.join(matches, ["office_id", "name"], "left")
     # A month counts even if its sheet has no data rows.
-    months = sheets.month_headers(rows).selectExpr(*EDITION, "explode(map_values(header)) AS period")
+    months = sheets.headers(rows).selectExpr(*EDITION, "explode(headings.month) AS period")
     totals = figures.unionByName(months, allowMissingColumns=True).groupBy(*EDITION, "period").agg(
         *named(
             stated_total=f"sum(IF(label = '{TOTAL_LABEL}', litres, NULL))",

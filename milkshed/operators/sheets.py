@@ -8,9 +8,9 @@ one spreadsheet row is ever gathered in one place, however long the sheet is.
 from pyspark.sql import DataFrame
 
 from milkshed.functions import cells as cell
-from milkshed.functions.sql import named, with_columns, with_steps
+from milkshed.functions.sql import first_label, named, with_columns, with_steps
 from milkshed.operators.skew import lookup_join
-from milkshed.sources.tables import columns_of
+from milkshed.sources.schemas import columns_of
 
 # The sheet that each kind of report must have. The first name ends in a space.
 SHEET_NAMES = {"volume": "VOLUMEN REGIONAL Y DEPTAL ", "price": "PRECIO ($) TOTAL DEP"}
@@ -22,62 +22,70 @@ AREA_COLUMN = 3
 
 EDITION = ("office_id", "snapshot_date")
 # Sheets read from workbooks also carry their file, as one edition can land more than once.
-SHEET_ORIGIN = (*EDITION, "landed_at", "file_id")
+SHEET_IDENTITY = (*EDITION, "sheet", "landed_at", "file_id")
 IS_DATA_CELL = f"row_no >= {HEADER_ROW} AND col_no >= {LABEL_COLUMN} AND cell_text != ''"
+IS_VOLUME_SHEET, IS_PRICE_SHEET = (f"sheet = '{name}'" for name in SHEET_NAMES.values())
 
 
 def sheet_rows(cells: DataFrame) -> DataFrame:
-    """Gather the non-blank cells of each row; a cell that was sent twice counts once."""
+    """Gather the non-blank cells of each report row; a cell that was sent twice counts once."""
+    filled = cells.where(f"({IS_VOLUME_SHEET} OR {IS_PRICE_SHEET}) AND {IS_DATA_CELL}")
     gathered = named(cells="map_from_entries(collect_set(struct(col_no, cell_text)))")
-    return cells.where(IS_DATA_CELL).groupBy(*EDITION, "sheet", "row_no").agg(*gathered)
+    return filled.groupBy(*EDITION, "sheet", "row_no").agg(*gathered)
 
 
 def with_both_sheets(cells: DataFrame) -> DataFrame:
     """The cells of editions that have a volume sheet and a price sheet."""
-    seen = {kind: f"bool_or({is_sheet(kind)})" for kind in SHEET_NAMES}
-    complete = cells.groupBy(*EDITION).agg(*named(**seen)).where(" AND ".join(seen))
+    has_both = named(has_both=f"bool_or({IS_VOLUME_SHEET}) AND bool_or({IS_PRICE_SHEET})")
+    complete = cells.groupBy(*EDITION).agg(*has_both).where("has_both")
     return lookup_join(cells, complete, EDITION, ["row_no", "col_no"], "left_semi")
 
 
-def is_sheet(kind: str) -> str:
-    return f"sheet = '{SHEET_NAMES[kind]}'"
-
-
-def month_headers(rows: DataFrame) -> DataFrame:
-    """Per volume sheet, ``header``: a map from each month column to its period."""
-    months = f"transform_values(cells, (col_no, text) -> {cell.month('text')})"
-    header = f"map_filter({months}, (col_no, period) -> col_no > {AREA_COLUMN} AND period IS NOT NULL)"
-    return _headers(rows, "volume", header)
-
-
-def volume_grid(rows: DataFrame) -> DataFrame:
-    """Every data row of the volume sheets under every month, blank cells included."""
-    labelled = with_columns(
-        _below_header(rows, "volume", month_headers(rows)),
-        label=f"cells[{LABEL_COLUMN}]",
-        region=cell.region(f"cells[{LABEL_COLUMN}]"),
-        name=f"cells[{AREA_COLUMN}]",
+def headers(rows: DataFrame) -> DataFrame:
+    """Each sheet's ``headings``: its data columns, with the month or the area that heads each."""
+    heading = f"""named_struct(
+        'col_no', top.key,
+        'month', IF({IS_VOLUME_SHEET} AND top.key > {AREA_COLUMN}, {cell.month("top.value")}, NULL),
+        'area', IF({IS_PRICE_SHEET} AND top.key > {LABEL_COLUMN}, top.value, NULL))"""
+    headings = f"""filter(transform(map_entries(cells), top -> {heading}),
+        heading -> heading.month IS NOT NULL OR heading.area IS NOT NULL)"""
+    return rows.where(f"row_no = {HEADER_ROW}").select(*_identity(rows), *named(headings=headings))
+
+
+def grid(rows: DataFrame) -> DataFrame:
+    """Every data row under every heading, blank cells included, with the ``value`` of numbers.
+
+    Volume rows count if their region is 1 or 2. Price rows count if they have a month and no blank
+    under any heading. Of each cell's ``name`` and ``period`` one comes from its row and the other
+    from its column, so both kinds of sheet are unpivoted in the same pass.
+    """
+    identity, label = _identity(rows), f"cells[{LABEL_COLUMN}]"
+    body = rows.where(f"row_no > {HEADER_ROW}").select(*identity, "row_no", "cells")
+    # As a left join this can never broadcast the rows, which would leave few tasks to unpivot them.
+    headed = lookup_join(body, headers(rows), identity, ["row_no"], "left")
+    is_complete = "size(array_except(headings.col_no, map_keys(cells))) = 0"
+    side = f"""named_struct(
+        'label', {label},
+        'area', cells[{AREA_COLUMN}],
+        'region', IF({IS_VOLUME_SHEET}, {cell.region(label)}, NULL),
+        'month', IF({IS_PRICE_SHEET} AND {is_complete}, {cell.month(label)}, NULL))"""
+    crossed = with_steps(headed, side=side).selectExpr("*", "explode(coalesce(headings, array())) AS top")
+    located = named(
+        kind=first_label({"volume": IS_VOLUME_SHEET}, "price"),
+        col_no="top.col_no",
+        label="side.label",
+        row_counts="side.region IS NOT NULL OR side.month IS NOT NULL",
+        region="side.region",
+        name="coalesce(top.area, side.area)",
+        period="coalesce(top.month, side.month)",
+        cell_text="cells[top.col_no]",
     )
-    return _unpivot(labelled, ["label", "region", "name"], heading="period")
-
-
-def volume_cells(rows: DataFrame) -> DataFrame:
-    """The cells of area rows, which are those with region 1 or 2."""
-    return _classified(volume_grid(rows).where("region IS NOT NULL").drop("label"), "volume")
-
-
-def price_cells(rows: DataFrame) -> DataFrame:
-    """The cells of month rows. One blank under any header drops its whole month."""
-    areas = f"map_filter(cells, (col_no, text) -> col_no > {LABEL_COLUMN})"
-    body = _below_header(rows, "price", _headers(rows, "price", areas))
-    dated = with_steps(body, period=cell.month(f"cells[{LABEL_COLUMN}]"))
-    complete = dated.where("period IS NOT NULL AND size(array_except(map_keys(header), map_keys(cells))) = 0")
-    return _classified(_unpivot(complete, ["period"], heading="name"), "price")
+    return with_columns(crossed.select(*identity, "row_no", *located), value=cell.number("cell_text"))
 
 
 def report_cells(rows: DataFrame) -> DataFrame:
-    """Volume and price cells in one table, told apart by ``kind``."""
-    return volume_cells(rows).unionByName(price_cells(rows), allowMissingColumns=True)
+    """The cells of the rows that count, told apart by ``kind``."""
+    return grid(rows).where("row_counts").drop("sheet", "label", "row_counts")
 
 
 def stray_cells(cells: DataFrame) -> DataFrame:
@@ -107,43 +115,23 @@ def price_rows(cells: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(cells: DataFrame, lookup: DataFrame, keep_unpriced: bool = True) -> DataFrame:
+def with_prices(volumes: DataFrame, prices: DataFrame, keep_unpriced: bool = True) -> DataFrame:
     """Pair each volume with the prices of its own edition, area and month."""
-    paired = volume_rows(cells, lookup).join(
-        price_rows(cells, lookup), [*EDITION, "area_code", "period"], "left" if keep_unpriced else "inner"
-    )
+    how = "left" if keep_unpriced else "inner"
+    paired = volumes.join(prices, [*EDITION, "area_code", "period"], how)
     return paired.select(*EDITION, *columns_of("monthly_intake"))
 
 
-def _origin(rows: DataFrame) -> list[str]:
-    return [column for column in SHEET_ORIGIN if column in rows.columns]
-
-
-def _headers(rows: DataFrame, kind: str, header: str) -> DataFrame:
-    top = rows.where(f"{is_sheet(kind)} AND row_no = {HEADER_ROW}")
-    return top.select(*_origin(rows), *named(header=header))
-
-
-def _below_header(rows: DataFrame, kind: str, headers: DataFrame) -> DataFrame:
-    body = rows.where(f"{is_sheet(kind)} AND row_no > {HEADER_ROW}")
-    origin = _origin(rows)
-    return lookup_join(body.select(*origin, "row_no", "cells"), headers, origin, ["row_no"])
-
-
-def _unpivot(rows: DataFrame, labels: list[str], heading: str) -> DataFrame:
-    """One row per headed column. Zipping the maps is linear in the width; look-ups would not be."""
-    pairs = "explode(map_zip_with(header, cells, (col_no, top, text) -> struct(top AS top, text AS text)))"
-    long = rows.selectExpr(*_origin(rows), "row_no", *labels, f"{pairs} AS (col_no, pair)")
-    return long.where("pair.top IS NOT NULL").selectExpr(
-        *_origin(rows), "row_no", "col_no", *labels, f"pair.top AS {heading}", "pair.text AS cell_text"
-    )
+def fact_rows(cells: DataFrame, lookup: DataFrame, keep_unpriced: bool = True) -> DataFrame:
+    return with_prices(volume_rows(cells, lookup), price_rows(cells, lookup), keep_unpriced)
 
 
-def _classified(cells: DataFrame, kind: str) -> DataFrame:
-    return with_columns(cells, kind=f"'{kind}'", value=cell.number("cell_text"))
+def _identity(rows: DataFrame) -> list[str]:
+    return [column for column in SHEET_IDENTITY if column in rows.columns]
 
 
 def _match_names(cells: DataFrame, lookup: DataFrame, kind: str) -> DataFrame:
     """Names match exactly and within their office. Unknown ones vanish; ambiguous ones multiply."""
     aliases = lookup.selectExpr("office_id", f"{kind}_alias AS name", "market_id", "area_code", "area_name")
+    # Both sides are shuffled as they are, so adaptive execution can split a name that is hot.
     return cells.join(aliases, ["office_id", "name"])

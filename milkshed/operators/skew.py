@@ -19,6 +19,8 @@ SMALL_INPUT_BYTES = "spark.milkshed.smallInputBytes", 16 * 1024 * 1024
 HOT_KEY_ROWS = "spark.milkshed.hotKeyRows", 200_000
 # Only this many keys are salted. Any other holds under a thousandth of the rows and joins as usual.
 SALTED_KEYS = 1000
+# Slices are hashed to tasks, so an even spread takes several for each.
+SLICES_PER_TASK = 16
 
 
 def task_count(frame: DataFrame) -> int:
@@ -31,14 +33,14 @@ def task_count(frame: DataFrame) -> int:
 
 def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` ahead of CPU-heavy work, which adaptive execution sizes by bytes."""
-    return frame.repartition(task_count(frame), *keys) if keys else frame
+    return frame.repartition(task_count(frame), *map(F.expr, keys)) if keys else frame
 
 
 def fill_cores(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``spread`` a scan only if it is too small to give every core a split of its own."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     is_narrow = _input_bytes(frame) < cores * _setting(frame, SMALL_INPUT_BYTES)
-    return spread(frame, keys) if is_narrow else frame
+    return spread(frame, keys) if is_narrow and len(frame.inputFiles()) < cores else frame
 
 
 def lookup_join(
@@ -47,33 +49,39 @@ def lookup_join(
     keys: Sequence[str],
     salt_by: Sequence[str],
     how: str = "inner",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of many rows to few, with hot keys split over tasks.
 
     The rows of a hot key are salted by a hash of ``salt_by``, which a retried task reproduces,
-    and only that key's lookup rows are replicated.
+    and only that key's lookup rows are replicated. Hot keys are found by counting ``rows``, or the
+    cheaper frame ``counted`` that they derive from; the count affects speed only.
     """
-    types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'cast({key} AS {types[key]})' for key in keys)})"
-    if hot := _hot_keys(rows, key_hash):
-        slices = min(math.ceil(max(hot.values()) / _setting(rows, HOT_KEY_ROWS)), task_count(rows))
+    key_hash, own_columns = _key_hash(rows, keys), rows.columns
+    if hot := _hot_keys(rows if counted is None else counted, key_hash):
+        per_slice, most = _setting(rows, HOT_KEY_ROWS), SLICES_PER_TASK * task_count(rows)
+        needed = (f"{key}L, {min(math.ceil(count / per_slice), most)}" for key, count in hot.items())
         is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
-        salt = f"IF({is_hot}, pmod(hash({', '.join(salt_by)}), {slices}), 0)"
-        copies = with_columns(lookup, salt=f"explode(sequence(0, IF({is_hot}, {slices - 1}, 0)))")
-        joined = with_columns(rows, salt=salt).join(copies, [*keys, "salt"], how).drop("salt")
+        slices = f"IF({is_hot}, map({', '.join(needed)})[{key_hash}], 1)"
+        salted = with_columns(rows, salt=f"pmod(hash({', '.join(salt_by)}), {slices})")
+        copies = with_columns(lookup, salt=f"explode(sequence(0, {slices} - 1))")
+        joined = salted.join(copies, [*keys, "salt"], how).drop("salt")
     else:
         joined = rows.join(lookup, list(keys), how)
-    return joined.select(*types, *(name for name in joined.columns if name not in types))
+    return joined.select(*own_columns, *(name for name in joined.columns if name not in own_columns))
 
 
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], salt_by: Sequence[str], **aggregates: str
 ) -> DataFrame:
     """Put aggregates of each row's group beside it. ``rows`` is evaluated once."""
-    if _is_small(rows):
-        return with_columns(rows, **{name: f"{sql} {over(keys)}" for name, sql in aggregates.items()})
-    rows = materialize(rows)
-    return lookup_join(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys, salt_by)
+    if not _is_small(rows):
+        rows = materialize(rows)
+    if _hot_keys(rows, _key_hash(rows, keys)):
+        grouped = _with_group_key(rows, keys)
+        totals = grouped.groupBy("group_key").agg(*named(**aggregates))
+        return lookup_join(grouped, totals, ["group_key"], salt_by).drop("group_key")
+    return with_columns(rows, **{name: f"{sql} {over(keys)}" for name, sql in aggregates.items()})
 
 
 def number_within(
@@ -89,7 +97,7 @@ def number_within(
     numbered separately; only one summary row per range meets in a window.
     """
     previous = previous or {}
-    if keys and not _hot_keys(rows, f"xxhash64({', '.join(keys)})"):
+    if not _hot_keys(rows, _key_hash(rows, keys)):
         return _numbered(rows, keys, order, number, previous)
 
     ranges = rows.repartitionByRange(task_count(rows), *keys, *order)
@@ -99,12 +107,13 @@ def number_within(
         *named(size="count(*)", **{new: f"max_by({old}, {rank})" for new, old in previous.items()})
     )
     in_order = over(keys, "range_no")
-    carried = summaries.select(
-        *range_key,
+    carried = _with_group_key(summaries, range_key).select(
+        "group_key",
         *named(rows_before=f"sum(size) {in_order} - size"),
         *named(**{f"carried_{new}": f"lag({new}) {in_order}" for new in previous}),
     )
-    joined = _numbered(ranges, range_key, order, number, previous).join(carried, range_key)
+    numbered = _numbered(_with_group_key(ranges, range_key), ["group_key"], order, number, previous)
+    joined = numbered.join(carried, "group_key")
     stitched = {new: f"IF({number} = 1, carried_{new}, {new})" for new in previous}
     joined = with_columns(joined, **stitched, **{number: f"int({number} + rows_before)"})
     return joined.select(*rows.columns, number, *previous)
@@ -116,6 +125,17 @@ def _numbered(rows, keys, order, number, previous) -> DataFrame:
     return with_columns(rows, **{number: f"row_number() {window}"}, **lags)
 
 
+def _with_group_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inside a struct, null keys match each other in a join as they do in a window."""
+    return with_columns(rows, group_key=f"struct({', '.join(keys)})")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """The casts make both sides of a join hash alike. Without keys all rows are one group."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'cast({key} AS {types[key]})' for key in keys) or 0})"
+
+
 def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
     """Row counts of the heaviest keys that are too large for one task, by key hash."""
     if _is_small(rows):

@@ -1,20 +1,30 @@
 """Holt-Winters models: replay them through a series, score them, and search a grid of variants.
 
-A model is a row with the columns of the ``smoothing_models`` table, whether it was set by hand or
-estimated here. The recursion and all scores are Spark expressions over the packed series.
+Spark pairs series with models or candidates, spreads the pairs over the cluster, and scores and
+ranks them. Only the month-by-month recursion runs in NumPy, on many pairs at once.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milkshed.estimators.holt_winters import fit_variants
-from milkshed.functions import arrays, metrics
+from milkshed.estimators.holt_winters import fit_variants, replay_models
+from milkshed.functions import metrics
 from milkshed.functions.dates import months_apart
-from milkshed.functions.sql import is_finite, let, over, with_columns, with_steps
-from milkshed.operators.packed import GAP, HAS_NULL, LAST_PERIOD, estimate, pair_with_models, shorter_than, usable
+from milkshed.functions.sql import named, over, with_columns
+from milkshed.operators.packed import (
+    GAP,
+    HAS_NULL,
+    LAST_PERIOD,
+    estimate,
+    months_ahead,
+    pair_with_models,
+    shorter_than,
+    usable,
+)
 from milkshed.operators.skew import task_count, with_group_totals
 
 REPLAYABLE = GAP | HAS_NULL | shorter_than(24)
@@ -26,22 +36,25 @@ GRID = {
     "seasonal": ("add", "mul"),
     "season_length": (4, 6, 12),
 }
+# One candidate's series are fitted together, so a task takes one of this many groups of candidates.
+CANDIDATE_GROUPS = 8
 WEIGHTS = ("alpha", "beta", "gamma", "phi")
+SCALARS = (*WEIGHTS, "start_level", "start_slope")
 SCORES = ("sse", "aic", "bic", "aicc", "rmse", "mape_frac", "rmspe_x10")
-IS_ADDITIVE = "(trend = 'add' AND seasonal = 'add')"
 
 
 def saved_forecasts(packed: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Twelve months ahead from every saved model that suits its series."""
-    replayed = _replay(pair_with_models(usable(packed, REPLAYABLE), models, keys), str(SAVED_HORIZON))
-    ahead = replayed.selectExpr("model_id", *keys, f"{LAST_PERIOD} AS origin", "posexplode(forecasts) AS (step, forecast)")
-    return ahead.selectExpr("model_id", *keys, "step + 1 AS horizon", "add_months(origin, step + 1) AS period", "forecast")
+    replayed = _replay_saved(packed, models, keys)
+    return months_ahead(replayed, ["model_id", *keys], "last_period", forecast="forecasts")
 
 
 def saved_scores(split: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Information criteria and test errors of the same models, marking each series' best."""
-    replayed = _replay(pair_with_models(usable(split, REPLAYABLE), models, keys), str(SAVED_HORIZON))
-    scores = _with_scores(replayed.where("forecasts IS NOT NULL")).select("model_id", *keys, "n", *SCORES)
+    replayed = _replay_saved(split, models, keys).where("forecasts IS NOT NULL")
+    forecast_of = f"get(forecasts, {months_apart('period', 'last_period')} - 1)"
+    aligned = with_columns(replayed, forecasts=f"transform(test_periods, period -> {forecast_of})")
+    scores = _with_scores(aligned).select("model_id", *keys, "n", *SCORES)
     ranked = with_group_totals(scores, keys, ["model_id"], best=_lowest_error("model_id"))
     return with_columns(ranked, is_best="model_id <=> best.model_id").drop("best")
 
@@ -52,17 +65,22 @@ def grid_search(split: DataFrame, keys: Sequence[str]) -> DataFrame:
     A candidate that fails keeps its row, with null parameters and scores. ``is_best`` marks the
     lowest percentage error, which is optimistic because the test months also make the choice.
     """
-    candidates = ", ".join(f"struct{(number, *choice)!r}" for number, choice in enumerate(product(*GRID.values())))
-    expanded = split.selectExpr("*", f"inline(array({candidates})) AS (candidate_id, {', '.join(GRID)})")
-    # A task fits many series of few candidates, since one candidate's series are fitted together.
+    variants = (f"struct{(at, *choice)!r}" for at, choice in enumerate(product(*GRID.values())))
+    candidates = f"inline(array({', '.join(variants)})) AS (candidate_id, {', '.join(GRID)})"
+    pairs = split.selectExpr(*keys, "y", "test_y", "size(y) AS n", candidates)
     tasks = task_count(split)
-    task = F.expr(f"candidate_id + 8 * pmod(hash({', '.join([*keys, '0'])}), {-(-tasks // 8)})")
-    inputs = {name: name for name in ("y", *GRID)}
-    fitted = estimate(expanded.repartitionById(tasks, task), fit_variants, inputs, "estimates array<double>, std_errors array<double>")
-    scalars = {name: f"estimates[{at}]" for at, name in enumerate([*WEIGHTS, "start_level", "start_slope"])}
-    models = with_columns(fitted, **scalars, start_seasons=arrays.after("estimates", len(scalars)))
-    scored = _with_scores(_replay(models, "size(test_y)")).drop("state")
-    return with_columns(scored, is_best=f"candidate_id <=> ({_lowest_error('candidate_id')} {over(keys)}).candidate_id")
+    share = f"pmod(hash({', '.join(keys) or 0}), {math.ceil(tasks / CANDIDATE_GROUPS)})"
+    task = F.expr(f"candidate_id % {CANDIDATE_GROUPS} + {CANDIDATE_GROUPS} * {share}")
+    fitted = estimate(
+        pairs.repartitionById(tasks, task),
+        fit_variants,
+        inputs={name: name for name in ("y", *GRID)} | {"horizon": "size(test_y)"},
+        results="parameters array<double>, std_errors array<double>, sse double, forecasts array<double>",
+        consumed=["y"],
+    )
+    weights = {name: f"parameters[{at}]" for at, name in enumerate(WEIGHTS)}
+    best = f"({_lowest_error('candidate_id')} {over(keys)}).candidate_id"
+    return with_columns(_with_scores(with_columns(fitted, **weights)), is_best=f"candidate_id <=> {best}")
 
 
 def scoreboard(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,9 +94,19 @@ def winners(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranked.where("place = 1").drop("place")
 
 
-def fit_and_forecast(models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Candidates' one-step fits of the training months and their forecasts of the test months."""
-    replayed = with_steps(models, fits=f"{_recursion(keep_fits=True)}.fits")
+def fit_and_forecast(split: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The one-step fits and the test forecasts of one ``chosen`` candidate per series."""
+    model = ("candidate_id", "trend", "seasonal", "parameters", "forecasts")
+    series = ("periods", "y", "test_periods", "test_y")
+    # Stacking and grouping pairs the two rows of a series with or without keys.
+    halves = split.select(*keys, *series).unionByName(chosen.select(*keys, *model), allowMissingColumns=True)
+    paired = halves.groupBy(*keys).agg(*named(**{name: f"first({name}, true)" for name in series + model}))
+    replayed = estimate(
+        paired.where("candidate_id IS NOT NULL"),
+        replay_models,
+        inputs={name: name for name in ("y", "trend", "seasonal", "parameters")} | {"horizon": "0"},
+        results="fits array<double>",
+    )
     months = """arrays_zip(
         concat(periods, test_periods),
         concat(array_repeat('training', size(y)), array_repeat('testing', size(test_y))),
@@ -87,69 +115,24 @@ def fit_and_forecast(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     return replayed.selectExpr(*keys, f"inline({months}) AS (period, split, actual, prediction)", "candidate_id")
 
 
-def _replay(models: DataFrame, horizon: str) -> DataFrame:
-    """Add the final ``state`` and the ``forecasts``, which are null if the model breaks down."""
-    reach = "aggregate(sequence(1, ahead), 0D, (reach, step) -> reach + pow(phi, step))"
-    level = f"IF(trend = 'mul', state.level * pow(state.slope, {reach}), state.level + {reach} * state.slope)"
-    season = "state.seasons[(ahead - 1) % size(state.seasons)]"
-    forecast = let("level", level, f"IF(seasonal = 'mul', level * {season}, level + {season})")
-    holds = f"{IS_ADDITIVE} OR (state.lowest > 0 AND array_min(y) > 0 AND forall(path, x -> {is_finite('x')}))"
-    path = f"transform(sequence(1, {horizon}), ahead -> {forecast})"
-    return with_steps(
-        models,
-        state=f"IF(size(start_seasons) > 0, {_recursion()}, NULL)",
-        forecasts=let("path", path, f"IF(state IS NOT NULL AND ({holds}), path, NULL)"),
-    )
-
-
-def _recursion(keep_fits: bool = False) -> str:
-    """SQL that carries a model's state through ``y``. The next month's season is always first."""
-    start = {
-        "level": "start_level",
-        "slope": "start_slope",
-        "seasons": "start_seasons",
-        "sse": "0D",
-        "lowest": "start_level",
-    }
-    season = "before.seasons[0]"
-    fit = f"IF(seasonal = 'mul', expected * {season}, expected + {season})"
-
-    def without(value: str, part: str, kind: str) -> str:
-        return f"IF({kind} = 'mul', try_divide({value}, {part}), {value} - {part})"
-
-    step = {
-        "level": "level",
-        "slope": f"beta * {without('level', 'before.level', 'trend')} + (1 - beta) * carried",
-        "seasons": f"""array_append({arrays.after("before.seasons", 1)},
-            gamma * {without("actual", "expected", "seasonal")} + (1 - gamma) * {season})""",
-        "sse": f"before.sse + pow(actual - {fit}, 2)",
-        "lowest": "least(before.lowest, expected, level)",
+def _replay_saved(packed: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each model's ``sse`` and ``forecasts``, which are null if it breaks down on its series."""
+    series = with_columns(usable(packed, REPLAYABLE), n="size(y)", last_period=LAST_PERIOD)
+    inputs = {
+        **{name: name for name in ("y", "trend", "seasonal")},
+        "parameters": f"concat(array({', '.join(SCALARS)}), start_seasons)",
+        "horizon": str(SAVED_HORIZON),
     }
-    if keep_fits:
-        start["fits"], step["fits"] = "cast(array() AS array<double>)", f"array_append(before.fits, {fit})"
-    after = let("level", f"alpha * {without('actual', season, 'seasonal')} + (1 - alpha) * expected", _struct(step))
-    after = let("expected", "IF(trend = 'mul', before.level * carried, before.level + carried)", after)
-    after = let("carried", "IF(trend = 'mul', pow(before.slope, phi), phi * before.slope)", after)
-    return f"aggregate(y, {_struct(start)}, (before, actual) -> {after})"
-
-
-def _struct(fields: dict[str, str]) -> str:
-    return f"struct({', '.join(f'{formula} AS {name}' for name, formula in fields.items())})"
+    pairs = pair_with_models(series.drop("periods"), models.where("size(start_seasons) > 0"), keys)
+    return estimate(pairs, replay_models, inputs, "sse double, forecasts array<double>", consumed=["y", "start_seasons"])
 
 
 def _with_scores(replayed: DataFrame) -> DataFrame:
-    forecast_of = f"get(forecasts, {months_apart('period', LAST_PERIOD)} - 1)"
-    compared = with_columns(
-        replayed,
-        n="size(y)",
-        sse="IF(forecasts IS NULL, NULL, state.sse)",
-        predicted=f"transform(test_periods, period -> {forecast_of})",
-    )
     return with_columns(
-        compared,
+        replayed,
         **metrics.information_criteria("sse", "n", "(season_length + 4 + int(phi < 1))"),
-        **metrics.path_errors("test_y", "predicted"),
-    ).drop("predicted")
+        **metrics.path_errors("test_y", "forecasts"),
+    )
 
 
 def _lowest_error(identifier: str) -> str:

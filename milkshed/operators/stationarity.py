@@ -118,7 +118,7 @@ def with_differencing(packed: DataFrame) -> DataFrame:
 
 def _dickey_fuller(packed: DataFrame, keys: Sequence[str], with_trend: bool) -> DataFrame:
     regression = partial(unit_roots.dickey_fuller, with_trend=with_trend)
-    tested = estimate(packed.select(*keys, "y"), regression, {"y": "y"}, "n_obs int, lags int, statistic double")
+    tested = estimate(packed, regression, {"y": "y"}, "n_obs int, lags int, statistic double", ["periods", "y"])
     curve = TREND_CURVE if with_trend else LEVEL_CURVE
     left, right = polynomial("statistic", curve.left), polynomial("statistic", curve.right)
     scored = with_columns(tested.where("statistic IS NOT NULL"), z=f"IF(statistic <= {curve.switch}, {left}, {right})")

@@ -1,6 +1,7 @@
 """Roll producers' deliveries up to company weeks and months."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from milkshed.functions.dates import monday_of
 from milkshed.functions.sql import named, with_columns
@@ -36,7 +37,8 @@ def weekly_totals(distinct: DataFrame, strike_days: DataFrame) -> DataFrame:
         )
     )
     strike_weeks = strike_days.select(named(week_start=monday_of("strike_date"), strike="1")).distinct()
-    return weeks.join(strike_weeks, "week_start", "left").fillna(0, ["strike"])
+    # The calendar bounds this side to 53 rows a year, however often dates are repeated.
+    return weeks.join(F.broadcast(strike_weeks), "week_start", "left").fillna(0, ["strike"])
 
 
 def active_producers(deliveries: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Bring the offices' reports into the warehouse, from workbooks or from cells."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -42,11 +41,9 @@ def open_edition(files: DataFrame, snapshot_date: date | None, outputs: Outputs)
     return report_files.readable_editions(open_workbooks(chosen, outputs))
 
 
-def unpivot_sheets(
-    rows: DataFrame, outputs: Outputs, unpivot: Callable[[DataFrame], DataFrame] = sheets.report_cells
-) -> DataFrame:
+def unpivot_sheets(rows: DataFrame, outputs: Outputs) -> DataFrame:
     """Turn sheet rows into cells once, and quarantine the cells that hold stray text."""
-    cells = materialize(unpivot(rows))
+    cells = materialize(sheets.report_cells(rows))
     outputs.write("quarantined_cells", sheets.stray_cells(cells))
     return cells
 
@@ -70,12 +67,9 @@ def ingest_reports(
         lambda: unpivot_sheets(open_edition(files, snapshot_date, outputs), outputs),
         lambda: high_water_mark(fact),
     )
-    offered = sheets.fact_rows(cells, lookup, keep_unpriced)
-    _, appended = run_together(
-        warehouse.spark,
-        lambda: outputs.write("month_totals", sheet_audits.batch_totals(offered, mark)),
-        lambda: fact.append(editions.after_mark(offered, mark), label),
-    )
+    new_rows = sheets.fact_rows(editions.after_mark(cells, mark), lookup, keep_unpriced)
+    appended = fact.append(new_rows, label)
+    outputs.write("month_totals", sheet_audits.batch_totals(appended, mark))
     return appended
 
 
@@ -100,18 +94,19 @@ def replay_editions(warehouse: Warehouse, cells: DataFrame, lookup: DataFrame) -
     stop, or be offered the same editions again, and always ends with the same rows.
     """
     table = warehouse.table("replayed_intake", EDITION_ROWS)
-    rows = materialize(_edition_rows(cells, lookup, warehouse.outputs("replay")))
-    table.append(editions.new_in_sequence(rows, table.read()))
+    cells = unpivot_sheets(sheets.sheet_rows(cells), warehouse.outputs("replay"))
+    new_volumes = editions.new_in_sequence(sheets.volume_rows(cells, lookup), table.read())
+    table.append(sheets.with_prices(new_volumes, sheets.price_rows(cells, lookup)))
     return table.read()
 
 
 def merge_revisions(warehouse: Warehouse, cells: DataFrame, lookup: DataFrame) -> DataFrame:
     """Upsert the newest figure of every area and month, and return the fact with each ``action``."""
     rows = _edition_rows(cells, lookup, warehouse.outputs("merge"))
-    incoming, fact = materialize(editions.newest_figures(rows)), warehouse.fact
+    fact = warehouse.fact
     before = fact.read()
-    fact.upsert(incoming, editions.FACT_KEY)
-    return editions.with_merge_action(fact.read(), incoming, before)
+    incoming, kept = fact.upsert(editions.newest_figures(rows), editions.FACT_KEY)
+    return editions.with_merge_action(incoming, kept, before)
 
 
 def _edition_rows(cells: DataFrame, lookup: DataFrame, outputs: Outputs) -> DataFrame:

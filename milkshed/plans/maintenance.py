@@ -49,11 +49,11 @@ def delete_periods(warehouse: Warehouse, first: date, last: date) -> DataFrame:
 def reload_periods(
     warehouse: Warehouse,
     files: DataFrame,
-    cells: DataFrame | None,
     lookup: DataFrame,
     first: date,
     last: date,
     snapshot_date: date,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Delete recent months and load an edition again, so that its revised figures come in.
 
@@ -73,3 +73,8 @@ def reload_periods(
         delete_periods(warehouse, first, last)
         fact.append(editions.after_mark(offered, high_water_mark(fact)), label)
     return before_and_after(before, fact.read(), ["market_id", "period"], summed=["volume"])
+
+
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """List the folders that the fact and the forecasts no longer use; nothing is removed."""
+    return warehouse.fact.unused_folders() + warehouse.forecasts.unused_folders()

@@ -54,8 +54,8 @@ def backfill_vintages(warehouse: Warehouse, fact: DataFrame, cutoffs: Sequence[d
             known = split_after(markets, cutoff).select(*markets.columns)
             outputs = warehouse.outputs("backfill") / str(cutoff)
             _append_run(warehouse, known, vintage_name(cutoff), outputs, None, label)
-    published = runs.with_horizons(reduce(DataFrame.unionByName, map(table.read_change, labels.values())))
-    return accuracy.with_actuals(published, unpack(markets, MARKET), "left").select(
+    published = reduce(DataFrame.unionByName, map(table.read_change, labels.values()))
+    return accuracy.with_actuals(published, unpack(markets, MARKET), runs.with_horizons, "left").select(
         *MARKET, "vintage", "horizon", "period", "forecast_volume", "forecast_daily", "actual"
     )
 
@@ -95,10 +95,15 @@ def _append_run(
     run_ts: datetime | None,
     label: str | None,
 ) -> DataFrame:
-    run = boosted_trend.forecast_both_targets(_refit(warehouse, markets, features.TARGETS), MARKET)
-    stamped = run.withColumns({"vintage": F.lit(vintage), "run_ts": runs.run_time(run_ts or _now())})
-    outputs.write("skipped_markets", skipped(markets, MARKET, MODELLABLE))
-    return warehouse.forecasts.append(stamped, label)
+    def append() -> DataFrame:
+        run = boosted_trend.forecast_both_targets(_refit(warehouse, markets, features.TARGETS), MARKET)
+        stamp = {"vintage": F.lit(vintage), "run_ts": runs.run_time(run_ts or _now())}
+        return warehouse.forecasts.append(run.withColumns(stamp), label)
+
+    def list_skipped() -> None:
+        outputs.write("skipped_markets", skipped(markets, MARKET, MODELLABLE))
+
+    return run_together(warehouse.spark, append, list_skipped)[0]
 
 
 def _refit(warehouse: Warehouse, markets: DataFrame, targets: Sequence[str]) -> DataFrame:

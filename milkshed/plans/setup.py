@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from milkshed.operators.skew import fill_cores
 from milkshed.plans.model_store import ModelStore
 from milkshed.plans.together import run_together
 from milkshed.sources.warehouse import Warehouse
@@ -19,7 +20,7 @@ def initialise(
     """Save the default model specifications and import existing history, each at most once."""
     history = ((warehouse.fact, monthly_intake), (warehouse.forecasts, stored_forecasts))
     imports = [
-        partial(table.append, rows, IMPORT_LABEL)
+        partial(table.append, fill_cores(rows, [table.layout.partition]), IMPORT_LABEL)
         for table, rows in history
         if rows is not None and not table.has_change(IMPORT_LABEL)
     ]

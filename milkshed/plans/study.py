@@ -27,7 +27,8 @@ def comparable(series: DataFrame, train_end: date) -> DataFrame:
 
 
 def arima_with_test_forecasts(split: DataFrame) -> DataFrame:
-    return arima.with_forecasts(arima.search(split), horizon="size(test_y)")
+    """Each series' chosen ARIMA model, replayed through its ``n`` training months and beyond."""
+    return arima.replay(arima.search(split.selectExpr("*", "size(y) AS n")), "size(test_y)")
 
 
 def summarise_winners(fact: DataFrame, train_end: date, test_end: date) -> DataFrame:
@@ -67,7 +68,7 @@ def run_study(warehouse: Warehouse, fact: DataFrame, train_end: date, test_end:
         winners = smoothing.winners(candidates, MARKET)
         tables = {
             "smoothing_scoreboard": smoothing.scoreboard(candidates, MARKET),
-            "smoothing_forecasts": smoothing.fit_and_forecast(winners, MARKET),
+            "smoothing_forecasts": smoothing.fit_and_forecast(split, winners, MARKET),
         }
         write_together(outputs, tables)
         return winners

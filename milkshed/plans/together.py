@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,10 @@ from milkshed.sources.outputs import Outputs
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The steps' results in order. All steps end before the first failure is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in running]
 
 

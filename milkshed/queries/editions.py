@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from milkshed.operators import editions, sheet_audits, sheets
+from milkshed.operators.sheets import IS_PRICE_SHEET, IS_VOLUME_SHEET
 from milkshed.plans import ingest
 from milkshed.queries.defaults import SNAPSHOT_DATE
 from milkshed.queries.sandbox import empty_warehouse, warehouse_with
@@ -14,14 +15,14 @@ from milkshed.sources.tables import read_cells, read_fact, read_lookup
 def volume_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every volume sheet, one column per month, as typed rows with standard area codes."""
     outputs = empty_warehouse(spark).outputs("volume_sheets")
-    cells = ingest.unpivot_sheets(_sheet_rows(spark, data_dir), outputs, sheets.volume_cells)
+    cells = ingest.unpivot_sheets(_sheet_rows(spark, data_dir).where(IS_VOLUME_SHEET), outputs)
     return sheets.volume_rows(cells, read_lookup(spark, data_dir))
 
 
 def price_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price sheet, one column per area, as typed rows without its incomplete months."""
     outputs = empty_warehouse(spark).outputs("price_sheets")
-    cells = ingest.unpivot_sheets(_sheet_rows(spark, data_dir), outputs, sheets.price_cells)
+    cells = ingest.unpivot_sheets(_sheet_rows(spark, data_dir).where(IS_PRICE_SHEET), outputs)
     return sheets.price_rows(cells, read_lookup(spark, data_dir))
 
 
@@ -75,5 +76,5 @@ def _sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _volume_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = sheets.volume_cells(_sheet_rows(spark, data_dir))
+    cells = sheets.report_cells(_sheet_rows(spark, data_dir).where(IS_VOLUME_SHEET))
     return sheets.volume_rows(cells, read_lookup(spark, data_dir))

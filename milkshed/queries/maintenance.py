@@ -53,5 +53,6 @@ def reload_period_range(
 ) -> DataFrame:
     """Delete recent months, load an edition again, and compare the fact before and after."""
     warehouse = warehouse_with(spark, data_dir, "monthly_intake")
-    reports = landed_reports(spark, data_dir), read_cells(spark, data_dir), read_lookup(spark, data_dir)
-    return maintenance.reload_periods(warehouse, *reports, first, last, snapshot_date)
+    files, lookup = landed_reports(spark, data_dir), read_lookup(spark, data_dir)
+    cells = read_cells(spark, data_dir)
+    return maintenance.reload_periods(warehouse, files, lookup, first, last, snapshot_date, cells)

@@ -28,8 +28,9 @@ def smoothing_best_forecast(
     first: date = FIT_CHART_START,
 ) -> DataFrame:
     """Each market's best variant against the actuals: its recent fit and its test forecast."""
-    candidates = smoothing.grid_search(_split(spark, data_dir, train_end, test_end), MARKET)
-    return between(smoothing.fit_and_forecast(candidates.where("is_best"), MARKET), first)
+    split = _split(spark, data_dir, train_end, test_end)
+    best = smoothing.grid_search(split, MARKET).where("is_best")
+    return between(smoothing.fit_and_forecast(split, best, MARKET), first)
 
 
 def auto_arima_search(spark: SparkSession, data_dir: str, train_end: date = TRAIN_END) -> DataFrame:

@@ -27,8 +27,7 @@ def correlation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_trend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend, season and tree correction that the model fits to each market."""
-    models = boosted_trend.fit(usable(_markets(spark, data_dir), MODELLABLE))
-    return boosted_trend.components(models, MARKET)
+    return boosted_trend.components(usable(_markets(spark, data_dir), MODELLABLE), MARKET)
 
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

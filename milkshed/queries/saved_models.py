@@ -28,22 +28,22 @@ def smoothing_saved_scores(spark: SparkSession, data_dir: str, last: date = TRAI
 
 def arima_saved_forecast(spark: SparkSession, data_dir: str, last: date = TRAIN_END, horizon: int = 12) -> DataFrame:
     """The coming months with 95% intervals from every saved ARIMA model."""
-    return arima.forecast_rows(arima.with_forecasts(_saved_arima(spark, data_dir, last), f"{horizon:d}"), MODEL)
+    return arima.forecast_rows(arima.replay(_saved_arima(spark, data_dir, last), horizon), MODEL)
 
 
 def arima_residual_quantiles(spark: SparkSession, data_dir: str, last: date = TRAIN_END) -> DataFrame:
     """Every saved ARIMA model's standardised residuals with their normal quantiles."""
-    return residuals.quantile_points(arima.with_residuals(_saved_arima(spark, data_dir, last)), MODEL)
+    return residuals.quantile_points(arima.replay(_saved_arima(spark, data_dir, last)), MODEL)
 
 
 def arima_residual_density(spark: SparkSession, data_dir: str, last: date = TRAIN_END) -> DataFrame:
     """A histogram and a smoothed density of those residuals, beside the normal curve."""
-    return residuals.density(arima.with_residuals(_saved_arima(spark, data_dir, last)), ["model_id"])
+    return residuals.density(arima.replay(_saved_arima(spark, data_dir, last)), ["model_id"])
 
 
 def arima_residual_tests(spark: SparkSession, data_dir: str, last: date = TRAIN_END) -> DataFrame:
     """Correlogram, Ljung-Box, Jarque-Bera and change of variance of those residuals."""
-    return residuals.white_noise_tests(arima.with_residuals(_saved_arima(spark, data_dir, last)), MODEL)
+    return residuals.white_noise_tests(arima.replay(_saved_arima(spark, data_dir, last)), MODEL)
 
 
 def _saved_arima(spark: SparkSession, data_dir: str, last: date) -> DataFrame:

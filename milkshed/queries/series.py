@@ -8,7 +8,7 @@ from milkshed.operators import profiling, series, splits
 from milkshed.operators.series import AREA, MARKET
 from milkshed.queries.defaults import TEST_END, TRAIN_END
 from milkshed.queries.sandbox import empty_warehouse
-from milkshed.sources.tables import read_fact, read_table, stream_table
+from milkshed.sources.tables import read_fact, read_forecasts, stream_table
 from milkshed.streaming import intake
 
 
@@ -77,9 +77,10 @@ def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, row count and non-null count of every column of the fact and the forecasts."""
+    readers = {"monthly_intake": read_fact, "stored_forecasts": read_forecasts}
     fact, forecasts = (
-        profiling.column_profile(read_table(spark, data_dir, name)).selectExpr(f"'{name}' AS table_name", "*")
-        for name in ("monthly_intake", "stored_forecasts")
+        profiling.column_profile(read(spark, data_dir)).selectExpr(f"'{name}' AS table_name", "*")
+        for name, read in readers.items()
     )
     return fact.unionByName(forecasts)
 

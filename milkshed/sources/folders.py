@@ -18,28 +18,28 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     @cached_property
-    def _handle(self):
+    def hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _system(self):
-        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def file_system(self):
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return self._system.exists(self._handle)
+        return self.file_system.exists(self.hadoop_path)
 
     def is_file(self) -> bool:
-        return self._system.isFile(self._handle)
+        return self.file_system.isFile(self.hadoop_path)
 
     def names(self) -> list[str]:
         """The visible entries in name order; none if the folder is absent."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._handle))
+        names = (entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
-        stream = self._system.open((self / name)._handle)
+        stream = self.file_system.open((self / name).hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -48,10 +48,10 @@ class Folder:
     def publish_text(self, name: str, text: str) -> None:
         """Make a new small file appear whole or not at all."""
         draft, target = self / f"_{uuid.uuid4().hex}", self / name
-        stream = self._system.create(draft._handle, False)
+        stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if target.exists() or not self._system.rename(draft._handle, target._handle):
+        if target.exists() or not self.file_system.rename(draft.hadoop_path, target.hadoop_path):
             raise FileExistsError(f"{target.path} was written by another job; run this one again")

@@ -5,16 +5,22 @@ Intermediate results are written there rather than cached, so losing an executor
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milkshed.sources.folders import Folder
 
+_made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new, unused path under ``spark.checkpoint.dir``, grouped by application."""
-    application = spark.sparkContext.applicationId
-    return Folder(spark, _shared_root(spark)) / f"milkshed-{application}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path under ``spark.checkpoint.dir``."""
+    folder = Folder(spark, _shared_root(spark)) / f"milkshed-{purpose}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -24,6 +30,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders that were made inside, and only those.
+
+    Results are lazy and may read scratch tables, so use them up before leaving.
+    """
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.file_system.delete(folder.hadoop_path, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -106,9 +106,32 @@ class StoredTable:
         merged = self._write(combine(self._scan(stored), self._scan(overlapping))) if stored else []
         self._commit(state, add=incoming + merged, drop=stored + overlapping)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows`` in the place of every stored row that has one of their keys."""
-        self.merge(rows, lambda old, new: old.join(new, list(keys), "left_anti").unionByName(new))
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Put ``rows`` in the place of every stored row that has one of their keys.
+
+        Returns the table in two parts: the rows that came in and the rows that were kept.
+        """
+        state, incoming = self.state(), self._write(rows)
+        touched = _within(state.folders, _partitions(incoming))
+        survivors = self._write_without(touched, incoming, keys)
+        self._commit(state, add=incoming + survivors, drop=touched)
+        return self._scan(incoming), self._scan(sorted({*state.folders, *survivors} - set(touched)))
+
+    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the rows whose key their partition lacks, and return all that were offered."""
+        state, offered = self.state(), self._write(rows)
+        stored = _within(state.folders, _partitions(offered))
+        overlapping = _within(offered, _partitions(stored))
+        unseen = self._write_without(overlapping, stored, keys)
+        self._commit(state, add=offered + unseen, drop=overlapping)
+        return self._scan(offered)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced data and stopped jobs, which a retention job may remove."""
+        state, data = self.state(), self.folder / "data"
+        used = set(state.folders).union(*state.labels.values())
+        written = (f"data/{name}/{part}" for name in data.names() for part in (data / name).names())
+        return [(self.folder / folder).path for folder in written if folder not in used]
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall in. Layouts keep their number small."""
@@ -121,13 +144,18 @@ class StoredTable:
         return spark.read.schema(self.schema).parquet(*((self.folder / f).path for f in folders))
 
     def _write(self, rows: DataFrame) -> list[str]:
-        """Write typed rows where no reader looks yet. Rebalancing splits large partitions."""
+        """Write typed rows where no reader looks yet, each task its own, without a shuffle."""
         name = f"data/{uuid.uuid4().hex}"
         typed = [f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema]
         placed = rows.selectExpr(*typed, f"{self.layout.partition} AS part")
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet((self.folder / name).path)
+        placed.write.partitionBy("part").parquet((self.folder / name).path)
         return [f"{name}/{part}" for part in (self.folder / name).names()]
 
+    def _write_without(self, folders: list[str], others: list[str], keys: Sequence[str]) -> list[str]:
+        if not folders:
+            return []
+        return self._write(self._scan(folders).join(self._scan(others), list(keys), "left_anti"))
+
     def _commit(self, state: Commit, add=(), drop=(), labels=None, notes=None) -> None:
         following = Commit(
             number=state.number + 1,

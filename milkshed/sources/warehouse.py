@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from milkshed.sources.folders import Folder
 from milkshed.sources.outputs import Outputs
 from milkshed.sources.stored_table import Layout, StoredTable
-from milkshed.sources.tables import SCHEMAS
+from milkshed.sources.schemas import SCHEMAS
 
 VINTAGE_BUCKETS = 16
 
@@ -44,8 +44,11 @@ class Warehouse:
         """Every published run of every vintage."""
         return self.table("stored_forecasts", FORECASTS)
 
+    def exists(self) -> bool:
+        return (self.root / "stored_tables").exists()
+
     def table(self, name: str, layout: Layout) -> StoredTable:
-        return StoredTable(self.root / "tables" / name, layout)
+        return StoredTable(self.root / "stored_tables" / name, layout)
 
     def outputs(self, job: str) -> Outputs:
         return Outputs(self.root / "outputs" / job)

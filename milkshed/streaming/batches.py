@@ -5,11 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from milkshed.sources.scratch import scratch_scope
+
 
 def start(
     stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame], None], every: str | None
 ) -> StreamingQuery:
     """Resume from ``checkpoint``. An aggregation passes on only the groups that changed."""
+
+    def apply_and_tidy_up(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            apply(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda batch, _: apply(batch)).trigger(**trigger).start()
+    return writer.foreachBatch(apply_and_tidy_up).trigger(**trigger).start()

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milkshed.operators import weekly
 from milkshed.operators.skew import lookup_join
-from milkshed.sources.scratch import materialize
 from milkshed.sources.stored_table import Layout, StoredTable
 from milkshed.sources.warehouse import Warehouse
 from milkshed.streaming.batches import start
@@ -33,9 +32,8 @@ def follow_weeks(
     ledger, totals = warehouse.table("delivery_ledger", LEDGER), totals_table(warehouse)
 
     def apply(batch: DataFrame) -> None:
-        arrived = materialize(weekly.distinct_deliveries(batch))
+        arrived = ledger.insert_new(weekly.distinct_deliveries(batch), ["delivery_id"])
         months = ledger.partitions_of(arrived)
-        ledger.append(arrived.join(ledger.read(months), "delivery_id", "left_anti"))
         # Weeks are taken from all that arrived, so a stop between the two writes is made good.
         touched = arrived.select(*weekly.WEEK).distinct()
         affected = lookup_join(ledger.read(months), touched, weekly.WEEK, ["delivery_id"], "left_semi")

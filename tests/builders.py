@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from milkshed.operators.packed import pack
-from milkshed.sources.tables import SCHEMAS
+from milkshed.sources.schemas import SCHEMAS
 
 ARROW_TYPES = {
     "bigint": pa.int64(),

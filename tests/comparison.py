@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from milkshed.sources.tables import SCHEMAS
+from milkshed.sources.schemas import SCHEMAS
 
 
 def run_statement(statement: str, data_dir) -> pa.Table:

@@ -57,6 +57,7 @@ def as_if_large(spark):
         skew.SMALL_INPUT_BYTES[0]: "0",
         skew.HOT_KEY_ROWS[0]: "2",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)

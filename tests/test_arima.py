@@ -111,8 +111,8 @@ def test_a_series_gets_the_same_model_alone_or_among_others():
 
 def test_a_searched_model_replays_to_its_own_variance(spark):
     series = packed(spark, seasonal=seasonal_volumes(144, seed=1), walk=simulate(2, 90, ma=[0.6]).cumsum())
-    for model in records(arima.with_residuals(arima.search(series))):
-        assert np.mean(np.square(model["e"])) == pytest.approx(model["sigma2"])
+    for model in records(arima.replay(arima.search(series).withColumnRenamed("sigma2", "searched"))):
+        assert np.mean(np.square(model["e"])) == pytest.approx(model["searched"])
 
 
 @BOTH_FOLDERS

@@ -23,8 +23,11 @@ def epoch_days(months):
 
 
 def parts_of(spark, y, specification=Specification()):
-    models = boosted_trend.fit(packed(spark, one=y).withColumn("spec", F.lit(specification.to_json())))
-    table = boosted_trend.components(models, KEYS).orderBy("period").toArrow()
+    """The fitted parts, after checking that the stored model reproduces their sum."""
+    series = packed(spark, one=y).withColumn("spec", F.lit(specification.to_json()))
+    table = boosted_trend.components(series, KEYS).orderBy("period").toArrow()
+    [[predicted]] = boosted_trend.fit(series).selectExpr(boosted_trend.predictions("periods")).collect()
+    assert predicted == pytest.approx(table["fitted"].to_pylist(), rel=1e-10)
     return {name: table[name].to_numpy() for name in ("trend", "seasonal", "boost", "fitted")}
 
 

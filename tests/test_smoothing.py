@@ -40,7 +40,12 @@ def squared_error(model, y):
 @pytest.fixture(scope="module")
 def planted(spark):
     wandering = seasonal_volumes(156, seed=6) * np.exp(np.random.default_rng(1).normal(0, 0.004, 156).cumsum())
-    return records(smoothing.grid_search(split_after(packed(spark, planted=wandering), TRAIN_END), ["name"]))
+    split = split_after(packed(spark, planted=wandering), TRAIN_END)
+    models = records(smoothing.grid_search(split, ["name"]))
+    for model in models:
+        level, slope, *seasons = model["parameters"][4:]
+        model.update(y=wandering[:144], start_level=level, start_slope=slope, start_seasons=seasons)
+    return models
 
 
 def test_a_multiplicative_yearly_season_is_recognised(planted):
@@ -61,7 +66,7 @@ def test_no_small_change_lowers_a_candidate_s_squared_error(planted):
 
 def test_a_series_gets_the_same_fit_alone_or_among_others():
     variant = dict(zip(smoothing.GRID, ("mul", True, "mul", 12)))
-    rows = [{"y": seasonal_volumes(40 + 25 * seed, seed), **variant} for seed in range(5)]
+    rows = [{"y": seasonal_volumes(40 + 25 * seed, seed), "horizon": 12, **variant} for seed in range(5)]
     with np.errstate(all="ignore"):
         for together, row in zip(fit_variants(rows), rows):
             np.testing.assert_equal(together, fit_variants([row])[0])

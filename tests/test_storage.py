@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from milkshed.plans import ingest, maintenance
 from milkshed.plans.setup import initialise
+from milkshed.plans.together import run_together
 from milkshed.queries import editions_sql, maintenance_sql
 from milkshed.queries.defaults import RUN_TS, VINTAGE
-from milkshed.sources.scratch import materialize
+from milkshed.sources.scratch import materialize, scratch_scope
 from milkshed.sources.tables import read_cells, read_fact, read_forecasts, read_lookup
 from milkshed.sources.text_exports import export_text, read_export
 from tests import awkward
@@ -44,6 +45,8 @@ def test_a_delete_rewrites_only_the_partitions_it_touches(fact):
     assert_same_rows(before, THREE_YEARS)
     rewritten = set(before.inputFiles()) ^ set(fact.read().inputFiles())
     assert rewritten and all("part=2010" in path for path in rewritten)
+    [unused] = fact.unused_folders()
+    assert not any(unused in path for path in fact.read().inputFiles())
 
 
 def test_deleting_nothing_commits_nothing(fact, warehouse):
@@ -164,3 +167,12 @@ def test_doubles_are_exported_without_loss(spark, warehouse):
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    shared, earlier = Path(spark.conf.get("spark.checkpoint.dir")), materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with scratch_scope():
+        run_together(spark, lambda: materialize(spark.range(1)))
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before and earlier.count() == 3

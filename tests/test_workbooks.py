@@ -152,11 +152,12 @@ def test_a_reload_reports_each_month_before_and_after(spark, awkward_dir):
 
 def test_a_reload_resumes_after_a_stop_and_is_not_repeated(spark, awkward_dir, warehouse, stopped_before_commit):
     initialise(warehouse, read_fact(spark, awkward_dir))
-    reports = landed_reports(spark, awkward_dir), read_cells(spark, awkward_dir), read_lookup(spark, awkward_dir)
+    files, lookup = landed_reports(spark, awkward_dir), read_lookup(spark, awkward_dir)
+    dates, cells = (REPAIR_FIRST, REPAIR_LAST, SNAPSHOT_DATE), read_cells(spark, awkward_dir)
     with stopped_before_commit("monthly_intake", survived=1):
-        maintenance.reload_periods(warehouse, *reports, REPAIR_FIRST, REPAIR_LAST, SNAPSHOT_DATE)
+        maintenance.reload_periods(warehouse, files, lookup, *dates, cells)
     for _ in range(2):
-        maintenance.reload_periods(warehouse, *reports, REPAIR_FIRST, REPAIR_LAST, SNAPSHOT_DATE)
+        maintenance.reload_periods(warehouse, files, lookup, *dates, cells)
         assert_same_rows(warehouse.fact.read(), repaired_fact())
 
 
