@@ -15,7 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from milkshed.operators.boosted_trend import Specification
-from milkshed.plans import cycle, develop, ingest, maintenance, publish, reporting, setup, study, weekly
+from milkshed.plans import (
+    cycle,
+    develop,
+    ingest,
+    maintenance,
+    publish,
+    reporting,
+    setup,
+    study,
+    weekly,
+)
 from milkshed.queries.catalog import all_queries
 from milkshed.session import get_session
 from milkshed.sources.area_lookup import read_area_lookup

@@ -43,8 +43,12 @@ def _search_block(rows, width):
         for row in rows
     ]
     while any(wanted):
-        owners, orders = map(list, zip(*[(at, order) for at, new in enumerate(wanted) for order in sorted(new)]))
-        for at, order, *fit in zip(owners, orders, *_fit(w[owners], observed[owners], orders, x[owners])):
+        owners, orders = map(
+            list, zip(*[(at, order) for at, new in enumerate(wanted) for order in sorted(new)])
+        )
+        for at, order, *fit in zip(
+            owners, orders, *_fit(w[owners], observed[owners], orders, x[owners])
+        ):
             tried[at].add(order)
             if fit[0] < aic[at]:
                 best[at], aic[at], x[at], errors[at] = order, *fit
@@ -58,7 +62,10 @@ def _search_block(rows, width):
     x[:, -1], spread[:, -1] = x[:, -1] * scale, spread[:, -1] * scale
     for at, order in enumerate(best):
         yield {
-            **{name: part[:size] for name, part, size in zip(POLYNOMIALS, np.split(x[at], ENDS), order)},
+            **{
+                name: part[:size]
+                for name, part, size in zip(POLYNOMIALS, np.split(x[at], ENDS), order)
+            },
             "mu": x[at, -1],
             "has_constant": bool(order[-1]),
             "std_errors": spread[at, used[at]],
@@ -94,7 +101,9 @@ def _fit(w, observed, orders, hints):
     months, used = observed.sum(axis=1), _used(orders)
     starts, bound = np.stack([np.zeros_like(hints), hints]), np.where(used, np.inf, 0)
     starts[..., -1] = w.sum(axis=1) / months
-    x, errors = minimise(residuals, lambda x, at, e: _slopes(x, e, observed[at]), starts * used, -bound, bound)
+    x, errors = minimise(
+        residuals, lambda x, at, e: _slopes(x, e, observed[at]), starts * used, -bound, bound
+    )
 
     ar, ma, seasonal_ar, seasonal_ma, _ = np.split(x, ENDS, axis=1)
     stable = _is_stable(ar) & _is_stable(-ma) & _is_stable(seasonal_ar) & _is_stable(-seasonal_ma)

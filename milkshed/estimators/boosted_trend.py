@@ -20,7 +20,9 @@ CORNER_RADII = np.maximum(0.02 * 0.4 ** np.arange(20), 1e-7)
 
 def fit_models(rows):
     """Fit each row's series ``y`` on its ``days`` and ``features``, as its ``spec`` says."""
-    return in_blocks(rows, lambda row: (row["spec"], padded_width(len(row["y"]), 84)), _fit_block, 32)
+    return in_blocks(
+        rows, lambda row: (row["spec"], padded_width(len(row["y"]), 84)), _fit_block, 32
+    )
 
 
 def _fit_block(rows, spec_json, width):
@@ -34,14 +36,18 @@ def _fit_block(rows, spec_json, width):
     bend_days = _changepoints(days, observed.sum(axis=1, keepdims=True), spec)
     knots = np.column_stack([days[:, 0], bend_days])
     ramps = np.maximum(days[:, None, :] - knots[:, :, None], 0) / span[:, :, None]
-    angles = 2 * np.pi / YEAR_DAYS * np.arange(1, spec["yearly_order"] + 1)[:, None] * days[:, None, :]
+    angles = 2 * np.pi / YEAR_DAYS * np.arange(
+        1, spec["yearly_order"] + 1
+    )[:, None] * days[:, None, :]
     design = np.concatenate([observed[:, None, :], ramps, np.sin(angles), np.cos(angles)], axis=1)
     bends = slice(2, 2 + spec["changepoints"])
     weights, errors = _posterior_mode(y / scale, design * observed[:, None, :], bends, spec)
 
     features = np.concatenate([row["features"].reshape(len(row["y"]), -1) for row in rows]).T
     lengths, corrections = observed.sum(axis=1), np.zeros_like(y)
-    corrections[observed], split_features, split_values, leaves = boost(errors[observed], features, lengths, spec)
+    corrections[observed], split_features, split_values, leaves = boost(
+        errors[observed], features, lengths, spec
+    )
     seasonal = (weights[:, None, bends.stop :] @ design[:, bends.stop :])[:, 0]
     in_sample = {"trend": y / scale - errors - seasonal, "seasonal": seasonal, "boost": corrections}
     parts = {
@@ -71,7 +77,9 @@ def _posterior_mode(y, design, bends, spec):
     gram, moments = design @ design.transpose(0, 2, 1), (design @ y[..., None])[..., 0]
     diagonal, months = np.arange(gram.shape[1]), gram[:, 0, :1].copy()
     squares = gram[:, diagonal, diagonal]
-    curvature, pull = np.full(moments.shape, spec["seasonality_scale"] ** -2.0), np.zeros(moments.shape)
+    curvature, pull = np.full(
+        moments.shape, spec["seasonality_scale"] ** -2.0
+    ), np.zeros(moments.shape)
     curvature[:, :2] = LINE_PRIOR_SCALE**-2
     errors = y - moments[:, :1] / months * design[:, 0]
     changes = signs = np.zeros((len(y), spec["changepoints"]))
@@ -80,7 +88,9 @@ def _posterior_mode(y, design, bends, spec):
         size = np.sqrt(changes**2 + radius**2)
         bending = (1 - signs * changes / size) / size
         offset = changes / size - bending * changes
-        curvature[:, bends], pull[:, bends] = np.array([bending, offset]) / spec["changepoint_scale"]
+        curvature[:, bends], pull[:, bends] = np.array([bending, offset]) / spec[
+            "changepoint_scale"
+        ]
         gram[:, diagonal, diagonal] = squares * (1 + 1e-13) + variance * curvature
         weights = np.linalg.solve(gram, (moments - variance * pull)[..., None])[..., 0]
         errors = y - (weights[:, None, :] @ design)[:, 0]

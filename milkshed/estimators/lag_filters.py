@@ -40,17 +40,23 @@ def whiten(values, ar, ma, seasonal_ar, seasonal_ma):
 
 
 def replay_models(rows):
-    """Each model's residuals ``e`` on ``y``, and its ``forecasts`` and ``psi`` up to ``horizon``."""
-    return in_blocks(rows, lambda row: (padded_width(len(row["y"]) + row["horizon"], 156),), _replay_block, 512)
+    """Each model's residuals on ``y``, and its forecasts and psi weights up to ``horizon``."""
+    return in_blocks(
+        rows, lambda row: (padded_width(len(row["y"]) + row["horizon"], 156),), _replay_block, 512
+    )
 
 
 def _replay_block(rows, width):
     """Let each series stand still after its end, then take out the residuals that this implies."""
-    ar, ma, seasonal_ar, seasonal_ma = (stack([row[name] for row in rows])[0].T for name in POLYNOMIALS)
+    ar, ma, seasonal_ar, seasonal_ma = (
+        stack([row[name] for row in rows])[0].T for name in POLYNOMIALS
+    )
     differenced = []
     for row in rows:
         y = np.append(row["y"], [row["y"][-1]] * row["horizon"])
-        differenced.append(np.diff(y[SEASON:] - y[:-SEASON] if row["seasonal_d"] else y, row["d"]) - row["mu"])
+        differenced.append(
+            np.diff(y[SEASON:] - y[:-SEASON] if row["seasonal_d"] else y, row["d"]) - row["mu"]
+        )
     errors = whiten(stack(differenced, width)[0].T, ar, ma, seasonal_ar, seasonal_ma).T.copy()
 
     impulse = np.zeros((padded_width(1 + max(row["horizon"] for row in rows), SEASON), len(rows)))

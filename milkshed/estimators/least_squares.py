@@ -39,7 +39,9 @@ def minimise(residuals, jacobian, starts, lower, upper):
         gain = 1 - trial_sse[best] / sse[rows]
         better = gain > 0
         moved, chosen = rows[better], (best[0][better], best[1][better])
-        x[moved], errors[moved], sse[moved] = trials[chosen], trial_errors[chosen], trial_sse[chosen]
+        x[moved], errors[moved], sse[moved] = trials[chosen], trial_errors[chosen], trial_sse[
+            chosen
+        ]
         damping[rows] = np.where(better, np.maximum(dampings[best], 1e-8), damping[rows] * 300)
         rows = rows[(np.abs(gain) > TOLERANCE) & (damping[rows] < 1e6)]
     return x, errors

@@ -35,7 +35,9 @@ def boost(errors, features, lengths, spec):
             split = left_size < size
             around = order[column[split], (start + left_size)[split] - [[1], [0]]]
             split_features[owner, tree, node] = column
-            split_values[owner[split], tree, node[split]] = features[column[split], around].mean(axis=0)
+            split_values[owner[split], tree, node[split]] = features[
+                column[split], around
+            ].mean(axis=0)
 
             order = _left_parts_first(order, column, start + left_size, size)
             owner = np.concatenate([owner, owner[split]])
@@ -86,6 +88,8 @@ def _best_cuts(grains, barred, start, size, penalty):
 def _left_parts_first(order, column, left_end, size):
     place = np.arange(order.shape[1])
     goes_left = np.empty(len(place), bool)
-    goes_left[order.take(np.repeat(column * len(place), size) + place)] = place < np.repeat(left_end, size)
+    goes_left[
+        order.take(np.repeat(column * len(place), size) + place)
+    ] = place < np.repeat(left_end, size)
     left = goes_left.take(order).ravel()
     return np.hstack([order.compress(side).reshape(len(order), -1) for side in (left, ~left)])

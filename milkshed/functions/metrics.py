@@ -9,14 +9,20 @@ def information_criteria(sse: str, n: str, parameters: str) -> dict[str, str]:
     misfit = f"{n} * ln({sse} / {n})"
     aic = f"{misfit} + 2 * {parameters}"
     correction = f"try_divide(2 * ({parameters} + 2) * ({parameters} + 3), {n} - {parameters} - 3)"
-    return {"aic": aic, "bic": f"{misfit} + {parameters} * ln({n})", "aicc": f"{aic} + {correction}"}
+    return {
+        "aic": aic,
+        "bic": f"{misfit} + {parameters} * ln({n})",
+        "aicc": f"{aic} + {correction}",
+    }
 
 
 def path_errors(actuals: str, forecasts: str) -> dict[str, str]:
     """Errors between two arrays. Nulls are skipped, and so are zero actuals in relative errors."""
 
     def mean_of(term: str) -> str:
-        terms = f"filter(zip_with({actuals}, {forecasts}, (_a, _f) -> {term}), _e -> _e IS NOT NULL)"
+        terms = (
+            f"filter(zip_with({actuals}, {forecasts}, (_a, _f) -> {term}), _e -> _e IS NOT NULL)"
+        )
         return let("_terms", terms, arrays.mean("_terms"))
 
     return {

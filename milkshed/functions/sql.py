@@ -1,10 +1,12 @@
 """Glue between SQL fragments and DataFrames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def named(**formulas: str) -> list[Column]:
     """One aliased column per formula, for ``select`` or ``agg``."""
@@ -32,16 +34,18 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def over(keys: Iterable[str], order: str = "", frame: str = "") -> str:
+def over(keys: Sequence[str], order: str = "", frame: str = "") -> str:
     """A window clause. Without keys the whole table is one series."""
-    partition = ", ".join(keys)
-    return f"OVER ({partition and 'PARTITION BY'} {partition} {order and 'ORDER BY'} {order} {frame})"
+    partition_by = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    order_by = f"ORDER BY {order}" if order else ""
+    return f"OVER ({partition_by} {order_by} {frame})"
 
 
 def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
     """The label of the first condition that holds."""
     branches = " ".join(f"WHEN {test} THEN '{label}'" for label, test in conditions.items())
-    return f"CASE {branches} END" if otherwise is None else f"CASE {branches} ELSE '{otherwise}' END"
+    fallback = "NULL" if otherwise is None else f"'{otherwise}'"
+    return f"CASE {branches} ELSE {fallback} END"
 
 
 def polynomial(x: str, coefficients: Iterable[float]) -> str:

@@ -16,7 +16,11 @@ from milkshed.sources.scratch import materialize
 # About 0.05% rank error on the quantiles.
 QUANTILE_ACCURACY = 2000
 MONTH = ["market_id", "period"]
-RELATIVE_SCORES = {"n": "count(*)", "bias_frac": "avg(rel_error)", "mape_frac": "avg(abs(rel_error))"}
+RELATIVE_SCORES = {
+    "n": "count(*)",
+    "bias_frac": "avg(rel_error)",
+    "mape_frac": "avg(abs(rel_error))",
+}
 
 
 def with_actuals(
@@ -25,9 +29,14 @@ def with_actuals(
     prepare: Callable[[DataFrame], DataFrame] = runs.without_copies,
     how: str = "inner",
 ) -> DataFrame:
-    """Put the ``actual`` of its market and month beside each row of ``prepare(forecasts)``."""
+    """Put the ``actual`` of its market and month beside each row of ``prepare(forecasts)``.
+
+    Hot months are counted before ``prepare``, so that its shuffle runs only once.
+    """
     known = actuals.selectExpr("market_id", "period", "volume AS actual")
-    return lookup_join(prepare(forecasts), known, MONTH, ["vintage", "run_ts"], how, counted=forecasts)
+    return lookup_join(
+        prepare(forecasts), known, MONTH, ["vintage", "run_ts"], how, counted=forecasts
+    )
 
 
 def standard_measures(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,33 +50,33 @@ def standard_measures(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
         step=f"abs(actual - lag(actual) {over(keys, 'period')})",
     )
     both_vary = "min(actual) < max(actual) AND min(prediction) < max(prediction)"
-    r_squared = "try_divide(pow(covar_pop(actual, prediction), 2), var_pop(actual) * var_pop(prediction))"
-    return known.groupBy(*keys).agg(
-        *named(
-            n="int(count(*))",
-            mae="avg(miss)",
-            rmse="sqrt(avg(miss * miss))",
-            mape_pct="100 * avg(try_divide(miss, abs(actual)))",
-            smape_pct="100 * avg(try_divide(2 * miss, abs(actual) + abs(prediction)))",
-            mase="try_divide(avg(miss), avg(step))",
-            rsq=f"IF({both_vary}, {r_squared}, NULL)",
-        )
+    shared, total = "pow(covar_pop(actual, prediction), 2)", "var_pop(actual) * var_pop(prediction)"
+    measures = named(
+        n="int(count(*))",
+        mae="avg(miss)",
+        rmse="sqrt(avg(miss * miss))",
+        mape_pct="100 * avg(try_divide(miss, abs(actual)))",
+        smape_pct="100 * avg(try_divide(2 * miss, abs(actual) + abs(prediction)))",
+        mase="try_divide(avg(miss), avg(step))",
+        rsq=f"IF({both_vary}, try_divide({shared}, {total}), NULL)",
     )
+    return known.groupBy(*keys).agg(*measures)
 
 
 def by_run(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """The standard measures of every run, for both targets."""
-    targets = f"stack(2, '{MONTHLY}', actual, forecast_volume, '{DAILY}', {per_day('actual')}, forecast_daily)"
-    pairs = with_actuals(forecasts, actuals).selectExpr(
-        *RUN, "period", f"{targets} AS (target, actual, prediction)"
-    )
+    monthly = f"'{MONTHLY}', actual, forecast_volume"
+    daily = f"'{DAILY}', {per_day('actual')}, forecast_daily"
+    targets = f"stack(2, {monthly}, {daily}) AS (target, actual, prediction)"
+    pairs = with_actuals(forecasts, actuals).selectExpr(*RUN, "period", targets)
     return standard_measures(pairs, [*RUN, "target"])
 
 
 def by_horizon(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """How each market's error and bias grow with the number of months ahead."""
     scores = named(**RELATIVE_SCORES, rmse="sqrt(avg(pow(forecast_volume - actual, 2)))")
-    return _scored(forecasts, actuals, runs.with_horizons).groupBy("market_id", "horizon").agg(*scores)
+    scored = _scored(forecasts, actuals, runs.with_horizons)
+    return scored.groupBy("market_id", "horizon").agg(*scores)
 
 
 def error_quantiles(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -89,31 +98,32 @@ def leaderboard(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
 
 def compare_targets(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """How far the monthly and the per-day model disagree, and which came closer."""
-    complete = with_actuals(forecasts, actuals).dropna(subset=["forecast_volume", "forecast_daily", "actual"])
-    markets = with_columns(complete, implied=f"forecast_daily * {days_in_month()}").groupBy("market_id").agg(
-        *named(
-            n="count(*)",
-            mean_gap="avg(abs(forecast_volume - implied))",
-            monthly_mae="avg(abs(forecast_volume - actual))",
-            daily_mae="avg(abs(implied - actual))",
-        )
+    paired = with_actuals(forecasts, actuals)
+    complete = paired.dropna(subset=["forecast_volume", "forecast_daily", "actual"])
+    implied = f"forecast_daily * {days_in_month()}"
+    errors = named(
+        n="count(*)",
+        mean_gap=f"avg(abs(forecast_volume - {implied}))",
+        monthly_mae="avg(abs(forecast_volume - actual))",
+        daily_mae=f"avg(abs({implied} - actual))",
     )
-    return with_columns(markets, better_target=f"IF(daily_mae < monthly_mae, '{DAILY}', '{MONTHLY}')")
+    better = f"IF(daily_mae < monthly_mae, '{DAILY}', '{MONTHLY}')"
+    return with_columns(complete.groupBy("market_id").agg(*errors), better_target=better)
 
 
 def alerts(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """Each distinct forecast's error, flagged if it misses by more than five percent."""
-    error = "forecast_volume - actual"
-    is_alert = f"coalesce(actual != 0 AND NOT {within_five_percent('forecast_volume', 'actual')}, false)"
-    return with_actuals(forecasts.drop("forecast_daily"), actuals).select(
-        *RUN,
-        "period",
-        "actual",
-        "forecast_volume",
-        *named(volume_error=error, rel_error=f"try_divide({error}, actual)", is_alert=is_alert),
+    is_close = within_five_percent("forecast_volume", "actual")
+    errors = named(
+        volume_error="forecast_volume - actual",
+        rel_error="try_divide(forecast_volume - actual, actual)",
+        is_alert=f"coalesce(actual != 0 AND NOT {is_close}, false)",
     )
+    paired = with_actuals(forecasts.drop("forecast_daily"), actuals)
+    return paired.select(*RUN, "period", "actual", "forecast_volume", *errors)
 
 
 def _scored(forecasts: DataFrame, actuals: DataFrame, prepare: Callable) -> DataFrame:
-    paired = with_actuals(forecasts, actuals, prepare).where("forecast_volume IS NOT NULL AND actual != 0")
-    return with_columns(paired, rel_error=relative_error("forecast_volume", "actual"))
+    paired = with_actuals(forecasts, actuals, prepare)
+    comparable = paired.where("forecast_volume IS NOT NULL AND actual != 0")
+    return with_columns(comparable, rel_error=relative_error("forecast_volume", "actual"))

@@ -71,14 +71,22 @@ def replay(models: DataFrame, horizon: int | str = 0) -> DataFrame:
     """
     inputs = {name: name for name in ("y", "d", "seasonal_d", "mu", *POLYNOMIALS)}
     dated = with_columns(models.drop("sigma2"), last_period=LAST_PERIOD)
-    return estimate(dated, replay_models, inputs | {"horizon": str(horizon)}, REPLAY_RESULTS, consumed=["periods", "y"])
+    return estimate(
+        dated,
+        replay_models,
+        inputs | {"horizon": str(horizon)},
+        REPLAY_RESULTS,
+        consumed=["periods", "y"],
+    )
 
 
 def forecast_rows(replayed: DataFrame, kept: Sequence[str], **alongside: str) -> DataFrame:
     """One row per forecast month with its 95% interval, and the entries of arrays ``alongside``."""
     margin = f"{Z_95} * sqrt(sigma2 * {arrays.sum_of_squares('slice(psi, 1, step + 1)')})"
     margins = f"transform(psi, (weight, step) -> {margin})"
-    ahead = months_ahead(replayed, kept, "last_period", **alongside, forecast="forecasts", margin=margins)
+    ahead = months_ahead(
+        replayed, kept, "last_period", **alongside, forecast="forecasts", margin=margins
+    )
     return with_columns(ahead, lower="forecast - margin", upper="forecast + margin").drop("margin")
 
 

@@ -13,10 +13,20 @@ from pyspark.sql import functions as F
 
 from milkshed.estimators.boosted_trend import YEAR_DAYS, fit_models
 from milkshed.functions import arrays, fourier
+from milkshed.functions.metrics import relative_error
 from milkshed.functions.normal import Z_95
 from milkshed.functions.sql import let, named, with_columns, with_steps
 from milkshed.operators.features import DAILY, HOLDOUT_TRAIN_END, HORIZON, MONTHLY, months_after
-from milkshed.operators.packed import FIRST_PERIOD, GAP, HAS_NULL, LAST_PERIOD, estimate, months_ahead, shorter_than, split_after
+from milkshed.operators.packed import (
+    FIRST_PERIOD,
+    GAP,
+    HAS_NULL,
+    LAST_PERIOD,
+    estimate,
+    months_ahead,
+    shorter_than,
+    split_after,
+)
 
 MODELLABLE = GAP | HAS_NULL | shorter_than(36)
 # ``line`` is the level at train_start and the slope per day, and ``waves`` the sine weights
@@ -64,9 +74,13 @@ class Specification:
         return cls(**json.loads(text))
 
 
-def with_specifications(targets: DataFrame, specifications: Mapping[str, Specification]) -> DataFrame:
+def with_specifications(
+    targets: DataFrame, specifications: Mapping[str, Specification]
+) -> DataFrame:
     """Give each packed series the ``spec`` of its ``target``."""
-    pairs = [F.lit(text) for name, spec in specifications.items() for text in (name, spec.to_json())]
+    pairs = [
+        F.lit(text) for name, spec in specifications.items() for text in (name, spec.to_json())
+    ]
     return targets.withColumn("spec", F.create_map(pairs)[F.col("target")])
 
 
@@ -79,10 +93,11 @@ def fit(packed: DataFrame, results: str = PARAMETERS) -> DataFrame:
         with_columns(packed, train_start=FIRST_PERIOD, train_end=LAST_PERIOD),
         step_days=f"IF({in_days}, 1D, {fourier.median_step('periods')})",
     )
+    features = fourier.distinct_terms("period", "step_days")
     inputs = {
         "y": "y",
         "days": "transform(periods, period -> unix_date(period))",
-        "features": f"flatten(transform(periods, period -> {fourier.distinct_terms('period', 'step_days')}))",
+        "features": f"flatten(transform(periods, period -> {features}))",
         "spec": "spec",
     }
     return estimate(prepared, fit_models, inputs, results)
@@ -90,7 +105,8 @@ def fit(packed: DataFrame, results: str = PARAMETERS) -> DataFrame:
 
 def predictions(periods: str) -> str:
     """SQL for a model row's predictions at an array of dates."""
-    return f"transform({periods}, period -> {' + '.join(_components('period'))})"
+    parts = _trend("period"), _season("period"), _tree_correction("period")
+    return f"transform({periods}, period -> {' + '.join(parts)})"
 
 
 def components(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,53 +119,72 @@ def components(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def forecast(models: DataFrame, kept: Sequence[str], horizon: int = HORIZON) -> DataFrame:
     """The ``forecast`` of each of the months after training, beside the ``kept`` columns."""
-    return months_ahead(models, kept, "train_end", forecast=predictions(months_after("train_end", horizon)))
+    path = predictions(months_after("train_end", horizon))
+    return months_ahead(models, kept, "train_end", forecast=path)
 
 
 def forecast_both_targets(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The monthly and the per-day forecast side by side. They are not reconciled."""
-    columns = {"forecast_volume": MONTHLY, "forecast_daily": DAILY}
-    return forecast(models, [*keys, "target"]).groupBy(*keys, "horizon", "period").agg(
-        *named(**{name: f"max(IF(target = '{target}', forecast, NULL))" for name, target in columns.items()})
+    side_by_side = named(
+        forecast_volume=f"max(IF(target = '{MONTHLY}', forecast, NULL))",
+        forecast_daily=f"max(IF(target = '{DAILY}', forecast, NULL))",
     )
+    months = forecast(models, [*keys, "target"])
+    return months.groupBy(*keys, "horizon", "period").agg(*side_by_side)
 
 
 def holdout(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fit without the last six months and predict them, with a band from their own errors."""
+    squared_errors = "zip_with(test_y, predicted, (actual, fit) -> pow(actual - fit, 2))"
     calibrated = with_steps(
         fit(split_after(packed, HOLDOUT_TRAIN_END)),
         predicted=predictions("test_periods"),
-        margin=let("errors", "zip_with(test_y, predicted, (a, p) -> a - p)", f"{Z_95} * sqrt({arrays.mean_square('errors')})"),
-    )
-    months = calibrated.selectExpr(
-        *keys, "inline(arrays_zip(test_periods, test_y, predicted)) AS (period, actual, prediction)", "margin"
+        margin=f"{Z_95} * sqrt({arrays.mean(squared_errors)})",
     )
+    months = "inline(arrays_zip(test_periods, test_y, predicted)) AS (period, actual, prediction)"
     return with_columns(
-        months,
+        calibrated.selectExpr(*keys, months, "margin"),
         residual="actual - prediction",
-        rel_error="try_divide(prediction, actual) - 1",
+        rel_error=relative_error("prediction", "actual"),
         lower="prediction - margin",
         upper="prediction + margin",
     ).drop("margin")
 
 
-def _components(period: str) -> tuple[str, str, str]:
-    """SQL for the trend, the season and the trees' correction at one date."""
-    day = f"unix_date({period})"
-    bends = f"zip_with(bend_days, bend_slopes, (bend, slope) -> IF({day} > bend, slope * ({day} - bend), 0D))"
-    trend = f"(line[0] + line[1] * datediff({period}, train_start) + {arrays.total(bends)})"
+def before_and_after_refit(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Forecast from models that stand beside a newer packed series: as saved, and retrained."""
+    future = months_after(LAST_PERIOD)
+    as_saved = named(saved_end="train_end", saved_forecast=predictions(future))
+    refitted = fit(models.select(*keys, "spec", "periods", "y", *as_saved))
+    ends = ["saved_end", "refit_end"]
+    paths = {"saved_forecast": "saved_forecast", "refit_forecast": predictions(future)}
+    dated = with_columns(refitted, refit_end="train_end")
+    months = months_ahead(dated, [*keys, *ends], "refit_end", **paths)
+    return months.select(*keys, "period", *ends, *paths)
+
 
+def _trend(period: str) -> str:
+    gained = f"slope * greatest(unix_date({period}) - bend, 0)"
+    bends = arrays.total(f"zip_with(bend_days, bend_slopes, (bend, slope) -> {gained})")
+    return f"(line[0] + line[1] * datediff({period}, train_start) + {bends})"
+
+
+def _season(period: str) -> str:
     wave = "IF(i < harmonics, sin((i + 1) * angle), cos((i + 1 - harmonics) * angle))"
-    waves = arrays.total(f"transform(waves, (weight, i) -> weight * {wave})")
-    seasonal = let("harmonics", "size(waves) div 2", let("angle", f"2 * pi() / {YEAR_DAYS}D * {day}", waves))
+    total = arrays.total(f"transform(waves, (weight, i) -> weight * {wave})")
+    angle = f"2 * pi() / {YEAR_DAYS}D * unix_date({period})"
+    return let("harmonics", "size(waves) div 2", let("angle", angle, total))
+
 
+def _tree_correction(period: str) -> str:
+    """Walk each tree from node 0, where the children of a node n are 2n + 1 and 2n + 2."""
     # Every tree has one leaf more than it has forks, which gives their number and size.
     trees = "(size(leaves) - size(split_values))"
     fork = "tree * forks + node"
     descend = f"2 * node + IF(x[split_features[{fork}]] < split_values[{fork}], 1, 2)"
     leaf = f"leaves[tree * (forks + 1) - forks + aggregate(levels, 0, (node, level) -> {descend})]"
-    boost = arrays.total(f"transform(sequence(0, {trees} - 1), tree -> {leaf})")
-    boost = let("levels", "sequence(1, bit_count(forks))", boost)
-    boost = let("forks", f"int(size(split_values) div {trees})", boost)
-    boost = let("x", fourier.distinct_terms(period, "step_days"), boost)
-    return trend, seasonal, f"IF({trees} = 0, 0D, {boost})"
+    total = arrays.total(f"transform(sequence(0, {trees} - 1), tree -> {leaf})")
+    total = let("levels", "sequence(1, bit_count(forks))", total)
+    total = let("forks", f"int(size(split_values) div {trees})", total)
+    total = let("x", fourier.distinct_terms(period, "step_days"), total)
+    return f"IF({trees} = 0, 0D, {total})"

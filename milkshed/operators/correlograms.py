@@ -10,16 +10,25 @@ from pyspark.sql import DataFrame
 
 from milkshed.functions import arrays
 from milkshed.functions.normal import Z_95
-from milkshed.functions.sql import named, over, with_steps
-from milkshed.operators.packed import CONSTANT, GAP, HAS_NULL, levels_and_changes, shorter_than, usable
+from milkshed.functions.sql import EARLIER_ROWS, named, over, with_steps
+from milkshed.operators.packed import (
+    CONSTANT,
+    GAP,
+    HAS_NULL,
+    levels_and_changes,
+    shorter_than,
+    usable,
+)
 
 LAGS = 36
 
 
 def autocorrelations(packed: DataFrame, keys: Sequence[str], lags: int = LAGS) -> DataFrame:
     """One row per series, form and lag, with Bartlett's 95% band."""
-    rows = _correlations(packed, keys, lags, shortest=lags + 1).selectExpr("*", "posexplode(r) AS (lag, acf)")
-    earlier = over([*keys, "form"], "lag", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    rows = _correlations(packed, keys, lags, shortest=lags + 1).selectExpr(
+        "*", "posexplode(r) AS (lag, acf)"
+    )
+    earlier = over([*keys, "form"], "lag", EARLIER_ROWS)
     band = f"IF(lag = 0, 0D, {Z_95} * sqrt((2 * sum(acf * acf) {earlier} - 1) / n))"
     return rows.select(*keys, "form", "lag", "n", "acf", *named(band=band))
 
@@ -28,7 +37,9 @@ def partial_autocorrelations(packed: DataFrame, keys: Sequence[str], lags: int =
     """The Yule-Walker estimates, for series more than twice as long as the last lag."""
     partial = f"posexplode({arrays.partial_autocorrelations('r')}) AS (lag, pacf)"
     rows = _correlations(packed, keys, lags, shortest=2 * lags + 1).selectExpr("*", partial)
-    return rows.select(*keys, "form", "lag", "n", "pacf", *named(band=f"IF(lag = 0, 0D, {Z_95} / sqrt(n))"))
+    return rows.select(
+        *keys, "form", "lag", "n", "pacf", *named(band=f"IF(lag = 0, 0D, {Z_95} / sqrt(n))")
+    )
 
 
 def deviation_rows(frame: DataFrame, values: str) -> DataFrame:
@@ -39,11 +50,16 @@ def deviation_rows(frame: DataFrame, values: str) -> DataFrame:
 
 def correlations_at(lags: range) -> str:
     """An aggregate over ``deviation_rows``: the array of autocorrelations at these lags."""
-    ratios = (f"try_divide(sum(deviation * get(deviations, t - {lag})), sum(deviation * deviation))" for lag in lags)
+    ratios = (
+        f"try_divide(sum(deviation * get(deviations, t - {lag})), sum(deviation * deviation))"
+        for lag in lags
+    )
     return f"array({', '.join(ratios)})"
 
 
 def _correlations(packed: DataFrame, keys: Sequence[str], lags: int, shortest: int) -> DataFrame:
     forms = levels_and_changes(usable(packed, GAP | HAS_NULL), keys)
     rows = deviation_rows(usable(forms, shorter_than(shortest) | CONSTANT), "y")
-    return rows.groupBy(*keys, "form").agg(*named(n="int(count(*))", r=correlations_at(range(lags + 1))))
+    return rows.groupBy(*keys, "form").agg(
+        *named(n="int(count(*))", r=correlations_at(range(lags + 1)))
+    )

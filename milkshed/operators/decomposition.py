@@ -13,26 +13,31 @@ SHORTEST_SERIES = 24
 def decompose(series: DataFrame, keys: Sequence[str], multiplicative: bool = False) -> DataFrame:
     """Parts that add up, or multiply, to each series.
 
-    Series with a gap or under two years give no rows, nor do series that are not positive if the
-    parts multiply. All windows share one partitioning by ``keys``, so there is one shuffle.
+    Series with a gap, a null or under two years give no rows, nor do series that are not positive
+    if the parts multiply. All windows share one partitioning by ``keys``, and so one shuffle.
     """
-    whole = over(keys)
-    half_years = [over(keys, "period", f"ROWS BETWEEN {a} PRECEDING AND {11 - a} FOLLOWING") for a in (6, 5)]
-    summed = with_columns(
+    whole, same_month = over(keys), over([*keys, "month(period)"])
+    earlier_year = over(keys, "period", "ROWS BETWEEN 6 PRECEDING AND 5 FOLLOWING")
+    later_year = over(keys, "period", "ROWS BETWEEN 5 PRECEDING AND 6 FOLLOWING")
+    described = with_columns(
         series,
         position=f"row_number() {over(keys, 'period')}",
-        two_years=" + ".join(f"sum(volume) {window}" for window in half_years),
-        months=f"count(*) {whole}",
+        centred_mean=f"(sum(volume) {earlier_year} + sum(volume) {later_year}) / 24",
+        months=f"count(volume) {whole}",
         first_period=f"min(period) {whole}",
         last_period=f"max(period) {whole}",
         lowest=f"min(volume) {whole}",
-    ).where(f"months >= {SHORTEST_SERIES} AND months = {months_apart('last_period', 'first_period')} + 1")
+    )
+    span = f"{months_apart('last_period', 'first_period')} + 1"
+    suitable = described.where(f"months >= {SHORTEST_SERIES} AND months = {span}")
     if multiplicative:
-        summed = summed.where("lowest > 0")
+        suitable = suitable.where("lowest > 0")
 
     without = "/" if multiplicative else "-"
-    smooth = with_columns(summed, trend="IF(position BETWEEN 7 AND months - 6, two_years / 24, NULL)")
-    swings = with_columns(smooth, swing=f"avg(volume {without} trend) {over([*keys, 'month(period)'])}")
-    parts = with_columns(swings, seasonal=f"swing {without} avg(IF(position <= 12, swing, NULL)) {whole}")
+    mean_swing = f"avg(IF(position <= 12, swing, NULL)) {whole}"
+    trend = "IF(position BETWEEN 7 AND months - 6, centred_mean, NULL)"
+    parts = with_columns(suitable, trend=trend)
+    parts = with_columns(parts, swing=f"avg(volume {without} trend) {same_month}")
+    parts = with_columns(parts, seasonal=f"swing {without} {mean_swing}")
     residual = f"volume {without} trend {without} seasonal AS residual"
     return parts.selectExpr(*keys, "period", "volume", "trend", "seasonal", residual)

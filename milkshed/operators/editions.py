@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milkshed.functions.sql import named, over, with_columns
+from milkshed.functions.sql import EARLIER_ROWS, named, over, with_columns
 from milkshed.operators.sheets import EDITION
 from milkshed.operators.skew import lookup_join, with_group_totals
 from milkshed.sources.schemas import columns_of
@@ -30,9 +30,10 @@ def new_in_sequence(rows: DataFrame, stored: DataFrame) -> DataFrame:
     running maximum over one row per edition replaces a loop over dates.
     """
     loaded = stored.selectExpr("office_id", "date(NULL) AS snapshot_date", "period")
-    reach = rows.select(*EDITION, "period").unionByName(loaded).groupBy(*EDITION)
-    earlier = over(["office_id"], "snapshot_date NULLS FIRST", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    marks = reach.agg(*named(reach="max(period)")).select(*EDITION, *named(mark=f"max(reach) {earlier}"))
+    periods = rows.select(*EDITION, "period").unionByName(loaded)
+    reaches = periods.groupBy(*EDITION).agg(*named(reach="max(period)"))
+    earlier = over(["office_id"], "snapshot_date NULLS FIRST", EARLIER_ROWS)
+    marks = reaches.select(*EDITION, *named(mark=f"max(reach) {earlier}"))
     marked = lookup_join(rows, marks, EDITION, ["area_code", "period"])
     return marked.where("mark IS NULL OR period > mark").drop("mark")
 
@@ -41,7 +42,9 @@ def newest_figures(rows: DataFrame) -> DataFrame:
     """For each fact key, the distinct rows of the latest edition that has it."""
     columns = columns_of("monthly_intake")
     stated = rows.groupBy(*columns).agg(*named(stated_on="max(snapshot_date)"))
-    dated = with_group_totals(stated, FACT_KEY, ["volume", "price", "area_name"], newest="max(stated_on)")
+    dated = with_group_totals(
+        stated, FACT_KEY, ["volume", "price", "area_name"], newest="max(stated_on)"
+    )
     return dated.where("stated_on = newest").select(*columns)
 
 

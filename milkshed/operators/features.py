@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from milkshed.functions import fourier
 from milkshed.functions.dates import per_day
-from milkshed.functions.sql import let, named, with_columns, with_steps
+from milkshed.functions.sql import first_label, let, named, with_columns, with_steps
 from milkshed.functions.text import percent_label
 from milkshed.operators.packed import LAST_PERIOD
 from milkshed.operators.splits import HOLDOUT_MONTHS
@@ -30,7 +30,10 @@ def for_targets(packed: DataFrame, targets: Sequence[str] = TARGETS) -> DataFram
     """Each packed series once per ``target``, with ``y`` in that target's unit."""
     names = ", ".join(f"'{check_target(target)}'" for target in targets)
     daily = f"zip_with(y, periods, (volume, period) -> {per_day()})"
-    return with_columns(with_columns(packed, target=f"explode(array({names}))"), y=f"IF(target = '{DAILY}', {daily}, y)")
+    return with_columns(
+        with_columns(packed, target=f"explode(array({names}))"),
+        y=f"IF(target = '{DAILY}', {daily}, y)",
+    )
 
 
 def months_after(period: str, count: int = HORIZON) -> str:
@@ -46,19 +49,27 @@ def date_features(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"{LAST_PERIOD} AS last_period",
         f"explode(concat(periods, {months_after(LAST_PERIOD)})) AS period",
     )
-    split = "CASE WHEN period <= train_end THEN 'training' WHEN period <= last_period THEN 'testing' ELSE 'future' END"
+    known = {"training": "period <= train_end", "testing": "period <= last_period"}
     return months.select(
-        *keys, "period", *named(split=split), "step_days", *named(**fourier.terms("period", "step_days"))
+        *keys,
+        "period",
+        *named(split=first_label(known, "future")),
+        "step_days",
+        *named(**fourier.terms("period", "step_days")),
     )
 
 
-def feature_correlations(packed: DataFrame, keys: Sequence[str], targets: Sequence[str] = TARGETS) -> DataFrame:
+def feature_correlations(
+    packed: DataFrame, keys: Sequence[str], targets: Sequence[str] = TARGETS
+) -> DataFrame:
     """Pearson's r of every feature with each target, over all months in which the target is known.
 
     ``selected`` marks the strong ones for charts; the model uses every feature regardless.
     """
     series = for_targets(_with_training_step(packed), targets)
-    months = series.selectExpr(*keys, "target", "step_days", "inline(arrays_zip(periods, y)) AS (period, y)")
+    months = series.selectExpr(
+        *keys, "target", "step_days", "inline(arrays_zip(periods, y)) AS (period, y)"
+    )
     waves = ", ".join(fourier.terms("period", "step_days").values())
     pairs = months.selectExpr(*keys, "target", "y", f"posexplode(array({waves})) AS (term, x)")
     pearson = "try_divide(covar_pop(x, y), sqrt(var_pop(IF(y IS NULL, NULL, x)) * var_pop(y)))"
@@ -80,5 +91,5 @@ def feature_correlations(packed: DataFrame, keys: Sequence[str], targets: Sequen
 def _with_training_step(packed: DataFrame) -> DataFrame:
     """Series with fewer than two training months have no step and are left out."""
     training = let("train_end", HOLDOUT_TRAIN_END, "filter(periods, period -> period <= train_end)")
-    scaled = with_steps(packed, step_days=let("training", training, fourier.median_step("training")))
-    return scaled.where("step_days IS NOT NULL")
+    step_days = let("training", training, fourier.median_step("training"))
+    return with_steps(packed, step_days=step_days).where("step_days IS NOT NULL")

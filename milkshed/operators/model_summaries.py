@@ -1,92 +1,111 @@
-"""Describe and compare each series' best smoothing model and its ARIMA model."""
+"""Describe and compare each series' best smoothing candidate and its replayed ARIMA model."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from milkshed.estimators.lag_filters import POLYNOMIALS, SEASON
 from milkshed.functions import metrics, normal
 from milkshed.functions.sql import is_finite, named, over, with_columns
-from milkshed.operators import arima, residuals
+from milkshed.operators.arima import ORDERS
+from milkshed.operators.residuals import white_noise_tests
 from milkshed.operators.smoothing import SCALARS, WEIGHTS
+from milkshed.operators.stationarity import SIGNIFICANCE
 
 SMOOTHING_NAME = """format_string('Holt-Winters(trend=%s%s, seasonal=%s, season=%d)',
     trend, IF(damped, ' damped', ''), seasonal, season_length)"""
 ARIMA_NAME = f"""format_string('ARIMA(%d,%d,%d)(%d,%d,%d)[{SEASON}]%s',
-    {", ".join(arima.ORDERS.values())}, IF(has_constant, ' with constant', ''))"""
+    {", ".join(ORDERS.values())}, IF(has_constant, ' with constant', ''))"""
+TEST_ERRORS = {
+    name: metrics.path_errors("test_y", "forecasts")[name] for name in ("rmse", "mape_frac")
+}
+TERM_COLUMNS = "(section, term, estimate, std_error)"
 
 
-def compare_families(smoothing: DataFrame, arima_forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def compare_families(smoothing: DataFrame, arima: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Test errors of both winners. ``is_better`` goes to smoothing on a tie or without a score."""
-    sizes = named(train_months="n", test_months="size(test_y)")
-    errors = metrics.path_errors("test_y", "forecasts")
-    scores = named(rmse=errors["rmse"], mape_frac=errors["mape_frac"])
-    both = smoothing.select(*keys, *named(family="'smoothing'", model=SMOOTHING_NAME), *sizes, *scores).unionByName(
-        arima_forecasts.select(*keys, *named(family="'arima'", model=ARIMA_NAME), *sizes, *scores)
+    figures = named(train_months="n", test_months="size(test_y)", **TEST_ERRORS)
+    smoothing, arima = (
+        models.select(*keys, "family", "model", *figures) for models in _labelled(smoothing, arima)
     )
-    return with_columns(both, is_better=f"row_number() {over(keys, 'mape_frac NULLS LAST, family DESC')} = 1")
+    by_error = over(keys, "mape_frac NULLS LAST, family DESC")
+    return with_columns(smoothing.unionByName(arima), is_better=f"row_number() {by_error} = 1")
 
 
-def summary(smoothing: DataFrame, arima_residuals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def summary(smoothing: DataFrame, arima: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per model and term: parameters, start states, fit statistics and residual tests.
 
     Standard errors come from the curvature of the squared error at the optimum. They are null
     for statistics, and for parameters that are fixed, implied by others or on a bound.
     """
-    terms = _smoothing_terms(smoothing, keys).unionByName(_arima_terms(arima_residuals, keys))
+    model = [*keys, "family", "model"]
+    smoothing, arima = _labelled(smoothing, arima)
+
+    def term_rows(models: DataFrame, *sections: str) -> DataFrame:
+        return models.selectExpr(*model, f"inline(concat({', '.join(sections)})) AS {TERM_COLUMNS}")
+
+    terms = (
+        term_rows(smoothing, *_smoothing_sections())
+        .unionByName(term_rows(arima, *_arima_sections()))
+        .unionByName(term_rows(white_noise_tests(arima, model), _residual_section()))
+    )
     terms = with_columns(terms, std_error=f"IF({is_finite('std_error')}, std_error, NULL)")
     terms = with_columns(terms, z_value="try_divide(estimate, std_error)")
     terms = with_columns(
         terms,
-        p_value=f"least(2 * {normal.tail('z_value')}, IF(z_value IS NULL, NULL, 1D))",
+        p_value=f"2 * {normal.tail('z_value')}",
         lower=f"estimate - {normal.Z_95} * std_error",
         upper=f"estimate + {normal.Z_95} * std_error",
     )
-    return with_columns(terms, is_significant="p_value < 0.05")
+    return with_columns(terms, is_significant=f"p_value < {SIGNIFICANCE}")
 
 
-def _smoothing_terms(winners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    names = f"concat(array{SCALARS}, {_numbered('sequence(1, season_length)', 'start_season')})"
+def _labelled(smoothing: DataFrame, arima: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        with_columns(smoothing, family="'smoothing'", model=SMOOTHING_NAME),
+        with_columns(arima, family="'arima'", model=ARIMA_NAME),
+    )
+
+
+def _smoothing_sections() -> list[str]:
+    seasons = _numbered("sequence(1, season_length)", "start_season")
     section = f"IF(i < {len(WEIGHTS)}, 'parameter', 'start_state')"
-    fit = {name: name for name in ("n", "sse", "aic", "bic", "aicc")}
-    tested = {name: name for name in ("rmse", "mape_frac")}
-    terms = f"concat({_estimates(section, names, 'parameters')}, {_statistics('fit', fit)}, {_statistics('holdout', tested)})"
-    return _term_rows(winners, keys, "smoothing", SMOOTHING_NAME, terms)
+    return [
+        _estimates(section, f"concat(array{SCALARS}, {seasons})", "parameters"),
+        _statistics("fit", n="n", sse="sse", aic="aic", bic="bic", aicc="aicc"),
+        _statistics("holdout", **TEST_ERRORS),
+    ]
 
 
-def _arima_terms(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _arima_sections() -> list[str]:
     names = f"concat({', '.join(_numbered(name, name) for name in POLYNOMIALS)}, array('mu'))"
     values = f"concat({', '.join(POLYNOMIALS)}, array_repeat(mu, int(has_constant)))"
-    parameters = "(size(std_errors) + 1)"
-    fit = {
-        "n": "size(e)",
-        "sigma2": "sigma2",
-        "log_likelihood": f"{parameters} - aic / 2",
-        "aic": "aic",
-        "bic": f"aic + {parameters} * (ln(size(e)) - 2)",
-        "hqic": f"aic + 2 * {parameters} * (ln(ln(size(e))) - 1)",
-    }
-    errors = metrics.path_errors("test_y", "forecasts")
-    tested = {name: errors[name] for name in ("rmse", "mape_frac")}
-    terms = f"""concat({_estimates("'parameter'", names, values)}, {_statistics("fit", fit)}, {_statistics("holdout", tested)})"""
-    checks = {
-        "ljung_box": "ljung_box",
-        "ljung_box_p": f"2 * {normal.tail('sqrt(ljung_box)')}",
-        "jarque_bera": "jarque_bera",
-        "jarque_bera_p": "exp(-jarque_bera / 2)",
-        "skewness": "skewness",
-        "kurtosis": "kurtosis",
-        "variance_ratio": "variance_ratio",
-    }
-    checked = residuals.white_noise_tests(with_columns(models, name=ARIMA_NAME), [*keys, "name"])
-    return _term_rows(models, keys, "arima", ARIMA_NAME, terms).unionByName(
-        _term_rows(checked, keys, "arima", "name", _statistics("residual_test", checks))
+    # The residual variance counts as a parameter too.
+    count = "(size(std_errors) + 1)"
+    fit = _statistics(
+        "fit",
+        n="size(e)",
+        sigma2="sigma2",
+        log_likelihood=f"{count} - aic / 2",
+        aic="aic",
+        bic=f"aic + {count} * (ln(size(e)) - 2)",
+        hqic=f"aic + 2 * {count} * (ln(ln(size(e))) - 1)",
+    )
+    return [_estimates("'parameter'", names, values), fit, _statistics("holdout", **TEST_ERRORS)]
+
+
+def _residual_section() -> str:
+    """Chi-squared tails with one and two degrees of freedom have closed forms."""
+    return _statistics(
+        "residual_test",
+        ljung_box="ljung_box",
+        ljung_box_p=f"2 * {normal.tail('sqrt(ljung_box)')}",
+        jarque_bera="jarque_bera",
+        jarque_bera_p="exp(-jarque_bera / 2)",
+        skewness="skewness",
+        kurtosis="kurtosis",
+        variance_ratio="variance_ratio",
     )
-
-
-def _term_rows(models: DataFrame, keys: Sequence[str], family: str, name: str, terms: str) -> DataFrame:
-    labelled = with_columns(models, family=f"'{family}'", model=name)
-    return labelled.selectExpr(*keys, "family", "model", f"inline({terms})")
 
 
 def _numbered(values: str, prefix: str) -> str:
@@ -94,13 +113,15 @@ def _numbered(values: str, prefix: str) -> str:
 
 
 def _estimates(section: str, names: str, values: str) -> str:
-    return f"transform({values}, (x, i) -> {_term(section, f'{names}[i]', 'x', 'get(std_errors, i)')})"
+    term = _term(section, f"{names}[i]", "x", "get(std_errors, i)")
+    return f"transform({values}, (x, i) -> {term})"
 
 
-def _statistics(section: str, formulas: Mapping[str, str]) -> str:
-    terms = (_term(f"'{section}'", f"'{name}'", formula, "NULL") for name, formula in formulas.items())
+def _statistics(section: str, **formulas: str) -> str:
+    terms = [_term(f"'{section}'", f"'{name}'", formula) for name, formula in formulas.items()]
     return f"array({', '.join(terms)})"
 
 
-def _term(section: str, name: str, estimate: str, std_error: str) -> str:
-    return f"struct({section} AS section, {name} AS term, double({estimate}) AS estimate, double({std_error}) AS std_error)"
+def _term(section: str, name: str, estimate: str, std_error: str = "NULL") -> str:
+    return f"""struct({section} AS section, {name} AS term,
+        double({estimate}) AS estimate, double({std_error}) AS std_error)"""

@@ -12,12 +12,14 @@ from milkshed.operators import runs
 from milkshed.operators.accuracy import MONTH, with_actuals
 from milkshed.operators.runs import RUN
 
-NEWEST_FIRST = "struct(run_ts, vintage, forecast_volume)"
+RANKED_FORECAST = "struct(run_ts, vintage, forecast_volume)"
 
 
 def best_figures(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """Per market and month the actual if it is known, or else the most recent forecast."""
-    newest = forecasts.where("forecast_volume IS NOT NULL").groupBy(MONTH).agg(*named(run=f"max({NEWEST_FIRST})"))
+    newest = forecasts.where("forecast_volume IS NOT NULL").groupBy(MONTH).agg(
+        *named(run=f"max({RANKED_FORECAST})")
+    )
     return actuals.where("volume IS NOT NULL").join(newest, MONTH, "full").select(
         *MONTH,
         *named(
@@ -29,10 +31,13 @@ def best_figures(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     )
 
 
-def side_by_side(forecasts: DataFrame, actuals: DataFrame, horizons: Sequence[int] = (1, 3, 6, 12)) -> DataFrame:
+def side_by_side(
+    forecasts: DataFrame, actuals: DataFrame, horizons: Sequence[int] = (1, 3, 6, 12)
+) -> DataFrame:
     """Each actual beside the forecasts made so many months ahead, and the first one's error."""
     ahead = {
-        f"ahead_{months}": f"max(IF(horizon = {months}, {NEWEST_FIRST}, NULL)).forecast_volume" for months in horizons
+        f"ahead_{months}": f"max(IF(horizon = {months}, {RANKED_FORECAST}, NULL)).forecast_volume"
+        for months in horizons
     }
     stated = runs.with_horizons(forecasts).where(
         f"forecast_volume IS NOT NULL AND horizon IN ({', '.join(map(str, horizons))})"
@@ -47,15 +52,18 @@ def bands(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """Each market's newest run, with a 95% band from the errors of all its other runs."""
     latest = forecasts.groupBy("market_id").agg(*named(run="max(struct(run_ts, vintage))"))
     newest, volumes = latest.select("market_id", "run.*"), forecasts.drop("forecast_daily")
+    errors = named(n="count(actual - forecast_volume)", sse="sum(pow(actual - forecast_volume, 2))")
     calibration = (
         with_actuals(volumes, actuals)
         .groupBy(*RUN)
-        .agg(*named(n="count(actual - forecast_volume)", sse="sum(pow(actual - forecast_volume, 2))"))
+        .agg(*errors)
         .join(newest, list(RUN), "left_anti")
         .groupBy("market_id")
         .agg(*named(n="sum(n)", rmse="sqrt(try_divide(sum(sse), sum(n)))"))
     )
     shown = runs.without_copies(volumes).join(newest, list(RUN), "left_semi")
     banded = shown.join(calibration, "market_id", "left").fillna(0, ["n"])
-    limits = named(lower=f"forecast_volume - {Z_95} * rmse", upper=f"forecast_volume + {Z_95} * rmse")
+    limits = named(
+        lower=f"forecast_volume - {Z_95} * rmse", upper=f"forecast_volume + {Z_95} * rmse"
+    )
     return banded.select(*MONTH, "vintage", "forecast_volume", "n", "rmse", *limits)

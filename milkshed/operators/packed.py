@@ -2,7 +2,7 @@
 
 A packed series has its ``keys`` and two arrays in time order, ``periods`` and ``y``. Packing
 follows the monthly rollup, so the calendar bounds the arrays however many fact rows there are.
-After this one shuffle a series is screened, split, fitted and forecast without moving again.
+Screening, splitting, fitting and forecasting then all work row by row.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -53,7 +53,9 @@ def months_ahead(models: DataFrame, kept: Sequence[str], origin: str, **paths: s
     """One row per month after ``origin``, with its ``horizon`` and its entry of each array."""
     months = f"posexplode(arrays_zip({', '.join(paths)})) AS (step, month)"
     ahead = models.select(*kept, *named(origin=origin, **paths)).selectExpr(*kept, "origin", months)
-    return ahead.selectExpr(*kept, "step + 1 AS horizon", "add_months(origin, step + 1) AS period", "month.*")
+    return ahead.selectExpr(
+        *kept, "step + 1 AS horizon", "add_months(origin, step + 1) AS period", "month.*"
+    )
 
 
 def usable(packed: DataFrame, rules: Rules) -> DataFrame:
@@ -92,7 +94,9 @@ def split_after(packed: DataFrame, train_end: date | str) -> DataFrame:
 def levels_and_changes(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each series in two forms: ``level`` as it is, and ``difference`` as its monthly changes."""
     changes = f"'difference', {arrays.after('periods', 1)}, {arrays.differences('y')}"
-    return packed.selectExpr(*keys, f"stack(2, 'level', periods, y, {changes}) AS (form, periods, y)")
+    return packed.selectExpr(
+        *keys, f"stack(2, 'level', periods, y, {changes}) AS (form, periods, y)"
+    )
 
 
 def pair_with_models(packed: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -75,7 +75,9 @@ def period_coverage(fact: DataFrame) -> DataFrame:
         continuing=f"sum(opened - ended) {in_time}",
         following=f"coalesce(lead(period) {in_time}, add_months(period, 1))",
     )
-    filled = with_columns(months, age=f"explode(sequence(0, {months_apart('following', 'period')} - 1))")
+    filled = with_columns(
+        months, age=f"explode(sequence(0, {months_apart('following', 'period')} - 1))"
+    )
     counts = ["row_count", "area_count", "null_volumes", "null_prices"]
     return filled.selectExpr(
         "market_id",
@@ -106,7 +108,10 @@ def sketched_profile(fact: DataFrame) -> DataFrame:
         )
     )
     quantiles = named(
-        volume_p50="volumes[0]", volume_p95="volumes[1]", price_p50="prices[0]", price_p95="prices[1]"
+        volume_p50="volumes[0]",
+        volume_p95="volumes[1]",
+        price_p50="prices[0]",
+        price_p95="prices[1]",
     )
     return months.select("period", "row_count", "approx_areas", *quantiles)
 
@@ -115,11 +120,14 @@ def before_and_after(
     before: DataFrame, after: DataFrame, keys: Sequence[str], summed: Sequence[str] = ()
 ) -> DataFrame:
     """Row counts, and sums of the ``summed`` columns, of two states of a table side by side."""
-    states = before.selectExpr(*keys, *summed, "'before' AS state").unionByName(
-        after.selectExpr(*keys, *summed, "'after' AS state")
+    states = {"before": before, "after": after}
+    before, after = (
+        rows.selectExpr(*keys, *summed, f"'{state}' AS state") for state, rows in states.items()
     )
-    figures = {f"rows_{state}": f"count_if(state = '{state}')" for state in ("before", "after")}
-    for column in summed:
-        for state in ("before", "after"):
-            figures[f"{column}_{state}"] = f"coalesce(sum(IF(state = '{state}', {column}, NULL)), 0)"
-    return states.groupBy(*keys).agg(*named(**figures))
+    measures = {"rows": "count(*)"} | {column: f"sum({column})" for column in summed}
+    figures = {
+        f"{name}_{state}": f"coalesce({measure} FILTER (WHERE state = '{state}'), 0)"
+        for name, measure in measures.items()
+        for state in states
+    }
+    return before.unionByName(after).groupBy(*keys).agg(*named(**figures))

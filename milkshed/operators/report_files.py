@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from milkshed.functions.dates import iso_date
 from milkshed.functions.sql import first_label, named, with_columns
 from milkshed.operators.sheets import EDITION, HEADER_ROW, IS_DATA_CELL, SHEET_NAMES
-from milkshed.operators.skew import fill_cores, lookup_join, with_group_totals
+from milkshed.operators.skew import fill_cores, with_group_totals
 from milkshed.sources.xlsx import read_sheet
 from milkshed.workers import map_batches
 
@@ -44,7 +44,9 @@ def complete_editions(files: DataFrame) -> DataFrame:
 
 def newest_editions(editions: DataFrame) -> DataFrame:
     """Each office's latest edition, and how many it has."""
-    newest = named(newest="max(struct(snapshot_date, volume_file_id, price_file_id))", editions="count(*)")
+    newest = named(
+        newest="max(struct(snapshot_date, volume_file_id, price_file_id))", editions="count(*)"
+    )
     return editions.groupBy("office_id").agg(*newest).select("office_id", "newest.*", "editions")
 
 
@@ -60,7 +62,9 @@ def edition_files(files: DataFrame, snapshot_date: date | None) -> DataFrame:
     if snapshot_date:
         names = [f"{prefix}..{snapshot_date:%Y_%m_%d}.xlsx" for prefix in FILE_PREFIXES.values()]
         files = files.where(F.col("file_name").isin(names))
-    editions = complete_editions(files) if snapshot_date else newest_editions(complete_editions(files))
+        editions = complete_editions(files)
+    else:
+        editions = newest_editions(complete_editions(files))
     chosen = editions.selectExpr("explode(array(volume_file_id, price_file_id)) AS file_id")
     return files.join(chosen, "file_id", "left_semi")
 
@@ -73,7 +77,11 @@ def open_reports(files: DataFrame, with_cells: bool = True) -> DataFrame:
     sheet = first_label({name: f"kind = '{kind}'" for kind, name in SHEET_NAMES.items()})
     prepared = describe(files).select(
         *FILE_COLUMNS,
-        *named(size_bytes="bigint(length(content))", sheet=sheet, content="IF(kind IS NULL, NULL, content)"),
+        *named(
+            size_bytes="bigint(length(content))",
+            sheet=sheet,
+            content="IF(kind IS NULL, NULL, content)",
+        ),
     )
     added = StructType.fromDDL("status string, row_no int, cells map<int, string>")
     schema = StructType([*prepared.drop("content").schema.toNullable(), *added])
@@ -113,7 +121,12 @@ def readable_editions(opened: DataFrame) -> DataFrame:
 def cells_of(opened: DataFrame) -> DataFrame:
     """One row per non-blank cell of the sheets' data area."""
     located = opened.selectExpr(
-        "file_id", "office_id", "kind", "snapshot_date", "row_no", "explode(cells) AS (col_no, cell_text)"
+        "file_id",
+        "office_id",
+        "kind",
+        "snapshot_date",
+        "row_no",
+        "explode(cells) AS (col_no, cell_text)",
     )
     return located.where(IS_DATA_CELL)
 
@@ -122,5 +135,7 @@ def audit(files: DataFrame) -> DataFrame:
     """Every file's status, and whether the same name landed again after it."""
     landing = "struct(landed_at, file_id)"
     statuses = file_statuses(open_reports(files, with_cells=False))
-    compared = with_group_totals(statuses, ["office_id", "file_name"], ["file_id"], latest=f"max({landing})")
+    compared = with_group_totals(
+        statuses, ["office_id", "file_name"], ["file_id"], latest=f"max({landing})"
+    )
     return with_columns(compared, superseded=f"{landing} < latest").drop("landed_at", "latest")

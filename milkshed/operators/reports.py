@@ -18,9 +18,13 @@ DISPLAY_NAME = replace_first("vintage", f"'{STORED_PREFIX}'", f"'{DISPLAY_PREFIX
 def combined_series(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Actual months stacked with every stored forecast row, told apart by ``vintage``."""
     predicted = forecasts.select(
-        *keys, "period", *named(volume="forecast_volume", daily_volume="forecast_daily", vintage=DISPLAY_NAME)
+        *keys,
+        "period",
+        *named(volume="forecast_volume", daily_volume="forecast_daily", vintage=DISPLAY_NAME),
+    )
+    return with_columns(actuals, vintage=f"'{ACTUALS_NAME}'").unionByName(
+        predicted, allowMissingColumns=True
     )
-    return with_columns(actuals, vintage=f"'{ACTUALS_NAME}'").unionByName(predicted, allowMissingColumns=True)
 
 
 def forecast_errors(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,10 +37,17 @@ def forecast_errors(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str
         daily_rel_error=relative_error("forecast_daily", "daily_volume"),
     )
     return paired.select(
-        *actuals.columns, "forecast_volume", "forecast_daily", *named(vintage=DISPLAY_NAME), "run_ts", *errors
+        *actuals.columns,
+        "forecast_volume",
+        "forecast_daily",
+        *named(vintage=DISPLAY_NAME),
+        "run_ts",
+        *errors,
     )
 
 
 def vintage_spans(combined: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first and last month under each name of the combined series."""
-    return combined.groupBy(*keys, "vintage").agg(*named(first_period="min(period)", last_period="max(period)"))
+    return combined.groupBy(*keys, "vintage").agg(
+        *named(first_period="min(period)", last_period="max(period)")
+    )

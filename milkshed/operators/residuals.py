@@ -36,13 +36,16 @@ def density(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     bandwidth = f"IF({arrays.is_constant('e')}, NULL, pow(size(e), -0.2) * {deviation})"
     scaled = with_steps(models.where("sigma2 > 0"), bandwidth=bandwidth)
     bins = with_columns(scaled, bin=f"explode(sequence(0, {BINS - 1}))")
-    points = with_columns(bins, centre=f"{FIRST_CENTRE}D + bin * {BIN_WIDTH}D", residual="explode(e)")
+    points = with_columns(
+        bins, centre=f"{FIRST_CENTRE}D + bin * {BIN_WIDTH}D", residual="explode(e)"
+    )
     inside = f"""(bin = 0 OR z >= centre - {BIN_WIDTH / 2})
         AND (bin = {BINS - 1} OR z < centre + {BIN_WIDTH / 2})"""
+    kernel = normal.density("try_divide(centre - z, bandwidth)")
     curves = named(
         residuals=f"count_if({inside})",
         histogram=f"count_if({inside}) / {BIN_WIDTH}D / count(*)",
-        smoothed=f"avg(try_divide({normal.density('try_divide(centre - z, bandwidth)')}, bandwidth))",
+        smoothed=f"avg(try_divide({kernel}, bandwidth))",
         normal=normal.density("centre"),
     )
     standardised = with_columns(points, z="residual / sqrt(sigma2)")
@@ -52,7 +55,9 @@ def density(models: DataFrame, keys: Sequence[str]) -> DataFrame:
 def white_noise_tests(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Moments with Jarque-Bera, the correlogram with Ljung-Box, and the change of variance."""
     varying = with_steps(models.where(f"NOT {arrays.is_constant('e')}"), third="round(size(e) / 3)")
-    rows = with_columns(deviation_rows(varying, "e"), square="e[t] * e[t]", spread="deviation * deviation")
+    rows = with_columns(
+        deviation_rows(varying, "e"), square="e[t] * e[t]", spread="deviation * deviation"
+    )
     moments = rows.groupBy(*keys).agg(
         *named(
             n="int(count(*))",

@@ -32,16 +32,16 @@ def without_copies(forecasts: DataFrame) -> DataFrame:
     return forecasts.distinct()
 
 
-def gathered(forecasts: DataFrame) -> DataFrame:
-    """One row per run with its ``months`` in order. Copies collapse before the shuffle."""
-    months = "sort_array(collect_set(struct(period, forecast_volume, forecast_daily)))"
-    return forecasts.groupBy(*RUN).agg(*named(months=months))
-
-
 def with_horizons(forecasts: DataFrame) -> DataFrame:
-    """The distinct rows, each with its ``horizon``: 1 for the earliest month of its run."""
-    rows = gathered(forecasts).selectExpr(*RUN, "months[0].period AS first_period", "inline(months)")
-    return with_columns(rows, horizon=f"1 + {months_apart('period', 'first_period')}").drop("first_period")
+    """The distinct rows, each with its ``horizon``: 1 for the earliest month of its run.
+
+    Gathering each run into a set collapses copies before the one shuffle that this takes.
+    """
+    months = "collect_set(struct(period, forecast_volume, forecast_daily))"
+    runs = forecasts.groupBy(*RUN).agg(*named(first_period="min(period)", months=months))
+    rows = runs.selectExpr(*RUN, "first_period", "inline(months)")
+    horizon = f"1 + {months_apart('period', 'first_period')}"
+    return with_columns(rows, horizon=horizon).drop("first_period")
 
 
 def latest_runs(forecasts: DataFrame) -> DataFrame:
@@ -63,14 +63,18 @@ def audit(forecasts: DataFrame) -> DataFrame:
         is_latest="run_ts = latest",
         is_complete=f"row_count = {HORIZON} AND months = {HORIZON} AND span = {HORIZON}",
     )
-    return number_within(counted, vintage, ["run_ts"], "run_no").select(*RUN, "row_count", "months", "run_no", *flags)
+    return number_within(counted, vintage, ["run_ts"], "run_no").select(
+        *RUN, "row_count", "months", "run_no", *flags
+    )
 
 
 def revisions(forecasts: DataFrame) -> DataFrame:
     """How the forecast of each month moved from one run to the next."""
     month = ["market_id", "period"]
     stated = forecasts.where("forecast_volume IS NOT NULL").drop("forecast_daily").distinct()
-    traced = number_within(stated, month, ["run_ts", "vintage"], "revision_no", {"previous_volume": "forecast_volume"})
+    traced = number_within(
+        stated, month, ["run_ts", "vintage"], "revision_no", {"previous_volume": "forecast_volume"}
+    )
     change = "forecast_volume - previous_volume"
     return traced.select(
         *month,

@@ -27,7 +27,9 @@ COMPLETE_PRICE = """IF(count(price * volume) = count(*),
     try_divide(sum(price * volume), sum(volume)), NULL)"""
 
 
-def between(rows: DataFrame, first: date | None = SERIES_START, last: date | None = None) -> DataFrame:
+def between(
+    rows: DataFrame, first: date | None = SERIES_START, last: date | None = None
+) -> DataFrame:
     """Rows whose period lies in a range; both ends are included and either may be open."""
     if first:
         rows = rows.where(f"period >= DATE '{first.isoformat()}'")
@@ -56,7 +58,9 @@ def priced_series(fact: DataFrame, keys: Sequence[str], last: date | None = None
     return with_columns(totals, daily_volume=per_day())
 
 
-def lenient_priced_series(fact: DataFrame, keys: Sequence[str], last: date | None = None) -> DataFrame:
+def lenient_priced_series(
+    fact: DataFrame, keys: Sequence[str], last: date | None = None
+) -> DataFrame:
     """Litres that skip missing volumes, with a price only for months that miss nothing."""
     months = between(fact, last=last).groupBy(*keys, "period")
     return months.agg(*named(volume=LENIENT_VOLUME, avg_price=COMPLETE_PRICE))

@@ -17,29 +17,37 @@ TOTAL_TOLERANCE = 0.5
 
 def name_problems(cells: DataFrame, lookup: DataFrame) -> DataFrame:
     """Sheet names that match no row of the lookup, or more than one."""
-    filled = cells.where(sheets.IS_DATA_CELL)
+    filled, key = cells.where(sheets.IS_DATA_CELL), ["office_id", "kind", "name"]
+    row_labels = named(
+        region=f"max(IF(col_no = {LABEL_COLUMN}, {cell.region('cell_text')}, NULL))",
+        name=f"max(IF(col_no = {AREA_COLUMN}, cell_text, NULL))",
+    )
     volume_names = (
-        filled.where(f"{sheets.IS_VOLUME_SHEET} AND row_no > {HEADER_ROW} AND col_no <= {AREA_COLUMN}")
+        filled.where(sheets.IS_VOLUME_SHEET)
+        .where(f"row_no > {HEADER_ROW} AND col_no <= {AREA_COLUMN}")
         .groupBy(*EDITION, "row_no")
-        .agg(
-            *named(
-                region=f"max(IF(col_no = {LABEL_COLUMN}, {cell.region('cell_text')}, NULL))",
-                name=f"max(IF(col_no = {AREA_COLUMN}, cell_text, NULL))",
-            )
-        )
+        .agg(*row_labels)
         .where("region IS NOT NULL AND name IS NOT NULL")
         .selectExpr(*EDITION, "'volume' AS kind", "name")
     )
-    price_names = filled.where(
-        f"{sheets.IS_PRICE_SHEET} AND row_no = {HEADER_ROW} AND col_no > {LABEL_COLUMN}"
-    ).selectExpr(*EDITION, "'price' AS kind", "cell_text AS name")
-    key = ["office_id", "kind", "name"]
-    names = volume_names.unionByName(price_names).groupBy(key).agg(
-        *named(editions="bigint(size(collect_set(snapshot_date)))", last_seen="max(snapshot_date)")
+    price_names = (
+        filled.where(sheets.IS_PRICE_SHEET)
+        .where(f"row_no = {HEADER_ROW} AND col_no > {LABEL_COLUMN}")
+        .selectExpr(*EDITION, "'price' AS kind", "cell_text AS name")
+    )
+    uses = named(
+        editions="bigint(size(collect_set(snapshot_date)))", last_seen="max(snapshot_date)"
     )
-    matched = names.join(_alias_matches(lookup), key, "left").fillna(0, ["matches"])
     problem = "IF(matches = 0, 'unmatched', 'ambiguous') AS problem"
-    return matched.where("matches != 1").selectExpr(*key, "matches", problem, "editions", "last_seen")
+    return (
+        volume_names.unionByName(price_names)
+        .groupBy(key)
+        .agg(*uses)
+        .join(_alias_matches(lookup), key, "left")
+        .fillna(0, ["matches"])
+        .where("matches != 1")
+        .selectExpr(*key, "matches", problem, "editions", "last_seen")
+    )
 
 
 def total_check(rows: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -80,7 +88,9 @@ def batch_totals(fact_rows: DataFrame, high_water_mark: date | None) -> DataFram
     return with_columns(marked, is_new="coalesce(period > high_water_mark, true)")
 
 
-def ignored_figures(volume_rows: DataFrame, fact: DataFrame, high_water_mark: date | None) -> DataFrame:
+def ignored_figures(
+    volume_rows: DataFrame, fact: DataFrame, high_water_mark: date | None
+) -> DataFrame:
     """The newest volumes of already loaded months that the fact lacks or holds differently."""
     reported = (
         volume_rows.where("volume IS NOT NULL")

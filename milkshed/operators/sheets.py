@@ -2,7 +2,7 @@
 
 Headers are data in these sheets: months in one, areas in the other. So a sheet travels as *sheet
 rows*, each with a map from column number to text, and is unpivoted against its header row. Only
-one spreadsheet row is ever gathered in one place, however long the sheet is.
+one row, of at most the 16,384 columns that a spreadsheet has, is ever gathered in one place.
 """
 
 from pyspark.sql import DataFrame
@@ -69,7 +69,8 @@ def grid(rows: DataFrame) -> DataFrame:
         'area', cells[{AREA_COLUMN}],
         'region', IF({IS_VOLUME_SHEET}, {cell.region(label)}, NULL),
         'month', IF({IS_PRICE_SHEET} AND {is_complete}, {cell.month(label)}, NULL))"""
-    crossed = with_steps(headed, side=side).selectExpr("*", "explode(coalesce(headings, array())) AS top")
+    # Exploding the bare column would imply a not-null filter, and so make the join an inner one.
+    long = with_columns(with_steps(headed, side=side), top="explode(coalesce(headings, array()))")
     located = named(
         kind=first_label({"volume": IS_VOLUME_SHEET}, "price"),
         col_no="top.col_no",
@@ -80,7 +81,7 @@ def grid(rows: DataFrame) -> DataFrame:
         period="coalesce(top.month, side.month)",
         cell_text="cells[top.col_no]",
     )
-    return with_columns(crossed.select(*identity, "row_no", *located), value=cell.number("cell_text"))
+    return with_columns(long.select(*identity, "row_no", *located), value=cell.number("cell_text"))
 
 
 def report_cells(rows: DataFrame) -> DataFrame:
@@ -132,6 +133,8 @@ def _identity(rows: DataFrame) -> list[str]:
 
 def _match_names(cells: DataFrame, lookup: DataFrame, kind: str) -> DataFrame:
     """Names match exactly and within their office. Unknown ones vanish; ambiguous ones multiply."""
-    aliases = lookup.selectExpr("office_id", f"{kind}_alias AS name", "market_id", "area_code", "area_name")
+    aliases = lookup.selectExpr(
+        "office_id", f"{kind}_alias AS name", "market_id", "area_code", "area_name"
+    )
     # Both sides are shuffled as they are, so adaptive execution can split a name that is hot.
     return cells.join(aliases, ["office_id", "name"])

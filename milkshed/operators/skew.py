@@ -1,8 +1,9 @@
 """Joins, group totals and numbering that stay parallel when one key holds most of the rows.
 
 Windows over a series are safe anywhere, since the calendar bounds a series. These helpers are for
-groups that nothing bounds, such as the runs, models or areas of one market. Each uses the plain
-plan only if the files behind its input are small enough for a single task.
+groups that nothing bounds, such as the runs, models or areas of one market. Each first counts the
+rows per key, unless the files behind its input are small enough for a single task, and takes the
+plain plan only if no key is hot.
 """
 
 import math
@@ -60,7 +61,9 @@ def lookup_join(
     key_hash, own_columns = _key_hash(rows, keys), rows.columns
     if hot := _hot_keys(rows if counted is None else counted, key_hash):
         per_slice, most = _setting(rows, HOT_KEY_ROWS), SLICES_PER_TASK * task_count(rows)
-        needed = (f"{key}L, {min(math.ceil(count / per_slice), most)}" for key, count in hot.items())
+        needed = (
+            f"{key}L, {min(math.ceil(count / per_slice), most)}" for key, count in hot.items()
+        )
         is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
         slices = f"IF({is_hot}, map({', '.join(needed)})[{key_hash}], 1)"
         salted = with_columns(rows, salt=f"pmod(hash({', '.join(salt_by)}), {slices})")
@@ -68,7 +71,9 @@ def lookup_join(
         joined = salted.join(copies, [*keys, "salt"], how).drop("salt")
     else:
         joined = rows.join(lookup, list(keys), how)
-    return joined.select(*own_columns, *(name for name in joined.columns if name not in own_columns))
+    return joined.select(
+        *own_columns, *(name for name in joined.columns if name not in own_columns)
+    )
 
 
 def with_group_totals(

@@ -40,6 +40,8 @@ GRID = {
 CANDIDATE_GROUPS = 8
 WEIGHTS = ("alpha", "beta", "gamma", "phi")
 SCALARS = (*WEIGHTS, "start_level", "start_slope")
+REPLAY_RESULTS = "sse double, forecasts array<double>"
+FIT_RESULTS = f"parameters array<double>, std_errors array<double>, {REPLAY_RESULTS}"
 SCORES = ("sse", "aic", "bic", "aicc", "rmse", "mape_frac", "rmspe_x10")
 
 
@@ -59,28 +61,30 @@ def saved_scores(split: DataFrame, models: DataFrame, keys: Sequence[str]) -> Da
     return with_columns(ranked, is_best="model_id <=> best.model_id").drop("best")
 
 
-def grid_search(split: DataFrame, keys: Sequence[str]) -> DataFrame:
+def grid_search(split: DataFrame, keys: Sequence[str], with_fits: bool = False) -> DataFrame:
     """Fit every candidate to every series' training months and score it on the test months.
 
     A candidate that fails keeps its row, with null parameters and scores. ``is_best`` marks the
     lowest percentage error, which is optimistic because the test months also make the choice.
+    ``with_fits`` also keeps the training values ``y`` and their one-step ``fits``.
     """
     variants = (f"struct{(at, *choice)!r}" for at, choice in enumerate(product(*GRID.values())))
     candidates = f"inline(array({', '.join(variants)})) AS (candidate_id, {', '.join(GRID)})"
-    pairs = split.selectExpr(*keys, "y", "test_y", "size(y) AS n", candidates)
+    series = split.select(*keys, "y", "test_y", *named(n="size(y)", last_period=LAST_PERIOD))
     tasks = task_count(split)
     share = f"pmod(hash({', '.join(keys) or 0}), {math.ceil(tasks / CANDIDATE_GROUPS)})"
     task = F.expr(f"candidate_id % {CANDIDATE_GROUPS} + {CANDIDATE_GROUPS} * {share}")
     fitted = estimate(
-        pairs.repartitionById(tasks, task),
+        series.selectExpr("*", candidates).repartitionById(tasks, task),
         fit_variants,
         inputs={name: name for name in ("y", *GRID)} | {"horizon": "size(test_y)"},
-        results="parameters array<double>, std_errors array<double>, sse double, forecasts array<double>",
-        consumed=["y"],
+        results=f"{FIT_RESULTS}, fits array<double>" if with_fits else FIT_RESULTS,
+        consumed=[] if with_fits else ["y"],
     )
     weights = {name: f"parameters[{at}]" for at, name in enumerate(WEIGHTS)}
+    scored = _with_scores(with_columns(fitted, **weights))
     best = f"({_lowest_error('candidate_id')} {over(keys)}).candidate_id"
-    return with_columns(_with_scores(with_columns(fitted, **weights)), is_best=f"candidate_id <=> {best}")
+    return with_columns(scored, is_best=f"candidate_id <=> {best}")
 
 
 def scoreboard(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,25 +98,17 @@ def winners(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranked.where("place = 1").drop("place")
 
 
-def fit_and_forecast(split: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The one-step fits and the test forecasts of one ``chosen`` candidate per series."""
-    model = ("candidate_id", "trend", "seasonal", "parameters", "forecasts")
-    series = ("periods", "y", "test_periods", "test_y")
-    # Stacking and grouping pairs the two rows of a series with or without keys.
-    halves = split.select(*keys, *series).unionByName(chosen.select(*keys, *model), allowMissingColumns=True)
-    paired = halves.groupBy(*keys).agg(*named(**{name: f"first({name}, true)" for name in series + model}))
-    replayed = estimate(
-        paired.where("candidate_id IS NOT NULL"),
-        replay_models,
-        inputs={name: name for name in ("y", "trend", "seasonal", "parameters")} | {"horizon": "0"},
-        results="fits array<double>",
+def fit_and_forecast(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per training and test month of candidates that were searched ``with_fits``."""
+    months = "arrays_zip(concat(y, test_y), concat(fits, forecasts))"
+    paired = f"cast({months} AS array<struct<actual: double, prediction: double>>)"
+    return candidates.selectExpr("*", f"posexplode({paired}) AS (t, month)").selectExpr(
+        *keys,
+        "add_months(last_period, t + 1 - n) AS period",
+        "IF(t < n, 'training', 'testing') AS split",
+        "month.*",
+        "candidate_id",
     )
-    months = """arrays_zip(
-        concat(periods, test_periods),
-        concat(array_repeat('training', size(y)), array_repeat('testing', size(test_y))),
-        concat(y, test_y),
-        concat(fits, forecasts))"""
-    return replayed.selectExpr(*keys, f"inline({months}) AS (period, split, actual, prediction)", "candidate_id")
 
 
 def _replay_saved(packed: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -124,7 +120,7 @@ def _replay_saved(packed: DataFrame, models: DataFrame, keys: Sequence[str]) ->
         "horizon": str(SAVED_HORIZON),
     }
     pairs = pair_with_models(series.drop("periods"), models.where("size(start_seasons) > 0"), keys)
-    return estimate(pairs, replay_models, inputs, "sse double, forecasts array<double>", consumed=["y", "start_seasons"])
+    return estimate(pairs, replay_models, inputs, REPLAY_RESULTS, consumed=["y", "start_seasons"])
 
 
 def _with_scores(replayed: DataFrame) -> DataFrame:

@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame
 
 from milkshed.estimators import unit_roots
 from milkshed.functions import arrays, normal
-from milkshed.functions.sql import let, named, over, polynomial, with_columns, with_steps
-from milkshed.operators.packed import GAP, HAS_NULL, estimate, levels_and_changes, shorter_than, usable
+from milkshed.functions.sql import let, over, polynomial, with_columns, with_steps
+from milkshed.operators.packed import (
+    GAP,
+    HAS_NULL,
+    estimate,
+    levels_and_changes,
+    shorter_than,
+    usable,
+)
 
 TESTABLE = GAP | HAS_NULL | shorter_than(36)
 SIGNIFICANCE = 0.05
-RESULT_COLUMNS = ("n_obs", "lags", "statistic", "p_value", "decision")
 
 
 class PValueCurve(NamedTuple):
@@ -28,8 +34,20 @@ class PValueCurve(NamedTuple):
 
 
 # Dickey-Fuller p-values (MacKinnon 1994), around a constant and around a trend.
-LEVEL_CURVE = PValueCurve(-18.83, -1.61, 2.74, (2.1659, 1.4412, 0.038269), (1.7339, 0.93202, -0.12745, -0.010368))
-TREND_CURVE = PValueCurve(-16.18, -2.89, 0.7, (3.2512, 1.6047, 0.049588), (2.5261, 0.61654, -0.37956, -0.060285))
+LEVEL_CURVE = PValueCurve(
+    lowest=-18.83,
+    switch=-1.61,
+    highest=2.74,
+    left=(2.1659, 1.4412, 0.038269),
+    right=(1.7339, 0.93202, -0.12745, -0.010368),
+)
+TREND_CURVE = PValueCurve(
+    lowest=-16.18,
+    switch=-2.89,
+    highest=0.7,
+    left=(3.2512, 1.6047, 0.049588),
+    right=(2.5261, 0.61654, -0.37956, -0.060285),
+)
 # Dickey-Fuller critical values around a trend, as polynomials in 1/N (MacKinnon 2010).
 ADF_CRITICAL = {
     "critical_1": (-3.95877, -9.0531, -28.428, -134.155),
@@ -46,6 +64,7 @@ KPSS_CRITICAL = {
 # The 5% critical values of KPSS around a constant and of the seasonal test for monthly data.
 KPSS_LEVEL_CRITICAL = 0.463
 SEASONAL_ROOT_CRITICAL = -1.803
+# The share of variance above which a season calls for a yearly difference (Wang et al. 2006).
 STRONG_SEASON = 0.64
 # Deviations below this share of a series' sum of squares are rounding noise.
 NOISE_SHARE = 1e-26
@@ -64,19 +83,22 @@ def adf_level(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def kpss_trend(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The KPSS test around a linear trend, with the lag choice of Hobijn et al. (1998)."""
+    sized = with_columns(usable(packed, TESTABLE), n_obs="size(y)")
     time = "(t - (n_obs - 1) / 2)"
     moment = arrays.total(f"transform(deviations, (x, t) -> x * {time})")
     detrended = with_steps(
-        with_columns(usable(packed, TESTABLE), n_obs="size(y)"),
+        sized,
         deviations=arrays.centred("y"),
-        e=let("slope", f"12 * {moment} / (pow(n_obs, 3) - n_obs)", f"transform(deviations, (x, t) -> x - slope * {time})"),
-    ).where(f"{arrays.sum_of_squares('e')} > {NOISE_SHARE} * {arrays.sum_of_squares('y')}")
+        slope=f"12 * {moment} / (pow(n_obs, 3) - n_obs)",
+        e=f"transform(deviations, (x, t) -> x - slope * {time})",
+    )
+    off_the_line = f"{arrays.sum_of_squares('e')} > {NOISE_SHARE} * {arrays.sum_of_squares('y')}"
     weighted, plain = arrays.total("transform(g, (x, lag) -> x * lag)"), arrays.total("g")
-    ratio = f"try_divide(2 * {weighted}, 2 * {plain} - g[0])"
+    persistence = f"try_divide(2 * {weighted}, 2 * {plain} - g[0])"
     tested = with_steps(
-        detrended,
+        detrended.where(off_the_line),
         g=arrays.autocovariances("e", "int(pow(n_obs, 2 / 9))"),
-        lags=f"int(least(1.1447 * cbrt(pow({ratio}, 2) * n_obs), n_obs - 1))",
+        lags=f"int(least(1.1447 * cbrt(pow({persistence}, 2) * n_obs), n_obs - 1))",
         statistic=_kpss_statistic("e", "lags"),
     )
     return _decide(tested, keys, _kpss_p_value(), stationary_if=f"p_value >= {SIGNIFICANCE}")
@@ -86,13 +108,14 @@ def trend_report(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Both trend tests with their critical values, and whether their verdicts agree."""
     adf_critical = {name: polynomial("1 / n_obs", terms) for name, terms in ADF_CRITICAL.items()}
     kpss_critical = {name: f"{value}D" for name, (value, _) in KPSS_CRITICAL.items()}
-    tests = with_columns(adf_trend(packed, keys), test="'adf'", **adf_critical).unionByName(
-        with_columns(kpss_trend(packed, keys), test="'kpss'", **kpss_critical), allowMissingColumns=True
-    )
-    agree = f"IF(count(*) {over(keys)} = 2, count_if(decision = 'Stationary') {over(keys)} != 1, NULL)"
-    return tests.select(
-        *keys, "test", "statistic", "p_value", "lags", "decision", *KPSS_CRITICAL, *named(tests_agree=agree)
+    adf = with_columns(adf_trend(packed, keys), test="'adf'", **adf_critical)
+    kpss = with_columns(kpss_trend(packed, keys), test="'kpss'", **kpss_critical)
+    tests = adf.unionByName(kpss, allowMissingColumns=True).select(
+        *keys, "test", "statistic", "p_value", "lags", "decision", *KPSS_CRITICAL
     )
+    stationary = f"count_if(decision = 'Stationary') {over(keys)}"
+    agree = f"IF(count(*) {over(keys)} = 2, {stationary} != 1, NULL)"
+    return with_columns(tests, tests_agree=agree)
 
 
 def with_differencing(packed: DataFrame) -> DataFrame:
@@ -103,33 +126,45 @@ def with_differencing(packed: DataFrame) -> DataFrame:
     while KPSS rejects stationarity.
     """
     tested = estimate(packed, unit_roots.seasonal_root, {"y": "y"}, "statistic double")
-    unexplained = let("again", arrays.differences("changes", 12), f"{arrays.variance('again')} / 2")
-    strength = let("changes", arrays.differences("y"), f"1 - try_divide({unexplained}, {arrays.variance('changes')})")
-    kpss = _kpss_statistic("e", "int(4 * pow(size(e) / 100, 0.25))")
-    drifts = let("e", arrays.centred("w"), f"{kpss} > {KPSS_LEVEL_CRITICAL} AND NOT {arrays.is_constant('w')}")
+    # A change minus the one a year before has no season left, and twice the noise.
+    noise_share = f"try_divide({arrays.variance('unseasoned')} / 2, {arrays.variance('changes')})"
+    is_seasonal = f"statistic > {SEASONAL_ROOT_CRITICAL} OR 1 - {noise_share} > {STRONG_SEASON}"
+    kpss = let("e", arrays.centred("w"), _kpss_statistic("e", "int(4 * pow(size(e) / 100, 0.25))"))
+    drifts = f"NOT {arrays.is_constant('w')} AND {kpss} > {KPSS_LEVEL_CRITICAL}"
     differenced = with_steps(
         tested,
-        seasonal_d=f"IF(statistic > {SEASONAL_ROOT_CRITICAL} OR {strength} > {STRONG_SEASON}, 1, 0)",
+        changes=arrays.differences("y"),
+        unseasoned=arrays.differences("changes", 12),
+        seasonal_d=f"IF({is_seasonal}, 1, 0)",
         w=f"""aggregate(array(1, 2), IF(seasonal_d = 1, {arrays.differences("y", 12)}, y),
             (w, attempt) -> IF({drifts}, {arrays.differences("w")}, w))""",
     )
-    return with_columns(differenced, d="size(y) - size(w) - 12 * seasonal_d").drop("statistic")
+    monthly = "size(y) - size(w) - 12 * seasonal_d AS d"
+    return differenced.selectExpr(*packed.columns, monthly, "seasonal_d", "w")
 
 
 def _dickey_fuller(packed: DataFrame, keys: Sequence[str], with_trend: bool) -> DataFrame:
-    regression = partial(unit_roots.dickey_fuller, with_trend=with_trend)
-    tested = estimate(packed, regression, {"y": "y"}, "n_obs int, lags int, statistic double", ["periods", "y"])
+    tested = estimate(
+        packed,
+        partial(unit_roots.dickey_fuller, with_trend=with_trend),
+        inputs={"y": "y"},
+        results="n_obs int, lags int, statistic double",
+        consumed=["periods", "y"],
+    ).where("statistic IS NOT NULL")
     curve = TREND_CURVE if with_trend else LEVEL_CURVE
     left, right = polynomial("statistic", curve.left), polynomial("statistic", curve.right)
-    scored = with_columns(tested.where("statistic IS NOT NULL"), z=f"IF(statistic <= {curve.switch}, {left}, {right})")
-    p_value = f"""CASE WHEN statistic < {curve.lowest} THEN 0D WHEN statistic > {curve.highest} THEN 1D
+    scored = with_columns(tested, z=f"IF(statistic <= {curve.switch}, {left}, {right})")
+    p_value = f"""CASE
+        WHEN statistic < {curve.lowest} THEN 0D
+        WHEN statistic > {curve.highest} THEN 1D
         ELSE {normal.cdf("z")} END"""
     return _decide(scored, keys, p_value, stationary_if=f"p_value < {SIGNIFICANCE}")
 
 
 def _decide(tested: DataFrame, keys: Sequence[str], p_value: str, stationary_if: str) -> DataFrame:
-    decision = f"IF({stationary_if}, 'Stationary', 'Non-Stationary')"
-    return with_columns(with_columns(tested, p_value=p_value), decision=decision).select(*keys, *RESULT_COLUMNS)
+    decision = f"IF({stationary_if}, 'Stationary', 'Non-Stationary') AS decision"
+    weighed = with_columns(tested, p_value=p_value)
+    return weighed.selectExpr(*keys, "n_obs", "lags", "statistic", "p_value", decision)
 
 
 def _kpss_statistic(residuals: str, lags: str) -> str:
@@ -148,4 +183,5 @@ def _kpss_p_value() -> str:
         f"WHEN statistic < {x1}D THEN {p0}D + (statistic - {x0}D) * {(p1 - p0) / (x1 - x0)!r}D"
         for (x0, p0), (x1, p1) in pairwise(points)
     )
-    return f"CASE WHEN statistic < {points[0][0]}D THEN {points[0][1]}D {segments} ELSE {points[-1][1]}D END"
+    (lowest, largest), (_, smallest) = points[0], points[-1]
+    return f"CASE WHEN statistic < {lowest}D THEN {largest}D {segments} ELSE {smallest}D END"

@@ -22,7 +22,9 @@ def rollup(deliveries: DataFrame, strike_days: DataFrame) -> DataFrame:
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each dated delivery once, with its ``week_start``. Resent rows are exact copies."""
     dated = deliveries.where("delivery_date IS NOT NULL")
-    once = dated.select("delivery_id", "company", "producer_id", "delivery_date", "litres").distinct()
+    once = dated.select(
+        "delivery_id", "company", "producer_id", "delivery_date", "litres"
+    ).distinct()
     return with_columns(once, week_start=monday_of("delivery_date"))
 
 
@@ -36,7 +38,9 @@ def weekly_totals(distinct: DataFrame, strike_days: DataFrame) -> DataFrame:
             producers="count(DISTINCT producer_id)",
         )
     )
-    strike_weeks = strike_days.select(named(week_start=monday_of("strike_date"), strike="1")).distinct()
+    strike_weeks = strike_days.select(
+        named(week_start=monday_of("strike_date"), strike="1")
+    ).distinct()
     # The calendar bounds this side to 53 rows a year, however often dates are repeated.
     return weeks.join(F.broadcast(strike_weeks), "week_start", "left").fillna(0, ["strike"])
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from milkshed.functions.dates import iso_date
-from milkshed.functions.sql import first_label, named, with_columns, with_steps
+from milkshed.functions.sql import first_label, with_columns, with_steps
 from milkshed.operators.skew import fill_cores
 from milkshed.sources.text_exports import BYTE_ORDER_MARK
 
@@ -27,29 +27,35 @@ def parse(files: DataFrame) -> DataFrame:
     Spark's CSV reader cannot number lines or tell a wrong field count from a wrong value.
     """
     text = f"IF(startswith(content, '{BYTE_ORDER_MARK}'), substring(content, 2), content)"
-    lines = fill_cores(files, ["file_id"]).selectExpr(
-        "file_id",
-        f"""{first_label({split: f"startswith(file_name, '{split}')" for split in SPLITS})} AS split""",
-        rf"posexplode(split({text}, r'\r?\n')) AS (lines_before, line)",
+    split = first_label({name: f"startswith(file_name, '{name}')" for name in SPLITS})
+    named_files = with_columns(fill_cores(files, ["file_id"]), split=split)
+    lines = named_files.selectExpr(
+        "file_id", "split", rf"posexplode(split({text}, r'\r?\n')) AS (lines_before, line)"
     )
     data = lines.where(f"line NOT IN ('', '{';'.join(HEADINGS.values())}')")
 
     raw = {column: f"get(fields, {at})" for at, column in enumerate(HEADINGS)}
-    typed = with_columns(
-        with_steps(data, fields="split(line, ';')"),
-        **{column: iso_date(raw[column]) for column in ("week_start", "first_date", "last_date")},
-        **{column: _count(raw[column]) for column in ("total_litres", "producers")},
-        company=f"IF({raw['company']} IN {MISSING}, NULL, {raw['company']})",
-        strike=f"CASE {raw['strike']} WHEN '0' THEN 0 WHEN '1' THEN 1 END",
-    )
-    unreadable = (f"({column} IS NULL AND {field} NOT IN {MISSING})" for column, field in raw.items())
+    typed = {
+        "week_start": iso_date(raw["week_start"]),
+        "company": f"IF({raw['company']} IN {MISSING}, NULL, {raw['company']})",
+        "total_litres": _count(raw["total_litres"]),
+        "first_date": iso_date(raw["first_date"]),
+        "last_date": iso_date(raw["last_date"]),
+        "producers": _count(raw["producers"]),
+        "strike": f"CASE {raw['strike']} WHEN '0' THEN 0 WHEN '1' THEN 1 END",
+    }
+    week = f"struct({', '.join(f'{value} AS {column}' for column, value in typed.items())})"
+    parsed = with_steps(data, fields="split(line, ';')", week=week)
+
+    faults = [f"(week.{column} IS NULL AND {raw[column]} NOT IN {MISSING})" for column in HEADINGS]
     problems = {
         "bad_shape": f"size(fields) != {len(HEADINGS)}",
-        "bad_value": " OR ".join(["week_start IS NULL", "company IS NULL", *unreadable]),
+        "bad_value": " OR ".join(["week.week_start IS NULL", "week.company IS NULL", *faults]),
     }
-    values = named(**{column: f"IF(status = 'ok', {column}, NULL)" for column in HEADINGS})
-    return with_columns(typed, status=first_label(problems, "ok"), line_no="lines_before + 1").select(
-        "file_id", "line_no", "split", "status", *values, "line"
+    judged = with_steps(parsed, status=first_label(problems, "ok"))
+    values = (f"IF(status = 'ok', week.{column}, NULL) AS {column}" for column in HEADINGS)
+    return judged.selectExpr(
+        "file_id", "lines_before + 1 AS line_no", "split", "status", *values, "line"
     )
 
 

@@ -12,22 +12,29 @@ from milkshed.functions.sql import named, over, with_columns, with_steps
 
 SHORTEST_TRAINING = 52
 YEARS = "(datediff(week_start, last_week) / 365.25D)"
-REGRESSORS = ("1D", YEARS, f"sin(2 * pi() * {YEARS})", f"cos(2 * pi() * {YEARS})", "double(strike)")
+REGRESSORS = {
+    "constant": "1D",
+    "years": YEARS,
+    "sine": f"sin(2 * pi() * {YEARS})",
+    "cosine": f"cos(2 * pi() * {YEARS})",
+    "struck": "double(strike)",
+}
 # Keeps the system solvable, and the strike effect at zero for a company that saw no strike.
 RIDGE = 1e-6
 # The weight of an error in the level shift falls by this factor per week.
 RECENCY = 0.7
 # Predictions stay within this factor of the litres seen in training.
-REACH = 10.0
+REACH = 10
 
 
 def forecast(lines: DataFrame) -> DataFrame:
     """A prediction for each validation week of companies with a year of training weeks."""
     weeks = _latest_lines(lines)
     models = _fit(weeks.where("split = 'training'"))
-    fitted = f"exp(shift + {_dot('weights', f'''array({', '.join(REGRESSORS)})''')})"
-    bounded = f"least(greatest({fitted}, lowest / {REACH}D), highest * {REACH}D)"
-    return weeks.where("split = 'validation'").join(models, "company").selectExpr(
+    paired = weeks.where("split = 'validation'").join(models, "company")
+    terms = " + ".join(f"weights[{at}] * {x}" for at, x in enumerate(REGRESSORS.values()))
+    bounded = f"least(greatest(exp(shift + {terms}), lowest / {REACH}), highest * {REACH})"
+    return paired.selectExpr(
         "company",
         "week_start",
         "strike",
@@ -45,34 +52,31 @@ def _latest_lines(lines: DataFrame) -> DataFrame:
 
 def _fit(training: DataFrame) -> DataFrame:
     """Weeks without positive litres have no logarithm and take no part in the regression."""
-    dated = with_columns(training, last_week=f"max(week_start) {over(['company'])}")
-    columns = {f"x{at}": f"IF(total_litres > 0, {formula}, NULL)" for at, formula in enumerate(REGRESSORS)}
     rows = with_columns(
-        dated,
-        **columns,
+        with_columns(training, last_week=f"max(week_start) {over(['company'])}"),
+        **{name: f"IF(total_litres > 0, {x}, NULL)" for name, x in REGRESSORS.items()},
         y="ln(total_litres)",
         recency=f"pow({RECENCY}, datediff(last_week, week_start) / 7)",
     )
-    equations = ", ".join(
-        f"array({', '.join(f'sum({a} * {b}) + {RIDGE * (a == b)}D' for b in (*columns, 'y'))})" for a in columns
-    )
-    sums = rows.groupBy("company", "last_week").agg(
-        *named(
-            weeks="count(*)",
-            mean_litres="avg(total_litres)",
-            lowest="exp(min(y))",
-            highest="exp(max(y))",
-            equations=f"array({equations})",
-            recent_x=f"array({', '.join(f'sum(recency * {x})' for x in columns)})",
-            recent_y="sum(recency * y)",
-        )
+    sums = named(
+        weeks="count(*)",
+        mean_litres="avg(total_litres)",
+        lowest="exp(min(y))",
+        highest="exp(max(y))",
+        equations=f"array({', '.join(map(_normal_equation, REGRESSORS))})",
+        recent_x=f"array({', '.join(f'sum(recency * {x})' for x in REGRESSORS)})",
+        recent_y="sum(recency * y)",
     )
+    recent_fit = arrays.total("zip_with(weights, recent_x, (weight, x) -> weight * x)")
     return with_steps(
-        sums.where(f"weeks >= {SHORTEST_TRAINING}"),
+        rows.groupBy("company", "last_week").agg(*sums).where(f"weeks >= {SHORTEST_TRAINING}"),
         weights=arrays.solve_linear("equations"),
-        shift=f"coalesce(try_divide(recent_y - {_dot('weights', 'recent_x')}, recent_x[0]), 0)",
+        shift=f"coalesce(try_divide(recent_y - {recent_fit}, recent_x[0]), 0)",
     )
 
 
-def _dot(left: str, right: str) -> str:
-    return arrays.total(f"zip_with({left}, {right}, (a, b) -> a * b)")
+def _normal_equation(regressor: str) -> str:
+    """One row of [X'X + ridge | X'y], as an aggregate."""
+    sums = {other: f"sum({regressor} * {other})" for other in (*REGRESSORS, "y")}
+    sums[regressor] += f" + {RIDGE}"
+    return f"array({', '.join(sums.values())})"

@@ -36,7 +36,11 @@ def run_monthly_cycle(
     summary = _per_market(fact.read(), last_period="max(period)")
     for figures in (
         _per_market(fact.read_change(label), rows_appended="count(*)"),
-        _per_market(forecasts.read_change(label), forecast_rows="count(*)", forecast_total="sum(forecast_volume)"),
+        _per_market(
+            forecasts.read_change(label),
+            forecast_rows="count(*)",
+            forecast_total="sum(forecast_volume)",
+        ),
         _per_market(errors, error_rows="count(*)"),
     ):
         summary = summary.join(figures, "market_id", "left")

@@ -4,15 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from milkshed.functions.sql import with_steps
 from milkshed.operators import accuracy, boosted_trend, features
 from milkshed.operators.boosted_trend import MODELLABLE, Specification
-from milkshed.operators.packed import GAP, HAS_NULL, LAST_PERIOD, pack, skipped, split_after, unpack, usable
+from milkshed.operators.packed import GAP, HAS_NULL, pack, skipped, split_after, unpack, usable
 from milkshed.operators.series import MARKET, monthly_volume
 from milkshed.operators.skew import spread
 from milkshed.operators.splits import holdout_split
 from milkshed.plans.model_store import ModelStore
-from milkshed.plans.together import run_together
+from milkshed.plans.together import run_together, write_together
 from milkshed.sources.scratch import materialize
 from milkshed.sources.warehouse import Warehouse
 
@@ -28,8 +27,8 @@ def develop_model(
     outputs = warehouse.outputs(f"develop_{features.check_target(target)}")
     markets = materialize(pack(monthly_volume(fact, MARKET, cutoff), MARKET))
     eligible = usable(markets, MODELLABLE)
-    series = boosted_trend.with_specifications(features.for_targets(eligible, [target]), {target: specification})
-    to_fit = spread(series, MARKET)
+    series = features.for_targets(eligible, [target])
+    to_fit = spread(boosted_trend.with_specifications(series, {target: specification}), MARKET)
 
     def evaluate() -> DataFrame:
         holdout = outputs.write("holdout", boosted_trend.holdout(to_fit, MARKET))
@@ -37,10 +36,13 @@ def develop_model(
         return holdout
 
     def describe() -> None:
-        outputs.write("skipped_markets", skipped(markets, MARKET, MODELLABLE))
-        outputs.write("split_plan", unpack(series, MARKET).withColumn("split", holdout_split(MARKET)))
         correlations = features.feature_correlations(eligible, MARKET, [target])
-        outputs.write("correlated_features", correlations.where("selected").drop("selected"))
+        tables = {
+            "skipped_markets": skipped(markets, MARKET, MODELLABLE),
+            "split_plan": unpack(series, MARKET).withColumn("split", holdout_split(MARKET)),
+            "correlated_features": correlations.where("selected").drop("selected"),
+        }
+        write_together(outputs, tables)
 
     def refit_and_save() -> None:
         ModelStore(warehouse).save(target, boosted_trend.fit(to_fit), specification)
@@ -52,19 +54,10 @@ def compare_saved_with_refit(warehouse: Warehouse, fact: DataFrame, saved_until:
     """Save both targets as of a date, load them, and forecast with and without retraining."""
     store, model_key = ModelStore(warehouse), [*MARKET, "target"]
     markets = materialize(usable(pack(monthly_volume(fact, MARKET), MARKET), GAP | HAS_NULL))
-    series = features.for_targets(markets)
-    early = usable(split_after(series, saved_until), MODELLABLE)
-    models = materialize(boosted_trend.fit(spread(early, model_key)))
+    early = spread(usable(split_after(markets, saved_until), MODELLABLE), MARKET)
     for target in features.TARGETS:
+        models = boosted_trend.fit(features.for_targets(early, [target]))
         store.save(target, models, Specification())
 
-    loaded = spread(store.load(*features.TARGETS).join(series, model_key), model_key)
-    stale = with_steps(loaded, future=features.months_after(LAST_PERIOD), saved=boosted_trend.predictions("future"))
-    refitted = boosted_trend.fit(
-        stale.selectExpr(*model_key, "spec", "periods", "y", "future", "saved", "train_end AS saved_end")
-    )
-    months = f"arrays_zip(future, saved, {boosted_trend.predictions('future')})"
-    compared = refitted.selectExpr(
-        *model_key, "saved_end", "train_end AS refit_end", f"inline({months}) AS (period, saved_forecast, refit_forecast)"
-    )
-    return compared.select(*model_key, "period", "saved_end", "refit_end", "saved_forecast", "refit_forecast")
+    loaded = store.load(*features.TARGETS).join(features.for_targets(markets), model_key)
+    return boosted_trend.before_and_after_refit(spread(loaded, model_key), model_key)

@@ -9,10 +9,13 @@ from milkshed.operators import editions, report_files, sheet_audits, sheets
 from milkshed.plans.together import run_together
 from milkshed.sources.outputs import Outputs
 from milkshed.sources.scratch import materialize
-from milkshed.sources.stored_table import Layout, StoredTable
+from milkshed.sources.stored_table import Layout, StoredTable, by_month
 from milkshed.sources.warehouse import FACT, Warehouse
 
-EDITION_ROWS = Layout(f"office_id bigint, snapshot_date date, {FACT.schema}", FACT.partition)
+# An edition lies wholly in one partition, so storing it never rewrites older months' editions.
+EDITION_ROWS = Layout(
+    f"office_id bigint, snapshot_date date, {FACT.schema}", by_month("snapshot_date")
+)
 
 
 def high_water_mark(fact: StoredTable) -> date | None:
@@ -73,7 +76,9 @@ def ingest_reports(
     return appended
 
 
-def preview_load(cells: DataFrame, lookup: DataFrame, fact: DataFrame, snapshot_date: date) -> DataFrame:
+def preview_load(
+    cells: DataFrame, lookup: DataFrame, fact: DataFrame, snapshot_date: date
+) -> DataFrame:
     """What loading one date's cells would append and ignore. Nothing stored changes."""
     rows = sheets.sheet_rows(cells.where(F.col("snapshot_date") == snapshot_date))
     offered = sheets.fact_rows(sheets.report_cells(rows), lookup)
@@ -83,7 +88,8 @@ def preview_load(cells: DataFrame, lookup: DataFrame, fact: DataFrame, snapshot_
 def store_edition_history(warehouse: Warehouse, cells: DataFrame, lookup: DataFrame) -> DataFrame:
     """Keep what every edition said; an edition that is offered again replaces its own rows."""
     history = warehouse.table("edition_history", EDITION_ROWS)
-    history.upsert(_edition_rows(cells, lookup, warehouse.outputs("edition_history")), sheets.EDITION)
+    rows = _edition_rows(cells, lookup, warehouse.outputs("edition_history"))
+    history.upsert(rows, sheets.EDITION)
     return history.read()
 
 
@@ -101,7 +107,7 @@ def replay_editions(warehouse: Warehouse, cells: DataFrame, lookup: DataFrame) -
 
 
 def merge_revisions(warehouse: Warehouse, cells: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Upsert the newest figure of every area and month, and return the fact with each ``action``."""
+    """Upsert each area's newest figures, and return the whole fact with each row's ``action``."""
     rows = _edition_rows(cells, lookup, warehouse.outputs("merge"))
     fact = warehouse.fact
     before = fact.read()

@@ -21,7 +21,9 @@ def delete_vintage(warehouse: Warehouse, vintage: str) -> DataFrame:
 
 def find_run(warehouse: Warehouse, vintage: str, run_ts: datetime) -> DataFrame:
     """The rows that ``delete_run`` would remove."""
-    return warehouse.forecasts.read([vintage_partition(vintage)]).where(runs.is_run(vintage, run_ts))
+    return warehouse.forecasts.read([vintage_partition(vintage)]).where(
+        runs.is_run(vintage, run_ts)
+    )
 
 
 def delete_run(warehouse: Warehouse, vintage: str, run_ts: datetime) -> DataFrame:

@@ -20,7 +20,9 @@ class ModelStore:
     def initialise(self) -> None:
         """Save the default specification for every target that has none yet."""
         saved = self._table.state().notes
-        self._table.annotate({name: Specification().to_json() for name in TARGETS if name not in saved})
+        self._table.annotate(
+            {name: Specification().to_json() for name in TARGETS if name not in saved}
+        )
 
     def save(self, target: str, models: DataFrame, specification: Specification) -> None:
         """Replace one target's models and specification in one commit; others stay."""
@@ -33,5 +35,7 @@ class ModelStore:
     def specification(self, target: str) -> Specification:
         saved = self._table.state().notes
         if check_target(target) not in saved:
-            raise LookupError(f"nothing is saved for target {target}; initialise or develop it first")
+            raise LookupError(
+                f"nothing is saved for target {target}; initialise or develop it first"
+            )
         return Specification.from_json(saved[target])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,24 +55,29 @@ def backfill_vintages(warehouse: Warehouse, fact: DataFrame, cutoffs: Sequence[d
             outputs = warehouse.outputs("backfill") / str(cutoff)
             _append_run(warehouse, known, vintage_name(cutoff), outputs, None, label)
     published = reduce(DataFrame.unionByName, map(table.read_change, labels.values()))
-    return accuracy.with_actuals(published, unpack(markets, MARKET), runs.with_horizons, "left").select(
+    actuals = unpack(markets, MARKET)
+    return accuracy.with_actuals(published, actuals, runs.with_horizons, "left").select(
         *MARKET, "vintage", "horizon", "period", "forecast_volume", "forecast_daily", "actual"
     )
 
 
-def forecast_and_export(warehouse: Warehouse, fact: DataFrame, run_date: date | None = None) -> DataFrame:
+def forecast_and_export(
+    warehouse: Warehouse, fact: DataFrame, run_date: date | None = None
+) -> DataFrame:
     """Export the monthly forecast under the run's date, and return it stacked on the actuals."""
     outputs = warehouse.outputs("forecast")
     markets = materialize(pack(monthly_volume(fact, MARKET), MARKET))
     ahead = boosted_trend.forecast(_refit(warehouse, markets, [features.MONTHLY]), MARKET)
-    predictions, _ = run_together(
+    predicted = _stacked(ahead, "prediction", actual="double(NULL)", prediction="forecast")
+    predicted, _ = run_together(
         warehouse.spark,
-        lambda: materialize(_stacked(ahead, "prediction", actual="double(NULL)", prediction="forecast")),
-        lambda: outputs.write("skipped_markets", skipped(markets, MARKET, MODELLABLE)),
+        partial(materialize, predicted),
+        partial(outputs.write, "skipped_markets", skipped(markets, MARKET, MODELLABLE)),
     )
-    export_text(predictions, outputs, f"predictions_{run_date or _now().date()}", null_text="NA")
+    export_text(predicted, outputs, f"predictions_{run_date or _now().date()}", null_text="NA")
     history = unpack(usable(markets, MODELLABLE), MARKET)
-    return _stacked(history, "actual", actual="volume", prediction="double(NULL)").unionByName(predictions)
+    actuals = _stacked(history, "actual", actual="volume", prediction="double(NULL)")
+    return actuals.unionByName(predicted)
 
 
 def forecast_areas(warehouse: Warehouse, fact: DataFrame, cutoff: date | None = None) -> DataFrame:
@@ -81,9 +86,13 @@ def forecast_areas(warehouse: Warehouse, fact: DataFrame, cutoff: date | None =
     areas = materialize(pack(monthly_volume(fact, AREA, cutoff), AREA))
     outputs.write("skipped_areas", skipped(areas, AREA, MODELLABLE))
     models = boosted_trend.fit(spread(usable(areas, MODELLABLE), AREA))
-    ahead = boosted_trend.forecast(models, AREA).selectExpr(*AREA, "period", "forecast AS forecast_volume")
+    ahead = boosted_trend.forecast(models, AREA)
     return with_group_totals(
-        ahead, [*MARKET, "period"], ["area_code"], market_forecast="sum(forecast_volume)", areas="count(*)"
+        ahead.selectExpr(*AREA, "period", "forecast AS forecast_volume"),
+        [*MARKET, "period"],
+        ["area_code"],
+        market_forecast="sum(forecast_volume)",
+        areas="count(*)",
     )
 
 
@@ -96,7 +105,8 @@ def _append_run(
     label: str | None,
 ) -> DataFrame:
     def append() -> DataFrame:
-        run = boosted_trend.forecast_both_targets(_refit(warehouse, markets, features.TARGETS), MARKET)
+        models = _refit(warehouse, markets, features.TARGETS)
+        run = boosted_trend.forecast_both_targets(models, MARKET)
         stamp = {"vintage": F.lit(vintage), "run_ts": runs.run_time(run_ts or _now())}
         return warehouse.forecasts.append(run.withColumns(stamp), label)
 
@@ -109,12 +119,15 @@ def _append_run(
 def _refit(warehouse: Warehouse, markets: DataFrame, targets: Sequence[str]) -> DataFrame:
     store = ModelStore(warehouse)
     series = features.for_targets(usable(markets, MODELLABLE), targets)
-    specified = boosted_trend.with_specifications(series, {name: store.specification(name) for name in targets})
+    saved = {target: store.specification(target) for target in targets}
+    specified = boosted_trend.with_specifications(series, saved)
     return boosted_trend.fit(spread(specified, [*MARKET, "target"]))
 
 
 def _stacked(months: DataFrame, kind: str, actual: str, prediction: str) -> DataFrame:
-    return months.selectExpr(*MARKET, "period", f"'{kind}' AS kind", f"{actual} AS actual", f"{prediction} AS prediction")
+    return months.selectExpr(
+        *MARKET, "period", f"'{kind}' AS kind", f"{actual} AS actual", f"{prediction} AS prediction"
+    )
 
 
 def _now() -> datetime:

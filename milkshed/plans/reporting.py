@@ -23,12 +23,20 @@ def write_report_tables(
 
 
 def export_report_files(
-    warehouse: Warehouse, fact: DataFrame, forecasts: DataFrame, cutoff: date, byte_order_mark: bool = False
+    warehouse: Warehouse,
+    fact: DataFrame,
+    forecasts: DataFrame,
+    cutoff: date,
+    byte_order_mark: bool = False,
 ) -> DataFrame:
     """Export the combined and error tables as text, and return both as read back from it."""
-    outputs, tables = warehouse.outputs("report_exports"), _combined_and_errors(fact, forecasts, cutoff)
+    outputs, tables = warehouse.outputs("report_exports"), _combined_and_errors(
+        fact, forecasts, cutoff
+    )
     export = partial(export_text, outputs=outputs, byte_order_mark=byte_order_mark)
-    run_together(warehouse.spark, *(partial(export, table, name=name) for name, table in tables.items()))
+    run_together(
+        warehouse.spark, *(partial(export, table, name=name) for name, table in tables.items())
+    )
     combined, errors = (
         read_export(outputs, name, table.schema).selectExpr(f"'{name}' AS report", "*")
         for name, table in tables.items()
@@ -36,7 +44,9 @@ def export_report_files(
     return errors.unionByName(combined, allowMissingColumns=True)
 
 
-def _combined_and_errors(fact: DataFrame, forecasts: DataFrame, cutoff: date) -> dict[str, DataFrame]:
+def _combined_and_errors(
+    fact: DataFrame, forecasts: DataFrame, cutoff: date
+) -> dict[str, DataFrame]:
     actuals = materialize(priced_series(fact, MARKET, cutoff))
     return {
         "combined": reports.combined_series(actuals, forecasts, MARKET),

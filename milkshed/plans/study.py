@@ -4,9 +4,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from milkshed.operators import arima, correlograms, model_summaries, residuals, smoothing, stationarity
+from milkshed.operators import (
+    arima,
+    correlograms,
+    model_summaries,
+    residuals,
+    smoothing,
+    stationarity,
+)
 from milkshed.operators.decomposition import decompose
-from milkshed.operators.packed import GAP_WITH_TEST, NO_TEST_MONTH, pack, skipped, split_after, unpack, usable
+from milkshed.operators.packed import (
+    GAP_WITH_TEST,
+    NO_TEST_MONTH,
+    pack,
+    skipped,
+    split_after,
+    unpack,
+    usable,
+)
 from milkshed.operators.series import MARKET, monthly_volume
 from milkshed.operators.skew import spread
 from milkshed.plans.together import run_together, write_together
@@ -64,11 +79,11 @@ def run_study(warehouse: Warehouse, fact: DataFrame, train_end: date, test_end:
         write_together(outputs, tables)
 
     def search_smoothing() -> DataFrame:
-        candidates = materialize(smoothing.grid_search(split, MARKET))
+        candidates = materialize(smoothing.grid_search(split, MARKET, with_fits=True))
         winners = smoothing.winners(candidates, MARKET)
         tables = {
             "smoothing_scoreboard": smoothing.scoreboard(candidates, MARKET),
-            "smoothing_forecasts": smoothing.fit_and_forecast(split, winners, MARKET),
+            "smoothing_forecasts": smoothing.fit_and_forecast(winners, MARKET),
         }
         write_together(outputs, tables)
         return winners

@@ -20,24 +20,35 @@ def load_weekly_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     lines = materialize(weekly_files.parse(files))
     tables = {
         "weeks": lines.where("status = 'ok'").drop("status", "line"),
-        "quarantined_lines": lines.where("status != 'ok'").select("file_id", "line_no", "status", "line"),
+        "quarantined_lines": lines.where("status != 'ok'").select(
+            "file_id", "line_no", "status", "line"
+        ),
     }
     write_together(warehouse.outputs("weekly_load"), tables)
     return lines.drop("line")
 
 
 def export_weekly_split(
-    warehouse: Warehouse, deliveries: DataFrame, strike_days: DataFrame, validation_weeks: int = VALIDATION_WEEKS
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    strike_days: DataFrame,
+    validation_weeks: int = VALIDATION_WEEKS,
 ) -> DataFrame:
     """Export the last weeks for validation and the rest for training; returns both, read back."""
     outputs = warehouse.outputs("weekly_exports")
     weeks = materialize(weekly.rollup(deliveries, strike_days))
     latest = weeks.agg(F.max("week_start")).first()[0]
-    is_training = F.col("week_start") <= F.lit(latest and latest - timedelta(weeks=validation_weeks))
+    is_training = F.col("week_start") <= F.lit(
+        latest and latest - timedelta(weeks=validation_weeks)
+    )
     parts = dict(zip(weekly_files.SPLITS, (weeks.where(is_training), weeks.where(~is_training))))
     exports = (
-        partial(export_text, part.withColumnsRenamed(weekly_files.HEADINGS), outputs, name) for name, part in parts.items()
+        partial(export_text, part.withColumnsRenamed(weekly_files.HEADINGS), outputs, name)
+        for name, part in parts.items()
     )
     run_together(warehouse.spark, *exports)
-    read_back = (read_export(outputs, name, weeks.schema).selectExpr(f"'{name}' AS split", "*") for name in parts)
+    read_back = (
+        read_export(outputs, name, weeks.schema).selectExpr(f"'{name}' AS split", "*")
+        for name in parts
+    )
     return reduce(DataFrame.unionByName, read_back)

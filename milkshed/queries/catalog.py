@@ -20,7 +20,18 @@ from milkshed.queries import (
     workbooks,
 )
 
-MODULES = (workbooks, editions, series, diagnostics, production, model_search, saved_models, reports, maintenance, weekly)
+MODULES = (
+    workbooks,
+    editions,
+    series,
+    diagnostics,
+    production,
+    model_search,
+    saved_models,
+    reports,
+    maintenance,
+    weekly,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -29,12 +40,14 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         name: member
         for module in MODULES
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
     }
 
 
 def all_statements() -> dict[str, str]:
-    """The DuckDB statement of each query that has one: its name in capitals, in ``<module>_sql``."""
+    """Each query's DuckDB statement, if ``<module>_sql`` has one under its name in capitals."""
     statements = {}
     for name, query in all_queries().items():
         neighbour = f"{query.__module__}_sql"

@@ -18,7 +18,9 @@ def decompose_additive(spark: SparkSession, data_dir: str, last: date = TEST_END
     return decompose(months, MARKET)
 
 
-def decompose_multiplicative(spark: SparkSession, data_dir: str, last: date = TEST_END) -> DataFrame:
+def decompose_multiplicative(
+    spark: SparkSession, data_dir: str, last: date = TEST_END
+) -> DataFrame:
     """Trend, seasonal factors and remainder that multiply to each positive series."""
     months = monthly_volume(read_fact(spark, data_dir), MARKET, last, skip_missing=True)
     return decompose(months, MARKET, multiplicative=True)
@@ -49,7 +51,9 @@ def autocorrelation(spark: SparkSession, data_dir: str, last: date = TRAIN_END)
     return correlograms.autocorrelations(study_series(read_fact(spark, data_dir), last), MARKET)
 
 
-def partial_autocorrelation(spark: SparkSession, data_dir: str, last: date = TRAIN_END) -> DataFrame:
+def partial_autocorrelation(
+    spark: SparkSession, data_dir: str, last: date = TRAIN_END
+) -> DataFrame:
     """36 partial autocorrelations with significance bands, for levels and monthly changes."""
     series = study_series(read_fact(spark, data_dir), last)
     return correlograms.partial_autocorrelations(series, MARKET)

@@ -32,7 +32,8 @@ WITH steps AS (
     SELECT *, y - lag(y) OVER (PARTITION BY market_id ORDER BY t) AS step
     FROM ({gapless("2022-12-31")}) WHERE n >= 36),
 errors AS (
-    SELECT market_id, t, n, y - regr_intercept(y, t) OVER whole - regr_slope(y, t) OVER whole * t AS e
+    SELECT market_id, t, n,
+        y - regr_intercept(y, t) OVER whole - regr_slope(y, t) OVER whole * t AS e
     FROM steps WINDOW whole AS (PARTITION BY market_id)
     QUALIFY min(step) OVER whole < max(step) OVER whole),
 covariances AS (
@@ -92,7 +93,8 @@ orders AS (
         list_append([phi[j] - newest * phi[lag + 1 - j] FOR j IN range(1, lag + 1)], newest)
     FROM (
         SELECT *,
-            (r[lag + 1] - coalesce(list_sum([phi[j] * r[lag + 1 - j] FOR j IN range(1, lag + 1)]), 0))
+            (r[lag + 1]
+                - coalesce(list_sum([phi[j] * r[lag + 1 - j] FOR j IN range(1, lag + 1)]), 0))
             / (1 - coalesce(list_sum([phi[j] * r[j] FOR j IN range(1, lag + 1)]), 0)) AS newest
         FROM orders WHERE lag < 36))
 SELECT market_id, form, lag, n, pacf, sign(lag) * 1.96 / sqrt(n) AS band FROM orders"""

@@ -32,7 +32,9 @@ def sheet_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.store_edition_history(empty_warehouse(spark), cells, lookup)
 
 
-def load_batch_totals(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
+def load_batch_totals(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """A preview of a load: per market and month what is new, ignored or without a price."""
     cells, lookup = read_cells(spark, data_dir), read_lookup(spark, data_dir)
     return ingest.preview_load(cells, lookup, read_fact(spark, data_dir), snapshot_date)
@@ -47,13 +49,17 @@ def replay_editions_with_restart(spark: SparkSession, data_dir: str) -> DataFram
 def upsert_revised_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after merging in the newest reported figures, with what happened to each row."""
     warehouse = warehouse_with(spark, data_dir, "monthly_intake")
-    return ingest.merge_revisions(warehouse, read_cells(spark, data_dir), read_lookup(spark, data_dir))
+    return ingest.merge_revisions(
+        warehouse, read_cells(spark, data_dir), read_lookup(spark, data_dir)
+    )
 
 
 def late_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late and revised volumes that an append-only load would ignore."""
     fact = read_fact(spark, data_dir)
-    return sheet_audits.ignored_figures(_volume_rows(spark, data_dir), fact, editions.latest_period(fact))
+    return sheet_audits.ignored_figures(
+        _volume_rows(spark, data_dir), fact, editions.latest_period(fact)
+    )
 
 
 def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

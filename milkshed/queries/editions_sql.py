@@ -21,7 +21,8 @@ area_rows AS (
     FROM volume_sheet r JOIN volume_sheet a USING (office_id, snapshot_date, row_no)
     WHERE row_no > 4 AND r.col_no = 2 AND r.number IN (1, 2) AND a.col_no = 3),
 volumes AS (
-    SELECT office_id, snapshot_date, market_id, region, period, number AS volume, area_name, area_code
+    SELECT office_id, snapshot_date, market_id, region, period, number AS volume,
+        area_name, area_code
     FROM area_rows JOIN month_columns USING (office_id, snapshot_date)
         LEFT JOIN volume_sheet USING (office_id, snapshot_date, row_no, col_no)
         JOIN area_lookup USING (office_id, volume_alias)
@@ -62,12 +63,14 @@ REPLAY_EDITIONS_WITH_RESTART = f"""{SHEETS},
 reached AS (SELECT DISTINCT office_id, snapshot_date, period FROM facts)
 SELECT * FROM facts f WHERE NOT EXISTS (
     SELECT 1 FROM reached r
-    WHERE r.office_id = f.office_id AND r.snapshot_date < f.snapshot_date AND r.period >= f.period)"""
+    WHERE r.office_id = f.office_id AND r.snapshot_date < f.snapshot_date
+        AND r.period >= f.period)"""
 
 UPSERT_REVISED_MONTHS = f"""{SHEETS},
 incoming AS (
     SELECT DISTINCT * EXCLUDE (office_id, snapshot_date) FROM facts
-    QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY market_id, area_code, region, period))
+    QUALIFY snapshot_date = max(snapshot_date) OVER (
+        PARTITION BY market_id, area_code, region, period))
 SELECT *, 'replaced' AS action
 FROM incoming SEMI JOIN monthly_intake USING (market_id, area_code, region, period)
 UNION ALL SELECT *, 'inserted'
@@ -80,7 +83,8 @@ reported AS (
     SELECT market_id, area_code, region, period, snapshot_date, volume AS reported_volume
     FROM volumes WHERE volume IS NOT NULL AND period <= (SELECT max(period) FROM monthly_intake)
     QUALIFY row_number() OVER (
-        PARTITION BY market_id, area_code, region, period ORDER BY snapshot_date DESC, volume DESC) = 1)
+        PARTITION BY market_id, area_code, region, period
+        ORDER BY snapshot_date DESC, volume DESC) = 1)
 SELECT reported.*, max(volume) AS stored_volume,
     CASE WHEN count(area_name) = 0 THEN 'missing' ELSE 'revised' END AS reason
 FROM reported LEFT JOIN monthly_intake USING (market_id, area_code, region, period)

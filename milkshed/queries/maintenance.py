@@ -17,14 +17,20 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.audit(read_forecasts(spark, data_dir))
 
 
-def run_lookup(spark: SparkSession, data_dir: str, vintage: str = VINTAGE, run_ts: datetime = RUN_TS) -> DataFrame:
+def run_lookup(
+    spark: SparkSession, data_dir: str, vintage: str = VINTAGE, run_ts: datetime = RUN_TS
+) -> DataFrame:
     """The rows of one run, found by name and processing time, to look at before deleting it."""
     return read_forecasts(spark, data_dir).where(runs.is_run(vintage, run_ts))
 
 
-def delete_run(spark: SparkSession, data_dir: str, vintage: str = VINTAGE, run_ts: datetime = RUN_TS) -> DataFrame:
+def delete_run(
+    spark: SparkSession, data_dir: str, vintage: str = VINTAGE, run_ts: datetime = RUN_TS
+) -> DataFrame:
     """Remove one run of a vintage, and return the rows removed."""
-    return maintenance.delete_run(warehouse_with(spark, data_dir, "stored_forecasts"), vintage, run_ts)
+    return maintenance.delete_run(
+        warehouse_with(spark, data_dir, "stored_forecasts"), vintage, run_ts
+    )
 
 
 def delete_vintage(spark: SparkSession, data_dir: str, vintage: str = VINTAGE) -> DataFrame:
@@ -41,7 +47,9 @@ def delete_period_range(
     spark: SparkSession, data_dir: str, first: date = REPAIR_FIRST, last: date = REPAIR_LAST
 ) -> DataFrame:
     """Remove a date range from the fact, and return the row counts per month before and after."""
-    return maintenance.delete_periods(warehouse_with(spark, data_dir, "monthly_intake"), first, last)
+    return maintenance.delete_periods(
+        warehouse_with(spark, data_dir, "monthly_intake"), first, last
+    )
 
 
 def reload_period_range(

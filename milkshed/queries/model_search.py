@@ -29,8 +29,8 @@ def smoothing_best_forecast(
 ) -> DataFrame:
     """Each market's best variant against the actuals: its recent fit and its test forecast."""
     split = _split(spark, data_dir, train_end, test_end)
-    best = smoothing.grid_search(split, MARKET).where("is_best")
-    return between(smoothing.fit_and_forecast(split, best, MARKET), first)
+    best = smoothing.grid_search(split, MARKET, with_fits=True).where("is_best")
+    return between(smoothing.fit_and_forecast(best, MARKET), first)
 
 
 def auto_arima_search(spark: SparkSession, data_dir: str, train_end: date = TRAIN_END) -> DataFrame:

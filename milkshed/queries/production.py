@@ -37,19 +37,31 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.standard_measures(boosted_trend.holdout(series, keys), keys)
 
 
-def develop_monthly_model(spark: SparkSession, data_dir: str, cutoff: date | None = None) -> DataFrame:
+def develop_monthly_model(
+    spark: SparkSession, data_dir: str, cutoff: date | None = None
+) -> DataFrame:
     """Develop and save the model of monthly litres; returns its holdout predictions."""
-    return develop.develop_model(empty_warehouse(spark), read_fact(spark, data_dir), features.MONTHLY, cutoff)
+    return develop.develop_model(
+        empty_warehouse(spark), read_fact(spark, data_dir), features.MONTHLY, cutoff
+    )
 
 
-def develop_daily_model(spark: SparkSession, data_dir: str, cutoff: date | None = TEST_END) -> DataFrame:
+def develop_daily_model(
+    spark: SparkSession, data_dir: str, cutoff: date | None = TEST_END
+) -> DataFrame:
     """Develop and save the model of litres per day; returns its holdout predictions."""
-    return develop.develop_model(empty_warehouse(spark), read_fact(spark, data_dir), features.DAILY, cutoff)
+    return develop.develop_model(
+        empty_warehouse(spark), read_fact(spark, data_dir), features.DAILY, cutoff
+    )
 
 
-def saved_model_refit(spark: SparkSession, data_dir: str, saved_until: date = TEST_END) -> DataFrame:
+def saved_model_refit(
+    spark: SparkSession, data_dir: str, saved_until: date = TEST_END
+) -> DataFrame:
     """Forecasts of models saved at an earlier date, beside those after retraining them."""
-    return develop.compare_saved_with_refit(empty_warehouse(spark), read_fact(spark, data_dir), saved_until)
+    return develop.compare_saved_with_refit(
+        empty_warehouse(spark), read_fact(spark, data_dir), saved_until
+    )
 
 
 def publish_vintage(
@@ -60,9 +72,13 @@ def publish_vintage(
     return publish.publish_vintage(warehouse, read_fact(spark, data_dir), cutoff, vintage)
 
 
-def backfill_vintages(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = BACKFILL_CUTOFFS) -> DataFrame:
+def backfill_vintages(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = BACKFILL_CUTOFFS
+) -> DataFrame:
     """A backtest: the vintages of past cut-offs, each blind to later data, beside the actuals."""
-    return publish.backfill_vintages(warehouse_with(spark, data_dir), read_fact(spark, data_dir), cutoffs)
+    return publish.backfill_vintages(
+        warehouse_with(spark, data_dir), read_fact(spark, data_dir), cutoffs
+    )
 
 
 def forecast_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +91,9 @@ def area_forecasts(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_C
     return publish.forecast_areas(empty_warehouse(spark), read_fact(spark, data_dir), cutoff)
 
 
-def national_forecast(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
+def national_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF
+) -> DataFrame:
     """Both targets' 13-month forecast of all markets together, skipping missing volumes."""
     nation = pack(monthly_volume(read_fact(spark, data_dir), [], cutoff, skip_missing=True), [])
     models = boosted_trend.fit(features.for_targets(usable(nation, MODELLABLE)))

@@ -13,24 +13,32 @@ from milkshed.sources.tables import read_fact, read_forecasts, stream_table
 from milkshed.streaming import intake
 
 
-def report_combined_series(spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF) -> DataFrame:
+def report_combined_series(
+    spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF
+) -> DataFrame:
     """Each market's actual months stacked with every stored forecast."""
     actuals = priced_series(read_fact(spark, data_dir), MARKET, cutoff)
     return reports.combined_series(actuals, read_forecasts(spark, data_dir), MARKET)
 
 
-def report_forecast_errors(spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF) -> DataFrame:
+def report_forecast_errors(
+    spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF
+) -> DataFrame:
     """Every stored forecast row with the actual of its month and its errors."""
     actuals = priced_series(read_fact(spark, data_dir), MARKET, cutoff)
     return reports.forecast_errors(actuals, read_forecasts(spark, data_dir), MARKET)
 
 
-def report_vintage_spans(spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF) -> DataFrame:
+def report_vintage_spans(
+    spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF
+) -> DataFrame:
     """The first and last month that the actuals and each forecast name cover."""
     return reports.vintage_spans(report_combined_series(spark, data_dir, cutoff), MARKET)
 
 
-def export_report_files(spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF) -> DataFrame:
+def export_report_files(
+    spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF
+) -> DataFrame:
     """Export the combined and error tables for spreadsheets, and return them as read back."""
     fact, forecasts = read_fact(spark, data_dir), read_forecasts(spark, data_dir)
     return reporting.export_report_files(empty_warehouse(spark), fact, forecasts, cutoff)
@@ -41,22 +49,30 @@ def run_accuracy(spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOF
     return accuracy.by_run(*_forecasts_and_actuals(spark, data_dir, cutoff))
 
 
-def accuracy_by_horizon(spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF) -> DataFrame:
+def accuracy_by_horizon(
+    spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF
+) -> DataFrame:
     """Each market's forecast error and bias by the number of months ahead."""
     return accuracy.by_horizon(*_forecasts_and_actuals(spark, data_dir, cutoff))
 
 
-def error_quantiles_approx(spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF) -> DataFrame:
+def error_quantiles_approx(
+    spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF
+) -> DataFrame:
     """The typical and the bad-case error at each horizon, estimated over all markets and runs."""
     return accuracy.error_quantiles(*_forecasts_and_actuals(spark, data_dir, cutoff))
 
 
-def vintage_leaderboard(spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF) -> DataFrame:
+def vintage_leaderboard(
+    spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF
+) -> DataFrame:
     """Forecast names ranked by error, with their share of months within five percent."""
     return accuracy.leaderboard(*_forecasts_and_actuals(spark, data_dir, cutoff))
 
 
-def target_comparison(spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF) -> DataFrame:
+def target_comparison(
+    spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF
+) -> DataFrame:
     """Per market, whether the monthly or the per-day model has predicted litres better."""
     return accuracy.compare_targets(*_forecasts_and_actuals(spark, data_dir, cutoff))
 
@@ -72,7 +88,10 @@ def forecast_bands(spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUT
 
 
 def forecasts_side_by_side(
-    spark: SparkSession, data_dir: str, first: date = ERROR_CHART_START, cutoff: date = REPORT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    first: date = ERROR_CHART_START,
+    cutoff: date = REPORT_CUTOFF,
 ) -> DataFrame:
     """Each actual beside the forecasts made one, three, six and twelve months ahead."""
     forecasts, actuals = _forecasts_and_actuals(spark, data_dir, cutoff)
@@ -91,5 +110,9 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.scores_table(warehouse).read()
 
 
-def _forecasts_and_actuals(spark: SparkSession, data_dir: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    return read_forecasts(spark, data_dir), monthly_volume(read_fact(spark, data_dir), MARKET, cutoff)
+def _forecasts_and_actuals(
+    spark: SparkSession, data_dir: str, cutoff: date
+) -> tuple[DataFrame, DataFrame]:
+    return read_forecasts(spark, data_dir), monthly_volume(
+        read_fact(spark, data_dir), MARKET, cutoff
+    )

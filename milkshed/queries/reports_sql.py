@@ -29,10 +29,8 @@ UNION ALL BY NAME SELECT 'combined' AS report, * FROM ({REPORT_COMBINED_SERIES})
 PAIRED = f"""
 WITH actuals AS (SELECT market_id, period, volume AS actual FROM ({rollup(STRICT, "2023-07-30")})),
 forecasts AS (
-    SELECT DISTINCT *,
-        1 + date_diff('month', min(period) OVER (PARTITION BY market_id, vintage, run_ts), period)::INT
-            AS horizon
-    FROM stored_forecasts),
+    SELECT DISTINCT *, 1 + date_diff('month', min(period) OVER run, period)::INT AS horizon
+    FROM stored_forecasts WINDOW run AS (PARTITION BY market_id, vintage, run_ts)),
 paired AS (
     SELECT *, forecast_volume / nullif(actual, 0) - 1 AS rel_error
     FROM forecasts LEFT JOIN actuals USING (market_id, period))"""
@@ -42,7 +40,8 @@ targets AS (
     SELECT *, 'Mensual' AS target, actual AS a, forecast_volume AS f FROM paired
     UNION ALL SELECT *, 'Diario', actual / day(last_day(period)), forecast_daily FROM paired),
 known AS (
-    SELECT *, lag(a) OVER (PARTITION BY market_id, vintage, run_ts, target ORDER BY period) AS earlier
+    SELECT *,
+        lag(a) OVER (PARTITION BY market_id, vintage, run_ts, target ORDER BY period) AS earlier
     FROM targets WHERE a IS NOT NULL AND f IS NOT NULL)
 SELECT market_id, vintage, run_ts, target, count(*)::INT AS n, avg(abs(a - f)) AS mae,
     sqrt(avg((a - f) * (a - f))) AS rmse, 100 * avg(abs((a - f) / nullif(a, 0))) AS mape_pct,
@@ -110,7 +109,8 @@ WHERE period >= DATE '2022-05-01' GROUP BY market_id, period, actual"""
 FORECAST_REVISIONS = f"""{PAIRED}
 SELECT market_id, period, row_number() OVER in_order::INT AS revision_no, vintage, run_ts,
     forecast_volume, lag(forecast_volume) OVER in_order AS previous_volume,
-    forecast_volume - previous_volume AS change, change / nullif(abs(previous_volume), 0) AS rel_change
+    forecast_volume - previous_volume AS change,
+    change / nullif(abs(previous_volume), 0) AS rel_change
 FROM forecasts WHERE forecast_volume IS NOT NULL
 WINDOW in_order AS (PARTITION BY market_id, period ORDER BY run_ts, vintage)"""
 

@@ -14,10 +14,14 @@ from milkshed.sources.tables import read_fact, read_table
 MODEL = ("model_id", *MARKET)
 
 
-def smoothing_saved_forecast(spark: SparkSession, data_dir: str, last: date = TRAIN_END) -> DataFrame:
+def smoothing_saved_forecast(
+    spark: SparkSession, data_dir: str, last: date = TRAIN_END
+) -> DataFrame:
     """Twelve months ahead from every saved Holt-Winters model."""
     series = study_series(read_fact(spark, data_dir), last)
-    return smoothing.saved_forecasts(series, read_table(spark, data_dir, "smoothing_models"), MARKET)
+    return smoothing.saved_forecasts(
+        series, read_table(spark, data_dir, "smoothing_models"), MARKET
+    )
 
 
 def smoothing_saved_scores(spark: SparkSession, data_dir: str, last: date = TRAIN_END) -> DataFrame:
@@ -26,12 +30,16 @@ def smoothing_saved_scores(spark: SparkSession, data_dir: str, last: date = TRAI
     return smoothing.saved_scores(split, read_table(spark, data_dir, "smoothing_models"), MARKET)
 
 
-def arima_saved_forecast(spark: SparkSession, data_dir: str, last: date = TRAIN_END, horizon: int = 12) -> DataFrame:
+def arima_saved_forecast(
+    spark: SparkSession, data_dir: str, last: date = TRAIN_END, horizon: int = 12
+) -> DataFrame:
     """The coming months with 95% intervals from every saved ARIMA model."""
     return arima.forecast_rows(arima.replay(_saved_arima(spark, data_dir, last), horizon), MODEL)
 
 
-def arima_residual_quantiles(spark: SparkSession, data_dir: str, last: date = TRAIN_END) -> DataFrame:
+def arima_residual_quantiles(
+    spark: SparkSession, data_dir: str, last: date = TRAIN_END
+) -> DataFrame:
     """Every saved ARIMA model's standardised residuals with their normal quantiles."""
     return residuals.quantile_points(arima.replay(_saved_arima(spark, data_dir, last)), MODEL)
 

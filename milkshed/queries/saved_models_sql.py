@@ -37,7 +37,8 @@ forecasts AS (
         IF(seasonal = 'mul', level * season, level + season) AS forecast
     FROM reaches
     QUALIFY (trend = 'add' AND seasonal = 'add')
-        OR bool_and(coalesce(positive AND isfinite(forecast), false)) OVER (PARTITION BY model_id))"""
+        OR bool_and(coalesce(positive AND isfinite(forecast), false))
+            OVER (PARTITION BY model_id))"""
 
 SMOOTHING_SAVED_FORECAST = f"""{SMOOTHED}
 SELECT model_id, market_id, horizon, period, forecast FROM forecasts"""
@@ -50,7 +51,8 @@ errors AS (
         10 * sqrt(avg(pow((volume - forecast) / nullif(volume, 0), 2))) AS rmspe_x10
     FROM forecasts LEFT JOIN ({rollup(LENIENT)}) USING (market_id, period) GROUP BY ALL)
 SELECT model_id, market_id, n, sse, n * ln(nullif(sse, 0) / n) + 2 * k AS aic,
-    n * ln(nullif(sse, 0) / n) + k * ln(n) AS bic, aic + 2 * (k + 2) * (k + 3) / (n - k - 3) AS aicc,
+    n * ln(nullif(sse, 0) / n) + k * ln(n) AS bic,
+    aic + 2 * (k + 2) * (k + 3) / (n - k - 3) AS aicc,
     rmse, mape_frac, rmspe_x10,
     mape_frac IS NOT NULL AND row_number() OVER (
         PARTITION BY market_id ORDER BY mape_frac NULLS LAST, model_id) = 1 AS is_best

@@ -17,7 +17,9 @@ def monthly_series(spark: SparkSession, data_dir: str, last: date = TEST_END) ->
     return series.priced_series(read_fact(spark, data_dir), MARKET, last)
 
 
-def monthly_series_skip_missing(spark: SparkSession, data_dir: str, last: date = TEST_END) -> DataFrame:
+def monthly_series_skip_missing(
+    spark: SparkSession, data_dir: str, last: date = TEST_END
+) -> DataFrame:
     """Each market's litres without the missing volumes, and its price where nothing is missing."""
     return series.lenient_priced_series(read_fact(spark, data_dir), MARKET, last)
 
@@ -59,9 +61,14 @@ def fraction_split(
     return splits.fraction_split(areas, AREA, test_fraction)
 
 
-def holdout_split_plan(spark: SparkSession, data_dir: str, train_end: date = TRAIN_END) -> DataFrame:
+def holdout_split_plan(
+    spark: SparkSession, data_dir: str, train_end: date = TRAIN_END
+) -> DataFrame:
     """Every market's months labelled by the last-six-months rule and by a fixed date."""
-    labels = {"holdout_split": splits.holdout_split(MARKET), "date_split": splits.date_split(train_end)}
+    labels = {
+        "holdout_split": splits.holdout_split(MARKET),
+        "date_split": splits.date_split(train_end),
+    }
     return series.monthly_volume(read_fact(spark, data_dir), MARKET).withColumns(labels)
 
 

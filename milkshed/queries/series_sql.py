@@ -91,7 +91,8 @@ WITH area_months AS (
         bool_or(volume IS NULL) AS has_null, sum(volume) AS litres
     FROM monthly_intake WHERE period >= DATE '2010-01-01' GROUP BY ALL)
 SELECT market_id, area_code, min(period) AS first_period, max(period) AS last_period,
-    count(*) AS months, date_diff('month', min(period), max(period)) + 1 - count(*) AS missing_months,
+    count(*) AS months,
+    date_diff('month', min(period), max(period)) + 1 - count(*) AS missing_months,
     count(*) FILTER (repeated) AS repeated_months, count(*) FILTER (has_null) AS null_months,
     CASE WHEN missing_months > 0 THEN 'gap' WHEN repeated_months > 0 THEN 'repeated'
          WHEN null_months > 0 THEN 'has_null' WHEN count(*) < 36 THEN 'short'
@@ -112,7 +113,8 @@ absences AS (
     SELECT market_id, period, count(*) AS areas
     FROM due ANTI JOIN monthly_intake USING (market_id, area_code, period) GROUP BY ALL)
 SELECT market_id, period, count(area_code) AS row_count, count(DISTINCT area_code) AS area_count,
-    count(area_code) - count(volume) AS null_volumes, count(area_code) - count(price) AS null_prices,
+    count(area_code) - count(volume) AS null_volumes,
+    count(area_code) - count(price) AS null_prices,
     coalesce(max(areas), 0) AS absent_areas
 FROM calendar LEFT JOIN monthly_intake USING (market_id, period)
     LEFT JOIN absences USING (market_id, period)

@@ -12,19 +12,25 @@ from milkshed.streaming.deliveries import follow_weeks, totals_table
 
 def weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries per company and week: litres, dates, producer count and a strike flag."""
-    return weekly.rollup(read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "strike_days"))
+    return weekly.rollup(
+        read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "strike_days")
+    )
 
 
 def weekly_split_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export those weeks as training and validation text, and return them as read back."""
     deliveries = read_table(spark, data_dir, "deliveries")
-    return export_weekly_split(empty_warehouse(spark), deliveries, read_table(spark, data_dir, "strike_days"))
+    return export_weekly_split(
+        empty_warehouse(spark), deliveries, read_table(spark, data_dir, "strike_days")
+    )
 
 
 def stream_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same weeks, built by streaming the deliveries."""
     warehouse, deliveries = empty_warehouse(spark), stream_table(spark, data_dir, "deliveries")
-    follow_weeks(warehouse, deliveries, read_table(spark, data_dir, "strike_days")).awaitTermination()
+    follow_weeks(
+        warehouse, deliveries, read_table(spark, data_dir, "strike_days")
+    ).awaitTermination()
     return totals_table(warehouse).read()
 
 

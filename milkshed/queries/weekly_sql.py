@@ -8,7 +8,8 @@ WITH weeks AS (
     FROM (SELECT DISTINCT ON (delivery_id) * FROM deliveries)
     WHERE delivery_date IS NOT NULL GROUP BY ALL)
 SELECT *, EXISTS (
-    SELECT 1 FROM strike_days WHERE strike_date BETWEEN week_start AND week_start + 6)::INT AS strike
+    SELECT 1 FROM strike_days
+    WHERE strike_date BETWEEN week_start AND week_start + 6)::INT AS strike
 FROM weeks"""
 
 STREAM_WEEKLY_ROLLUP = WEEKLY_ROLLUP

@@ -29,7 +29,9 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_files.cells_of(ingest.open_workbooks(landed_reports(spark, data_dir), outputs))
 
 
-def ingest_reports(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
+def ingest_reports(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Load one dated edition and return the rows appended; volume without a price is kept."""
     warehouse = warehouse_with(spark, data_dir, "monthly_intake")
     files, lookup = landed_reports(spark, data_dir), read_lookup(spark, data_dir)

@@ -35,7 +35,9 @@ class Folder:
         """The visible entries in name order; none if the folder is absent."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
+        names = (
+            entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path)
+        )
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:

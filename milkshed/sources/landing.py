@@ -48,7 +48,11 @@ def read_weekly_files(spark: SparkSession, landing: str) -> DataFrame:
     if _is_packed(landing):
         return read_parquet(spark, landing, "weekly_files")
     return _loose_files(spark.read, landing).select(
-        named(file_id="xxhash64(path)", file_name=FILE_NAME, content="make_valid_utf8(string(content))")
+        named(
+            file_id="xxhash64(path)",
+            file_name=FILE_NAME,
+            content="make_valid_utf8(string(content))",
+        )
     )
 
 

@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milkshed.sources.folders import Folder
@@ -27,10 +26,15 @@ class Layout:
     partition: str
 
 
+def by_month(column: str) -> str:
+    return f"year({column}) * 100 + month({column})"
+
+
 @dataclass(frozen=True)
 class Commit:
     """The state of a table: its live folders, the folders of labelled changes, and its notes."""
 
+    layout: dict[str, str]
     number: int = 0
     folders: list[str] = field(default_factory=list)
     labels: dict[str, list[str]] = field(default_factory=dict)
@@ -38,7 +42,7 @@ class Commit:
 
 
 class StoredTable:
-    """A table in ``folder``. Until its first change it reads as empty."""
+    """A table in ``folder``. It reads as empty until its first change creates it."""
 
     def __init__(self, folder: Folder, layout: Layout):
         self.folder = folder
@@ -48,7 +52,12 @@ class StoredTable:
     def state(self) -> Commit:
         commits = self.folder / "commits"
         names = commits.names()
-        return Commit(**json.loads(commits.read_text(names[-1]))) if names else Commit()
+        if not names:
+            return Commit(asdict(self.layout))
+        state = Commit(**json.loads(commits.read_text(names[-1])))
+        if state.layout != asdict(self.layout):
+            raise ValueError(f"{self.folder.path} was created with another layout: {state.layout}")
+        return state
 
     def partitions(self) -> set[str]:
         return _partitions(self.state().folders)
@@ -109,7 +118,8 @@ class StoredTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Put ``rows`` in the place of every stored row that has one of their keys.
 
-        Returns the table in two parts: the rows that came in and the rows that were kept.
+        The keys must determine the partition. Returns the table in two parts: the rows that came
+        in and the rows that were kept.
         """
         state, incoming = self.state(), self._write(rows)
         touched = _within(state.folders, _partitions(incoming))
@@ -140,24 +150,31 @@ class StoredTable:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         spark = self.folder.spark
         if not folders:
-            return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+            return spark.range(0).selectExpr(*self._typed("NULL"))
         return spark.read.schema(self.schema).parquet(*((self.folder / f).path for f in folders))
 
+    def _typed(self, value: str | None = None) -> list[str]:
+        """Each column cast to its declared type, from ``value`` or else from its namesake."""
+        types = {column.name: column.dataType.simpleString() for column in self.schema}
+        return [f"cast({value or name} AS {kind}) AS {name}" for name, kind in types.items()]
+
     def _write(self, rows: DataFrame) -> list[str]:
         """Write typed rows where no reader looks yet, each task its own, without a shuffle."""
         name = f"data/{uuid.uuid4().hex}"
-        typed = [f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema]
-        placed = rows.selectExpr(*typed, f"{self.layout.partition} AS part")
+        placed = rows.selectExpr(*self._typed(), f"{self.layout.partition} AS part")
         placed.write.partitionBy("part").parquet((self.folder / name).path)
         return [f"{name}/{part}" for part in (self.folder / name).names()]
 
-    def _write_without(self, folders: list[str], others: list[str], keys: Sequence[str]) -> list[str]:
+    def _write_without(
+        self, folders: list[str], others: list[str], keys: Sequence[str]
+    ) -> list[str]:
         if not folders:
             return []
         return self._write(self._scan(folders).join(self._scan(others), list(keys), "left_anti"))
 
     def _commit(self, state: Commit, add=(), drop=(), labels=None, notes=None) -> None:
         following = Commit(
+            layout=state.layout,
             number=state.number + 1,
             folders=sorted({*state.folders, *add} - set(drop)),
             labels={**state.labels, **(labels or {})},

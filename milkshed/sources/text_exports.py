@@ -16,17 +16,25 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# An unquoted empty field always reads as null. Naming a Unicode noncharacter as the null marker
+# keeps a quoted empty field an empty text.
+UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
 def export_text(
-    frame: DataFrame, outputs: Outputs, name: str, null_text: str = "", byte_order_mark: bool = False
+    frame: DataFrame,
+    outputs: Outputs,
+    name: str,
+    null_text: str = "",
+    byte_order_mark: bool = False,
 ) -> str:
     """Replace the export ``name`` with one file per task, and return its folder.
 
     Some spreadsheet programs recognise UTF-8 only behind a ``byte_order_mark``.
     """
-    text = with_columns(frame, **{name: decimal_comma(name) for name in _doubles(frame.schema)})
+    doubles = _doubles(frame.schema)
+    text = with_columns(frame, **{column: decimal_comma(column) for column in doubles})
     if byte_order_mark:
         text = text.withColumnRenamed(text.columns[0], BYTE_ORDER_MARK + text.columns[0])
     return outputs.save(name, text, "csv", nullValue=null_text, **DIALECT)
@@ -38,10 +46,11 @@ def read_export(outputs: Outputs, name: str, schema: StructType, null_text: str
     as_written = StructType(
         [StructField(f.name, StringType() if f.name in doubles else f.dataType) for f in schema]
     )
-    # An unquoted empty field is always null. Naming another marker keeps "" an empty text.
-    options = {**DIALECT, "nullValue": null_text or "￿", "multiLine": True, "mode": "FAILFAST"}
-    text = outputs.folder.spark.read.options(**options).csv(outputs.current_path(name), as_written)
-    return with_columns(text, **{name: from_decimal_comma(name) for name in doubles})
+    reader = outputs.folder.spark.read.options(
+        nullValue=null_text or UNUSED_NULL_MARKER, multiLine=True, mode="FAILFAST", **DIALECT
+    )
+    text = reader.csv(outputs.current_path(name), as_written)
+    return with_columns(text, **{column: from_decimal_comma(column) for column in doubles})
 
 
 def _doubles(schema: StructType) -> list[str]:

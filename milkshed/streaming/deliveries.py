@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milkshed.operators import weekly
 from milkshed.operators.skew import lookup_join
-from milkshed.sources.stored_table import Layout, StoredTable
+from milkshed.sources.stored_table import Layout, StoredTable, by_month
 from milkshed.sources.warehouse import Warehouse
 from milkshed.streaming.batches import start
 
 LEDGER = Layout(
-    "delivery_id bigint, company string, producer_id bigint, delivery_date date, litres bigint, week_start date",
-    "year(week_start) * 100 + month(week_start)",
+    "delivery_id bigint, company string, producer_id bigint, delivery_date date, litres bigint, "
+    "week_start date",
+    by_month("week_start"),
 )
 TOTALS = Layout(weekly.WEEK_SCHEMA, "year(week_start)")
 
@@ -28,7 +29,7 @@ def totals_table(warehouse: Warehouse) -> StoredTable:
 def follow_weeks(
     warehouse: Warehouse, deliveries: DataFrame, strike_days: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Add unseen deliveries to the ledger, and upsert the weeks they touch into ``totals_table``."""
+    """Add unseen deliveries to the ledger, and upsert their weeks into ``totals_table``."""
     ledger, totals = warehouse.table("delivery_ledger", LEDGER), totals_table(warehouse)
 
     def apply(batch: DataFrame) -> None:
@@ -36,7 +37,9 @@ def follow_weeks(
         months = ledger.partitions_of(arrived)
         # Weeks are taken from all that arrived, so a stop between the two writes is made good.
         touched = arrived.select(*weekly.WEEK).distinct()
-        affected = lookup_join(ledger.read(months), touched, weekly.WEEK, ["delivery_id"], "left_semi")
+        affected = lookup_join(
+            ledger.read(months), touched, weekly.WEEK, ["delivery_id"], "left_semi"
+        )
         totals.upsert(weekly.weekly_totals(affected, strike_days), weekly.WEEK)
 
     return start(deliveries.drop("remark"), warehouse.stream_checkpoint("weeks"), apply, every)

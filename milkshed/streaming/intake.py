@@ -13,19 +13,20 @@ from milkshed.functions.sql import named, with_columns
 from milkshed.operators import accuracy, series
 from milkshed.operators.runs import RUN
 from milkshed.sources.scratch import materialize
-from milkshed.sources.stored_table import Layout, StoredTable
+from milkshed.sources.stored_table import Layout, StoredTable, by_month
 from milkshed.sources.warehouse import Warehouse
 from milkshed.streaming.batches import start
 
 MONTH = ("market_id", "period")
 SERIES = Layout(
-    "market_id bigint, period date, row_count bigint, avg_price double, volume double, daily_volume double",
+    "market_id bigint, period date, row_count bigint, avg_price double, volume double, "
+    "daily_volume double",
     "year(period)",
 )
 SCORES = Layout(
     "market_id bigint, vintage string, run_ts timestamp_ntz, period date, actual double, "
     "forecast_volume double, volume_error double, rel_error double, is_alert boolean",
-    "year(period) * 100 + month(period)",
+    by_month("period"),
 )
 
 
@@ -37,24 +38,38 @@ def scores_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("current_scores", SCORES)
 
 
-def follow_series(warehouse: Warehouse, fact: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_series(
+    warehouse: Warehouse, fact: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Upsert each market's changed months into ``series_table``."""
     table = series_table(warehouse)
     totals = named(row_count="count(*)", avg_price=series.STRICT_PRICE, volume=series.STRICT_VOLUME)
     months = with_columns(series.between(fact).groupBy(*MONTH).agg(*totals), daily_volume=per_day())
-    return start(months, warehouse.stream_checkpoint("series"), lambda changed: table.upsert(changed, MONTH), every)
+    return start(
+        months,
+        warehouse.stream_checkpoint("series"),
+        lambda changed: table.upsert(changed, MONTH),
+        every,
+    )
 
 
 def follow_scores(
     warehouse: Warehouse, fact: DataFrame, forecasts: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Score the ``forecasts`` of each changed month again, and upsert them into ``scores_table``."""
+    """Score the forecasts of each changed month again, and upsert them into ``scores_table``."""
     table = scores_table(warehouse)
 
     def score(changed: DataFrame) -> None:
         actuals = materialize(changed)
         first, last = actuals.agg(F.min("period"), F.max("period")).first()
         if first:
-            table.upsert(accuracy.alerts(series.between(forecasts, first, last), actuals), [*RUN, "period"])
+            table.upsert(
+                accuracy.alerts(series.between(forecasts, first, last), actuals), [*RUN, "period"]
+            )
 
-    return start(series.monthly_volume(fact, series.MARKET), warehouse.stream_checkpoint("scores"), score, every)
+    return start(
+        series.monthly_volume(fact, series.MARKET),
+        warehouse.stream_checkpoint("scores"),
+        score,
+        every,
+    )

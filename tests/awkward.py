@@ -11,7 +11,22 @@ from tests.builders import add_months, fact_rows, seasonal_volumes, workbook
 SNAPSHOTS = (date(2023, 8, 5), date(2023, 9, 6), date(2023, 10, 6), date(2023, 11, 7))
 FILE_OFFICES, CELL_OFFICES = range(1, 7), range(11, 17)
 NAMES = ("Alto", "Béta", "Cañón & <Sur>", "Llano")
-STRAY_TEXTS = ("nd", "nd", "", None, "ND", "nd ", "1.204,5", "#REF!", " 7", "7\n", "NaN", "1e2", "-0", "0")
+STRAY_TEXTS = (
+    "nd",
+    "nd",
+    "",
+    None,
+    "ND",
+    "nd ",
+    "1.204,5",
+    "#REF!",
+    " 7",
+    "7\n",
+    "NaN",
+    "1e2",
+    "-0",
+    "0",
+)
 VINTAGES = (
     "Pronostico datos 2023-07",
     "Pronostico datos 2023-07 ",
@@ -44,7 +59,11 @@ def tables() -> dict[str, list[tuple]]:
         "arima_models": arima_models(),
         "deliveries": deliveries(),
         "weekly_files": weekly_files(),
-        "strike_days": [(date(2022, 1, 2), None), (date(2022, 1, 2), "again"), (date(2019, 1, 1), "")],
+        "strike_days": [
+            (date(2022, 1, 2), None),
+            (date(2022, 1, 2), "again"),
+            (date(2019, 1, 1), ""),
+        ],
     }
 
 
@@ -82,7 +101,11 @@ def fact() -> list[tuple]:
 
 def forecasts() -> list[tuple]:
     draw, rows = random.Random(5), []
-    times = (datetime(2023, 10, 3, 11, 17, 14), datetime(2023, 9, 3, 0, 30), datetime(2022, 1, 1, 0, 0, 0, 250))
+    times = (
+        datetime(2023, 10, 3, 11, 17, 14),
+        datetime(2023, 9, 3, 0, 30),
+        datetime(2022, 1, 1, 0, 0, 0, 250),
+    )
     for market_id, vintage, run_ts in product((1, 2, 6, 7, 9, 11, 99, HUGE_ID), VINTAGES, times):
         if draw.random() < 0.4:
             continue
@@ -90,7 +113,14 @@ def forecasts() -> list[tuple]:
         for ahead in draw.choice([range(13), range(13), [0], [0, 2, 5], [*range(12), 14]]):
             usual = round(draw.uniform(2e5, 4e5), 3)
             volume = draw.choice([usual, usual, usual, None, 0.0, 5250.0, -usual, usual * 1e5])
-            row = (market_id, add_months(first, ahead), volume, draw.choice([usual / 30, None, 3e-9]), vintage, run_ts)
+            row = (
+                market_id,
+                add_months(first, ahead),
+                volume,
+                draw.choice([usual / 30, None, 3e-9]),
+                vintage,
+                run_ts,
+            )
             rows += [row] * draw.choice([1] * 20 + [3])
     return rows
 
@@ -98,7 +128,10 @@ def forecasts() -> list[tuple]:
 def lookup() -> list[tuple]:
     rows = []
     for office in (*FILE_OFFICES, *CELL_OFFICES):
-        rows += [(office * 100 + at, office % 10, office, name, name, name.upper()) for at, name in enumerate(NAMES)]
+        rows += [
+            (office * 100 + at, office % 10, office, name, name, name.upper())
+            for at, name in enumerate(NAMES)
+        ]
         rows += [rows[-1], (office * 100 + 1, office % 10, office, "Beta", "Beta", None)]
         rows.append((office * 100 + 9, office % 10, office, "Blank", "", ""))
     return rows
@@ -109,32 +142,64 @@ def sheet(office: int, snapshot: date, kind: str, landing: int = 0) -> dict[tupl
     """A messy sheet as text by row and column."""
     draw = random.Random(f"{office} {snapshot} {kind} {landing}")
     periods = [add_months(snapshot, -back) for back in range(6, draw.choice([0, 0, 2]), -1)]
-    months = [draw.choice([str(p), str(p + timedelta(14)), str((p - date(1899, 12, 30)).days)]) for p in periods]
+    months = [
+        draw.choice([str(p), str(p + timedelta(14)), str((p - date(1899, 12, 30)).days)])
+        for p in periods
+    ]
     months += [months[-1], "2023-02-30", "2023-5-01", "4500", "Variación %", ""]
 
     def figures(labels):
-        return [draw.choice(STRAY_TEXTS) if draw.random() < 0.2 else str(draw.randint(1, 4) * 12.5) for _ in labels]
+        return [
+            draw.choice(STRAY_TEXTS) if draw.random() < 0.2 else str(draw.randint(1, 4) * 12.5)
+            for _ in labels
+        ]
 
     if kind == "volume":
         regions = ("1", "2", "1.0", "2e0", "1", "2", "1", "1", "1", "3", "R1", "Total")
-        names = (*NAMES, "Beta", "Be\N{COMBINING ACUTE ACCENT}ta", "Alto", "alto ", "", "Alto", "Alto", None)
-        grid = [["Región", "45000", *months], *([*labels, *figures(months)] for labels in zip(regions, names))]
+        names = (
+            *NAMES,
+            "Beta",
+            "Be\N{COMBINING ACUTE ACCENT}ta",
+            "Alto",
+            "alto ",
+            "",
+            "Alto",
+            "Alto",
+            None,
+        )
+        grid = [
+            ["Región", "45000", *months],
+            *([*labels, *figures(months)] for labels in zip(regions, names)),
+        ]
     else:
         names = (*(name.upper() for name in NAMES), "", "Promedio", "ALTO")
         grid = [["PERIODO", *names], *([month, *figures(names)] for month in months)]
     cells = {(4 + r, 2 + c): text for r, row in enumerate(grid) for c, text in enumerate(row)}
-    return {(1, 2): "Title", (3, 2): "1", (3, 3): "Alto", (3, 4): "9", (4, 1): "x", (5, 1): "x", **cells}
+    return {
+        (1, 2): "Title",
+        (3, 2): "1",
+        (3, 3): "Alto",
+        (3, 4): "9",
+        (4, 1): "x",
+        (5, 1): "x",
+        **cells,
+    }
 
 
 def sheet_cells() -> list[tuple]:
-    rows = [(11, SNAPSHOTS[0], "NOTAS", 5, 2, "1"), (11, SNAPSHOTS[0], SHEET_NAMES["volume"].strip(), 5, 2, "2")]
+    rows = [
+        (11, SNAPSHOTS[0], "NOTAS", 5, 2, "1"),
+        (11, SNAPSHOTS[0], SHEET_NAMES["volume"].strip(), 5, 2, "2"),
+    ]
     for office, snapshot, kind in product(CELL_OFFICES, SNAPSHOTS, SHEET_NAMES):
         for (row_no, col_no), text in sheet(office, snapshot, kind).items():
             lacks_sheet = (office, kind) in ((12, "price"), (13, "volume"))
             only_title = (office, kind) == (14, "price") and row_no > 1
             only_header = (office, snapshot) == (15, SNAPSHOTS[1]) and row_no > 4
             if not (lacks_sheet or only_title or only_header):
-                rows += [(office, snapshot, SHEET_NAMES[kind], row_no, col_no, text)] * (1 + (col_no == 5))
+                rows += [
+                    (office, snapshot, SHEET_NAMES[kind], row_no, col_no, text)
+                ] * (1 + (col_no == 5))
     return rows
 
 
@@ -146,7 +211,9 @@ def report_files() -> list[tuple[tuple, dict | str]]:
     def land(office, name, landed_at, content, inside):
         files.append(((next(ids), office, name, landed_at, content), inside))
 
-    for office, snapshot, (kind, prefix) in product(FILE_OFFICES, SNAPSHOTS, (("volume", "volumen"), ("price", "precio"))):
+    for office, snapshot, (kind, prefix) in product(
+        FILE_OFFICES, SNAPSHOTS, (("volume", "volumen"), ("price", "precio"))
+    ):
         name, noon = f"{prefix}..{snapshot:%Y_%m_%d}.xlsx", datetime(*snapshot.timetuple()[:3], 12)
         cells, corrected = sheet(office, snapshot, kind), sheet(office, snapshot, kind, 1)
         content = workbook({"NOTAS": {(5, 2): "1"}, SHEET_NAMES[kind]: cells})
@@ -162,18 +229,32 @@ def report_files() -> list[tuple[tuple, dict | str]]:
         if (office, snapshot.month) in ((1, 10), (6, 10), (6, 8)):
             again = {1: noon, 6: datetime(2023, 11, 20)}[office]
             land(office, name, again, workbook({SHEET_NAMES[kind]: corrected}), corrected)
-    for name in ("volumen..2023_11_31.xlsx", "Precio..2023_10_06.xlsx", "precio..2023_10_06.xlsx\n", "", ""):
+    for name in (
+        "volumen..2023_11_31.xlsx",
+        "Precio..2023_10_06.xlsx",
+        "precio..2023_10_06.xlsx\n",
+        "",
+        "",
+    ):
         land(1, name, datetime(2023, 10, 31, 23, 59), content, "bad_name")
     return files
 
 
 def smoothing_models() -> list[tuple]:
     rows, ids = [], count(1)
-    for market_id, trend, seasonal in product((1, 1, 2, 4, 5, 7, 8, 12, 14, 99), ("add", "mul"), ("add", "mul")):
-        for length, phi, level, slope in ((12, 1.0, 5000.0, 0), (4, 0.9, 2e5, 0.01), (6, 0.8, 9e4, -2)):
+    for market_id, trend, seasonal in product(
+        (1, 1, 2, 4, 5, 7, 8, 12, 14, 99), ("add", "mul"), ("add", "mul")
+    ):
+        for length, phi, level, slope in (
+            (12, 1.0, 5000.0, 0),
+            (4, 0.9, 2e5, 0.01),
+            (6, 0.8, 9e4, -2),
+        ):
             seasons = [float(seasonal == "mul")] * length
             state = (level, slope + float(trend == "mul"), seasons)
-            rows.append((next(ids), market_id, trend, seasonal, length, 0.5, 0.125, 0.25, phi, *state))
+            rows.append(
+                (next(ids), market_id, trend, seasonal, length, 0.5, 0.125, 0.25, phi, *state)
+            )
     rows.append((next(ids), 1, "add", "mul", 4, 0.5, 0.1, 0.1, 1.0, 9e4, 0.0, [1.0, 0.0, 1.0, 1.0]))
     rows.append((next(ids), 1, "add", "mul", 4, 0.5, 0.1, 0.1, 1.0, -1.0, 9e4, [1.0] * 4))
     return rows
@@ -185,10 +266,20 @@ def arima_models() -> list[tuple]:
         (1, 0, 7.0, [], [], [], []),
         (1, 0, 0.0, [], [], [], []),
         (0, 1, 0.0, [0.5], [], [], [-0.4]),
-        (2, 1, 0.25, [0.3, -0.2, 0.1, 0.05, -0.05], [0.2, 0.1, -0.1, 0.05, 0.02], [0.3, -0.1], [-0.4, 0.1]),
+        (
+            2,
+            1,
+            0.25,
+            [0.3, -0.2, 0.1, 0.05, -0.05],
+            [0.2, 0.1, -0.1, 0.05, 0.02],
+            [0.3, -0.1],
+            [-0.4, 0.1],
+        ),
     )
     markets = (1, 2, 3, 4, 5, 8, 10, 13, 14, 99, HUGE_ID)
-    return [(at, market_id, *shape) for at, (market_id, shape) in enumerate(product(markets, shapes))]
+    return [
+        (at, market_id, *shape) for at, (market_id, shape) in enumerate(product(markets, shapes))
+    ]
 
 
 def deliveries() -> list[tuple]:
@@ -196,8 +287,12 @@ def deliveries() -> list[tuple]:
     for delivery_id in range(400):
         day = draw.choice([None, *[date(2021, 11, 20) + timedelta(draw.randrange(90))] * 12])
         company = draw.choice(["A", "A", "A", "a", "A ", "", "NA", 'B;"C"', "D\nE"])
-        producer, litres = draw.choice([None, 1, 2, 3, HUGE_ID]), draw.choice([None, 0, -5, 40, 10**12])
-        rows += [(delivery_id, company, producer, day, litres, datetime(2022, 3, 1), None)] * draw.choice([1, 1, 3])
+        producer, litres = draw.choice([None, 1, 2, 3, HUGE_ID]), draw.choice(
+            [None, 0, -5, 40, 10**12]
+        )
+        rows += [
+            (delivery_id, company, producer, day, litres, datetime(2022, 3, 1), None)
+        ] * draw.choice([1, 1, 3])
     draw.shuffle(rows)
     return rows
 

@@ -27,7 +27,9 @@ def month(text):
 def volume_figures(sheet, office, lookup):
     """Rows of (market, region, period, volume, area name, area code), in cell order."""
     for (row_no, col_no), text in sorted(sheet.items()):
-        region, name, period = number(sheet.get((row_no, 2))), sheet.get((row_no, 3)), month(sheet.get((4, col_no)))
+        region, name, period = number(sheet.get((row_no, 2))), sheet.get((row_no, 3)), month(
+            sheet.get((4, col_no))
+        )
         is_figure = row_no > 4 and col_no > 3 and (not text or number(text) is not None)
         if is_figure and region in (1, 2) and name and period:
             for area_code, market_id, office_id, area_name, alias, _ in lookup:
@@ -43,14 +45,18 @@ def price_figures(sheet, office, lookup):
         if period and all(sheet.get((row_no, col_no)) for col_no in headers):
             for col_no, name in headers.items():
                 for area_code, _, office_id, _, _, alias in lookup:
-                    if (office_id, alias) == (office, name) and number(sheet[row_no, col_no]) is not None:
+                    if (office_id, alias) == (office, name) and number(
+                        sheet[row_no, col_no]
+                    ) is not None:
                         yield area_code, period, number(sheet[row_no, col_no])
 
 
 def fact_figures(volume_sheet, price_sheet, office, lookup, keep_unpriced=True):
     prices = list(price_figures(price_sheet, office, lookup))
     for volume in volume_figures(volume_sheet, office, lookup):
-        paired = [price for code, period, price in prices if (code, period) == (volume[5], volume[2])]
+        paired = [
+            price for code, period, price in prices if (code, period) == (volume[5], volume[2])
+        ]
         yield from ((*volume, price) for price in paired or [None] * keep_unpriced)
 
 
@@ -86,7 +92,9 @@ def dickey_fuller(x, with_trend):
         if rank < design.shape[1] or sse <= 1e-20 * target @ target:
             raise ArithmeticError
         variance = sse / (len(target) - rank) * np.linalg.inv(design.T @ design)[0, 0]
-        return len(target) * math.log(sse / len(target)) + 2 * lags, float(weights[0] / math.sqrt(variance))
+        return len(target) * math.log(sse / len(target)) + 2 * lags, float(
+            weights[0] / math.sqrt(variance)
+        )
 
     most = math.ceil(12 * (len(x) / 100) ** 0.25)
     try:
@@ -130,7 +138,9 @@ def regression_tree(features, errors, depth, penalty):
     def score(part):
         return part.sum() ** 2 / (len(part) + penalty)
 
-    cuts = [column < value for column in features.T for value in np.unique(column)[1:]] if depth else []
+    cuts = [
+        column < value for column in features.T for value in np.unique(column)[1:]
+    ] if depth else []
     left = max(cuts, key=lambda left: score(errors[left]) + score(errors[~left]), default=None)
     values = np.full(len(errors), errors.sum() / (len(errors) + penalty))
     if left is not None and score(errors[left]) + score(errors[~left]) > score(errors):
@@ -146,4 +156,6 @@ def year_ago(months, period):
 
 def median_miss(pairs):
     """The median of |prediction / actual - 1| over (prediction, actual) pairs."""
-    return float(np.median([abs(prediction / actual - 1) for prediction, actual in pairs if actual]))
+    return float(
+        np.median([abs(prediction / actual - 1) for prediction, actual in pairs if actual])
+    )

@@ -54,10 +54,20 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
-def fact_rows(market_id: int, volumes, first: date = date(2010, 1, 1), area: int = 1, region: int = 1):
+def fact_rows(
+    market_id: int, volumes, first: date = date(2010, 1, 1), area: int = 1, region: int = 1
+):
     """One area's rows for consecutive months."""
     return [
-        (market_id, region, add_months(first, at), None if volume is None else float(volume), "Vega", area, 900.0 + at)
+        (
+            market_id,
+            region,
+            add_months(first, at),
+            None if volume is None else float(volume),
+            "Vega",
+            area,
+            900.0 + at,
+        )
         for at, volume in enumerate(volumes)
     ]
 
@@ -94,13 +104,19 @@ def raw_workbook(bodies: dict[str, str], shared_items: str = "") -> bytes:
     """A workbook from the XML of each sheet's rows and of the shared texts."""
 
     def links(*entries):
-        items = (f'<Relationship Id="{i}" Type="{LINK_SPACE}/{kind}" Target="{to}"/>' for i, kind, to in entries)
+        items = (
+            f'<Relationship Id="{i}" Type="{LINK_SPACE}/{kind}" Target="{to}"/>'
+            for i, kind, to in entries
+        )
         return f"<Relationships>{''.join(items)}</Relationships>"
 
-    listed = "".join(f'<sheet name={quoteattr(name)} r:id="s{at}"/>' for at, name in enumerate(bodies))
+    listed = "".join(
+        f'<sheet name={quoteattr(name)} r:id="s{at}"/>' for at, name in enumerate(bodies)
+    )
+    spaces = f'xmlns="{SHEET_SPACE}" xmlns:r="{LINK_SPACE}"'
     parts = {
         "_rels/.rels": links(("w", "officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook xmlns="{SHEET_SPACE}" xmlns:r="{LINK_SPACE}"><sheets>{listed}</sheets></workbook>',
+        "xl/workbook.xml": f"<workbook {spaces}><sheets>{listed}</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": links(
             ("t", "sharedStrings", "texts.xml"),
             *((f"s{at}", "worksheet", f"/xl/tabs/{at}.xml") for at in range(len(bodies))),
@@ -108,7 +124,9 @@ def raw_workbook(bodies: dict[str, str], shared_items: str = "") -> bytes:
         "xl/texts.xml": f'<sst xmlns="{SHEET_SPACE}">{shared_items}</sst>',
     }
     for at, body in enumerate(bodies.values()):
-        parts[f"xl/tabs/{at}.xml"] = f'<worksheet xmlns="{SHEET_SPACE}"><sheetData>{body}</sheetData></worksheet>'
+        parts[
+            f"xl/tabs/{at}.xml"
+        ] = f'<worksheet xmlns="{SHEET_SPACE}"><sheetData>{body}</sheetData></worksheet>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, text in parts.items():

@@ -47,7 +47,9 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 def _sort_key(row: tuple):
     """Exact values sort first, so that rounding noise cannot reorder rows with distinct keys."""
     exact = [repr(None if isinstance(value, float | list) else value) for value in row]
-    return exact, [float(f"{value:.6g}") if isinstance(value, float) else -math.inf for value in row]
+    return exact, [
+        float(f"{value:.6g}") if isinstance(value, float) else -math.inf for value in row
+    ]
 
 
 def _agree(got, wanted, tolerance: float) -> bool:

@@ -68,7 +68,7 @@ def as_if_large(spark):
 
 @pytest.fixture
 def stopped_before_commit(monkeypatch):
-    """A context in which a job dies just before a commit to ``table``, after ``survived`` others."""
+    """A context in which a job makes ``survived`` commits to ``table`` and dies at the next."""
 
     @contextmanager
     def stopping(table: str, survived: int = 0):

@@ -20,7 +20,11 @@ BOTH_FOLDERS = pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 
 def fittable(folder):
     series = brute_force.market_series(folder, TRAIN_END)
-    return {key: months for key, months in series.items() if len(months) >= 36 and len(set(months.values())) > 1}
+    return {
+        key: months
+        for key, months in series.items()
+        if len(months) >= 36 and len(set(months.values())) > 1
+    }
 
 
 @cache
@@ -34,7 +38,16 @@ def replayed(folder):
 
 
 def simulate(seed, months, **terms):
-    model = {"d": 0, "seasonal_d": 0, "mu": 0, "ar": [], "ma": [], "seasonal_ar": [], "seasonal_ma": [], **terms}
+    model = {
+        "d": 0,
+        "seasonal_d": 0,
+        "mu": 0,
+        "ar": [],
+        "ma": [],
+        "seasonal_ar": [],
+        "seasonal_ma": [],
+        **terms,
+    }
     shocks = np.random.default_rng(seed).standard_normal(months)
     return np.array(brute_force.arima_path(model, [model["mu"]], shocks)[1])
 
@@ -58,8 +71,12 @@ def test_residual_quantiles(spark, request, folder):
     for model, months, e in replayed(folder):
         ranked = sorted(zip(e.tolist(), list(months)[-len(e) :])) if e.any() else []
         for position, (residual, period) in enumerate(ranked, 1):
-            z, quantile = residual / math.sqrt(np.mean(e**2)), NormalDist().inv_cdf(position / (len(e) + 1))
-            expected.append((model["model_id"], model["market_id"], period, residual, z, position, quantile))
+            z, quantile = residual / math.sqrt(np.mean(e**2)), NormalDist().inv_cdf(
+                position / (len(e) + 1)
+            )
+            expected.append(
+                (model["model_id"], model["market_id"], period, residual, z, position, quantile)
+            )
     assert_same_rows(saved_models.arima_residual_quantiles(spark, folder), expected)
 
 
@@ -72,8 +89,20 @@ def test_residual_density(spark, request, folder):
         counts, _ = np.histogram(z, [-np.inf, *np.arange(-3.75, 4, 0.5), np.inf])
         for at, count in enumerate(counts.tolist()):
             centre = -4 + at / 2
-            smoothed = float(np.mean([NormalDist(x, width).pdf(centre) for x in z])) if width else None
-            expected.append((model["model_id"], at, centre, count, 2 * count / len(z), smoothed, NormalDist().pdf(centre)))
+            smoothed = float(
+                np.mean([NormalDist(x, width).pdf(centre) for x in z])
+            ) if width else None
+            expected.append(
+                (
+                    model["model_id"],
+                    at,
+                    centre,
+                    count,
+                    2 * count / len(z),
+                    smoothed,
+                    NormalDist().pdf(centre),
+                )
+            )
     assert_same_rows(saved_models.arima_residual_density(spark, folder), expected)
 
 
@@ -82,11 +111,25 @@ def test_residual_tests(spark, request, folder):
     folder, expected = request.getfixturevalue(folder), []
     for model, _, e in filter(lambda entry: np.ptp(entry[2]), replayed(folder)):
         n, d, third = len(e), e - e.mean(), round(len(e) / 3)
-        skewness, kurtosis = (float(np.mean(d**power) / np.mean(d**2) ** (power / 2)) for power in (3, 4))
+        skewness, kurtosis = (
+            float(np.mean(d**power) / np.mean(d**2) ** (power / 2)) for power in (3, 4)
+        )
         acf = [float(d[lag:] @ d[:-lag] / (d @ d)) for lag in range(1, 11)]
         ratio = float(np.sum(e[-third:] ** 2) / np.sum(e[:third] ** 2)) if e[:third].any() else None
-        shape = float(np.mean(e**2)), skewness, kurtosis, n * (skewness**2 + (kurtosis - 3) ** 2 / 4) / 6
-        expected.append((model["model_id"], model["market_id"], n, *shape, acf, n * (n + 2) * acf[0] ** 2 / (n - 1), ratio))
+        shape = float(np.mean(e**2)), skewness, kurtosis, n * (
+            skewness**2 + (kurtosis - 3) ** 2 / 4
+        ) / 6
+        expected.append(
+            (
+                model["model_id"],
+                model["market_id"],
+                n,
+                *shape,
+                acf,
+                n * (n + 2) * acf[0] ** 2 / (n - 1),
+                ratio,
+            )
+        )
     assert_same_rows(saved_models.arima_residual_tests(spark, folder), expected)
 
 
@@ -96,22 +139,31 @@ def test_the_search_recovers_a_planted_model():
         [found] = search_orders([{"w": w, "allows_constant": True}])
     impulse = [1] + [0] * 23
     psi = brute_force.arima_path({**found, "d": 0, "seasonal_d": 0, "mu": 0}, [0.0], impulse)[1]
-    assert psi == pytest.approx([0.7**j + 0.5 * 0.7 ** (j - 12) * (j >= 12) for j in range(24)], abs=0.08)
+    assert psi == pytest.approx(
+        [0.7**j + 0.5 * 0.7 ** (j - 12) * (j >= 12) for j in range(24)], abs=0.08
+    )
     assert found["sigma2"] == pytest.approx(1, abs=0.1)
     assert found["mu"] == pytest.approx(50, abs=0.5)
     assert found["std_errors"][-1] == pytest.approx(1.5 / 0.3 / math.sqrt(1400), rel=0.25)
 
 
 def test_a_series_gets_the_same_model_alone_or_among_others():
-    rows = [{"w": simulate(seed, 60 + 20 * seed, ar=[0.5], ma=[0.3]), "allows_constant": True} for seed in range(5)]
+    rows = [
+        {"w": simulate(seed, 60 + 20 * seed, ar=[0.5], ma=[0.3]), "allows_constant": True}
+        for seed in range(5)
+    ]
     with np.errstate(all="ignore"):
         for together, row in zip(search_orders(rows), rows):
             np.testing.assert_equal(together, search_orders([row])[0])
 
 
 def test_a_searched_model_replays_to_its_own_variance(spark):
-    series = packed(spark, seasonal=seasonal_volumes(144, seed=1), walk=simulate(2, 90, ma=[0.6]).cumsum())
-    for model in records(arima.replay(arima.search(series).withColumnRenamed("sigma2", "searched"))):
+    series = packed(
+        spark, seasonal=seasonal_volumes(144, seed=1), walk=simulate(2, 90, ma=[0.6]).cumsum()
+    )
+    for model in records(
+        arima.replay(arima.search(series).withColumnRenamed("sigma2", "searched"))
+    ):
         assert np.mean(np.square(model["e"])) == pytest.approx(model["searched"])
 
 
@@ -119,7 +171,9 @@ def test_a_searched_model_replays_to_its_own_variance(spark):
 def test_every_fittable_market_gets_a_model(spark, request, folder):
     series = fittable(request.getfixturevalue(folder))
     models = records(model_search.auto_arima_search(spark, request.getfixturevalue(folder)))
-    assert sorted((m["market_id"], m["n"]) for m in models) == sorted((key, len(y)) for key, y in series.items())
+    assert sorted((m["market_id"], m["n"]) for m in models) == sorted(
+        (key, len(y)) for key, y in series.items()
+    )
     limits = {"p": 5, "d": 2, "q": 5, "seasonal_p": 2, "seasonal_d": 1, "seasonal_q": 2}
     for model in models:
         assert all(0 <= model[order] <= limit for order, limit in limits.items())
@@ -130,14 +184,29 @@ def test_every_fittable_market_gets_a_model(spark, request, folder):
 
 def test_forecasts_and_intervals_hold_on_the_test_year(spark, data_dir):
     series = brute_force.market_series(data_dir, TEST_END)
-    rows = records(model_search.auto_arima_forecast(spark, data_dir).orderBy("market_id", "horizon"))
-    tested = [(key, p, y) for key in fittable(data_dir) for p, y in series.get(key, {}).items() if p > TRAIN_END]
+    rows = records(
+        model_search.auto_arima_forecast(spark, data_dir).orderBy("market_id", "horizon")
+    )
+    tested = [
+        (key, p, y)
+        for key in fittable(data_dir)
+        for p, y in series.get(key, {}).items()
+        if p > TRAIN_END
+    ]
     assert_same_rows([(row["market_id"], row["period"], row["actual"]) for row in rows], tested)
 
-    naive = brute_force.median_miss((brute_force.year_ago(series[key], p), y) for key, p, y in tested)
+    naive = brute_force.median_miss(
+        (brute_force.year_ago(series[key], p), y) for key, p, y in tested
+    )
     assert brute_force.median_miss((row["forecast"], row["actual"]) for row in rows) < naive
     assert np.mean([row["lower"] <= row["actual"] <= row["upper"] for row in rows]) > 0.85
-    assert median((row["upper"] - row["lower"]) / row["actual"] for row in rows if row["actual"]) < 0.25
+    assert median(
+        (row["upper"] - row["lower"]) / row["actual"] for row in rows if row["actual"]
+    ) < 0.25
     for earlier, later in zip(rows, rows[1:]):
-        assert later["upper"] - later["forecast"] == pytest.approx(later["forecast"] - later["lower"])
-        assert later["horizon"] == 1 or later["upper"] - later["lower"] > (earlier["upper"] - earlier["lower"]) * (1 - 1e-12)
+        assert later["upper"] - later["forecast"] == pytest.approx(
+            later["forecast"] - later["lower"]
+        )
+        assert later["horizon"] == 1 or later["upper"] - later["lower"] > (
+            earlier["upper"] - earlier["lower"]
+        ) * (1 - 1e-12)

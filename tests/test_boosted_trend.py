@@ -19,14 +19,18 @@ KEYS = ["name"]
 
 
 def epoch_days(months):
-    return np.array([(add_months(date(2010, 1, 1), at) - date(1970, 1, 1)).days for at in range(months)])
+    return np.array(
+        [(add_months(date(2010, 1, 1), at) - date(1970, 1, 1)).days for at in range(months)]
+    )
 
 
 def parts_of(spark, y, specification=Specification()):
     """The fitted parts, after checking that the stored model reproduces their sum."""
     series = packed(spark, one=y).withColumn("spec", F.lit(specification.to_json()))
     table = boosted_trend.components(series, KEYS).orderBy("period").toArrow()
-    [[predicted]] = boosted_trend.fit(series).selectExpr(boosted_trend.predictions("periods")).collect()
+    [[predicted]] = boosted_trend.fit(series).selectExpr(
+        boosted_trend.predictions("periods")
+    ).collect()
     assert predicted == pytest.approx(table["fitted"].to_pylist(), rel=1e-10)
     return {name: table[name].to_numpy() for name in ("trend", "seasonal", "boost", "fitted")}
 
@@ -55,16 +59,25 @@ def test_trend_and_waves_reach_the_posterior_mode(spark):
 
 @pytest.mark.parametrize(
     "specification",
-    [Specification(), Specification(trees=4, depth=2, learning_rate=0.5, leaf_penalty=3.0, changepoints=0, yearly_order=0)],
+    [
+        Specification(),
+        Specification(
+            trees=4, depth=2, learning_rate=0.5, leaf_penalty=3.0, changepoints=0, yearly_order=0
+        ),
+    ],
 )
 def test_boosting_equals_exact_greedy_trees(spark, specification):
     y = seasonal_volumes(61, seed=8, noise=0.05)
     parts = parts_of(spark, y, specification)
     steps = epoch_days(61) / 31
-    features = np.column_stack([getattr(np, wave)(2 * np.pi * k * steps / length) for wave, length, k in TERMS.values()])
+    features = np.column_stack(
+        [getattr(np, wave)(2 * np.pi * k * steps / length) for wave, length, k in TERMS.values()]
+    )
     errors, boost = y - parts["trend"] - parts["seasonal"], np.zeros(61)
     for _ in range(specification.trees):
-        tree = brute_force.regression_tree(features, errors - boost, specification.depth, specification.leaf_penalty)
+        tree = brute_force.regression_tree(
+            features, errors - boost, specification.depth, specification.leaf_penalty
+        )
         boost += specification.learning_rate * tree
     assert parts["boost"] == pytest.approx(boost, abs=1e-3)
 
@@ -72,7 +85,9 @@ def test_boosting_equals_exact_greedy_trees(spark, specification):
 def test_features_counted_in_days_let_the_trees_learn_the_season(spark):
     y = 1000 + 100 * np.sin(2 * np.pi * np.arange(133) / 12)
     trees_only = Specification(changepoints=0, yearly_order=0, feature_unit="day")
-    models = boosted_trend.fit(packed(spark, wave=y[:120]).withColumn("spec", F.lit(trees_only.to_json())))
+    models = boosted_trend.fit(
+        packed(spark, wave=y[:120]).withColumn("spec", F.lit(trees_only.to_json()))
+    )
     ahead = boosted_trend.forecast(models, KEYS).orderBy("period").toArrow()["forecast"].to_numpy()
     assert ahead == pytest.approx(y[120:], abs=20)
 
@@ -80,13 +95,21 @@ def test_features_counted_in_days_let_the_trees_learn_the_season(spark):
 def test_the_forecast_continues_the_latest_slope(spark):
     t = np.arange(169)
     y = 1000 + 5 * t - 7 * np.maximum(t - 80, 0) + 50 * np.sin(2 * np.pi * t / 12)
-    ahead = records(boosted_trend.forecast(boosted_trend.fit(packed(spark, kink=y[:156])), KEYS).orderBy("period"))
-    assert [row["period"] for row in ahead] == [add_months(date(2023, 1, 1), at) for at in range(13)]
+    ahead = records(
+        boosted_trend.forecast(
+            boosted_trend.fit(packed(spark, kink=y[:156])), KEYS
+        ).orderBy("period")
+    )
+    assert [row["period"] for row in ahead] == [
+        add_months(date(2023, 1, 1), at) for at in range(13)
+    ]
     assert [row["forecast"] for row in ahead] == pytest.approx(y[156:], rel=0.005)
 
 
 def test_a_series_gets_the_same_forecast_alone_or_among_others(spark):
-    series = {f"s{seed}": seasonal_volumes(150 + seed % 3 * 5, seed, noise=0.04) for seed in range(30)}
+    series = {
+        f"s{seed}": seasonal_volumes(150 + seed % 3 * 5, seed, noise=0.04) for seed in range(30)
+    }
 
     def forecasts(rows):
         return boosted_trend.forecast(boosted_trend.fit(rows), KEYS).where("name = 's7'")
@@ -98,18 +121,28 @@ def test_a_series_gets_the_same_forecast_alone_or_among_others(spark):
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_components_fit_every_suitable_market(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    series = {key: y for key, y in brute_force.market_series(folder, strict=True).items() if len(y) >= 36}
+    series = {
+        key: y for key, y in brute_force.market_series(folder, strict=True).items() if len(y) >= 36
+    }
     rows = records(production.boosted_trend_components(spark, folder))
-    expected = [(key, period, value) for key, months in series.items() for period, value in months.items()]
+    expected = [
+        (key, period, value) for key, months in series.items() for period, value in months.items()
+    ]
     assert_same_rows([(row["market_id"], row["period"], row["actual"]) for row in rows], expected)
     assert brute_force.median_miss((row["fitted"], row["actual"]) for row in rows) < 0.02
     for key in series:
-        actual, trend, seasonal, boost, fitted = np.array([list(row.values())[2:] for row in rows if row["market_id"] == key]).T
+        actual, trend, seasonal, boost, fitted = np.array(
+            [list(row.values())[2:] for row in rows if row["market_id"] == key]
+        ).T
         assert np.isfinite(fitted).all() and fitted == pytest.approx(trend + seasonal + boost)
-        assert np.sum((actual - fitted) ** 2) <= np.sum((actual - trend - seasonal) ** 2) + 1e-24 * actual @ actual
+        assert np.sum((actual - fitted) ** 2) <= np.sum(
+            (actual - trend - seasonal) ** 2
+        ) + 1e-24 * actual @ actual
 
 
-@pytest.mark.parametrize("setting", [{"feature_unit": "week"}, {"trees": -1}, {"depth": 0}, {"learning_rate": 2}])
+@pytest.mark.parametrize(
+    "setting", [{"feature_unit": "week"}, {"trees": -1}, {"depth": 0}, {"learning_rate": 2}]
+)
 def test_impossible_specifications_are_refused(setting):
     with pytest.raises(ValueError):
         Specification(**setting)

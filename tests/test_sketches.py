@@ -21,23 +21,30 @@ def assert_near_rank(estimate, values, quantile, share):
 
 def test_the_monthly_health_check(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    statement = "SELECT period, count(DISTINCT area_code), list(volume), list(price) FROM monthly_intake GROUP BY 1"
+    statement = """
+        SELECT period, count(DISTINCT area_code), list(volume), list(price)
+        FROM monthly_intake GROUP BY period"""
     exact = {period: rest for period, *rest in tuples(run_statement(statement, folder))}
     rows = tuples(series.intake_profile_approx(spark, folder))
     assert sorted(row[0] for row in rows) == sorted(exact)
     for period, row_count, approx_areas, *estimates in rows:
         areas, volumes, prices = exact[period]
         assert row_count == len(volumes) and abs(approx_areas - areas) <= 0.05 * areas
-        for estimate, values, quantile in zip(estimates, (volumes, volumes, prices, prices), (0.5, 0.95) * 2):
+        for estimate, values, quantile in zip(
+            estimates, (volumes, volumes, prices, prices), (0.5, 0.95) * 2
+        ):
             assert_near_rank(estimate, values, quantile, 0.01)
 
 
 def test_error_quantiles(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    statement = f"{reports_sql.PAIRED} SELECT horizon, list(abs(rel_error)) FROM paired WHERE rel_error IS NOT NULL GROUP BY 1"
+    statement = f"""{reports_sql.PAIRED}
+        SELECT horizon, list(abs(rel_error)) FROM paired WHERE rel_error IS NOT NULL GROUP BY 1"""
     exact = dict(tuples(run_statement(statement, folder)))
     rows = tuples(reports.error_quantiles_approx(spark, folder))
-    assert sorted(row[:2] for row in rows) == sorted((horizon, len(errors)) for horizon, errors in exact.items())
+    assert sorted(row[:2] for row in rows) == sorted(
+        (horizon, len(errors)) for horizon, errors in exact.items()
+    )
     for horizon, _, *estimates in rows:
         for estimate, quantile in zip(estimates, (0.5, 0.9, 0.99)):
             assert_near_rank(estimate, exact[horizon], quantile, 0.005)
@@ -46,7 +53,8 @@ def test_error_quantiles(spark, request, folder):
 def test_active_producers(spark, request, folder):
     folder = request.getfixturevalue(folder)
     statement = """
-        SELECT date_trunc('month', delivery_date)::DATE AS period, company, count(DISTINCT producer_id)
+        SELECT date_trunc('month', delivery_date)::DATE AS period, company,
+            count(DISTINCT producer_id)
         FROM deliveries WHERE producer_id IS NOT NULL AND delivery_date IS NOT NULL
         GROUP BY GROUPING SETS ((period, company), (period))"""
     exact = {row[:2]: row[2] for row in tuples(run_statement(statement, folder))}

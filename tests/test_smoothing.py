@@ -16,7 +16,7 @@ from milkshed.queries.defaults import TEST_END, TRAIN_END
 from milkshed.sources.tables import read_fact
 from tests import awkward, brute_force
 from tests.builders import packed, seasonal_volumes
-from tests.comparison import assert_same_rows, records, tuples
+from tests.comparison import records, tuples
 
 VARIANTS = list(product(("add", "mul"), (True, False), ("add", "mul"), (4, 6, 12)))
 STUDIED_MARKETS = [1, 3, 6, 7, 10, 12, 13, 14, 16, awkward.HUGE_ID]
@@ -25,21 +25,29 @@ STUDIED_MARKETS = [1, 3, 6, 7, 10, 12, 13, 14, 16, awkward.HUGE_ID]
 def squared_error(model, y):
     """The textbook recursion, one month at a time."""
     alpha, beta, gamma, phi = (model[name] for name in smoothing.WEIGHTS)
-    level, slope, seasons, sse = model["start_level"], model["start_slope"], list(model["start_seasons"]), 0
+    level, slope, seasons, sse = model["start_level"], model["start_slope"], list(
+        model["start_seasons"]
+    ), 0
     grows, scales = model["trend"] == "mul", model["seasonal"] == "mul"
     for value in y:
         season, carried = seasons.pop(0), slope**phi if grows else phi * slope
         expected = level * carried if grows else level + carried
         sse += (value - (expected * season if scales else expected + season)) ** 2
         new_level = alpha * (value / season if scales else value - season) + (1 - alpha) * expected
-        seasons.append(gamma * (value / expected if scales else value - expected) + (1 - gamma) * season)
-        level, slope = new_level, beta * (new_level / level if grows else new_level - level) + (1 - beta) * carried
+        seasons.append(
+            gamma * (value / expected if scales else value - expected) + (1 - gamma) * season
+        )
+        level, slope = new_level, beta * (
+            new_level / level if grows else new_level - level
+        ) + (1 - beta) * carried
     return sse
 
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    wandering = seasonal_volumes(156, seed=6) * np.exp(np.random.default_rng(1).normal(0, 0.004, 156).cumsum())
+    wandering = seasonal_volumes(156, seed=6) * np.exp(
+        np.random.default_rng(1).normal(0, 0.004, 156).cumsum()
+    )
     split = split_after(packed(spark, planted=wandering), TRAIN_END)
     models = records(smoothing.grid_search(split, ["name"]))
     for model in models:
@@ -51,13 +59,21 @@ def planted(spark):
 def test_a_multiplicative_yearly_season_is_recognised(planted):
     [best] = [model for model in planted if model["is_best"]]
     assert (best["seasonal"], best["season_length"]) == ("mul", 12)
-    assert best["start_seasons"] == pytest.approx(1 + 0.2 * np.sin(2 * np.pi * np.arange(12) / 12 + 6), abs=0.02)
+    assert best["start_seasons"] == pytest.approx(
+        1 + 0.2 * np.sin(2 * np.pi * np.arange(12) / 12 + 6), abs=0.02
+    )
 
 
 def test_no_small_change_lowers_a_candidate_s_squared_error(planted):
     for model in planted:
         assert squared_error(model, model["y"]) == pytest.approx(model["sse"])
-        steps = {"alpha": 0.01, "beta": 0.01, "gamma": 0.01, "start_level": 500, "start_slope": 0.001 * model["start_slope"]}
+        steps = {
+            "alpha": 0.01,
+            "beta": 0.01,
+            "gamma": 0.01,
+            "start_level": 500,
+            "start_slope": 0.001 * model["start_slope"],
+        }
         for (name, step), sign in product(steps.items(), (1, -1)):
             value = model[name] + sign * step
             if name.startswith("start") or 0 <= value <= 1:
@@ -66,14 +82,18 @@ def test_no_small_change_lowers_a_candidate_s_squared_error(planted):
 
 def test_a_series_gets_the_same_fit_alone_or_among_others():
     variant = dict(zip(smoothing.GRID, ("mul", True, "mul", 12)))
-    rows = [{"y": seasonal_volumes(40 + 25 * seed, seed), "horizon": 12, **variant} for seed in range(5)]
+    rows = [
+        {"y": seasonal_volumes(40 + 25 * seed, seed), "horizon": 12, **variant} for seed in range(5)
+    ]
     with np.errstate(all="ignore"):
         for together, row in zip(fit_variants(rows), rows):
             np.testing.assert_equal(together, fit_variants([row])[0])
 
 
 def test_only_multiplicative_candidates_of_non_positive_series_fail(spark, awkward_dir):
-    rows = records(model_search.smoothing_grid_search(spark, awkward_dir).orderBy("market_id", "candidate_id"))
+    rows = records(
+        model_search.smoothing_grid_search(spark, awkward_dir).orderBy("market_id", "candidate_id")
+    )
     markets = {key: list(group) for key, group in groupby(rows, lambda row: row["market_id"])}
     assert list(markets) == STUDIED_MARKETS
     for market_id, candidates in markets.items():
@@ -84,38 +104,71 @@ def test_only_multiplicative_candidates_of_non_positive_series_fail(spark, awkwa
             else:
                 assert all(0 <= row[name] <= 1 for name in smoothing.WEIGHTS)
                 assert (row["phi"] < 1) == row["damped"] and math.isfinite(row["sse"] + row["rmse"])
-        scored = sorted((row["mape_frac"], row["candidate_id"]) for row in candidates if row["mape_frac"] is not None)
-        assert [row["candidate_id"] for row in candidates if row["is_best"]] == [at for _, at in scored[:1]]
+        scored = sorted(
+            (row["mape_frac"], row["candidate_id"])
+            for row in candidates
+            if row["mape_frac"] is not None
+        )
+        assert [row["candidate_id"] for row in candidates if row["is_best"]] == [
+            at for _, at in scored[:1]
+        ]
         assert bool(scored) == (market_id != 12)
 
 
 def test_winners_beat_repeating_last_year(spark, data_dir):
     series = brute_force.market_series(data_dir, TEST_END)
     rows = records(model_search.smoothing_best_forecast(spark, data_dir))
-    assert len({(row["market_id"], row["candidate_id"]) for row in rows}) == len({row["market_id"] for row in rows}) > 20
+    assert len({(row["market_id"], row["candidate_id"]) for row in rows}) == len(
+        {row["market_id"] for row in rows}
+    ) > 20
     for row in rows:
-        assert row["actual"] == series[row["market_id"]][row["period"]] and math.isfinite(row["prediction"])
+        assert row["actual"] == series[row["market_id"]][row["period"]] and math.isfinite(
+            row["prediction"]
+        )
         assert row["split"] == {2021: "training", 2022: "testing"}[row["period"].year]
     tested = [row for row in rows if row["split"] == "testing"]
-    naive = ((brute_force.year_ago(series[row["market_id"]], row["period"]), row["actual"]) for row in tested)
-    assert brute_force.median_miss((row["prediction"], row["actual"]) for row in tested) < brute_force.median_miss(naive)
+    naive = (
+        (brute_force.year_ago(series[row["market_id"]], row["period"]), row["actual"])
+        for row in tested
+    )
+    assert brute_force.median_miss(
+        (row["prediction"], row["actual"]) for row in tested
+    ) < brute_force.median_miss(naive)
 
 
 def test_the_study_writes_every_table_and_they_agree(spark, awkward_dir, warehouse):
     rows = records(study.run_study(warehouse, read_fact(spark, awkward_dir), TRAIN_END, TEST_END))
-    outputs, by_key = warehouse.outputs("study"), {(row["market_id"], row["family"]): row for row in rows}
-    assert sorted(by_key) == list(product(STUDIED_MARKETS, ("arima", "smoothing"))) and len(rows) == len(by_key)
+    outputs, by_key = warehouse.outputs("study"), {
+        (row["market_id"], row["family"]): row for row in rows
+    }
+    assert sorted(by_key) == list(
+        product(STUDIED_MARKETS, ("arima", "smoothing"))
+    ) and len(rows) == len(by_key)
     assert len(outputs.folder.names()) == 14
     assert all(outputs.read(name).count() for name in outputs.folder.names())
-    reasons = {2: "constant", 4: "gap", 5: "short", 8: "gap", 9: "short", 11: "constant", 17: "short"}
+    reasons = {
+        2: "constant",
+        4: "gap",
+        5: "short",
+        8: "gap",
+        9: "short",
+        11: "constant",
+        17: "short",
+    }
     assert dict(tuples(outputs.read("skipped_markets").select("market_id", "reason"))) == reasons
 
     forecasts = {
-        "smoothing": tuples(outputs.read("smoothing_forecasts").where("split = 'testing'").select("market_id", "actual", "prediction")),
+        "smoothing": tuples(
+            outputs.read("smoothing_forecasts").where("split = 'testing'").select(
+                "market_id", "actual", "prediction"
+            )
+        ),
         "arima": tuples(outputs.read("arima_forecasts").select("market_id", "actual", "forecast")),
     }
     for (market_id, family), row in by_key.items():
-        errors = [actual - forecast for key, actual, forecast in forecasts[family] if key == market_id]
+        errors = [
+            actual - forecast for key, actual, forecast in forecasts[family] if key == market_id
+        ]
         assert row["test_months"] == len(errors)
         assert row["rmse"] == pytest.approx(math.sqrt(np.mean(np.square(errors))))
     for market_id in STUDIED_MARKETS:
@@ -127,11 +180,23 @@ def test_the_study_writes_every_table_and_they_agree(spark, awkward_dir, warehou
 def test_the_summary_gives_each_estimate_its_significance(spark, awkward_dir):
     rows = records(model_search.fitted_model_summary(spark, awkward_dir))
     assert len({(row["market_id"], row["family"], row["term"]) for row in rows}) == len(rows)
-    assert {(row["market_id"], row["family"]) for row in rows} == set(product(STUDIED_MARKETS, ("arima", "smoothing")))
-    assert {row["section"] for row in rows} == {"parameter", "start_state", "fit", "holdout", "residual_test"}
-    assert all(math.isfinite(value) for row in rows for value in row.values() if isinstance(value, float))
+    assert {(row["market_id"], row["family"]) for row in rows} == set(
+        product(STUDIED_MARKETS, ("arima", "smoothing"))
+    )
+    assert {row["section"] for row in rows} == {
+        "parameter",
+        "start_state",
+        "fit",
+        "holdout",
+        "residual_test",
+    }
+    assert all(
+        math.isfinite(value) for row in rows for value in row.values() if isinstance(value, float)
+    )
     tested = [row for row in rows if row["z_value"] is not None]
     for row in tested:
-        assert row["p_value"] == pytest.approx(2 * NormalDist().cdf(-abs(row["estimate"] / row["std_error"])), abs=1e-12)
+        assert row["p_value"] == pytest.approx(
+            2 * NormalDist().cdf(-abs(row["estimate"] / row["std_error"])), abs=1e-12
+        )
         assert row["lower"] <= row["estimate"] <= row["upper"]
     assert median(row["z_value"] for row in tested if row["term"] == "start_level") > 10

@@ -39,7 +39,8 @@ def expected_tests(folder, with_trend):
         for form, x in forms.items():
             if len(y) >= 36 and (fit := brute_force.dickey_fuller(x, with_trend)):
                 p_value = (trend_p_value if with_trend else level_p_value)(fit[2])
-                yield market_id, *form, *fit, p_value, "Stationary" if p_value < 0.05 else "Non-Stationary"
+                decision = "Stationary" if p_value < 0.05 else "Non-Stationary"
+                yield market_id, *form, *fit, p_value, decision
 
 
 @BOTH_FOLDERS
@@ -60,23 +61,40 @@ def test_the_report_combines_both_trend_tests(spark, request, folder):
             -3.12705 - 2.5856 / n - 3.925 / n**2 - 22.38 / n**3,
         )
         rows.append((market_id, "adf", statistic, p_value, lags, decision, *critical))
-    for market_id, _, lags, statistic, p_value, decision in tuples(run_statement(diagnostics_sql.KPSS_TREND_TEST, folder)):
-        rows.append((market_id, "kpss", statistic, p_value, lags, decision, 0.216, 0.176, 0.146, 0.119))
+    for market_id, _, lags, statistic, p_value, decision in tuples(
+        run_statement(diagnostics_sql.KPSS_TREND_TEST, folder)
+    ):
+        rows.append(
+            (market_id, "kpss", statistic, p_value, lags, decision, 0.216, 0.176, 0.146, 0.119)
+        )
 
     def agreement(market_id):
         decisions = [row[5] for row in rows if row[0] == market_id]
         return decisions[0] == decisions[1] if len(decisions) == 2 else None
 
-    assert_same_rows(diagnostics.stationarity_report(spark, folder), [(*row, agreement(row[0])) for row in rows])
+    assert_same_rows(
+        diagnostics.stationarity_report(spark, folder), [(*row, agreement(row[0])) for row in rows]
+    )
 
 
 def test_differencing_follows_the_kind_of_series(spark):
     noise = np.random.default_rng(11).standard_normal(144)
     season = 20 * np.sin(2 * np.pi * np.arange(144) / 12)
-    series = packed(spark, noise=noise, drift=(noise + 0.5).cumsum(), curve=(noise + 0.5).cumsum().cumsum(), season=season + noise)
+    series = packed(
+        spark,
+        noise=noise,
+        drift=(noise + 0.5).cumsum(),
+        curve=(noise + 0.5).cumsum().cumsum(),
+        season=season + noise,
+    )
     chosen = stationarity.with_differencing(series).selectExpr("name", "d", "seasonal_d", "size(w)")
     # A second monthly unit root is also a root of the yearly difference, so OCSB cannot reject it.
-    expected = [("noise", 0, 0, 144), ("drift", 1, 0, 143), ("curve", 2, 1, 130), ("season", 0, 1, 132)]
+    expected = [
+        ("noise", 0, 0, 144),
+        ("drift", 1, 0, 143),
+        ("curve", 2, 1, 130),
+        ("season", 0, 1, 132),
+    ]
     assert_same_rows(chosen, expected)
 
 
@@ -85,13 +103,18 @@ def test_partial_autocorrelations_solve_the_yule_walker_equations(spark):
     d = y - y.mean()
     r = np.array([d[lag:] @ d[: len(d) - lag] / (d @ d) for lag in range(37)])
     toeplitz = r[np.abs(np.subtract.outer(range(36), range(36)))]
-    expected = [(lag, float(np.linalg.solve(toeplitz[:lag, :lag], r[1 : lag + 1])[-1])) for lag in range(1, 37)]
+    expected = [
+        (lag, float(np.linalg.solve(toeplitz[:lag, :lag], r[1 : lag + 1])[-1]))
+        for lag in range(1, 37)
+    ]
     found = correlograms.partial_autocorrelations(packed(spark, walk=y), ["name"])
     assert_same_rows(found.where("form = 'level' AND lag > 0").select("lag", "pacf"), expected)
 
 
 def test_the_normal_distribution(spark):
     points = spark.range(1, 2000).selectExpr("id / 2000 AS p", "(id - 1000) / 20 AS z")
-    for row in records(points.selectExpr("*", f"{normal.quantile('p')} AS q", f"{normal.cdf('z')} AS c")):
+    for row in records(
+        points.selectExpr("*", f"{normal.quantile('p')} AS q", f"{normal.cdf('z')} AS c")
+    ):
         assert row["q"] == pytest.approx(NormalDist().inv_cdf(row["p"]), abs=1e-14)
         assert row["c"] == pytest.approx(NormalDist().cdf(row["z"]), abs=1e-14)

@@ -28,7 +28,9 @@ def fact(spark, warehouse):
 
 
 def exported_lines(path):
-    return [line for part in sorted(Path(path).glob("*.csv")) for line in part.read_text().splitlines()]
+    return [
+        line for part in sorted(Path(path).glob("*.csv")) for line in part.read_text().splitlines()
+    ]
 
 
 def test_an_absent_table_is_empty_but_typed(spark, warehouse):
@@ -105,7 +107,9 @@ def test_pruning_loses_nothing_to_a_stop(spark, awkward_dir, warehouse, stopped_
         assert_same_rows(maintenance.prune_runs(warehouse), expected)
 
 
-def test_a_replay_in_instalments_equals_one_replay(spark, awkward_dir, warehouse, stopped_before_commit):
+def test_a_replay_in_instalments_equals_one_replay(
+    spark, awkward_dir, warehouse, stopped_before_commit
+):
     cells, lookup = read_cells(spark, awkward_dir), read_lookup(spark, awkward_dir)
     early = cells.where(F.col("snapshot_date") <= awkward.SNAPSHOTS[1])
     ingest.replay_editions(warehouse, early, lookup)
@@ -151,17 +155,35 @@ def test_the_text_dialect(spark, warehouse):
         '1;2023-02-01;300000000,5;;" a;""é"" "',
         "2;2023-03-01;1200;-0,0000001;plain",
     ]
-    marked = exported_lines(export_text(table.limit(1), outputs, "table", "NA", byte_order_mark=True))
+    marked = exported_lines(
+        export_text(table.limit(1), outputs, "table", "NA", byte_order_mark=True)
+    )
     assert marked[0].encode().startswith(b"\xef\xbb\xbfmarket_id;") and ";NA;" in marked[1]
     assert_same_rows(read_export(outputs, "table", table.schema, "NA"), [rows[0][:5]])
 
 
 def test_doubles_are_exported_without_loss(spark, warehouse):
-    values = [0.0, 0.1, 1 / 3, 1e-3, 9.999999999e-4, 1e7, 9999999.999, 5e-324, 1.7976931348623157e308, -2e23, 100.0]
-    table = spark.createDataFrame([(at, value) for at, value in enumerate(values)], "id int, value double")
+    values = [
+        0.0,
+        0.1,
+        1 / 3,
+        1e-3,
+        9.999999999e-4,
+        1e7,
+        9999999.999,
+        5e-324,
+        1.7976931348623157e308,
+        -2e23,
+        100.0,
+    ]
+    table = spark.createDataFrame(
+        [(at, value) for at, value in enumerate(values)], "id int, value double"
+    )
     outputs = warehouse.outputs("exports")
     assert not any("E" in line for line in exported_lines(export_text(table, outputs, "numbers")))
-    assert_same_rows(read_export(outputs, "numbers", table.schema), list(enumerate(values)), tolerance=0)
+    assert_same_rows(
+        read_export(outputs, "numbers", table.schema), list(enumerate(values)), tolerance=0
+    )
 
 
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):

@@ -43,34 +43,56 @@ def newest_volumes():
     ]
     newest = {}
     for snapshot, _, file_id, office, sheet in sorted(reports_read):
-        for _, region, period, volume, _, area_code in brute_force.volume_figures(sheet, office, awkward.lookup()):
+        for _, region, period, volume, _, area_code in brute_force.volume_figures(
+            sheet, office, awkward.lookup()
+        ):
             newest[office, area_code, region, period] = volume, snapshot, file_id
     return [(*key, *figure) for key, figure in newest.items()]
 
 
 def test_monthly_series(warehouse, awkward_dir, feed):
-    feed("monthly_intake", awkward.fact(), lambda rows: intake.follow_series(warehouse, rows), "current_series")
+    feed(
+        "monthly_intake",
+        awkward.fact(),
+        lambda rows: intake.follow_series(warehouse, rows),
+        "current_series",
+    )
     expected = run_statement(series_sql.STREAM_MONTHLY_SERIES, awkward_dir)
     assert_same_rows(intake.series_table(warehouse).read(), expected)
 
 
 def test_forecast_scores(spark, warehouse, awkward_dir, feed):
     forecasts = read_forecasts(spark, awkward_dir)
-    feed("monthly_intake", awkward.fact(), lambda rows: intake.follow_scores(warehouse, rows, forecasts), "current_scores")
+    feed(
+        "monthly_intake",
+        awkward.fact(),
+        lambda rows: intake.follow_scores(warehouse, rows, forecasts),
+        "current_scores",
+    )
     expected = run_statement(reports_sql.STREAM_FORECAST_ERRORS, awkward_dir)
     assert_same_rows(intake.scores_table(warehouse).read(), expected)
 
 
 def test_weekly_totals(spark, warehouse, awkward_dir, feed):
     strikes = read_table(spark, awkward_dir, "strike_days")
-    feed("deliveries", awkward.deliveries(), lambda rows: deliveries.follow_weeks(warehouse, rows, strikes), "current_weeks")
+    feed(
+        "deliveries",
+        awkward.deliveries(),
+        lambda rows: deliveries.follow_weeks(warehouse, rows, strikes),
+        "current_weeks",
+    )
     expected = run_statement(weekly_sql.WEEKLY_ROLLUP, awkward_dir)
     assert_same_rows(deliveries.totals_table(warehouse).read(), expected)
 
 
 def test_reported_volumes(spark, warehouse, awkward_dir, feed):
     lookup, files = read_lookup(spark, awkward_dir), [row for row, _ in awkward.report_files()]
-    feed("report_files", files, lambda rows: reports.follow_volumes(warehouse, rows, lookup), "current_volumes")
+    feed(
+        "report_files",
+        files,
+        lambda rows: reports.follow_volumes(warehouse, rows, lookup),
+        "current_volumes",
+    )
     stored = reports.volumes_table(warehouse).read().drop("landed_at", "row_no", "col_no")
     assert_same_rows(stored, newest_volumes())
     reasons = sorted(row["reason"] for row in records(reports.rejected_table(warehouse).read()))
@@ -88,6 +110,11 @@ def test_loose_workbooks_can_be_followed(spark, warehouse, awkward_dir, tmp_path
     (folder / name).write_bytes(content)
     files = stream_reports(spark, tmp_path / "landing")
     reports.follow_volumes(warehouse, files, read_lookup(spark, awkward_dir)).awaitTermination()
-    figures = {(row[5], row[1], row[2]): row[3] for row in brute_force.volume_figures(sheet, office, awkward.lookup())}
-    stored = reports.volumes_table(warehouse).read().select("area_code", "region", "period", "volume")
+    figures = {
+        (row[5], row[1], row[2]): row[3]
+        for row in brute_force.volume_figures(sheet, office, awkward.lookup())
+    }
+    stored = reports.volumes_table(warehouse).read().select(
+        "area_code", "region", "period", "volume"
+    )
     assert_same_rows(stored, [(*key, volume) for key, volume in figures.items()])

@@ -18,10 +18,11 @@ from tests.comparison import assert_same_rows, records, run_statement, tuples
 
 
 def lines(company, weeks, litres, strikes=()):
-    return "\n".join(
-        f"{date(2021, 1, 4) + timedelta(weeks=week)};{company};{round(litres(week))};;;1;{int(week in strikes)}"
-        for week in weeks
-    )
+    def line(week):
+        monday = date(2021, 1, 4) + timedelta(weeks=week)
+        return f"{monday};{company};{round(litres(week))};;;1;{int(week in strikes)}"
+
+    return "\n".join(map(line, weeks))
 
 
 def test_loose_files_load_and_bad_lines_keep_their_text(spark, awkward_dir, warehouse, tmp_path):
@@ -42,7 +43,9 @@ def test_exported_weeks_are_good_weekly_files(spark, data_dir, warehouse):
     tables = read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "strike_days")
     validation = export_weekly_split(warehouse, *tables).where("split = 'validation'").drop("split")
     folder = warehouse.outputs("weekly_exports").current_path("validation")
-    assert next(Path(folder).glob("*.csv")).read_text().startswith("semana;empresa;total_litros;min_fecha;")
+    assert next(Path(folder).glob("*.csv")).read_text().startswith(
+        "semana;empresa;total_litros;min_fecha;"
+    )
     assert validation.select("week_start").distinct().count() == 7
     parsed = weekly_files.parse(read_weekly_files(spark, folder))
     assert_same_rows(parsed.select(*weekly_files.HEADINGS), tuples(validation))
@@ -52,7 +55,9 @@ def test_a_planted_trend_season_and_strike_effect_are_recovered(spark, tmp_path)
     strikes = (20, 45, 82)
 
     def litres(week):
-        return 1e6 * math.exp(0.002 * week + 0.1 * math.sin(2 * math.pi * week * 7 / 365.25)) * (0.7 if week in strikes else 1)
+        return 1e6 * math.exp(0.002 * week + 0.1 * math.sin(2 * math.pi * week * 7 / 365.25)) * (
+            0.7 if week in strikes else 1
+        )
 
     training = {
         "planted": lines("planted", [*range(30), *range(36, 80)], litres, strikes),
@@ -64,11 +69,21 @@ def test_a_planted_trend_season_and_strike_effect_are_recovered(spark, tmp_path)
     files = [
         (1, "training_superseded", lines("planted", range(30), lambda week: 1)),
         (2, "training", "\n".join(training.values())),
-        (3, "validation", "\n".join(lines(name, range(80, 87), lambda week: 7, strikes) for name in training)),
+        (
+            3,
+            "validation",
+            "\n".join(lines(name, range(80, 87), lambda week: 7, strikes) for name in training),
+        ),
         (4, "other", lines("planted", range(80), lambda week: 1)),
     ]
-    rows = records(weekly.weekly_forecast(spark, write_tables(tmp_path, weekly_files=files)).orderBy("week_start"))
-    predicted = {name: [row["prediction"] for row in rows if row["company"] == name] for name in training}
+    rows = records(
+        weekly.weekly_forecast(
+            spark, write_tables(tmp_path, weekly_files=files)
+        ).orderBy("week_start")
+    )
+    predicted = {
+        name: [row["prediction"] for row in rows if row["company"] == name] for name in training
+    }
     assert predicted["planted"] == pytest.approx([litres(week) for week in range(80, 87)], rel=1e-3)
     assert predicted["calm"] == pytest.approx([500] * 7, rel=1e-3)
     assert (predicted["short"], predicted["dry"]) == ([], [0] * 7)
@@ -78,7 +93,8 @@ def test_a_planted_trend_season_and_strike_effect_are_recovered(spark, tmp_path)
 def test_the_model_beats_repeating_the_last_week(spark, data_dir):
     statement = f"""
         SELECT company, arg_max(total_litres, (week_start, file_id, line_no))
-        FROM ({weekly_sql.WEEKLY_FILE_LOAD}) WHERE split = 'training' AND total_litres + strike IS NOT NULL
+        FROM ({weekly_sql.WEEKLY_FILE_LOAD})
+        WHERE split = 'training' AND total_litres + strike IS NOT NULL
         GROUP BY company"""
     last_week = dict(tuples(run_statement(statement, data_dir)))
     rows = [row for row in records(weekly.weekly_forecast(spark, data_dir)) if row["actual"]]

@@ -25,17 +25,26 @@ LATEST_STORED = date(2023, 7, 1)
 
 def kind_and_date(file_name):
     prefix, _, day, _ = file_name.split(".")
-    return {"volumen": "volume", "precio": "price"}[prefix], datetime.strptime(day, "%Y_%m_%d").date()
+    return {
+        "volumen": "volume",
+        "precio": "price",
+    }[prefix], datetime.strptime(day, "%Y_%m_%d").date()
 
 
 def expected_load(snapshot=None, keep_unpriced=True, after=LATEST_STORED):
     latest = {}
-    for (_, office, name, _, _), inside in sorted(awkward.report_files(), key=lambda f: (f[0][3], f[0][0])):
+    for (_, office, name, _, _), inside in sorted(
+        awkward.report_files(), key=lambda f: (f[0][3], f[0][0])
+    ):
         if inside != "bad_name":
             latest[office, *kind_and_date(name)] = inside
     rows = []
     for office in awkward.FILE_OFFICES:
-        paired = [d for d in awkward.SNAPSHOTS if (office, "volume", d) in latest and (office, "price", d) in latest]
+        paired = [
+            d
+            for d in awkward.SNAPSHOTS
+            if (office, "volume", d) in latest and (office, "price", d) in latest
+        ]
         pair = [latest[office, kind, snapshot or max(paired)] for kind in ("volume", "price")]
         if all(isinstance(sheet, dict) for sheet in pair):
             rows += brute_force.fact_figures(*pair, office, awkward.lookup(), keep_unpriced)
@@ -52,7 +61,10 @@ def test_cells_are_read_as_stored():
     content = raw_workbook({"other": "", "wanted ": rows}, shared)
     assert read_sheet(content, "wanted ") == (
         "ok",
-        {4: {2: " ab ", 3: "2.50", 4: "#REF!", 28: "45108"}, 5: {1: "x\ny", 3: "<5% & _x0041_ \N{COW}"}},
+        {
+            4: {2: " ab ", 3: "2.50", 4: "#REF!", 28: "45108"},
+            5: {1: "x\ny", 3: "<5% & _x0041_ \N{COW}"},
+        },
     )
     assert read_sheet(content, "wanted") == ("missing_sheet", {})
 
@@ -79,7 +91,9 @@ def test_every_file_is_audited_and_the_rejected_are_listed(spark, awkward_dir, w
     for (file_id, office, name, landed_at, content), inside in files:
         status = "ok" if isinstance(inside, dict) else inside
         described = (None, None) if status == "bad_name" else kind_and_date(name)
-        again = any(f[1:3] == (office, name) and (f[3], f[0]) > (landed_at, file_id) for f, _ in files)
+        again = any(
+            f[1:3] == (office, name) and (f[3], f[0]) > (landed_at, file_id) for f, _ in files
+        )
         expected.append((file_id, office, name, *described, len(content), status, again))
     assert_same_rows(ingest.audit_landing(warehouse, landed_reports(spark, awkward_dir)), expected)
     rejected = [(*row[:3], row[6]) for row in expected if row[6] != "ok"]
@@ -106,14 +120,18 @@ def test_the_newest_edition_is_loaded_without_unpriced_volume(spark, awkward_dir
     assert_same_rows(loaded, expected_load(keep_unpriced=False))
 
 
-def test_loose_files_load_whole_once_even_after_a_stop(spark, awkward_dir, warehouse, tmp_path, stopped_before_commit):
+def test_loose_files_load_whole_once_even_after_a_stop(
+    spark, awkward_dir, warehouse, tmp_path, stopped_before_commit
+):
     for (file_id, office, name, landed_at, content), inside in awkward.report_files():
         if inside != "bad_name":
             path = tmp_path / "landing zone" / f"office={office}" / str(file_id) / name
             path.parent.mkdir(parents=True)
             path.write_bytes(content)
             os.utime(path, (landed_at.timestamp() + file_id,) * 2)
-    arguments = warehouse, read_reports(spark, tmp_path / "landing zone"), read_lookup(spark, awkward_dir), SNAPSHOT_DATE
+    arguments = warehouse, read_reports(spark, tmp_path / "landing zone"), read_lookup(
+        spark, awkward_dir
+    ), SNAPSHOT_DATE
 
     with stopped_before_commit("monthly_intake"):
         ingest.ingest_reports(*arguments)
@@ -122,7 +140,9 @@ def test_loose_files_load_whole_once_even_after_a_stop(spark, awkward_dir, wareh
     expected, outputs = expected_load(SNAPSHOT_DATE, after=date.min), warehouse.outputs("ingest")
     assert_same_rows(ingest.ingest_reports(*arguments), expected)
     assert sum(row["row_count"] for row in records(outputs.read("month_totals"))) == len(expected)
-    assert tuples(outputs.read("rejected_files").drop("file_id")) == [(2, "precio..2023_10_06.xlsx", "web_page")]
+    assert tuples(outputs.read("rejected_files").drop("file_id")) == [
+        (2, "precio..2023_10_06.xlsx", "web_page")
+    ]
     quarantined = {row["cell_text"] for row in records(outputs.read("quarantined_cells"))}
     assert quarantined == {"ND", "nd ", "1.204,5", "#REF!", " 7", "7\n", "NaN"}
 
@@ -134,8 +154,12 @@ def repaired_fact():
     rows = [row for row in awkward.fact() if not REPAIR_FIRST <= row[2] <= REPAIR_LAST]
     offered = expected_load(SNAPSHOT_DATE, after=date.min)
     for office in (11, 14, 15, 16):
-        volumes, prices = (awkward.sheet(office, SNAPSHOT_DATE, kind) for kind in ("volume", "price"))
-        offered += brute_force.fact_figures(volumes, {} if office == 14 else prices, office, awkward.lookup())
+        volumes, prices = (
+            awkward.sheet(office, SNAPSHOT_DATE, kind) for kind in ("volume", "price")
+        )
+        offered += brute_force.fact_figures(
+            volumes, {} if office == 14 else prices, office, awkward.lookup()
+        )
     return rows + [row for row in offered if row[2] >= REPAIR_FIRST]
 
 
@@ -150,7 +174,9 @@ def test_a_reload_reports_each_month_before_and_after(spark, awkward_dir):
     assert_same_rows(maintenance_queries.reload_period_range(spark, awkward_dir), expected)
 
 
-def test_a_reload_resumes_after_a_stop_and_is_not_repeated(spark, awkward_dir, warehouse, stopped_before_commit):
+def test_a_reload_resumes_after_a_stop_and_is_not_repeated(
+    spark, awkward_dir, warehouse, stopped_before_commit
+):
     initialise(warehouse, read_fact(spark, awkward_dir))
     files, lookup = landed_reports(spark, awkward_dir), read_lookup(spark, awkward_dir)
     dates, cells = (REPAIR_FIRST, REPAIR_LAST, SNAPSHOT_DATE), read_cells(spark, awkward_dir)
