@@ -9,7 +9,7 @@ order, and ends with the constant.
 import numpy as np
 
 from milkshed.estimators.batching import in_blocks, padded_width, stack
-from milkshed.estimators.lag_filters import POLYNOMIALS, SEASON, divide, whiten
+from milkshed.estimators.lag_filters import POLYNOMIALS, SEASON, divide, replay_models, whiten
 from milkshed.estimators.least_squares import minimise, standard_errors
 
 LARGEST_ORDER = (5, 5, 2, 2)
@@ -29,6 +29,13 @@ def search_orders(rows):
     return in_blocks(rows, lambda row: (padded_width(len(row["w"])),), _search_block, 128)
 
 
+def search_and_replay(rows):
+    """The same models with their residuals and forecasts, which saves a second trip to Python."""
+    models = search_orders(rows)
+    replays = replay_models([row | model for row, model in zip(rows, models)])
+    return [replay | model for replay, model in zip(replays, models)]
+
+
 def _search_block(rows, width):
     w, observed = stack([row["w"] for row in rows], width)
     months = observed.sum(axis=1)
@@ -43,15 +50,13 @@ def _search_block(rows, width):
         for row in rows
     ]
     while any(wanted):
-        owners, orders = map(
-            list, zip(*[(at, order) for at, new in enumerate(wanted) for order in sorted(new)])
-        )
-        for at, order, *fit in zip(
-            owners, orders, *_fit(w[owners], observed[owners], orders, x[owners])
-        ):
+        owners = [at for at, new in enumerate(wanted) for _ in new]
+        orders = [order for new in wanted for order in sorted(new)]
+        fits = _fit(w[owners], observed[owners], orders, hints=x[owners])
+        for at, order, new_aic, new_x, new_errors in zip(owners, orders, *fits):
             tried[at].add(order)
-            if fit[0] < aic[at]:
-                best[at], aic[at], x[at], errors[at] = order, *fit
+            if new_aic < aic[at]:
+                best[at], aic[at], x[at], errors[at] = order, new_aic, new_x, new_errors
         wanted = [
             _neighbours(order, row["allows_constant"]) - seen
             for order, row, seen in zip(best, rows, tried)
@@ -61,11 +66,9 @@ def _search_block(rows, width):
     spread = standard_errors(_slopes(x, errors, observed), used, variance)
     x[:, -1], spread[:, -1] = x[:, -1] * scale, spread[:, -1] * scale
     for at, order in enumerate(best):
+        parts = np.split(x[at], ENDS)
         yield {
-            **{
-                name: part[:size]
-                for name, part, size in zip(POLYNOMIALS, np.split(x[at], ENDS), order)
-            },
+            **{name: part[:size] for name, part, size in zip(POLYNOMIALS, parts, order)},
             "mu": x[at, -1],
             "has_constant": bool(order[-1]),
             "std_errors": spread[at, used[at]],

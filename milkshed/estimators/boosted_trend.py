@@ -20,50 +20,54 @@ CORNER_RADII = np.maximum(0.02 * 0.4 ** np.arange(20), 1e-7)
 
 def fit_models(rows):
     """Fit each row's series ``y`` on its ``days`` and ``features``, as its ``spec`` says."""
-    return in_blocks(
-        rows, lambda row: (row["spec"], padded_width(len(row["y"]), 84)), _fit_block, 32
-    )
+
+    def shape(row):
+        return row["spec"], padded_width(len(row["y"]), 84)
+
+    return in_blocks(rows, shape, _fit_block, block_size=32)
 
 
 def _fit_block(rows, spec_json, width):
     spec = json.loads(spec_json)
     y, observed = stack([row["y"] for row in rows], width)
     days, _ = stack([row["days"] for row in rows], width)
-    scale = np.abs(y).max(axis=1, keepdims=True)
-    scale[scale == 0] = 1
+    features = np.concatenate([row["features"].reshape(len(row["y"]), -1) for row in rows]).T
+    lengths, scale = observed.sum(axis=1), np.abs(y).max(axis=1, keepdims=True)
+    y /= np.where(scale > 0, scale, 1)
     span = np.array([[row["days"][-1] - row["days"][0]] for row in rows])
 
-    bend_days = _changepoints(days, observed.sum(axis=1, keepdims=True), spec)
-    knots = np.column_stack([days[:, 0], bend_days])
-    ramps = np.maximum(days[:, None, :] - knots[:, :, None], 0) / span[:, :, None]
-    angles = 2 * np.pi / YEAR_DAYS * np.arange(
-        1, spec["yearly_order"] + 1
-    )[:, None] * days[:, None, :]
-    design = np.concatenate([observed[:, None, :], ramps, np.sin(angles), np.cos(angles)], axis=1)
-    bends = slice(2, 2 + spec["changepoints"])
-    weights, errors = _posterior_mode(y / scale, design * observed[:, None, :], bends, spec)
+    bend_days = _changepoints(days, lengths[:, None], spec)
+    design = _design(days, span, bend_days, spec["yearly_order"]) * observed[:, None, :]
+    bends, waves = slice(2, 2 + spec["changepoints"]), slice(2 + spec["changepoints"], None)
+    weights, errors = _posterior_mode(y, design, bends, spec)
+    seasonal = (weights[:, None, waves] @ design[:, waves])[:, 0]
 
-    features = np.concatenate([row["features"].reshape(len(row["y"]), -1) for row in rows]).T
-    lengths, corrections = observed.sum(axis=1), np.zeros_like(y)
-    corrections[observed], split_features, split_values, leaves = boost(
-        errors[observed], features, lengths, spec
-    )
-    seasonal = (weights[:, None, bends.stop :] @ design[:, bends.stop :])[:, 0]
-    in_sample = {"trend": y / scale - errors - seasonal, "seasonal": seasonal, "boost": corrections}
+    corrections = np.zeros_like(y)
+    trees = boost(errors[observed], features, lengths, spec)
+    corrections[observed], split_features, split_values, leaves = trees
     parts = {
         "line": weights[:, :2] * scale / np.column_stack([np.ones_like(span), span]),
         "bend_days": bend_days,
         "bend_slopes": weights[:, bends] * scale / span,
-        "waves": weights[:, bends.stop :] * scale,
+        "waves": weights[:, waves] * scale,
         "split_features": split_features,
         "split_values": split_values,
         "leaves": leaves * scale,
     }
+    in_sample = {"trend": y - errors - seasonal, "seasonal": seasonal, "boost": corrections}
     for name, values in in_sample.items():
         parts[name] = [months[:length] for months, length in zip(values * scale, lengths)]
     return [dict(zip(parts, values)) for values in zip(*parts.values())]
 
 
+def _design(days, span, bend_days, yearly_order):
+    """(series, term, month): a constant, ramps from the start and each bend, sines, cosines."""
+    knots, days = np.column_stack([days[:, 0], bend_days]), days[:, None, :]
+    ramps = np.maximum(days - knots[:, :, None], 0) / span[:, :, None]
+    angles = 2 * np.pi / YEAR_DAYS * np.arange(1, yearly_order + 1)[:, None] * days
+    return np.concatenate([np.ones_like(days), ramps, np.sin(angles), np.cos(angles)], axis=1)
+
+
 def _changepoints(days, months, spec):
     """Evenly spaced early months. Those that do not fit go to the last month, where they idle."""
     reach = np.maximum(np.floor(months * spec["changepoint_range"]) - 1, 0)
@@ -77,9 +81,9 @@ def _posterior_mode(y, design, bends, spec):
     gram, moments = design @ design.transpose(0, 2, 1), (design @ y[..., None])[..., 0]
     diagonal, months = np.arange(gram.shape[1]), gram[:, 0, :1].copy()
     squares = gram[:, diagonal, diagonal]
-    curvature, pull = np.full(
-        moments.shape, spec["seasonality_scale"] ** -2.0
-    ), np.zeros(moments.shape)
+    # Each step replaces the priors by a parabola with this curvature and this slope at zero.
+    curvature = np.full(moments.shape, spec["seasonality_scale"] ** -2.0)
+    pull = np.zeros(moments.shape)
     curvature[:, :2] = LINE_PRIOR_SCALE**-2
     errors = y - moments[:, :1] / months * design[:, 0]
     changes = signs = np.zeros((len(y), spec["changepoints"]))
@@ -88,9 +92,8 @@ def _posterior_mode(y, design, bends, spec):
         size = np.sqrt(changes**2 + radius**2)
         bending = (1 - signs * changes / size) / size
         offset = changes / size - bending * changes
-        curvature[:, bends], pull[:, bends] = np.array([bending, offset]) / spec[
-            "changepoint_scale"
-        ]
+        curvature[:, bends] = bending / spec["changepoint_scale"]
+        pull[:, bends] = offset / spec["changepoint_scale"]
         gram[:, diagonal, diagonal] = squares * (1 + 1e-13) + variance * curvature
         weights = np.linalg.solve(gram, (moments - variance * pull)[..., None])[..., 0]
         errors = y - (weights[:, None, :] @ design)[:, 0]

@@ -41,9 +41,11 @@ def whiten(values, ar, ma, seasonal_ar, seasonal_ma):
 
 def replay_models(rows):
     """Each model's residuals on ``y``, and its forecasts and psi weights up to ``horizon``."""
-    return in_blocks(
-        rows, lambda row: (padded_width(len(row["y"]) + row["horizon"], 156),), _replay_block, 512
-    )
+
+    def shape(row):
+        return (padded_width(len(row["y"]) + row["horizon"], 156),)
+
+    return in_blocks(rows, shape, _replay_block, block_size=512)
 
 
 def _replay_block(rows, width):
@@ -54,13 +56,13 @@ def _replay_block(rows, width):
     differenced = []
     for row in rows:
         y = np.append(row["y"], [row["y"][-1]] * row["horizon"])
-        differenced.append(
-            np.diff(y[SEASON:] - y[:-SEASON] if row["seasonal_d"] else y, row["d"]) - row["mu"]
-        )
+        yearly = y[SEASON:] - y[:-SEASON] if row["seasonal_d"] else y
+        differenced.append(np.diff(yearly, row["d"]) - row["mu"])
     errors = whiten(stack(differenced, width)[0].T, ar, ma, seasonal_ar, seasonal_ma).T.copy()
 
     impulse = np.zeros((padded_width(1 + max(row["horizon"] for row in rows), SEASON), len(rows)))
     impulse[0] = 1
+    # With its two sides swapped, the equation turns residuals into values.
     psi = whiten(impulse, -ma, -ar, -seasonal_ma, -seasonal_ar)
     for order, times, step in (("d", 1, 1), ("d", 2, 1), ("seasonal_d", 1, SEASON)):
         psi = divide(psi, -np.array([[row[order] >= times for row in rows]], float), step)

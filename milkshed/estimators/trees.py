@@ -26,18 +26,19 @@ def boost(errors, features, lengths, spec):
     leaves = np.zeros((len(lengths), spec["trees"], forks + 1))
     for tree in range(spec["trees"]):
         grains = np.round((errors - corrections) / ERROR_GRAIN).astype(np.int64)
-        order, owner, node, size = by_value, np.arange(len(lengths)), 0 * lengths, lengths
+        # The open nodes: each one's series, its place in the heap, and its number of months.
+        owner, node, size = np.arange(len(lengths)), np.zeros_like(lengths), lengths
+        order = by_value
         for _ in range(spec["depth"]):
             start = size.cumsum() - size
             barred = _repeats(features, order) if has_ties else None
             column, left_size = _best_cuts(grains.take(order), barred, start, size, penalty)
             # A node that gains nothing keeps its infinite split value and sends everything left.
             split = left_size < size
-            around = order[column[split], (start + left_size)[split] - [[1], [0]]]
+            cut, feature = (start + left_size)[split], column[split]
+            below, above = (features[feature, order[feature, at]] for at in (cut - 1, cut))
             split_features[owner, tree, node] = column
-            split_values[owner[split], tree, node[split]] = features[
-                column[split], around
-            ].mean(axis=0)
+            split_values[owner[split], tree, node[split]] = (below + above) / 2
 
             order = _left_parts_first(order, column, start + left_size, size)
             owner = np.concatenate([owner, owner[split]])
@@ -87,9 +88,8 @@ def _best_cuts(grains, barred, start, size, penalty):
 
 def _left_parts_first(order, column, left_end, size):
     place = np.arange(order.shape[1])
+    along_split_feature = order.take(np.repeat(column * len(place), size) + place)
     goes_left = np.empty(len(place), bool)
-    goes_left[
-        order.take(np.repeat(column * len(place), size) + place)
-    ] = place < np.repeat(left_end, size)
+    goes_left[along_split_feature] = place < np.repeat(left_end, size)
     left = goes_left.take(order).ravel()
     return np.hstack([order.compress(side).reshape(len(order), -1) for side in (left, ~left)])

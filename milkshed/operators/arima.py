@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from milkshed.estimators.arima import search_orders
+from milkshed.estimators.arima import search_and_replay
 from milkshed.estimators.lag_filters import POLYNOMIALS, replay_models
 from milkshed.functions import arrays
 from milkshed.functions.normal import Z_95
@@ -32,8 +32,7 @@ FITTABLE = GAP | HAS_NULL | shorter_than(36) | CONSTANT
 # ``std_errors`` follows ar, ma, seasonal_ar and seasonal_ma, and ends with mu if that was fitted.
 SEARCH_RESULTS = (
     "ar array<double>, ma array<double>, seasonal_ar array<double>, seasonal_ma array<double>, "
-    "mu double, has_constant boolean, std_errors array<double>, sigma2 double, aic double, "
-    "models_tried int"
+    "mu double, has_constant boolean, std_errors array<double>, aic double, models_tried int"
 )
 REPLAY_RESULTS = "e array<double>, sigma2 double, forecasts array<double>, psi array<double>"
 ORDERS = {
@@ -46,16 +45,22 @@ ORDERS = {
 }
 
 
-def search(packed: DataFrame) -> DataFrame:
-    """Add the best model that a stepwise search on AIC finds to each series that can have one."""
+def search(packed: DataFrame, horizon: int | str = 0) -> DataFrame:
+    """The best model that a stepwise search on AIC finds for each series, already replayed."""
     stationary = with_differencing(usable(packed, FITTABLE))
-    inputs = {"w": "w", "allows_constant": "d + seasonal_d < 2"}
-    return estimate(stationary, search_orders, inputs, SEARCH_RESULTS, consumed=["w"])
+    inputs = {name: name for name in ("y", "w", "d", "seasonal_d")}
+    return estimate(
+        with_columns(stationary, n="size(y)", last_period=LAST_PERIOD),
+        search_and_replay,
+        inputs=inputs | {"allows_constant": "d + seasonal_d < 2", "horizon": str(horizon)},
+        results=f"{SEARCH_RESULTS}, {REPLAY_RESULTS}",
+        consumed=["periods", "y", "w"],
+    )
 
 
 def chosen_orders(models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    orders = named(n="size(y)", **ORDERS)
-    return models.select(*keys, *orders, "has_constant", "sigma2", "aic", "models_tried")
+    orders = named(**ORDERS)
+    return models.select(*keys, "n", *orders, "has_constant", "sigma2", "aic", "models_tried")
 
 
 def saved(packed: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,12 +75,11 @@ def replay(models: DataFrame, horizon: int | str = 0) -> DataFrame:
     ``sigma2`` is their mean square. ``psi`` is the series' response to a residual of 1.
     """
     inputs = {name: name for name in ("y", "d", "seasonal_d", "mu", *POLYNOMIALS)}
-    dated = with_columns(models.drop("sigma2"), last_period=LAST_PERIOD)
     return estimate(
-        dated,
+        with_columns(models, last_period=LAST_PERIOD),
         replay_models,
-        inputs | {"horizon": str(horizon)},
-        REPLAY_RESULTS,
+        inputs=inputs | {"horizon": str(horizon)},
+        results=REPLAY_RESULTS,
         consumed=["periods", "y"],
     )
 

@@ -48,6 +48,13 @@ def side_by_side(
     return with_columns(scored, error_label=percent_label("rel_error", 2, "%"))
 
 
+def holdout_chart(series: DataFrame, holdout: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every actual month, with the prediction, band and labelled error of the holdout months."""
+    actuals = series.selectExpr(*keys, "period", "volume AS actual")
+    chart = actuals.join(holdout.drop("actual", "residual"), [*keys, "period"], "left")
+    return with_columns(chart, error_label=percent_label("rel_error", 2, "%"))
+
+
 def bands(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """Each market's newest run, with a 95% band from the errors of all its other runs."""
     latest = forecasts.groupBy("market_id").agg(*named(run="max(struct(run_ts, vintage))"))

@@ -53,12 +53,9 @@ def name_problems(cells: DataFrame, lookup: DataFrame) -> DataFrame:
 def total_check(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per volume sheet and month: its stated total, its area rows' sum, and what a load stores."""
     matches = _alias_matches(lookup).where("kind = 'volume'").drop("kind")
-    rows = rows.where(sheets.IS_VOLUME_SHEET)
-    grid = sheets.grid(rows).withColumnRenamed("value", "litres")
+    grid = sheets.grid(rows.where(sheets.IS_VOLUME_SHEET)).withColumnRenamed("value", "litres")
     figures = grid.join(matches, ["office_id", "name"], "left")
-    # A month counts even if its sheet has no data rows.
-    months = sheets.headers(rows).selectExpr(*EDITION, "explode(headings.month) AS period")
-    totals = figures.unionByName(months, allowMissingColumns=True).groupBy(*EDITION, "period").agg(
+    totals = figures.groupBy(*EDITION, "period").agg(
         *named(
             stated_total=f"sum(IF(label = '{TOTAL_LABEL}', litres, NULL))",
             area_total="coalesce(sum(IF(region IS NULL, NULL, litres)), 0D)",

@@ -19,6 +19,7 @@ HEADER_ROW = 4
 # Column 2 holds the region in volume sheets and the month in price sheets.
 LABEL_COLUMN = 2
 AREA_COLUMN = 3
+ROWS_PER_BLOCK = 1024
 
 EDITION = ("office_id", "snapshot_date")
 # Sheets read from workbooks also carry their file, as one edition can land more than once.
@@ -41,36 +42,23 @@ def with_both_sheets(cells: DataFrame) -> DataFrame:
     return lookup_join(cells, complete, EDITION, ["row_no", "col_no"], "left_semi")
 
 
-def headers(rows: DataFrame) -> DataFrame:
-    """Each sheet's ``headings``: its data columns, with the month or the area that heads each."""
-    heading = f"""named_struct(
-        'col_no', top.key,
-        'month', IF({IS_VOLUME_SHEET} AND top.key > {AREA_COLUMN}, {cell.month("top.value")}, NULL),
-        'area', IF({IS_PRICE_SHEET} AND top.key > {LABEL_COLUMN}, top.value, NULL))"""
-    headings = f"""filter(transform(map_entries(cells), top -> {heading}),
-        heading -> heading.month IS NOT NULL OR heading.area IS NOT NULL)"""
-    return rows.where(f"row_no = {HEADER_ROW}").select(*_identity(rows), *named(headings=headings))
-
-
 def grid(rows: DataFrame) -> DataFrame:
-    """Every data row under every heading, blank cells included, with the ``value`` of numbers.
+    """Every row under every heading, blank cells included, with the ``value`` of numbers.
 
-    Volume rows count if their region is 1 or 2. Price rows count if they have a month and no blank
-    under any heading. Of each cell's ``name`` and ``period`` one comes from its row and the other
-    from its column, so both kinds of sheet are unpivoted in the same pass.
+    Below the header, volume rows count if their region is 1 or 2, and price rows if they have a
+    month and no blank under any heading. Of each cell's ``name`` and ``period`` one comes from its
+    row and the other from its column, so both kinds of sheet are unpivoted in the same pass.
     """
-    identity, label = _identity(rows), f"cells[{LABEL_COLUMN}]"
-    body = rows.where(f"row_no > {HEADER_ROW}").select(*identity, "row_no", "cells")
-    # As a left join this can never broadcast the rows, which would leave few tasks to unpivot them.
-    headed = lookup_join(body, headers(rows), identity, ["row_no"], "left")
+    label = f"IF(row_no > {HEADER_ROW}, cells[{LABEL_COLUMN}], NULL)"
     is_complete = "size(array_except(headings.col_no, map_keys(cells))) = 0"
     side = f"""named_struct(
         'label', {label},
         'area', cells[{AREA_COLUMN}],
         'region', IF({IS_VOLUME_SHEET}, {cell.region(label)}, NULL),
         'month', IF({IS_PRICE_SHEET} AND {is_complete}, {cell.month(label)}, NULL))"""
+    labelled = with_steps(_with_headings(rows), side=side)
     # Exploding the bare column would imply a not-null filter, and so make the join an inner one.
-    long = with_columns(with_steps(headed, side=side), top="explode(coalesce(headings, array()))")
+    long = with_columns(labelled, top="explode(coalesce(headings, array()))")
     located = named(
         kind=first_label({"volume": IS_VOLUME_SHEET}, "price"),
         col_no="top.col_no",
@@ -81,7 +69,8 @@ def grid(rows: DataFrame) -> DataFrame:
         period="coalesce(top.month, side.month)",
         cell_text="cells[top.col_no]",
     )
-    return with_columns(long.select(*identity, "row_no", *located), value=cell.number("cell_text"))
+    cells = long.select(*_identity(rows), "row_no", *located)
+    return with_columns(cells, value=cell.number("cell_text"))
 
 
 def report_cells(rows: DataFrame) -> DataFrame:
@@ -127,6 +116,30 @@ def fact_rows(cells: DataFrame, lookup: DataFrame, keep_unpriced: bool = True) -
     return with_prices(volume_rows(cells, lookup), price_rows(cells, lookup), keep_unpriced)
 
 
+def _with_headings(rows: DataFrame) -> DataFrame:
+    """Give each row its sheet's ``headings``: the data columns, each with its month or its area.
+
+    The header is copied once for each block of rows, so a long sheet spreads over many tasks. As
+    a left join this can never broadcast the rows, which would leave few tasks to unpivot them.
+    """
+    sheet = _identity(rows)
+    blocked = with_columns(rows, block=f"row_no div {ROWS_PER_BLOCK}")
+    # The join would add this filter on one side only, and the sides could not share their shuffle.
+    blocked = blocked.where(" AND ".join(f"{column} IS NOT NULL" for column in sheet))
+    outline = named(
+        header=f"first(IF(row_no = {HEADER_ROW}, cells, NULL), true)", blocks="collect_set(block)"
+    )
+    heading = f"""named_struct(
+        'col_no', top.key,
+        'month', IF({IS_VOLUME_SHEET} AND top.key > {AREA_COLUMN}, {cell.month("top.value")}, NULL),
+        'area', IF({IS_PRICE_SHEET} AND top.key > {LABEL_COLUMN}, top.value, NULL))"""
+    headings = f"""filter(transform(map_entries(header), top -> {heading}),
+        heading -> heading.month IS NOT NULL OR heading.area IS NOT NULL)"""
+    headers = with_steps(blocked.groupBy(sheet).agg(*outline), headings=headings)
+    copies = headers.selectExpr(*sheet, "headings", "explode(blocks) AS block")
+    return blocked.join(copies, [*sheet, "block"], "left")
+
+
 def _identity(rows: DataFrame) -> list[str]:
     return [column for column in SHEET_IDENTITY if column in rows.columns]
 

@@ -57,16 +57,18 @@ def saved_scores(split: DataFrame, models: DataFrame, keys: Sequence[str]) -> Da
     forecast_of = f"get(forecasts, {months_apart('period', 'last_period')} - 1)"
     aligned = with_columns(replayed, forecasts=f"transform(test_periods, period -> {forecast_of})")
     scores = _with_scores(aligned).select("model_id", *keys, "n", *SCORES)
-    ranked = with_group_totals(scores, keys, ["model_id"], best=_lowest_error("model_id"))
+    ranked = with_group_totals(scores, keys, ["model_id"], best=_lowest("mape_frac", "model_id"))
     return with_columns(ranked, is_best="model_id <=> best.model_id").drop("best")
 
 
-def grid_search(split: DataFrame, keys: Sequence[str], with_fits: bool = False) -> DataFrame:
+def grid_search(
+    split: DataFrame, keys: Sequence[str], criterion: str = "mape_frac", with_fits: bool = False
+) -> DataFrame:
     """Fit every candidate to every series' training months and score it on the test months.
 
     A candidate that fails keeps its row, with null parameters and scores. ``is_best`` marks the
-    lowest percentage error, which is optimistic because the test months also make the choice.
-    ``with_fits`` also keeps the training values ``y`` and their one-step ``fits``.
+    lowest ``criterion``, which is any of the scores; a test error that makes the choice is
+    optimistic. ``with_fits`` also keeps the training values ``y`` and their one-step ``fits``.
     """
     variants = (f"struct{(at, *choice)!r}" for at, choice in enumerate(product(*GRID.values())))
     candidates = f"inline(array({', '.join(variants)})) AS (candidate_id, {', '.join(GRID)})"
@@ -83,7 +85,7 @@ def grid_search(split: DataFrame, keys: Sequence[str], with_fits: bool = False)
     )
     weights = {name: f"parameters[{at}]" for at, name in enumerate(WEIGHTS)}
     scored = _with_scores(with_columns(fitted, **weights))
-    best = f"({_lowest_error('candidate_id')} {over(keys)}).candidate_id"
+    best = f"({_lowest(criterion, 'candidate_id')} {over(keys)}).candidate_id"
     return with_columns(scored, is_best=f"candidate_id <=> {best}")
 
 
@@ -131,5 +133,8 @@ def _with_scores(replayed: DataFrame) -> DataFrame:
     )
 
 
-def _lowest_error(identifier: str) -> str:
-    return f"min(IF(mape_frac IS NULL, NULL, struct(mape_frac, {identifier})))"
+def _lowest(score: str, identifier: str) -> str:
+    """An aggregate for the best row. Null scores never win, and ties go to the lowest id."""
+    if score not in SCORES:
+        raise ValueError(f"unknown score {score!r}; choose one of {', '.join(SCORES)}")
+    return f"min(IF({score} IS NULL, NULL, struct({score}, {identifier})))"

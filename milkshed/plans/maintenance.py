@@ -1,6 +1,7 @@
 """Remove or repair stored rows. Figures for afterwards are always read back from the table."""
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from milkshed.operators import editions, runs, sheets
 from milkshed.operators.profiling import before_and_after
 from milkshed.plans.ingest import high_water_mark, open_edition, unpivot_sheets
+from milkshed.plans.together import run_together
 from milkshed.sources.warehouse import Warehouse, vintage_partition
 
 
@@ -21,9 +23,8 @@ def delete_vintage(warehouse: Warehouse, vintage: str) -> DataFrame:
 
 def find_run(warehouse: Warehouse, vintage: str, run_ts: datetime) -> DataFrame:
     """The rows that ``delete_run`` would remove."""
-    return warehouse.forecasts.read([vintage_partition(vintage)]).where(
-        runs.is_run(vintage, run_ts)
-    )
+    candidates = warehouse.forecasts.read([vintage_partition(vintage)])
+    return candidates.where(runs.is_run(vintage, run_ts))
 
 
 def delete_run(warehouse: Warehouse, vintage: str, run_ts: datetime) -> DataFrame:
@@ -65,13 +66,18 @@ def reload_periods(
     """
     fact, outputs = warehouse.fact, warehouse.outputs("reload")
     before, label = fact.read(), f"reload {first} to {last} from {snapshot_date}"
-    if not fact.has_change(label):
+
+    def from_workbooks() -> DataFrame:
         rows = open_edition(files, snapshot_date, outputs / "workbooks")
-        offered = sheets.fact_rows(unpivot_sheets(rows, outputs / "workbooks"), lookup)
-        if cells is not None:
-            sent = sheets.with_both_sheets(cells.where(F.col("snapshot_date") == snapshot_date))
-            sent = unpivot_sheets(sheets.sheet_rows(sent), outputs / "cells")
-            offered = offered.unionByName(sheets.fact_rows(sent, lookup))
+        return sheets.fact_rows(unpivot_sheets(rows, outputs / "workbooks"), lookup)
+
+    def from_cells() -> DataFrame:
+        sent = sheets.with_both_sheets(cells.where(F.col("snapshot_date") == snapshot_date))
+        return sheets.fact_rows(unpivot_sheets(sheets.sheet_rows(sent), outputs / "cells"), lookup)
+
+    if not fact.has_change(label):
+        loads = [from_workbooks] if cells is None else [from_workbooks, from_cells]
+        offered = reduce(DataFrame.unionByName, run_together(warehouse.spark, *loads))
         delete_periods(warehouse, first, last)
         fact.append(editions.after_mark(offered, high_water_mark(fact)), label)
     return before_and_after(before, fact.read(), ["market_id", "period"], summed=["volume"])

@@ -42,8 +42,7 @@ def comparable(series: DataFrame, train_end: date) -> DataFrame:
 
 
 def arima_with_test_forecasts(split: DataFrame) -> DataFrame:
-    """Each series' chosen ARIMA model, replayed through its ``n`` training months and beyond."""
-    return arima.replay(arima.search(split.selectExpr("*", "size(y) AS n")), "size(test_y)")
+    return arima.search(split, horizon="size(test_y)")
 
 
 def summarise_winners(fact: DataFrame, train_end: date, test_end: date) -> DataFrame:

@@ -1,7 +1,6 @@
 """Weekly company totals into and out of text files."""
 
-from datetime import timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,17 +37,17 @@ def export_weekly_split(
     outputs = warehouse.outputs("weekly_exports")
     weeks = materialize(weekly.rollup(deliveries, strike_days))
     latest = weeks.agg(F.max("week_start")).first()[0]
-    is_training = F.col("week_start") <= F.lit(
-        latest and latest - timedelta(weeks=validation_weeks)
+    is_training = F.col("week_start") <= F.date_sub(F.lit(latest), 7 * validation_weeks)
+
+    def export_and_read_back(split: str, rows: DataFrame) -> DataFrame:
+        headed = rows.withColumnsRenamed(weekly_files.HEADINGS)
+        export_text(headed, outputs, split)
+        read_back = read_export(outputs, split, headed.schema).toDF(*rows.columns)
+        return read_back.selectExpr(f"'{split}' AS split", "*")
+
+    training, validation = run_together(
+        warehouse.spark,
+        partial(export_and_read_back, "training", weeks.where(is_training)),
+        partial(export_and_read_back, "validation", weeks.where(~is_training)),
     )
-    parts = dict(zip(weekly_files.SPLITS, (weeks.where(is_training), weeks.where(~is_training))))
-    exports = (
-        partial(export_text, part.withColumnsRenamed(weekly_files.HEADINGS), outputs, name)
-        for name, part in parts.items()
-    )
-    run_together(warehouse.spark, *exports)
-    read_back = (
-        read_export(outputs, name, weeks.schema).selectExpr(f"'{name}' AS split", "*")
-        for name in parts
-    )
-    return reduce(DataFrame.unionByName, read_back)
+    return training.unionByName(validation)

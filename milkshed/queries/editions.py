@@ -72,6 +72,11 @@ def area_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_audits.name_problems(read_cells(spark, data_dir), read_lookup(spark, data_dir))
 
 
+def stray_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that a load quarantines, with their place, so that offices can correct them."""
+    return sheets.stray_cells(sheets.report_cells(_sheet_rows(spark, data_dir)))
+
+
 def sheet_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each volume sheet's own totals against its area rows and against what a load stores."""
     return sheet_audits.total_check(_sheet_rows(spark, data_dir), read_lookup(spark, data_dir))

@@ -18,8 +18,9 @@ month_columns AS (
     FROM volume_sheet WHERE row_no = 4 AND col_no > 3 AND as_month IS NOT NULL),
 area_rows AS (
     SELECT office_id, snapshot_date, row_no, r.number::INT AS region, a.cell_text AS volume_alias
-    FROM volume_sheet r JOIN volume_sheet a USING (office_id, snapshot_date, row_no)
-    WHERE row_no > 4 AND r.col_no = 2 AND r.number IN (1, 2) AND a.col_no = 3),
+    FROM volume_sheet r LEFT JOIN (SELECT * FROM volume_sheet WHERE col_no = 3) a
+        USING (office_id, snapshot_date, row_no)
+    WHERE row_no > 4 AND r.col_no = 2 AND r.number IN (1, 2)),
 volumes AS (
     SELECT office_id, snapshot_date, market_id, region, period, number AS volume,
         area_name, area_code
@@ -34,7 +35,7 @@ month_rows AS (
     SELECT office_id, snapshot_date, row_no, as_month AS period
     FROM price_sheet WHERE row_no > 4 AND col_no = 2 AND as_month IS NOT NULL),
 complete_months AS (
-    SELECT office_id, snapshot_date, price_alias, period, number AS price
+    SELECT office_id, snapshot_date, row_no, col_no, price_alias, period, cell_text, number AS price
     FROM month_rows JOIN area_columns USING (office_id, snapshot_date)
         LEFT JOIN price_sheet USING (office_id, snapshot_date, row_no, col_no)
     QUALIFY bool_and(cell_text IS NOT NULL) OVER (PARTITION BY office_id, snapshot_date, row_no)),
@@ -105,7 +106,8 @@ WHERE later.volume <> earlier.volume"""
 
 AREA_NAME_AUDIT = f"""{SHEETS},
 seen AS (
-    SELECT office_id, 'volume' AS kind, volume_alias AS name, snapshot_date FROM area_rows
+    SELECT office_id, 'volume' AS kind, volume_alias AS name, snapshot_date
+    FROM area_rows WHERE volume_alias IS NOT NULL
     UNION SELECT office_id, 'price', price_alias, snapshot_date FROM area_columns),
 matched AS (
     SELECT *, (
@@ -117,6 +119,16 @@ SELECT office_id, kind, name, matches,
     count(*) AS editions, max(snapshot_date) AS last_seen
 FROM matched WHERE matches <> 1 GROUP BY ALL"""
 
+STRAY_SHEET_CELLS = f"""{SHEETS}
+SELECT office_id, snapshot_date, 'volume' AS kind, row_no, col_no, volume_alias AS name, period,
+    cell_text
+FROM area_rows JOIN month_columns USING (office_id, snapshot_date)
+    JOIN volume_sheet USING (office_id, snapshot_date, row_no, col_no)
+WHERE number IS NULL AND cell_text <> 'nd'
+UNION ALL
+SELECT office_id, snapshot_date, 'price', row_no, col_no, price_alias, period, cell_text
+FROM complete_months WHERE price IS NULL AND cell_text <> 'nd'"""
+
 SHEET_TOTAL_CHECK = f"""{SHEETS},
 labelled AS (
     SELECT c.*, l.cell_text AS label, l.number AS region

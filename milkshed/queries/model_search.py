@@ -13,11 +13,15 @@ from milkshed.sources.tables import read_fact
 
 
 def smoothing_grid_search(
-    spark: SparkSession, data_dir: str, train_end: date = TRAIN_END, test_end: date = TEST_END
+    spark: SparkSession,
+    data_dir: str,
+    train_end: date = TRAIN_END,
+    test_end: date = TEST_END,
+    criterion: str = "mape_frac",
 ) -> DataFrame:
-    """24 Holt-Winters variants per market with their scores, marking the lowest test error."""
-    candidates = smoothing.grid_search(_split(spark, data_dir, train_end, test_end), MARKET)
-    return smoothing.scoreboard(candidates, MARKET)
+    """24 Holt-Winters variants per market with their scores, marking the best by one of them."""
+    split = _split(spark, data_dir, train_end, test_end)
+    return smoothing.scoreboard(smoothing.grid_search(split, MARKET, criterion), MARKET)
 
 
 def smoothing_best_forecast(

@@ -5,13 +5,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milkshed.operators import accuracy, boosted_trend, features
+from milkshed.operators import accuracy, boosted_trend, features, outlook
 from milkshed.operators.boosted_trend import MODELLABLE
-from milkshed.operators.packed import pack, usable
-from milkshed.operators.series import MARKET, monthly_volume
+from milkshed.operators.packed import pack, unpack, usable
+from milkshed.operators.series import MARKET, between, monthly_volume
+from milkshed.operators.skew import spread
 from milkshed.plans import develop, publish
-from milkshed.queries.defaults import BACKFILL_CUTOFFS, FORECAST_CUTOFF, TEST_END
+from milkshed.queries.defaults import BACKFILL_CUTOFFS, ERROR_CHART_START, FORECAST_CUTOFF, TEST_END
 from milkshed.queries.sandbox import empty_warehouse, warehouse_with
+from milkshed.sources.scratch import materialize
 from milkshed.sources.tables import read_fact
 
 
@@ -37,6 +39,13 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.standard_measures(boosted_trend.holdout(series, keys), keys)
 
 
+def holdout_chart(spark: SparkSession, data_dir: str, first: date = ERROR_CHART_START) -> DataFrame:
+    """Each market's recent actuals beside the monthly model's holdout predictions and errors."""
+    markets = materialize(usable(_markets(spark, data_dir), MODELLABLE))
+    holdout = boosted_trend.holdout(spread(markets, MARKET), MARKET)
+    return outlook.holdout_chart(between(unpack(markets, MARKET), first), holdout, MARKET)
+
+
 def develop_monthly_model(
     spark: SparkSession, data_dir: str, cutoff: date | None = None
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from milkshed.sources.tables import read_parquet, stream_parquet, table_path
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FILE_NAME = "substring_index(path, '/', -1)"
-# The folder nearest to the file that is named like ``office=17`` gives the office.
+# The folder nearest to the file that is named like ``office=17`` gives the office. Files outside
+# such a folder belong to office 0, which suits a single source of reports.
 OFFICE_FOLDER = r".*/office=([0-9]+)/"
 
 
@@ -27,7 +28,7 @@ def landed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_reports(spark: SparkSession, landing: str) -> DataFrame:
-    """The report files of a packed table, or those anywhere under ``landing/office=<id>/``."""
+    """The report files of a packed table, or those anywhere under ``landing``."""
     if _is_packed(landing):
         return read_parquet(spark, landing, "report_files")
     return _as_report_files(_loose_files(spark.read, landing))
@@ -69,7 +70,7 @@ def _as_report_files(files: DataFrame) -> DataFrame:
     return files.select(
         named(
             file_id="xxhash64(path)",
-            office_id=f"try_cast(regexp_extract(path, r'{OFFICE_FOLDER}') AS bigint)",
+            office_id=f"coalesce(try_cast(regexp_extract(path, r'{OFFICE_FOLDER}') AS bigint), 0)",
             file_name=FILE_NAME,
             landed_at="cast(modificationTime AS timestamp_ntz)",
             content="content",

@@ -50,10 +50,8 @@ def _read_archive(archive, sheet_name):
 def _links(archive, part):
     """The parts that ``part`` refers to, under their link ids and under their kinds."""
     folder, name = posixpath.split(part)
-    links = {}
-    for link in ElementTree.fromstring(
-        archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))
-    ):
+    listing, links = archive.read(posixpath.join(folder, "_rels", f"{name}.rels")), {}
+    for link in ElementTree.fromstring(listing):
         target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         links[link.attrib["Id"]] = links[posixpath.basename(link.attrib["Type"])] = target
     return links

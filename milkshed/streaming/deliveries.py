@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from milkshed.operators import weekly
-from milkshed.operators.skew import lookup_join
 from milkshed.sources.stored_table import Layout, StoredTable, by_month
 from milkshed.sources.warehouse import Warehouse
 from milkshed.streaming.batches import start
@@ -34,12 +33,9 @@ def follow_weeks(
 
     def apply(batch: DataFrame) -> None:
         arrived = ledger.insert_new(weekly.distinct_deliveries(batch), ["delivery_id"])
-        months = ledger.partitions_of(arrived)
+        weeks = weekly.weekly_totals(ledger.read(ledger.partitions_of(arrived)), strike_days)
         # Weeks are taken from all that arrived, so a stop between the two writes is made good.
         touched = arrived.select(*weekly.WEEK).distinct()
-        affected = lookup_join(
-            ledger.read(months), touched, weekly.WEEK, ["delivery_id"], "left_semi"
-        )
-        totals.upsert(weekly.weekly_totals(affected, strike_days), weekly.WEEK)
+        totals.upsert(weeks.join(touched, list(weekly.WEEK), "left_semi"), weekly.WEEK)
 
     return start(deliveries.drop("remark"), warehouse.stream_checkpoint("weeks"), apply, every)

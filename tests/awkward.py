@@ -197,9 +197,15 @@ def sheet_cells() -> list[tuple]:
             only_title = (office, kind) == (14, "price") and row_no > 1
             only_header = (office, snapshot) == (15, SNAPSHOTS[1]) and row_no > 4
             if not (lacks_sheet or only_title or only_header):
-                rows += [
-                    (office, snapshot, SHEET_NAMES[kind], row_no, col_no, text)
-                ] * (1 + (col_no == 5))
+                copies = 2 if col_no == 5 else 1
+                rows += [(office, snapshot, SHEET_NAMES[kind], row_no, col_no, text)] * copies
+    # A very long and wide sheet whose header looks like a data row, and the same without a header.
+    far = {(4, 2): "1", (4, 3): "Alto", (4, 16_384): "2023-12-01", (4, 4): "45261"}
+    for row_no in (1023, 1024, 5000, 2**31 - 1):
+        far |= {(row_no, 2): "2", (row_no, 3): "Alto", (row_no, 16_384): str(row_no)}
+    for (row_no, col_no), text in far.items():
+        for day in (1, 2) if row_no > 4 else (1,):
+            rows.append((16, date(2024, 1, day), SHEET_NAMES["volume"], row_no, col_no, text))
     return rows
 
 
@@ -290,9 +296,8 @@ def deliveries() -> list[tuple]:
         producer, litres = draw.choice([None, 1, 2, 3, HUGE_ID]), draw.choice(
             [None, 0, -5, 40, 10**12]
         )
-        rows += [
-            (delivery_id, company, producer, day, litres, datetime(2022, 3, 1), None)
-        ] * draw.choice([1, 1, 3])
+        row = (delivery_id, company, producer, day, litres, datetime(2022, 3, 1), None)
+        rows += [row] * draw.choice([1, 1, 3])
     draw.shuffle(rows)
     return rows
 

@@ -138,12 +138,12 @@ def regression_tree(features, errors, depth, penalty):
     def score(part):
         return part.sum() ** 2 / (len(part) + penalty)
 
-    cuts = [
-        column < value for column in features.T for value in np.unique(column)[1:]
-    ] if depth else []
-    left = max(cuts, key=lambda left: score(errors[left]) + score(errors[~left]), default=None)
     values = np.full(len(errors), errors.sum() / (len(errors) + penalty))
-    if left is not None and score(errors[left]) + score(errors[~left]) > score(errors):
+    cuts = [column < value for column in features.T for value in np.unique(column)[1:]]
+    if not (depth and cuts):
+        return values
+    left = max(cuts, key=lambda left: score(errors[left]) + score(errors[~left]))
+    if score(errors[left]) + score(errors[~left]) > score(errors):
         for side in (left, ~left):
             values[side] = regression_tree(features[side], errors[side], depth - 1, penalty)
     return values

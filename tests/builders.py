@@ -124,9 +124,8 @@ def raw_workbook(bodies: dict[str, str], shared_items: str = "") -> bytes:
         "xl/texts.xml": f'<sst xmlns="{SHEET_SPACE}">{shared_items}</sst>',
     }
     for at, body in enumerate(bodies.values()):
-        parts[
-            f"xl/tabs/{at}.xml"
-        ] = f'<worksheet xmlns="{SHEET_SPACE}"><sheetData>{body}</sheetData></worksheet>'
+        sheet = f'<worksheet xmlns="{SHEET_SPACE}"><sheetData>{body}</sheetData></worksheet>'
+        parts[f"xl/tabs/{at}.xml"] = sheet
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, text in parts.items():

@@ -135,9 +135,8 @@ def test_components_fit_every_suitable_market(spark, request, folder):
             [list(row.values())[2:] for row in rows if row["market_id"] == key]
         ).T
         assert np.isfinite(fitted).all() and fitted == pytest.approx(trend + seasonal + boost)
-        assert np.sum((actual - fitted) ** 2) <= np.sum(
-            (actual - trend - seasonal) ** 2
-        ) + 1e-24 * actual @ actual
+        without_boost = np.sum((actual - trend - seasonal) ** 2)
+        assert np.sum((actual - fitted) ** 2) <= without_boost + 1e-24 * actual @ actual
 
 
 @pytest.mark.parametrize(

@@ -37,9 +37,8 @@ def squared_error(model, y):
         seasons.append(
             gamma * (value / expected if scales else value - expected) + (1 - gamma) * season
         )
-        level, slope = new_level, beta * (
-            new_level / level if grows else new_level - level
-        ) + (1 - beta) * carried
+        step = new_level / level if grows else new_level - level
+        level, slope = new_level, beta * step + (1 - beta) * carried
     return sse
 
 
@@ -115,12 +114,19 @@ def test_only_multiplicative_candidates_of_non_positive_series_fail(spark, awkwa
         assert bool(scored) == (market_id != 12)
 
 
+def test_any_score_can_make_the_choice(spark):
+    split = split_after(packed(spark, one=seasonal_volumes(156, seed=2)), TRAIN_END).drop("name")
+    rows = records(smoothing.grid_search(split, [], criterion="bic").orderBy("bic"))
+    assert [row["is_best"] for row in rows] == [True] + [False] * 23
+    with pytest.raises(ValueError, match="unknown score"):
+        smoothing.grid_search(split, [], criterion="luck")
+
+
 def test_winners_beat_repeating_last_year(spark, data_dir):
     series = brute_force.market_series(data_dir, TEST_END)
     rows = records(model_search.smoothing_best_forecast(spark, data_dir))
-    assert len({(row["market_id"], row["candidate_id"]) for row in rows}) == len(
-        {row["market_id"] for row in rows}
-    ) > 20
+    winners = {(row["market_id"], row["candidate_id"]) for row in rows}
+    assert len(winners) == len(dict(winners)) > 20
     for row in rows:
         assert row["actual"] == series[row["market_id"]][row["period"]] and math.isfinite(
             row["prediction"]
@@ -131,9 +137,8 @@ def test_winners_beat_repeating_last_year(spark, data_dir):
         (brute_force.year_ago(series[row["market_id"]], row["period"]), row["actual"])
         for row in tested
     )
-    assert brute_force.median_miss(
-        (row["prediction"], row["actual"]) for row in tested
-    ) < brute_force.median_miss(naive)
+    found = ((row["prediction"], row["actual"]) for row in tested)
+    assert brute_force.median_miss(found) < brute_force.median_miss(naive)
 
 
 def test_the_study_writes_every_table_and_they_agree(spark, awkward_dir, warehouse):
@@ -141,9 +146,8 @@ def test_the_study_writes_every_table_and_they_agree(spark, awkward_dir, warehou
     outputs, by_key = warehouse.outputs("study"), {
         (row["market_id"], row["family"]): row for row in rows
     }
-    assert sorted(by_key) == list(
-        product(STUDIED_MARKETS, ("arima", "smoothing"))
-    ) and len(rows) == len(by_key)
+    assert sorted(by_key) == list(product(STUDIED_MARKETS, ("arima", "smoothing")))
+    assert len(rows) == len(by_key)
     assert len(outputs.folder.names()) == 14
     assert all(outputs.read(name).count() for name in outputs.folder.names())
     reasons = {
