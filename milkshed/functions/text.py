@@ -1,8 +1,5 @@
 """Labels and number formats for reports."""
 
-# Enough decimal places to spell out the smallest double.
-ALL_DECIMALS = 325
-
 
 def replace_first(text: str, old: str, new: str) -> str:
     """Replace only the first occurrence; ``old`` and ``new`` are SQL expressions too."""
@@ -16,11 +13,18 @@ def percent_label(fraction: str, decimals: int, suffix: str) -> str:
     return f"IF(({fraction}) IS NULL, NULL, regexp_replace({digits}, '^-0$', '0') || '{suffix}')"
 
 
-def decimal_comma(number: str) -> str:
-    """A double in full, with a decimal comma and no exponent, so that it reads back exactly."""
-    usual = f"{number} IS NULL OR {number} = 0 OR (abs({number}) >= 1e-3 AND abs({number}) < 1e7)"
-    text = f"IF({usual}, string({number}), format_string('%.{ALL_DECIMALS}f', {number}))"
-    return f"replace({_without_trailing_zeros(text)}, '.', ',')"
+def decimal_comma(text: str) -> str:
+    """Rewrite a double's text with a decimal comma and no exponent. No digit is lost."""
+    power = f"int(substring_index({text}, 'E', -1))"
+    leading_zeros = f"'0,' || repeat('0', -1 - {power}) || '$1$2'"
+    small = rf"regexp_replace({text}, r'(\d)\.(\d*?)0?E.*', {leading_zeros})"
+    padded = f"replace(substring_index({text}, 'E', 1), '.') || repeat('0', {power})"
+    large = _without_trailing_zeros(f"overlay({padded}, '.', instr({text}, '.') + {power}, 0)")
+    return f"""CASE
+        WHEN endswith({text}, '.0') THEN substring_index({text}, '.', 1)
+        WHEN NOT contains({text}, 'E') THEN replace({text}, '.', ',')
+        WHEN contains({text}, 'E-') THEN {small}
+        ELSE replace({large}, '.', ',') END"""
 
 
 def from_decimal_comma(text: str) -> str:

@@ -10,7 +10,7 @@ from milkshed.functions.sql import named, over, with_columns
 from milkshed.operators import runs
 from milkshed.operators.features import DAILY, MONTHLY
 from milkshed.operators.runs import RUN
-from milkshed.operators.skew import lookup_join, number_within
+from milkshed.skew import lookup_join, number_within
 from milkshed.sources.scratch import materialize
 
 # About 0.05% rank error on the quantiles.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milkshed.functions.sql import EARLIER_ROWS, named, over, with_columns
 from milkshed.operators.sheets import EDITION
-from milkshed.operators.skew import lookup_join, with_group_totals
+from milkshed.skew import lookup_join, with_group_totals
 from milkshed.sources.schemas import columns_of
 
 FACT_KEY = ("market_id", "area_code", "region", "period")
@@ -51,6 +51,6 @@ def newest_figures(rows: DataFrame) -> DataFrame:
 def with_merge_action(incoming: DataFrame, kept: DataFrame, before: DataFrame) -> DataFrame:
     """The two parts of a merged fact, labelled as ``replaced``, ``inserted`` or ``kept``."""
     key = list(FACT_KEY)
-    replaced = before.select(key).join(incoming, key, "left_semi").distinct()
+    replaced = before.select(key).distinct().join(incoming, key, "left_semi")
     labelled = incoming.join(with_columns(replaced, action="'replaced'"), key, "left")
     return with_columns(kept, action="'kept'").unionByName(labelled.fillna("inserted", ["action"]))

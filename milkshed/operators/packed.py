@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from milkshed.functions import arrays
 from milkshed.functions.dates import months_apart
 from milkshed.functions.sql import first_label, named, with_columns, with_steps
-from milkshed.operators.skew import lookup_join, spread
+from milkshed.skew import lookup_join, spread
 from milkshed.workers import map_batches
 
 FIRST_PERIOD = "get(periods, 0)"
@@ -93,9 +93,13 @@ def split_after(packed: DataFrame, train_end: date | str) -> DataFrame:
 
 def levels_and_changes(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each series in two forms: ``level`` as it is, and ``difference`` as its monthly changes."""
-    changes = f"'difference', {arrays.after('periods', 1)}, {arrays.differences('y')}"
-    return packed.selectExpr(
-        *keys, f"stack(2, 'level', periods, y, {changes}) AS (form, periods, y)"
+    forms = packed.selectExpr(
+        *keys, "explode(array('level', 'difference')) AS form", "periods", "y"
+    )
+    return with_columns(
+        forms,
+        periods=f"IF(form = 'level', periods, {arrays.after('periods', 1)})",
+        y=f"IF(form = 'level', y, {arrays.differences('y')})",
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from milkshed.functions.dates import iso_date
 from milkshed.functions.sql import first_label, named, with_columns
 from milkshed.operators.sheets import EDITION, HEADER_ROW, IS_DATA_CELL, SHEET_NAMES
-from milkshed.operators.skew import fill_cores, with_group_totals
+from milkshed.skew import fill_cores, with_group_totals
 from milkshed.sources.xlsx import read_sheet
 from milkshed.workers import map_batches
 

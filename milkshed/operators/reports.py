@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from milkshed.functions.metrics import relative_error
 from milkshed.functions.sql import named, with_columns
 from milkshed.functions.text import replace_first
-from milkshed.operators.skew import lookup_join
+from milkshed.skew import lookup_join
 
 # The dashboards' name for the actuals, and how they shorten the usual vintage names.
 ACTUALS_NAME = "Dato Real"

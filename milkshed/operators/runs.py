@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from milkshed.functions.dates import months_apart
 from milkshed.functions.sql import named, with_columns
 from milkshed.operators.features import HORIZON
-from milkshed.operators.skew import number_within, with_group_totals
+from milkshed.skew import number_within, with_group_totals
 from milkshed.sources.schemas import columns_of
 
 RUN = ("market_id", "vintage", "run_ts")

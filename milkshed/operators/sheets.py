@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from milkshed.functions import cells as cell
 from milkshed.functions.sql import first_label, named, with_columns, with_steps
-from milkshed.operators.skew import lookup_join
+from milkshed.skew import lookup_join
 from milkshed.sources.schemas import columns_of
 
 # The sheet that each kind of report must have. The first name ends in a space.
@@ -126,16 +126,15 @@ def _with_headings(rows: DataFrame) -> DataFrame:
     blocked = with_columns(rows, block=f"row_no div {ROWS_PER_BLOCK}")
     # The join would add this filter on one side only, and the sides could not share their shuffle.
     blocked = blocked.where(" AND ".join(f"{column} IS NOT NULL" for column in sheet))
-    outline = named(
-        header=f"first(IF(row_no = {HEADER_ROW}, cells, NULL), true)", blocks="collect_set(block)"
-    )
+    tops = with_steps(blocked, header=f"IF(row_no = {HEADER_ROW}, cells, NULL)")
+    outline = named(header="first(header, true)", blocks="collect_set(block)")
     heading = f"""named_struct(
         'col_no', top.key,
         'month', IF({IS_VOLUME_SHEET} AND top.key > {AREA_COLUMN}, {cell.month("top.value")}, NULL),
         'area', IF({IS_PRICE_SHEET} AND top.key > {LABEL_COLUMN}, top.value, NULL))"""
     headings = f"""filter(transform(map_entries(header), top -> {heading}),
         heading -> heading.month IS NOT NULL OR heading.area IS NOT NULL)"""
-    headers = with_steps(blocked.groupBy(sheet).agg(*outline), headings=headings)
+    headers = with_steps(tops.groupBy(sheet).agg(*outline), headings=headings)
     copies = headers.selectExpr(*sheet, "headings", "explode(blocks) AS block")
     return blocked.join(copies, [*sheet, "block"], "left")
 

@@ -25,7 +25,7 @@ from milkshed.operators.packed import (
     shorter_than,
     usable,
 )
-from milkshed.operators.skew import task_count, with_group_totals
+from milkshed.skew import task_count, with_group_totals
 
 REPLAYABLE = GAP | HAS_NULL | shorter_than(24)
 SAVED_HORIZON = 12

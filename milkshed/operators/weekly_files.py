@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from milkshed.functions.dates import iso_date
 from milkshed.functions.sql import first_label, with_columns, with_steps
-from milkshed.operators.skew import fill_cores
+from milkshed.skew import fill_cores
 from milkshed.sources.text_exports import BYTE_ORDER_MARK
 
 SPLITS = ("training", "validation")

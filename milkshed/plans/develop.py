@@ -8,10 +8,10 @@ from milkshed.operators import accuracy, boosted_trend, features
 from milkshed.operators.boosted_trend import MODELLABLE, Specification
 from milkshed.operators.packed import GAP, HAS_NULL, pack, skipped, split_after, unpack, usable
 from milkshed.operators.series import MARKET, monthly_volume
-from milkshed.operators.skew import spread
 from milkshed.operators.splits import holdout_split
 from milkshed.plans.model_store import ModelStore
 from milkshed.plans.together import run_together, write_together
+from milkshed.skew import spread
 from milkshed.sources.scratch import materialize
 from milkshed.sources.warehouse import Warehouse
 

@@ -12,9 +12,9 @@ from milkshed.operators.boosted_trend import MODELLABLE
 from milkshed.operators.packed import pack, skipped, split_after, unpack, usable
 from milkshed.operators.reports import STORED_PREFIX
 from milkshed.operators.series import AREA, MARKET, monthly_volume
-from milkshed.operators.skew import spread, with_group_totals
 from milkshed.plans.model_store import ModelStore
 from milkshed.plans.together import run_together
+from milkshed.skew import spread, with_group_totals
 from milkshed.sources.outputs import Outputs
 from milkshed.sources.scratch import materialize
 from milkshed.sources.text_exports import export_text

@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from milkshed.operators.skew import fill_cores
 from milkshed.plans.model_store import ModelStore
 from milkshed.plans.together import run_together
+from milkshed.skew import fill_cores
 from milkshed.sources.warehouse import Warehouse
 
 IMPORT_LABEL = "initial import"

@@ -23,8 +23,8 @@ from milkshed.operators.packed import (
     usable,
 )
 from milkshed.operators.series import MARKET, monthly_volume
-from milkshed.operators.skew import spread
 from milkshed.plans.together import run_together, write_together
+from milkshed.skew import spread
 from milkshed.sources.scratch import materialize
 from milkshed.sources.warehouse import Warehouse
 

@@ -9,10 +9,10 @@ from milkshed.operators import accuracy, boosted_trend, features, outlook
 from milkshed.operators.boosted_trend import MODELLABLE
 from milkshed.operators.packed import pack, unpack, usable
 from milkshed.operators.series import MARKET, between, monthly_volume
-from milkshed.operators.skew import spread
 from milkshed.plans import develop, publish
 from milkshed.queries.defaults import BACKFILL_CUTOFFS, ERROR_CHART_START, FORECAST_CUTOFF, TEST_END
 from milkshed.queries.sandbox import empty_warehouse, warehouse_with
+from milkshed.skew import spread
 from milkshed.sources.scratch import materialize
 from milkshed.sources.tables import read_fact
 

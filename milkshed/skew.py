@@ -1,9 +1,9 @@
 """Joins, group totals and numbering that stay parallel when one key holds most of the rows.
 
 Windows over a series are safe anywhere, since the calendar bounds a series. These helpers are for
-groups that nothing bounds, such as the runs, models or areas of one market. Each first counts the
-rows per key, unless the files behind its input are small enough for a single task, and takes the
-plain plan only if no key is hot.
+groups that nothing bounds, such as the runs, models or areas of one market. Each first looks for
+hot keys, unless the files behind its input are small enough for a single task, and takes the plain
+plan only if there are none. Either plan gives the same rows.
 """
 
 import math
@@ -18,10 +18,10 @@ from milkshed.sources.scratch import materialize
 # Session settings and their defaults.
 SMALL_INPUT_BYTES = "spark.milkshed.smallInputBytes", 16 * 1024 * 1024
 HOT_KEY_ROWS = "spark.milkshed.hotKeyRows", 200_000
-# Only this many keys are salted. Any other holds under a thousandth of the rows and joins as usual.
-SALTED_KEYS = 1000
-# Slices are hashed to tasks, so an even spread takes several for each.
-SLICES_PER_TASK = 16
+# Rows are counted per hash bucket of their key, so the count shuffles and collects little however
+# many keys there are. A hot bucket also has more than HOT_FACTOR times its even share.
+KEY_BUCKETS = 16_384
+HOT_FACTOR = 4
 
 
 def task_count(frame: DataFrame) -> int:
@@ -48,32 +48,28 @@ def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    salt_by: Sequence[str],
+    salt_by: Sequence[str] = (),
     how: str = "inner",
     counted: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of many rows to few, with hot keys split over tasks.
 
-    The rows of a hot key are salted by a hash of ``salt_by``, which a retried task reproduces,
-    and only that key's lookup rows are replicated. Hot keys are found by counting ``rows``, or the
-    cheaper frame ``counted`` that they derive from; the count affects speed only.
+    The rows of a hot key are salted by ``salt_by`` and by their input partition, which parts even
+    exact copies and which a retried task reproduces. Only the lookup rows of hot buckets are
+    replicated. Keys are counted in ``rows``, or in the cheaper frame ``counted`` behind them.
     """
-    key_hash, own_columns = _key_hash(rows, keys), rows.columns
-    if hot := _hot_keys(rows if counted is None else counted, key_hash):
-        per_slice, most = _setting(rows, HOT_KEY_ROWS), SLICES_PER_TASK * task_count(rows)
-        needed = (
-            f"{key}L, {min(math.ceil(count / per_slice), most)}" for key, count in hot.items()
-        )
-        is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
-        slices = f"IF({is_hot}, map({', '.join(needed)})[{key_hash}], 1)"
-        salted = with_columns(rows, salt=f"pmod(hash({', '.join(salt_by)}), {slices})")
+    bucket, own_columns = _key_bucket(rows, keys), rows.columns
+    if hot := _hot_buckets(rows if counted is None else counted, keys):
+        needed = ", ".join(f"{number}, {slices}" for number, slices in hot.items())
+        slices = f"IF({bucket} IN ({', '.join(map(str, hot))}), map({needed})[{bucket}], 1)"
+        scatter = f"hash({', '.join([*salt_by, 'spark_partition_id()'])})"
+        salted = with_columns(rows, salt=f"pmod({scatter}, {slices})")
         copies = with_columns(lookup, salt=f"explode(sequence(0, {slices} - 1))")
         joined = salted.join(copies, [*keys, "salt"], how).drop("salt")
     else:
         joined = rows.join(lookup, list(keys), how)
-    return joined.select(
-        *own_columns, *(name for name in joined.columns if name not in own_columns)
-    )
+    added_columns = [name for name in joined.columns if name not in own_columns]
+    return joined.select(*own_columns, *added_columns)
 
 
 def with_group_totals(
@@ -82,7 +78,7 @@ def with_group_totals(
     """Put aggregates of each row's group beside it. ``rows`` is evaluated once."""
     if not _is_small(rows):
         rows = materialize(rows)
-    if _hot_keys(rows, _key_hash(rows, keys)):
+    if _hot_buckets(rows, keys):
         grouped = _with_group_key(rows, keys)
         totals = grouped.groupBy("group_key").agg(*named(**aggregates))
         return lookup_join(grouped, totals, ["group_key"], salt_by).drop("group_key")
@@ -102,26 +98,25 @@ def number_within(
     numbered separately; only one summary row per range meets in a window.
     """
     previous = previous or {}
-    if not _hot_keys(rows, _key_hash(rows, keys)):
+    if not _hot_buckets(rows, keys):
         return _numbered(rows, keys, order, number, previous)
 
     ranges = rows.repartitionByRange(task_count(rows), *keys, *order)
     ranges = materialize(ranges.withColumn("range_no", F.spark_partition_id()))
-    range_key, rank = [*keys, "range_no"], f"struct({', '.join(order)})"
-    summaries = ranges.groupBy(*range_key).agg(
-        *named(size="count(*)", **{new: f"max_by({old}, {rank})" for new, old in previous.items()})
-    )
-    in_order = over(keys, "range_no")
-    carried = _with_group_key(summaries, range_key).select(
+    range_key, in_order = [*keys, "range_no"], over(keys, "range_no")
+    lasts = {new: f"max_by({old}, struct({', '.join(order)}))" for new, old in previous.items()}
+    summaries = ranges.groupBy(*range_key).agg(*named(size="count(*)", **lasts))
+    carried = _with_group_key(summaries, range_key).selectExpr(
         "group_key",
-        *named(rows_before=f"sum(size) {in_order} - size"),
-        *named(**{f"carried_{new}": f"lag({new}) {in_order}" for new in previous}),
+        f"sum(size) {in_order} - size AS rows_before",
+        *(f"lag({new}) {in_order} AS carried_{new}" for new in previous),
     )
     numbered = _numbered(_with_group_key(ranges, range_key), ["group_key"], order, number, previous)
-    joined = numbered.join(carried, "group_key")
-    stitched = {new: f"IF({number} = 1, carried_{new}, {new})" for new in previous}
-    joined = with_columns(joined, **stitched, **{number: f"int({number} + rows_before)"})
-    return joined.select(*rows.columns, number, *previous)
+    return numbered.join(carried, "group_key").selectExpr(
+        *rows.columns,
+        f"int({number} + rows_before) AS {number}",
+        *(f"IF({number} = 1, carried_{new}, {new}) AS {new}" for new in previous),
+    )
 
 
 def _numbered(rows, keys, order, number, previous) -> DataFrame:
@@ -135,19 +130,21 @@ def _with_group_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_columns(rows, group_key=f"struct({', '.join(keys)})")
 
 
-def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+def _key_bucket(rows: DataFrame, keys: Sequence[str]) -> str:
     """The casts make both sides of a join hash alike. Without keys all rows are one group."""
     types = dict(rows.dtypes)
-    return f"xxhash64({', '.join(f'cast({key} AS {types[key]})' for key in keys) or 0})"
+    typed = ", ".join(f"cast({key} AS {types[key]})" for key in keys)
+    return f"int(pmod(xxhash64({typed or 0}), {KEY_BUCKETS}))"
 
 
-def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
-    """Row counts of the heaviest keys that are too large for one task, by key hash."""
+def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Into how many slices each overfull bucket must be cut, the fullest first."""
     if _is_small(rows):
         return {}
-    counts = rows.groupBy(F.expr(key_hash)).count()
-    hot = counts.where(F.col("count") > _setting(rows, HOT_KEY_ROWS))
-    return dict(hot.orderBy(F.desc("count")).take(SALTED_KEYS))
+    counts = dict(rows.groupBy(F.expr(_key_bucket(rows, keys))).count().collect())
+    limit = max(_setting(rows, HOT_KEY_ROWS), HOT_FACTOR * sum(counts.values()) / KEY_BUCKETS)
+    hot = sorted((bucket for bucket in counts if counts[bucket] > limit), key=counts.get)
+    return {bucket: math.ceil(HOT_FACTOR * counts[bucket] / limit) for bucket in reversed(hot)}
 
 
 def _is_small(frame: DataFrame) -> bool:

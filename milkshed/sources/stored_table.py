@@ -15,6 +15,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from milkshed.skew import lookup_join
 from milkshed.sources.folders import Folder
 
 
@@ -170,7 +171,8 @@ class StoredTable:
     ) -> list[str]:
         if not folders:
             return []
-        return self._write(self._scan(folders).join(self._scan(others), list(keys), "left_anti"))
+        unwanted = self._scan(others).select(*keys).distinct()
+        return self._write(lookup_join(self._scan(folders), unwanted, keys, how="left_anti"))
 
     def _commit(self, state: Commit, add=(), drop=(), labels=None, notes=None) -> None:
         following = Commit(

@@ -34,7 +34,8 @@ def export_text(
     Some spreadsheet programs recognise UTF-8 only behind a ``byte_order_mark``.
     """
     doubles = _doubles(frame.schema)
-    text = with_columns(frame, **{column: decimal_comma(column) for column in doubles})
+    text = with_columns(frame, **{column: f"string({column})" for column in doubles})
+    text = with_columns(text, **{column: decimal_comma(column) for column in doubles})
     if byte_order_mark:
         text = text.withColumnRenamed(text.columns[0], BYTE_ORDER_MARK + text.columns[0])
     return outputs.save(name, text, "csv", nullValue=null_text, **DIALECT)

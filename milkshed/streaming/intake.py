@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from milkshed.functions.dates import per_day
 from milkshed.functions.sql import named, with_columns
 from milkshed.operators import accuracy, series
+from milkshed.operators.accuracy import MONTH
 from milkshed.operators.runs import RUN
 from milkshed.sources.scratch import materialize
 from milkshed.sources.stored_table import Layout, StoredTable, by_month
 from milkshed.sources.warehouse import Warehouse
 from milkshed.streaming.batches import start
 
-MONTH = ("market_id", "period")
 SERIES = Layout(
     "market_id bigint, period date, row_count bigint, avg_price double, volume double, "
     "daily_volume double",
@@ -41,35 +41,34 @@ def scores_table(warehouse: Warehouse) -> StoredTable:
 def follow_series(
     warehouse: Warehouse, fact: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert each market's changed months into ``series_table``."""
+    """Keep every market's monthly series current, by upserting the months that change."""
     table = series_table(warehouse)
     totals = named(row_count="count(*)", avg_price=series.STRICT_PRICE, volume=series.STRICT_VOLUME)
-    months = with_columns(series.between(fact).groupBy(*MONTH).agg(*totals), daily_volume=per_day())
-    return start(
-        months,
-        warehouse.stream_checkpoint("series"),
-        lambda changed: table.upsert(changed, MONTH),
-        every,
-    )
+
+    def store(changed: DataFrame) -> None:
+        table.upsert(with_columns(_one_task_per_core(changed), daily_volume=per_day()), MONTH)
+
+    months = series.between(fact).groupBy(*MONTH).agg(*totals)
+    return start(months, warehouse.stream_checkpoint("series"), store, every)
 
 
 def follow_scores(
     warehouse: Warehouse, fact: DataFrame, forecasts: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Score the forecasts of each changed month again, and upsert them into ``scores_table``."""
+    """Keep the errors of the stored forecasts current, by scoring each changed month again."""
     table = scores_table(warehouse)
 
     def score(changed: DataFrame) -> None:
-        actuals = materialize(changed)
+        actuals = materialize(_one_task_per_core(changed))
         first, last = actuals.agg(F.min("period"), F.max("period")).first()
         if first:
-            table.upsert(
-                accuracy.alerts(series.between(forecasts, first, last), actuals), [*RUN, "period"]
-            )
-
-    return start(
-        series.monthly_volume(fact, series.MARKET),
-        warehouse.stream_checkpoint("scores"),
-        score,
-        every,
-    )
+            scores = accuracy.alerts(series.between(forecasts, first, last), actuals)
+            table.upsert(scores, [*RUN, "period"])
+
+    months = series.monthly_volume(fact, series.MARKET)
+    return start(months, warehouse.stream_checkpoint("scores"), score, every)
+
+
+def _one_task_per_core(changed: DataFrame) -> DataFrame:
+    """Stateful streams run without adaptive execution; each state partition would write files."""
+    return changed.coalesce(changed.sparkSession.sparkContext.defaultParallelism)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from milkshed.operators import skew
+from milkshed import skew
 from milkshed.sources.folders import Folder
 from milkshed.sources.warehouse import Warehouse
 from tests import awkward, builders

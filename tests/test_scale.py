@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import milkshed
-from milkshed.operators import skew
+from milkshed import skew
 from milkshed.queries.catalog import all_queries
 from tests.comparison import assert_same_rows, tuples
 
@@ -89,6 +89,13 @@ def test_no_task_of_a_salted_join_gets_the_whole_hot_key(spark, lopsided, as_if_
     assert sizes.agg(F.max("count")).first()[0] < 700
 
 
+def test_even_exact_copies_are_parted(spark, as_if_large):
+    copies = spark.range(4000, numPartitions=40).selectExpr("id div 4000 AS key")
+    joined = skew.lookup_join(copies, spark.range(9).toDF("key"), ["key"])
+    sizes = joined.groupBy(F.spark_partition_id()).count()
+    assert tuples(sizes.agg(F.sum("count"), F.max("count") < 1500)) == [(4000, True)]
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_numbering_in_ranges_equals_one_window(lopsided, as_if_large, keys):
     window = f"OVER (PARTITION BY {keys[0] if keys else 'true'} ORDER BY id)"
