@@ -24,7 +24,7 @@ def fit_models(rows):
     def shape(row):
         return row["spec"], padded_width(len(row["y"]), 84)
 
-    return in_blocks(rows, shape, _fit_block, block_size=32)
+    return in_blocks(rows, shape, _fit_block, block_size=96)
 
 
 def _fit_block(rows, spec_json, width):

@@ -91,5 +91,5 @@ def _left_parts_first(order, column, left_end, size):
     along_split_feature = order.take(np.repeat(column * len(place), size) + place)
     goes_left = np.empty(len(place), bool)
     goes_left[along_split_feature] = place < np.repeat(left_end, size)
-    left = goes_left.take(order).ravel()
-    return np.hstack([order.compress(side).reshape(len(order), -1) for side in (left, ~left)])
+    left = goes_left.take(order)
+    return np.hstack([order[side].reshape(len(order), -1) for side in (left, ~left)])

@@ -8,11 +8,14 @@ PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, and the text exports would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
 def get_session(job: str) -> SparkSession:
-    spark = SparkSession.builder.appName(f"milkshed {job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"milkshed {job}")
+    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     submitted = spark.sparkContext.getConf()
     for name, value in PREFERRED_SETTINGS.items():
         if not submitted.contains(name):
