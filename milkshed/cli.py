@@ -1,6 +1,6 @@
 """Load, diagnose, forecast and report raw-milk intake.
 
-Each command runs one job on a warehouse folder, and ``query`` runs a ready-made query. A command's
+Each command runs one job on a warehouse folder, and "query" runs a ready-made query. A command's
 options are the parameters of its function: dates are ISO, and inputs are given as paths.
 """
 
@@ -55,6 +55,21 @@ PARSERS = {
     float: float,
     Specification: Specification.from_json,
 }
+HELP = {
+    "warehouse": "the warehouse folder",
+    "data_dir": "a folder of <table>.parquet, or a warehouse",
+    "files": "a landing folder, or a .parquet table with one row per file",
+    "lookup": "the area lookup, as Parquet or .xlsx",
+    "cells": "Parquet with the cells of report sheets",
+    "fact": "a folder that receives Parquet files of fact rows",
+    "snapshot_date": "the date in the reports' file names",
+    "cutoff": "use no month after this date",
+    "vintage": "the forecast's name",
+    "target": "Mensual for litres per month, Diario for litres per day",
+    "specification": "model settings as JSON",
+    "label": "a name under which the append is recorded",
+    "every": "keep running at an interval such as '5 minutes'",
+}
 
 
 class Command(NamedTuple):
@@ -144,7 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_command(commands, name: str, command: Command) -> None:
-    description = inspect.getdoc(command.function)
+    description = inspect.getdoc(command.function).replace("``", "")
     summary = description.splitlines()[0].replace("%", "%%")
     parser = commands.add_parser(name, help=summary, description=description)
     parser.set_defaults(command=command)
@@ -156,14 +171,16 @@ def _add_command(commands, name: str, command: Command) -> None:
 
 
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    settings = {"help": HELP.get(option.name, "")}
     if option.name in ("warehouse", "data_dir"):
-        parser.add_argument(option.name)
+        parser.add_argument(option.name, **settings)
         return
-    kind, *_ = get_args(option.annotation) or [option.annotation]
     if option.default is option.empty:
-        settings = {"required": True}
-    else:
-        settings = {"default": option.default, "help": "default: %(default)s"}
+        settings["required"] = True
+    elif option.default is not None:
+        settings["default"] = option.default
+        settings["help"] += " (default: %(default)s)"
+    kind, *_ = get_args(option.annotation) or [option.annotation]
     if kind is bool:
         settings["action"] = argparse.BooleanOptionalAction
     else:

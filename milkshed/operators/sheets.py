@@ -19,7 +19,7 @@ HEADER_ROW = 4
 # Column 2 holds the region in volume sheets and the month in price sheets.
 LABEL_COLUMN = 2
 AREA_COLUMN = 3
-ROWS_PER_BLOCK = 1024
+ROWS_PER_BLOCK = 32
 
 EDITION = ("office_id", "snapshot_date")
 # Sheets read from workbooks also carry their file, as one edition can land more than once.

@@ -19,7 +19,7 @@ def run_monthly_cycle(
     cutoff: date,
     vintage: str | None = None,
 ) -> DataFrame:
-    """Run the three stages, and return what they did for each market.
+    """Load an edition, publish a vintage and rebuild the reports; returns a summary per market.
 
     Each append is committed together with the cycle's label. After a stop the same call skips the
     appends that are already there, and ends with the same tables and the same summary.
