@@ -19,10 +19,6 @@ def sum_of_squares(values: str) -> str:
     return f"aggregate({values}, 0D, (_sum, _x) -> _sum + _x * _x)"
 
 
-def mean_square(values: str) -> str:
-    return f"try_divide({sum_of_squares(values)}, size({values}))"
-
-
 def centred(values: str) -> str:
     return let("_mean", mean(values), f"transform({values}, _x -> _x - _mean)")
 

@@ -50,26 +50,27 @@ def grid(rows: DataFrame) -> DataFrame:
     row and the other from its column, so both kinds of sheet are unpivoted in the same pass.
     """
     label = f"IF(row_no > {HEADER_ROW}, cells[{LABEL_COLUMN}], NULL)"
-    is_complete = "size(array_except(headings.col_no, map_keys(cells))) = 0"
+    is_complete = "size(array_except(map_keys(headings), map_keys(cells))) = 0"
     side = f"""named_struct(
         'label', {label},
         'area', cells[{AREA_COLUMN}],
         'region', IF({IS_VOLUME_SHEET}, {cell.region(label)}, NULL),
         'month', IF({IS_PRICE_SHEET} AND {is_complete}, {cell.month(label)}, NULL))"""
     labelled = with_steps(_with_headings(rows), side=side)
-    # Exploding the bare column would imply a not-null filter, and so make the join an inner one.
-    long = with_columns(labelled, top="explode(coalesce(headings, array()))")
+    # Zipping the two maps takes time linear in the sheet's width; looking each cell up would not.
+    pairs = "map_zip_with(headings, cells, (col_no, top, text) -> struct(top AS top, text AS text))"
+    long = labelled.selectExpr("*", f"explode({pairs}) AS (col_no, pair)")
     located = named(
         kind=first_label({"volume": IS_VOLUME_SHEET}, "price"),
-        col_no="top.col_no",
         label="side.label",
         row_counts="side.region IS NOT NULL OR side.month IS NOT NULL",
         region="side.region",
-        name="coalesce(top.area, side.area)",
-        period="coalesce(top.month, side.month)",
-        cell_text="cells[top.col_no]",
+        name="coalesce(pair.top.area, side.area)",
+        period="coalesce(pair.top.month, side.month)",
+        cell_text="pair.text",
     )
-    cells = long.select(*_identity(rows), "row_no", *located)
+    headed = long.where("pair.top IS NOT NULL")
+    cells = headed.select(*_identity(rows), "row_no", "col_no", *located)
     return with_columns(cells, value=cell.number("cell_text"))
 
 
@@ -129,11 +130,10 @@ def _with_headings(rows: DataFrame) -> DataFrame:
     tops = with_steps(blocked, header=f"IF(row_no = {HEADER_ROW}, cells, NULL)")
     outline = named(header="first(header, true)", blocks="collect_set(block)")
     heading = f"""named_struct(
-        'col_no', top.key,
-        'month', IF({IS_VOLUME_SHEET} AND top.key > {AREA_COLUMN}, {cell.month("top.value")}, NULL),
-        'area', IF({IS_PRICE_SHEET} AND top.key > {LABEL_COLUMN}, top.value, NULL))"""
-    headings = f"""filter(transform(map_entries(header), top -> {heading}),
-        heading -> heading.month IS NOT NULL OR heading.area IS NOT NULL)"""
+        'month', IF({IS_VOLUME_SHEET} AND col_no > {AREA_COLUMN}, {cell.month("text")}, NULL),
+        'area', IF({IS_PRICE_SHEET} AND col_no > {LABEL_COLUMN}, text, NULL))"""
+    headings = f"""map_filter(transform_values(header, (col_no, text) -> {heading}),
+        (col_no, heading) -> heading.month IS NOT NULL OR heading.area IS NOT NULL)"""
     headers = with_steps(tops.groupBy(sheet).agg(*outline), headings=headings)
     copies = headers.selectExpr(*sheet, "headings", "explode(blocks) AS block")
     return blocked.join(copies, [*sheet, "block"], "left")

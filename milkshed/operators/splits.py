@@ -22,7 +22,7 @@ def date_split(train_end: date) -> Column:
 
 
 def fraction_split(series: DataFrame, keys: Sequence[str], test_fraction: float) -> DataFrame:
-    """The last share of each series' rows is for testing; half a row rounds to even."""
+    """The last share of each series' rows is for testing; halves are rounded to even."""
     numbered = with_columns(series, position=f"row_number() {over(keys, 'period')}")
     training_rows = f"bround(count(*) {over(keys)} * {1 - test_fraction!r}D)"
     return numbered.withColumn("split", _label(f"position <= {training_rows}"))

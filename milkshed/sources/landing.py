@@ -1,14 +1,15 @@
 """Folders in which offices and companies drop their files.
 
 Files arrive either loose or packed into a Parquet table with one row per file, which is the better
-form for millions of small files. Both forms are read into the same columns.
+form for millions of small files. Both forms are read into the same columns. Spark does not see a
+loose file of zero bytes, so such a file counts as not landed rather than as rejected.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milkshed.functions.sql import named
 from milkshed.sources.folders import Folder
-from milkshed.sources.tables import read_parquet, stream_parquet, table_path
+from milkshed.sources.tables import file_stream, read_parquet, stream_parquet, table_path
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FILE_NAME = "substring_index(path, '/', -1)"
@@ -40,8 +41,7 @@ def stream_reports(
     """``read_reports`` as a stream. A corrected file must land under a path of its own."""
     if _is_packed(landing):
         return stream_parquet(spark, landing, "report_files", files_per_batch)
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _as_report_files(_loose_files(spark.readStream.options(**limit), landing))
+    return _as_report_files(_loose_files(file_stream(spark, files_per_batch), landing))
 
 
 def read_weekly_files(spark: SparkSession, landing: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Read and stream the input tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from milkshed.sources.folders import Folder
 from milkshed.sources.schemas import SCHEMAS
@@ -45,19 +46,22 @@ def read_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "area_lookup")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those a week behind the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_parquet(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet file, or a folder that keeps receiving files, as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = str(path)
     if Folder(spark, path).is_file():
         # The file source accepts only folders and patterns, so one file becomes a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[table]).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the order, the batches and the stops."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -24,7 +25,10 @@ def feed(spark, tmp_path, stopped_before_commit):
         folder.mkdir()
 
         def land_and_follow(part):
-            pq.write_table(arrow_table(name, rows[part::3]), folder / f"{part}.parquet")
+            path = folder / f"{part}.parquet"
+            pq.write_table(arrow_table(name, rows[part::3]), path)
+            # Each file is a month older than the one before, as late copies of old files are.
+            os.utime(path, (1.7e9 - part * 2.6e6,) * 2)
             follow(stream_parquet(spark, folder, name, files_per_batch=1)).awaitTermination()
 
         land_and_follow(0)
