@@ -2,10 +2,12 @@
 
 Each command runs one job on a warehouse folder, and "query" runs a ready-made query. A command's
 options are the parameters of its function: dates are ISO, and inputs are given as paths.
+Options that never change can be kept in a file, one per line, and passed as @file.
 """
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
@@ -134,6 +136,8 @@ JOBS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     with scratch_scope():
         result = given.command.run(get_session(given.job), vars(given))
         if isinstance(result, StreamingQuery):
@@ -147,7 +151,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="milkshed", description=__doc__)
+    parser = argparse.ArgumentParser(
+        prog="milkshed", description=__doc__, fromfile_prefix_chars="@"
+    )
     jobs = parser.add_subparsers(dest="job", required=True, metavar="command")
     for name, command in JOBS.items():
         _add_command(jobs, name, command)

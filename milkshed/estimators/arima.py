@@ -24,12 +24,12 @@ STABILITY_MARGIN = 0.999
 SMALLEST_VARIANCE = 1e-24
 
 
-def search_orders(rows):
+def search_orders(rows: list[dict]) -> list[dict]:
     """The lowest-AIC model found for each row's differenced series ``w``."""
     return in_blocks(rows, lambda row: (padded_width(len(row["w"])),), _search_block, 128)
 
 
-def search_and_replay(rows):
+def search_and_replay(rows: list[dict]) -> list[dict]:
     """The same models with their residuals and forecasts, which saves a second trip to Python."""
     models = search_orders(rows)
     replays = replay_models([row | model for row, model in zip(rows, models)])

@@ -2,17 +2,21 @@
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from itertools import batched
 
 import numpy as np
 
 
-def padded_width(months, step=144):
-    """A width that depends on the series alone, so its neighbours cannot change its rounding."""
+def padded_width(months: int, step: int = 144) -> int:
+    """A width that depends on the series alone, so its neighbours cannot change its rounding.
+
+    ``step`` is a whole number of years. A coarse one pads more but lets more series share a block.
+    """
     return math.ceil(months / step) * step
 
 
-def stack(series, width=None):
+def stack(series: list[np.ndarray], width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """A zero-padded matrix with one series per row, and the mask of its real entries."""
     lengths = np.array([len(values) for values in series])
     observed = np.arange(width or lengths.max()) < lengths[:, None]
@@ -21,7 +25,9 @@ def stack(series, width=None):
     return matrix, observed
 
 
-def in_blocks(rows, shape_of, fit_block, block_size):
+def in_blocks(
+    rows: list[dict], shape_of: Callable, fit_block: Callable, block_size: int
+) -> list[dict]:
     """Call ``fit_block(rows, *shape)`` on rows of equal shape; results keep the input order."""
     positions = defaultdict(list)
     for position, row in enumerate(rows):

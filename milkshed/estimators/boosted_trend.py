@@ -18,7 +18,7 @@ SMALLEST_VARIANCE = 1e-10
 CORNER_RADII = np.maximum(0.02 * 0.4 ** np.arange(20), 1e-7)
 
 
-def fit_models(rows):
+def fit_models(rows: list[dict]) -> list[dict]:
     """Fit each row's series ``y`` on its ``days`` and ``features``, as its ``spec`` says."""
 
     def shape(row):

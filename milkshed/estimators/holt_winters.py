@@ -13,10 +13,11 @@ START_WEIGHTS = np.array(
     [(0, 0, 0), (0.15, 0, 0), (0.4, 0, 0), (0.8, 0, 0), (0.2, 0.2, 0.3), (0.6, 0.2, 0.3)]
 )
 PHI_LOWEST, PHI_START, PHI_HIGHEST = 0.5, 0.998, 0.9999
+# The step of the finite differences that stand in for derivatives.
 NUDGE = 1e-7
 
 
-def replay_models(rows):
+def replay_models(rows: list[dict]) -> list[dict]:
     """The ``fits``, ``sse`` and ``forecasts`` of given ``parameters``; none if a model fails."""
 
     def shape(row):
@@ -26,7 +27,7 @@ def replay_models(rows):
     return in_blocks(rows, shape, _replay_block, 2048)
 
 
-def fit_variants(rows):
+def fit_variants(rows: list[dict]) -> list[dict]:
     """The same with the ``parameters`` and ``std_errors`` estimated for each row's variant."""
 
     def shape(row):

@@ -11,7 +11,7 @@ SEASON = 12
 POLYNOMIALS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
 
 
-def multiply(values, weights, step):
+def multiply(values: np.ndarray, weights: np.ndarray, step: int) -> np.ndarray:
     """Apply 1 + Σ weights[i]·B^(step·(i+1)), where B steps back one month."""
     result = values.copy()
     for lag, weight in enumerate(_trimmed(weights), 1):
@@ -19,7 +19,7 @@ def multiply(values, weights, step):
     return result
 
 
-def divide(values, weights, step):
+def divide(values: np.ndarray, weights: np.ndarray, step: int) -> np.ndarray:
     """Undo ``multiply``. The number of months must be a multiple of ``step``."""
     weights = _trimmed(weights)[:, None]
     reach = len(weights)
@@ -33,13 +33,19 @@ def divide(values, weights, step):
     return blocks[:-reach].reshape(values.shape)
 
 
-def whiten(values, ar, ma, seasonal_ar, seasonal_ma):
+def whiten(
+    values: np.ndarray,
+    ar: np.ndarray,
+    ma: np.ndarray,
+    seasonal_ar: np.ndarray,
+    seasonal_ma: np.ndarray,
+) -> np.ndarray:
     """The residuals of differenced series."""
     values = multiply(multiply(values, -ar, 1), -seasonal_ar, SEASON)
     return divide(divide(values, seasonal_ma, SEASON), ma, 1)
 
 
-def replay_models(rows):
+def replay_models(rows: list[dict]) -> list[dict]:
     """Each model's residuals on ``y``, and its forecasts and psi weights up to ``horizon``."""
 
     def shape(row):

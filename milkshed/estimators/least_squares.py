@@ -1,5 +1,7 @@
 """Bounded Levenberg-Marquardt steps for many small, independent problems at once."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 MAX_STEPS = 50
@@ -9,7 +11,13 @@ TOLERANCE = 1e-5
 DAMPING_TRIALS = np.array([0.1, 3.0])
 
 
-def minimise(residuals, jacobian, starts, lower, upper):
+def minimise(
+    residuals: Callable,
+    jacobian: Callable,
+    starts: np.ndarray,
+    lower: np.ndarray,
+    upper: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
     """Return each problem's parameters and residuals, beginning at the best of its ``starts``.
 
     ``lower`` and ``upper`` are (problems, parameters), and equal bounds fix a parameter. ``starts``
@@ -47,7 +55,7 @@ def minimise(residuals, jacobian, starts, lower, upper):
     return x, errors
 
 
-def standard_errors(slopes, estimated, variance):
+def standard_errors(slopes: np.ndarray, estimated: np.ndarray, variance: np.ndarray) -> np.ndarray:
     """From the Jacobian at the optimum; NaN for parameters that were not freely ``estimated``."""
     curvature, norm = _damped_curvature(slopes, estimated, np.full(len(slopes), 1e-10))
     spread = np.abs(np.diagonal(np.linalg.inv(curvature), axis1=1, axis2=2)) * variance[:, None]

@@ -13,7 +13,9 @@ ERROR_GRAIN = 2.0**-32
 FEATURE_DECIMALS = 9
 
 
-def boost(errors, features, lengths, spec):
+def boost(
+    errors: np.ndarray, features: np.ndarray, lengths: np.ndarray, spec: dict
+) -> tuple[np.ndarray, ...]:
     """The trees' total per month, and each series' split features, split values and leaves."""
     features, corrections = np.round(features, FEATURE_DECIMALS), np.zeros_like(errors)
     series = np.repeat(np.arange(len(lengths)), lengths)

@@ -9,7 +9,7 @@ RANK_TOLERANCE = 1e-10
 SEASONAL_TEST_LAGS = 3
 
 
-def dickey_fuller(rows, with_trend):
+def dickey_fuller(rows: list[dict], with_trend: bool) -> list[dict]:
     """The augmented Dickey-Fuller regression of each row's ``y`` (Said and Dickey 1984)."""
     results = []
     for y in (row["y"] for row in rows):
@@ -20,7 +20,7 @@ def dickey_fuller(rows, with_trend):
     return results
 
 
-def seasonal_root(rows):
+def seasonal_root(rows: list[dict]) -> list[dict]:
     """The seasonal unit-root regression of each row's ``y`` (Osborn et al. 1988)."""
     results = []
     for y in (row["y"] for row in rows):

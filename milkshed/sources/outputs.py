@@ -4,6 +4,7 @@ Each write goes to the next numbered folder, ``<name>/000001`` and so on, and re
 one once Spark has marked it complete. Readers never see a half-written result.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from milkshed.sources.folders import Folder
 
 COMPLETE_MARK = "_SUCCESS"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Outputs:
@@ -35,6 +38,7 @@ class Outputs:
         frame.write.format(file_format).options(**options).save(target.path)
         if not (target / COMPLETE_MARK).exists():
             target.publish_text(COMPLETE_MARK, "")
+        log.info("Wrote %s", target.path)
         return target.path
 
     def current_path(self, name: str) -> str:

@@ -8,6 +8,7 @@ before a change keeps reading what it saw. A table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from milkshed.skew import lookup_join
 from milkshed.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -184,6 +187,7 @@ class StoredTable:
         )
         text = json.dumps(asdict(following), indent=1)
         (self.folder / "commits").publish_text(f"{following.number:010d}.json", text)
+        log.info("Committed change %d to %s", following.number, self.folder.path)
 
 
 def _partition(folder: str) -> str:

@@ -1,5 +1,6 @@
 import os
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -67,19 +68,22 @@ def as_if_large(spark):
 
 
 @pytest.fixture
-def stopped_before_commit(monkeypatch):
-    """A context in which a job makes ``survived`` commits to ``table`` and dies at the next."""
+def stopped_at_commit(monkeypatch):
+    """A context in which a job makes ``survived`` commits to ``table`` and dies at the next.
+
+    It dies just before that commit, or just ``after`` it.
+    """
 
     @contextmanager
-    def stopping(table: str, survived: int = 0):
-        publish, commits = Folder.publish_text, []
+    def stopping(table: str, survived: int = 0, after: bool = False):
+        publish, commits = Folder.publish_text, count()
 
         def publish_or_stop(folder, name, text):
-            if folder.path.endswith(f"/{table}/commits"):
-                commits.append(name)
-                if len(commits) > survived:
-                    raise RuntimeError("stopped on purpose")
-            publish(folder, name, text)
+            dies = folder.path.endswith(f"/{table}/commits") and next(commits) >= survived
+            if after or not dies:
+                publish(folder, name, text)
+            if dies:
+                raise RuntimeError("stopped on purpose")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
             patch.setattr(Folder, "publish_text", publish_or_stop)

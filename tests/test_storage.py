@@ -97,9 +97,9 @@ def test_vintages_of_any_name_and_single_runs_can_be_deleted(spark, awkward_dir,
     assert_same_rows(warehouse.forecasts.read(), kept)
 
 
-def test_pruning_loses_nothing_to_a_stop(spark, awkward_dir, warehouse, stopped_before_commit):
+def test_pruning_loses_nothing_to_a_stop(spark, awkward_dir, warehouse, stopped_at_commit):
     initialise(warehouse, stored_forecasts=read_forecasts(spark, awkward_dir))
-    with stopped_before_commit("stored_forecasts"):
+    with stopped_at_commit("stored_forecasts"):
         maintenance.prune_runs(warehouse)
     assert_same_rows(warehouse.forecasts.read(), awkward.forecasts())
     expected = run_statement(maintenance_sql.PRUNE_REPEATED_RUNS, awkward_dir)
@@ -108,12 +108,12 @@ def test_pruning_loses_nothing_to_a_stop(spark, awkward_dir, warehouse, stopped_
 
 
 def test_a_replay_in_instalments_equals_one_replay(
-    spark, awkward_dir, warehouse, stopped_before_commit
+    spark, awkward_dir, warehouse, stopped_at_commit
 ):
     cells, lookup = read_cells(spark, awkward_dir), read_lookup(spark, awkward_dir)
     early = cells.where(F.col("snapshot_date") <= awkward.SNAPSHOTS[1])
     ingest.replay_editions(warehouse, early, lookup)
-    with stopped_before_commit("replayed_intake"):
+    with stopped_at_commit("replayed_intake"):
         ingest.replay_editions(warehouse, cells, lookup)
     ingest.replay_editions(warehouse, cells, lookup)
     expected = run_statement(editions_sql.REPLAY_EDITIONS_WITH_RESTART, awkward_dir)

@@ -17,23 +17,28 @@ from tests.test_workbooks import kind_and_date
 
 
 @pytest.fixture
-def feed(spark, tmp_path, stopped_before_commit):
-    """Deliver shuffled rows in three files; the second batch dies before its commit."""
+def feed(spark, tmp_path, stopped_at_commit):
+    """Deliver shuffled rows in three files; the second dies before, then after, its commit."""
 
     def deliver(name, rows, follow, table):
         rows, folder = random.Random(3).sample(rows, len(rows)), tmp_path / "incoming"
         folder.mkdir()
 
+        def catch_up():
+            follow(stream_parquet(spark, folder, name, files_per_batch=1)).awaitTermination()
+
         def land_and_follow(part):
             path = folder / f"{part}.parquet"
             pq.write_table(arrow_table(name, rows[part::3]), path)
             # Each file is a month older than the one before, as late copies of old files are.
             os.utime(path, (1.7e9 - part * 2.6e6,) * 2)
-            follow(stream_parquet(spark, folder, name, files_per_batch=1)).awaitTermination()
+            catch_up()
 
         land_and_follow(0)
-        with stopped_before_commit(table):
+        with stopped_at_commit(table):
             land_and_follow(1)
+        with stopped_at_commit(table, after=True):
+            catch_up()
         land_and_follow(2)
 
     return deliver

@@ -121,7 +121,7 @@ def test_the_newest_edition_is_loaded_without_unpriced_volume(spark, awkward_dir
 
 
 def test_loose_files_load_whole_once_even_after_a_stop(
-    spark, awkward_dir, warehouse, tmp_path, stopped_before_commit
+    spark, awkward_dir, warehouse, tmp_path, stopped_at_commit
 ):
     for (file_id, office, name, landed_at, content), inside in awkward.report_files():
         if inside != "bad_name":
@@ -133,7 +133,7 @@ def test_loose_files_load_whole_once_even_after_a_stop(
         spark, awkward_dir
     ), SNAPSHOT_DATE
 
-    with stopped_before_commit("monthly_intake"):
+    with stopped_at_commit("monthly_intake"):
         ingest.ingest_reports(*arguments)
     assert warehouse.fact.read().count() == 0
 
@@ -175,12 +175,12 @@ def test_a_reload_reports_each_month_before_and_after(spark, awkward_dir):
 
 
 def test_a_reload_resumes_after_a_stop_and_is_not_repeated(
-    spark, awkward_dir, warehouse, stopped_before_commit
+    spark, awkward_dir, warehouse, stopped_at_commit
 ):
     initialise(warehouse, read_fact(spark, awkward_dir))
     files, lookup = landed_reports(spark, awkward_dir), read_lookup(spark, awkward_dir)
     dates, cells = (REPAIR_FIRST, REPAIR_LAST, SNAPSHOT_DATE), read_cells(spark, awkward_dir)
-    with stopped_before_commit("monthly_intake", survived=1):
+    with stopped_at_commit("monthly_intake", survived=1):
         maintenance.reload_periods(warehouse, files, lookup, *dates, cells)
     for _ in range(2):
         maintenance.reload_periods(warehouse, files, lookup, *dates, cells)
