@@ -70,17 +70,38 @@ def total_check(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return with_columns(totals, status=first_label(problems, "ok"))
 
 
-def batch_totals(fact_rows: DataFrame, high_water_mark: date | None) -> DataFrame:
-    """Per market and month: what a load offers, what lacks a price, and whether it is new."""
-    totals = fact_rows.groupBy("market_id", "period").agg(
-        *named(
-            row_count="count(*)",
-            volume_sum="coalesce(sum(volume), 0D)",
-            price_sum="coalesce(sum(price), 0D)",
-            unpriced_rows="count_if(price IS NULL)",
-            unpriced_volume="coalesce(sum(IF(price IS NULL, volume, NULL)), 0D)",
-        )
+def month_totals(fact_rows: DataFrame) -> DataFrame:
+    """Row counts and plain sums per month, to check a load by eye."""
+    totals = named(
+        row_count="count(*)",
+        volume_sum="coalesce(sum(volume), 0D)",
+        price_sum="coalesce(sum(price), 0D)",
+        unpriced_rows="count_if(price IS NULL)",
+    )
+    return fact_rows.groupBy("period").agg(*totals)
+
+
+def batch_totals(
+    volume_rows: DataFrame, price_rows: DataFrame, high_water_mark: date | None
+) -> DataFrame:
+    """Per market and month: what a load offers, what lacks a price, and whether it is new.
+
+    A load pairs every volume of an area and month with every price. The pairs are counted here
+    without being formed, so a preview stays cheap when repeated names would blow the load up.
+    """
+    key = [*EDITION, "area_code", "period"]
+    volumes = volume_rows.groupBy(*key, "market_id").agg(
+        *named(volumes="count(*)", litres="coalesce(sum(volume), 0D)")
+    )
+    prices = price_rows.groupBy(key).agg(*named(prices="count(*)", paid="sum(price)"))
+    figures = named(
+        row_count="sum(volumes * coalesce(prices, 1))",
+        volume_sum="sum(litres * coalesce(prices, 1))",
+        price_sum="sum(volumes * coalesce(paid, 0))",
+        unpriced_rows="sum(IF(prices IS NULL, volumes, 0))",
+        unpriced_volume="sum(IF(prices IS NULL, litres, 0))",
     )
+    totals = volumes.join(prices, key, "left").groupBy("market_id", "period").agg(*figures)
     marked = totals.withColumn("high_water_mark", F.lit(high_water_mark).cast("date"))
     return with_columns(marked, is_new="coalesce(period > high_water_mark, true)")
 

@@ -72,7 +72,7 @@ def ingest_reports(
     )
     new_rows = sheets.fact_rows(editions.after_mark(cells, mark), lookup, keep_unpriced)
     appended = fact.append(new_rows, label)
-    outputs.write("month_totals", sheet_audits.batch_totals(appended, mark))
+    outputs.write("month_totals", sheet_audits.month_totals(appended))
     return appended
 
 
@@ -81,8 +81,9 @@ def preview_load(
 ) -> DataFrame:
     """What loading one date's cells would append and ignore. Nothing stored changes."""
     rows = sheets.sheet_rows(cells.where(F.col("snapshot_date") == snapshot_date))
-    offered = sheets.fact_rows(sheets.report_cells(rows), lookup)
-    return sheet_audits.batch_totals(offered, editions.latest_period(fact))
+    offered = sheets.report_cells(rows)
+    volumes, prices = sheets.volume_rows(offered, lookup), sheets.price_rows(offered, lookup)
+    return sheet_audits.batch_totals(volumes, prices, editions.latest_period(fact))
 
 
 def store_edition_history(warehouse: Warehouse, cells: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -108,7 +109,8 @@ def replay_editions(warehouse: Warehouse, cells: DataFrame, lookup: DataFrame) -
 
 def merge_revisions(warehouse: Warehouse, cells: DataFrame, lookup: DataFrame) -> DataFrame:
     """Upsert each area's newest figures, and return the whole fact with each row's ``action``."""
-    rows = _edition_rows(cells, lookup, warehouse.outputs("merge"))
+    # Equal rows count once in a merge, so repeated lookup rows need not multiply them first.
+    rows = _edition_rows(cells, lookup.distinct(), warehouse.outputs("merge"))
     fact = warehouse.fact
     before = fact.read()
     incoming, kept = fact.upsert(editions.newest_figures(rows), editions.FACT_KEY)

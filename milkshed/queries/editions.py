@@ -87,5 +87,6 @@ def _sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _volume_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For comparisons, on which repeated lookup rows have no effect."""
     cells = sheets.report_cells(_sheet_rows(spark, data_dir).where(IS_VOLUME_SHEET))
-    return sheets.volume_rows(cells, read_lookup(spark, data_dir))
+    return sheets.volume_rows(cells, read_lookup(spark, data_dir).distinct())

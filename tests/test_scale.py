@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 import milkshed
 from milkshed import skew
+from milkshed.operators.sheets import SHEET_NAMES
 from milkshed.queries.catalog import all_queries
+from milkshed.queries.defaults import SNAPSHOT_DATE
+from tests.builders import write_tables
 from tests.comparison import assert_same_rows, tuples
 
 QUERIES = all_queries()
@@ -110,6 +113,23 @@ def test_group_totals_equal_one_window(lopsided, as_if_large):
     assert_same_rows(totalled, tuples(expected))
 
 
+def test_a_name_repeated_very_often_is_never_paired_with_itself(spark, tmp_path):
+    sheets = {
+        "volume": {(4, 4): "2023-08-01", (5, 2): "1", (5, 3): "A", (5, 4): "10"},
+        "price": {(4, 3): "A", (5, 2): "2023-08-01", (5, 3): "2"},
+    }
+    cells = [
+        (1, SNAPSHOT_DATE, SHEET_NAMES[kind], *place, text)
+        for kind, sheet in sheets.items()
+        for place, text in sheet.items()
+    ]
+    lookup = [(7, 1, 1, "A", "A", "A")] * 100_000
+    folder = write_tables(tmp_path, sheet_cells=cells, area_lookup=lookup)
+    totals = QUERIES["load_batch_totals"](spark, folder)
+    assert tuples(totals.select("row_count", "volume_sum", "price_sum")) == [(10**10, 1e11, 2e10)]
+    assert QUERIES["upsert_revised_months"](spark, folder).count() == 1
+
+
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_relational_queries_stay_in_the_jvm_and_shuffle_little(spark, data_dir, capsys, name):
     plan = plan_of(QUERIES[name](spark, data_dir), capsys)
