@@ -84,5 +84,8 @@ def reload_periods(
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:
-    """List the folders that the fact and the forecasts no longer use; nothing is removed."""
-    return warehouse.fact.unused_folders() + warehouse.forecasts.unused_folders()
+    """List the folders that no stored table uses any longer; nothing is removed.
+
+    The folders of a job that is still running are among them, so ask while none is.
+    """
+    return [folder for table in warehouse.tables() for folder in table.unused_folders()]

@@ -30,17 +30,16 @@ def export_report_files(
     byte_order_mark: bool = False,
 ) -> DataFrame:
     """Export the combined and error tables as text, and return both as read back from it."""
-    outputs, tables = warehouse.outputs("report_exports"), _combined_and_errors(
-        fact, forecasts, cutoff
-    )
-    export = partial(export_text, outputs=outputs, byte_order_mark=byte_order_mark)
-    run_together(
-        warehouse.spark, *(partial(export, table, name=name) for name, table in tables.items())
-    )
-    combined, errors = (
-        read_export(outputs, name, table.schema).selectExpr(f"'{name}' AS report", "*")
-        for name, table in tables.items()
-    )
+    outputs = warehouse.outputs("report_exports")
+    tables = _combined_and_errors(fact, forecasts, cutoff)
+
+    def export_and_read_back(name: str) -> DataFrame:
+        export_text(tables[name], outputs, name, byte_order_mark=byte_order_mark)
+        read_back = read_export(outputs, name, tables[name].schema)
+        return read_back.selectExpr(f"'{name}' AS report", "*")
+
+    exports = (partial(export_and_read_back, name) for name in tables)
+    combined, errors = run_together(warehouse.spark, *exports)
     return errors.unionByName(combined, allowMissingColumns=True)
 
 

@@ -10,6 +10,7 @@ before a change keeps reading what it saw. A table has one writer at a time.
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -52,13 +53,27 @@ class StoredTable:
         self.folder = folder
         self.layout = layout
         self.schema = StructType.fromDDL(layout.schema)
+        self._last_seen = 0
 
-    def state(self) -> Commit:
-        commits = self.folder / "commits"
+    @classmethod
+    def open(cls, folder: Folder) -> "StoredTable | None":
+        """The table in ``folder`` with the layout that it was created with, if there is one."""
+        commits = folder / "commits"
         names = commits.names()
         if not names:
+            return None
+        return cls(folder, Layout(**json.loads(commits.read_text(names[-1]))["layout"]))
+
+    def state(self) -> Commit:
+        """The latest commit. The folder is listed once, as a stream's commits keep growing."""
+        commits = self.folder / "commits"
+        number = self._last_seen or max(map(_commit_number, commits.names()), default=0)
+        while (commits / _commit_name(number + 1)).exists():
+            number += 1
+        if not number:
             return Commit(asdict(self.layout))
-        state = Commit(**json.loads(commits.read_text(names[-1])))
+        self._last_seen = number
+        state = Commit(**json.loads(commits.read_text(_commit_name(number))))
         if state.layout != asdict(self.layout):
             raise ValueError(f"{self.folder.path} was created with another layout: {state.layout}")
         return state
@@ -140,6 +155,14 @@ class StoredTable:
         self._commit(state, add=offered + unseen, drop=overlapping)
         return self._scan(offered)
 
+    def compact(self, most_folders: int = 32) -> None:
+        """Rewrite the partitions that many small appends have scattered over more folders."""
+        state = self.state()
+        counts = Counter(map(_partition, state.folders))
+        crowded = _within(state.folders, [part for part in counts if counts[part] > most_folders])
+        if crowded:
+            self._commit(state, add=self._write(self._scan(crowded)), drop=crowded)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced data and stopped jobs, which a retention job may remove."""
         state, data = self.state(), self.folder / "data"
@@ -186,10 +209,18 @@ class StoredTable:
             notes={**state.notes, **(notes or {})},
         )
         text = json.dumps(asdict(following), indent=1)
-        (self.folder / "commits").publish_text(f"{following.number:010d}.json", text)
+        (self.folder / "commits").publish_text(_commit_name(following.number), text)
         log.info("Committed change %d to %s", following.number, self.folder.path)
 
 
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _commit_number(name: str) -> int:
+    return int(name.removesuffix(".json"))
+
+
 def _partition(folder: str) -> str:
     return folder.rpartition("/part=")[2]
 

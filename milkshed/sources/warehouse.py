@@ -10,6 +10,7 @@ from milkshed.sources.outputs import Outputs
 from milkshed.sources.schemas import SCHEMAS
 from milkshed.sources.stored_table import Layout, StoredTable
 
+TABLES_FOLDER = "stored_tables"
 VINTAGE_BUCKETS = 16
 
 FACT = Layout(SCHEMAS["monthly_intake"], "year(period)")
@@ -45,10 +46,15 @@ class Warehouse:
         return self.table("stored_forecasts", FORECASTS)
 
     def exists(self) -> bool:
-        return (self.root / "stored_tables").exists()
+        return (self.root / TABLES_FOLDER).exists()
 
     def table(self, name: str, layout: Layout) -> StoredTable:
-        return StoredTable(self.root / "stored_tables" / name, layout)
+        return StoredTable(self.root / TABLES_FOLDER / name, layout)
+
+    def tables(self) -> list[StoredTable]:
+        """Every table that has been created."""
+        folder = self.root / TABLES_FOLDER
+        return [table for name in folder.names() if (table := StoredTable.open(folder / name))]
 
     def outputs(self, job: str) -> Outputs:
         return Outputs(self.root / "outputs" / job)

@@ -3,5 +3,6 @@
 Every row counts however late it comes, so there are no watermarks. Spark delivers each micro-batch
 at least once, and each is applied as an upsert that gives the same table when it is repeated.
 Every function returns the started query. Without ``every`` it stops once it has caught up, which
-suits a scheduler; with an interval such as ``"5 minutes"`` it keeps running.
+suits a scheduler; with an interval such as ``"5 minutes"`` it keeps running. Static inputs,
+such as the lookup and the forecasts, are the files that were there when the stream was started.
 """

@@ -37,5 +37,6 @@ def follow_weeks(
         # Weeks are taken from all that arrived, so a stop between the two writes is made good.
         touched = arrived.select(*weekly.WEEK).distinct()
         totals.upsert(weeks.join(touched, list(weekly.WEEK), "left_semi"), weekly.WEEK)
+        ledger.compact()
 
     return start(deliveries.drop("remark"), warehouse.stream_checkpoint("weeks"), apply, every)

@@ -14,6 +14,7 @@ from milkshed.queries.defaults import RUN_TS, VINTAGE
 from milkshed.sources.scratch import materialize, scratch_scope
 from milkshed.sources.tables import read_cells, read_fact, read_forecasts, read_lookup
 from milkshed.sources.text_exports import export_text, read_export
+from milkshed.sources.warehouse import FORECASTS
 from tests import awkward
 from tests.builders import fact_rows, frame
 from tests.comparison import assert_same_rows, run_statement
@@ -77,6 +78,19 @@ def test_a_second_writer_is_refused_rather_than_lost(spark, fact):
     assert_same_rows(fact.read(), THREE_YEARS + fact_rows(2, [7]))
 
 
+def test_compacting_rewrites_only_crowded_partitions(spark, fact, warehouse):
+    warehouse.fact.append(frame(spark, "monthly_intake", fact_rows(2, [7])))
+    fact.compact(most_folders=1)
+    assert len(fact.state().folders) == 3
+    assert_same_rows(fact.read(), THREE_YEARS + fact_rows(2, [7]))
+    assert [path[-9:] for path in maintenance.unused_folders(warehouse)] == ["part=2010"] * 2
+
+
+def test_a_table_is_not_read_with_another_layout(fact, warehouse):
+    with pytest.raises(ValueError, match="another layout"):
+        warehouse.table("monthly_intake", FORECASTS).read()
+
+
 def test_history_is_imported_once(spark, warehouse):
     for _ in range(2):
         initialise(warehouse, frame(spark, "monthly_intake", THREE_YEARS))
