@@ -293,9 +293,8 @@ def deliveries() -> list[tuple]:
     for delivery_id in range(400):
         day = draw.choice([None, *[date(2021, 11, 20) + timedelta(draw.randrange(90))] * 12])
         company = draw.choice(["A", "A", "A", "a", "A ", "", "NA", 'B;"C"', "D\nE"])
-        producer, litres = draw.choice([None, 1, 2, 3, HUGE_ID]), draw.choice(
-            [None, 0, -5, 40, 10**12]
-        )
+        producer = draw.choice([None, 1, 2, 3, HUGE_ID])
+        litres = draw.choice([None, 0, -5, 40, 10**12])
         row = (delivery_id, company, producer, day, litres, datetime(2022, 3, 1), None)
         rows += [row] * draw.choice([1, 1, 3])
     draw.shuffle(rows)

@@ -27,9 +27,8 @@ def month(text):
 def volume_figures(sheet, office, lookup):
     """Rows of (market, region, period, volume, area name, area code), in cell order."""
     for (row_no, col_no), text in sorted(sheet.items()):
-        region, name, period = number(sheet.get((row_no, 2))), sheet.get((row_no, 3)), month(
-            sheet.get((4, col_no))
-        )
+        region, name = number(sheet.get((row_no, 2))), sheet.get((row_no, 3))
+        period = month(sheet.get((4, col_no)))
         is_figure = row_no > 4 and col_no > 3 and (not text or number(text) is not None)
         if is_figure and region in (1, 2) and name and period:
             for area_code, market_id, office_id, area_name, alias, _ in lookup:

@@ -72,9 +72,8 @@ def test_residual_quantiles(spark, request, folder):
     for model, months, e in replayed(folder):
         ranked = sorted(zip(e.tolist(), list(months)[-len(e) :])) if e.any() else []
         for position, (residual, period) in enumerate(ranked, 1):
-            z, quantile = residual / math.sqrt(np.mean(e**2)), NormalDist().inv_cdf(
-                position / (len(e) + 1)
-            )
+            z = residual / math.sqrt(np.mean(e**2))
+            quantile = NormalDist().inv_cdf(position / (len(e) + 1))
             expected.append(
                 (model["model_id"], model["market_id"], period, residual, z, position, quantile)
             )

@@ -25,9 +25,8 @@ STUDIED_MARKETS = [1, 3, 6, 7, 10, 12, 13, 14, 16, awkward.HUGE_ID]
 def squared_error(model, y):
     """The textbook recursion, one month at a time."""
     alpha, beta, gamma, phi = (model[name] for name in smoothing.WEIGHTS)
-    level, slope, seasons, sse = model["start_level"], model["start_slope"], list(
-        model["start_seasons"]
-    ), 0
+    level, slope = model["start_level"], model["start_slope"]
+    seasons, sse = list(model["start_seasons"]), 0
     grows, scales = model["trend"] == "mul", model["seasonal"] == "mul"
     for value in y:
         season, carried = seasons.pop(0), slope**phi if grows else phi * slope
