@@ -8,11 +8,21 @@ import numpy as np
 from milkshed.estimators.batching import in_blocks, padded_width, stack
 from milkshed.estimators.least_squares import minimise, standard_errors
 
-# Coarse grid of (alpha, beta, gamma); the search starts from its best point.
+# Trial values of alpha, beta, gamma and, if damped, phi; the search starts from the best.
 START_WEIGHTS = np.array(
-    [(0, 0, 0), (0.15, 0, 0), (0.4, 0, 0), (0.8, 0, 0), (0.2, 0.2, 0.3), (0.6, 0.2, 0.3)]
+    [
+        (0.0, 0.0, 0.0, 0.998),
+        (0.15, 0.0, 0.0, 0.998),
+        (0.15, 0.07, 0.0, 0.998),
+        (0.4, 0.0, 0.0, 0.998),
+        (0.8, 0.0, 0.0, 0.8),
+        (0.4, 1.0, 0.0, 0.5),
+        (0.75, 1.0, 0.0, 0.5),
+        (0.2, 0.2, 0.3, 0.95),
+        (0.6, 0.2, 0.3, 0.95),
+    ]
 )
-PHI_LOWEST, PHI_START, PHI_HIGHEST = 0.5, 0.998, 0.9999
+PHI_LOWEST, PHI_HIGHEST = 0.5, 0.9999
 # The step of the finite differences that stand in for derivatives.
 NUDGE = 1e-7
 
@@ -67,12 +77,11 @@ def _fit_block(rows, width, trend, damped, seasonal, season_length):
 
     state = _start_state(y, observed, trend, seasonal, season_length)
     starts = np.empty((len(START_WEIGHTS), len(y), 4 + state.shape[1]))
-    starts[..., :3], starts[..., 4:] = START_WEIGHTS[:, None, :], state
-    starts[..., 3] = PHI_START if damped else 1
+    starts[..., :4], starts[..., 4:] = START_WEIGHTS[:, None, :], state
     lower, upper = np.full_like(starts[0], -np.inf), np.full_like(starts[0], np.inf)
     lower[:, :4] = 0, 0, 0, PHI_LOWEST if damped else 1
     upper[:, :4] = 1, 1, 1, PHI_HIGHEST if damped else 1
-    x, errors = minimise(residuals, jacobian, starts, lower, upper)
+    x, errors = minimise(residuals, jacobian, np.clip(starts, lower, upper), lower, upper)
 
     variance = (errors * errors).sum(axis=1) / observed.sum(axis=1)
     spread = standard_errors(jacobian(x, slice(None), errors), (x > lower) & (x < upper), variance)
