@@ -11,7 +11,6 @@ from milkshed.operators import runs
 from milkshed.operators.features import DAILY, MONTHLY
 from milkshed.operators.runs import RUN
 from milkshed.skew import lookup_join, number_within
-from milkshed.sources.scratch import materialize
 
 # About 0.05% rank error on the quantiles.
 QUANTILE_ACCURACY = 2000
@@ -34,9 +33,7 @@ def with_actuals(
     Hot months are counted before ``prepare``, so that its shuffle runs only once.
     """
     known = actuals.selectExpr("market_id", "period", "volume AS actual")
-    return lookup_join(
-        prepare(forecasts), known, MONTH, ["vintage", "run_ts"], how, counted=forecasts
-    )
+    return lookup_join(prepare(forecasts), known, MONTH, how, counted=forecasts)
 
 
 def standard_measures(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,7 +90,7 @@ def leaderboard(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     close = f"avg(int({within_five_percent('forecast_volume', 'actual')}))"
     scores = named(markets="count(DISTINCT market_id)", **RELATIVE_SCORES, within_5_share=close)
     vintages = _scored(forecasts, actuals, runs.latest_runs).groupBy("vintage").agg(*scores)
-    return number_within(materialize(vintages), [], ["mape_frac", "vintage"], "place")
+    return number_within(vintages, [], ["mape_frac", "vintage"], "place")
 
 
 def compare_targets(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from milkshed.functions.sql import EARLIER_ROWS, named, over, with_columns
 from milkshed.operators.sheets import EDITION
 from milkshed.skew import lookup_join, with_group_totals
 from milkshed.sources.schemas import columns_of
+from milkshed.sources.scratch import rereadable
 
 FACT_KEY = ("market_id", "area_code", "region", "period")
 
@@ -29,12 +30,13 @@ def new_in_sequence(rows: DataFrame, stored: DataFrame) -> DataFrame:
     An edition's mark is the latest period among what is stored and all earlier editions, so a
     running maximum over one row per edition replaces a loop over dates.
     """
+    rows = rereadable(rows)
     loaded = stored.selectExpr("office_id", "date(NULL) AS snapshot_date", "period")
     periods = rows.select(*EDITION, "period").unionByName(loaded)
     reaches = periods.groupBy(*EDITION).agg(*named(reach="max(period)"))
     earlier = over(["office_id"], "snapshot_date NULLS FIRST", EARLIER_ROWS)
     marks = reaches.select(*EDITION, *named(mark=f"max(reach) {earlier}"))
-    marked = lookup_join(rows, marks, EDITION, ["area_code", "period"])
+    marked = lookup_join(rows, marks, EDITION)
     return marked.where("mark IS NULL OR period > mark").drop("mark")
 
 
@@ -42,15 +44,13 @@ def newest_figures(rows: DataFrame) -> DataFrame:
     """For each fact key, the distinct rows of the latest edition that has it."""
     columns = columns_of("monthly_intake")
     stated = rows.groupBy(*columns).agg(*named(stated_on="max(snapshot_date)"))
-    dated = with_group_totals(
-        stated, FACT_KEY, ["volume", "price", "area_name"], newest="max(stated_on)"
-    )
+    dated = with_group_totals(stated, FACT_KEY, newest="max(stated_on)")
     return dated.where("stated_on = newest").select(*columns)
 
 
 def with_merge_action(incoming: DataFrame, kept: DataFrame, before: DataFrame) -> DataFrame:
     """The two parts of a merged fact, labelled as ``replaced``, ``inserted`` or ``kept``."""
     key = list(FACT_KEY)
-    replaced = before.select(key).distinct().join(incoming, key, "left_semi")
-    labelled = incoming.join(with_columns(replaced, action="'replaced'"), key, "left")
+    replaced = incoming.select(key).distinct().join(before.select(key).distinct(), key, "left_semi")
+    labelled = lookup_join(incoming, with_columns(replaced, action="'replaced'"), key, "left")
     return with_columns(kept, action="'kept'").unionByName(labelled.fillna("inserted", ["action"]))

@@ -105,7 +105,7 @@ def levels_and_changes(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def pair_with_models(packed: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each saved model beside its series, spread by ``model_id`` since a series may have many."""
-    return spread(lookup_join(models, packed, keys, ["model_id"]), ["model_id"])
+    return spread(lookup_join(models, packed, keys), ["model_id"])
 
 
 def estimate(

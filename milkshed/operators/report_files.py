@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from milkshed.functions.dates import iso_date
 from milkshed.functions.sql import first_label, named, with_columns
 from milkshed.operators.sheets import EDITION, HEADER_ROW, IS_DATA_CELL, SHEET_NAMES
-from milkshed.skew import fill_cores, with_group_totals
+from milkshed.skew import spread, with_group_totals
 from milkshed.sources.xlsx import read_sheet
 from milkshed.workers import map_batches
 
@@ -92,7 +92,7 @@ def open_reports(files: DataFrame, with_cells: bool = True) -> DataFrame:
             positions, *columns = map(list, zip(*chunk))
             yield pa.record_batch([*details.take(positions).columns, *columns], schema=arrow_schema)
 
-    return map_batches(fill_cores(prepared, ["file_id"]), open_batch, schema)
+    return map_batches(spread(prepared, ["file_id"]), open_batch, schema)
 
 
 def _rows_of(batch: pa.RecordBatch, with_cells: bool):
@@ -135,7 +135,5 @@ def audit(files: DataFrame) -> DataFrame:
     """Every file's status, and whether the same name landed again after it."""
     landing = "struct(landed_at, file_id)"
     statuses = file_statuses(open_reports(files, with_cells=False))
-    compared = with_group_totals(
-        statuses, ["office_id", "file_name"], ["file_id"], latest=f"max({landing})"
-    )
+    compared = with_group_totals(statuses, ["office_id", "file_name"], latest=f"max({landing})")
     return with_columns(compared, superseded=f"{landing} < latest").drop("landed_at", "latest")

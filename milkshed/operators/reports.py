@@ -29,7 +29,7 @@ def combined_series(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str
 
 def forecast_errors(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every stored forecast row whose month has an actual. Positive errors are over-forecasts."""
-    paired = lookup_join(forecasts, actuals, [*keys, "period"], ["vintage", "run_ts"])
+    paired = lookup_join(forecasts, actuals, [*keys, "period"])
     errors = named(
         volume_error="forecast_volume - volume",
         volume_rel_error=relative_error("forecast_volume", "volume"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from milkshed.functions.dates import months_apart
 from milkshed.functions.sql import named, with_columns
 from milkshed.operators.features import HORIZON
-from milkshed.skew import number_within, with_group_totals
+from milkshed.skew import number_within
 from milkshed.sources.schemas import columns_of
 
 RUN = ("market_id", "vintage", "run_ts")
@@ -57,15 +57,12 @@ def audit(forecasts: DataFrame) -> DataFrame:
     runs = forecasts.groupBy(*RUN).agg(
         *named(row_count="count(*)", months="bigint(size(collect_set(period)))", span=span)
     )
-    vintage = ["market_id", "vintage"]
-    counted = with_group_totals(runs, vintage, ["run_ts"], latest="max(run_ts)")
+    numbered = number_within(runs, ["market_id", "vintage"], ["run_ts"], "run_no", size="runs")
     flags = named(
-        is_latest="run_ts = latest",
+        is_latest="run_no = runs",
         is_complete=f"row_count = {HORIZON} AND months = {HORIZON} AND span = {HORIZON}",
     )
-    return number_within(counted, vintage, ["run_ts"], "run_no").select(
-        *RUN, "row_count", "months", "run_no", *flags
-    )
+    return numbered.select(*RUN, "row_count", "months", "run_no", *flags)
 
 
 def revisions(forecasts: DataFrame) -> DataFrame:

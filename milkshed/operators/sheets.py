@@ -39,7 +39,7 @@ def with_both_sheets(cells: DataFrame) -> DataFrame:
     """The cells of editions that have a volume sheet and a price sheet."""
     has_both = named(has_both=f"bool_or({IS_VOLUME_SHEET}) AND bool_or({IS_PRICE_SHEET})")
     complete = cells.groupBy(*EDITION).agg(*has_both).where("has_both")
-    return lookup_join(cells, complete, EDITION, ["row_no", "col_no"], "left_semi")
+    return lookup_join(cells, complete, EDITION, "left_semi")
 
 
 def grid(rows: DataFrame) -> DataFrame:

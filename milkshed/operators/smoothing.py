@@ -57,7 +57,7 @@ def saved_scores(split: DataFrame, models: DataFrame, keys: Sequence[str]) -> Da
     forecast_of = f"get(forecasts, {months_apart('period', 'last_period')} - 1)"
     aligned = with_columns(replayed, forecasts=f"transform(test_periods, period -> {forecast_of})")
     scores = _with_scores(aligned).select("model_id", *keys, "n", *SCORES)
-    ranked = with_group_totals(scores, keys, ["model_id"], best=_lowest("mape_frac", "model_id"))
+    ranked = with_group_totals(scores, keys, best=_lowest("mape_frac", "model_id"))
     return with_columns(ranked, is_best="model_id <=> best.model_id").drop("best")
 
 

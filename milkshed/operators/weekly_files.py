@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from milkshed.functions.dates import iso_date
 from milkshed.functions.sql import first_label, with_columns, with_steps
-from milkshed.skew import fill_cores
+from milkshed.skew import spread
 from milkshed.sources.text_exports import BYTE_ORDER_MARK
 
 SPLITS = ("training", "validation")
@@ -28,7 +28,7 @@ def parse(files: DataFrame) -> DataFrame:
     """
     text = f"IF(startswith(content, '{BYTE_ORDER_MARK}'), substring(content, 2), content)"
     split = first_label({name: f"startswith(file_name, '{name}')" for name in SPLITS})
-    named_files = with_columns(fill_cores(files, ["file_id"]), split=split)
+    named_files = with_columns(spread(files, ["file_id"]), split=split)
     lines = named_files.selectExpr(
         "file_id", "split", rf"posexplode(split({text}, r'\r?\n')) AS (lines_before, line)"
     )

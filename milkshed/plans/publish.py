@@ -90,7 +90,6 @@ def forecast_areas(warehouse: Warehouse, fact: DataFrame, cutoff: date | None =
     return with_group_totals(
         ahead.selectExpr(*AREA, "period", "forecast AS forecast_volume"),
         [*MARKET, "period"],
-        ["area_code"],
         market_forecast="sum(forecast_volume)",
         areas="count(*)",
     )

@@ -1,9 +1,8 @@
 """Joins, group totals and numbering that stay parallel when one key holds most of the rows.
 
 Windows over a series are safe anywhere, since the calendar bounds a series. These helpers are for
-groups that nothing bounds, such as the runs, models or areas of one market. Each first looks for
-hot keys, unless the files behind its input are small enough for a single task, and takes the plain
-plan only if there are none. Either plan gives the same rows.
+groups that nothing bounds, such as the runs, models or areas of one market. They judge keys by
+their rows, not their bytes, take the same steps at every size, and compute their input once.
 """
 
 import math
@@ -13,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.functions.sql import named, over, with_columns
-from milkshed.sources.scratch import materialize
+from milkshed.sources.scratch import materialize, rereadable
 
-# Session settings and their defaults.
-SMALL_INPUT_BYTES = "spark.milkshed.smallInputBytes", 16 * 1024 * 1024
+# A session setting and its default.
 HOT_KEY_ROWS = "spark.milkshed.hotKeyRows", 200_000
 # Rows are counted per hash bucket of their key, so the count shuffles and collects little however
 # many keys there are. A hot bucket also has more than HOT_FACTOR times its even share.
@@ -24,12 +22,11 @@ KEY_BUCKETS = 16_384
 HOT_FACTOR = 4
 
 
-def task_count(frame: DataFrame) -> int:
-    """Partitions for CPU-heavy work: every core at least, and more as the input grows."""
+def task_count(frame: DataFrame, work: float = 0, work_per_task: float = 1) -> int:
+    """Partitions for CPU-heavy work: the session's usual number, or more if ``work`` needs them."""
     spark = frame.sparkSession
-    by_size = _input_bytes(frame) // max(_setting(frame, SMALL_INPUT_BYTES), 1)
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, min(by_size, configured))
+    return max(spark.sparkContext.defaultParallelism, configured, math.ceil(work / work_per_task))
 
 
 def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,52 +34,37 @@ def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return frame.repartition(task_count(frame), *map(F.expr, keys)) if keys else frame
 
 
-def fill_cores(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``spread`` a scan only if it is too small to give every core a split of its own."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    is_narrow = _input_bytes(frame) < cores * _setting(frame, SMALL_INPUT_BYTES)
-    return spread(frame, keys) if is_narrow and len(frame.inputFiles()) < cores else frame
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    salt_by: Sequence[str] = (),
     how: str = "inner",
     counted: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of many rows to few, with hot keys split over tasks.
 
-    The rows of a hot key are salted by ``salt_by`` and by their input partition, which parts even
-    exact copies and which a retried task reproduces. Only the lookup rows of hot buckets are
-    replicated. Keys are counted in ``rows``, or in the cheaper frame ``counted`` behind them.
+    The rows of a hot key are salted by their place in the scan, which parts even exact copies and
+    which a retried task reproduces. Only the lookup rows of hot buckets are replicated. Distinct
+    ``rows`` need not be stored first if their keys can be ``counted`` in the scan behind them.
     """
-    bucket, own_columns = _key_bucket(rows, keys), rows.columns
-    if hot := _hot_buckets(rows if counted is None else counted, keys):
-        needed = ", ".join(f"{number}, {slices}" for number, slices in hot.items())
-        slices = f"IF({bucket} IN ({', '.join(map(str, hot))}), map({needed})[{bucket}], 1)"
-        scatter = f"hash({', '.join([*salt_by, 'spark_partition_id()'])})"
-        salted = with_columns(rows, salt=f"pmod({scatter}, {slices})")
-        copies = with_columns(lookup, salt=f"explode(sequence(0, {slices} - 1))")
-        joined = salted.join(copies, [*keys, "salt"], how).drop("salt")
+    if counted is None:
+        rows = counted = rereadable(rows)
+        scatter = "monotonically_increasing_id()"
     else:
-        joined = rows.join(lookup, list(keys), how)
+        scatter = "xxhash64(*)"
+    slices, own_columns = _slices_of_key(counted, keys), rows.columns
+    salted = with_columns(rows, salt=f"pmod(hash({scatter}), {slices})")
+    copies = with_columns(lookup, salt=f"explode(sequence(0, {slices} - 1))")
+    joined = salted.join(copies, [*keys, "salt"], how).drop("salt")
     added_columns = [name for name in joined.columns if name not in own_columns]
     return joined.select(*own_columns, *added_columns)
 
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], salt_by: Sequence[str], **aggregates: str
-) -> DataFrame:
-    """Put aggregates of each row's group beside it. ``rows`` is evaluated once."""
-    if not _is_small(rows):
-        rows = materialize(rows)
-    if _hot_buckets(rows, keys):
-        grouped = _with_group_key(rows, keys)
-        totals = grouped.groupBy("group_key").agg(*named(**aggregates))
-        return lookup_join(grouped, totals, ["group_key"], salt_by).drop("group_key")
-    return with_columns(rows, **{name: f"{sql} {over(keys)}" for name, sql in aggregates.items()})
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """Put aggregates of each row's group beside it."""
+    grouped = _with_group_key(rereadable(rows), keys)
+    totals = grouped.groupBy("group_key").agg(*named(**aggregates))
+    return lookup_join(grouped, totals, ["group_key"]).drop("group_key")
 
 
 def number_within(
@@ -91,72 +73,56 @@ def number_within(
     order: Sequence[str],
     number: str,
     previous: Mapping[str, str] | None = None,
+    size: str | None = None,
 ) -> DataFrame:
     """``row_number`` as ``number``, and ``lag`` of the ``previous`` columns under their new names.
 
-    ``order`` must be unique within a group. Large groups are cut into sorted ranges that are
-    numbered separately; only one summary row per range meets in a window.
+    ``order`` must be unique within a group; ``size`` names a column for the group's row count.
+    Groups are cut into sorted ranges that are numbered separately, and only one summary row per
+    range meets in a window.
     """
     previous = previous or {}
-    if not _hot_buckets(rows, keys):
-        return _numbered(rows, keys, order, number, previous)
-
-    ranges = rows.repartitionByRange(task_count(rows), *keys, *order)
+    ranges = rereadable(rows).repartitionByRange(task_count(rows), *keys, *order)
     ranges = materialize(ranges.withColumn("range_no", F.spark_partition_id()))
     range_key, in_order = [*keys, "range_no"], over(keys, "range_no")
     lasts = {new: f"max_by({old}, struct({', '.join(order)}))" for new, old in previous.items()}
-    summaries = ranges.groupBy(*range_key).agg(*named(size="count(*)", **lasts))
+    summaries = ranges.groupBy(*range_key).agg(*named(range_size="count(*)", **lasts))
     carried = _with_group_key(summaries, range_key).selectExpr(
         "group_key",
-        f"sum(size) {in_order} - size AS rows_before",
+        f"sum(range_size) {in_order} - range_size AS rows_before",
+        f"sum(range_size) {over(keys)} AS group_size",
         *(f"lag({new}) {in_order} AS carried_{new}" for new in previous),
     )
-    numbered = _numbered(_with_group_key(ranges, range_key), ["group_key"], order, number, previous)
+    in_range = over(["group_key"], ", ".join(order))
+    lags = {new: f"lag({old}) {in_range}" for new, old in previous.items()}
+    numbered = with_columns(
+        _with_group_key(ranges, range_key), **{number: f"row_number() {in_range}"}, **lags
+    )
     return numbered.join(carried, "group_key").selectExpr(
         *rows.columns,
         f"int({number} + rows_before) AS {number}",
         *(f"IF({number} = 1, carried_{new}, {new}) AS {new}" for new in previous),
+        *([f"group_size AS {size}"] if size else []),
     )
 
 
-def _numbered(rows, keys, order, number, previous) -> DataFrame:
-    window = over(keys, ", ".join(order))
-    lags = {new: f"lag({old}) {window}" for new, old in previous.items()}
-    return with_columns(rows, **{number: f"row_number() {window}"}, **lags)
-
-
 def _with_group_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inside a struct, null keys match each other in a join as they do in a window."""
     return with_columns(rows, group_key=f"struct({', '.join(keys)})")
 
 
-def _key_bucket(rows: DataFrame, keys: Sequence[str]) -> str:
-    """The casts make both sides of a join hash alike. Without keys all rows are one group."""
+def _slices_of_key(rows: DataFrame, keys: Sequence[str]) -> str:
+    """An expression for the number of tasks that a key's rows must be dealt to."""
     types = dict(rows.dtypes)
+    # The casts make both sides of a join hash alike.
     typed = ", ".join(f"cast({key} AS {types[key]})" for key in keys)
-    return f"int(pmod(xxhash64({typed or 0}), {KEY_BUCKETS}))"
-
-
-def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Into how many slices each overfull bucket must be cut, the fullest first."""
-    if _is_small(rows):
-        return {}
-    counts = dict(rows.groupBy(F.expr(_key_bucket(rows, keys))).count().collect())
-    limit = max(_setting(rows, HOT_KEY_ROWS), HOT_FACTOR * sum(counts.values()) / KEY_BUCKETS)
-    hot = sorted((bucket for bucket in counts if counts[bucket] > limit), key=counts.get)
-    return {bucket: math.ceil(HOT_FACTOR * counts[bucket] / limit) for bucket in reversed(hot)}
-
-
-def _is_small(frame: DataFrame) -> bool:
-    return _input_bytes(frame) <= _setting(frame, SMALL_INPUT_BYTES)
-
-
-def _input_bytes(frame: DataFrame) -> int:
-    """The size of the largest source behind ``frame``. Unknown sizes count as huge."""
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
-
-
-def _setting(frame: DataFrame, setting: tuple[str, int]) -> int:
-    name, default = setting
-    return int(frame.sparkSession.conf.get(name, str(default)))
+    bucket = f"int(pmod(xxhash64({typed}), {KEY_BUCKETS}))"
+    counts = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    name, default = HOT_KEY_ROWS
+    even_share = sum(counts.values()) / KEY_BUCKETS
+    limit = max(int(rows.sparkSession.conf.get(name, str(default))), HOT_FACTOR * even_share)
+    hot = sorted((number for number in counts if counts[number] > limit), key=counts.get)[::-1]
+    if not hot:
+        return "1"
+    needed = ", ".join(f"{at}, {math.ceil(HOT_FACTOR * counts[at] / limit)}" for at in hot)
+    return f"IF({bucket} IN ({', '.join(map(str, hot))}), map({needed})[{bucket}], 1)"

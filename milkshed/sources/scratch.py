@@ -5,14 +5,17 @@ Intermediate results are written there rather than cached, so losing an executor
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milkshed.sources.folders import Folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
 
 
@@ -25,9 +28,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return a scan of it."""
-    path = scratch_folder(frame.sparkSession, "step").path
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _written_to(scratch_folder(frame.sparkSession, "step"), frame)
+
+
+def rereadable(frame: DataFrame) -> DataFrame:
+    """``frame`` as a scan of files, which is cheap to use twice: materialized unless it is one."""
+    return frame if _is_scan(frame._jdf.queryExecution().optimizedPlan()) else materialize(frame)
+
+
+def materialize_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a job of many steps, and keep nothing else of it on disk.
+
+    A step's shuffle files go as soon as the step is written, and its scratch table at the end.
+    """
+    result = scratch_folder(spark, "result")
+    cleanup_before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope():
+            return _written_to(result, build())
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, cleanup_before)
 
 
 @contextmanager
@@ -46,12 +67,28 @@ def scratch_scope() -> Iterator[None]:
             folder.file_system.delete(folder.hadoop_path, True)
 
 
+def _is_scan(plan) -> bool:
+    if plan.nodeName() in ("Project", "Filter"):
+        return _is_scan(plan.child())
+    return plan.nodeName() == "LogicalRelation"
+
+
+def _written_to(folder: Folder, frame: DataFrame) -> DataFrame:
+    frame.write.parquet(folder.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="milkshed-"))
-    return context.getCheckpointDir()
+    return _single_machine_root().name
+
+
+@cache
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    """For a local session without a checkpoint folder. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="milkshed-", ignore_cleanup_errors=True)

@@ -12,9 +12,14 @@ from pyspark.sql.types import StructType
 BatchFunction = Callable[[pa.RecordBatch, pa.Schema], Iterator[pa.RecordBatch]]
 
 
+def ship_code() -> None:
+    """From now on, a task's closure carries the package's code that it uses."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
 def map_batches(frame: DataFrame, convert: BatchFunction, schema: StructType) -> DataFrame:
     """``mapInArrow`` with the code sent along; ``convert`` also receives the output schema."""
-    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+    ship_code()
     arrow_schema = to_arrow_schema(schema)
 
     def convert_all(batches):

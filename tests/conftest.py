@@ -55,7 +55,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def as_if_large(spark):
     """Plan as for tables too large to broadcast, in which a few rows already make a hot key."""
     settings = {
-        skew.SMALL_INPUT_BYTES[0]: "0",
         skew.HOT_KEY_ROWS[0]: "2",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -82,12 +82,12 @@ def plan_of(frame, capsys) -> str:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_join(spark, lopsided, as_if_large, how):
     lookup = spark.range(600).selectExpr("id % 400 AS key", "id AS detail")
-    salted = skew.lookup_join(lopsided, lookup, ["key"], ["id"], how)
+    salted = skew.lookup_join(lopsided, lookup, ["key"], how)
     assert_same_rows(salted, tuples(lopsided.join(lookup, "key", how).select(salted.columns)))
 
 
 def test_no_task_of_a_salted_join_gets_the_whole_hot_key(spark, lopsided, as_if_large):
-    joined = skew.lookup_join(lopsided, spark.range(700).toDF("key"), ["key"], ["id"])
+    joined = skew.lookup_join(lopsided, spark.range(700).toDF("key"), ["key"])
     sizes = joined.groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] < 700
 
@@ -109,7 +109,7 @@ def test_numbering_in_ranges_equals_one_window(lopsided, as_if_large, keys):
 
 def test_group_totals_equal_one_window(lopsided, as_if_large):
     expected = lopsided.selectExpr("*", "sum(value) OVER (PARTITION BY key)")
-    totalled = skew.with_group_totals(lopsided, ["key"], ["id"], total="sum(value)")
+    totalled = skew.with_group_totals(lopsided, ["key"], total="sum(value)")
     assert_same_rows(totalled, tuples(expected))
 
 
