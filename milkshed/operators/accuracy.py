@@ -116,7 +116,9 @@ def alerts(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
         rel_error="try_divide(forecast_volume - actual, actual)",
         is_alert=f"coalesce(actual != 0 AND NOT {is_close}, false)",
     )
-    paired = with_actuals(forecasts.drop("forecast_daily"), actuals)
+    # Copies are dropped after the join, so that a few actuals cost only their own forecasts.
+    known = actuals.selectExpr(*MONTH, "volume AS actual")
+    paired = runs.without_copies(lookup_join(forecasts.drop("forecast_daily"), known, MONTH))
     return paired.select(*RUN, "period", "actual", "forecast_volume", *errors)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from milkshed.functions.sql import named
 from milkshed.plans.ingest import ingest_reports
-from milkshed.plans.publish import publish_vintage, vintage_name
+from milkshed.plans.publish import publish_vintage, published_under, vintage_name
 from milkshed.plans.reporting import write_report_tables
 from milkshed.sources.warehouse import Warehouse
 
@@ -21,26 +21,21 @@ def run_monthly_cycle(
 ) -> DataFrame:
     """Load an edition, publish a vintage and rebuild the reports; returns a summary per market.
 
-    Each append is committed together with the cycle's label. After a stop the same call skips the
-    appends that are already there, and ends with the same tables and the same summary.
+    The same call again adds only what the tables lack. So it ends with the same tables and summary
+    after a stop, and also after its months or its vintage have been deleted.
     """
     vintage = vintage or vintage_name(cutoff)
     fact, forecasts = warehouse.fact, warehouse.forecasts
     label = f"cycle {snapshot_date} {cutoff} {vintage}"
-    if not fact.has_change(label):
-        ingest_reports(warehouse, files, lookup, snapshot_date, label=label)
-    if not forecasts.has_change(label):
-        publish_vintage(warehouse, fact.read(), cutoff, vintage, label=label)
+    ingest_reports(warehouse, files, lookup, snapshot_date, label=label)
+    if (run := published_under(warehouse, vintage, label)) is None:
+        run = publish_vintage(warehouse, fact.read(), cutoff, vintage, label=label)
     errors = write_report_tables(warehouse, fact.read(), forecasts.read(), cutoff)["errors"]
 
     summary = _per_market(fact.read(), last_period="max(period)")
     for figures in (
-        _per_market(fact.read_change(label), rows_appended="count(*)"),
-        _per_market(
-            forecasts.read_change(label),
-            forecast_rows="count(*)",
-            forecast_total="sum(forecast_volume)",
-        ),
+        _per_market(fact.read(fact.filled_under(label)), rows_appended="count(*)"),
+        _per_market(run, forecast_rows="count(*)", forecast_total="sum(forecast_volume)"),
         _per_market(errors, error_rows="count(*)"),
     ):
         summary = summary.join(figures, "market_id", "left")

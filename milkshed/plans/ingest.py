@@ -1,26 +1,27 @@
 """Bring the offices' reports into the warehouse, from workbooks or from cells."""
 
+from collections.abc import Set
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.operators import editions, report_files, sheet_audits, sheets
-from milkshed.plans.together import run_together
 from milkshed.sources.outputs import Outputs
 from milkshed.sources.scratch import materialize
-from milkshed.sources.stored_table import Layout, StoredTable, by_month
+from milkshed.sources.stored_table import Layout, StoredTable, by_bucket
 from milkshed.sources.warehouse import FACT, Warehouse
 
-# An edition lies wholly in one partition, so storing it never rewrites older months' editions.
+# Storing an edition rewrites only the editions of its own date and bucket of offices.
 EDITION_ROWS = Layout(
-    f"office_id bigint, snapshot_date date, {FACT.schema}", by_month("snapshot_date")
+    f"office_id bigint, snapshot_date date, {FACT.schema}",
+    f"concat(snapshot_date, '_', {by_bucket('office_id', 8)})",
 )
 
 
-def high_water_mark(fact: StoredTable) -> date | None:
-    """The latest stored period. Only the latest year's files are read."""
-    return editions.latest_period(fact.read(sorted(fact.partitions(), key=int)[-1:]))
+def high_water_mark(fact: StoredTable, without: Set[str] = frozenset()) -> date | None:
+    """The latest stored period, which is the name of the last partition. No data is read."""
+    return max(map(date.fromisoformat, fact.partitions_between(None, None) - without), default=None)
 
 
 def audit_landing(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -65,13 +66,9 @@ def ingest_reports(
     one commit, so a stop loads nothing and a second run finds nothing new.
     """
     outputs, fact = warehouse.outputs("ingest"), warehouse.fact
-    cells, mark = run_together(
-        warehouse.spark,
-        lambda: unpivot_sheets(open_edition(files, snapshot_date, outputs), outputs),
-        lambda: high_water_mark(fact),
-    )
-    new_rows = sheets.fact_rows(editions.after_mark(cells, mark), lookup, keep_unpriced)
-    appended = fact.append(new_rows, label)
+    cells = unpivot_sheets(open_edition(files, snapshot_date, outputs), outputs)
+    new_cells = editions.after_mark(cells, high_water_mark(fact))
+    appended = fact.append(sheets.fact_rows(new_cells, lookup, keep_unpriced), label)
     outputs.write("month_totals", sheet_audits.month_totals(appended))
     return appended
 

@@ -10,6 +10,7 @@ from milkshed.operators import editions, runs, sheets
 from milkshed.operators.profiling import before_and_after
 from milkshed.plans.ingest import high_water_mark, open_edition, unpivot_sheets
 from milkshed.plans.together import run_together
+from milkshed.sources.stored_table import StoredTable
 from milkshed.sources.warehouse import Warehouse, vintage_partition
 
 
@@ -41,11 +42,9 @@ def prune_runs(warehouse: Warehouse) -> DataFrame:
 
 def delete_periods(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """Remove a date range, ends included; returns row counts per month before and after."""
-    if first > last:
-        raise ValueError(f"the range starts on {first}, after its end on {last}")
     fact = warehouse.fact
     before = fact.read()
-    fact.delete(F.col("period").between(first, last), range(first.year, last.year + 1))
+    fact.drop(_months(fact, first, last))
     return before_and_after(before, fact.read(), ["period"])
 
 
@@ -61,11 +60,16 @@ def reload_periods(
     """Delete recent months and load an edition again, so that its revised figures come in.
 
     The load appends only months after the latest one left, so the range should reach the end of
-    the fact. A finished repair is not repeated: that would delete the range and, with newer months
-    now stored, not load it again. Returns rows and litres per market and month, before and after.
+    the fact. Both happen in one commit. Run again, the repair replaces the months that it loaded,
+    so files that were late or corrected still come in. Returns rows and litres per market and
+    month, before and after.
     """
     fact, outputs = warehouse.fact, warehouse.outputs("reload")
     before, label = fact.read(), f"reload {first} to {last} from {snapshot_date}"
+    replaced = _months(fact, first, last) | fact.filled_under(label)
+    kept = fact.partitions() - replaced
+    # The first run's mark still holds, or months stored since then would keep the range empty.
+    mark = fact.state().notes.get(label) or str(high_water_mark(fact, replaced) or date.min)
 
     def from_workbooks() -> DataFrame:
         rows = open_edition(files, snapshot_date, outputs / "workbooks")
@@ -75,11 +79,12 @@ def reload_periods(
         sent = sheets.with_both_sheets(cells.where(F.col("snapshot_date") == snapshot_date))
         return sheets.fact_rows(unpivot_sheets(sheets.sheet_rows(sent), outputs / "cells"), lookup)
 
-    if not fact.has_change(label):
-        loads = [from_workbooks] if cells is None else [from_workbooks, from_cells]
-        offered = reduce(DataFrame.unionByName, run_together(warehouse.spark, *loads))
-        delete_periods(warehouse, first, last)
-        fact.append(editions.after_mark(offered, high_water_mark(fact)), label)
+    loads = [from_workbooks] if cells is None else [from_workbooks, from_cells]
+    offered = reduce(DataFrame.unionByName, run_together(warehouse.spark, *loads))
+    outputs.write("rows_per_month", before_and_after(before, fact.read(kept), ["period"]))
+    new_rows = editions.after_mark(offered, date.fromisoformat(mark))
+    stored_since = F.col("period").cast("string").isin([month for month in kept if month > mark])
+    fact.replace(new_rows.where(~stored_since), replaced, label, notes={label: mark})
     return before_and_after(before, fact.read(), ["market_id", "period"], summed=["volume"])
 
 
@@ -89,3 +94,9 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
     The folders of a job that is still running are among them, so ask while none is.
     """
     return [folder for table in warehouse.tables() for folder in table.unused_folders()]
+
+
+def _months(fact: StoredTable, first: date, last: date) -> set[str]:
+    if first > last:
+        raise ValueError(f"the range starts on {first}, after its end on {last}")
+    return fact.partitions_between(first, last)

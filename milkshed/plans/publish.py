@@ -18,7 +18,7 @@ from milkshed.skew import spread, with_group_totals
 from milkshed.sources.outputs import Outputs
 from milkshed.sources.scratch import materialize
 from milkshed.sources.text_exports import export_text
-from milkshed.sources.warehouse import Warehouse
+from milkshed.sources.warehouse import Warehouse, vintage_partition
 
 
 def vintage_name(cutoff: date) -> str:
@@ -35,26 +35,38 @@ def publish_vintage(
     label: str | None = None,
 ) -> DataFrame:
     """Forecast both targets as of ``cutoff``, append the run in one commit, and return it."""
-    markets = materialize(pack(monthly_volume(fact, MARKET, cutoff), MARKET))
+    series = materialize(pack(monthly_volume(fact, warehouse.keys, cutoff), warehouse.keys))
     outputs = warehouse.outputs("publish")
-    return _append_run(warehouse, markets, vintage or vintage_name(cutoff), outputs, run_ts, label)
+    return _append_run(warehouse, series, vintage or vintage_name(cutoff), outputs, run_ts, label)
+
+
+def published_under(warehouse: Warehouse, vintage: str, label: str) -> DataFrame | None:
+    """The stored run that was published under ``label``; None if it never was, or was deleted."""
+    table = warehouse.forecasts
+    if run_ts := table.state().notes.get(label):
+        is_own = runs.is_run(vintage, datetime.fromisoformat(run_ts))
+        if not (run := table.read([vintage_partition(vintage)]).where(is_own)).isEmpty():
+            return run
+    return None
 
 
 def backfill_vintages(warehouse: Warehouse, fact: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """Publish a vintage per past cut-off, blind to later months, and set it against the actuals.
 
     The fact is rolled up once. Each cut-off is committed under its own label, so a restart
-    continues with the first one that is missing.
+    publishes only those that are missing or have been deleted.
     """
-    table = warehouse.forecasts
     markets = materialize(pack(monthly_volume(fact, MARKET), MARKET))
-    labels = {cutoff: f"backfill {cutoff}" for cutoff in cutoffs}
-    for cutoff, label in labels.items():
-        if not table.has_change(label):
-            known = split_after(markets, cutoff).select(*markets.columns)
-            outputs = warehouse.outputs("backfill") / str(cutoff)
-            _append_run(warehouse, known, vintage_name(cutoff), outputs, None, label)
-    published = reduce(DataFrame.unionByName, map(table.read_change, labels.values()))
+
+    def run_of(cutoff: date) -> DataFrame:
+        vintage, label = vintage_name(cutoff), f"backfill {cutoff}"
+        if (run := published_under(warehouse, vintage, label)) is not None:
+            return run
+        known = split_after(markets, cutoff).select(*markets.columns)
+        outputs = warehouse.outputs("backfill") / str(cutoff)
+        return _append_run(warehouse, known, vintage, outputs, None, label)
+
+    published = reduce(DataFrame.unionByName, map(run_of, dict.fromkeys(cutoffs)))
     actuals = unpack(markets, MARKET)
     return accuracy.with_actuals(published, actuals, runs.with_horizons, "left").select(
         *MARKET, "vintage", "horizon", "period", "forecast_volume", "forecast_daily", "actual"
@@ -97,30 +109,33 @@ def forecast_areas(warehouse: Warehouse, fact: DataFrame, cutoff: date | None =
 
 def _append_run(
     warehouse: Warehouse,
-    markets: DataFrame,
+    series: DataFrame,
     vintage: str,
     outputs: Outputs,
     run_ts: datetime | None,
     label: str | None,
 ) -> DataFrame:
+    table, run_ts = warehouse.forecasts, run_ts or _now()
+
     def append() -> DataFrame:
-        models = _refit(warehouse, markets, features.TARGETS)
-        run = boosted_trend.forecast_both_targets(models, MARKET)
-        stamp = {"vintage": F.lit(vintage), "run_ts": runs.run_time(run_ts or _now())}
-        return warehouse.forecasts.append(run.withColumns(stamp), label)
+        models = _refit(warehouse, series, features.TARGETS)
+        run = boosted_trend.forecast_both_targets(models, warehouse.keys)
+        stamped = run.withColumns({"vintage": F.lit(vintage), "run_ts": runs.run_time(run_ts)})
+        table.compact()
+        return table.append(stamped, notes=label and {label: run_ts.isoformat()})
 
     def list_skipped() -> None:
-        outputs.write("skipped_markets", skipped(markets, MARKET, MODELLABLE))
+        outputs.write("skipped_markets", skipped(series, warehouse.keys, MODELLABLE))
 
     return run_together(warehouse.spark, append, list_skipped)[0]
 
 
-def _refit(warehouse: Warehouse, markets: DataFrame, targets: Sequence[str]) -> DataFrame:
+def _refit(warehouse: Warehouse, packed: DataFrame, targets: Sequence[str]) -> DataFrame:
     store = ModelStore(warehouse)
-    series = features.for_targets(usable(markets, MODELLABLE), targets)
+    series = features.for_targets(usable(packed, MODELLABLE), targets)
     saved = {target: store.specification(target) for target in targets}
     specified = boosted_trend.with_specifications(series, saved)
-    return boosted_trend.fit(spread(specified, [*MARKET, "target"]))
+    return boosted_trend.fit(spread(specified, [*warehouse.keys, "target"]))
 
 
 def _stacked(months: DataFrame, kind: str, actual: str, prediction: str) -> DataFrame:

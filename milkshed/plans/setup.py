@@ -8,7 +8,7 @@ from milkshed.plans.model_store import ModelStore
 from milkshed.plans.together import run_together
 from milkshed.sources.warehouse import Warehouse
 
-IMPORT_LABEL = "initial import"
+IMPORT_NOTE = "initial import"
 
 
 def initialise(
@@ -19,8 +19,8 @@ def initialise(
     """Save the default model specifications and import existing history, each at most once."""
     history = ((warehouse.fact, monthly_intake), (warehouse.forecasts, stored_forecasts))
     imports = [
-        partial(table.append, rows, IMPORT_LABEL)
+        partial(table.append, rows, notes={IMPORT_NOTE: "done"})
         for table, rows in history
-        if rows is not None and not table.has_change(IMPORT_LABEL)
+        if rows is not None and IMPORT_NOTE not in table.state().notes
     ]
     run_together(warehouse.spark, ModelStore(warehouse).initialise, *imports)

@@ -14,7 +14,7 @@ from milkshed.sources.tables import read_fact
 
 def decompose_additive(spark: SparkSession, data_dir: str, last: date = TEST_END) -> DataFrame:
     """Trend, twelve-month season and remainder that add up to each series."""
-    months = monthly_volume(read_fact(spark, data_dir), MARKET, last, skip_missing=True)
+    months = monthly_volume(read_fact(spark, data_dir, last), MARKET, last, skip_missing=True)
     return decompose(months, MARKET)
 
 
@@ -22,38 +22,38 @@ def decompose_multiplicative(
     spark: SparkSession, data_dir: str, last: date = TEST_END
 ) -> DataFrame:
     """Trend, seasonal factors and remainder that multiply to each positive series."""
-    months = monthly_volume(read_fact(spark, data_dir), MARKET, last, skip_missing=True)
+    months = monthly_volume(read_fact(spark, data_dir, last), MARKET, last, skip_missing=True)
     return decompose(months, MARKET, multiplicative=True)
 
 
 def adf_trend_test(spark: SparkSession, data_dir: str, last: date = TEST_END) -> DataFrame:
     """The augmented Dickey-Fuller test for a unit root around a linear trend."""
-    return stationarity.adf_trend(study_series(read_fact(spark, data_dir), last), MARKET)
+    return stationarity.adf_trend(study_series(read_fact(spark, data_dir, last), last), MARKET)
 
 
 def adf_level_test(spark: SparkSession, data_dir: str, last: date = TEST_END) -> DataFrame:
     """The augmented Dickey-Fuller test around a constant, for levels and monthly changes."""
-    return stationarity.adf_level(study_series(read_fact(spark, data_dir), last), MARKET)
+    return stationarity.adf_level(study_series(read_fact(spark, data_dir, last), last), MARKET)
 
 
 def kpss_trend_test(spark: SparkSession, data_dir: str, last: date = TEST_END) -> DataFrame:
     """The KPSS test for stationarity around a linear trend."""
-    return stationarity.kpss_trend(study_series(read_fact(spark, data_dir), last), MARKET)
+    return stationarity.kpss_trend(study_series(read_fact(spark, data_dir, last), last), MARKET)
 
 
 def stationarity_report(spark: SparkSession, data_dir: str, last: date = TEST_END) -> DataFrame:
     """Both trend tests with their critical values, and whether they agree."""
-    return stationarity.trend_report(study_series(read_fact(spark, data_dir), last), MARKET)
+    return stationarity.trend_report(study_series(read_fact(spark, data_dir, last), last), MARKET)
 
 
 def autocorrelation(spark: SparkSession, data_dir: str, last: date = TRAIN_END) -> DataFrame:
     """36 autocorrelations with significance bands, for levels and monthly changes."""
-    return correlograms.autocorrelations(study_series(read_fact(spark, data_dir), last), MARKET)
+    return correlograms.autocorrelations(study_series(read_fact(spark, data_dir, last), last), MARKET)
 
 
 def partial_autocorrelation(
     spark: SparkSession, data_dir: str, last: date = TRAIN_END
 ) -> DataFrame:
     """36 partial autocorrelations with significance bands, for levels and monthly changes."""
-    series = study_series(read_fact(spark, data_dir), last)
+    series = study_series(read_fact(spark, data_dir, last), last)
     return correlograms.partial_autocorrelations(series, MARKET)

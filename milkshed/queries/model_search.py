@@ -39,7 +39,7 @@ def smoothing_best_forecast(
 
 def auto_arima_search(spark: SparkSession, data_dir: str, train_end: date = TRAIN_END) -> DataFrame:
     """The seasonal ARIMA orders that a stepwise search on AIC chooses for each market."""
-    series = study.study_series(read_fact(spark, data_dir), train_end)
+    series = study.study_series(read_fact(spark, data_dir, train_end), train_end)
     return arima.chosen_orders(arima.search(series), MARKET)
 
 
@@ -55,15 +55,17 @@ def fitted_model_summary(
     spark: SparkSession, data_dir: str, train_end: date = TRAIN_END, test_end: date = TEST_END
 ) -> DataFrame:
     """Parameters, start states, standard errors, significance and fit of both best models."""
-    return study.summarise_winners(read_fact(spark, data_dir), train_end, test_end)
+    return study.summarise_winners(read_fact(spark, data_dir, test_end), train_end, test_end)
 
 
 def model_study(
     spark: SparkSession, data_dir: str, train_end: date = TRAIN_END, test_end: date = TEST_END
 ) -> DataFrame:
     """Run the whole study, and return which family forecast each market's test months better."""
-    return study.run_study(empty_warehouse(spark), read_fact(spark, data_dir), train_end, test_end)
+    fact = read_fact(spark, data_dir, test_end)
+    return study.run_study(empty_warehouse(spark), fact, train_end, test_end)
 
 
 def _split(spark: SparkSession, data_dir: str, train_end: date, test_end: date) -> DataFrame:
-    return study.comparable(study.study_series(read_fact(spark, data_dir), test_end), train_end)
+    series = study.study_series(read_fact(spark, data_dir, test_end), test_end)
+    return study.comparable(series, train_end)

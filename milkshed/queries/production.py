@@ -51,7 +51,7 @@ def develop_monthly_model(
 ) -> DataFrame:
     """Develop and save the model of monthly litres; returns its holdout predictions."""
     return develop.develop_model(
-        empty_warehouse(spark), read_fact(spark, data_dir), features.MONTHLY, cutoff
+        empty_warehouse(spark), read_fact(spark, data_dir, cutoff), features.MONTHLY, cutoff
     )
 
 
@@ -60,7 +60,7 @@ def develop_daily_model(
 ) -> DataFrame:
     """Develop and save the model of litres per day; returns its holdout predictions."""
     return develop.develop_model(
-        empty_warehouse(spark), read_fact(spark, data_dir), features.DAILY, cutoff
+        empty_warehouse(spark), read_fact(spark, data_dir, cutoff), features.DAILY, cutoff
     )
 
 
@@ -78,7 +78,7 @@ def publish_vintage(
 ) -> DataFrame:
     """Append a 13-month forecast of both targets as a named vintage, and return it."""
     warehouse = warehouse_with(spark, data_dir, "stored_forecasts")
-    return publish.publish_vintage(warehouse, read_fact(spark, data_dir), cutoff, vintage)
+    return publish.publish_vintage(warehouse, read_fact(spark, data_dir, cutoff), cutoff, vintage)
 
 
 def backfill_vintages(
@@ -97,7 +97,7 @@ def forecast_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_forecasts(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
     """A 13-month forecast of every single area, and the areas' sum per market."""
-    return publish.forecast_areas(empty_warehouse(spark), read_fact(spark, data_dir), cutoff)
+    return publish.forecast_areas(empty_warehouse(spark), read_fact(spark, data_dir, cutoff), cutoff)
 
 
 def national_forecast(

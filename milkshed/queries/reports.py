@@ -17,7 +17,7 @@ def report_combined_series(
     spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF
 ) -> DataFrame:
     """Each market's actual months stacked with every stored forecast."""
-    actuals = priced_series(read_fact(spark, data_dir), MARKET, cutoff)
+    actuals = priced_series(read_fact(spark, data_dir, cutoff), MARKET)
     return reports.combined_series(actuals, read_forecasts(spark, data_dir), MARKET)
 
 
@@ -25,7 +25,7 @@ def report_forecast_errors(
     spark: SparkSession, data_dir: str, cutoff: date = REPORT_CUTOFF
 ) -> DataFrame:
     """Every stored forecast row with the actual of its month and its errors."""
-    actuals = priced_series(read_fact(spark, data_dir), MARKET, cutoff)
+    actuals = priced_series(read_fact(spark, data_dir, cutoff), MARKET)
     return reports.forecast_errors(actuals, read_forecasts(spark, data_dir), MARKET)
 
 
@@ -113,6 +113,5 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def _forecasts_and_actuals(
     spark: SparkSession, data_dir: str, cutoff: date
 ) -> tuple[DataFrame, DataFrame]:
-    return read_forecasts(spark, data_dir), monthly_volume(
-        read_fact(spark, data_dir), MARKET, cutoff
-    )
+    actuals = monthly_volume(read_fact(spark, data_dir, cutoff), MARKET)
+    return read_forecasts(spark, data_dir), actuals

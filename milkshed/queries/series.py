@@ -14,14 +14,14 @@ from milkshed.streaming import intake
 
 def monthly_series(spark: SparkSession, data_dir: str, last: date = TEST_END) -> DataFrame:
     """Each market's litres, litres per day and volume-weighted price; missing values show."""
-    return series.priced_series(read_fact(spark, data_dir), MARKET, last)
+    return series.priced_series(read_fact(spark, data_dir, last), MARKET)
 
 
 def monthly_series_skip_missing(
     spark: SparkSession, data_dir: str, last: date = TEST_END
 ) -> DataFrame:
     """Each market's litres without the missing volumes, and its price where nothing is missing."""
-    return series.lenient_priced_series(read_fact(spark, data_dir), MARKET, last)
+    return series.lenient_priced_series(read_fact(spark, data_dir, last), MARKET)
 
 
 def stream_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def latest_months(spark: SparkSession, data_dir: str, count: int = 5) -> DataFra
 
 def first_differences(spark: SparkSession, data_dir: str, last: date = TEST_END) -> DataFrame:
     """The month-to-month change of every area's litres."""
-    areas = series.monthly_volume(read_fact(spark, data_dir), AREA, last, skip_missing=True)
+    areas = series.monthly_volume(read_fact(spark, data_dir, last), AREA, skip_missing=True)
     return series.first_differences(areas, AREA)
 
 
@@ -57,7 +57,7 @@ def fraction_split(
     spark: SparkSession, data_dir: str, last: date = TEST_END, test_fraction: float = 0.25
 ) -> DataFrame:
     """Every area's months in time order, with the last share of them held out for testing."""
-    areas = series.monthly_volume(read_fact(spark, data_dir), AREA, last, skip_missing=True)
+    areas = series.monthly_volume(read_fact(spark, data_dir, last), AREA, skip_missing=True)
     return splits.fraction_split(areas, AREA, test_fraction)
 
 

@@ -13,6 +13,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
@@ -25,19 +26,22 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, and the SQL expression that assigns a row to its partition."""
+    """A table's columns, and the SQL expression that assigns a row to its partition.
+
+    If that is just a column, Spark itself skips the partitions that a filter on it rules out.
+    """
 
     schema: str
     partition: str
 
 
-def by_month(column: str) -> str:
-    return f"year({column}) * 100 + month({column})"
+def by_bucket(column: str, buckets: int) -> str:
+    return f"pmod(hash({column}), {buckets})"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of a table: its live folders, the folders of labelled changes, and its notes."""
+    """The state of a table: its folders, the partitions that each label filled, and notes."""
 
     layout: dict[str, str]
     number: int = 0
@@ -85,30 +89,38 @@ class StoredTable:
         """The current rows, of the whole table or of some partitions."""
         return self._scan(_within(self.state().folders, partitions))
 
-    def has_change(self, label: str) -> bool:
-        """Whether a change was committed under ``label``; restarted jobs skip such steps."""
-        return label in self.state().labels
+    def partitions_between(self, first: date | None, last: date | None) -> set[str]:
+        """Of a table partitioned by a date, those in a range; either end may be open."""
+        low, high = str(first or date.min), str(last or date.max)
+        return {partition for partition in self.partitions() if low <= partition <= high}
 
-    def read_change(self, label: str) -> DataFrame:
-        """The rows that the change with this label added."""
-        return self._scan(self.state().labels[label])
+    def filled_under(self, label: str) -> set[str]:
+        """The partitions that changes with this label wrote to, unless they have gone since."""
+        return set(self.state().labels.get(label, ()))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, label: str | None = None, notes: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Add rows, and return them as stored."""
-        state, added = self.state(), self._write(rows)
-        self._commit(state, add=added, labels={label: added} if label else None)
-        return self._scan(added)
+        return self.replace(rows, [], label, notes)
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Iterable | None = None,
+        label: str | None = None,
         notes: Mapping[str, str] | None = None,
-    ) -> None:
-        """Put ``rows`` in the place of the whole table or of some partitions."""
+    ) -> DataFrame:
+        """Put ``rows`` in the place of the whole table or of some partitions, and return them."""
+        state, added = self.state(), self._write(rows)
+        self._commit(state, added, _within(state.folders, partitions), label, notes)
+        return self._scan(added)
+
+    def drop(self, partitions: Iterable) -> None:
+        """Remove whole partitions. No data is read or written."""
         state = self.state()
-        dropped = _within(state.folders, partitions)
-        self._commit(state, add=self._write(rows), drop=dropped, notes=notes)
+        if dropped := _within(state.folders, partitions):
+            self._commit(state, drop=dropped)
 
     def annotate(self, notes: Mapping[str, str]) -> None:
         self._commit(self.state(), notes=notes)
@@ -165,8 +177,7 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced data and stopped jobs, which a retention job may remove."""
-        state, data = self.state(), self.folder / "data"
-        used = set(state.folders).union(*state.labels.values())
+        used, data = set(self.state().folders), self.folder / "data"
         written = (f"data/{name}/{part}" for name in data.names() for part in (data / name).names())
         return [(self.folder / folder).path for folder in written if folder not in used]
 
@@ -178,7 +189,13 @@ class StoredTable:
         spark = self.folder.spark
         if not folders:
             return spark.range(0).selectExpr(*self._typed("NULL"))
-        return spark.read.schema(self.schema).parquet(*((self.folder / f).path for f in folders))
+        paths, column = [(self.folder / folder).path for folder in folders], self.layout.partition
+        if column not in self.schema.names:
+            return spark.read.schema(self.schema).parquet(*paths)
+        in_paths = f"change string, part {self.schema[column].dataType.simpleString()}"
+        reader = spark.read.schema(f"{self.layout.schema}, {in_paths}")
+        rows = reader.option("basePath", (self.folder / "data").path).parquet(*paths)
+        return rows.withColumn(column, rows.part).select(self.schema.names)
 
     def _typed(self, value: str | None = None) -> list[str]:
         """Each column cast to its declared type, from ``value`` or else from its namesake."""
@@ -186,10 +203,10 @@ class StoredTable:
         return [f"cast({value or name} AS {kind}) AS {name}" for name, kind in types.items()]
 
     def _write(self, rows: DataFrame) -> list[str]:
-        """Write typed rows where no reader looks yet, each task its own, without a shuffle."""
-        name = f"data/{uuid.uuid4().hex}"
-        placed = rows.selectExpr(*self._typed(), f"{self.layout.partition} AS part")
-        placed.write.partitionBy("part").parquet((self.folder / name).path)
+        """Write typed rows where no reader looks yet, in few files for each partition."""
+        name = f"data/change={uuid.uuid4().hex}"
+        placed = rows.selectExpr(*self._typed()).selectExpr("*", f"{self.layout.partition} AS part")
+        placed.hint("rebalance", "part").write.parquet((self.folder / name).path, partitionBy="part")
         return [f"{name}/{part}" for part in (self.folder / name).names()]
 
     def _write_without(
@@ -200,12 +217,16 @@ class StoredTable:
         unwanted = self._scan(others).select(*keys).distinct()
         return self._write(lookup_join(self._scan(folders), unwanted, keys, how="left_anti"))
 
-    def _commit(self, state: Commit, add=(), drop=(), labels=None, notes=None) -> None:
+    def _commit(self, state: Commit, add=(), drop=(), label=None, notes=None) -> None:
+        folders, labels = sorted({*state.folders, *add} - set(drop)), dict(state.labels)
+        if label:
+            labels[label] = _partitions(add).union(labels.get(label, ()))
+        live = _partitions(folders)
         following = Commit(
             layout=state.layout,
             number=state.number + 1,
-            folders=sorted({*state.folders, *add} - set(drop)),
-            labels={**state.labels, **(labels or {})},
+            folders=folders,
+            labels={name: left for name in labels if (left := sorted(live & set(labels[name])))},
             notes={**state.notes, **(notes or {})},
         )
         text = json.dumps(asdict(following), indent=1)

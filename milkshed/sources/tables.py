@@ -1,5 +1,7 @@
 """Read and stream the input tables of a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -22,12 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, table), table)
 
 
-def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact of a data folder, or the current stored fact if the folder is a warehouse."""
+def read_fact(spark: SparkSession, data_dir: str, last: date | None = None) -> DataFrame:
+    """The fact of a data folder or of a warehouse, whose months after ``last`` are not listed."""
     warehouse = Warehouse.at(spark, data_dir)
     if warehouse.exists():
-        return warehouse.fact.read()
-    return read_table(spark, data_dir, "monthly_intake")
+        return warehouse.fact.read(last and warehouse.fact.partitions_between(None, last))
+    fact = read_table(spark, data_dir, "monthly_intake")
+    return fact.where(fact.period <= last) if last else fact
 
 
 def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

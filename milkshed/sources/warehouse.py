@@ -1,7 +1,7 @@
 """Where everything is kept: the stored tables and job outputs under one root folder."""
 
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +13,7 @@ from milkshed.sources.stored_table import Layout, StoredTable
 TABLES_FOLDER = "stored_tables"
 VINTAGE_BUCKETS = 16
 
-FACT = Layout(SCHEMAS["monthly_intake"], "year(period)")
+FACT = Layout(SCHEMAS["monthly_intake"], "period")
 # Vintage names are free text of any length, so they are hashed instead of naming folders.
 FORECASTS = Layout(SCHEMAS["stored_forecasts"], f"crc32(binary(vintage)) % {VINTAGE_BUCKETS}")
 
@@ -25,7 +25,10 @@ def vintage_partition(vintage: str) -> int:
 
 @dataclass(frozen=True)
 class Warehouse:
+    """Models, forecasts and reports are kept per market, or for the ``nation`` as one series."""
+
     root: Folder
+    keys: tuple[str, ...] = ("market_id",)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "Warehouse":
@@ -35,10 +38,15 @@ class Warehouse:
     def spark(self) -> SparkSession:
         return self.root.spark
 
+    @property
+    def nation(self) -> "Warehouse":
+        """The same fact, with tables and outputs of its own that have no market."""
+        return replace(self, keys=())
+
     @property
     def fact(self) -> StoredTable:
         """Litres and price per area and month."""
-        return self.table("monthly_intake", FACT)
+        return StoredTable(self.root / TABLES_FOLDER / "monthly_intake", FACT)
 
     @property
     def forecasts(self) -> StoredTable:
@@ -49,7 +57,9 @@ class Warehouse:
         return (self.root / TABLES_FOLDER).exists()
 
     def table(self, name: str, layout: Layout) -> StoredTable:
-        return StoredTable(self.root / TABLES_FOLDER / name, layout)
+        if not self.keys:
+            layout = replace(layout, schema=layout.schema.removeprefix("market_id bigint, "))
+        return StoredTable(self.root / TABLES_FOLDER / self._own(name), layout)
 
     def tables(self) -> list[StoredTable]:
         """Every table that has been created."""
@@ -57,7 +67,10 @@ class Warehouse:
         return [table for name in folder.names() if (table := StoredTable.open(folder / name))]
 
     def outputs(self, job: str) -> Outputs:
-        return Outputs(self.root / "outputs" / job)
+        return Outputs(self.root / "outputs" / self._own(job))
 
     def stream_checkpoint(self, stream: str) -> str:
         return (self.root / "streams" / stream).path
+
+    def _own(self, name: str) -> str:
+        return name if self.keys else f"national_{name}"

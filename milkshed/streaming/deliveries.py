@@ -1,24 +1,25 @@
 """Follow deliveries: keep weekly company totals current despite resent and late rows.
 
 A copy must be ignored however late it is resent, so stream state would have to hold every id for
-ever. The ids are kept in a ledger table instead. A copy has its original's date, so a micro-batch
-reads only the ledger partitions of the weeks that it touches.
+ever. The ids are kept in a ledger table instead. A copy has its original's date and company, so a
+micro-batch reads only the ledger partitions of the company weeks that it touches.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from milkshed.operators import weekly
-from milkshed.sources.stored_table import Layout, StoredTable, by_month
+from milkshed.skew import lookup_join
+from milkshed.sources.stored_table import Layout, StoredTable, by_bucket
 from milkshed.sources.warehouse import Warehouse
 from milkshed.streaming.batches import start
 
 LEDGER = Layout(
     "delivery_id bigint, company string, producer_id bigint, delivery_date date, litres bigint, "
     "week_start date",
-    by_month("week_start"),
+    f"concat(week_start, '_', {by_bucket('company', 4)})",
 )
-TOTALS = Layout(weekly.WEEK_SCHEMA, "year(week_start)")
+TOTALS = Layout(weekly.WEEK_SCHEMA, "week_start")
 
 
 def totals_table(warehouse: Warehouse) -> StoredTable:
@@ -33,10 +34,10 @@ def follow_weeks(
 
     def apply(batch: DataFrame) -> None:
         arrived = ledger.insert_new(weekly.distinct_deliveries(batch), ["delivery_id"])
-        weeks = weekly.weekly_totals(ledger.read(ledger.partitions_of(arrived)), strike_days)
         # Weeks are taken from all that arrived, so a stop between the two writes is made good.
         touched = arrived.select(*weekly.WEEK).distinct()
-        totals.upsert(weeks.join(touched, list(weekly.WEEK), "left_semi"), weekly.WEEK)
+        known = lookup_join(ledger.read(ledger.partitions_of(arrived)), touched, weekly.WEEK, "semi")
+        totals.upsert(weekly.weekly_totals(known, strike_days), weekly.WEEK)
         ledger.compact()
 
     return start(deliveries.drop("remark"), warehouse.stream_checkpoint("weeks"), apply, every)

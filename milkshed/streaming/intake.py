@@ -14,19 +14,19 @@ from milkshed.operators import accuracy, series
 from milkshed.operators.accuracy import MONTH
 from milkshed.operators.runs import RUN
 from milkshed.sources.scratch import materialize
-from milkshed.sources.stored_table import Layout, StoredTable, by_month
+from milkshed.sources.stored_table import Layout, StoredTable
 from milkshed.sources.warehouse import Warehouse
 from milkshed.streaming.batches import start
 
 SERIES = Layout(
     "market_id bigint, period date, row_count bigint, avg_price double, volume double, "
     "daily_volume double",
-    "year(period)",
+    "period",
 )
 SCORES = Layout(
     "market_id bigint, vintage string, run_ts timestamp_ntz, period date, actual double, "
     "forecast_volume double, volume_error double, rel_error double, is_alert boolean",
-    by_month("period"),
+    "period",
 )
 
 
@@ -46,7 +46,7 @@ def follow_series(
     totals = named(row_count="count(*)", avg_price=series.STRICT_PRICE, volume=series.STRICT_VOLUME)
 
     def store(changed: DataFrame) -> None:
-        table.upsert(with_columns(_one_task_per_core(changed), daily_volume=per_day()), MONTH)
+        table.upsert(with_columns(changed, daily_volume=per_day()), MONTH)
 
     months = series.between(fact).groupBy(*MONTH).agg(*totals)
     return start(months, warehouse.stream_checkpoint("series"), store, every)
@@ -59,16 +59,10 @@ def follow_scores(
     table = scores_table(warehouse)
 
     def score(changed: DataFrame) -> None:
-        actuals = materialize(_one_task_per_core(changed))
-        first, last = actuals.agg(F.min("period"), F.max("period")).first()
-        if first:
-            scores = accuracy.alerts(series.between(forecasts, first, last), actuals)
+        actuals = materialize(changed)
+        if periods := table.partitions_of(actuals):
+            scores = accuracy.alerts(forecasts.where(F.col("period").isin(periods)), actuals)
             table.upsert(scores, [*RUN, "period"])
 
     months = series.monthly_volume(fact, series.MARKET)
     return start(months, warehouse.stream_checkpoint("scores"), score, every)
-
-
-def _one_task_per_core(changed: DataFrame) -> DataFrame:
-    """Stateful streams run without adaptive execution; each state partition would write files."""
-    return changed.coalesce(changed.sparkSession.sparkContext.defaultParallelism)

@@ -6,19 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 from milkshed.functions.sql import named
 from milkshed.operators import report_files, sheets
 from milkshed.sources.scratch import materialize
-from milkshed.sources.stored_table import Layout, StoredTable
+from milkshed.sources.stored_table import Layout, StoredTable, by_bucket
 from milkshed.sources.warehouse import Warehouse
 from milkshed.streaming.batches import start
 
 FIGURE = ("office_id", "area_code", "region", "period")
 # A stored row keeps its whole place in this order, so the order of arrival never matters.
 PRECEDENCE = "snapshot_date, landed_at, file_id, row_no, col_no"
+# A workbook spans all years but only one office, so a landed file rewrites one bucket of offices.
+BY_OFFICE = by_bucket("office_id", 64)
 VOLUMES = Layout(
     "office_id bigint, area_code bigint, region int, period date, volume double, "
     "snapshot_date date, file_id bigint, landed_at timestamp_ntz, row_no int, col_no int",
-    "year(period)",
+    BY_OFFICE,
 )
-REJECTED = Layout("file_id bigint, office_id bigint, file_name string, reason string", "reason")
+REJECTED = Layout("file_id bigint, office_id bigint, file_name string, reason string", BY_OFFICE)
 
 
 def volumes_table(warehouse: Warehouse) -> StoredTable:

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
 
@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from milkshed.operators.packed import pack
+from milkshed.operators.report_files import FILE_PREFIXES
+from milkshed.operators.sheets import SHEET_NAMES
 from milkshed.sources.schemas import SCHEMAS
 
 ARROW_TYPES = {
@@ -25,6 +27,7 @@ ARROW_TYPES = {
 }
 SHEET_SPACE = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINK_SPACE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+ONE_AREA = [(1, 1, 1, "Vega", "Vega", "Vega")]
 
 
 def add_months(period: date, months: int) -> date:
@@ -72,6 +75,25 @@ def fact_rows(
     ]
 
 
+def edition_files(snapshot: date, first: date, volumes, first_id: int = 1):
+    """The two landed reports of an office with ``ONE_AREA``, for consecutive months."""
+    sheets = {"volume": {(5, 2): "1", (5, 3): "Vega"}, "price": {(4, 3): "Vega"}}
+    for at, volume in enumerate(volumes):
+        month = add_months(first, at).isoformat()
+        sheets["volume"] |= {(4, 4 + at): month, (5, 4 + at): str(volume)}
+        sheets["price"] |= {(5 + at, 2): month, (5 + at, 3): "900"}
+    return [
+        (
+            file_id,
+            1,
+            f"{FILE_PREFIXES[kind]}..{snapshot:%Y_%m_%d}.xlsx",
+            datetime(2024, 1, file_id),
+            workbook({SHEET_NAMES[kind]: cells}),
+        )
+        for file_id, (kind, cells) in enumerate(sheets.items(), first_id)
+    ]
+
+
 def seasonal_volumes(months: int, seed: int, noise: float = 0.01) -> np.ndarray:
     """Whole litres with a rising trend, a multiplicative season and some noise."""
     t = np.arange(months)

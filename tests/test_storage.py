@@ -1,5 +1,6 @@
 """Stored tables, job outputs, text exports and the deletes that work on them."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -47,9 +48,29 @@ def test_a_delete_rewrites_only_the_partitions_it_touches(fact):
     assert_same_rows(fact.read(), THREE_YEARS[:1] + THREE_YEARS[4:])
     assert_same_rows(before, THREE_YEARS)
     rewritten = set(before.inputFiles()) ^ set(fact.read().inputFiles())
-    assert rewritten and all("part=2010" in path for path in rewritten)
-    [unused] = fact.unused_folders()
-    assert not any(unused in path for path in fact.read().inputFiles())
+    months = ["part=2010-02-01", "part=2010-03-01", "part=2010-04-01"]
+    assert sorted(Path(path).parent.name for path in rewritten) == months
+    assert [Path(path).name for path in fact.unused_folders()] == months
+
+
+def test_a_range_delete_writes_no_data_file(fact, warehouse):
+    files = set(Path(warehouse.root.path).rglob("*.parquet"))
+    maintenance.delete_periods(warehouse, date(2010, 11, 2), date(2011, 2, 1))
+    assert set(Path(warehouse.root.path).rglob("*.parquet")) == files
+    assert_same_rows(fact.read(), THREE_YEARS[:11] + THREE_YEARS[14:])
+    assert len(fact.unused_folders()) == 3
+
+
+def test_a_dated_read_takes_only_its_months(spark, fact, warehouse, capsys):
+    assert len(read_fact(spark, warehouse.root.path, date(2010, 3, 31)).inputFiles()) == 3
+    fact.read().where("period >= '2012-11-01'").explain()
+    assert re.search(r"PartitionFilters: \[[^]]* >= 2012-11-01", capsys.readouterr().out)
+
+
+def test_many_tasks_write_one_file_per_small_partition(spark, warehouse):
+    rows = [row for market_id in range(20) for row in fact_rows(market_id, range(4))]
+    stored = warehouse.fact.append(frame(spark, "monthly_intake", rows).repartition(20, "market_id"))
+    assert len(stored.inputFiles()) == 4
 
 
 def test_deleting_nothing_commits_nothing(fact, warehouse):
@@ -81,9 +102,10 @@ def test_a_second_writer_is_refused_rather_than_lost(spark, fact):
 def test_compacting_rewrites_only_crowded_partitions(spark, fact, warehouse):
     warehouse.fact.append(frame(spark, "monthly_intake", fact_rows(2, [7])))
     fact.compact(most_folders=1)
-    assert len(fact.state().folders) == 3
+    assert len(fact.state().folders) == 36
     assert_same_rows(fact.read(), THREE_YEARS + fact_rows(2, [7]))
-    assert [path[-9:] for path in maintenance.unused_folders(warehouse)] == ["part=2010"] * 2
+    unused = maintenance.unused_folders(warehouse)
+    assert [Path(path).name for path in unused] == ["part=2010-01-01"] * 2
 
 
 def test_a_table_is_not_read_with_another_layout(fact, warehouse):

@@ -2,23 +2,32 @@
 
 import os
 import random
+from collections import Counter
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from milkshed.queries import reports_sql, series_sql, weekly_sql, workbooks
 from milkshed.sources.landing import stream_reports
+from milkshed.sources.stored_table import StoredTable
 from milkshed.sources.tables import read_forecasts, read_lookup, read_table, stream_parquet
 from milkshed.streaming import deliveries, intake, reports
 from tests import awkward, brute_force
-from tests.builders import arrow_table
+from tests.builders import arrow_table, fact_rows
 from tests.comparison import assert_same_rows, records, run_statement
 from tests.test_workbooks import kind_and_date
 
+[LATE_MONTH] = fact_rows(1, [5], date(2023, 2, 1))
+
 
 @pytest.fixture
-def feed(spark, tmp_path, stopped_at_commit):
-    """Deliver shuffled rows in three files; the second dies before, then after, its commit."""
+def feed(spark, tmp_path, stopped_at_commit, warehouse, monkeypatch):
+    """Deliver shuffled rows in three files; the second dies before, then after, its commit.
+
+    Returns a function that delivers one more row, and counts the partitions of each stored table
+    that this reads or rewrites.
+    """
 
     def deliver(name, rows, follow, table):
         rows, folder = random.Random(3).sample(rows, len(rows)), tmp_path / "incoming"
@@ -34,12 +43,28 @@ def feed(spark, tmp_path, stopped_at_commit):
             os.utime(path, (1.7e9 - part * 2.6e6,) * 2)
             catch_up()
 
+        def partitions_used_by(late_row):
+            def live_folders():
+                return {(x.folder.path, f) for x in warehouse.tables() for f in x.state().folders}
+
+            def watched_scan(stored, folders):
+                scanned.update((stored.folder.path, name) for name in folders)
+                return scan(stored, folders)
+
+            before, scanned, scan = live_folders(), set(), StoredTable._scan
+            monkeypatch.setattr(StoredTable, "_scan", watched_scan)
+            pq.write_table(arrow_table(name, [late_row]), folder / "late.parquet")
+            catch_up()
+            used = {tuple(map(os.path.basename, x)) for x in scanned | (before ^ live_folders())}
+            return Counter(stored for stored, _ in used)
+
         land_and_follow(0)
         with stopped_at_commit(table):
             land_and_follow(1)
         with stopped_at_commit(table, after=True):
             catch_up()
         land_and_follow(2)
+        return partitions_used_by
 
     return deliver
 
@@ -60,7 +85,7 @@ def newest_volumes():
 
 
 def test_monthly_series(warehouse, awkward_dir, feed):
-    feed(
+    partitions_used_by = feed(
         "monthly_intake",
         awkward.fact(),
         lambda rows: intake.follow_series(warehouse, rows),
@@ -68,11 +93,12 @@ def test_monthly_series(warehouse, awkward_dir, feed):
     )
     expected = run_statement(series_sql.STREAM_MONTHLY_SERIES, awkward_dir)
     assert_same_rows(intake.series_table(warehouse).read(), expected)
+    assert partitions_used_by(LATE_MONTH) == {"current_series": 1}
 
 
 def test_forecast_scores(spark, warehouse, awkward_dir, feed):
     forecasts = read_forecasts(spark, awkward_dir)
-    feed(
+    partitions_used_by = feed(
         "monthly_intake",
         awkward.fact(),
         lambda rows: intake.follow_scores(warehouse, rows, forecasts),
@@ -80,11 +106,12 @@ def test_forecast_scores(spark, warehouse, awkward_dir, feed):
     )
     expected = run_statement(reports_sql.STREAM_FORECAST_ERRORS, awkward_dir)
     assert_same_rows(intake.scores_table(warehouse).read(), expected)
+    assert partitions_used_by(LATE_MONTH) == {"current_scores": 1}
 
 
 def test_weekly_totals(spark, warehouse, awkward_dir, feed):
     strikes = read_table(spark, awkward_dir, "strike_days")
-    feed(
+    partitions_used_by = feed(
         "deliveries",
         awkward.deliveries(),
         lambda rows: deliveries.follow_weeks(warehouse, rows, strikes),
@@ -92,11 +119,13 @@ def test_weekly_totals(spark, warehouse, awkward_dir, feed):
     )
     expected = run_statement(weekly_sql.WEEKLY_ROLLUP, awkward_dir)
     assert_same_rows(deliveries.totals_table(warehouse).read(), expected)
+    late = (-1, "late", 1, expected["week_start"][0].as_py(), 5, datetime(2024, 1, 1), None)
+    assert partitions_used_by(late) == {"delivery_ledger": 1, "current_weeks": 1}
 
 
 def test_reported_volumes(spark, warehouse, awkward_dir, feed):
     lookup, files = read_lookup(spark, awkward_dir), [row for row, _ in awkward.report_files()]
-    feed(
+    partitions_used_by = feed(
         "report_files",
         files,
         lambda rows: reports.follow_volumes(warehouse, rows, lookup),
@@ -106,6 +135,7 @@ def test_reported_volumes(spark, warehouse, awkward_dir, feed):
     assert_same_rows(stored, newest_volumes())
     reasons = sorted(row["reason"] for row in records(reports.rejected_table(warehouse).read()))
     assert reasons == ["bad_name"] * 5 + ["empty", "missing_sheet", "not_workbook"]
+    assert partitions_used_by((-1, *files[0][1:])) == {"current_volumes": 1}
 
 
 def test_reported_volumes_in_one_batch(spark, awkward_dir):

@@ -17,7 +17,7 @@ from milkshed.sources.landing import landed_reports, read_reports
 from milkshed.sources.tables import read_cells, read_fact, read_lookup
 from milkshed.sources.xlsx import read_sheet
 from tests import awkward, brute_force
-from tests.builders import raw_workbook, workbook
+from tests.builders import ONE_AREA, edition_files, fact_rows, frame, raw_workbook, workbook
 from tests.comparison import assert_same_rows, records, tuples
 
 LATEST_STORED = date(2023, 7, 1)
@@ -174,19 +174,39 @@ def test_a_reload_reports_each_month_before_and_after(spark, awkward_dir):
     assert_same_rows(maintenance_queries.reload_period_range(spark, awkward_dir), expected)
 
 
-def test_a_reload_resumes_after_a_stop_and_is_not_repeated(
+def test_a_reload_is_one_commit_and_gives_the_same_fact_again(
     spark, awkward_dir, warehouse, stopped_at_commit
 ):
     initialise(warehouse, read_fact(spark, awkward_dir))
     files, lookup = landed_reports(spark, awkward_dir), read_lookup(spark, awkward_dir)
     dates, cells = (REPAIR_FIRST, REPAIR_LAST, SNAPSHOT_DATE), read_cells(spark, awkward_dir)
-    with stopped_at_commit("monthly_intake", survived=1):
-        maintenance.reload_periods(warehouse, files, lookup, *dates, cells)
-    for _ in range(2):
+    with stopped_at_commit("monthly_intake"):
         maintenance.reload_periods(warehouse, files, lookup, *dates, cells)
+    assert_same_rows(warehouse.fact.read(), awkward.fact())
+    for before in (awkward.fact(), repaired_fact()):
+        report = maintenance.reload_periods(warehouse, files, lookup, *dates, cells)
+        assert sum(row["rows_before"] for row in records(report)) == len(before)
         assert_same_rows(warehouse.fact.read(), repaired_fact())
 
 
+def test_a_repeated_reload_takes_late_and_corrected_files(spark, warehouse):
+    def reload(*files):
+        landed, lookup = frame(spark, "report_files", files), frame(spark, "area_lookup", ONE_AREA)
+        report = maintenance.reload_periods(
+            warehouse, landed, lookup, REPAIR_FIRST, REPAIR_LAST, SNAPSHOT_DATE
+        )
+        return tuples(report.orderBy("period").select("rows_before", "volume_after"))
+
+    warehouse.fact.append(frame(spark, "monthly_intake", fact_rows(1, [1] * 4, date(2023, 4, 1))))
+    assert reload() == [(1, 1), (1, 0), (1, 0), (1, 0)]
+    late = edition_files(SNAPSHOT_DATE, REPAIR_FIRST, [5, 6, 7, 8])
+    assert reload(*late) == [(1, 1), (0, 5), (0, 6), (0, 7), (0, 8)]
+
+    warehouse.fact.append(frame(spark, "monthly_intake", fact_rows(1, [9], date(2023, 9, 1))))
+    corrected = edition_files(SNAPSHOT_DATE, REPAIR_FIRST, [5, 60, 7, 80, 90], first_id=3)
+    assert reload(*late, *corrected) == [(1, 1), (1, 5), (1, 60), (1, 7), (1, 80), (1, 9)]
+
+
 def test_choosing_files_does_not_read_their_content(spark, data_dir, capsys):
     report_files.current_on(landed_reports(spark, data_dir), SNAPSHOT_DATE).explain()
     assert "content" not in capsys.readouterr().out
