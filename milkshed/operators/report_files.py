@@ -32,14 +32,13 @@ def describe(files: DataFrame) -> DataFrame:
     return with_columns(with_columns(files, snapshot_date=day), kind=first_label(kinds))
 
 
-def complete_editions(files: DataFrame) -> DataFrame:
-    """Editions with both reports. Of files with one name, the last landed counts."""
+def landed_editions(files: DataFrame) -> DataFrame:
+    """Each edition's two reports, null if not landed. Of files with one name, the last counts."""
     chosen = {
         f"{kind}_file_id": f"max(IF(kind = '{kind}', struct(landed_at, file_id), NULL)).file_id"
         for kind in FILE_PREFIXES
     }
-    editions = describe(files).groupBy(*EDITION).agg(*named(**chosen))
-    return editions.dropna(subset=list(chosen))
+    return describe(files).where("kind IS NOT NULL").groupBy(*EDITION).agg(*named(**chosen))
 
 
 def newest_editions(editions: DataFrame) -> DataFrame:
@@ -53,18 +52,22 @@ def newest_editions(editions: DataFrame) -> DataFrame:
 def current_on(files: DataFrame, day: date) -> DataFrame:
     """The pair of reports that was current for each office on ``day``. Content is not read."""
     landed = files.where(F.col("landed_at").cast("date") <= day)
-    current = newest_editions(complete_editions(landed).where(F.col("snapshot_date") <= day))
+    current = newest_editions(landed_editions(landed).dropna().where(F.col("snapshot_date") <= day))
     return current.withColumn("age_days", F.datediff(F.lit(day), "snapshot_date"))
 
 
 def edition_files(files: DataFrame, snapshot_date: date | None) -> DataFrame:
-    """The two files of every office's edition of a date, or of its newest edition."""
+    """The files of every office's edition of a date, or of its newest edition with both reports.
+
+    Reports whose partner has not landed are among them, so that they are checked and named too.
+    """
     if snapshot_date:
         names = [f"{prefix}..{snapshot_date:%Y_%m_%d}.xlsx" for prefix in FILE_PREFIXES.values()]
         files = files.where(F.col("file_name").isin(names))
-        editions = complete_editions(files)
-    else:
-        editions = newest_editions(complete_editions(files))
+    editions = landed_editions(files)
+    if not snapshot_date:
+        unpaired = editions.where("volume_file_id IS NULL OR price_file_id IS NULL")
+        editions = newest_editions(editions.dropna()).drop("editions").unionByName(unpaired)
     chosen = editions.selectExpr("explode(array(volume_file_id, price_file_id)) AS file_id")
     return files.join(chosen, "file_id", "left_semi")
 
@@ -97,9 +100,14 @@ def open_reports(files: DataFrame, with_cells: bool = True) -> DataFrame:
 
 def _rows_of(batch: pa.RecordBatch, with_cells: bool):
     for position, (sheet, content) in enumerate(zip(batch["sheet"].to_pylist(), batch["content"])):
-        status, rows = read_sheet(content.as_py(), sheet) if sheet else ("bad_name", {})
-        rows = {HEADER_ROW: {}, **(rows if with_cells else {})}
-        yield from ((position, status, no, cells) for no, cells in rows.items() if no >= HEADER_ROW)
+        status, rows = read_sheet(content.as_py(), sheet, with_cells) if sheet else ("bad_name", ())
+        header = {}
+        for row_no, cells in rows:
+            if row_no == HEADER_ROW:
+                header = cells
+            elif row_no > HEADER_ROW:
+                yield position, status, row_no, cells
+        yield position, status, HEADER_ROW, header
 
 
 def file_statuses(opened: DataFrame) -> DataFrame:
@@ -112,10 +120,14 @@ def rejected(statuses: DataFrame) -> DataFrame:
     return unusable.selectExpr("file_id", "office_id", "file_name", "status AS reason")
 
 
-def readable_editions(opened: DataFrame) -> DataFrame:
-    """The sheet rows of editions in which no opened report was rejected."""
-    broken = file_statuses(opened).where("status != 'ok'").select(*EDITION)
-    return opened.join(broken, list(EDITION), "left_anti")
+def skipped_editions(statuses: DataFrame) -> DataFrame:
+    """The editions that lack a readable report, with a reason such as ``price: not_landed``."""
+    problems = (
+        f"'{kind}: ' || nullif(coalesce(max(IF(kind = '{kind}', status, NULL)), 'not_landed'), 'ok')"
+        for kind in FILE_PREFIXES
+    )
+    reason = named(reason=f"concat_ws(', ', {', '.join(problems)})")
+    return statuses.groupBy(*EDITION).agg(*reason).where("reason != ''")
 
 
 def cells_of(opened: DataFrame) -> DataFrame:

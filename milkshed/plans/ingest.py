@@ -40,9 +40,10 @@ def open_workbooks(files: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def open_edition(files: DataFrame, snapshot_date: date | None, outputs: Outputs) -> DataFrame:
-    """The sheet rows of one edition per office, for offices whose two reports are readable."""
-    chosen = report_files.edition_files(files, snapshot_date)
-    return report_files.readable_editions(open_workbooks(chosen, outputs))
+    """The sheet rows of one edition per office. Offices that lack a readable report are named."""
+    opened = open_workbooks(report_files.edition_files(files, snapshot_date), outputs)
+    skipped = report_files.skipped_editions(report_files.file_statuses(opened))
+    return opened.join(outputs.write("skipped_offices", skipped), list(sheets.EDITION), "left_anti")
 
 
 def unpivot_sheets(rows: DataFrame, outputs: Outputs) -> DataFrame:

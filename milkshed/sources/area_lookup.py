@@ -1,36 +1,62 @@
-"""The hand-kept area lookup, which people often maintain as a spreadsheet."""
+"""The hand-kept area lookup, which people often maintain as spreadsheets."""
+
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from milkshed.sources.schemas import SCHEMAS
+from milkshed.skew import spread
+from milkshed.sources.landing import OFFICE_OF_PATH, read_loose_files
+from milkshed.sources.schemas import columns_of
 from milkshed.sources.tables import read_parquet
 from milkshed.sources.xlsx import read_sheet
 from milkshed.workers import map_batches
 
+# The headings that the offices use. A column may also be headed by its own name.
+HEADINGS = {
+    "Departamento_Recoleccion": "volume_alias",
+    "Departamento_Precio": "price_alias",
+    "nombre_departamento": "area_name",
+    "cod_depto_divipola": "area_code",
+}
+IDS = ("area_code", "market_id", "office_id")
+ROWS_PER_BATCH = 10_000
+
 
 def read_area_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet, or the workbooks that match a path ending in ``.xlsx``.
+    """Read a path ending in ``.parquet`` as a table, and any other as workbooks."""
+    if str(path).rstrip("/").endswith(".parquet"):
+        return read_parquet(spark, path, "area_lookup")
+    return read_lookup_workbooks(spark, path)
 
-    A workbook's first sheet must start with a row of the lookup's column names, in any order.
-    Unlike a report, an unreadable lookup fails the job: without it rows would vanish silently.
+
+def read_lookup_workbooks(spark: SparkSession, workbooks: str) -> DataFrame:
+    """Load the typed area lookup from a workbook, or from all workbooks under a folder.
+
+    A workbook's first sheet must start with a row of headings, in any order. Other columns and
+    blank rows are ignored, blank cells give null, and text is kept exactly. Without an
+    ``office_id`` column, a folder such as ``office=17`` gives the office. Unlike a report, an
+    unreadable lookup fails the job: without it rows would vanish silently.
     """
-    if not str(path).endswith(".xlsx"):
-        return read_parquet(spark, path, "area_lookup")
-    typed = StructType.fromDDL(SCHEMAS["area_lookup"])
-    files = spark.read.format("binaryFile").load(str(path)).select("path", "content")
-    as_text = StructType([StructField(name, StringType()) for name in typed.names])
-    rows = map_batches(files, _lookup_rows, as_text)
-    return rows.select([F.col(field.name).cast(field.dataType) for field in typed])
+    files = read_loose_files(spark, workbooks).where("endswith(path, '.xlsx')")
+    files = files.selectExpr("path", f"string({OFFICE_OF_PATH}) AS office_id", "content")
+    as_text = StructType([StructField(name, StringType()) for name in columns_of("area_lookup")])
+    rows = map_batches(spread(files, ["path"]), _lookup_rows, as_text)
+    # A spreadsheet may store 17 as 17.0, and a decimal takes that without losing a long id's digits.
+    typed = {name: rows[name].cast("decimal(38, 0)").cast("bigint") for name in IDS}
+    return rows.withColumns(typed)
 
 
 def _lookup_rows(batch: pa.RecordBatch, schema: pa.Schema):
     for file in batch.to_pylist():
         status, sheet = read_sheet(file["content"], sheet_name=None)
-        header, *rows = [cells for _, cells in sorted(sheet.items()) if cells] or [{}]
-        if missing := set(schema.names) - set(header.values()):
+        rows = (cells for _, cells in sheet if cells)
+        places = {HEADINGS.get(heading, heading): at for at, heading in next(rows, {}).items()}
+        if missing := set(schema.names) - {*places, "office_id"}:
             raise ValueError(f"{file['path']} ({status}) lacks the columns {sorted(missing)}")
-        records = [{name: cells.get(at) for at, name in header.items()} for cells in rows]
-        yield pa.RecordBatch.from_pylist(records, schema)
+        read = [name for name in schema.names if name in places]
+        records = ({name: cells.get(places[name]) for name in read} for cells in rows)
+        filled = ({"office_id": file["office_id"]} | row for row in records if any(row.values()))
+        for some in batched(filled, ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), schema)

@@ -14,6 +14,12 @@ class Folder:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def at_uri(cls, spark: SparkSession, uri: str) -> "Folder":
+        """From the percent-encoded form in which Spark lists files."""
+        parsed = getattr(spark._jvm, "java.net.URI")(uri)
+        return cls(spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")(parsed).toString())
+
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -31,6 +37,9 @@ class Folder:
     def is_file(self) -> bool:
         return self.file_system.isFile(self.hadoop_path)
 
+    def modified_ms(self) -> int:
+        return self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
+
     def names(self) -> list[str]:
         """The visible entries in name order; none if the folder is absent."""
         if not self.exists():

@@ -1,10 +1,11 @@
 """Folders in which offices and companies drop their files.
 
 Files arrive either loose or packed into a Parquet table with one row per file, which is the better
-form for millions of small files. Both forms are read into the same columns. Spark does not see a
-loose file of zero bytes, so such a file counts as not landed rather than as rejected.
+form for millions of small files. Both forms are read into the same columns. Only a stream does not
+see a loose file of zero bytes.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from milkshed.functions.sql import named
@@ -15,7 +16,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 FILE_NAME = "substring_index(path, '/', -1)"
 # The folder nearest to the file that is named like ``office=17`` gives the office. Files outside
 # such a folder belong to office 0, which suits a single source of reports.
-OFFICE_FOLDER = r".*/office=([0-9]+)/"
+OFFICE_OF_PATH = "coalesce(try_cast(regexp_extract(path, '.*/office=(-?[0-9]+)/') AS bigint), 0)"
 
 
 def landing_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -32,7 +33,7 @@ def read_reports(spark: SparkSession, landing: str) -> DataFrame:
     """The report files of a packed table, or those anywhere under ``landing``."""
     if _is_packed(landing):
         return read_parquet(spark, landing, "report_files")
-    return _as_report_files(_loose_files(spark.read, landing))
+    return _as_report_files(read_loose_files(spark, landing))
 
 
 def stream_reports(
@@ -48,7 +49,7 @@ def read_weekly_files(spark: SparkSession, landing: str) -> DataFrame:
     """The weekly text files of a packed table, or those anywhere under ``landing``."""
     if _is_packed(landing):
         return read_parquet(spark, landing, "weekly_files")
-    return _loose_files(spark.read, landing).select(
+    return read_loose_files(spark, landing).select(
         named(
             file_id="xxhash64(path)",
             file_name=FILE_NAME,
@@ -57,6 +58,20 @@ def read_weekly_files(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def read_loose_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Every file under ``landing``. Spark lists those of zero bytes but gives them no row."""
+    files, same_form = _loose_files(spark.read, landing), "replace({}, ':///', ':/') AS uri".format
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    scanned = files.selectExpr(same_form("_metadata.file_path"))
+    unread = listed.selectExpr(same_form("uri")).join(scanned, "uri", "left_anti")
+    # These are part of a listing that this process already holds.
+    empty = [Folder.at_uri(spark, row.uri) for row in unread.collect()]
+    if not empty:
+        return files
+    found = spark.createDataFrame([(file.path, file.modified_ms()) for file in empty], ["path", "ms"])
+    return files.union(found.selectExpr("path", "timestamp_millis(ms)", "0", "binary('')"))
+
+
 def _is_packed(landing: str) -> bool:
     return str(landing).rstrip("/").endswith(".parquet")
 
@@ -70,7 +85,7 @@ def _as_report_files(files: DataFrame) -> DataFrame:
     return files.select(
         named(
             file_id="xxhash64(path)",
-            office_id=f"coalesce(try_cast(regexp_extract(path, r'{OFFICE_FOLDER}') AS bigint), 0)",
+            office_id=OFFICE_OF_PATH,
             file_name=FILE_NAME,
             landed_at="cast(modificationTime AS timestamp_ntz)",
             content="content",

@@ -4,47 +4,63 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
+from collections.abc import Iterable
 from xml.etree import ElementTree
 
-# What damaged archives and malformed or incomplete parts raise.
-DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    OSError,
-    LookupError,
-    ValueError,
-    RuntimeError,
-)
+# A sheet with more cells is not held in memory, but checked first and then read row by row.
+HELD_CELLS = 100_000
 ESCAPED_CHARACTERS = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 LAST_ROW, LAST_COLUMN = 1_048_576, 16_384
 
 
-def read_sheet(content: bytes, sheet_name: str | None) -> tuple[str, dict[int, dict[int, str]]]:
-    """A file's status, and the non-blank cells of the named or first sheet by row and column."""
+class MissingSheet(Exception):
+    pass
+
+
+def read_sheet(
+    content: bytes, sheet_name: str | None, with_cells: bool = True
+) -> tuple[str, Iterable[tuple[int, dict[int, str]]]]:
+    """A file's status, and each row of the named or first sheet with its non-blank cells.
+
+    A file that is damaged anywhere gives no rows at all.
+    """
     if not content:
-        return "empty", {}
+        return "empty", ()
     if content.lstrip().startswith(b"<"):
-        return "web_page", {}
+        return "web_page", ()
+    held, room = [], HELD_CELLS if with_cells else -1
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return _read_archive(archive, sheet_name)
-    except DAMAGE:
-        return "not_workbook", {}
-
-
-def _read_archive(archive, sheet_name):
-    workbook = _links(archive, "")["officeDocument"]
-    links = _links(archive, workbook)
-    for sheet in ElementTree.fromstring(archive.read(workbook)).iterfind("{*}sheets/{*}sheet"):
-        if sheet_name in (None, _unescape(sheet.get("name", ""))):
-            link = [value for key, value in sheet.items() if key.endswith("}id")][0]
-            shared = links.get("sharedStrings")
-            texts = map(_text, ElementTree.fromstring(archive.read(shared))) if shared else ()
-            return "ok", dict(_rows(archive.open(links[link]), list(texts)))
-    return "missing_sheet", {}
+        for row in _sheet_rows(content, sheet_name, with_cells):
+            if (room := room - 1 - len(row[1])) >= 0:
+                held.append(row)
+    except MissingSheet:
+        return "missing_sheet", ()
+    # Every compression method and parser has errors of its own, and all mean the same here.
+    except Exception:
+        return "not_workbook", ()
+    return "ok", _sheet_rows(content, sheet_name, True) if with_cells and room < 0 else held
+
+
+def _sheet_rows(content, sheet_name, with_texts):
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        workbook = _links(archive, "")["officeDocument"]
+        links = _links(archive, workbook)
+        sheets = ElementTree.fromstring(archive.read(workbook)).iterfind("{*}sheets/{*}sheet")
+        wanted = [sheet for sheet in sheets if sheet_name in (None, _unescape(sheet.get("name", "")))]
+        if not wanted:
+            raise MissingSheet(sheet_name)
+        link = [value for key, value in wanted[0].items() if key.endswith("}id")][0]
+        texts = _shared_texts(archive.open(links["sharedStrings"])) if "sharedStrings" in links else ()
+        # To check a sheet, it is enough to know which numbers refer to a shared text.
+        shared = list(texts) if with_texts else range(sum(1 for _ in texts))
+        yield from _rows(archive.open(links[link]), shared)
+
+
+def _shared_texts(texts_xml):
+    for _, element in ElementTree.iterparse(texts_xml):
+        if element.tag.rpartition("}")[2] == "si":
+            yield _text(element)
+            element.clear()
 
 
 def _links(archive, part):

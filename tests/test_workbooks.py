@@ -1,6 +1,8 @@
 """Opening, auditing and loading workbooks. The damaged files are made up for the tests."""
 
+import io
 import os
+import zipfile
 from datetime import date, datetime
 
 import pytest
@@ -13,6 +15,7 @@ from milkshed.plans.setup import initialise
 from milkshed.queries import maintenance as maintenance_queries
 from milkshed.queries import workbooks
 from milkshed.queries.defaults import REPAIR_FIRST, REPAIR_LAST, SNAPSHOT_DATE
+from milkshed.sources import xlsx
 from milkshed.sources.landing import landed_reports, read_reports
 from milkshed.sources.tables import read_cells, read_fact, read_lookup
 from milkshed.sources.xlsx import read_sheet
@@ -61,12 +64,12 @@ def test_cells_are_read_as_stored():
     content = raw_workbook({"other": "", "wanted ": rows}, shared)
     assert read_sheet(content, "wanted ") == (
         "ok",
-        {
-            4: {2: " ab ", 3: "2.50", 4: "#REF!", 28: "45108"},
-            5: {1: "x\ny", 3: "<5% & _x0041_ \N{COW}"},
-        },
+        [
+            (4, {2: " ab ", 3: "2.50", 4: "#REF!", 28: "45108"}),
+            (5, {1: "x\ny", 3: "<5% & _x0041_ \N{COW}"}),
+        ],
     )
-    assert read_sheet(content, "wanted") == ("missing_sheet", {})
+    assert read_sheet(content, "wanted") == ("missing_sheet", ())
 
 
 @pytest.mark.parametrize(
@@ -74,7 +77,7 @@ def test_cells_are_read_as_stored():
     ["<row>", '<row r="x"/>', '<row r="99999999999"/>', '<row><c t="s"><v>7</v></c></row>'],
 )
 def test_a_broken_sheet_is_not_a_workbook(rows):
-    assert read_sheet(raw_workbook({"sheet": rows}), "sheet") == ("not_workbook", {})
+    assert read_sheet(raw_workbook({"sheet": rows}), "sheet") == ("not_workbook", ())
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -86,6 +89,47 @@ def test_no_damage_raises(changes):
     assert read_sheet(bytes(content), "sheet")[0] in ("ok", "not_workbook", "web_page")
 
 
+def test_a_long_sheet_is_read_row_by_row_and_a_check_holds_none(monkeypatch):
+    content = workbook({"sheet": {(row_no, 3): f"text {row_no}" for row_no in range(1, 30)}})
+    status, held = read_sheet(content, "sheet")
+    monkeypatch.setattr(xlsx, "HELD_CELLS", 10)
+    _, streamed = read_sheet(content, "sheet")
+    assert status == "ok" and [next(streamed), *streamed] == held
+    assert read_sheet(content, "sheet", with_cells=False) == ("ok", [])
+
+
+def test_empty_unpaired_and_corrupt_loose_files_are_all_named(spark, warehouse, tmp_path):
+    corrupt = io.BytesIO()
+    with zipfile.ZipFile(corrupt, "w", zipfile.ZIP_LZMA) as archive:
+        archive.writestr("_rels/.rels", "<Relationships/>" * 50)
+    corrupt.getbuffer()[50:60] = b"\xff" * 10
+    (*_, volume_name, _, volumes), (*_, price_name, _, prices) = edition_files(
+        SNAPSHOT_DATE, REPAIR_FIRST, [5]
+    )
+    landed = {
+        1: {volume_name: volumes, price_name: prices},
+        2: {volume_name: b"", price_name: b"<html>"},
+        3: {volume_name: volumes},
+        4: {price_name: corrupt.getvalue()},
+    }
+    for office, contents in landed.items():
+        (folder := tmp_path / "landing 100%" / f"office={office}").mkdir(parents=True)
+        for name, content in contents.items():
+            (folder / name).write_bytes(content)
+
+    files, outputs = read_reports(spark, tmp_path / "landing 100%"), warehouse.outputs("ingest")
+    rejected = [(2, volume_name, "empty"), (2, price_name, "web_page")]
+    rejected += [(4, price_name, "not_workbook")]
+    skipped = [(2, "volume: empty, price: web_page"), (3, "price: not_landed")]
+    skipped += [(4, "volume: not_landed, price: not_workbook")]
+    for snapshot_date in (SNAPSHOT_DATE, None):
+        ingest.ingest_reports(warehouse, files, frame(spark, "area_lookup", ONE_AREA), snapshot_date)
+        assert_same_rows(outputs.read("rejected_files").drop("file_id"), rejected)
+        assert_same_rows(outputs.read("skipped_offices").drop("snapshot_date"), skipped)
+    assert warehouse.fact.read().count() == 1
+    assert ingest.audit_landing(warehouse, files).count() == 6
+
+
 def test_every_file_is_audited_and_the_rejected_are_listed(spark, awkward_dir, warehouse):
     files, expected = awkward.report_files(), []
     for (file_id, office, name, landed_at, content), inside in files:
@@ -96,6 +140,7 @@ def test_every_file_is_audited_and_the_rejected_are_listed(spark, awkward_dir, w
         )
         expected.append((file_id, office, name, *described, len(content), status, again))
     assert_same_rows(ingest.audit_landing(warehouse, landed_reports(spark, awkward_dir)), expected)
+    assert_same_rows(workbooks.report_file_audit(spark, awkward_dir), expected)
     rejected = [(*row[:3], row[6]) for row in expected if row[6] != "ok"]
     assert_same_rows(warehouse.outputs("landing_audit").read("rejected_files"), rejected)
 
