@@ -22,7 +22,9 @@ from milkshed.plans import (
     develop,
     ingest,
     maintenance,
+    national,
     publish,
+    repair,
     reporting,
     setup,
     study,
@@ -30,7 +32,7 @@ from milkshed.plans import (
 )
 from milkshed.queries.catalog import all_queries
 from milkshed.session import get_session
-from milkshed.sources.area_lookup import read_area_lookup
+from milkshed.sources.area_lookup import read_area_lookup, read_lookup_workbooks
 from milkshed.sources.landing import read_reports, read_weekly_files, stream_reports
 from milkshed.sources.scratch import scratch_scope
 from milkshed.sources.tables import read_parquet, stream_parquet
@@ -61,7 +63,8 @@ HELP = {
     "warehouse": "the warehouse folder",
     "data_dir": "a folder of <table>.parquet, or a warehouse",
     "files": "a landing folder, or a .parquet table with one row per file",
-    "lookup": "the area lookup, as Parquet or .xlsx",
+    "lookup": "the area lookup: a .parquet table, a workbook or a folder of workbooks",
+    "workbooks": "a lookup workbook, or a folder with one per office",
     "cells": "Parquet with the cells of report sheets",
     "fact": "a folder that receives Parquet files of fact rows",
     "snapshot_date": "the date in the reports' file names",
@@ -105,6 +108,7 @@ STREAMED_DELIVERIES = {"deliveries": partial(stream_parquet, table="deliveries")
 JOBS = {
     "init": Command(setup.initialise),
     "cycle": Command(cycle.run_monthly_cycle),
+    "load-lookup": Command(read_lookup_workbooks),
     "audit-landing": Command(ingest.audit_landing),
     "ingest": Command(ingest.ingest_reports),
     "store-editions": Command(ingest.store_edition_history),
@@ -114,6 +118,7 @@ JOBS = {
     "develop": Command(develop.develop_model),
     "publish": Command(publish.publish_vintage),
     "backfill": Command(publish.backfill_vintages),
+    "publish-national": Command(national.publish_national_vintages),
     "forecast": Command(publish.forecast_and_export),
     "forecast-areas": Command(publish.forecast_areas),
     "report": Command(reporting.write_report_tables),
@@ -124,6 +129,7 @@ JOBS = {
     "prune-runs": Command(maintenance.prune_runs),
     "delete-periods": Command(maintenance.delete_periods),
     "reload-periods": Command(maintenance.reload_periods),
+    "repair": Command(repair.repair_and_republish),
     "unused-folders": Command(maintenance.unused_folders),
     "load-weekly": Command(weekly.load_weekly_files, {"files": read_weekly_files}),
     "export-weekly": Command(weekly.export_weekly_split),

@@ -116,6 +116,10 @@ def sketched_profile(fact: DataFrame) -> DataFrame:
     return months.select("period", "row_count", "approx_areas", *quantiles)
 
 
+def per_market(rows: DataFrame, **figures: str) -> DataFrame:
+    return rows.groupBy("market_id").agg(*named(**figures))
+
+
 def before_and_after(
     before: DataFrame, after: DataFrame, keys: Sequence[str], summed: Sequence[str] = ()
 ) -> DataFrame:

@@ -13,6 +13,12 @@ from milkshed.skew import lookup_join
 ACTUALS_NAME = "Dato Real"
 STORED_PREFIX, DISPLAY_PREFIX = "Pronostico datos", "Pronóstico"
 DISPLAY_NAME = replace_first("vintage", f"'{STORED_PREFIX}'", f"'{DISPLAY_PREFIX}'")
+ERRORS = {
+    "volume_error": "forecast_volume - volume",
+    "volume_rel_error": relative_error("forecast_volume", "volume"),
+    "daily_error": "forecast_daily - daily_volume",
+    "daily_rel_error": relative_error("forecast_daily", "daily_volume"),
+}
 
 
 def combined_series(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,19 +36,13 @@ def combined_series(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str
 def forecast_errors(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every stored forecast row whose month has an actual. Positive errors are over-forecasts."""
     paired = lookup_join(forecasts, actuals, [*keys, "period"])
-    errors = named(
-        volume_error="forecast_volume - volume",
-        volume_rel_error=relative_error("forecast_volume", "volume"),
-        daily_error="forecast_daily - daily_volume",
-        daily_rel_error=relative_error("forecast_daily", "daily_volume"),
-    )
     return paired.select(
         *actuals.columns,
         "forecast_volume",
         "forecast_daily",
         *named(vintage=DISPLAY_NAME),
         "run_ts",
-        *errors,
+        *named(**ERRORS),
     )
 
 

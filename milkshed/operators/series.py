@@ -66,6 +66,14 @@ def lenient_priced_series(
     return months.agg(*named(volume=LENIENT_VOLUME, avg_price=COMPLETE_PRICE))
 
 
+def national_months(fact: DataFrame, last: date | None, skip_missing: bool) -> DataFrame:
+    """All markets as one fact row per month, with the ``missing_rows`` that have no volume."""
+    known_price = "try_divide(sum(price * volume), sum(IF(price IS NULL, NULL, volume)))"
+    volume, price = (LENIENT_VOLUME, known_price) if skip_missing else (STRICT_VOLUME, STRICT_PRICE)
+    totals = named(volume=volume, price=price, missing_rows="count_if(volume IS NULL)")
+    return between(fact, last=last).groupBy("period").agg(*totals)
+
+
 def by_level(fact: DataFrame) -> DataFrame:
     """The series of everything, of each market and of each region; subtotals reuse the sums."""
     regions = between(fact).groupBy("period", "market_id", "region").agg(

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from milkshed.functions.sql import named
+from milkshed.operators.profiling import per_market
 from milkshed.plans.ingest import ingest_reports
 from milkshed.plans.publish import publish_vintage, published_under, vintage_name
 from milkshed.plans.reporting import write_report_tables
@@ -32,17 +32,13 @@ def run_monthly_cycle(
         run = publish_vintage(warehouse, fact.read(), cutoff, vintage, label=label)
     errors = write_report_tables(warehouse, fact.read(), forecasts.read(), cutoff)["errors"]
 
-    summary = _per_market(fact.read(), last_period="max(period)")
+    summary = per_market(fact.read(), last_period="max(period)")
     for figures in (
-        _per_market(fact.read(fact.filled_under(label)), rows_appended="count(*)"),
-        _per_market(run, forecast_rows="count(*)", forecast_total="sum(forecast_volume)"),
-        _per_market(errors, error_rows="count(*)"),
+        per_market(fact.read(fact.filled_under(label)), rows_appended="count(*)"),
+        per_market(run, forecast_rows="count(*)", forecast_total="sum(forecast_volume)"),
+        per_market(errors, error_rows="count(*)"),
     ):
         summary = summary.join(figures, "market_id", "left")
     return summary.fillna(0, ["rows_appended", "forecast_rows", "error_rows"]).select(
         "market_id", "rows_appended", "last_period", "forecast_rows", "forecast_total", "error_rows"
     )
-
-
-def _per_market(rows: DataFrame, **figures: str) -> DataFrame:
-    return rows.groupBy("market_id").agg(*named(**figures))

@@ -23,23 +23,23 @@ def develop_model(
     cutoff: date | None = None,
     specification: Specification = Specification(),
 ) -> DataFrame:
-    """Develop one target for every market, and return its predictions of the holdout months."""
-    outputs = warehouse.outputs(f"develop_{features.check_target(target)}")
-    markets = materialize(pack(monthly_volume(fact, MARKET, cutoff), MARKET))
-    eligible = usable(markets, MODELLABLE)
+    """Develop one target for every series, and return its predictions of the holdout months."""
+    outputs, keys = warehouse.outputs(f"develop_{features.check_target(target)}"), warehouse.keys
+    packed = materialize(pack(monthly_volume(fact, keys, cutoff), keys))
+    eligible = usable(packed, MODELLABLE)
     series = features.for_targets(eligible, [target])
-    to_fit = spread(boosted_trend.with_specifications(series, {target: specification}), MARKET)
+    to_fit = spread(boosted_trend.with_specifications(series, {target: specification}), keys)
 
     def evaluate() -> DataFrame:
-        holdout = outputs.write("holdout", boosted_trend.holdout(to_fit, MARKET))
-        outputs.write("accuracy", accuracy.standard_measures(holdout, MARKET))
+        holdout = outputs.write("holdout", boosted_trend.holdout(to_fit, keys))
+        outputs.write("accuracy", accuracy.standard_measures(holdout, keys))
         return holdout
 
     def describe() -> None:
-        correlations = features.feature_correlations(eligible, MARKET, [target])
+        correlations = features.feature_correlations(eligible, keys, [target])
         tables = {
-            "skipped_markets": skipped(markets, MARKET, MODELLABLE),
-            "split_plan": unpack(series, MARKET).withColumn("split", holdout_split(MARKET)),
+            "skipped_markets": skipped(packed, keys, MODELLABLE),
+            "split_plan": unpack(series, keys).withColumn("split", holdout_split(keys)),
             "correlated_features": correlations.where("selected").drop("selected"),
         }
         write_together(outputs, tables)

@@ -1,12 +1,13 @@
 """Rebuild the dashboard tables, as Parquet for BI tools or as text for spreadsheets."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from milkshed.operators import reports
-from milkshed.operators.series import MARKET, priced_series
+from milkshed.operators.series import priced_series
 from milkshed.plans.together import run_together, write_together
 from milkshed.sources.scratch import materialize
 from milkshed.sources.text_exports import export_text, read_export
@@ -17,8 +18,8 @@ def write_report_tables(
     warehouse: Warehouse, fact: DataFrame, forecasts: DataFrame, cutoff: date
 ) -> dict[str, DataFrame]:
     """Write the ``combined``, ``errors`` and ``spans`` tables, and return them as written."""
-    tables = _combined_and_errors(fact, forecasts, cutoff)
-    tables["spans"] = reports.vintage_spans(tables["combined"], MARKET)
+    tables = _combined_and_errors(fact, forecasts, cutoff, warehouse.keys)
+    tables["spans"] = reports.vintage_spans(tables["combined"], warehouse.keys)
     return write_together(warehouse.outputs("reports"), tables)
 
 
@@ -31,7 +32,7 @@ def export_report_files(
 ) -> DataFrame:
     """Export the combined and error tables as text, and return both as read back from it."""
     outputs = warehouse.outputs("report_exports")
-    tables = _combined_and_errors(fact, forecasts, cutoff)
+    tables = _combined_and_errors(fact, forecasts, cutoff, warehouse.keys)
 
     def export_and_read_back(name: str) -> DataFrame:
         export_text(tables[name], outputs, name, byte_order_mark=byte_order_mark)
@@ -44,10 +45,10 @@ def export_report_files(
 
 
 def _combined_and_errors(
-    fact: DataFrame, forecasts: DataFrame, cutoff: date
+    fact: DataFrame, forecasts: DataFrame, cutoff: date, keys: Sequence[str]
 ) -> dict[str, DataFrame]:
-    actuals = materialize(priced_series(fact, MARKET, cutoff))
+    actuals = materialize(priced_series(fact, keys, cutoff))
     return {
-        "combined": reports.combined_series(actuals, forecasts, MARKET),
-        "errors": reports.forecast_errors(actuals, forecasts, MARKET),
+        "combined": reports.combined_series(actuals, forecasts, keys),
+        "errors": reports.forecast_errors(actuals, forecasts, keys),
     }

@@ -5,8 +5,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from milkshed.operators import runs
-from milkshed.plans import maintenance
-from milkshed.queries.defaults import REPAIR_FIRST, REPAIR_LAST, RUN_TS, SNAPSHOT_DATE, VINTAGE
+from milkshed.operators.profiling import per_market
+from milkshed.plans import maintenance, publish, repair
+from milkshed.queries.defaults import (
+    FORECAST_CUTOFF,
+    REPAIR_FIRST,
+    REPAIR_LAST,
+    RUN_TS,
+    SNAPSHOT_DATE,
+    VINTAGE,
+)
 from milkshed.queries.sandbox import warehouse_with
 from milkshed.sources.landing import landed_reports
 from milkshed.sources.tables import read_cells, read_forecasts, read_lookup
@@ -64,3 +72,24 @@ def reload_period_range(
     files, lookup = landed_reports(spark, data_dir), read_lookup(spark, data_dir)
     cells = read_cells(spark, data_dir)
     return maintenance.reload_periods(warehouse, files, lookup, first, last, snapshot_date, cells)
+
+
+def repair_and_republish(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = REPAIR_FIRST,
+    last: date = REPAIR_LAST,
+    snapshot_date: date = SNAPSHOT_DATE,
+    cutoff: date = FORECAST_CUTOFF,
+    vintage: str | None = None,
+) -> DataFrame:
+    """Publish a vintage, repair its last months and publish it again; both totals per market."""
+    warehouse = warehouse_with(spark, data_dir, "monthly_intake", "stored_forecasts")
+    published = publish.publish_vintage(warehouse, warehouse.fact.read(), cutoff, vintage)
+    files, lookup = landed_reports(spark, data_dir), read_lookup(spark, data_dir)
+    dates, cells = (first, last, snapshot_date, cutoff), read_cells(spark, data_dir)
+    summary = repair.repair_and_republish(warehouse, files, lookup, *dates, vintage, cells)
+    withdrawn = per_market(published, withdrawn_total="sum(forecast_volume)")
+    return summary.join(withdrawn, "market_id", "left").select(
+        "market_id", "withdrawn_rows", "withdrawn_total", *summary.columns[2:]
+    )

@@ -4,13 +4,22 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milkshed.operators import accuracy, boosted_trend, features, outlook
 from milkshed.operators.boosted_trend import MODELLABLE
 from milkshed.operators.packed import pack, unpack, usable
-from milkshed.operators.series import MARKET, between, monthly_volume
-from milkshed.plans import develop, publish
-from milkshed.queries.defaults import BACKFILL_CUTOFFS, ERROR_CHART_START, FORECAST_CUTOFF, TEST_END
+from milkshed.operators.series import MARKET, between, monthly_volume, national_months
+from milkshed.operators.splits import holdout_split
+from milkshed.plans import develop, national, publish
+from milkshed.queries.defaults import (
+    BACKFILL_CUTOFFS,
+    DAILY_CHART_START,
+    ERROR_CHART_START,
+    FORECAST_CUTOFF,
+    NATIONAL_CUTOFFS,
+    TEST_END,
+)
 from milkshed.queries.sandbox import empty_warehouse, warehouse_with
 from milkshed.skew import spread
 from milkshed.sources.scratch import materialize
@@ -46,6 +55,27 @@ def holdout_chart(spark: SparkSession, data_dir: str, first: date = ERROR_CHART_
     return outlook.holdout_chart(between(unpack(markets, MARKET), first), holdout, MARKET)
 
 
+def daily_holdout_chart(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = DAILY_CHART_START,
+    errors_from: date = ERROR_CHART_START,
+    cutoff: date = TEST_END,
+) -> DataFrame:
+    """Each market's recent litres per day beside the daily model's holdout and its errors."""
+    markets = pack(monthly_volume(read_fact(spark, data_dir, cutoff), MARKET), MARKET)
+    daily = materialize(features.for_targets(usable(markets, MODELLABLE), [features.DAILY]))
+    holdout = boosted_trend.holdout(spread(daily, MARKET), MARKET)
+    chart = outlook.holdout_chart(between(unpack(daily, MARKET), first), holdout, MARKET)
+    return chart.select(
+        *MARKET,
+        "period",
+        holdout_split(MARKET).alias("split"),
+        *("actual", "prediction", "lower", "upper", "rel_error", "error_label"),
+        (F.col("period") >= errors_from).alias("in_error_chart"),
+    )
+
+
 def develop_monthly_model(
     spark: SparkSession, data_dir: str, cutoff: date | None = None
 ) -> DataFrame:
@@ -97,16 +127,32 @@ def forecast_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_forecasts(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
     """A 13-month forecast of every single area, and the areas' sum per market."""
-    return publish.forecast_areas(empty_warehouse(spark), read_fact(spark, data_dir, cutoff), cutoff)
+    return publish.forecast_areas(empty_warehouse(spark), read_fact(spark, data_dir, cutoff))
 
 
 def national_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF, skip_missing: bool = True
+) -> DataFrame:
+    """Both targets' 13-month forecast of all markets together.
+
+    ``incomplete_months`` counts the months learned from in which a missing volume was skipped.
+    Without ``skip_missing``, one such month leaves no forecast.
+    """
+    months = materialize(national_months(read_fact(spark, data_dir, cutoff), cutoff, skip_missing))
+    models = boosted_trend.fit(features.for_targets(usable(pack(months, []), MODELLABLE)))
+    incomplete = F.lit(months.where("missing_rows > 0").count()).alias("incomplete_months")
+    return boosted_trend.forecast_both_targets(models, []).select("*", incomplete)
+
+
+def publish_national_vintages(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[date] = NATIONAL_CUTOFFS,
+    vintages: Sequence[str] = (),
 ) -> DataFrame:
-    """Both targets' 13-month forecast of all markets together, skipping missing volumes."""
-    nation = pack(monthly_volume(read_fact(spark, data_dir), [], cutoff, skip_missing=True), [])
-    models = boosted_trend.fit(features.for_targets(usable(nation, MODELLABLE)))
-    return boosted_trend.forecast_both_targets(models, [])
+    """Develop, publish and score the national series; its stored runs beside the actuals."""
+    fact = read_fact(spark, data_dir, max(cutoffs))
+    return national.publish_national_vintages(empty_warehouse(spark), fact, cutoffs, vintages)
 
 
 def _markets(spark: SparkSession, data_dir: str) -> DataFrame:

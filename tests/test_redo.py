@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from milkshed.plans import cycle, maintenance, publish
+from milkshed.plans import cycle, maintenance, publish, repair
 from milkshed.plans.setup import initialise
-from milkshed.queries.defaults import CYCLE_CUTOFF, SNAPSHOT_DATE
-from tests.builders import ONE_AREA, edition_files, fact_rows, frame, seasonal_volumes
+from milkshed.queries import defaults, production
+from milkshed.queries.defaults import CYCLE_CUTOFF, REPAIR_FIRST, RUN_TS, SNAPSHOT_DATE, VINTAGE
+from milkshed.queries.maintenance import repair_and_republish
+from tests.builders import ONE_AREA, edition_files, fact_rows, frame, seasonal_volumes, write_tables
 from tests.comparison import assert_same_rows, tuples
 
 VOLUMES = seasonal_volumes(42, seed=1)
@@ -52,3 +54,40 @@ def test_a_backfill_restores_a_deleted_vintage_but_not_a_rewritten_one(stocked):
     assert maintenance.prune_runs(stocked).count() == 13
     assert_same_rows(publish.backfill_vintages(stocked, stocked.fact.read(), cutoffs), published)
     assert_same_rows(stored(stocked), after_backfill)
+
+
+def test_a_repair_publishes_the_same_name_on_the_revised_months(spark, tmp_path):
+    def published_total(folder):
+        return sum(row[2] for row in tuples(production.publish_vintage(spark, folder)))
+
+    revised = VOLUMES[37:41] + 5000
+    earlier = [(1, REPAIR_FIRST, 1.0, 1.0, name, RUN_TS) for name in (VINTAGE, VINTAGE, "other")]
+    folder = write_tables(
+        tmp_path / "wrong",
+        monthly_intake=HISTORY + fact_rows(2, [1], REPAIR_FIRST),
+        stored_forecasts=[*earlier, (3, *earlier[0][1:])],
+        report_files=edition_files(SNAPSHOT_DATE, REPAIR_FIRST, revised),
+        area_lookup=ONE_AREA,
+    )
+    right = HISTORY[:37] + fact_rows(1, revised, REPAIR_FIRST)
+    new_total = published_total(write_tables(tmp_path / "right", monthly_intake=right))
+    assert_same_rows(
+        repair_and_republish(spark, folder),
+        [
+            (1, 15, published_total(folder), 41, 1, 13, date(2023, 8, 1), new_total),
+            (2, 0, None, 0, 0, 0, None, None),
+            (3, 1, None, 0, 0, 0, None, None),
+        ],
+    )
+
+
+def test_a_stopped_repair_can_be_run_again(spark, stocked, stopped_at_commit):
+    files = frame(spark, "report_files", edition_files(SNAPSHOT_DATE, REPAIR_FIRST, VOLUMES[37:41]))
+    dates = REPAIR_FIRST, defaults.REPAIR_LAST, SNAPSHOT_DATE, defaults.FORECAST_CUTOFF
+    arguments = stocked, files, frame(spark, "area_lookup", ONE_AREA), *dates
+    with stopped_at_commit("stored_forecasts", after=True):
+        repair.repair_and_republish(*arguments)
+    summary = repair.repair_and_republish(*arguments)
+    assert tuples(summary.select("fact_rows", "forecast_rows")) == [(41, 13)]
+    assert tuples(stocked.outputs("repair").read("rows_per_vintage")) == [(VINTAGE, 13, 0)]
+    assert stocked.outputs("reload").read("rows_per_month").where("rows_after = 0").count() == 4
