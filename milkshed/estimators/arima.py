@@ -43,7 +43,7 @@ def _search_block(rows, width):
     scale[scale == 0] = 1
     w /= scale[:, None]
 
-    best, tried = [None] * len(rows), [set() for _ in rows]
+    best, tried, converged = [None] * len(rows), [set() for _ in rows], [False] * len(rows)
     aic, x, errors = np.full(len(rows), np.inf), np.zeros((len(rows), len(NEEDS_SIZE))), w.copy()
     wanted = [
         {(*order, int(row["allows_constant"])) for order in FIRST_ORDERS} | {(0, 0, 0, 0, 0)}
@@ -53,10 +53,11 @@ def _search_block(rows, width):
         owners = [at for at, new in enumerate(wanted) for _ in new]
         orders = [order for new in wanted for order in sorted(new)]
         fits = _fit(w[owners], observed[owners], orders, hints=x[owners])
-        for at, order, new_aic, new_x, new_errors in zip(owners, orders, *fits):
+        for at, order, new_aic, new_x, new_errors, finished in zip(owners, orders, *fits):
             tried[at].add(order)
             if new_aic < aic[at]:
                 best[at], aic[at], x[at], errors[at] = order, new_aic, new_x, new_errors
+                converged[at] = bool(finished)
         wanted = [
             _neighbours(order, row["allows_constant"]) - seen
             for order, row, seen in zip(best, rows, tried)
@@ -75,6 +76,7 @@ def _search_block(rows, width):
             "sigma2": variance[at] * scale[at] ** 2,
             "aic": aic[at] + 2 * months[at] * np.log(scale[at]),
             "models_tried": len(tried[at]),
+            "converged": converged[at],
         }
 
 
@@ -94,7 +96,7 @@ def _used(orders):
 
 
 def _fit(w, observed, orders, hints):
-    """AIC, parameters and residuals of one order per row. Unstable fits get an infinite AIC."""
+    """AIC, parameters, residuals and convergence of one order per row. Unstable fits never win."""
 
     def residuals(x, at):
         *weights, [mu] = np.split(np.moveaxis(x, -1, 0).copy(), ENDS)
@@ -104,7 +106,7 @@ def _fit(w, observed, orders, hints):
     months, used = observed.sum(axis=1), _used(orders)
     starts, bound = np.stack([np.zeros_like(hints), hints]), np.where(used, np.inf, 0)
     starts[..., -1] = w.sum(axis=1) / months
-    x, errors = minimise(
+    x, errors, converged = minimise(
         residuals, lambda x, at, e: _slopes(x, e, observed[at]), starts * used, -bound, bound
     )
 
@@ -112,7 +114,7 @@ def _fit(w, observed, orders, hints):
     stable = _is_stable(ar) & _is_stable(-ma) & _is_stable(seasonal_ar) & _is_stable(-seasonal_ma)
     variance = np.maximum((errors * errors).sum(axis=1) / months, SMALLEST_VARIANCE)
     aic = months * (np.log(2 * np.pi * variance) + 1) + 2 * (used.sum(axis=1) + 1)
-    return np.where(stable, aic, np.inf), x, errors
+    return np.where(stable, aic, np.inf), x, errors, converged
 
 
 def _slopes(x, errors, observed):

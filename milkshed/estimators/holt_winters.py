@@ -6,23 +6,26 @@ A model's parameters are alpha, beta, gamma, phi, start level, start slope and s
 import numpy as np
 
 from milkshed.estimators.batching import in_blocks, padded_width, stack
-from milkshed.estimators.least_squares import minimise, standard_errors
+from milkshed.estimators.least_squares import minimise, squared, standard_errors
 
-# Trial values of alpha, beta, gamma and, if damped, phi; the search starts from the best.
-START_WEIGHTS = np.array(
+# Trial values of alpha, beta, gamma and phi. The squared error has several valleys, so each row
+# is a search of its own, which starts from the best of its trials.
+UNDAMPED_STARTS = np.array(
     [
-        (0.0, 0.0, 0.0, 0.998),
-        (0.15, 0.0, 0.0, 0.998),
-        (0.15, 0.07, 0.0, 0.998),
-        (0.4, 0.0, 0.0, 0.998),
-        (0.8, 0.0, 0.0, 0.8),
-        (0.4, 1.0, 0.0, 0.5),
-        (0.75, 1.0, 0.0, 0.5),
-        (0.2, 0.2, 0.3, 0.95),
-        (0.6, 0.2, 0.3, 0.95),
+        [(0.0, 0.0, 0.0, 1), (0.15, 0.07, 0.0, 1), (0.03, 0.8, 0.0, 1)],
+        [(0.4, 0.0, 0.0, 1), (0.9, 0.0, 0.0, 1), (0.2, 0.2, 0.3, 1)],
+        [(0.4, 1.0, 0.0, 1), (0.75, 1.0, 0.0, 1), (0.6, 1.0, 0.3, 1)],
     ]
 )
-PHI_LOWEST, PHI_HIGHEST = 0.5, 0.9999
+DAMPED_STARTS = np.array(
+    [
+        [(0.4, 0.0, 0.0, 1), (0.3, 0.0, 0.0, 0.9), (0.2, 0.2, 0.3, 0.95)],
+        [(0.0, 0.0, 0.0, 0.998), (0.15, 0.0, 0.0, 0.998), (0.03, 0.8, 0.0, 0.97)],
+        [(0.4, 1.0, 0.0, 0.5), (0.75, 1.0, 0.0, 0.5), (0.6, 1.0, 0.0, 0.2)],
+    ]
+)
+# A phi of exactly 1 marks a model as undamped.
+DAMPED_PHI = 0, 1 - 1e-9
 # The step of the finite differences that stand in for derivatives.
 NUDGE = 1e-7
 
@@ -41,8 +44,7 @@ def fit_variants(rows: list[dict]) -> list[dict]:
     """The same with the ``parameters`` and ``std_errors`` estimated for each row's variant."""
 
     def shape(row):
-        variant = row["trend"], row["damped"], row["seasonal"], row["season_length"]
-        return padded_width(len(row["y"])), *variant
+        return padded_width(len(row["y"])), row["trend"], row["seasonal"], row["season_length"]
 
     fits = in_blocks(rows, shape, _fit_block, 512)
     paths = replay_models([row | fit for row, fit in zip(rows, fits)])
@@ -58,15 +60,48 @@ def _replay_block(rows, width, trend, seasonal, size):
         yield result if np.isfinite(forecasts).all() else {}
 
 
-def _fit_block(rows, width, trend, damped, seasonal, season_length):
-    y, observed = stack([row["y"] for row in rows], width)
+def _fit_block(rows, width, trend, seasonal, season_length):
+    """A series is fitted without damping first, and only once if both variants ask for it."""
+    series = {row["y"].tobytes(): row["y"] for row in rows}
+    y, observed = stack(list(series.values()), width)
     scale = np.abs(y).max(axis=1, keepdims=True)
     y /= scale
+    state = _start_state(y, observed, trend, seasonal, season_length)
+    found = {False: _search(y, observed, _starts(UNDAMPED_STARTS, state), (1, 1), trend, seasonal)}
+    if any(row["damped"] for row in rows):
+        starts = _starts(DAMPED_STARTS, state)
+        # Damping has no damping as its limit, so with this start a damped fit is never the worse.
+        starts[0, 0] = np.where(np.isfinite(found[False][0]), found[False][0], starts[0, 0])
+        found[True] = _search(y, observed, starts, DAMPED_PHI, trend, seasonal)
+
+    in_litres = [False] * 4 + [True, trend == "add"] + [seasonal == "add"] * season_length
+    unit, place = np.where(in_litres, scale, 1.0), {key: at for at, key in enumerate(series)}
+    for row in rows:
+        at = place[row["y"].tobytes()]
+        x, spread, converged = (part[at] for part in found[row["damped"]])
+        yield {
+            "parameters": _with_last_season(x, seasonal) * unit[at],
+            "std_errors": spread * unit[at, :-1],
+            "converged": bool(converged),
+        }
+
+
+def _starts(weights, state):
+    """Parameters by search, trial and series."""
+    starts = np.empty((*weights.shape[:2], len(state), 4 + state.shape[1]))
+    starts[..., :4], starts[..., 4:] = weights[:, :, None], state
+    return starts
+
+
+def _search(y, observed, starts, phi_range, trend, seasonal):
+    """Each series' parameters, standard errors and convergence, from the best of its searches."""
+    series_of = np.tile(np.arange(len(y)), len(starts))
 
     def residuals(x, at):
-        fits = _predict(y[at], observed[at], _with_last_season(x, seasonal), trend, seasonal)
-        errors = np.subtract(y[at], fits, order="C")
-        errors[:, ~observed[at]] = 0
+        values, real = y[series_of[at]], observed[series_of[at]]
+        fits = _predict(values, real, _with_last_season(x, seasonal), trend, seasonal)
+        errors = np.subtract(values, fits, order="C")
+        errors[:, ~real] = 0
         return errors
 
     def jacobian(x, at, errors):
@@ -75,20 +110,14 @@ def _fit_block(rows, width, trend, damped, seasonal, season_length):
         changes *= 1 / NUDGE
         return changes.transpose(1, 0, 2)
 
-    state = _start_state(y, observed, trend, seasonal, season_length)
-    starts = np.empty((len(START_WEIGHTS), len(y), 4 + state.shape[1]))
-    starts[..., :4], starts[..., 4:] = START_WEIGHTS[:, None, :], state
-    lower, upper = np.full_like(starts[0], -np.inf), np.full_like(starts[0], np.inf)
-    lower[:, :4] = 0, 0, 0, PHI_LOWEST if damped else 1
-    upper[:, :4] = 1, 1, 1, PHI_HIGHEST if damped else 1
-    x, errors = minimise(residuals, jacobian, np.clip(starts, lower, upper), lower, upper)
-
-    variance = (errors * errors).sum(axis=1) / observed.sum(axis=1)
-    spread = standard_errors(jacobian(x, slice(None), errors), (x > lower) & (x < upper), variance)
-    in_litres = [False] * 4 + [True, trend == "add"] + [seasonal == "add"] * season_length
-    unit = np.where(in_litres, scale, 1.0)
-    for parameters, std_errors in zip(_with_last_season(x, seasonal) * unit, spread * unit[:, :-1]):
-        yield {"parameters": parameters, "std_errors": std_errors}
+    trials = np.concatenate(starts, axis=1)
+    lower, upper = np.full_like(trials[0], -np.inf), np.full_like(trials[0], np.inf)
+    lower[:, :4], upper[:, :4] = (0, 0, 0, phi_range[0]), (1, 1, 1, phi_range[1])
+    x, errors, converged = minimise(residuals, jacobian, np.clip(trials, lower, upper), lower, upper)
+    best = squared(errors).reshape(len(starts), -1).argmin(axis=0) * len(y) + np.arange(len(y))
+    variance, is_free = squared(errors[best]) / observed.sum(axis=1), (x > lower) & (x < upper)
+    spread = standard_errors(jacobian(x[best], best, errors[best]), is_free[best], variance)
+    return x[best], spread, converged[best]
 
 
 def _with_last_season(x, seasonal):

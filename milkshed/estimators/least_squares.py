@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-MAX_STEPS = 50
+# A problem that is still improving after this many steps is reported as not converged.
+MAX_STEPS = 500
 # A problem is solved when a step lowers its squared error by less than this share.
 TOLERANCE = 1e-5
 # Multiples of the current damping that every step tries side by side.
@@ -17,8 +18,8 @@ def minimise(
     starts: np.ndarray,
     lower: np.ndarray,
     upper: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return each problem's parameters and residuals, beginning at the best of its ``starts``.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each problem's parameters, residuals and whether it converged, from its best of ``starts``.
 
     ``lower`` and ``upper`` are (problems, parameters), and equal bounds fix a parameter. ``starts``
     has a leading axis of trials. ``residuals(x, rows)`` maps (trials, rows, parameters) to (trials,
@@ -26,9 +27,9 @@ def minimise(
     """
     everyone = np.arange(len(lower))
     start_errors = residuals(starts, everyone)
-    best = _squared(start_errors).argmin(axis=0), everyone
+    best = squared(start_errors).argmin(axis=0), everyone
     x, errors = starts[best], start_errors[best]
-    sse, damping = _squared(errors), np.full(len(x), 1e-2)
+    sse, damping = squared(errors), np.full(len(x), 1e-2)
     rows = everyone[np.isfinite(sse) & (sse > 0)]
     for _ in range(MAX_STEPS):
         if not len(rows):
@@ -41,18 +42,17 @@ def minimise(
         steps = np.linalg.solve(curvature, (gradient * free / norm)[None, ..., None])[..., 0]
         trials = np.clip(x[rows] - steps / norm, lower[rows], upper[rows])
         trial_errors = residuals(trials, rows)
-        trial_sse = _squared(trial_errors)
+        trial_sse = squared(trial_errors)
 
         best = trial_sse.argmin(axis=0), np.arange(len(rows))
         gain = 1 - trial_sse[best] / sse[rows]
         better = gain > 0
         moved, chosen = rows[better], (best[0][better], best[1][better])
-        x[moved], errors[moved], sse[moved] = trials[chosen], trial_errors[chosen], trial_sse[
-            chosen
-        ]
+        x[moved], errors[moved] = trials[chosen], trial_errors[chosen]
+        sse[moved] = trial_sse[chosen]
         damping[rows] = np.where(better, np.maximum(dampings[best], 1e-8), damping[rows] * 300)
         rows = rows[(np.abs(gain) > TOLERANCE) & (damping[rows] < 1e6)]
-    return x, errors
+    return x, errors, ~np.isin(everyone, rows)
 
 
 def standard_errors(slopes: np.ndarray, estimated: np.ndarray, variance: np.ndarray) -> np.ndarray:
@@ -71,7 +71,8 @@ def _damped_curvature(slopes, free, damping):
     return gram + damping[..., None, None] * np.eye(gram.shape[-1]), norm
 
 
-def _squared(errors):
+def squared(errors: np.ndarray) -> np.ndarray:
+    """The sum of squares, which is infinite where a model fails."""
     return _finite((errors * errors).sum(axis=-1), otherwise=np.inf)
 
 

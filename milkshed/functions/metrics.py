@@ -39,3 +39,16 @@ def relative_error(forecast: str, actual: str) -> str:
 
 def within_five_percent(forecast: str, actual: str) -> str:
     return f"(20 * abs({forecast} - {actual}) <= abs({actual}))"
+
+
+def variance_ratio_p(ratio: str, freedom: str) -> str:
+    """The two-sided p-value of an F statistic whose two degrees of ``freedom`` are equal.
+
+    Such a statistic is a function of Student's t, whose distribution is a finite series
+    (Abramowitz and Stegun, 26.7.3 and 26.7.4).
+    """
+    sine, cosine = f"(abs({ratio} - 1) / ({ratio} + 1))", f"(2 * sqrt({ratio}) / ({ratio} + 1))"
+    steps = f"filter(sequence({freedom} - 2, -2, -2), j -> j > 1)"
+    series = f"aggregate({steps}, 1D, (total, j) -> 1 + total * pow({cosine}, 2) * (j - 1) / j)"
+    odd = f"2 / pi() * (asin({sine}) + IF({freedom} > 1, {sine} * {cosine} * {series}, 0))"
+    return f"abs(1 - IF({freedom} % 2 = 0, {sine} * {series}, {odd}))"

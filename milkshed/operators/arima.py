@@ -32,7 +32,8 @@ FITTABLE = GAP | HAS_NULL | shorter_than(36) | CONSTANT
 # ``std_errors`` follows ar, ma, seasonal_ar and seasonal_ma, and ends with mu if that was fitted.
 SEARCH_RESULTS = (
     "ar array<double>, ma array<double>, seasonal_ar array<double>, seasonal_ma array<double>, "
-    "mu double, has_constant boolean, std_errors array<double>, aic double, models_tried int"
+    "mu double, has_constant boolean, std_errors array<double>, aic double, models_tried int, "
+    "converged boolean"
 )
 REPLAY_RESULTS = "e array<double>, sigma2 double, forecasts array<double>, psi array<double>"
 ORDERS = {

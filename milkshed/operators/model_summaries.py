@@ -72,7 +72,7 @@ def _smoothing_sections() -> list[str]:
     section = f"IF(i < {len(WEIGHTS)}, 'parameter', 'start_state')"
     return [
         _estimates(section, f"concat(array{SCALARS}, {seasons})", "parameters"),
-        _statistics("fit", n="n", sse="sse", aic="aic", bic="bic", aicc="aicc"),
+        _statistics("fit", **{x: x for x in ("n", "sse", "aic", "bic", "aicc", "converged")}),
         _statistics("holdout", **TEST_ERRORS),
     ]
 
@@ -90,6 +90,7 @@ def _arima_sections() -> list[str]:
         aic="aic",
         bic=f"aic + {count} * (ln(size(e)) - 2)",
         hqic=f"aic + 2 * {count} * (ln(ln(size(e))) - 1)",
+        converged="converged",
     )
     return [_estimates("'parameter'", names, values), fit, _statistics("holdout", **TEST_ERRORS)]
 
@@ -105,6 +106,7 @@ def _residual_section() -> str:
         skewness="skewness",
         kurtosis="kurtosis",
         variance_ratio="variance_ratio",
+        variance_ratio_p=metrics.variance_ratio_p("variance_ratio", "int(round(n / 3))"),
     )
 
 

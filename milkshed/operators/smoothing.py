@@ -26,6 +26,7 @@ from milkshed.operators.packed import (
     usable,
 )
 from milkshed.skew import task_count, with_group_totals
+from milkshed.sources.scratch import rereadable
 
 REPLAYABLE = GAP | HAS_NULL | shorter_than(24)
 SAVED_HORIZON = 12
@@ -36,12 +37,16 @@ GRID = {
     "seasonal": ("add", "mul"),
     "season_length": (4, 6, 12),
 }
-# One candidate's series are fitted together, so a task takes one of this many groups of candidates.
-CANDIDATE_GROUPS = 8
+# A damped candidate starts from its undamped twin, so a task takes one such pair of many series.
+TWINS = 12
+TWIN_NO = "int(candidate_id div 12 * 6 + candidate_id % 6)"
+SERIES_PER_TASK = 1024
 WEIGHTS = ("alpha", "beta", "gamma", "phi")
 SCALARS = (*WEIGHTS, "start_level", "start_slope")
 REPLAY_RESULTS = "sse double, forecasts array<double>"
-FIT_RESULTS = f"parameters array<double>, std_errors array<double>, {REPLAY_RESULTS}"
+FIT_RESULTS = (
+    f"parameters array<double>, std_errors array<double>, converged boolean, {REPLAY_RESULTS}"
+)
 SCORES = ("sse", "aic", "bic", "aicc", "rmse", "mape_frac", "rmspe_x10")
 
 
@@ -73,11 +78,11 @@ def grid_search(
     variants = (f"struct{(at, *choice)!r}" for at, choice in enumerate(product(*GRID.values())))
     candidates = f"inline(array({', '.join(variants)})) AS (candidate_id, {', '.join(GRID)})"
     series = split.select(*keys, "y", "test_y", *named(n="size(y)", last_period=LAST_PERIOD))
-    tasks = task_count(split)
-    share = f"pmod(hash({', '.join(keys) or 0}), {math.ceil(tasks / CANDIDATE_GROUPS)})"
-    task = F.expr(f"candidate_id % {CANDIDATE_GROUPS} + {CANDIDATE_GROUPS} * {share}")
+    series = rereadable(series)
+    shares = math.ceil(task_count(series, TWINS * series.count(), SERIES_PER_TASK) / TWINS)
+    task = F.expr(f"{TWIN_NO} + {TWINS} * pmod(hash({', '.join(keys) or 0}), {shares})")
     fitted = estimate(
-        series.selectExpr("*", candidates).repartitionById(tasks, task),
+        series.selectExpr("*", candidates).repartitionById(TWINS * shares, task),
         fit_variants,
         inputs={name: name for name in ("y", *GRID)} | {"horizon": "size(test_y)"},
         results=f"{FIT_RESULTS}, fits array<double>" if with_fits else FIT_RESULTS,

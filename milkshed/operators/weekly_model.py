@@ -8,7 +8,7 @@ normal equations per company, and solves each five-by-five system in an expressi
 from pyspark.sql import DataFrame
 
 from milkshed.functions import arrays
-from milkshed.functions.sql import named, over, with_columns, with_steps
+from milkshed.functions.sql import is_finite, named, over, with_columns, with_steps
 
 SHORTEST_TRAINING = 52
 YEARS = "(datediff(week_start, last_week) / 365.25D)"
@@ -23,23 +23,21 @@ REGRESSORS = {
 RIDGE = 1e-6
 # The weight of an error in the level shift falls by this factor per week.
 RECENCY = 0.7
-# Predictions stay within this factor of the litres seen in training.
-REACH = 10
 
 
 def forecast(lines: DataFrame) -> DataFrame:
-    """A prediction for each validation week of companies with a year of training weeks."""
-    weeks = _latest_lines(lines)
-    models = _fit(weeks.where("split = 'training'"))
-    paired = weeks.where("split = 'validation'").join(models, "company")
+    """A prediction for each validation week of companies with a year of training weeks.
+
+    Where the model gives no finite number, as for a company without litres, it is the mean.
+    """
+    paired = _fit(_latest_lines(lines)).selectExpr("*", "inline(validation)")
     terms = " + ".join(f"weights[{at}] * {x}" for at, x in enumerate(REGRESSORS.values()))
-    bounded = f"least(greatest(exp(shift + {terms}), lowest / {REACH}), highest * {REACH})"
-    return paired.selectExpr(
+    return with_columns(paired, modelled=f"exp(shift + {terms})").selectExpr(
         "company",
         "week_start",
         "strike",
         "total_litres AS actual",
-        f"IF(lowest IS NULL, mean_litres, {bounded}) AS prediction",
+        f"IF({is_finite('modelled')}, modelled, mean_litres) AS prediction",
     )
 
 
@@ -50,19 +48,27 @@ def _latest_lines(lines: DataFrame) -> DataFrame:
     return usable.groupBy(key).agg(*latest).select(*key, "latest.total_litres", "latest.strike")
 
 
-def _fit(training: DataFrame) -> DataFrame:
-    """Weeks without positive litres have no logarithm and take no part in the regression."""
+def _fit(weeks: DataFrame) -> DataFrame:
+    """Each company's model, with its ``validation`` weeks, whose number the calendar bounds.
+
+    Weeks without positive litres have no logarithm and take no part in the regression.
+    """
+    marked = with_columns(
+        weeks,
+        trained="IF(split = 'training', total_litres, NULL)",
+        last_week=f"max(IF(split = 'training', week_start, NULL)) {over(['company'])}",
+    )
     rows = with_columns(
-        with_columns(training, last_week=f"max(week_start) {over(['company'])}"),
-        **{name: f"IF(total_litres > 0, {x}, NULL)" for name, x in REGRESSORS.items()},
-        y="ln(total_litres)",
+        marked,
+        **{name: f"IF(trained > 0, {x}, NULL)" for name, x in REGRESSORS.items()},
+        y="ln(trained)",
         recency=f"pow({RECENCY}, datediff(last_week, week_start) / 7)",
+        ahead="IF(split = 'validation', struct(week_start, strike, total_litres), NULL)",
     )
     sums = named(
-        weeks="count(*)",
-        mean_litres="avg(total_litres)",
-        lowest="exp(min(y))",
-        highest="exp(max(y))",
+        weeks="count(trained)",
+        mean_litres="avg(trained)",
+        validation="collect_list(ahead)",
         equations=f"array({', '.join(map(_normal_equation, REGRESSORS))})",
         recent_x=f"array({', '.join(f'sum(recency * {x})' for x in REGRESSORS)})",
         recent_y="sum(recency * y)",

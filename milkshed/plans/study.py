@@ -24,11 +24,12 @@ from milkshed.operators.packed import (
 )
 from milkshed.operators.series import MARKET, monthly_volume
 from milkshed.plans.together import run_together, write_together
-from milkshed.skew import spread
-from milkshed.sources.scratch import materialize
+from milkshed.skew import task_count
+from milkshed.sources.scratch import materialize, rereadable
 from milkshed.sources.warehouse import Warehouse
 
 COMPARABLE = arima.FITTABLE | GAP_WITH_TEST | NO_TEST_MONTH
+SEARCHES_PER_TASK = 256
 
 
 def study_series(fact: DataFrame, last: date | None) -> DataFrame:
@@ -41,8 +42,14 @@ def comparable(series: DataFrame, train_end: date) -> DataFrame:
     return usable(split_after(series, train_end), COMPARABLE)
 
 
+def in_search_tasks(series: DataFrame) -> DataFrame:
+    """A search costs far more than its bytes suggest, so tasks are sized by their series."""
+    series = rereadable(series)
+    return series.repartition(task_count(series, series.count(), SEARCHES_PER_TASK), *MARKET)
+
+
 def arima_with_test_forecasts(split: DataFrame) -> DataFrame:
-    return arima.search(split, horizon="size(test_y)")
+    return arima.search(in_search_tasks(split), horizon="size(test_y)")
 
 
 def summarise_winners(fact: DataFrame, train_end: date, test_end: date) -> DataFrame:
@@ -51,7 +58,7 @@ def summarise_winners(fact: DataFrame, train_end: date, test_end: date) -> DataF
     winners = run_together(
         fact.sparkSession,
         lambda: materialize(smoothing.winners(smoothing.grid_search(split, MARKET), MARKET)),
-        lambda: materialize(arima_with_test_forecasts(spread(split, MARKET))),
+        lambda: materialize(arima_with_test_forecasts(split)),
     )
     return model_summaries.summary(*winners, MARKET)
 
@@ -88,7 +95,7 @@ def run_study(warehouse: Warehouse, fact: DataFrame, train_end: date, test_end:
         return winners
 
     def search_arima() -> DataFrame:
-        models = materialize(arima_with_test_forecasts(spread(split, MARKET)))
+        models = materialize(arima_with_test_forecasts(split))
         tables = {
             "arima_forecasts": arima.against_test_months(models, MARKET),
             "arima_residual_quantiles": residuals.quantile_points(models, MARKET),

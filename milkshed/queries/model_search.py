@@ -40,7 +40,7 @@ def smoothing_best_forecast(
 def auto_arima_search(spark: SparkSession, data_dir: str, train_end: date = TRAIN_END) -> DataFrame:
     """The seasonal ARIMA orders that a stepwise search on AIC chooses for each market."""
     series = study.study_series(read_fact(spark, data_dir, train_end), train_end)
-    return arima.chosen_orders(arima.search(series), MARKET)
+    return arima.chosen_orders(arima.search(study.in_search_tasks(series)), MARKET)
 
 
 def auto_arima_forecast(

@@ -7,9 +7,12 @@ from statistics import NormalDist, median
 import numpy as np
 import pytest
 
+from milkshed.estimators import least_squares
 from milkshed.estimators.holt_winters import fit_variants
+from milkshed.functions import metrics
 from milkshed.operators import smoothing
 from milkshed.operators.packed import split_after
+from milkshed.operators.series import MARKET
 from milkshed.plans import study
 from milkshed.queries import model_search
 from milkshed.queries.defaults import TEST_END, TRAIN_END
@@ -62,20 +65,58 @@ def test_a_multiplicative_yearly_season_is_recognised(planted):
     )
 
 
+@pytest.fixture(scope="module")
+def real_markets(spark, data_dir):
+    split = study.comparable(study.study_series(read_fact(spark, data_dir), TEST_END), TRAIN_END)
+    models = records(smoothing.grid_search(split, MARKET, with_fits=True).where("sse IS NOT NULL"))
+    for model in models:
+        level, slope, *seasons = model["parameters"][4:]
+        model.update(start_level=level, start_slope=slope, start_seasons=seasons)
+    return models
+
+
+def largest_gain(model, level_step):
+    """The share of its squared error that the best small change of one parameter would save."""
+    assert squared_error(model, model["y"]) == pytest.approx(model["sse"])
+    steps = dict.fromkeys(smoothing.WEIGHTS, 0.01)
+    steps |= {"start_level": level_step, "start_slope": 0.001 * model["start_slope"]}
+    changes = [(name, model[name] + sign * steps[name]) for name, sign in product(steps, (1, -1))]
+    return max(
+        1 - squared_error({**model, name: value}, model["y"]) / model["sse"]
+        for name, value in changes
+        if (name.startswith("start") or 0 <= value <= 1) and (name != "phi" or model["damped"])
+    )
+
+
 def test_no_small_change_lowers_a_candidate_s_squared_error(planted):
-    for model in planted:
-        assert squared_error(model, model["y"]) == pytest.approx(model["sse"])
-        steps = {
-            "alpha": 0.01,
-            "beta": 0.01,
-            "gamma": 0.01,
-            "start_level": 500,
-            "start_slope": 0.001 * model["start_slope"],
-        }
-        for (name, step), sign in product(steps.items(), (1, -1)):
-            value = model[name] + sign * step
-            if name.startswith("start") or 0 <= value <= 1:
-                assert squared_error({**model, name: value}, model["y"]) > model["sse"] * (1 - 1e-4)
+    assert max(largest_gain(model, 500) for model in planted) < 1e-4
+
+
+def test_fits_of_real_markets_are_converged_minima(real_markets):
+    assert all(model["converged"] for model in real_markets)
+    assert max(largest_gain(model, model["start_level"] / 200) for model in real_markets) < 1e-3
+
+
+def test_damping_takes_its_whole_range_and_never_fits_worse(real_markets):
+    sse = {(model["market_id"], model["candidate_id"]): model["sse"] for model in real_markets}
+    damped = [model for model in real_markets if model["damped"]]
+    assert min(model["phi"] for model in damped) < 0.4
+    for model in damped:
+        twin = sse.get((model["market_id"], model["candidate_id"] + 6), math.inf)
+        assert model["sse"] <= twin * (1 + 1e-6)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
+    monkeypatch.setattr(least_squares, "MAX_STEPS", 1)
+    row = {"y": seasonal_volumes(90, 1), "horizon": 1, **dict(zip(smoothing.GRID, VARIANTS[0]))}
+    with np.errstate(all="ignore"):
+        assert fit_variants([row])[0]["converged"] is False
+
+
+@pytest.mark.parametrize("freedom, critical", [(1, 647.79), (2, 39.0), (5, 7.1464), (30, 2.0739)])
+def test_the_variance_ratio_s_p_value_matches_the_f_table(spark, freedom, critical):
+    tails = (metrics.variance_ratio_p(f"{x}D", str(freedom)) for x in (critical, 1 / critical, 1))
+    assert tuple(spark.range(1).selectExpr(*tails).first()) == pytest.approx((0.05, 0.05, 1), 1e-3)
 
 
 def test_a_series_gets_the_same_fit_alone_or_among_others():
@@ -140,6 +181,20 @@ def test_winners_beat_repeating_last_year(spark, data_dir):
     assert brute_force.median_miss(found) < brute_force.median_miss(naive)
 
 
+def test_neither_family_is_twice_as_far_off_as_repeating_last_year(spark, data_dir):
+    series = brute_force.market_series(data_dir, TEST_END)
+    rows = records(model_search.model_study(spark, data_dir).where("mape_frac IS NOT NULL"))
+
+    def naive_error(months):
+        tested = [(period, y) for period, y in months.items() if period > TRAIN_END and y]
+        return np.mean([abs(brute_force.year_ago(months, period) / y - 1) for period, y in tested])
+
+    for family in ("smoothing", "arima"):
+        own = {row["market_id"]: row["mape_frac"] for row in rows if row["family"] == family}
+        assert len(own) >= 20
+        assert median(own.values()) <= 2 * median(naive_error(series[key]) for key in own)
+
+
 def test_the_study_writes_every_table_and_they_agree(spark, awkward_dir, warehouse):
     rows = records(study.run_study(warehouse, read_fact(spark, awkward_dir), TRAIN_END, TEST_END))
     outputs, by_key = warehouse.outputs("study"), {
