@@ -68,7 +68,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def _is_scan(plan) -> bool:
-    if plan.nodeName() in ("Project", "Filter"):
+    if plan.nodeName() in ("Project", "Filter", "Generate"):
         return _is_scan(plan.child())
     return plan.nodeName() == "LogicalRelation"
 
