@@ -3,7 +3,8 @@
 This is multiple-instance learning. A logistic model gives every sentence a chance of being toxic,
 and a document is toxic if any sentence is: its chance is the noisy-or ``1 - prod(1 - chance)``.
 Fitting that to the documents' labels finds the *cues*, words and parts of words, that explain the
-toxic documents. Cues only ever add suspicion, so harmless text around an insult cannot hide it.
+toxic documents. Cues only ever add suspicion and a sentence without one has none, so harmless text
+neither hides an insult nor adds up to one, however long it is.
 """
 
 import string
@@ -22,12 +23,14 @@ SENTENCE_ENDS = b".!?\n"
 WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 # How the UTF-8 of dashes, curly quotes and other general punctuation starts.
 PUNCTUATION_PREFIX = b"\xe2\x80"
-PART_LENGTHS = (4, 5, 6)
+PART_LENGTHS = range(4, 9)
 MOST_CUES = 4096
 # The least G statistic of a cue's lean to toxic documents; 6.6 is significant at 1%.
 LEAST_EVIDENCE = 6.6
-SPARSITY = 0.05
+SPARSITY = 0.1
 START_BIAS = -7.0
+# In training, the chance that a document is labelled toxic although no cue explains it.
+LEAK = 0.01
 OFFENDING = 0.5
 
 SENTENCE = "struct<start: bigint, end: bigint, score: double>"
@@ -35,7 +38,7 @@ SENTENCE = "struct<start: bigint, end: bigint, score: double>"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the ``cues``, their ``weights``, and the ``bias`` of any sentence."""
+    """The hashes of the ``cues``, their ``weights``, and the ``bias`` that they must overcome."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -45,11 +48,13 @@ class ToxicityModel:
         """Each text's score, and its sentences that score at least ``offending``."""
         sentences = Sentences(texts)
         holders, cues = sentences.occurrences(self.cues)
-        logits = self.bias + np.bincount(holders, self.weights[cues], len(sentences.text_of))
-        hazards = np.bincount(sentences.text_of, np.logaddexp(0, logits), len(texts))
-        blamed = np.flatnonzero(sigmoid(logits) >= offending)
+        suspects, holders = np.unique(holders, return_inverse=True)
+        logits = self.bias + np.bincount(holders, self.weights[cues])
+        hazards = np.bincount(sentences.text_of[suspects], np.logaddexp(0, logits), len(texts))
+        chances = sigmoid(logits)
+        blamed = suspects[chances >= offending]
         located = pa.StructArray.from_arrays(
-            [*sentences.spans(blamed), sigmoid(logits[blamed])], ["start", "end", "score"]
+            [*sentences.spans(blamed), chances[chances >= offending]], ["start", "end", "score"]
         )
         per_text = np.bincount(sentences.text_of[blamed], minlength=len(texts))
         return np.abs(np.expm1(-hazards)), lists(located, bounds_of(per_text))
@@ -61,7 +66,10 @@ def train(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
     Null labels are ignored. Without both labels there are no cues, and nothing is toxic.
     """
     texts, marks = labelled_sample(docs, labels, bound)
-    is_toxic = marks == 1
+    return fit_model(texts, marks == 1)
+
+
+def fit_model(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
     cues, evidence = _select_cues(texts, is_toxic)
@@ -69,12 +77,12 @@ def train(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
     for rows, part in text_slices(texts):
         sentences = Sentences(part)
         holder, cue = sentences.occurrences(cues)
-        text_of.append(sentences.text_of + rows.start)
+        suspects, holder = np.unique(holder, return_inverse=True)
+        text_of.append(sentences.text_of[suspects] + rows.start)
         holders.append(holder + count)
         held.append(cue)
-        count += len(sentences.text_of)
-    start = np.sqrt(-START_BIAS * evidence / evidence.max(initial=1))
-    weights, bias = _fit(*map(np.concatenate, (text_of, holders, held)), is_toxic, start)
+        count += len(suspects)
+    weights, bias = _fit(*map(np.concatenate, (text_of, holders, held)), is_toxic, evidence)
     return ToxicityModel(cues[weights > 0.01], weights[weights > 0.01], bias)
 
 
@@ -186,17 +194,18 @@ def _select_cues(texts: pa.Array, is_toxic: np.ndarray) -> tuple[np.ndarray, np.
     return cues[best], evidence[best]
 
 
-def _fit(text_of, holders, held, is_toxic, start) -> tuple[np.ndarray, float]:
+def _fit(text_of, holders, held, is_toxic, evidence) -> tuple[np.ndarray, float]:
     """Maximise the noisy-or likelihood. Weights are squares, so a ridge makes them sparse."""
 
     def negative_log_likelihood(parameters):
         roots, bias = parameters[:-1], START_BIAS + parameters[-1]
         logits = bias + np.bincount(holders, (roots**2)[held], len(text_of))
-        hazards = np.bincount(text_of, np.logaddexp(0, logits), len(is_toxic)) + 1e-9
+        hazards = np.bincount(text_of, np.logaddexp(0, logits), len(is_toxic)) + LEAK
         chances = -np.expm1(-hazards)
         slopes = np.where(is_toxic, 1 - 1 / chances, 1)[text_of] * sigmoid(logits)
         of_roots = 2 * roots * np.bincount(held, slopes[holders], len(roots))
         return np.where(is_toxic, -np.log(chances), hazards).sum(), np.append(of_roots, slopes.sum())
 
-    found = minimise(negative_log_likelihood, np.append(start, 0), 2 * SPARSITY, steps=200)
+    start = np.sqrt(-START_BIAS * evidence / evidence.max(initial=1))
+    found = minimise(negative_log_likelihood, np.append(start, 0), SPARSITY, steps=200)
     return found[:-1] ** 2, float(START_BIAS + found[-1])
