@@ -54,24 +54,24 @@ def period_coverage(fact: DataFrame) -> DataFrame:
     area, each area adds one where it starts and takes one away after it ends; the running sum is
     the number of areas that should have reported.
     """
-    loaded = fact.groupBy("market_id", "period").agg(
+    areas = fact.groupBy("market_id", "area_code", "period").agg(
         *named(
             row_count="count(*)",
-            area_count="count(DISTINCT area_code)",
             null_volumes="count_if(volume IS NULL)",
             null_prices="count_if(price IS NULL)",
         )
     )
-    turnover = (
-        fact.groupBy("market_id", "area_code")
-        .agg(*named(opens="min(period)", ends="max(period)"))
-        .selectExpr("market_id", "stack(2, opens, 1, 0, ends, 0, 1) AS (period, opened, ended)")
-        .groupBy("market_id", "period")
-        .agg(*named(opened="sum(opened)", ended="sum(ended)"))
+    of_area = over(["market_id", "area_code"])
+    marked = with_columns(
+        areas,
+        area_count="1",
+        opened=f"int(period = min(period) {of_area})",
+        ended=f"int(period = max(period) {of_area})",
     )
+    sums = named(**{name: f"sum({name})" for name in marked.columns[3:]})
     in_time = over(["market_id"], "period")
     months = with_columns(
-        loaded.join(turnover, ["market_id", "period"], "left").fillna(0, ["opened", "ended"]),
+        marked.groupBy("market_id", "period").agg(*sums),
         continuing=f"sum(opened - ended) {in_time}",
         following=f"coalesce(lead(period) {in_time}, add_months(period, 1))",
     )

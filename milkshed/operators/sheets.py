@@ -70,51 +70,63 @@ def grid(rows: DataFrame) -> DataFrame:
         cell_text="pair.text",
     )
     headed = long.where("pair.top IS NOT NULL")
-    cells = headed.select(*_identity(rows), "row_no", "col_no", *located)
+    cells = headed.select(*_identity(rows), "block", "row_no", "col_no", *located)
     return with_columns(cells, value=cell.number("cell_text"))
 
 
-def report_cells(rows: DataFrame) -> DataFrame:
-    """The cells of the rows that count, told apart by ``kind``."""
-    return grid(rows).where("row_counts").drop("sheet", "label", "row_counts")
+def report_lines(rows: DataFrame) -> DataFrame:
+    """The cells of the rows that count, as one *line* of ``figures`` per name and block of rows.
+
+    Names are matched line by line, which moves far fewer rows than matching every cell would.
+    A block's rows already lie together, so gathering its lines takes no further shuffle.
+    """
+    figures = named(figures="collect_list(struct(row_no, col_no, period, cell_text, value))")
+    cells = grid(rows).where("row_counts")
+    lines = cells.groupBy(*_identity(rows), "block", "kind", "region", "name").agg(*figures)
+    return lines.drop("sheet", "block")
 
 
-def stray_cells(cells: DataFrame) -> DataFrame:
+def stray_cells(lines: DataFrame) -> DataFrame:
     """Cells to quarantine: their text is neither a number nor the not-available mark."""
-    stray = cells.where(f"value IS NULL AND cell_text != '{NOT_AVAILABLE}'")
+    stray = _cells_of(lines).where(f"value IS NULL AND cell_text != '{NOT_AVAILABLE}'")
     return stray.select(*EDITION, "kind", "row_no", "col_no", "name", "period", "cell_text")
 
 
-def matched_volumes(cells: DataFrame, lookup: DataFrame) -> DataFrame:
+def matched_volumes(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Volume cells with their standard areas. A blank gives a null volume; text gives no row."""
-    figures = cells.where("kind = 'volume' AND (value IS NOT NULL OR cell_text IS NULL)")
-    return _match_names(figures, lookup, "volume").withColumnRenamed("value", "volume")
+    cells = _matched_cells(lines, lookup, "volume")
+    return cells.where("value IS NOT NULL OR cell_text IS NULL").withColumnRenamed("value", "volume")
 
 
-def volume_rows(cells: DataFrame, lookup: DataFrame) -> DataFrame:
+def volume_rows(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Fact-shaped rows of each edition, before prices are attached."""
-    return matched_volumes(cells, lookup).select(
+    return matched_volumes(lines, lookup).select(
         *EDITION, "market_id", "region", "period", "volume", "area_name", "area_code"
     )
 
 
-def price_rows(cells: DataFrame, lookup: DataFrame) -> DataFrame:
+def price_rows(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Numeric prices under standard area codes."""
-    figures = cells.where("kind = 'price' AND value IS NOT NULL")
-    return _match_names(figures, lookup, "price").selectExpr(
-        *EDITION, "area_code", "period", "value AS price"
-    )
+    figures = _matched_cells(lines, lookup, "price").where("value IS NOT NULL")
+    return figures.selectExpr(*EDITION, "area_code", "period", "value AS price")
 
 
 def with_prices(volumes: DataFrame, prices: DataFrame, keep_unpriced: bool = True) -> DataFrame:
-    """Pair each volume with the prices of its own edition, area and month."""
-    how = "left" if keep_unpriced else "inner"
-    paired = volumes.join(prices, [*EDITION, "area_code", "period"], how)
+    """Pair each volume with the prices of its own edition, area and month.
+
+    Adaptive execution can split a hot key on either side of an inner join, but not on the price
+    side of a left join. So the volumes without a price are found on their own.
+    """
+    key = [*EDITION, "area_code", "period"]
+    paired = volumes.join(prices, key)
+    if keep_unpriced:
+        unpriced = volumes.join(prices.select(key).distinct(), key, "left_anti")
+        paired = paired.unionByName(unpriced, allowMissingColumns=True)
     return paired.select(*EDITION, *columns_of("monthly_intake"))
 
 
-def fact_rows(cells: DataFrame, lookup: DataFrame, keep_unpriced: bool = True) -> DataFrame:
-    return with_prices(volume_rows(cells, lookup), price_rows(cells, lookup), keep_unpriced)
+def fact_rows(lines: DataFrame, lookup: DataFrame, keep_unpriced: bool = True) -> DataFrame:
+    return with_prices(volume_rows(lines, lookup), price_rows(lines, lookup), keep_unpriced)
 
 
 def _with_headings(rows: DataFrame) -> DataFrame:
@@ -143,10 +155,14 @@ def _identity(rows: DataFrame) -> list[str]:
     return [column for column in SHEET_IDENTITY if column in rows.columns]
 
 
-def _match_names(cells: DataFrame, lookup: DataFrame, kind: str) -> DataFrame:
+def _cells_of(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", "inline(figures)").drop("figures")
+
+
+def _matched_cells(lines: DataFrame, lookup: DataFrame, kind: str) -> DataFrame:
     """Names match exactly and within their office. Unknown ones vanish; ambiguous ones multiply."""
     aliases = lookup.selectExpr(
         "office_id", f"{kind}_alias AS name", "market_id", "area_code", "area_name"
     )
     # Both sides are shuffled as they are, so adaptive execution can split a name that is hot.
-    return cells.join(aliases, ["office_id", "name"])
+    return _cells_of(lines.where(f"kind = '{kind}'").join(aliases, ["office_id", "name"]))

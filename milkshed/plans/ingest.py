@@ -47,10 +47,10 @@ def open_edition(files: DataFrame, snapshot_date: date | None, outputs: Outputs)
 
 
 def unpivot_sheets(rows: DataFrame, outputs: Outputs) -> DataFrame:
-    """Turn sheet rows into cells once, and quarantine the cells that hold stray text."""
-    cells = materialize(sheets.report_cells(rows))
-    outputs.write("quarantined_cells", sheets.stray_cells(cells))
-    return cells
+    """Turn sheet rows into report lines once, and quarantine the cells that hold stray text."""
+    lines = materialize(sheets.report_lines(rows))
+    outputs.write("quarantined_cells", sheets.stray_cells(lines))
+    return lines
 
 
 def ingest_reports(
@@ -67,9 +67,9 @@ def ingest_reports(
     one commit, so a stop loads nothing and a second run finds nothing new.
     """
     outputs, fact = warehouse.outputs("ingest"), warehouse.fact
-    cells = unpivot_sheets(open_edition(files, snapshot_date, outputs), outputs)
-    new_cells = editions.after_mark(cells, high_water_mark(fact))
-    appended = fact.append(sheets.fact_rows(new_cells, lookup, keep_unpriced), label)
+    lines = unpivot_sheets(open_edition(files, snapshot_date, outputs), outputs)
+    offered = sheets.fact_rows(lines, lookup, keep_unpriced)
+    appended = fact.append(editions.after_mark(offered, high_water_mark(fact)), label)
     outputs.write("month_totals", sheet_audits.month_totals(appended))
     return appended
 
@@ -79,7 +79,7 @@ def preview_load(
 ) -> DataFrame:
     """What loading one date's cells would append and ignore. Nothing stored changes."""
     rows = sheets.sheet_rows(cells.where(F.col("snapshot_date") == snapshot_date))
-    offered = sheets.report_cells(rows)
+    offered = sheets.report_lines(rows)
     volumes, prices = sheets.volume_rows(offered, lookup), sheets.price_rows(offered, lookup)
     return sheet_audits.batch_totals(volumes, prices, editions.latest_period(fact))
 
@@ -99,9 +99,9 @@ def replay_editions(warehouse: Warehouse, cells: DataFrame, lookup: DataFrame) -
     stop, or be offered the same editions again, and always ends with the same rows.
     """
     table = warehouse.table("replayed_intake", EDITION_ROWS)
-    cells = unpivot_sheets(sheets.sheet_rows(cells), warehouse.outputs("replay"))
-    new_volumes = editions.new_in_sequence(sheets.volume_rows(cells, lookup), table.read())
-    table.append(sheets.with_prices(new_volumes, sheets.price_rows(cells, lookup)))
+    lines = unpivot_sheets(sheets.sheet_rows(cells), warehouse.outputs("replay"))
+    new_volumes = editions.new_in_sequence(sheets.volume_rows(lines, lookup), table.read())
+    table.append(sheets.with_prices(new_volumes, sheets.price_rows(lines, lookup)))
     return table.read()
 
 

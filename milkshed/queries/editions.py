@@ -15,15 +15,15 @@ from milkshed.sources.tables import read_cells, read_fact, read_lookup
 def volume_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every volume sheet, one column per month, as typed rows with standard area codes."""
     outputs = empty_warehouse(spark).outputs("volume_sheets")
-    cells = ingest.unpivot_sheets(_sheet_rows(spark, data_dir).where(IS_VOLUME_SHEET), outputs)
-    return sheets.volume_rows(cells, read_lookup(spark, data_dir))
+    lines = ingest.unpivot_sheets(_sheet_rows(spark, data_dir).where(IS_VOLUME_SHEET), outputs)
+    return sheets.volume_rows(lines, read_lookup(spark, data_dir))
 
 
 def price_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price sheet, one column per area, as typed rows without its incomplete months."""
     outputs = empty_warehouse(spark).outputs("price_sheets")
-    cells = ingest.unpivot_sheets(_sheet_rows(spark, data_dir).where(IS_PRICE_SHEET), outputs)
-    return sheets.price_rows(cells, read_lookup(spark, data_dir))
+    lines = ingest.unpivot_sheets(_sheet_rows(spark, data_dir).where(IS_PRICE_SHEET), outputs)
+    return sheets.price_rows(lines, read_lookup(spark, data_dir))
 
 
 def sheet_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def area_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stray_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that a load quarantines, with their place, so that offices can correct them."""
-    return sheets.stray_cells(sheets.report_cells(_sheet_rows(spark, data_dir)))
+    return sheets.stray_cells(sheets.report_lines(_sheet_rows(spark, data_dir)))
 
 
 def sheet_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,5 +88,5 @@ def _sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _volume_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For comparisons, on which repeated lookup rows have no effect."""
-    cells = sheets.report_cells(_sheet_rows(spark, data_dir).where(IS_VOLUME_SHEET))
-    return sheets.volume_rows(cells, read_lookup(spark, data_dir).distinct())
+    lines = sheets.report_lines(_sheet_rows(spark, data_dir).where(IS_VOLUME_SHEET))
+    return sheets.volume_rows(lines, read_lookup(spark, data_dir).distinct())

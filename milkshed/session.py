@@ -10,6 +10,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, and the text exports would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A stored table has a folder per month, and so few are listed faster without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }
 
 

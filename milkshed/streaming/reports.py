@@ -41,7 +41,7 @@ def follow_volumes(
         wanted = report_files.describe(batch).where("kind IS DISTINCT FROM 'price'")
         opened = materialize(report_files.open_reports(wanted))
         rejected.upsert(report_files.rejected(report_files.file_statuses(opened)), ["file_id"])
-        reported = sheets.matched_volumes(sheets.report_cells(opened), lookup.distinct())
+        reported = sheets.matched_volumes(sheets.report_lines(opened), lookup.distinct())
         volumes.merge(_newest(reported), lambda old, new: _newest(old.unionByName(new)))
 
     return start(files, warehouse.stream_checkpoint("volumes"), apply, every)

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "512")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # Not UTC, so that a result which depends on the session's zone fails.
         .config("spark.sql.session.timeZone", "America/Santiago")

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 import milkshed
 from milkshed import skew
+from milkshed.operators import editions
 from milkshed.operators.sheets import SHEET_NAMES
 from milkshed.queries.catalog import all_queries
 from milkshed.queries.defaults import SNAPSHOT_DATE
-from tests.builders import write_tables
+from milkshed.sources.stored_table import StoredTable
+from tests.builders import fact_rows, frame, write_tables
 from tests.comparison import assert_same_rows, tuples
 
 QUERIES = all_queries()
@@ -74,8 +76,8 @@ def lopsided(spark):
     return spark.range(4000).selectExpr("id", key, "IF(id % 7 = 0, NULL, id * 3) AS value")
 
 
-def plan_of(frame, capsys) -> str:
-    frame.explain("formatted")
+def plan_of(rows, capsys) -> str:
+    rows.explain("formatted")
     return capsys.readouterr().out
 
 
@@ -99,6 +101,55 @@ def test_even_exact_copies_are_parted(spark, as_if_large):
     assert tuples(sizes.agg(F.sum("count"), F.max("count") < 1500)) == [(4000, True)]
 
 
+def largest_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_hot_key_in_a_tiny_file_is_split_at_the_default_limit(spark, as_if_large, tmp_path):
+    spark.conf.unset(skew.HOT_KEY_ROWS[0])
+    spark.range(1_000_000, numPartitions=1).selectExpr("0L AS key").write.parquet(f"{tmp_path}/hot")
+    joined = skew.lookup_join(spark.read.parquet(f"{tmp_path}/hot"), spark.range(9).toDF("key"), ["key"])
+    assert largest_task(joined) < 400_000
+
+
+@pytest.mark.parametrize(
+    "helper",
+    [
+        lambda rows: skew.lookup_join(rows, rows.sparkSession.range(9).toDF("key"), ["key"], "left"),
+        lambda rows: skew.with_group_totals(rows, ["key"], total="sum(value)"),
+        lambda rows: skew.number_within(rows, ["key"], ["id"], "place"),
+    ],
+)
+def test_no_helper_computes_its_input_twice(spark, lopsided, helper):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    assert len(helper(lopsided.mapInArrow(counting, lopsided.schema)).collect()) == 4000
+    assert computed.value == 4000
+
+
+def test_an_upsert_spreads_a_hot_key_over_tasks(spark, warehouse, as_if_large, monkeypatch):
+    kept, revised = (frame(spark, "monthly_intake", fact_rows(key, [5]) * 4000) for key in (1, 2))
+    before = warehouse.fact.append(kept.union(revised.limit(1)))
+    written, write = [], StoredTable._write
+    monkeypatch.setattr(StoredTable, "_write", lambda *call: written.append(call[1]) or write(*call))
+    incoming, survivors = warehouse.fact.upsert(revised, editions.FACT_KEY)
+    assert survivors.count() == written[-1].count() == 4000 and largest_task(written[-1]) < 1000
+
+    merged = editions.with_merge_action(incoming, survivors, before).where("action = 'replaced'")
+    assert merged.count() == 4000 and largest_task(merged) < 1000
+
+
+@pytest.mark.parametrize("name", ["period_coverage", "weekly_forecast"])
+def test_the_input_is_scanned_once(spark, data_dir, capsys, name):
+    plan = plan_of(QUERIES[name](spark, data_dir), capsys)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_numbering_in_ranges_equals_one_window(lopsided, as_if_large, keys):
     window = f"OVER (PARTITION BY {keys[0] if keys else 'true'} ORDER BY id)"
