@@ -111,8 +111,8 @@ def merge_revisions(warehouse: Warehouse, cells: DataFrame, lookup: DataFrame) -
     rows = _edition_rows(cells, lookup.distinct(), warehouse.outputs("merge"))
     fact = warehouse.fact
     before = fact.read()
-    incoming, kept = fact.upsert(editions.newest_figures(rows), editions.FACT_KEY)
-    return editions.with_merge_action(incoming, kept, before)
+    merged = fact.upsert(editions.newest_figures(rows), editions.FACT_KEY)
+    return editions.with_merge_action(*fact.read_apart(merged), before)
 
 
 def _edition_rows(cells: DataFrame, lookup: DataFrame, outputs: Outputs) -> DataFrame:

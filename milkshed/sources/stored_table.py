@@ -146,17 +146,20 @@ class StoredTable:
         merged = self._write(combine(self._scan(stored), self._scan(overlapping))) if stored else []
         self._commit(state, add=incoming + merged, drop=stored + overlapping)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
         """Put ``rows`` in the place of every stored row that has one of their keys.
 
-        The keys must determine the partition. Returns the table in two parts: the rows that came
-        in and the rows that were kept.
+        The keys must determine the partition. Returns the folders of the rows that came in.
         """
         state, incoming = self.state(), self._write(rows)
         touched = _within(state.folders, _partitions(incoming))
         survivors = self._write_without(touched, incoming, keys)
         self._commit(state, add=incoming + survivors, drop=touched)
-        return self._scan(incoming), self._scan(sorted({*state.folders, *survivors} - set(touched)))
+        return incoming
+
+    def read_apart(self, folders: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The current rows in two parts: those of some folders, and all others."""
+        return self._scan(folders), self._scan(sorted(set(self.state().folders) - set(folders)))
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose key their partition lacks, and return all that were offered."""

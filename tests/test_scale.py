@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import milkshed
 from milkshed import skew
-from milkshed.operators import editions
+from milkshed.operators.editions import FACT_KEY, with_merge_action
 from milkshed.operators.sheets import SHEET_NAMES
 from milkshed.queries.catalog import all_queries
 from milkshed.queries.defaults import SNAPSHOT_DATE
@@ -137,10 +137,10 @@ def test_an_upsert_spreads_a_hot_key_over_tasks(spark, warehouse, as_if_large, m
     before = warehouse.fact.append(kept.union(revised.limit(1)))
     written, write = [], StoredTable._write
     monkeypatch.setattr(StoredTable, "_write", lambda *call: written.append(call[1]) or write(*call))
-    incoming, survivors = warehouse.fact.upsert(revised, editions.FACT_KEY)
+    incoming, survivors = warehouse.fact.read_apart(warehouse.fact.upsert(revised, FACT_KEY))
     assert survivors.count() == written[-1].count() == 4000 and largest_task(written[-1]) < 1000
 
-    merged = editions.with_merge_action(incoming, survivors, before).where("action = 'replaced'")
+    merged = with_merge_action(incoming, survivors, before).where("action = 'replaced'")
     assert merged.count() == 4000 and largest_task(merged) < 1000
 
 
