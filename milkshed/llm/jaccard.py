@@ -4,10 +4,11 @@ Candidates come from the pigeonhole index of ``segments``, which is consulted th
 
 1. All documents look up their whole segment subsets. Most have enough of their own to prove that
    they have no partner. Of the rest, one stands for all that have the same set.
-2. These probe subsets and one-deletion neighbours by cost, but are compared only with the leaders
-   of their lists. That joins a large group of near copies with a few tests per member.
-3. They probe again, and now a list costs nothing if it holds only their own component. Every
-   pair from two components that meets in a list is compared, so no link is missed.
+2. These are compared with the leaders of the lists that they stand in. That joins a large group
+   of near copies with a few tests per member.
+3. They probe subsets and one-deletion neighbours by cost, where a list that holds only their own
+   component is free. Every pair from two components that meets in a list, and whose sizes allow a
+   link, is compared. So no link is missed.
 
 Every link is verified on the words themselves.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.llm.components import connected_components
-from milkshed.llm.probes import ProbeAll, ProbeLeaders, Screen
+from milkshed.llm.probes import FindLeaders, Probe, Screen
 from milkshed.llm.segments import Similarity
 from milkshed.llm.tally import Tally
 from milkshed.skew import lookup_join, task_count
@@ -40,10 +41,12 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
         screened = _consult(texts, Screen(similarity))
         distinct = materialize(_distinct_sets(screened))
         copies = _copy_links(screened, distinct)
-        likely = _verified(_leader_pairs(distinct, similarity), distinct, similarity)
+        open_texts = _consult(_by_originality(distinct), FindLeaders(similarity))
+        likely = _verified(_leader_pairs(open_texts), open_texts, similarity)
         joined = connected_components(likely.union(copies))
-        remaining = _pairs_across(_with_component(distinct, joined, "doc_id", "label"), similarity)
-        merged = connected_components(_verified(remaining, distinct, similarity))
+        in_components = _with_component(open_texts.drop("leaders"), joined, "doc_id", "label")
+        remaining = _pairs_across(_consult(materialize(in_components), Probe(similarity)))
+        merged = connected_components(_verified(remaining, open_texts, similarity))
         labelled = _with_component(screened.select("doc_id", "n_shingles"), joined, "doc_id", "label")
         return _with_component(labelled, merged, "label", "component_id").drop("label")
 
@@ -66,7 +69,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return kept.select("document.*")
 
 
-def _consult(texts: DataFrame, step: Screen | ProbeLeaders | ProbeAll) -> DataFrame:
+def _consult(texts: DataFrame, step: Screen | FindLeaders | Probe) -> DataFrame:
     """Build the index over ``texts`` and let every block of them use it."""
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     tasks = task_count(texts, size * step.entries_per_byte, ENTRIES_PER_TASK)
@@ -77,7 +80,7 @@ def _consult(texts: DataFrame, step: Screen | ProbeLeaders | ProbeAll) -> DataFr
 
 def _distinct_sets(screened: DataFrame) -> DataFrame:
     suspects = screened.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-    first = F.min(F.struct("doc_id", "private", "text")).alias("first")
+    first = F.min(F.struct("doc_id", "rarity", "text")).alias("first")
     return suspects.groupBy("digest").agg(first).select("digest", "first.*")
 
 
@@ -87,42 +90,43 @@ def _copy_links(screened: DataFrame, distinct: DataFrame) -> DataFrame:
     return lookup_join(members, firsts, ["digest"]).select("doc_id", "first_id")
 
 
-def _leader_pairs(distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """The text with the least of its own leads a list, as it is the likeliest original."""
-    label = "shiftleft(bigint(least(private, 1) * 127), 56) | shiftrightunsigned(xxhash64(digest), 8)"
-    labelled = distinct.selectExpr("doc_id", "text", f"{label} AS label")
-    probed = _consult(labelled, ProbeLeaders(similarity))
+def _by_originality(distinct: DataFrame) -> DataFrame:
+    """The text with the least of its own gets the lowest label, as it is the likeliest original."""
+    share, tiebreak = "bigint(rarity * 65535)", "shiftrightunsigned(xxhash64(digest), 17)"
+    return distinct.selectExpr("doc_id", "text", f"shiftleft({share}, 47) | {tiebreak} AS label")
+
+
+def _leader_pairs(probed: DataFrame) -> DataFrame:
     followers = probed.selectExpr("doc_id AS one", "explode(leaders) AS label")
     pairs = lookup_join(followers, probed.selectExpr("label", "doc_id AS other"), ["label"])
     return pairs.selectExpr("one", "other", "one AS one_label", "other AS other_label")
 
 
-def _pairs_across(labelled: DataFrame, similarity: Similarity) -> DataFrame:
+def _pairs_across(probed: DataFrame) -> DataFrame:
     """Every text with the no larger texts of other components in the lists that it probes."""
-    probed = _consult(labelled.select("doc_id", "text", "label"), ProbeAll(similarity))
     probes, listed = (
         probed.selectExpr(
             f"explode({lists}) AS list",
             f"doc_id AS {side}",
-            f"label AS {side}_label",
-            f"size AS {side}_size",
+            *(f"{name} AS {side}_{name}" for name in ("label", "size", "largest")),
         )
         for side, lists in (("one", "probes"), ("other", "listed"))
     )
     # Probes meet a list's components before its members, so their own component is never paired.
-    present = listed.select("list", "other_label").distinct()
-    wanted = lookup_join(probes, present, ["list"]).where("one_label != other_label")
-    least, whole = similarity.ratio
-    pairs = lookup_join(listed, wanted, ["list", "other_label"]).where(
-        f"(other_size, other) < (one_size, one) AND other_size * {whole} >= one_size * {least}"
+    present = listed.groupBy("list", "other_label").agg(
+        F.min("other_size").alias("other_size"), F.max("other_largest").alias("other_largest")
     )
+    sizes_fit = "other_size <= least(one_size, one_largest) AND one_size <= other_largest"
+    wanted = lookup_join(probes, present, ["list"]).where(f"one_label != other_label AND {sizes_fit}")
+    members = lookup_join(listed, wanted.select(*probes.columns, "other_label"), present.columns[:2])
+    pairs = members.where(f"(other_size, other) < (one_size, one) AND {sizes_fit}")
     return pairs.select("one", "other", "one_label", "other_label").distinct()
 
 
-def _verified(pairs: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(pairs: DataFrame, known: DataFrame, similarity: Similarity) -> DataFrame:
     """The two labels of each pair whose texts are similar."""
     sides = pairs.selectExpr("*", "posexplode(array(one, other)) AS (side, doc_id)")
-    texts = lookup_join(sides, distinct.selectExpr("doc_id", "binary(text) AS text"), ["doc_id"])
+    texts = lookup_join(sides, known.selectExpr("doc_id", "binary(text) AS text"), ["doc_id"])
     of_side = (F.collect_list(F.when(F.col("side") == side, F.col("text"))) for side in (0, 1))
     gathered = texts.groupBy(*pairs.columns).agg(*of_side).drop("one", "other")
 

@@ -1,7 +1,7 @@
 """What a block of documents posts to the segment index, and which of its lists it then probes."""
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,15 +9,10 @@ import pyarrow as pa
 
 from milkshed.llm.segments import Segments, Similarity, allocate
 from milkshed.llm.tally import Columns
-from milkshed.llm.tasks import owners_of
-
-# Counts are floats, which never wrap around. A key's lists are contested if their labels differ.
-SUBSET_TOTALS = {"whole": (np.float32, np.add)}
-LIST_TOTALS = SUBSET_TOTALS | {
-    "deleted": (np.float32, np.add),
-    "lowest": (np.int64, np.minimum),
-    "highest": (np.int64, np.maximum),
-}
+from milkshed.llm.tasks import bounds_of
+
+# Counts are floats, which never wrap around. A key is contested if its holders' labels differ.
+COUNT, LOWEST, HIGHEST = (np.float32, np.add), (np.int64, np.minimum), (np.int64, np.maximum)
 FAVOURITE_LEADERS = 2
 
 LookUp = Callable[[np.ndarray, Columns], Columns]
@@ -27,33 +22,34 @@ LookUp = Callable[[np.ndarray, Columns], Columns]
 class Screen:
     """Index whole subsets only. A text that can spend all points on lists of its own is alone.
 
-    The other texts are passed on, with a ``digest`` of their set and the share of its segments
-    that are ``private``.
+    The other texts are passed on, with a ``digest`` of their set and its ``rarity``: the text's
+    mean share of the lists that it stands in.
     """
 
     similarity: Similarity
-    totals = SUBSET_TOTALS
+    totals = {"whole": COUNT}
     entries_per_byte = 0.125
-    results = "doc_id bigint, n_shingles bigint, text string, digest binary, private double"
+    results = "doc_id bigint, n_shingles bigint, text string, digest binary, rarity double"
 
     def post(self, block: pa.Table):
         return self._entries(_segments(block, self.similarity))
 
     def use(self, block: pa.Table, look_up: LookUp) -> pa.Table:
         segments = _segments(block, self.similarity)
-        private = segments.per_place(look_up(*self._entries(segments))["whole"] == 1)
+        lengths = look_up(*self._entries(segments))["whole"]
         passed_on, digests = [None] * len(block), [None] * len(block)
-        for row in np.unique(segments.text_of[private <= segments.reach]).tolist():
+        for row in np.unique(segments.text_of[segments.per_place(lengths == 1) <= segments.reach]):
             shingles = segments.hashes[segments.bounds[row] : segments.bounds[row + 1]]
             passed_on[row], digests[row] = row, hashlib.sha256(shingles).digest()
-        own = np.bincount(segments.text_of, private * segments.is_own_band, len(block))
+        shares = np.bincount(segments.text_of_segment, 1 / lengths, len(block))
+        lists = np.bincount(segments.text_of_segment, minlength=len(block))
         return pa.table(
             {
                 "doc_id": block["doc_id"],
                 "n_shingles": segments.sizes,
                 "text": block["text"].take(pa.array(passed_on, pa.int64())),
                 "digest": pa.array(digests, pa.binary()),
-                "private": own / np.maximum(segments.sizes, 1),
+                "rarity": shares / np.maximum(lists, 1),
             }
         )
 
@@ -63,100 +59,122 @@ class Screen:
 
 
 @dataclass(frozen=True)
-class Probe:
-    """Index subsets and deletions, and allocate by how many other labels each list may hold."""
+class FindLeaders:
+    """Name a few promising partners for each text: the lowest labels that share its subsets.
+
+    Texts that turn out to be alone, now that their exact copies are gone, are left out.
+    """
 
     similarity: Similarity
-    totals = LIST_TOTALS
-    entries_per_byte = 0.5
+    totals = {"whole": COUNT, "lowest": LOWEST}
+    entries_per_byte = 0.125
+    results = "doc_id bigint, text string, label bigint, leaders array<bigint>"
 
     def post(self, block: pa.Table):
-        return _list_entries(block, _segments(block, self.similarity))
+        return self._entries(block, _segments(block, self.similarity))
 
+    def use(self, block: pa.Table, look_up: LookUp) -> pa.Table:
+        segments, labels = _segments(block, self.similarity), block["label"].to_numpy()
+        totals, leaders = look_up(*self._entries(block, segments)), {}
+        is_filled = np.bincount(segments.segment_of, minlength=len(segments.subsets)) > 0
+        for place in np.flatnonzero(segments.per_place(totals["whole"] == 1) <= segments.reach):
+            own, row = slice(*segments.first_segment[place : place + 2]), segments.text_of[place]
+            lowest, votes = np.unique(totals["lowest"][own][is_filled[own]], return_counts=True)
+            favourites = lowest[np.argsort(-votes, kind="stable")[:FAVOURITE_LEADERS]]
+            leaders.setdefault(row, set()).update(favourites[favourites < labels[row]])
+        kept = block.select(["doc_id", "text", "label"]).take(np.array(list(leaders), np.int64))
+        return kept.append_column("leaders", _id_lists(map(sorted, leaders.values())))
 
-class ProbeLeaders(Probe):
-    """Name a few promising partners for each text: the lowest labels of the lists it probes."""
+    @staticmethod
+    def _entries(block: pa.Table, segments: Segments):
+        labels = block["label"].to_numpy()[segments.text_of_segment]
+        return segments.subsets, {"whole": np.ones(len(labels), bool), "lowest": labels}
 
-    results = "doc_id bigint, text string, label bigint, leaders array<bigint>"
 
-    def use(self, block: pa.Table, look_up: LookUp) -> pa.Table:
-        index = _Lists(block, _segments(block, self.similarity), look_up)
-        labels, leaders = block["label"].to_numpy(), [set() for _ in range(len(block))]
-        for place, row in index.contested_places():
-            probed = np.concatenate(index.probed(place, index.segments.reach[place]))
-            lowest, votes = np.unique(index.totals["lowest"][probed], return_counts=True)
-            favourites = lowest[np.argsort(-votes, kind="stable")[:FAVOURITE_LEADERS]]
-            leaders[row] |= {label for label in (*lowest[:1], *favourites) if label < labels[row]}
-        named = pa.array(map(sorted, leaders), pa.list_(pa.int64()))
-        return block.select(["doc_id", "text", "label"]).append_column("leaders", named)
+@dataclass(frozen=True)
+class Probe:
+    """Name the lists that each text ``probes`` by cost, and those that it is ``listed`` in.
 
+    Only contested lists count. A partner with another label can share only the text's contested
+    shingles, which also bounds the size of the ``largest`` such partner.
+    """
 
-class ProbeAll(Probe):
-    """Name the contested lists that each text ``probes``, and those that it is ``listed`` in."""
+    similarity: Similarity
+    totals = {"whole": COUNT, "deleted": COUNT, "lowest": LOWEST, "highest": HIGHEST}
+    entries_per_byte = 0.6
+    results = """doc_id bigint, label bigint, size bigint, largest bigint,
+        probes array<bigint>, listed array<bigint>"""
 
-    results = "doc_id bigint, label bigint, size bigint, probes array<bigint>, listed array<bigint>"
+    def post(self, block: pa.Table):
+        return _list_entries(block, _segments(block, self.similarity))
 
     def use(self, block: pa.Table, look_up: LookUp) -> pa.Table:
         index = _Lists(block, segments := _segments(block, self.similarity), look_up)
-        rows, probes, listed = [], [], []
-        for place, row in index.contested_places():
-            rows.append(row)
-            probes.append(index.names(*index.probed(place, segments.reach_down[place])))
-            listed.append(index.names(*index.listed(place)) if segments.is_own_band[place] else [])
-        rows = np.array(rows, np.int64)
+        sizes, (least, whole) = segments.sizes[segments.text_of], self.similarity.ratio
+        largest = index.contested_shingles()[segments.text_of] * (whole + least) // least - sizes
+        places = np.flatnonzero(~index.is_free() & (largest * whole >= sizes * least))
+        # A pair is found by its larger text, so a text is listed only if that one can exist.
+        is_listed = segments.is_own_band & (largest >= sizes)
         return pa.table(
             {
-                "doc_id": block["doc_id"].take(rows),
-                "label": block["label"].take(rows),
-                "size": segments.sizes[rows],
-                "probes": pa.array(probes, pa.list_(pa.int64())),
-                "listed": pa.array(listed, pa.list_(pa.int64())),
+                "doc_id": block["doc_id"].take(segments.text_of[places]),
+                "label": block["label"].take(segments.text_of[places]),
+                "size": sizes[places],
+                "largest": largest[places],
+                "probes": _id_lists(map(index.probed, places)),
+                "listed": _id_lists(index.listed(at) if is_listed[at] else [] for at in places),
             }
         )
 
 
 class _Lists:
-    """The lengths of the index lists that a block's entries, subsets first, could probe.
+    """The index as a block sees it. Its entries are subsets, then deletions, then shingles.
 
-    Each key has two lists: the sets with it as a whole subset, and those with it as a deletion.
-    Lists are given as two arrays of entries, one for each of these kinds.
+    A key names the list of the sets that have it as a whole subset, and its complement names the
+    list of those that have it as a deletion.
     """
 
     def __init__(self, block: pa.Table, segments: Segments, look_up: LookUp):
-        self.segments, self._subsets = segments, len(segments.subsets)
+        self._segments, self._subsets = segments, len(segments.subsets)
         self._keys, values = _list_entries(block, segments)
-        self.totals = look_up(self._keys, values)
-        self._contested = self.totals["lowest"] != self.totals["highest"]
-        self._whole = (self.totals["whole"] - values["whole"]) * self._contested
-        self._deleted = (self.totals["deleted"] * self._contested)[: self._subsets]
-        one_less = np.bincount(segments.segment_of, self._whole[self._subsets :], self._subsets)
+        totals = look_up(self._keys, values)
+        self._contested = totals["lowest"] != totals["highest"]
+        self._whole = (totals["whole"] - values["whole"]) * self._contested
+        self._deleted = (totals["deleted"] * self._contested)[: self._subsets]
+        one_less = np.bincount(segments.segment_of, self._whole[values["deleted"]], self._subsets)
         self._costs = self._whole[: self._subsets], self._deleted + one_less
 
-    def contested_places(self) -> Iterator[tuple[int, int]]:
-        """The places, with their rows, that cannot spend all their points for free."""
+    def is_free(self) -> np.ndarray:
+        """Whether each place can spend all its points at no cost, and so has no partner."""
         first_free, second_free = (costs == 0 for costs in self._costs)
-        free = self.segments.per_place(first_free * (1 + second_free))
-        places = np.flatnonzero(free <= self.segments.reach)
-        return zip(places.tolist(), self.segments.text_of[places].tolist())
+        return self._segments.per_place(first_free * (1 + second_free)) > self._segments.reach
 
-    def probed(self, place: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        subsets, deletions = self._entries_of(place)
-        points = allocate(*(costs[subsets] for costs in self._costs), reach + 1)
-        shingle_points = points[self.segments.segment_of[deletions - self._subsets] - subsets[0]]
+    def contested_shingles(self) -> np.ndarray:
+        of_shingles = self._contested[self._subsets + len(self._segments.deletions) :]
+        return np.diff(bounds_of(of_shingles)[self._segments.bounds])
+
+    def probed(self, place: int) -> np.ndarray:
+        (subsets, deletions), segments = self._entries_of(place), self._segments
+        points = allocate(*(costs[subsets] for costs in self._costs), segments.reach_down[place] + 1)
+        shingle_points = points[segments.segment_of[deletions - self._subsets] - subsets[0]]
         whole = np.concatenate([subsets[points > 0], deletions[shingle_points > 1]])
         deleted = subsets[points > 1]
-        return whole[self._whole[whole] > 0], deleted[self._deleted[deleted] > 0]
+        return self._names(whole[self._whole[whole] > 0], deleted[self._deleted[deleted] > 0])
 
-    def listed(self, place: int) -> tuple[np.ndarray, np.ndarray]:
+    def listed(self, place: int) -> np.ndarray:
         subsets, deletions = self._entries_of(place)
-        return subsets[self._contested[subsets]], deletions[self._whole[deletions] > 0]
+        return self._names(subsets[self._contested[subsets]], deletions[self._whole[deletions] > 0])
 
-    def names(self, whole: np.ndarray, deleted: np.ndarray) -> np.ndarray:
+    def _names(self, whole: np.ndarray, deleted: np.ndarray) -> np.ndarray:
         return np.concatenate([self._keys[whole], ~self._keys[deleted]]).view(np.int64)
 
     def _entries_of(self, place: int) -> tuple[np.ndarray, np.ndarray]:
-        subsets = np.arange(*self.segments.first_segment[place : place + 2])
-        return subsets, self._subsets + np.arange(*self.segments.first_shingle[place : place + 2])
+        subsets = np.arange(*self._segments.first_segment[place : place + 2])
+        return subsets, self._subsets + np.arange(*self._segments.first_shingle[place : place + 2])
+
+
+def _id_lists(rows) -> pa.Array:
+    return pa.array(list(rows), pa.list_(pa.int64()))
 
 
 def _segments(block: pa.Table, similarity: Similarity) -> Segments:
@@ -164,8 +182,10 @@ def _segments(block: pa.Table, similarity: Similarity) -> Segments:
 
 
 def _list_entries(block: pa.Table, segments: Segments) -> tuple[np.ndarray, Columns]:
-    keys = np.concatenate([segments.subsets, segments.deletions])
-    is_whole = np.arange(len(keys)) < len(segments.subsets)
-    of_subsets = block["label"].to_numpy()[segments.text_of[owners_of(segments.first_segment)]]
-    labels = np.concatenate([of_subsets, of_subsets[segments.segment_of]])
-    return keys, {"whole": is_whole, "deleted": ~is_whole, "lowest": labels, "highest": labels}
+    keys, of_texts = [segments.subsets, segments.deletions, segments.hashes], block["label"].to_numpy()
+    kind, of_subsets = np.repeat([0, 1, 2], list(map(len, keys))), of_texts[segments.text_of_segment]
+    labels = np.concatenate(
+        [of_subsets, of_subsets[segments.segment_of], np.repeat(of_texts, segments.sizes)]
+    )
+    values = {"whole": kind == 0, "deleted": kind == 1, "lowest": labels, "highest": labels}
+    return np.concatenate(keys), values

@@ -117,6 +117,10 @@ class Segments:
         """For each shingle, the key that its segment's subset would have without it."""
         return mix(self._sums[self.segment_of] - self._shingles)
 
+    @cached_property
+    def text_of_segment(self) -> np.ndarray:
+        return np.repeat(self.text_of, np.diff(self.first_segment))
+
     def per_place(self, of_segments: np.ndarray) -> np.ndarray:
         return np.diff(bounds_of(of_segments)[self.first_segment])
 

@@ -8,6 +8,7 @@ Within a bucket keys are cut to 32 bits; the rare keys that then collide share t
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -50,15 +51,7 @@ class Tally:
             return self._parcels(senders[shared], key[0].as_py(), entries["key"][shared], answers)
 
         def receive(block, parcels):
-            def look_up(keys, values):
-                slots, totals, slot = self._combine(*self._slotted(keys, values))
-                buckets, answers = self._opened(parcels)
-                answered = np.searchsorted(slots, buckets << 32 | answers["key"])
-                for name, column in totals.items():
-                    column[answered] = answers[name]
-                return {name: column[slot] for name, column in totals.items()}
-
-            return use(block, look_up)
+            return use(block, partial(self.totals_of, answers=parcels))
 
         ship_code()
         sent = blocks.groupBy("block").applyInArrow(send, PARCELS)
@@ -66,6 +59,16 @@ class Tally:
         answers = by_bucket.applyInArrow(answer, PARCELS).groupBy("receiver")
         return blocks.groupBy("block").cogroup(answers).applyInArrow(receive, results)
 
+    def totals_of(self, keys: np.ndarray, values: Columns, answers: pa.Table | None = None) -> Columns:
+        """Each entry's totals: those of its own block, unless the buckets' ``answers`` know more."""
+        slots, totals, slot = self._combine(*self._slotted(keys, values))
+        if answers is not None:
+            buckets, entries = self._opened(answers)
+            answered = np.searchsorted(slots, buckets << 32 | entries["key"])
+            for name, column in totals.items():
+                column[answered] = entries[name]
+        return {name: column[slot] for name, column in totals.items()}
+
     @property
     def _entry(self) -> np.dtype:
         totals = [(name, kind) for name, (kind, _) in self.fields.items()]
