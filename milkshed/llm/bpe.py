@@ -27,6 +27,7 @@ LEAF_CHARS = 32_768
 FIRST_WINDOW_CHARS = 64
 # How many unchanged tokens a window must share with a half before the two count as agreeing.
 AGREED_TOKENS = 8
+ENCODED_BYTES = 4 << 20
 DECODED_ROWS = 256
 
 # What to make of a slice of token ids: the columns, and a function that computes them.
@@ -63,12 +64,12 @@ def encode(
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
     leaves = _leaves(texts.where(is_long), leaf_chars)
-    encoded = map_texts(leaves, encode_leaves, "part string, ids array<int>")
+    encoded = map_texts(leaves, encode_leaves, "part string, ids array<int>", ENCODED_BYTES)
     # A group is one document, which was one row to begin with.
     trees = encoded.groupBy("doc_id", "content", "copies").agg(
         F.sort_array(F.collect_list(F.struct("start", "part", "ids"))).alias("leaves")
     )
-    short = map_texts(texts.where(~is_long), encode_whole, columns)
+    short = map_texts(texts.where(~is_long), encode_whole, columns, ENCODED_BYTES)
     long = map_batches(trees.select("doc_id", "copies", "leaves"), join_leaves, short.schema)
     return short.unionByName(long)
 

@@ -26,14 +26,17 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[sli
 
 
 def map_texts(
-    frame: DataFrame, compute: Callable[[pa.Array], Sequence], results: str
+    frame: DataFrame,
+    compute: Callable[[pa.Array], Sequence],
+    results: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace the ``text`` column by the ``results`` columns that ``compute`` makes of it."""
     kept = frame.drop("text").schema.toNullable()
 
     def convert(batch, arrow_schema):
         others = batch.drop_columns("text")
-        for rows, texts in text_slices(batch["text"]):
+        for rows, texts in text_slices(batch["text"], slice_bytes):
             yield pa.record_batch([*others[rows].columns, *compute(texts)], schema=arrow_schema)
 
     return map_batches(frame, convert, StructType([*kept, *StructType.fromDDL(results)]))

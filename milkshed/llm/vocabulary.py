@@ -1,6 +1,7 @@
 """A published BPE vocabulary, applied to many texts at once inside a task."""
 
-from array import array
+from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +9,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from milkshed.llm.tasks import bounds_of, lists
-from milkshed.llm.words import python_strings, split_words, utf8_bytes
+from milkshed.llm.words import python_strings, split_words
 
-REMEMBERED_WORDS = 400_000
-REMEMBERED_WORD_LENGTH = 64
-WORDS_PER_CALL = 4096
+REMEMBERED_BYTES = 48 << 20
+# New words are encoded many at a time, with a rare word of one token between them.
+WORDS_PER_CALL = 256
+DIVIDER = "\x01"
 # Every kind of ASCII white space, beside letters, digits, punctuation and a combining accent.
 WHITE_SPACE_PROBE = " It's  a\ttest ,\n\n 'd 12 3\r\n!\x0b?\x0ce \u0301 end "
 
@@ -30,7 +32,7 @@ class Vocabulary:
         self._tokenizer.no_padding()
         apart = [token for word in WHITE_SPACE_PROBE.split() for token in self.encode_text(word)]
         self._drops_white_space = apart == self.encode_text(WHITE_SPACE_PROBE)
-        self._remembered: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), self._encode_each([])
         highest = max(self._tokenizer.get_vocab().values())
         self._spellings = pa.array(map(self._tokenizer.id_to_token, range(highest + 1)), pa.string())
 
@@ -39,9 +41,9 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._drops_white_space:
-            return _id_lists(self._packed_ids(python_strings(texts)))
+            return self._encode_each(python_strings(texts))
         words = split_words(texts)
-        by_word = _id_lists(self._recall(python_strings(words.vocabulary))).take(words.codes)
+        by_word = self._recall(words.vocabulary.cast(pa.string())).take(words.codes)
         return lists(by_word.values, by_word.offsets.to_numpy()[words.bounds])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -52,27 +54,26 @@ class Vocabulary:
         bounds = bounds_of(pc.list_value_length(ids).to_numpy())
         return pc.binary_join(lists(self._spellings.take(ids.flatten()), bounds), " ")
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self._remembered) > REMEMBERED_WORDS:
-            self._remembered.clear()
-        packed = list(map(self._remembered.get, words))
-        new = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(new, self._packed_ids([words[at] for at in new])):
-            packed[at] = ids
-            if len(words[at]) <= REMEMBERED_WORD_LENGTH:
-                self._remembered[words[at]] = ids
-        return packed
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. A full memory keeps its older half, the commoner words."""
+        if self._known_words.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
+            half = len(self._known_words) // 2
+            self._known_words, self._known_ids = self._known_words[:half], self._known_ids[:half]
+        asked, place = pc.index_in(self._known_words, words), np.full(len(words), -1)
+        place[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid().to_numpy(False))
+        new = words.filter(place < 0)
+        place[place < 0] = len(self._known_words) + np.arange(len(new))
+        learned = map(self._encode_words, batched(python_strings(new), WORDS_PER_CALL))
+        self._known_ids = pa.concat_arrays([self._known_ids, *learned])
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        return self._known_ids.take(place)
 
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("i", encoding.ids).tobytes()
-            for at in range(0, len(texts), WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[at : at + WORDS_PER_CALL], add_special_tokens=False
-            )
-        ]
+    def _encode_words(self, words: Sequence[str]) -> pa.ListArray:
+        ids = np.array(self.encode_text(f" {DIVIDER} ".join(["", *words, ""])), np.int32)
+        is_divider = ids == ids[:1]
+        if is_divider.sum() != len(words) + 1 or not is_divider[-1]:
+            return self._encode_each(words)
+        return lists(ids[~is_divider], np.flatnonzero(is_divider) - np.arange(len(words) + 1))
 
-
-def _id_lists(packed: list[bytes]) -> pa.ListArray:
-    data, bounds = utf8_bytes(pa.array(packed, pa.binary()))
-    return lists(data.view(np.int32), bounds // 4)
+    def _encode_each(self, texts: Sequence[str]) -> pa.ListArray:
+        return pa.array([self.encode_text(text) for text in texts], pa.list_(pa.int32()))

@@ -17,7 +17,7 @@ FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = [
     *("a", "the", "Ing", " ", "  ", "\n", "\t", "'s", "'", "ll", "!", "?!", "7", "20", "\x00"),
     *("<|endoftext|>", "<|", "é", "̖", "ᄀ", "ᅡ", "ᆨ", "Σ", "İ"),
-    *(" ", " ", "中", "\U0001f600", "\x1c", "\x85"),
+    *(" ", " ", "中", "\U0001f600", "\x01", "\x1c", "\x85"),
 ]
 RUNS = st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 40, 301])))
 library = cache(lambda path: Tokenizer.from_file(str(path)))
