@@ -15,6 +15,7 @@ from milkshed.operators.editions import FACT_KEY, with_merge_action
 from milkshed.operators.sheets import SHEET_NAMES
 from milkshed.queries.catalog import all_queries
 from milkshed.queries.defaults import SNAPSHOT_DATE
+from milkshed.sources import scratch
 from milkshed.sources.stored_table import StoredTable
 from tests.builders import fact_rows, frame, write_tables
 from tests.comparison import assert_same_rows, tuples
@@ -188,8 +189,11 @@ def test_relational_queries_stay_in_the_jvm_and_shuffle_little(spark, data_dir,
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_dates_and_columns_are_pushed_to_the_scan(spark, data_dir, capsys):
-    plan = plan_of(QUERIES["auto_arima_search"](spark, data_dir), capsys)
+def test_dates_and_columns_are_pushed_to_the_scan(spark, data_dir, capsys, monkeypatch):
+    steps, materialize = [], scratch.materialize
+    monkeypatch.setattr(scratch, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    QUERIES["auto_arima_search"](spark, data_dir)
+    plan = plan_of(steps[0], capsys)
     assert "LessThanOrEqual(period,2021-12-31)" in plan
     assert "ReadSchema: struct<market_id:bigint,period:date,volume:double>" in plan
 
