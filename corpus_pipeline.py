@@ -5,11 +5,14 @@ the benchmark. All but the last return the columns that they were given, extra o
 Every stage accepts an empty table, nulls in any column, repeated rows and texts of any length.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milkshed.llm import boilerplate, bpe, corpus, decontamination, jaccard, quality
-from milkshed.sources.scratch import materialize_steps
+from milkshed.session import get_session
+from milkshed.sources.scratch import materialize_steps, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize_steps(spark, lambda: stage(spark, through(earlier), sf_dir))
 
     return through(STAGES)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the tokens")
+    given = parser.parse_args()
+    with scratch_scope():
+        run(get_session("corpus pipeline"), given.data_dir).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -78,7 +78,7 @@ def merge_sketches(*crawls: DataFrame) -> DataFrame:
 def widespread_lines(
     lines: DataFrame, sketches: DataFrame, min_sites: int, bits: int = SKETCH_BITS
 ) -> DataFrame:
-    """The ``line_hash`` and ``sites`` of lines on ``min_sites`` or more, and if that ``is_exact``."""
+    """Each ``line_hash`` on ``min_sites`` or more, its ``sites``, and whether that ``is_exact``."""
     margin = 1 + min_sites * TRUSTED_ERRORS * 1.04 / math.sqrt(2**bits)
     estimates = sketches.select("line_hash", F.hll_sketch_estimate("sketch").alias("sites"))
     likely = materialize(estimates.where(F.col("sites") >= min_sites - margin))

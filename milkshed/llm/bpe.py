@@ -152,7 +152,7 @@ def _common_start(one: list[int], other: list[int]) -> int:
 
 
 def _leaves(texts: DataFrame, leaf_chars: int) -> DataFrame:
-    """One row per leaf, spread over tasks. Repeated rows share their leaves and count ``copies``."""
+    """One row per leaf, spread over tasks. Repeated rows share theirs and count ``copies``."""
     keyed = texts.select("doc_id", F.sha2("text", 256).alias("content"), "text")
 
     def cut(batch, arrow_schema):

@@ -27,7 +27,8 @@ class Walks:
         moves[:, :, 0] = 0
         self._moves = moves.reshape(steps, -1)
         # One position from each stretch of the output, since neighbouring ones say much the same.
-        draws = np.stack([source.random((TABLES_PER_WALK, SAMPLED_POSITIONS)) for source in sources])
+        shape = TABLES_PER_WALK, SAMPLED_POSITIONS
+        draws = np.stack([source.random(shape) for source in sources])
         stretches = (np.arange(SAMPLED_POSITIONS) + draws) * steps / SAMPLED_POSITIONS
         self._positions = stretches.astype(np.int64)
         self._tables = np.arange(
@@ -57,7 +58,7 @@ class Walks:
 
 
 def closest_passage(pattern: str, text: str) -> tuple[int, int, int]:
-    """The fewest edits that turn a passage of ``text`` into ``pattern``, and that passage's span."""
+    """The fewest edits that turn a passage of ``text`` into ``pattern``, and its span."""
     if (start := text.find(pattern)) >= 0:
         return 0, start, start + len(pattern)
     edits, end = _best_end(pattern, text)

@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -149,7 +150,8 @@ class _Stream:
         return int(self.bounds.searchsorted(position, "right")) - 1
 
     def original(self, row: int, position: int) -> int:
-        return int(position + self._gaps.searchsorted(position, "right") - self._original_bounds[row])
+        dropped_before = self._gaps.searchsorted(position, "right")
+        return int(position + dropped_before - self._original_bounds[row])
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -159,7 +161,7 @@ def _code_points(text: str) -> np.ndarray:
 def _passages(items: Sequence[tuple[int, str]], rule: LeakRule) -> Iterator[Passage]:
     for item_id, text in items:
         stream = _Stream(pa.array([text, *text.split("\n")]))
-        whole, *lines = (stream.text(*span).strip() for span in zip(stream.bounds, stream.bounds[1:]))
+        whole, *lines = (stream.text(*span).strip() for span in pairwise(stream.bounds))
         if len(whole) >= SHORTEST_PASSAGE:
             yield Passage(item_id, None, whole)
         for line_no, line in enumerate(lines, 1):

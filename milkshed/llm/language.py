@@ -107,7 +107,8 @@ def train(
         name: _fit_family(described[family == number], languages[family == number])
         for number, name in enumerate(names.tolist())
     }
-    return LanguageModel(members, fit_softmax(described, np.eye(len(names))[family], FAMILY_PENALTY))
+    family_weights = fit_softmax(described, np.eye(len(names))[family], FAMILY_PENALTY)
+    return LanguageModel(members, family_weights)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -119,7 +120,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = share(docs.sparkSession, model)
     results = "family string, language string, confidence double"
-    return map_texts(docs.select("doc_id", "text"), lambda part: shared.value.predict(part), results)
+    texts = docs.select("doc_id", "text")
+    return map_texts(texts, lambda part: shared.value.predict(part), results)
 
 
 def features(texts: pa.Array) -> np.ndarray:

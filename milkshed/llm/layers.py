@@ -124,7 +124,7 @@ def _compression_of(data: bytes) -> tuple | None:
 
 
 def _inflated(layer: Layer, limit: int) -> Iterator[Layer]:
-    """A cut-off stream gives what it holds, a corrupt one nothing; streams may follow each other."""
+    """Streams may follow each other. A cut-off one gives what it holds, a corrupt one nothing."""
     data = layer.text.encode(errors="surrogateescape")
     while limit >= 0 and (compression := _compression_of(data)):
         name, _, open_stream = compression

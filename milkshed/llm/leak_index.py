@@ -60,7 +60,7 @@ class LeakIndex:
             self._groups.append((members, tables, needed, np.max((lengths + edits)[members])))
 
     def candidates(self, symbols: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """For each collision: the passage, where its copy would start, and where the window does."""
+        """For each collision: the passage, and where its copy and the window would start."""
         marks = self._groups_of_gram.take(self._gram_slots(symbols))
         marked = np.flatnonzero(marks)
         marks = marks[marked]
@@ -99,7 +99,7 @@ class _Tables:
         shifted = ranges(bounds[:-1], np.full(len(pieces), STRIDE))
         self._walks = Walks(width, range(_walks_needed(width, pieces, edits, recall)))
         self._low_bits = np.uint64((1 << len(shifted).bit_length()) - 1)
-        keys = np.concatenate([self._walks.keys(symbols, at) for at in self._walks.batches(shifted)])
+        keys = np.vstack([self._walks.keys(symbols, at) for at in self._walks.batches(shifted)])
         entries = keys & ~self._low_bits | np.arange(len(shifted), dtype=np.uint64)[:, None]
         self._entries = np.sort(entries, axis=None)
 

@@ -101,7 +101,8 @@ def search(
     visitors = _blocked(visitors, query_block=query_blocks, row_block=row_blocks)
     residents = _blocked(index.vectors, row_block=row_blocks, query_block=query_blocks)
     visitors, residents = (side.repartition(tasks, *cell) for side in (visitors, residents))
-    matches = visitors.groupBy(*cell).cogroup(residents.groupBy(*cell)).applyInArrow(rerank, MATCHES)
+    cells = visitors.groupBy(*cell).cogroup(residents.groupBy(*cell))
+    matches = cells.applyInArrow(rerank, MATCHES)
     return _nearest(matches, k).select("query_id", "rank", "vec_id", "score")
 
 

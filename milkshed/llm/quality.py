@@ -50,7 +50,7 @@ class Ranker:
 
 @dataclass(frozen=True)
 class Grading:
-    """A ``ranker``, every document's ``doc_id`` and ``merit``, and the merit that is good enough."""
+    """A ``ranker``, each document's ``doc_id`` and ``merit``, and the merit that is good enough."""
 
     ranker: Ranker
     merits: DataFrame
@@ -126,7 +126,7 @@ def features(texts: pa.Array) -> np.ndarray:
     """Shares of characters, word lengths, words and repeats, and the length; all from 0 to 1."""
     data, byte_bounds = utf8_bytes(texts)
     of_bytes = _shares(owners_of(byte_bounds), data, len(texts), 256)
-    characters = np.column_stack([of_bytes[:, list(kind)].sum(axis=1) for kind in CHARACTER_CLASSES])
+    characters = [of_bytes[:, list(kind)].sum(axis=1) for kind in CHARACTER_CLASSES]
 
     words = split_words(texts)
     owners, counts = owners_of(words.bounds), np.diff(words.bounds)
@@ -136,10 +136,10 @@ def features(texts: pa.Array) -> np.ndarray:
     repeats = [stutters, *(_repeated_runs(hashes, owners, size) for size in REPEATED_RUNS)]
     shares = np.column_stack(
         [
-            characters,
+            *characters,
             _shares(owners, lengths - 1, len(texts), LONGEST_WORD),
             _shares(owners, (hashes % WORD_BUCKETS).view(np.int64), len(texts), WORD_BUCKETS) / 4,
-            *(np.bincount(found, minlength=len(texts)) / np.maximum(counts, 1) for found in repeats),
+            *(np.bincount(own, minlength=len(texts)) / np.maximum(counts, 1) for own in repeats),
         ]
     )
     beyond_knots = np.log(np.maximum(counts, 1))[:, None] - WORD_COUNT_KNOTS[:-1]

@@ -59,7 +59,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "document.doc_id",
         "size(leaks) > 0 AS contaminated",
         "size(leaks) AS n_leaks",
-        "array_join(transform(leaks, x -> concat_ws(':', x.item_id, x.start, x.end)), ',') AS spans",
+        f"{_listed('leaks', 'item_id', 'start', 'end')} AS spans",
     )
 
 
@@ -87,15 +87,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a digest of each document's plain secrets, and the spans of all its secrets."""
     found = secret_scan.find_secrets(read(spark, data_dir, "documents"))
     found = found.selectExpr("*", "filter(secrets, s -> size(s.encodings) = 0) AS plain")
-    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     return found.selectExpr(
         "doc_id",
         *(
             f"bigint(size(filter(plain, s -> s.kind = '{rule.kind}'))) AS n_{rule.kind}"
             for rule in secret_scan.RULES
         ),
-        f"sha2({listed.format('plain')}, 256) AS base_sha256",
-        f"{listed.format('secrets')} AS spans",
+        f"sha2({_listed('plain', 'kind', 'start', 'end')}, 256) AS base_sha256",
+        f"{_listed('secrets', 'kind', 'start', 'end')} AS spans",
         "is_complete",
     )
 
@@ -127,10 +126,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read(spark, data_dir, "documents")
     labels = training_labels(read(spark, data_dir, "labels"), "toxic", LABEL_FOLD)
     judged = toxicity.judge(documents, toxicity.train(documents, labels))
-    spans = "array_join(transform(sentences, s -> concat_ws(':', s.start, s.end)), ',')"
+    spans = _listed("sentences", "start", "end")
     return _predictions(judged.withColumn("offending", F.expr(spans)), 0.7, "offending")
 
 
+def _listed(structs: str, *fields: str) -> str:
+    """SQL for an array of structs as text, with colons between fields and commas between them."""
+    values = ", ".join(f"entry.{field}" for field in fields)
+    return f"array_join(transform({structs}, entry -> concat_ws(':', {values})), ',')"
+
+
 def _predictions(scores: DataFrame, threshold: float, detail: str) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     held_out = is_held_out(LABEL_FOLD).alias("held_out")

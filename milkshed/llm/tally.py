@@ -1,6 +1,6 @@
 """Corpus-wide totals of very many hashed keys, handed back to the documents that hold them.
 
-Documents are dealt into blocks of bounded size. A block adds up its own keys and sends them, packed,
+Documents are dealt into blocks of bounded size. A block adds up its keys and sends them, packed,
 to their hash buckets. A bucket adds up the blocks and answers only for keys that several blocks
 hold. So a key costs a few bytes of shuffle, and at most one entry per block however hot it is.
 Within a bucket keys are cut to 32 bits; the rare keys that then collide share their totals.
@@ -59,8 +59,10 @@ class Tally:
         answers = by_bucket.applyInArrow(answer, PARCELS).groupBy("receiver")
         return blocks.groupBy("block").cogroup(answers).applyInArrow(receive, results)
 
-    def totals_of(self, keys: np.ndarray, values: Columns, answers: pa.Table | None = None) -> Columns:
-        """Each entry's totals: those of its own block, unless the buckets' ``answers`` know more."""
+    def totals_of(
+        self, keys: np.ndarray, values: Columns, answers: pa.Table | None = None
+    ) -> Columns:
+        """Each entry's totals: those of its block, unless the buckets' ``answers`` know more."""
         slots, totals, slot = self._combine(*self._slotted(keys, values))
         if answers is not None:
             buckets, entries = self._opened(answers)

@@ -136,7 +136,8 @@ class Sentences:
 
     def spans(self, sentences: np.ndarray) -> list[np.ndarray]:
         """Starts and ends in code points, from the first word to the last."""
-        edges = self._starts[self._first_word[sentences]], self._ends[self._first_word[sentences + 1] - 1]
+        first, last = self._first_word[sentences], self._first_word[sentences + 1] - 1
+        edges = self._starts[first], self._ends[last]
         continuations = np.flatnonzero(self._data >> 6 == 2)
         origins = self._bounds[self.text_of[sentences]]
         origins = origins - np.searchsorted(continuations, origins)
@@ -204,7 +205,8 @@ def _fit(text_of, holders, held, is_toxic, evidence) -> tuple[np.ndarray, float]
         chances = -np.expm1(-hazards)
         slopes = np.where(is_toxic, 1 - 1 / chances, 1)[text_of] * sigmoid(logits)
         of_roots = 2 * roots * np.bincount(held, slopes[holders], len(roots))
-        return np.where(is_toxic, -np.log(chances), hazards).sum(), np.append(of_roots, slopes.sum())
+        loss = np.where(is_toxic, -np.log(chances), hazards).sum()
+        return loss, np.append(of_roots, slopes.sum())
 
     start = np.sqrt(-START_BIAS * evidence / evidence.max(initial=1))
     found = minimise(negative_log_likelihood, np.append(start, 0), SPARSITY, steps=200)

@@ -34,7 +34,7 @@ class Vocabulary:
         self._drops_white_space = apart == self.encode_text(WHITE_SPACE_PROBE)
         self._known_words, self._known_ids = pa.array([], pa.string()), self._encode_each([])
         highest = max(self._tokenizer.get_vocab().values())
-        self._spellings = pa.array(map(self._tokenizer.id_to_token, range(highest + 1)), pa.string())
+        self._spellings = pa.array(list(map(self._tokenizer.id_to_token, range(highest + 1))))
 
     def encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids

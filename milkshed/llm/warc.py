@@ -45,7 +45,7 @@ RECORDS = """page_id bigint, url string, record_type string, payload_digest stri
 def write_archives(
     pages: DataFrame, path: str, captured_at: datetime, min_revisit_bytes: int = MIN_REVISIT_BYTES
 ) -> DataFrame:
-    """Write a record per row of ``page_id``, ``url`` and ``html`` to a new folder; return its index.
+    """Archive each row of ``page_id``, ``url`` and ``html`` in a new folder; return its index.
 
     Of equal payloads with at least ``min_revisit_bytes``, the one with the largest id is stored as
     a response and the others revisit it. A null ``html`` is an empty payload, and a page without a
@@ -105,7 +105,8 @@ def coalesce_ranges(
     """Group sorted ``(offset, length)`` spans into those that are fetched with one read."""
     group: list[tuple[int, int]] = []
     for offset, length in spans:
-        if group and (offset - sum(group[-1]) > max_gap or offset + length - group[0][0] > max_read):
+        is_near = group and offset - sum(group[-1]) <= max_gap
+        if group and not (is_near and offset + length - group[0][0] <= max_read):
             yield group
             group = []
         group.append((offset, length))

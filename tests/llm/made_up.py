@@ -19,7 +19,7 @@ def prose(seed: int, words: int, syllables=SYLLABLES) -> str:
 
 def documents(spark, rows):
     """Rows of ``(doc_id, text)`` or ``(doc_id, text, source)``, with clashing extra columns."""
-    full = [(key, text, None, *(source or [None]), text and len(text) or 0) for key, text, *source in rows]
+    full = [(key, text, None, *(site or [None]), len(text or "")) for key, text, *site in rows]
     return with_clashes(spark.createDataFrame(full, DOCUMENTS).coalesce(2))
 
 

@@ -29,7 +29,8 @@ def held_out_accuracy(rows, truth, column, divisor, remainder):
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % divisor == remainder)
         assert 0 <= row.score <= 1
-    return mean(row[column] == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth)
+    tested = [row for row in rows if row.held_out and row.doc_id in truth]
+    return mean(row[column] == truth[row.doc_id] for row in tested)
 
 
 def test_the_minimiser_finds_a_ridge_solution():

@@ -50,7 +50,8 @@ def test_copies_with_the_most_edits_allowed_reach_the_target_recall():
             for at, (_, item) in enumerate(planted)
         ]
         found = matcher.leaks(pa.array(texts)).to_pylist()
-        return sum(key in [x["item_id"] for x in own] for (key, _), own in zip(planted, found)) / 400
+        item_ids = [{leak["item_id"] for leak in leaks} for leaks in found]
+        return sum(key in own for (key, _), own in zip(planted, item_ids)) / 400
 
     assert share_found(0) == 1
     assert share_found(0.05) >= 0.9

@@ -13,13 +13,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from milkshed.llm import queries, secret_scan
+from milkshed.llm.__main__ import main
 from milkshed.llm.layers import Layer
 from milkshed.llm.secret_scan import scan
 from tests.llm.made_up import documents, in_order, prose
 
 KEY = "AKIA" + "MADEUP" * 3
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    ("assign", ASSIGNMENT, 2, 8),
     ("access", "AKIA[A-Z0-9]+", 0, 16),
     ("hex", "[0-9a-f]+", 0, 32),
 ]
@@ -122,3 +124,8 @@ def test_the_shared_documents(spark, data_dir, table):
         assert row.base_sha256 == hashlib.sha256(",".join(plain).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(plain)
         assert set(plain) <= set(row.spans.split(","))
+
+
+def test_the_command_line_writes_the_result(spark, data_dir, table, tmp_path):
+    main(["secret_spans", data_dir, str(tmp_path / "found")])
+    assert spark.read.parquet(str(tmp_path / "found")).count() == len(table("documents"))
