@@ -113,7 +113,8 @@ def _search(y, observed, starts, phi_range, trend, seasonal):
     trials = np.concatenate(starts, axis=1)
     lower, upper = np.full_like(trials[0], -np.inf), np.full_like(trials[0], np.inf)
     lower[:, :4], upper[:, :4] = (0, 0, 0, phi_range[0]), (1, 1, 1, phi_range[1])
-    x, errors, converged = minimise(residuals, jacobian, np.clip(trials, lower, upper), lower, upper)
+    trials = np.clip(trials, lower, upper)
+    x, errors, converged = minimise(residuals, jacobian, trials, lower, upper)
     best = squared(errors).reshape(len(starts), -1).argmin(axis=0) * len(y) + np.arange(len(y))
     variance, is_free = squared(errors[best]) / observed.sum(axis=1), (x > lower) & (x < upper)
     spread = standard_errors(jacobian(x[best], best, errors[best]), is_free[best], variance)

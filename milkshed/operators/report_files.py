@@ -123,7 +123,7 @@ def rejected(statuses: DataFrame) -> DataFrame:
 def skipped_editions(statuses: DataFrame) -> DataFrame:
     """The editions that lack a readable report, with a reason such as ``price: not_landed``."""
     problems = (
-        f"'{kind}: ' || nullif(coalesce(max(IF(kind = '{kind}', status, NULL)), 'not_landed'), 'ok')"
+        f"'{kind}: ' || nullif(nvl(max(IF(kind = '{kind}', status, NULL)), 'not_landed'), 'ok')"
         for kind in FILE_PREFIXES
     )
     reason = named(reason=f"concat_ws(', ', {', '.join(problems)})")

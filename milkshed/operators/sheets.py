@@ -95,7 +95,8 @@ def stray_cells(lines: DataFrame) -> DataFrame:
 def matched_volumes(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Volume cells with their standard areas. A blank gives a null volume; text gives no row."""
     cells = _matched_cells(lines, lookup, "volume")
-    return cells.where("value IS NOT NULL OR cell_text IS NULL").withColumnRenamed("value", "volume")
+    figures = cells.where("value IS NOT NULL OR cell_text IS NULL")
+    return figures.withColumnRenamed("value", "volume")
 
 
 def volume_rows(lines: DataFrame, lookup: DataFrame) -> DataFrame:

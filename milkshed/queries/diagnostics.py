@@ -48,7 +48,8 @@ def stationarity_report(spark: SparkSession, data_dir: str, last: date = TEST_EN
 
 def autocorrelation(spark: SparkSession, data_dir: str, last: date = TRAIN_END) -> DataFrame:
     """36 autocorrelations with significance bands, for levels and monthly changes."""
-    return correlograms.autocorrelations(study_series(read_fact(spark, data_dir, last), last), MARKET)
+    series = study_series(read_fact(spark, data_dir, last), last)
+    return correlograms.autocorrelations(series, MARKET)
 
 
 def partial_autocorrelation(

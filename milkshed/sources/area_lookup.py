@@ -43,7 +43,7 @@ def read_lookup_workbooks(spark: SparkSession, workbooks: str) -> DataFrame:
     files = files.selectExpr("path", f"string({OFFICE_OF_PATH}) AS office_id", "content")
     as_text = StructType([StructField(name, StringType()) for name in columns_of("area_lookup")])
     rows = map_batches(spread(files, ["path"]), _lookup_rows, as_text)
-    # A spreadsheet may store 17 as 17.0, and a decimal takes that without losing a long id's digits.
+    # A spreadsheet may store 17 as 17.0. A decimal takes that, and keeps all digits of a long id.
     typed = {name: rows[name].cast("decimal(38, 0)").cast("bigint") for name in IDS}
     return rows.withColumns(typed)
 

@@ -68,7 +68,8 @@ def read_loose_files(spark: SparkSession, landing: str) -> DataFrame:
     empty = [Folder.at_uri(spark, row.uri) for row in unread.collect()]
     if not empty:
         return files
-    found = spark.createDataFrame([(file.path, file.modified_ms()) for file in empty], ["path", "ms"])
+    stamps = [(file.path, file.modified_ms()) for file in empty]
+    found = spark.createDataFrame(stamps, "path string, ms bigint")
     return files.union(found.selectExpr("path", "timestamp_millis(ms)", "0", "binary('')"))
 
 

@@ -209,7 +209,8 @@ class StoredTable:
         """Write typed rows where no reader looks yet, in few files for each partition."""
         name = f"data/change={uuid.uuid4().hex}"
         placed = rows.selectExpr(*self._typed()).selectExpr("*", f"{self.layout.partition} AS part")
-        placed.hint("rebalance", "part").write.parquet((self.folder / name).path, partitionBy="part")
+        clustered = placed.hint("rebalance", "part")
+        clustered.write.partitionBy("part").parquet((self.folder / name).path)
         return [f"{name}/{part}" for part in (self.folder / name).names()]
 
     def _write_without(

@@ -46,11 +46,12 @@ def _sheet_rows(content, sheet_name, with_texts):
         workbook = _links(archive, "")["officeDocument"]
         links = _links(archive, workbook)
         sheets = ElementTree.fromstring(archive.read(workbook)).iterfind("{*}sheets/{*}sheet")
-        wanted = [sheet for sheet in sheets if sheet_name in (None, _unescape(sheet.get("name", "")))]
+        wanted = [tab for tab in sheets if sheet_name in (None, _unescape(tab.get("name", "")))]
         if not wanted:
             raise MissingSheet(sheet_name)
         link = [value for key, value in wanted[0].items() if key.endswith("}id")][0]
-        texts = _shared_texts(archive.open(links["sharedStrings"])) if "sharedStrings" in links else ()
+        texts_part = links.get("sharedStrings")
+        texts = _shared_texts(archive.open(texts_part)) if texts_part else ()
         # To check a sheet, it is enough to know which numbers refer to a shared text.
         shared = list(texts) if with_texts else range(sum(1 for _ in texts))
         yield from _rows(archive.open(links[link]), shared)

@@ -40,7 +40,8 @@ def test_a_cycle_restores_its_deleted_months_and_vintage(spark, stocked):
     unused = [Path(path).parents[2].name for path in maintenance.unused_folders(stocked)]
     assert unused == ["monthly_intake", "monthly_intake", "stored_forecasts"]
 
-    assert_same_rows(cycle.run_monthly_cycle(stocked, *inputs, SNAPSHOT_DATE, CYCLE_CUTOFF), summary)
+    again = cycle.run_monthly_cycle(stocked, *inputs, SNAPSHOT_DATE, CYCLE_CUTOFF)
+    assert_same_rows(again, summary)
     assert_same_rows(stored(stocked), after_cycle)
 
 

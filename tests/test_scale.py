@@ -109,14 +109,15 @@ def largest_task(rows) -> int:
 def test_a_hot_key_in_a_tiny_file_is_split_at_the_default_limit(spark, as_if_large, tmp_path):
     spark.conf.unset(skew.HOT_KEY_ROWS[0])
     spark.range(1_000_000, numPartitions=1).selectExpr("0L AS key").write.parquet(f"{tmp_path}/hot")
-    joined = skew.lookup_join(spark.read.parquet(f"{tmp_path}/hot"), spark.range(9).toDF("key"), ["key"])
+    copies = spark.read.parquet(f"{tmp_path}/hot")
+    joined = skew.lookup_join(copies, spark.range(9).toDF("key"), ["key"])
     assert largest_task(joined) < 400_000
 
 
 @pytest.mark.parametrize(
     "helper",
     [
-        lambda rows: skew.lookup_join(rows, rows.sparkSession.range(9).toDF("key"), ["key"], "left"),
+        lambda rows: skew.lookup_join(rows, rows.sparkSession.range(9), ["id"], "left"),
         lambda rows: skew.with_group_totals(rows, ["key"], total="sum(value)"),
         lambda rows: skew.number_within(rows, ["key"], ["id"], "place"),
     ],
@@ -137,7 +138,7 @@ def test_an_upsert_spreads_a_hot_key_over_tasks(spark, warehouse, as_if_large, m
     kept, revised = (frame(spark, "monthly_intake", fact_rows(key, [5]) * 4000) for key in (1, 2))
     before = warehouse.fact.append(kept.union(revised.limit(1)))
     written, write = [], StoredTable._write
-    monkeypatch.setattr(StoredTable, "_write", lambda *call: written.append(call[1]) or write(*call))
+    monkeypatch.setattr(StoredTable, "_write", lambda *a: written.append(a[1]) or write(*a))
     incoming, survivors = warehouse.fact.read_apart(warehouse.fact.upsert(revised, FACT_KEY))
     assert survivors.count() == written[-1].count() == 4000 and largest_task(written[-1]) < 1000
 
@@ -191,7 +192,7 @@ def test_relational_queries_stay_in_the_jvm_and_shuffle_little(spark, data_dir,
 
 def test_dates_and_columns_are_pushed_to_the_scan(spark, data_dir, capsys, monkeypatch):
     steps, materialize = [], scratch.materialize
-    monkeypatch.setattr(scratch, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    monkeypatch.setattr(scratch, "materialize", lambda x: steps.append(x) or materialize(x))
     QUERIES["auto_arima_search"](spark, data_dir)
     plan = plan_of(steps[0], capsys)
     assert "LessThanOrEqual(period,2021-12-31)" in plan

@@ -69,7 +69,8 @@ def test_a_dated_read_takes_only_its_months(spark, fact, warehouse, capsys):
 
 def test_many_tasks_write_one_file_per_small_partition(spark, warehouse):
     rows = [row for market_id in range(20) for row in fact_rows(market_id, range(4))]
-    stored = warehouse.fact.append(frame(spark, "monthly_intake", rows).repartition(20, "market_id"))
+    scattered = frame(spark, "monthly_intake", rows).repartition(20, "market_id")
+    stored = warehouse.fact.append(scattered)
     assert len(stored.inputFiles()) == 4
 
 

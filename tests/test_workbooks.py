@@ -123,7 +123,8 @@ def test_empty_unpaired_and_corrupt_loose_files_are_all_named(spark, warehouse,
     skipped = [(2, "volume: empty, price: web_page"), (3, "price: not_landed")]
     skipped += [(4, "volume: not_landed, price: not_workbook")]
     for snapshot_date in (SNAPSHOT_DATE, None):
-        ingest.ingest_reports(warehouse, files, frame(spark, "area_lookup", ONE_AREA), snapshot_date)
+        lookup = frame(spark, "area_lookup", ONE_AREA)
+        ingest.ingest_reports(warehouse, files, lookup, snapshot_date)
         assert_same_rows(outputs.read("rejected_files").drop("file_id"), rejected)
         assert_same_rows(outputs.read("skipped_offices").drop("snapshot_date"), skipped)
     assert warehouse.fact.read().count() == 1
