@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from milkshed.llm.words import mix
-from milkshed.skew import task_count
 from milkshed.sources.scratch import materialize, rereadable
 from milkshed.workers import map_batches
 
@@ -30,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = rereadable(links.toDF("node", "parent").where("node != parent"))
     if not (count := links.count()):
         return links.toDF("node", "component")
-    parts = task_count(links, count, LINKS_PER_PART)
+    parts = max(links.sparkSession.sparkContext.defaultParallelism, count // LINKS_PER_PART)
 
     def rewire_batch(batch, _):
         yield from _rewire(batch, parts, home=-1).to_batches()
@@ -38,8 +37,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     def rewire_part(key, table):
         return _rewire(table, parts, home=key[0].as_py())
 
-    # Rewiring ahead of the first shuffle already takes the load off a node with very many links.
+    # Two steps that send no link to its parent's part take the load off a node with very many.
     stars = map_batches(links, rewire_batch, StructType.fromDDL(STARS))
+    stars = stars.groupBy("node_part").applyInArrow(rewire_part, STARS)
     both_ends = "explode(array_distinct(array(node_part, parent_part))) AS part"
     while True:
         by_part = stars.selectExpr(both_ends, "node", "parent").groupBy("part")

@@ -8,7 +8,8 @@ Candidates come from the pigeonhole index of ``segments``, which is consulted th
    of near copies with a few tests per member.
 3. They probe subsets and one-deletion neighbours by cost, where a list that holds only their own
    component is free. Every pair from two components that meets in a list, and whose sizes allow a
-   link, is compared. So no link is missed.
+   link, is compared. A text that cannot avoid crowded lists probes by its rarest shingles, which
+   is as complete. So no link is missed.
 
 Every link is verified on the words themselves.
 """
@@ -47,7 +48,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
         in_components = _with_component(open_texts.drop("leaders"), joined, "doc_id", "label")
         remaining = _pairs_across(_consult(materialize(in_components), Probe(similarity)))
         merged = connected_components(_verified(remaining, open_texts, similarity))
-        labelled = _with_component(screened.select("doc_id", "n_shingles"), joined, "doc_id", "label")
+        sizes = screened.select("doc_id", "n_shingles")
+        labelled = _with_component(sizes, joined, "doc_id", "label")
         return _with_component(labelled, merged, "label", "component_id").drop("label")
 
     return materialize_steps(docs.sparkSession, build)
@@ -105,20 +107,21 @@ def _leader_pairs(probed: DataFrame) -> DataFrame:
 def _pairs_across(probed: DataFrame) -> DataFrame:
     """Every text with the no larger texts of other components in the lists that it probes."""
     probes, listed = (
-        probed.selectExpr(
-            f"explode({lists}) AS list",
+        probed.where(role).selectExpr(
+            "list",
             f"doc_id AS {side}",
             *(f"{name} AS {side}_{name}" for name in ("label", "size", "largest")),
         )
-        for side, lists in (("one", "probes"), ("other", "listed"))
+        for side, role in (("one", "probes"), ("other", "NOT probes"))
     )
     # Probes meet a list's components before its members, so their own component is never paired.
     present = listed.groupBy("list", "other_label").agg(
         F.min("other_size").alias("other_size"), F.max("other_largest").alias("other_largest")
     )
     sizes_fit = "other_size <= least(one_size, one_largest) AND one_size <= other_largest"
-    wanted = lookup_join(probes, present, ["list"]).where(f"one_label != other_label AND {sizes_fit}")
-    members = lookup_join(listed, wanted.select(*probes.columns, "other_label"), present.columns[:2])
+    met = lookup_join(probes, present, ["list"]).where(f"one_label != other_label AND {sizes_fit}")
+    wanted = met.select(*probes.columns, "other_label")
+    members = lookup_join(listed, wanted, ["list", "other_label"])
     pairs = members.where(f"(other_size, other) < (one_size, one) AND {sizes_fit}")
     return pairs.select("one", "other", "one_label", "other_label").distinct()
 

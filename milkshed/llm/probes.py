@@ -9,11 +9,12 @@ import pyarrow as pa
 
 from milkshed.llm.segments import Segments, Similarity, allocate
 from milkshed.llm.tally import Columns
-from milkshed.llm.tasks import bounds_of
+from milkshed.llm.tasks import bounds_of, owners_of
 
 # Counts are floats, which never wrap around. A key is contested if its holders' labels differ.
 COUNT, LOWEST, HIGHEST = (np.float32, np.add), (np.int64, np.minimum), (np.int64, np.maximum)
 FAVOURITE_LEADERS = 2
+LONGEST_LIST = 32
 
 LookUp = Callable[[np.ndarray, Columns], Columns]
 
@@ -83,7 +84,8 @@ class FindLeaders:
             favourites = lowest[np.argsort(-votes, kind="stable")[:FAVOURITE_LEADERS]]
             leaders.setdefault(row, set()).update(favourites[favourites < labels[row]])
         kept = block.select(["doc_id", "text", "label"]).take(np.array(list(leaders), np.int64))
-        return kept.append_column("leaders", _id_lists(map(sorted, leaders.values())))
+        named = pa.array(map(sorted, leaders.values()), pa.list_(pa.int64()))
+        return kept.append_column("leaders", named)
 
     @staticmethod
     def _entries(block: pa.Table, segments: Segments):
@@ -93,36 +95,36 @@ class FindLeaders:
 
 @dataclass(frozen=True)
 class Probe:
-    """Name the lists that each text ``probes`` by cost, and those that it is ``listed`` in.
+    """One row for each contested list that a text probes or is listed in.
 
-    Only contested lists count. A partner with another label can share only the text's contested
-    shingles, which also bounds the size of the ``largest`` such partner.
+    A partner with another label can share only the text's contested shingles, which bounds the
+    size of the ``largest`` partner that is worth meeting in the list.
     """
 
     similarity: Similarity
     totals = {"whole": COUNT, "deleted": COUNT, "lowest": LOWEST, "highest": HIGHEST}
     entries_per_byte = 0.6
-    results = """doc_id bigint, label bigint, size bigint, largest bigint,
-        probes array<bigint>, listed array<bigint>"""
+    results = "doc_id long, label long, size long, probes boolean, list long, largest long"
 
     def post(self, block: pa.Table):
         return _list_entries(block, _segments(block, self.similarity))
 
     def use(self, block: pa.Table, look_up: LookUp) -> pa.Table:
-        index = _Lists(block, segments := _segments(block, self.similarity), look_up)
-        sizes, (least, whole) = segments.sizes[segments.text_of], self.similarity.ratio
-        largest = index.contested_shingles()[segments.text_of] * (whole + least) // least - sizes
-        places = np.flatnonzero(~index.is_free() & (largest * whole >= sizes * least))
-        # A pair is found by its larger text, so a text is listed only if that one can exist.
-        is_listed = segments.is_own_band & (largest >= sizes)
+        segments = _segments(block, self.similarity)
+        index = _Lists(block, segments, self.similarity.ratio, look_up)
+        places = index.open_places()
+        visits = [visit(place) for place in places for visit in (index.listed, index.probed)]
+        visit_of, probes = np.divmod(owners_of(bounds_of([lists.shape[1] for lists in visits])), 2)
+        lists, largest = np.hstack([np.empty((2, 0), np.int64), *visits])
+        rows = segments.text_of[places[visit_of]]
         return pa.table(
             {
-                "doc_id": block["doc_id"].take(segments.text_of[places]),
-                "label": block["label"].take(segments.text_of[places]),
-                "size": sizes[places],
-                "largest": largest[places],
-                "probes": _id_lists(map(index.probed, places)),
-                "listed": _id_lists(index.listed(at) if is_listed[at] else [] for at in places),
+                "doc_id": block["doc_id"].take(rows),
+                "label": block["label"].take(rows),
+                "size": segments.sizes[rows],
+                "probes": probes == 1,
+                "list": lists,
+                "largest": largest,
             }
         )
 
@@ -131,61 +133,87 @@ class _Lists:
     """The index as a block sees it. Its entries are subsets, then deletions, then shingles.
 
     A key names the list of the sets that have it as a whole subset, and its complement names the
-    list of those that have it as a deletion.
+    list of those that have it as a deletion. Lists are returned as a row of names above a row with
+    the size of the largest partner.
+
+    In a crowd of texts just short of the threshold, even the cheapest allocation reaches lists that
+    hold the whole crowd. Such a text probes by its rarest shingles instead, which is as complete:
+    similar sets share one of those, and what follows the first shared one bounds their overlap
+    (Xiao, Wang, Lin and Yu, WWW 2008).
     """
 
-    def __init__(self, block: pa.Table, segments: Segments, look_up: LookUp):
-        self._segments, self._subsets = segments, len(segments.subsets)
+    def __init__(self, block: pa.Table, segments: Segments, ratio: tuple, look_up: LookUp):
+        self._segments, self._subsets, self._ratio = segments, len(segments.subsets), ratio
         self._keys, values = _list_entries(block, segments)
         totals = look_up(self._keys, values)
-        self._contested = totals["lowest"] != totals["highest"]
-        self._whole = (totals["whole"] - values["whole"]) * self._contested
-        self._deleted = (totals["deleted"] * self._contested)[: self._subsets]
+        self._contested, self._lengths = totals["lowest"] != totals["highest"], totals["whole"]
+        self._whole = (self._lengths - values["whole"]) * self._contested
+        self._deleted = totals["deleted"] * self._contested
         one_less = np.bincount(segments.segment_of, self._whole[values["deleted"]], self._subsets)
-        self._costs = self._whole[: self._subsets], self._deleted + one_less
+        self._costs = self._whole[: self._subsets], self._deleted[: self._subsets] + one_less
 
-    def is_free(self) -> np.ndarray:
-        """Whether each place can spend all its points at no cost, and so has no partner."""
-        first_free, second_free = (costs == 0 for costs in self._costs)
-        return self._segments.per_place(first_free * (1 + second_free)) > self._segments.reach
+        self._first_shingle = segments.bounds + self._subsets + len(segments.deletions)
+        shared = np.diff(bounds_of(self._contested)[self._first_shingle])[segments.text_of]
+        self._sizes = segments.sizes[segments.text_of]
+        self._smallest = -(-self._sizes * ratio[0] // ratio[1])
+        self._largest = self._largest_partner(self._sizes, shared)
 
-    def contested_shingles(self) -> np.ndarray:
-        of_shingles = self._contested[self._subsets + len(self._segments.deletions) :]
-        return np.diff(bounds_of(of_shingles)[self._segments.bounds])
+    def open_places(self) -> np.ndarray:
+        """The places that cannot spend all their points at no cost, and so may have a partner."""
+        first_free, second_free = (costs == 0 for costs in self._costs)
+        free = self._segments.per_place(first_free * (1 + second_free))
+        return np.flatnonzero((free <= self._segments.reach) & (self._largest >= self._smallest))
 
     def probed(self, place: int) -> np.ndarray:
-        (subsets, deletions), segments = self._entries_of(place), self._segments
-        points = allocate(*(costs[subsets] for costs in self._costs), segments.reach_down[place] + 1)
-        shingle_points = points[segments.segment_of[deletions - self._subsets] - subsets[0]]
+        (subsets, deletions), reach = self._entries_of(place), self._segments.reach_down[place]
+        points = allocate(*(costs[subsets] for costs in self._costs), reach + 1)
+        shingle_points = points[self._segments.segment_of[deletions - self._subsets] - subsets[0]]
         whole = np.concatenate([subsets[points > 0], deletions[shingle_points > 1]])
-        deleted = subsets[points > 1]
-        return self._names(whole[self._whole[whole] > 0], deleted[self._deleted[deleted] > 0])
+        whole, deleted = whole[self._whole[whole] > 0], subsets[points > 1]
+        if np.concatenate([self._lengths[whole], self._deleted[deleted], [0]]).max() > LONGEST_LIST:
+            return self._rarest_shingles(place, self._smallest[place])
+        return self._named(place, whole, deleted[self._deleted[deleted] > 0])
 
     def listed(self, place: int) -> np.ndarray:
-        subsets, deletions = self._entries_of(place)
-        return self._names(subsets[self._contested[subsets]], deletions[self._whole[deletions] > 0])
-
-    def _names(self, whole: np.ndarray, deleted: np.ndarray) -> np.ndarray:
-        return np.concatenate([self._keys[whole], ~self._keys[deleted]]).view(np.int64)
+        """A pair is found by its larger text, so a text is listed only if that one can exist."""
+        if not self._segments.is_own_band[place] or self._largest[place] < self._sizes[place]:
+            return np.empty((2, 0), np.int64)
+        whole, deleted = self._entries_of(place)
+        whole = whole[self._contested[whole] & (self._lengths[whole] <= LONGEST_LIST)]
+        deleted = deleted[(self._whole[deleted] > 0) & (self._deleted[deleted] <= LONGEST_LIST)]
+        rarest = self._rarest_shingles(place, self._sizes[place])
+        return np.hstack([self._named(place, whole, deleted), rarest])
+
+    def _rarest_shingles(self, place: int, smallest_partner: int) -> np.ndarray:
+        size, first = self._sizes[place], self._first_shingle[self._segments.text_of[place]]
+        shingles = first + np.argsort(self._lengths[first : first + size], kind="stable")
+        largest = self._largest_partner(size, size - np.arange(size))
+        lists = np.stack([self._keys[shingles].view(np.int64), largest])
+        return lists[:, (largest >= smallest_partner) & self._contested[shingles]]
+
+    def _named(self, place: int, whole: np.ndarray, deleted: np.ndarray) -> np.ndarray:
+        names = np.concatenate([self._keys[whole], ~self._keys[deleted]]).view(np.int64)
+        return np.stack([names, np.full(len(names), self._largest[place])])
+
+    def _largest_partner(self, size, overlap):
+        least, whole = self._ratio
+        return overlap * (whole + least) // least - size
 
     def _entries_of(self, place: int) -> tuple[np.ndarray, np.ndarray]:
         subsets = np.arange(*self._segments.first_segment[place : place + 2])
         return subsets, self._subsets + np.arange(*self._segments.first_shingle[place : place + 2])
 
 
-def _id_lists(rows) -> pa.Array:
-    return pa.array(list(rows), pa.list_(pa.int64()))
-
-
 def _segments(block: pa.Table, similarity: Similarity) -> Segments:
     return Segments(block["text"].combine_chunks(), similarity)
 
 
 def _list_entries(block: pa.Table, segments: Segments) -> tuple[np.ndarray, Columns]:
-    keys, of_texts = [segments.subsets, segments.deletions, segments.hashes], block["label"].to_numpy()
-    kind, of_subsets = np.repeat([0, 1, 2], list(map(len, keys))), of_texts[segments.text_of_segment]
+    keys = [segments.subsets, segments.deletions, segments.hashes]
+    kind, of_texts = np.repeat([0, 1, 2], list(map(len, keys))), block["label"].to_numpy()
+    of_subsets = of_texts[segments.text_of_segment]
     labels = np.concatenate(
         [of_subsets, of_subsets[segments.segment_of], np.repeat(of_texts, segments.sizes)]
     )
-    values = {"whole": kind == 0, "deleted": kind == 1, "lowest": labels, "highest": labels}
+    values = {"whole": kind != 1, "deleted": kind == 1, "lowest": labels, "highest": labels}
     return np.concatenate(keys), values

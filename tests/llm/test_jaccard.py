@@ -2,6 +2,7 @@ import random
 import re
 from collections import defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from milkshed.llm import jaccard, queries
+from milkshed.llm import jaccard, probes, queries
 from milkshed.llm.components import connected_components
 from milkshed.llm.probes import Probe, Screen
 from milkshed.llm.segments import Similarity, allocate
@@ -65,28 +66,30 @@ def consult(step, texts):
     return step.use(block, Tally(1, step.totals).totals_of).to_pylist()
 
 
-@settings(max_examples=150, deadline=None)
+@settings(max_examples=400, deadline=None)
 @given(
     st.lists(st.sets(st.integers(0, 80), max_size=12), min_size=2, max_size=12),
     st.integers(0, 70),
     st.sampled_from([30, 50, 75, 90, 100]),
+    st.sampled_from([0, 3, 32]),
 )
-def test_every_similar_pair_meets_in_a_probed_list(differences, shared, percent):
+def test_every_similar_pair_meets_in_a_probed_list(differences, shared, percent, longest_list):
     sets = [set(range(shared)) ^ difference for difference in differences]
     texts = [" ".join(map(str, own)) for own in sets]
     similarity = Similarity(words=1, threshold=percent / 100)
-    screened, probes, listed = consult(Screen(similarity), texts), defaultdict(set), defaultdict(set)
-    largest = {}
-    for row in consult(Probe(similarity), texts):
-        largest[row["doc_id"]] = row["largest"]
-        probes[row["doc_id"]] |= set(row["probes"])
-        listed[row["doc_id"]] |= set(row["listed"])
+    screened, largest = consult(Screen(similarity), texts), defaultdict(dict)
+    with patch.object(probes, "LONGEST_LIST", longest_list):
+        for row in consult(Probe(similarity), texts):
+            largest[row["doc_id"], row["probes"]][row["list"]] = row["largest"]
     assert [row["n_shingles"] for row in screened] == list(map(len, sets))
     for pair in links_by_brute_force(dict(enumerate(sets)), percent):
         small, large = sorted(pair, key=lambda at: (len(sets[at]), at))
         assert screened[small]["digest"] and screened[large]["digest"]
-        assert probes[large] & listed[small]
-        assert len(sets[small]) <= largest[large] and len(sets[large]) <= largest[small]
+        probed, listed = largest[large, True], largest[small, False]
+        assert any(
+            len(sets[small]) <= probed[name] and len(sets[large]) <= listed[name]
+            for name in probed.keys() & listed.keys()
+        )
 
 
 def test_points_go_to_the_shortest_lists():
@@ -118,12 +121,13 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
-    rows = [(at, edited(prose(1, 120), 3, at)) for at in range(600)] + [(600, prose(1, 120))]
+    rows = [(at, edited(prose(1, 120), 1 + at % 8, at)) for at in range(600)]
+    rows += [(600, prose(1, 120))]
     rows += [(700 + at, f"{prose(2, 25)} {prose(700 + at, 40)}") for at in range(600)]
     docs = documents(spark, rows + [rows[0], (None, "no id"), (None, "no id"), (2000, None)])
     kept = jaccard.drop_near_copies(docs)
     assert kept.columns == docs.columns
-    expected = [0, *range(700, 1300), 2000, None]
+    expected = {component for *_, component in groups_by_brute_force(rows)} | {2000, None}
     assert in_order(kept.select("doc_id").collect()) == in_order(zip(expected))
     assert sum(compared) < 4 * 600
 
