@@ -21,7 +21,7 @@ def latest_period(fact: DataFrame) -> date | None:
 
 def after_mark(rows: DataFrame, high_water_mark: date | None) -> DataFrame:
     """The rows that an append-only load takes. Revisions and late areas are not among them."""
-    return rows.where(F.col("period") > high_water_mark) if high_water_mark else rows
+    return rows.where(f"period > DATE '{high_water_mark}'") if high_water_mark else rows
 
 
 def new_in_sequence(rows: DataFrame, stored: DataFrame) -> DataFrame:
