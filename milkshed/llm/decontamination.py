@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.llm.cgk import closest_passage
@@ -62,24 +62,32 @@ def find_leaks(
     Null items, and those under 24 characters, which clean texts contain by chance, match nothing.
 
     One index holds about ``indexed_characters`` of items, which bounds what is broadcast. A larger
-    benchmark takes one scan of the corpus for each such share.
+    benchmark takes one scan of the corpus for each such share, and a join to gather their leaks.
     """
     spark, items = docs.sparkSession, benchmark.select("item_id", "text").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    shares = math.ceil(size / indexed_characters)
+    shares = max(math.ceil(size / indexed_characters), 1)
 
-    def add_leaks(checked: DataFrame, number: int) -> DataFrame:
+    def leaks_of(number: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == number)
         passages = list(_passages(own.where("text IS NOT NULL").collect(), rule))
         if not passages:
-            return checked
+            return F.array().cast(LEAKS)
         matcher = share(spark, Matcher(passages, rule))
-        leaks_of = text_function(lambda texts: matcher.value.leaks(texts), LEAKS)
-        found = F.concat("leaks", leaks_of("document.text"))
-        return (materialize(checked) if number else checked).withColumn("leaks", found)
-
-    clean = docs.select(F.struct("*").alias("document"), F.array().cast(LEAKS).alias("leaks"))
-    return reduce(add_leaks, range(shares), clean)
+        return text_function(lambda texts: matcher.value.leaks(texts), LEAKS)("document.text")
+
+    def leaking_rows(number: int) -> DataFrame:
+        return materialize(keyed.select("key", F.explode(leaks_of(number)).alias("leak")))
+
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    keyed = docs.select(key, F.struct("*").alias("document"))
+    checked = keyed.withColumn("leaks", leaks_of(0))
+    if further := [leaking_rows(number) for number in range(1, shares)]:
+        by_row = reduce(DataFrame.union, further).groupBy("key")
+        more = by_row.agg(F.collect_set("leak").alias("more"))
+        checked = checked.join(more.hint("shuffle_hash"), "key", "left")
+        checked = checked.withColumn("leaks", F.coalesce(F.concat("leaks", "more"), "leaks"))
+    return checked.select("document", "leaks")
 
 
 def drop_contaminated(
