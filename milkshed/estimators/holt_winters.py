@@ -46,7 +46,7 @@ def fit_variants(rows: list[dict]) -> list[dict]:
     def shape(row):
         return padded_width(len(row["y"])), row["trend"], row["seasonal"], row["season_length"]
 
-    fits = in_blocks(rows, shape, _fit_block, 512)
+    fits = in_blocks(rows, shape, _fit_block, 1024)
     paths = replay_models([row | fit for row, fit in zip(rows, fits)])
     return [path and path | fit for path, fit in zip(paths, fits)]
 

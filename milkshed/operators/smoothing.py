@@ -40,7 +40,7 @@ GRID = {
 # A damped candidate starts from its undamped twin, so a task takes one such pair of many series.
 TWINS = 12
 TWIN_NO = "int(candidate_id div 12 * 6 + candidate_id % 6)"
-SERIES_PER_TASK = 1024
+SERIES_PER_TASK = 512
 WEIGHTS = ("alpha", "beta", "gamma", "phi")
 SCALARS = (*WEIGHTS, "start_level", "start_slope")
 REPLAY_RESULTS = "sse double, forecasts array<double>"
