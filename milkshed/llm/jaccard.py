@@ -38,23 +38,29 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     """
 
     def build():
-        texts = rereadable(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
-        screened = _consult(texts, Screen(similarity))
-        distinct = materialize(_distinct_sets(screened))
-        copies = _copy_links(screened, distinct)
-        open_texts = _consult(_by_originality(distinct), FindLeaders(similarity))
-        likely = _verified(_leader_pairs(open_texts), open_texts, similarity)
-        joined = connected_components(likely.union(copies))
-        in_components = _with_component(open_texts.drop("leaders"), joined, "doc_id", "label")
-        remaining = _pairs_across(_consult(materialize(in_components), Probe(similarity)))
-        merged = connected_components(_verified(remaining, open_texts, similarity))
-        sizes = screened.select("doc_id", "n_shingles")
+        sizes, _, joined, bridges = _join(docs, similarity)
+        merged = connected_components(bridges.select("one_label", "other_label"))
         labelled = _with_component(sizes, joined, "doc_id", "label")
         return _with_component(labelled, merged, "label", "component_id").drop("label")
 
     return materialize_steps(docs.sparkSession, build)
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Ids ``one`` and ``other`` of similar documents: enough pairs to connect every component.
+
+    Pairs that only repeat what others imply, whose number is the square of a group's, are left out.
+    """
+
+    def build():
+        _, first_links, _, bridges = _join(docs, similarity)
+        links = first_links.union(bridges.select("one", "other")).where("one != other")
+        ordered = links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
+        return ordered.distinct()
+
+    return materialize_steps(docs.sparkSession, build)
+
+
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, that have the smallest id of their component.
 
@@ -71,6 +77,21 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return kept.select("document.*")
 
 
+def _join(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
+    """Set sizes, the links to copies and leaders, their components, and the links between those."""
+    texts = rereadable(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
+    screened = _consult(texts, Screen(similarity))
+    distinct = materialize(_distinct_sets(screened))
+    open_texts = _consult(_by_originality(distinct), FindLeaders(similarity))
+    to_leaders = _verified(_leader_pairs(open_texts), open_texts, similarity)
+    first_links = materialize(to_leaders.union(_copy_links(screened, distinct)))
+    joined = connected_components(first_links)
+    in_components = _with_component(open_texts.drop("leaders"), joined, "doc_id", "label")
+    remaining = _pairs_across(_consult(materialize(in_components), Probe(similarity)))
+    bridges = _verified(remaining, open_texts, similarity)
+    return screened.select("doc_id", "n_shingles"), first_links, joined, bridges
+
+
 def _consult(texts: DataFrame, step: Screen | FindLeaders | Probe) -> DataFrame:
     """Build the index over ``texts`` and let every block of them use it."""
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
@@ -101,7 +122,7 @@ def _by_originality(distinct: DataFrame) -> DataFrame:
 def _leader_pairs(probed: DataFrame) -> DataFrame:
     followers = probed.selectExpr("doc_id AS one", "explode(leaders) AS label")
     pairs = lookup_join(followers, probed.selectExpr("label", "doc_id AS other"), ["label"])
-    return pairs.selectExpr("one", "other", "one AS one_label", "other AS other_label")
+    return pairs.select("one", "other")
 
 
 def _pairs_across(probed: DataFrame) -> DataFrame:
@@ -127,20 +148,20 @@ def _pairs_across(probed: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, known: DataFrame, similarity: Similarity) -> DataFrame:
-    """The two labels of each pair whose texts are similar."""
+    """The pairs whose texts are similar."""
     sides = pairs.selectExpr("*", "posexplode(array(one, other)) AS (side, doc_id)")
     texts = lookup_join(sides, known.selectExpr("doc_id", "binary(text) AS text"), ["doc_id"])
     of_side = (F.collect_list(F.when(F.col("side") == side, F.col("text"))) for side in (0, 1))
-    gathered = texts.groupBy(*pairs.columns).agg(*of_side).drop("one", "other")
+    gathered = texts.groupBy(*pairs.columns).agg(*of_side)
 
-    def keep_similar(batch, _):
+    def keep_similar(batch, arrow_schema):
         similar = [
             any(similarity.holds(a, b) for a in ones.as_py() for b in others.as_py())
-            for ones, others in zip(*batch.columns[2:])
+            for ones, others in zip(*batch.columns[-2:])
         ]
-        yield batch.select([0, 1]).filter(similar)
+        yield batch.select(arrow_schema.names).filter(similar)
 
-    return map_batches(gathered, keep_similar, gathered.select("one_label", "other_label").schema)
+    return map_batches(gathered, keep_similar, pairs.schema.toNullable())
 
 
 def _with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:

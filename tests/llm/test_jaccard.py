@@ -132,6 +132,15 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 4 * 600
 
 
+def test_pairs_are_true_links_and_connect_their_components(spark):
+    words = prose(50, 400).split()
+    sets = {at: shingles(" ".join(words[at : at + 100])) for at in [*range(0, 150, 6), 300]}
+    rows = [(at, " ".join(words[at : at + 100])) for at in sets]
+    pairs = in_order(jaccard.similar_pairs(documents(spark, rows)).collect())
+    assert set(pairs) <= set(links_by_brute_force(sets))
+    assert set(smallest_reachable(sets, pairs).values()) == {0, 300}
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard.similar_groups(documents(spark, [])).collect() == []
 
