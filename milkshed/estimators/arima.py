@@ -22,6 +22,8 @@ GOVERNED_BY = np.repeat(range(5), (*LARGEST_ORDER, 1))
 NEEDS_SIZE = np.concatenate([np.arange(1, size + 1) for size in (*LARGEST_ORDER, 1)])
 STABILITY_MARGIN = 0.999
 SMALLEST_VARIANCE = 1e-24
+# An order with too many terms can drift for hundreds of steps. A winner that was stopped says so.
+MAX_STEPS = 50
 
 
 def search_orders(rows: list[dict]) -> list[dict]:
@@ -103,12 +105,13 @@ def _fit(w, observed, orders, hints):
         errors = whiten(w[at].T[:, None] - mu, *weights)
         return np.multiply(np.moveaxis(errors, 0, -1), observed[at], order="C")
 
+    def jacobian(x, at, errors):
+        return _slopes(x, errors, observed[at])
+
     months, used = observed.sum(axis=1), _used(orders)
     starts, bound = np.stack([np.zeros_like(hints), hints]), np.where(used, np.inf, 0)
     starts[..., -1] = w.sum(axis=1) / months
-    x, errors, converged = minimise(
-        residuals, lambda x, at, e: _slopes(x, e, observed[at]), starts * used, -bound, bound
-    )
+    x, errors, converged = minimise(residuals, jacobian, starts * used, -bound, bound, MAX_STEPS)
 
     ar, ma, seasonal_ar, seasonal_ma, _ = np.split(x, ENDS, axis=1)
     stable = _is_stable(ar) & _is_stable(-ma) & _is_stable(seasonal_ar) & _is_stable(-seasonal_ma)

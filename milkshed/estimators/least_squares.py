@@ -18,6 +18,7 @@ def minimise(
     starts: np.ndarray,
     lower: np.ndarray,
     upper: np.ndarray,
+    max_steps: int | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each problem's parameters, residuals and whether it converged, from its best of ``starts``.
 
@@ -31,7 +32,7 @@ def minimise(
     x, errors = starts[best], start_errors[best]
     sse, damping = squared(errors), np.full(len(x), 1e-2)
     rows = everyone[np.isfinite(sse) & (sse > 0)]
-    for _ in range(MAX_STEPS):
+    for _ in range(max_steps or MAX_STEPS):
         if not len(rows):
             break
         slopes = jacobian(x[rows], rows, errors[rows])
