@@ -17,6 +17,7 @@ Every link is verified on the words themselves.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milkshed.functions.sql import named
 from milkshed.llm.components import connected_components
 from milkshed.llm.probes import FindLeaders, Probe, Screen
 from milkshed.llm.segments import Similarity
@@ -27,6 +28,10 @@ from milkshed.workers import map_batches
 
 # A block of texts, and a bucket of the index, is sized to hold about this many entries.
 ENTRIES_PER_TASK = 750_000
+# A pair in a list is due if the larger text probes, their sizes allow a link, and they meet anew.
+IS_DUE = """(other_size, other) < (one_size, one)
+    AND other_size <= one_largest AND one_size <= other_largest
+    AND (one_after = 0 OR one_after != other_after)"""
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -131,19 +136,21 @@ def _pairs_across(probed: DataFrame) -> DataFrame:
         probed.where(role).selectExpr(
             "list",
             f"doc_id AS {side}",
-            *(f"{name} AS {side}_{name}" for name in ("label", "size", "largest")),
+            *(f"{name} AS {side}_{name}" for name in ("label", "size", "largest", "after")),
         )
         for side, role in (("one", "probes"), ("other", "NOT probes"))
     )
     # Probes meet a list's components before its members, so their own component is never paired.
-    present = listed.groupBy("list", "other_label").agg(
-        F.min("other_size").alias("other_size"), F.max("other_largest").alias("other_largest")
+    most_promising = named(
+        other="min(struct(other_size, other)).other",
+        other_size="min(other_size)",
+        other_largest="max(other_largest)",
+        other_after="IF(min(other_after) = max(other_after), min(other_after), 0)",
     )
-    sizes_fit = "other_size <= least(one_size, one_largest) AND one_size <= other_largest"
-    met = lookup_join(probes, present, ["list"]).where(f"one_label != other_label AND {sizes_fit}")
+    present = listed.groupBy("list", "other_label").agg(*most_promising)
+    met = lookup_join(probes, present, ["list"]).where(f"one_label != other_label AND {IS_DUE}")
     wanted = met.select(*probes.columns, "other_label")
-    members = lookup_join(listed, wanted, ["list", "other_label"])
-    pairs = members.where(f"(other_size, other) < (one_size, one) AND {sizes_fit}")
+    pairs = lookup_join(listed, wanted, ["list", "other_label"]).where(IS_DUE)
     return pairs.select("one", "other", "one_label", "other_label").distinct()
 
 

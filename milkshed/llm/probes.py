@@ -98,13 +98,15 @@ class Probe:
     """One row for each contested list that a text probes or is listed in.
 
     A partner with another label can share only the text's contested shingles, which bounds the
-    size of the ``largest`` partner that is worth meeting in the list.
+    size of the ``largest`` partner that is worth meeting in the list. Two texts that come to a list
+    ``after`` the same other list have met there already; 0 stands for none.
     """
 
     similarity: Similarity
     totals = {"whole": COUNT, "deleted": COUNT, "lowest": LOWEST, "highest": HIGHEST}
     entries_per_byte = 0.6
-    results = "doc_id long, label long, size long, probes boolean, list long, largest long"
+    results = """doc_id bigint, label bigint, size bigint, probes boolean,
+        list bigint, largest bigint, after bigint"""
 
     def post(self, block: pa.Table):
         return _list_entries(block, _segments(block, self.similarity))
@@ -115,7 +117,7 @@ class Probe:
         places = index.open_places()
         visits = [visit(place) for place in places for visit in (index.listed, index.probed)]
         visit_of, probes = np.divmod(owners_of(bounds_of([lists.shape[1] for lists in visits])), 2)
-        lists, largest = np.hstack([np.empty((2, 0), np.int64), *visits])
+        lists, largest, after = np.hstack([np.empty((3, 0), np.int64), *visits])
         rows = segments.text_of[places[visit_of]]
         return pa.table(
             {
@@ -125,6 +127,7 @@ class Probe:
                 "probes": probes == 1,
                 "list": lists,
                 "largest": largest,
+                "after": after,
             }
         )
 
@@ -133,8 +136,8 @@ class _Lists:
     """The index as a block sees it. Its entries are subsets, then deletions, then shingles.
 
     A key names the list of the sets that have it as a whole subset, and its complement names the
-    list of those that have it as a deletion. Lists are returned as a row of names above a row with
-    the size of the largest partner.
+    list of those that have it as a deletion. Lists are returned as three rows: their names, the
+    size of the largest partner, and the list before.
 
     In a crowd of texts just short of the threshold, even the cheapest allocation reaches lists that
     hold the whole crowd. Such a text probes by its rarest shingles instead, which is as complete:
@@ -177,7 +180,7 @@ class _Lists:
     def listed(self, place: int) -> np.ndarray:
         """A pair is found by its larger text, so a text is listed only if that one can exist."""
         if not self._segments.is_own_band[place] or self._largest[place] < self._sizes[place]:
-            return np.empty((2, 0), np.int64)
+            return np.empty((3, 0), np.int64)
         whole, deleted = self._entries_of(place)
         whole = whole[self._contested[whole] & (self._lengths[whole] <= LONGEST_LIST)]
         deleted = deleted[(self._whole[deleted] > 0) & (self._deleted[deleted] <= LONGEST_LIST)]
@@ -188,12 +191,13 @@ class _Lists:
         size, first = self._sizes[place], self._first_shingle[self._segments.text_of[place]]
         shingles = first + np.argsort(self._lengths[first : first + size], kind="stable")
         largest = self._largest_partner(size, size - np.arange(size))
-        lists = np.stack([self._keys[shingles].view(np.int64), largest])
-        return lists[:, (largest >= smallest_partner) & self._contested[shingles]]
+        useful = (largest >= smallest_partner) & self._contested[shingles]
+        names = self._keys[shingles[useful]].view(np.int64)
+        return np.stack([names, largest[useful], np.append(0, names)[:-1]])
 
     def _named(self, place: int, whole: np.ndarray, deleted: np.ndarray) -> np.ndarray:
         names = np.concatenate([self._keys[whole], ~self._keys[deleted]]).view(np.int64)
-        return np.stack([names, np.full(len(names), self._largest[place])])
+        return np.stack([names, np.full(len(names), self._largest[place]), np.zeros_like(names)])
 
     def _largest_partner(self, size, overlap):
         least, whole = self._ratio

@@ -77,17 +77,19 @@ def test_every_similar_pair_meets_in_a_probed_list(differences, shared, percent,
     sets = [set(range(shared)) ^ difference for difference in differences]
     texts = [" ".join(map(str, own)) for own in sets]
     similarity = Similarity(words=1, threshold=percent / 100)
-    screened, largest = consult(Screen(similarity), texts), defaultdict(dict)
+    screened, visits = consult(Screen(similarity), texts), defaultdict(dict)
     with patch.object(probes, "LONGEST_LIST", longest_list):
         for row in consult(Probe(similarity), texts):
-            largest[row["doc_id"], row["probes"]][row["list"]] = row["largest"]
+            visits[row["doc_id"], row["probes"]][row["list"]] = row
     assert [row["n_shingles"] for row in screened] == list(map(len, sets))
     for pair in links_by_brute_force(dict(enumerate(sets)), percent):
         small, large = sorted(pair, key=lambda at: (len(sets[at]), at))
         assert screened[small]["digest"] and screened[large]["digest"]
-        probed, listed = largest[large, True], largest[small, False]
+        probed, listed = visits[large, True], visits[small, False]
         assert any(
-            len(sets[small]) <= probed[name] and len(sets[large]) <= listed[name]
+            len(sets[small]) <= probed[name]["largest"]
+            and len(sets[large]) <= listed[name]["largest"]
+            and not probed[name]["after"] == listed[name]["after"] != 0
             for name in probed.keys() & listed.keys()
         )
 
