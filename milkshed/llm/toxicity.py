@@ -25,6 +25,7 @@ WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128,
 PUNCTUATION_PREFIX = b"\xe2\x80"
 PART_LENGTHS = range(4, 9)
 MOST_CUES = 4096
+COUNTED_BYTES = 512 << 10
 # The least G statistic of a cue's lean to toxic documents; 6.6 is significant at 1%.
 LEAST_EVIDENCE = 6.6
 SPARSITY = 0.1
@@ -174,17 +175,24 @@ def _between(before: str, texts: pa.Array, after: str) -> pa.Array:
     return pc.binary_join_element_wise(before, texts.cast(pa.string()), after, "")
 
 
+def _recurring_cues(texts: pa.Array) -> np.ndarray:
+    """The cues of at least two texts. Most cues occur once, and need not be counted further."""
+    by_slice = (Sentences(part).cues_by_text() for _, part in text_slices(texts, COUNTED_BYTES))
+    seen = np.hstack([cues.repeat(np.minimum(np.bincount(cue), 2)) for cues, _, cue in by_slice])
+    seen.sort()
+    return np.unique(seen[1:][seen[1:] == seen[:-1]])
+
+
 def _select_cues(texts: pa.Array, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cues that lean most clearly to toxic documents, in order, and their G statistics."""
-    tallies = []
-    for rows, part in text_slices(texts):
-        cues, text, cue = Sentences(part).cues_by_text()
-        toxic = np.bincount(cue[is_toxic[rows][text]], minlength=len(cues)).astype(np.int32)
-        tallies.append(pa.table({"cue": cues, "toxic": toxic, "all": np.int32(np.bincount(cue))}))
-    totals = pa.concat_tables(tallies).group_by("cue", use_threads=False)
-    totals = totals.aggregate([("toxic", "sum"), ("all", "sum")]).sort_by("cue")
-    cues, toxic, every = (totals[name].to_numpy() for name in ("cue", "toxic_sum", "all_sum"))
-    leaning = (toxic > 1) & (toxic > every * is_toxic.mean())
+    cues = _recurring_cues(texts.filter(is_toxic))
+    toxic, every = np.zeros((2, len(cues)), np.int64)
+    for rows, part in text_slices(texts, COUNTED_BYTES):
+        found, text, cue = Sentences(part).cues_by_text()
+        _, wanted, places = np.intersect1d(found, cues, assume_unique=True, return_indices=True)
+        toxic[places] += np.bincount(cue[is_toxic[rows][text]], minlength=len(found))[wanted]
+        every[places] += np.bincount(cue)[wanted]
+    leaning = toxic > every * is_toxic.mean()
     cues, toxic, every = cues[leaning], toxic[leaning], every[leaning]
     evidence = 2 * sum(
         seen * np.log(np.maximum(seen, 1) / (every * rate))
