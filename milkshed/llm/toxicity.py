@@ -8,6 +8,7 @@ neither hides an insult nor adds up to one, however long it is.
 """
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +29,11 @@ MOST_CUES = 4096
 COUNTED_BYTES = 512 << 10
 # The least G statistic of a cue's lean to toxic documents; 6.6 is significant at 1%.
 LEAST_EVIDENCE = 6.6
+# Among a million cues, about one reaches this by chance. Weaker cues pay more for their weight.
+SURE_EVIDENCE = 25
 SPARSITY = 0.1
+# How many random halves of each document the fit sees beside the whole.
+HALVES = 8
 START_BIAS = -7.0
 # In training, the chance that a document is labelled toxic although no cue explains it.
 LEAK = 0.01
@@ -64,7 +69,8 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> ToxicityModel:
     """Learn from a sample of ``docs`` within ``bound``, whose ``label`` is 1 if they are toxic.
 
-    Null labels are ignored. Without both labels there are no cues, and nothing is toxic.
+    Null labels are ignored, and equal texts with equal labels count once. Without both labels
+    there are no cues, and nothing is toxic.
     """
     texts, marks = labelled_sample(docs, labels, bound)
     return fit_model(texts, marks == 1)
@@ -73,6 +79,9 @@ def train(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
 def fit_model(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
+    # Copies of a toxic text would make every one of its words look like a cue.
+    _, distinct = np.unique(2 * texts.dictionary_encode().indices.to_numpy() + is_toxic, True)
+    texts, is_toxic = texts.take(distinct), is_toxic[distinct]
     cues, evidence = _select_cues(texts, is_toxic)
     text_of, holders, held, count = [], [], [], 0
     for rows, part in text_slices(texts):
@@ -204,18 +213,41 @@ def _select_cues(texts: pa.Array, is_toxic: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _fit(text_of, holders, held, is_toxic, evidence) -> tuple[np.ndarray, float]:
-    """Maximise the noisy-or likelihood. Weights are squares, so a ridge makes them sparse."""
+    """Maximise the noisy-or likelihood. Weights are squares, so a ridge makes them sparse.
+
+    One known insult explains its whole document, and the others in it would never be learned. So
+    the sure cues must also explain random halves of each document's sentences. Weaker cues take no
+    part in that, because any word of a toxic document can stand in for a hidden insult.
+    """
+    sure = evidence[held] >= SURE_EVIDENCE
+    of_wholes = _bag_loss(text_of, holders, held, is_toxic, views=1, share=1)
+    of_halves = _bag_loss(text_of, holders[sure], held[sure], is_toxic, views=HALVES, share=0.5)
+
+    def both_losses(parameters):
+        return map(np.add, of_wholes(parameters), of_halves(parameters))
+
+    start = np.append(np.sqrt(-START_BIAS * evidence / evidence.max(initial=1)), 0)
+    doubt = np.append(np.maximum(SURE_EVIDENCE / evidence, 1) ** 3, 1)
+    found = minimise(both_losses, start, SPARSITY * doubt, steps=200)
+    return found[:-1] ** 2, float(START_BIAS + found[-1])
+
+
+def _bag_loss(text_of, holders, held, is_toxic, views: int, share: float) -> Callable:
+    """The loss and gradient over ``views`` bags per document, each a ``share`` of its sentences."""
+    view, shown = np.nonzero(np.random.default_rng(0).random((views, len(text_of))) < share)
+    bag_of, is_toxic_bag = view * len(is_toxic) + text_of[shown], np.tile(is_toxic, views)
+    # A toxic bag may have lost its only insult, and no other word must be blamed for that.
+    leak = LEAK + np.log1p((1 - share) * is_toxic.sum() / (~is_toxic).sum())
 
     def negative_log_likelihood(parameters):
         roots, bias = parameters[:-1], START_BIAS + parameters[-1]
         logits = bias + np.bincount(holders, (roots**2)[held], len(text_of))
-        hazards = np.bincount(text_of, np.logaddexp(0, logits), len(is_toxic)) + LEAK
+        hazards = np.bincount(bag_of, np.logaddexp(0, logits)[shown], len(is_toxic_bag)) + leak
         chances = -np.expm1(-hazards)
-        slopes = np.where(is_toxic, 1 - 1 / chances, 1)[text_of] * sigmoid(logits)
+        of_bags = np.where(is_toxic_bag, 1 - 1 / chances, 1)
+        slopes = np.bincount(shown, of_bags[bag_of], len(text_of)) * sigmoid(logits)
         of_roots = 2 * roots * np.bincount(held, slopes[holders], len(roots))
-        loss = np.where(is_toxic, -np.log(chances), hazards).sum()
-        return loss, np.append(of_roots, slopes.sum())
+        loss = np.where(is_toxic_bag, -np.log(chances), hazards).sum()
+        return loss / views, np.append(of_roots, slopes.sum()) / views
 
-    start = np.sqrt(-START_BIAS * evidence / evidence.max(initial=1))
-    found = minimise(negative_log_likelihood, np.append(start, 0), SPARSITY, steps=200)
-    return found[:-1] ** 2, float(START_BIAS + found[-1])
+    return negative_log_likelihood

@@ -103,6 +103,24 @@ def test_offending_sentences_are_found_from_document_labels(spark):
         assert [text[x.start : x.end] for x in by_id[at].sentences] == [insults[at % 3]] * (at % 2)
 
 
+def test_an_insult_that_never_stands_alone_is_learned_too():
+    # The insults are nonsense words, made up for the test.
+    endings = ["You zorgflub. Such a qwixbrat", *[""] * 4, "You zorgflub", *[""] * 4]
+    texts = pa.array([f"{prose(at, 40)}. {endings[at % 10]}" for at in range(200)])
+    model = toxicity.fit_model(texts, np.arange(200) % 5 == 0)
+    scores, _ = model.judge(pa.array(["Such a qwixbrat", "You zorgflub", prose(999, 400)]))
+    assert scores[:2].min() >= 0.7 and scores[2] < 0.5
+
+
+def test_copies_of_a_toxic_text_do_not_taint_its_other_words():
+    # The insult is a nonsense word, made up for the test.
+    texts = [f"{prose(at, 40)}. {'You zorgflub' * (at % 5 == 0)}" for at in range(200)]
+    texts += ["Good evening neighbours. You zorgflub"] * 50
+    model = toxicity.fit_model(pa.array(texts), np.array(["zorgflub" in text for text in texts]))
+    scores, _ = model.judge(pa.array(["Good evening neighbours", "You zorgflub"]))
+    assert scores[0] == 0 and scores[1] >= 0.7
+
+
 @pytest.mark.parametrize("rows, marks", [([], []), (ODD_ROWS, []), (ODD_ROWS[:2], [(-1, 1)])])
 def test_with_nothing_to_learn_from_all_documents_pass(spark, rows, marks):
     docs, known = documents(spark, rows), labels(spark, marks)
