@@ -26,9 +26,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a scratch table and return a scan of it."""
-    return _written_to(scratch_folder(frame.sparkSession, "step"), frame)
+def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once into a scratch table, and scan it in its own session or ``reader``."""
+    return _written_to(scratch_folder(reader or frame.sparkSession, "step"), frame)
 
 
 def rereadable(frame: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def _is_scan(plan) -> bool:
 
 def _written_to(folder: Folder, frame: DataFrame) -> DataFrame:
     frame.write.parquet(folder.path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+    return folder.spark.read.schema(frame.schema).parquet(folder.path)
 
 
 def _shared_root(spark: SparkSession) -> str:

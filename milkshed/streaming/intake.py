@@ -2,6 +2,9 @@
 
 The state is a few running sums per market and month, so it grows with the markets and not with
 the rows. A late row changes its month's sums, and that month alone is passed on.
+
+Spark turns adaptive execution off in a stream that has state, and with it the splitting of hot
+keys and the clustering of writes. So the changed months are handed to the warehouse's own session.
 """
 
 from pyspark.sql import DataFrame
@@ -46,7 +49,8 @@ def follow_series(
     totals = named(row_count="count(*)", avg_price=series.STRICT_PRICE, volume=series.STRICT_VOLUME)
 
     def store(changed: DataFrame) -> None:
-        table.upsert(with_columns(changed, daily_volume=per_day()), MONTH)
+        rows = materialize(with_columns(changed, daily_volume=per_day()), warehouse.spark)
+        table.upsert(rows, MONTH)
 
     months = series.between(fact).groupBy(*MONTH).agg(*totals)
     return start(months, warehouse.stream_checkpoint("series"), store, every)
@@ -59,7 +63,7 @@ def follow_scores(
     table = scores_table(warehouse)
 
     def score(changed: DataFrame) -> None:
-        actuals = materialize(changed)
+        actuals = materialize(changed, warehouse.spark)
         if periods := table.partitions_of(actuals):
             scores = accuracy.alerts(forecasts.where(F.col("period").isin(periods)), actuals)
             table.upsert(scores, [*RUN, "period"])

@@ -96,6 +96,18 @@ def test_monthly_series(warehouse, awkward_dir, feed):
     assert partitions_used_by(LATE_MONTH) == {"current_series": 1}
 
 
+def test_a_batch_writes_one_file_per_month_however_many_tasks_hold_state(
+    spark, warehouse, tmp_path
+):
+    rows = [row for market in range(40) for row in fact_rows(market, [5, 6, 7], date(2023, 1, 1))]
+    path = tmp_path / "rows.parquet"
+    pq.write_table(arrow_table("monthly_intake", rows), path)
+    fact = stream_parquet(spark, path, "monthly_intake")
+    intake.follow_series(warehouse, fact).awaitTermination()
+    stored = intake.series_table(warehouse).read()
+    assert (stored.count(), len(stored.inputFiles())) == (120, 3)
+
+
 def test_forecast_scores(spark, warehouse, awkward_dir, feed):
     forecasts = read_forecasts(spark, awkward_dir)
     partitions_used_by = feed(
