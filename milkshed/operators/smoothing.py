@@ -38,8 +38,9 @@ GRID = {
     "season_length": (4, 6, 12),
 }
 # A damped candidate starts from its undamped twin, so a task takes one such pair of many series.
+# The last pairs are the costliest, so they are numbered backwards and start first.
 TWINS = 12
-TWIN_NO = "int(candidate_id div 12 * 6 + candidate_id % 6)"
+TWIN_NO = "11 - int(candidate_id div 12 * 6 + candidate_id % 6)"
 SERIES_PER_TASK = 512
 WEIGHTS = ("alpha", "beta", "gamma", "phi")
 SCALARS = (*WEIGHTS, "start_level", "start_slope")
