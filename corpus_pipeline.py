@@ -25,6 +25,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and drop a document that had no others.
 
+    Copies of one document do not make its lines shared, so the next stage can keep one of them.
     ``n_chars`` follows a text that changes. Null and empty texts pass as they are.
     """
     cleaned = boilerplate.remove_boilerplate(docs)

@@ -49,6 +49,14 @@ def test_exact_counts_settle_what_merged_sketches_leave_in_doubt(spark):
     assert [600 < row.sites < 1200 for row in found if not row.is_exact] == [True]
 
 
+def test_an_article_that_many_longer_pages_quote_stays_whole(spark):
+    article = f"{prose(1, 60)}\n{prose(2, 60)}"
+    pages = {at: prose(10 + at, 300) for at in range(20)}
+    rows = [(at, f"{page}\n{article}", f"site {at}") for at, page in pages.items()]
+    cleaned = boilerplate.remove_boilerplate(documents(spark, [*rows, (20, article, "author")]))
+    assert dict(cleaned.select("document.doc_id", "clean_text").collect()) == pages | {20: article}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert boilerplate.remove_boilerplate(documents(spark, [])).collect() == []
 

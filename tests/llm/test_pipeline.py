@@ -46,6 +46,22 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert in_order(tokens.collect()) == in_order((key, x, len(x)) for key, x in ids.items())
 
 
+def test_one_whole_member_is_left_of_copies_on_twenty_sources(spark):
+    exact, near = ("\n".join(prose(seed + at, 4 + 9 * at) for at in range(8)) for seed in (10, 20))
+    others = {100 + at: prose(100 + at, 60) for at in range(20)}
+    others[99] = f"{prose(99, 60)}\n{near.splitlines()[3]}"
+    texts = {at: exact for at in range(20)} | {200: near} | others
+    for at in range(1, 20):
+        # Each near copy has one word changed, made up for the test.
+        words = near.split(" ")
+        words[14 * at] += "x"
+        texts[200 + at] = " ".join(words)
+    rows = [(key, f"{text}\n{FOOTER}", f"site {key % 20}") for key, text in texts.items()]
+    stripped = materialize(corpus_pipeline.strip_boilerplate(spark, documents(spark, rows), ""))
+    kept = corpus_pipeline.drop_near_duplicates(spark, stripped, "").select("doc_id", "text")
+    assert in_order(kept.collect()) == in_order(({0: exact, 200: near} | others).items())
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (None, None)]])
 def test_a_corpus_without_words_or_labels_passes_through(spark, tmp_path, rows):
     tokens = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, rows, [], []))
