@@ -22,7 +22,7 @@ from milkshed.functions.sql import named, over
 from milkshed.skew import lookup_join
 from milkshed.sources.scratch import materialize, materialize_steps
 
-MIN_SITES = 10
+MIN_SITES = 3
 SKETCH_BITS = 10
 # An estimate is trusted if it lies this many standard errors from the threshold.
 TRUSTED_ERRORS = 6

@@ -114,7 +114,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources share."""
+    """Each document's text without the lines that three or more sources share."""
     documents = read(spark, data_dir, "documents").select("doc_id", "source", "text")
     return boilerplate.remove_boilerplate(documents).selectExpr(
         "document.doc_id", "clean_text AS text", "n_lines", "n_removed"

@@ -31,7 +31,7 @@ WITH numbered AS MATERIALIZED (
     SELECT *, quantile_disc(chars, 0.5) OVER (PARTITION BY content) AS leader_chars
     FROM (SELECT DISTINCT content, row_no, doc_id, source, chars
           FROM lines JOIN originals USING (row_no) WHERE content != '')
-    QUALIFY count(DISTINCT source) OVER (PARTITION BY content) >= 10
+    QUALIFY count(DISTINCT source) OVER (PARTITION BY content) >= 3
 ), led AS MATERIALIZED (
     SELECT *, first_value(row_no) OVER (
         PARTITION BY content ORDER BY chars != leader_chars, doc_id NULLS FIRST) AS leader
@@ -51,7 +51,7 @@ WITH numbered AS MATERIALIZED (
     HAVING count_if(own AND other) >= greatest(10, count_if(own) // 2 + 1, count_if(other) // 2 + 1)
 ), common AS MATERIALIZED (
     SELECT content FROM led ANTI JOIN copies USING (row_no, leader)
-    GROUP BY content HAVING count(DISTINCT source) >= 10
+    GROUP BY content HAVING count(DISTINCT source) >= 3
 ), articles AS (
     SELECT row_no FROM lines JOIN common USING (content) JOIN numbered USING (row_no)
     GROUP BY row_no, length(text)

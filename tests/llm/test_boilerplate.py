@@ -57,6 +57,13 @@ def test_an_article_that_many_longer_pages_quote_stays_whole(spark):
     assert dict(cleaned.select("document.doc_id", "clean_text").collect()) == pages | {20: article}
 
 
+def test_a_corpus_of_three_sources_loses_the_line_that_they_share(spark):
+    pages = {at: prose(at, 40) for at in range(3)}
+    rows = [(at, f"{page}\n{prose(9, 5)}", f"site {at}") for at, page in pages.items()]
+    cleaned = boilerplate.remove_boilerplate(documents(spark, rows))
+    assert dict(cleaned.select("document.doc_id", "clean_text").collect()) == pages
+
+
 def test_an_empty_table_stays_empty(spark):
     assert boilerplate.remove_boilerplate(documents(spark, [])).collect() == []
 
