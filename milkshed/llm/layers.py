@@ -31,11 +31,19 @@ COMPRESSIONS = (
     ("bzip2", (b"BZh",), lambda: bz2.BZ2Decompressor()),
     ("xz", (b"\xfd7zXZ\x00",), lambda: lzma.LZMADecompressor(memlimit=1 << 28)),
 )
-UNREADABLE = re.compile("[\x00-\x08\x0e-\x1f\udc80-\udcff]")
+STREAM_START = re.compile(
+    b"|".join(re.escape(magic) for _, magics, _ in COMPRESSIONS for magic in magics)
+)
+# Streams are fed in pieces, so a false start costs little however much data follows it.
+FED_BYTES = 256
 
 Span = tuple[int, int]
 
 
+class LimitExceeded(Exception):
+    """Unwrapping stopped before the end of a layer."""
+
+
 @dataclass(frozen=True)
 class Layer:
     """A text, made by ``encoding`` from the characters ``source`` of its ``parent`` layer.
@@ -114,24 +122,47 @@ def _base64_runs(layer: Layer) -> Iterator[Layer]:
         for skipped in range(4):
             usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
             data = base64.urlsafe_b64decode(usable + "==")
-            text = data.decode(errors="surrogateescape")
-            if _compression_of(data) or len(UNREADABLE.findall(text)) * 4 <= len(text):
-                yield Layer(text, layer, "base64", run.span())
-
-
-def _compression_of(data: bytes) -> tuple | None:
-    return next((known for known in COMPRESSIONS if data.startswith(known[1])), None)
+            yield Layer(data.decode(errors="surrogateescape"), layer, "base64", run.span())
 
 
 def _inflated(layer: Layer, limit: int) -> Iterator[Layer]:
-    """Streams may follow each other. A cut-off one gives what it holds, a corrupt one nothing."""
+    """Streams may start at any byte. A cut-off or corrupt one gives what it holds up to there."""
     data = layer.text.encode(errors="surrogateescape")
-    while limit >= 0 and (compression := _compression_of(data)):
-        name, _, open_stream = compression
-        stream = open_stream()
+    at = counted = start = 0
+    unread = len(data) + limit
+    while magic := STREAM_START.search(data, at):
+        name, _, open_stream = next(known for known in COMPRESSIONS if magic[0] in known[1])
+        first = magic.start()
+        inflated, used, is_whole = _read_stream(open_stream, memoryview(data)[first:], limit)
+        if inflated:
+            start, counted = start + _characters(data[counted:first]), first
+            end = min(start + _characters(data[first : first + used]), len(layer.text))
+            yield Layer(inflated.decode(errors="surrogateescape"), layer, name, (start, end))
+        limit, unread = limit - len(inflated), unread - used
+        if min(limit, unread) < 0:
+            raise LimitExceeded
+        at = first + (used if is_whole else 1)
+
+
+def _read_stream(open_stream: Callable, data: memoryview, limit: int) -> tuple[bytes, int, bool]:
+    """A stream's content, the number of bytes that gave it, and whether it came to its end.
+
+    A decompressor gives nothing of a piece that it rejects, so that is fed again byte by byte.
+    """
+    damaged = len(data)
+    while True:
+        stream, inflated, used = open_stream(), bytearray(), 0
         try:
-            inflated = stream.decompress(data, limit + 1)
+            while used < len(data) and len(inflated) <= limit and not stream.eof:
+                piece = data[used : used + (FED_BYTES if used < damaged else 1)]
+                inflated += stream.decompress(piece, limit + 1 - len(inflated))
+                used += len(piece)
+            return bytes(inflated), used - len(stream.unused_data), stream.eof
         except (zlib.error, lzma.LZMAError, OSError):
-            return
-        yield Layer(inflated.decode(errors="surrogateescape"), layer, name, (0, len(layer.text)))
-        data, limit = stream.unused_data, limit - len(inflated)
+            if used >= damaged:
+                return bytes(inflated), used, False
+            damaged = used
+
+
+def _characters(data: bytes) -> int:
+    return len(data.decode(errors="surrogateescape"))

@@ -14,7 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from milkshed.llm.layers import BASE64_START, PERCENT_ESCAPE, UNICODE_ESCAPE, Layer, unwrap
+from milkshed.llm.layers import (
+    BASE64_START,
+    PERCENT_ESCAPE,
+    UNICODE_ESCAPE,
+    Layer,
+    LimitExceeded,
+    unwrap,
+)
 from milkshed.llm.tasks import map_texts
 
 MAX_DECODED_BYTES = 32 << 20
@@ -90,13 +97,16 @@ def scan(
             for span in rule.spans(layer.text):
                 (start, end), encodings = layer.trace(*span)
                 found.setdefault((start, order, end), (rule.kind, start, end, encodings))
-        for inner in unwrap(layer, budget):
-            content = inner.text.encode(errors="surrogateescape")
-            if (budget := budget - len(content)) < 0:
-                break
-            # The same content from the same place closes a cycle, or repeats another route to it.
-            state = hashlib.sha256(content).digest(), inner.trace(0, len(inner.text))[0]
-            if content and state not in seen:
-                seen.add(state)
-                worklist.append(inner)
+        try:
+            for inner in unwrap(layer, budget):
+                content = inner.text.encode(errors="surrogateescape")
+                if (budget := budget - len(content)) < 0:
+                    break
+                # The same content from the same place closes a cycle, or repeats another route.
+                state = hashlib.sha256(content).digest(), inner.trace(0, len(inner.text))[0]
+                if content and state not in seen:
+                    seen.add(state)
+                    worklist.append(inner)
+        except LimitExceeded:
+            budget = -1
     return [found[place] for place in sorted(found)], budget >= 0

@@ -88,6 +88,29 @@ def test_base64_behind_a_path_and_the_same_blob_twice():
     assert len(scan(f"host/a/{blob} and {blob}")[0]) == 2
 
 
+@pytest.mark.parametrize("inner", [[], ["url"], ["unicode"], ["base64"]])
+def test_a_key_in_a_mostly_binary_blob(inner):
+    hidden, noise = WRAPPERS[inner[0]](KEY) if inner else KEY, bytes(range(128, 192)) * 9
+    blob = in_base64(noise + hidden.encode() + noise)
+    assert scan(blob) == ([("access", 0, len(blob), ["base64", *inner])], True)
+
+
+@pytest.mark.parametrize("name", [name for name in WRAPPERS if " " in name])
+@pytest.mark.parametrize("folder", ["download", "files", "export", "archive"])
+def test_a_compressed_stream_behind_a_path(name, folder):
+    text = f"https://host.example/{folder}/{WRAPPERS[name](f'{KEY} ' * 20)}".replace("\n", "")
+    assert scan(text) == ([("access", text.index("example"), len(text), name.split())], True)
+
+
+def test_false_starts_and_damage_hide_no_stream():
+    packed = gzip.compress(f"{KEY} ".encode() * 20, mtime=0)
+    assert len(scan(in_base64(b"x^BZh\x1f\x8b" * 50 + packed))[0]) == 1
+    # The checksum is spoiled on purpose, made up for the test.
+    assert len(scan(in_base64(packed[:-8] + bytes(8)))[0]) == 1
+    endless_headers = in_base64(b"\x1f\x8b\x08\x08" * 5_000)
+    assert scan(endless_headers, max_decoded_bytes=10_000) == ([], False)
+
+
 def test_a_layer_that_unwraps_to_itself_ends_the_search(monkeypatch):
     def mirror(layer, _):
         yield Layer(layer.text[::-1], layer, "mirror", (0, len(layer.text)))
