@@ -6,6 +6,7 @@ its exact edit distance. The corpus is only scanned: the items' index is sent to
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ LEAK = pa.struct(
 )
 LEAKS = f"array<struct<{', '.join(f'{field.name}: bigint' for field in LEAK)}>>"
 INDEXED_CHARACTERS = 1_000_000
+WORD_OR_SIGN = re.compile(r"\w+|\S")
+INSIDE_WORD = re.compile(r"(?<=\w)\w")
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,7 @@ class LeakRule:
     with the most edits allowed at least at the rate ``recall``.
     """
 
-    edit_share: float = 0.05
+    edit_share: float = 0.1
     recall: float = 0.9
     min_line_chars: int = 40
 
@@ -59,7 +62,7 @@ def find_leaks(
 
     A leak gives the ``item_id``, the ``line_no`` from 1 if only that line leaked, the ``edits``,
     and its span in code points. Null and empty texts leak nothing, and repeated rows stay repeated.
-    Null items, and those under 24 characters, which clean texts contain by chance, match nothing.
+    Items under 24 characters match only unedited and as whole words, null and blank ones never.
 
     One index holds about ``indexed_characters`` of items, which bounds what is broadcast. A larger
     benchmark takes one scan of the corpus for each such share, and a join to gather their leaks.
@@ -108,16 +111,19 @@ class Matcher:
     """Finds candidates in the index and keeps those that are within the allowed edit distance."""
 
     def __init__(self, passages: Sequence[Passage], rule: LeakRule):
-        self._passages = sorted(passages, key=lambda passage: passage.text)
+        self._short = _ShortPassages([x for x in passages if len(x.text) < SHORTEST_PASSAGE])
+        long = (passage for passage in passages if len(passage.text) >= SHORTEST_PASSAGE)
+        self._passages = sorted(long, key=lambda passage: passage.text)
         symbols = [symbols_of(_code_points(passage.text)) for passage in self._passages]
         self._allowed = allowed_edits(list(map(len, symbols)), rule.edit_share).tolist()
-        self._index = LeakIndex(symbols, rule.edit_share, rule.recall)
+        self._index = LeakIndex(symbols, rule.edit_share, rule.recall) if symbols else None
 
     def leaks(self, texts: pa.Array) -> pa.Array:
-        stream, leaks = _Stream(texts), [[] for _ in range(len(texts))]
-        starts = defaultdict(list)
-        for number, start, window in self._index.candidates(symbols_of(stream.codes)):
-            starts[stream.row_at(window), number].append(start)
+        stream, starts = _Stream(texts), defaultdict(list)
+        leaks = [list(self._short.leaks(stream, row)) for row in range(len(texts))]
+        if self._index:
+            for number, start, window in self._index.candidates(symbols_of(stream.codes)):
+                starts[stream.row_at(window), number].append(start)
         for (row, number), places in sorted(starts.items()):
             leaks[row] += self._confirmed(stream, row, number, places)
         return pa.array(map(_outermost, leaks), pa.list_(LEAK))
@@ -138,6 +144,29 @@ class Matcher:
                 yield passage.item_id, passage.line_no, edits, *span
 
 
+class _ShortPassages:
+    """Passages too short for a window, which are looked up by their first word."""
+
+    def __init__(self, passages: Sequence[Passage]):
+        self._by_text, self._lengths = defaultdict(list), defaultdict(set)
+        for passage in passages:
+            self._by_text[passage.text].append(passage)
+            self._lengths[WORD_OR_SIGN.match(passage.text)[0]].add(len(passage.text))
+
+    def leaks(self, stream: "_Stream", row: int) -> Iterator[tuple]:
+        if not self._by_text:
+            return
+        low = stream.bounds[row]
+        text = stream.text(low, stream.bounds[row + 1])
+        for word in WORD_OR_SIGN.finditer(text):
+            for length in self._lengths.get(word[0], ()):
+                start, end = word.start(), word.start() + length
+                if end <= len(text) and not INSIDE_WORD.match(text, end):
+                    for passage in self._by_text.get(text[start:end], ()):
+                        first, last = (stream.original(row, low + at) for at in (start, end - 1))
+                        yield passage.item_id, passage.line_no, 0, first, last + 1
+
+
 class _Stream:
     """Texts end to end as lower-case code points, with one space for each run of white space."""
 
@@ -170,7 +199,7 @@ def _passages(items: Sequence[tuple[int, str]], rule: LeakRule) -> Iterator[Pass
     for item_id, text in items:
         stream = _Stream(pa.array([text, *text.split("\n")]))
         whole, *lines = (stream.text(*span).strip() for span in pairwise(stream.bounds))
-        if len(whole) >= SHORTEST_PASSAGE:
+        if whole:
             yield Passage(item_id, None, whole)
         for line_no, line in enumerate(lines, 1):
             if max(rule.min_line_chars, SHORTEST_PASSAGE) <= len(line) < len(whole):

@@ -5,8 +5,9 @@ A text has a window at every few characters; the passages are indexed at every s
 an unedited copy always has a window with exactly the keys of its passage. For edited copies, walks
 are added until trial copies with the most edits allowed are found at the target rate.
 
-Embedding is costly, so a window is first checked by counting: k edits destroy at most k * q of a
-passage's q-grams, and a stretch of text with too few of the group's q-grams cannot hold a copy.
+Embedding is costly, so a window is first checked by counting. Of a passage's q-grams that do not
+overlap, k edits destroy at most k and shift the others by at most k against each other. A stretch
+of text that lacks these survivors cannot hold a copy.
 """
 
 import math
@@ -23,6 +24,9 @@ SHORTEST_PASSAGE = WINDOW_WIDTHS[0] + STRIDE
 # A longer passage is indexed in pieces, of which at least one has no more than its share of edits.
 LONGEST_PIECE = 400
 LONGEST_GRAM = 12
+# So many grams in their places hardly occur by chance, so a piece's commonest need no index.
+SURVIVING_GRAMS = 4
+COUNTED_SYMBOLS = 1 << 16
 WALKS_PER_TRY = 4
 TRIAL_COPIES = 300
 
@@ -45,36 +49,70 @@ class LeakIndex:
         self._owners, self._offsets = np.array(owners), np.array(offsets)
         lengths = np.array([len(piece) for piece in pieces])
         edits = allowed_edits(lengths, edit_share)
-        # The longest grams of which every copy keeps enough to cover a quarter of its length.
-        self._gram = int(min(LONGEST_GRAM, np.min((lengths * 3 // 4 + 1) // (edits + 1))))
-        self._gram_bits = min(int(lengths.sum()).bit_length() + 5, 24)
-        self._groups_of_gram = np.zeros(1 << self._gram_bits, np.uint16)
+        self._grams = _Grams(pieces, lengths, edits)
         self._groups = []
         widths = np.array(WINDOW_WIDTHS)[np.digitize(lengths - STRIDE + 1, WINDOW_WIDTHS) - 1]
-        for bit, width in enumerate(np.unique(widths).tolist()):
+        self._edits, self._widths = edits, widths
+        for width in np.unique(widths).tolist():
             members = np.flatnonzero(widths == width)
-            for member in members:
-                self._groups_of_gram[self._gram_slots(pieces[member])] |= 1 << bit
             tables = _Tables(width, [pieces[member] for member in members], edits[members], recall)
-            needed = np.min((lengths + 1 - (edits + 1) * self._gram)[members])
-            self._groups.append((members, tables, needed, np.max((lengths + edits)[members])))
+            self._groups.append((width, members, tables))
 
     def candidates(self, symbols: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """For each collision: the passage, and where its copy and the window would start."""
-        marks = self._groups_of_gram.take(self._gram_slots(symbols))
-        marked = np.flatnonzero(marks)
-        marks = marks[marked]
-        for bit, (members, tables, needed, span) in enumerate(self._groups):
-            grams = marked[marks & 1 << bit != 0]
-            first, last = grams[: max(len(grams) - needed + 1, 0)], grams[needed - 1 :]
-            earliest = last + self._gram - span
-            is_dense = earliest <= first
-            windows = _windows_between(np.maximum(earliest[is_dense], 0), first[is_dense] + STRIDE)
-            starts, member, shifts = tables.collisions(symbols, windows)
+        suspects, places = self._grams.possible_copies(symbols)
+        for width, members, tables in self._groups:
+            near = np.unique(places[self._widths[suspects] == width])
+            slack = self._edits[members].max()
+            windows = _windows_between(np.maximum(near - slack, 0), near + slack + STRIDE)
+            starts, member, shifts = tables.collisions(symbols, windows[windows < len(symbols)])
             pieces = members[member]
             copies = starts - shifts - self._offsets[pieces]
             yield from zip(self._owners[pieces].tolist(), copies.tolist(), starts.tolist())
 
+
+class _Grams:
+    """The rarest q-grams that tile each piece, so many that a few survive the edits allowed."""
+
+    def __init__(self, pieces: list[np.ndarray], lengths: np.ndarray, edits: np.ndarray):
+        # The longest grams of which every copy keeps two.
+        self._gram = int(min(LONGEST_GRAM, np.min(lengths // (edits + 2))))
+        self._gram_bits = min(int(lengths.sum()).bit_length() + 4, 24)
+        self._edits = edits
+        self._needed = np.minimum(lengths // self._gram - edits, SURVIVING_GRAMS)
+        grams, kept = list(map(self._gram_slots, pieces)), edits + self._needed
+        known, counts = np.unique(np.concatenate(grams), return_counts=True)
+        offsets = [
+            counts[known.searchsorted(own[:: self._gram])].argsort(stable=True)[:most] * self._gram
+            for own, most in zip(grams, kept)
+        ]
+        slots = np.concatenate([own[at] for own, at in zip(grams, offsets)])
+        order = np.argsort(slots)
+        # Adding a gram's place in a text to its entry gives the piece and where its copy starts.
+        owners = np.repeat(np.arange(len(pieces)), kept)
+        self._entries = ((owners << 32) + LONGEST_PIECE - np.concatenate(offsets))[order]
+        used, sizes = np.unique(slots, return_counts=True)
+        self._bounds = bounds_of(sizes)
+        self._list_of_slot = np.zeros(1 << self._gram_bits, np.min_scalar_type(len(used)))
+        self._list_of_slot[used] = np.arange(1, len(used) + 1)
+
+    def possible_copies(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces and places, such that every copy starts within its piece's edits of a place."""
+        found = [np.empty((2, 0), np.int64)]
+        for low in range(0, len(symbols), COUNTED_SYMBOLS):
+            stretch = symbols[low : low + COUNTED_SYMBOLS + 2 * LONGEST_PIECE]
+            lists = self._list_of_slot.take(self._gram_slots(stretch))
+            at = np.flatnonzero(lists)
+            first = self._bounds[lists[at] - 1]
+            sizes = self._bounds[lists[at]] - first
+            votes = np.sort(self._entries[ranges(first, sizes)] + np.repeat(at, sizes))
+            pieces = votes >> 32
+            last = np.arange(len(votes)) + self._needed[pieces] - 1
+            is_close = votes.take(last, mode="clip") - votes <= self._edits[pieces]
+            pieces, places = np.divmod(votes[is_close & (last < len(votes))], 1 << 32)
+            found.append(np.stack([pieces, np.maximum(low + places - LONGEST_PIECE, 0)]))
+        return tuple(np.hstack(found))
+
     def _gram_slots(self, symbols: np.ndarray) -> np.ndarray:
         count = max(len(symbols) - self._gram + 1, 0)
         hashes = np.zeros(count, np.uint32)

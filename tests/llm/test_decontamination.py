@@ -1,4 +1,5 @@
 import random
+import re
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -55,9 +56,30 @@ def test_copies_with_the_most_edits_allowed_reach_the_target_recall():
 
     assert share_found(0) == 1
     assert share_found(0.05) >= 0.9
+    assert share_found(0.1) >= 0.9
     assert share_found(0.25) == 0
 
 
+def test_items_with_replaced_words_or_without_their_end_are_leaks():
+    items = [prose(at, 30 + at) for at in range(20)]
+    matcher = Matcher([Passage(at, None, text) for at, text in enumerate(items)], LeakRule())
+    # Both kinds of damage are made up for the test.
+    reworded = [re.sub(r" \w{6} ", " zzzzzz ", item, count=2) for item in items]
+    shortened = [item[: len(item) - len(item) // 10] for item in items]
+    for copies in (reworded, shortened):
+        found = matcher.leaks(pa.array(f"{prose(99, 9)} {copy} {prose(98, 9)}" for copy in copies))
+        assert sum(map(bool, found.to_pylist())) >= 0.9 * len(items)
+
+
+def test_short_items_match_as_whole_words():
+    items = [Passage(1, None, "capital of peru"), Passage(2, None, "(2 + 2)?")]
+    texts = ["é  Capital \t of PERU.", "capital of perugia", "xcapital of peru"]
+    texts += ["capital ", "of peru", "is(2 + 2)?4"]
+    found = Matcher(items, LeakRule()).leaks(pa.array(texts)).to_pylist()
+    spans = [[(leak["item_id"], leak["start"], leak["end"]) for leak in own] for own in found]
+    assert spans == [[(1, 3, 20)], [], [], [], [], [(2, 2, 10)]]
+
+
 def test_leaks_are_located_in_odd_rows_with_any_number_of_shares(spark):
     question, answer, other = prose(1, 20), prose(2, 12), prose(3, 30)
     items = [(1, f"{question}\n{answer}"), (2, other), (2, other), (3, None), (4, ""), (5, "ka")]
@@ -70,11 +92,14 @@ def test_leaks_are_located_in_odd_rows_with_any_number_of_shares(spark):
         None: [(1, None, 0, 0, len(items[0][1]))],
         4: [(1, 1, 0, len(filler) + 1, end)],
     }
+    for key, text in dict(rows).items():
+        short = [(5, None, 0, *match.span()) for match in re.finditer(r"(?i)\bka\b", text or "")]
+        expected[key] = in_order(expected.get(key, []) + short)
     for indexed_characters in (10_000, 150):
         found = decontamination.find_leaks(
             documents(spark, rows), benchmark(spark, items), indexed_characters=indexed_characters
         ).selectExpr("document.doc_id", "leaks")
-        assert in_order((key, list(map(tuple, own))) for key, own in found.collect()) == in_order(
+        assert in_order((key, in_order(own)) for key, own in found.collect()) == in_order(
             (key, expected.get(key, [])) for key, _ in rows
         )
 
