@@ -22,8 +22,6 @@ GOVERNED_BY = np.repeat(range(5), (*LARGEST_ORDER, 1))
 NEEDS_SIZE = np.concatenate([np.arange(1, size + 1) for size in (*LARGEST_ORDER, 1)])
 STABILITY_MARGIN = 0.999
 SMALLEST_VARIANCE = 1e-24
-# An order with too many terms can drift for hundreds of steps. A winner that was stopped says so.
-MAX_STEPS = 50
 
 
 def search_orders(rows: list[dict]) -> list[dict]:
@@ -99,6 +97,20 @@ def _used(orders):
 
 def _fit(w, observed, orders, hints):
     """AIC, parameters, residuals and convergence of one order per row. Unstable fits never win."""
+    months, used = observed.sum(axis=1), _used(orders)
+    starts, bound = np.stack([np.zeros_like(hints), hints]), np.where(used, np.inf, 0)
+    starts[..., -1] = w.sum(axis=1) / months
+    x, errors, converged, stable = _converge(w, observed, starts * used, bound)
+    variance = np.maximum((errors * errors).sum(axis=1) / months, SMALLEST_VARIANCE)
+    aic = months * (np.log(2 * np.pi * variance) + 1) + 2 * (used.sum(axis=1) + 1)
+    return np.where(stable, aic, np.inf), x, errors, converged
+
+
+def _converge(w, observed, starts, bound):
+    """Stable fits go on until they converge, so that no order competes with an unfinished AIC.
+
+    A fit that a whole run of the solver leaves unstable has failed: there it may drift on and on.
+    """
 
     def residuals(x, at):
         *weights, [mu] = np.split(np.moveaxis(x, -1, 0).copy(), ENDS)
@@ -108,16 +120,13 @@ def _fit(w, observed, orders, hints):
     def jacobian(x, at, errors):
         return _slopes(x, errors, observed[at])
 
-    months, used = observed.sum(axis=1), _used(orders)
-    starts, bound = np.stack([np.zeros_like(hints), hints]), np.where(used, np.inf, 0)
-    starts[..., -1] = w.sum(axis=1) / months
-    x, errors, converged = minimise(residuals, jacobian, starts * used, -bound, bound, MAX_STEPS)
-
+    x, errors, converged = minimise(residuals, jacobian, starts, -bound, bound)
     ar, ma, seasonal_ar, seasonal_ma, _ = np.split(x, ENDS, axis=1)
     stable = _is_stable(ar) & _is_stable(-ma) & _is_stable(seasonal_ar) & _is_stable(-seasonal_ma)
-    variance = np.maximum((errors * errors).sum(axis=1) / months, SMALLEST_VARIANCE)
-    aic = months * (np.log(2 * np.pi * variance) + 1) + 2 * (used.sum(axis=1) + 1)
-    return np.where(stable, aic, np.inf), x, errors, converged
+    if (left := stable & ~converged).any():
+        finished = _converge(w[left], observed[left], x[left][None], bound[left])
+        x[left], errors[left], converged[left], stable[left] = finished
+    return x, errors, converged, stable
 
 
 def _slopes(x, errors, observed):

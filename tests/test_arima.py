@@ -8,6 +8,8 @@ from statistics import NormalDist, fmean, median
 import numpy as np
 import pytest
 
+from milkshed.estimators import arima as estimator
+from milkshed.estimators import least_squares
 from milkshed.estimators.arima import search_orders
 from milkshed.operators import arima
 from milkshed.queries import model_search, saved_models
@@ -155,6 +157,24 @@ def test_a_series_gets_the_same_model_alone_or_among_others():
             np.testing.assert_equal(together, search_orders([row])[0])
 
 
+@pytest.mark.parametrize("steps_per_run", [least_squares.MAX_STEPS, 5])
+def test_no_order_competes_with_an_unfinished_fit(monkeypatch, steps_per_run):
+    fit, competing = estimator._fit, []
+
+    def recorded(*args, **kwargs):
+        aic, _, _, converged = fits = fit(*args, **kwargs)
+        competing.extend(converged[np.isfinite(aic)])
+        return fits
+
+    monkeypatch.setattr(estimator, "_fit", recorded)
+    monkeypatch.setattr(least_squares, "MAX_STEPS", steps_per_run)
+    walks = (np.random.default_rng(seed).standard_normal(48).cumsum() for seed in range(20))
+    series = [np.sin(np.arange(48) * np.pi / 6) + 0.1 * walk for walk in walks]
+    with np.errstate(all="ignore"):
+        search_orders([{"w": w, "allows_constant": True} for w in series])
+    assert competing and all(competing)
+
+
 def test_a_searched_model_replays_to_its_own_variance(spark):
     series = packed(
         spark, seasonal=seasonal_volumes(144, seed=1), walk=simulate(2, 90, ma=[0.6]).cumsum()
