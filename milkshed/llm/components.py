@@ -51,7 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _rewire(links: pa.Table | pa.RecordBatch, parts: int, home: int) -> pa.Table:
     ends = np.stack([links["node"].to_numpy(), links["parent"].to_numpy()]).astype(np.int64)
     nodes, (low, high) = np.unique(np.sort(ends, axis=0), return_inverse=True)
-    root, part = _roots(len(nodes), low, high), (mix(nodes) % np.uint64(parts)).astype(np.int32)
+    root, part = local_roots(len(nodes), low, high), (mix(nodes) % np.uint64(parts)).astype(np.int32)
     _, heads, star = np.unique(root * parts + part, return_index=True, return_inverse=True)
     own = np.arange(len(nodes))
     parent = np.where(heads[star] == own, root, heads[star])
@@ -67,7 +67,7 @@ def _rewire(links: pa.Table | pa.RecordBatch, parts: int, home: int) -> pa.Table
     return pa.table(stars).filter(root != own)
 
 
-def _roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def local_roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Hook every tree under its smallest neighbour and flatten it, until the links are inside."""
     root = np.arange(count)
     while not np.array_equal(a := root[one], b := root[other]):

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milkshed.llm.routing import SCORED_CELLS, Router, fit_router
-from milkshed.llm.tasks import bounds_of, lists, share
+from milkshed.llm.tasks import bounds_of, extended, lists, share
+from milkshed.llm.vectors import HAS_DIRECTION, drawn, matrix
 from milkshed.skew import task_count
 from milkshed.sources.scratch import materialize, rereadable
 from milkshed.workers import map_batches
@@ -51,15 +52,15 @@ def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> VectorInd
     """Index every row of ``vec_id`` and ``embedding``; a larger sample gives more partitions."""
     usable = rereadable(_usable(vectors))
     width = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
-    sample = _matrix(_drawn(usable, sample_rows, "fit")["embedding"], width)
+    sample = matrix(drawn(usable, sample_rows, "fit")["embedding"], width)
     sample = sample if len(sample) else np.ones((1, width))
     router = fit_router(sample, max(len(sample) // SAMPLE_ROWS_PER_PARTITION, 1))
 
     def place(batch, arrow_schema):
-        homes = router.home(_matrix(batch["embedding"], width)).astype(np.int32)
+        homes = router.home(matrix(batch["embedding"], width)).astype(np.int32)
         yield pa.record_batch([*batch.columns, homes], schema=arrow_schema)
 
-    placed = materialize(map_batches(usable, place, _extended(usable, "partition int")))
+    placed = materialize(map_batches(usable, place, extended(usable, "partition int")))
     return VectorIndex(router, placed, _counts(placed, router.partitions))
 
 
@@ -80,7 +81,7 @@ def search(
     probes = 1 + int(np.searchsorted(measure_recall(index, k), recall))
 
     def route(batch, arrow_schema):
-        ranked = router.ranked(_matrix(batch["embedding"], width))
+        ranked = router.ranked(matrix(batch["embedding"], width))
         rows_before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
         visited = ((np.arange(len(sizes)) < probes) | (rows_before <= k)) & (sizes[ranked] > 0)
         visits = lists(ranked[visited].astype(np.int32), bounds_of(visited.sum(axis=1)))
@@ -90,7 +91,7 @@ def search(
         return pa.concat_tables(_best_matches(visitors, residents, width, k))
 
     asking = _usable(queries)
-    routed = materialize(map_batches(asking, route, _extended(asking, "visits array<int>")))
+    routed = materialize(map_batches(asking, route, extended(asking, "visits array<int>")))
     visitors = routed.selectExpr("vec_id", "embedding", "explode(visits) AS partition")
     row_blocks, query_blocks = (
         np.maximum(np.ceil(counts / block_rows), 1).astype(int)
@@ -108,7 +109,7 @@ def search(
 
 def measure_recall(index: VectorIndex, k: int, trials: int = TRIAL_QUERIES) -> np.ndarray:
     """The share of true neighbours that 1, 2, 3... probes find, for ``trials`` indexed vectors."""
-    width, asked = index.width, _drawn(index.vectors, trials, "trial")
+    width, asked = index.width, drawn(index.vectors, trials, "trial")
     shared = share(index.vectors.sparkSession, asked)
 
     def brute_force(batch, _):
@@ -119,27 +120,15 @@ def measure_recall(index: VectorIndex, k: int, trials: int = TRIAL_QUERIES) -> n
     truth = _nearest(matches, k).select("query_id", "partition").toArrow()
     if not len(truth):
         return np.ones(len(index.sizes))
-    turn_of = np.argsort(index.router.ranked(_matrix(asked["embedding"], width)), axis=1)
+    turn_of = np.argsort(index.router.ranked(matrix(asked["embedding"], width)), axis=1)
     query = pc.index_in(truth["query_id"], asked["vec_id"].combine_chunks()).to_numpy()
     turns = turn_of[query, truth["partition"].to_numpy()]
     return np.cumsum(np.bincount(turns, minlength=len(index.sizes))) / len(turns)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    is_finite = "forall(embedding, x -> coalesce(abs(x) < double('Infinity'), false))"
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding")
-    return rows.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
-
-
-def _drawn(vectors: DataFrame, rows: int, purpose: str) -> pa.Table:
-    """At most ``rows`` vectors, by a hash of their id. Tasks send only about twice as many."""
-    draw, total = F.pmod(F.xxhash64("vec_id", F.lit(purpose)), F.lit(1 << 40)), vectors.count()
-    thinned = vectors.where(draw / (1 << 40) * total < 2 * rows)
-    return thinned.orderBy(draw, "vec_id").limit(rows).toArrow()
-
-
-def _extended(frame: DataFrame, columns: str) -> StructType:
-    return StructType([*frame.schema.toNullable(), *StructType.fromDDL(columns)])
+    return rows.where(f"vec_id IS NOT NULL AND {HAS_DIRECTION}")
 
 
 def _counts(frame: DataFrame, partitions: int) -> np.ndarray:
@@ -166,13 +155,6 @@ def _nearest(matches: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).dropDuplicates(["query_id", "rank"])
 
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    lengths = np.asarray(pc.list_value_length(embeddings))
-    matrix = np.zeros((len(lengths), lengths.max(initial=width)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = np.asarray(pc.list_flatten(embeddings))
-    return matrix[:, :width]
-
-
 def _best_matches(queries: pa.Table, rows: pa.Table, width: int, k: int) -> Iterator[pa.Table]:
     """Each query's ``k`` best of ``rows``, and any within rounding of them, scored exactly.
 
@@ -180,12 +162,12 @@ def _best_matches(queries: pa.Table, rows: pa.Table, width: int, k: int) -> Iter
     are then added up in one fixed order, which gives equal vectors equal scores.
     """
     rows = rows.sort_by("vec_id")
-    vectors = _matrix(rows["embedding"], width)
+    vectors = matrix(rows["embedding"], width)
     useful = _first_copies(vectors, rows["vec_id"].to_numpy(), k + 1)
     rows, vectors = rows.take(useful), vectors[useful]
     ids, step = rows["vec_id"].to_numpy(), math.ceil(SCORED_CELLS / max(len(rows), k * width))
     for at in range(0, max(len(queries), 1), step):
-        asked = _matrix(queries["embedding"][at : at + step], width)
+        asked = matrix(queries["embedding"][at : at + step], width)
         query_ids = queries["vec_id"][at : at + step].to_numpy()
         is_other = query_ids[:, None] != ids
         rough = np.where(is_other, asked @ vectors.T, -np.inf)

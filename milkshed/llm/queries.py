@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from milkshed.llm import (
     boilerplate,
     bpe,
+    conversations,
     corpus,
     decontamination,
     jaccard,
@@ -23,7 +24,9 @@ from milkshed.llm import (
     neighbours,
     quality,
     secret_scan,
+    spelling,
     toxicity,
+    vector_copies,
     warc,
 )
 from milkshed.llm.corpus import LABEL_FOLD, LANGUAGE_FOLD, is_held_out, read, training_labels
@@ -130,6 +133,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(judged.withColumn("offending", F.expr(spans)), 0.7, "offending")
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation after the cheapest edits that give it a legal order of roles."""
+    messages = read(spark, data_dir, "conversations")
+    return conversations.repaired(conversations.plan_repairs(messages), messages)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' words, each with the more usual spelling that is one edit away."""
+    return spelling.group_variants(spelling.words_of(read(spark, data_dir, "documents")))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group under a cosine of 0.98, among those with its label."""
+    return vector_copies.similar_groups(read(spark, data_dir, "embeddings"), within="label")
+
+
 def _listed(structs: str, *fields: str) -> str:
     """SQL for an array of structs as text, with colons between fields and commas between them."""
     values = ", ".join(f"entry.{field}" for field in fields)

@@ -32,14 +32,18 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace the ``text`` column by the ``results`` columns that ``compute`` makes of it."""
-    kept = frame.drop("text").schema.toNullable()
 
     def convert(batch, arrow_schema):
         others = batch.drop_columns("text")
         for rows, texts in text_slices(batch["text"], slice_bytes):
             yield pa.record_batch([*others[rows].columns, *compute(texts)], schema=arrow_schema)
 
-    return map_batches(frame, convert, StructType([*kept, *StructType.fromDDL(results)]))
+    return map_batches(frame, convert, extended(frame.drop("text"), results))
+
+
+def extended(frame: DataFrame, columns: str) -> StructType:
+    """The schema of a step that passes on the columns of ``frame`` and adds some."""
+    return StructType([*frame.schema.toNullable(), *StructType.fromDDL(columns)])
 
 
 def text_function(compute: Callable[[pa.Array], Sequence], result: str) -> Callable[..., Column]:
