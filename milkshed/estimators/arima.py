@@ -3,7 +3,8 @@
 The series arrive already differenced. Models are fitted by conditional sum of squares, with
 everything before the first month taken as zero, which is how saved models are replayed too.
 An order is (p, q, seasonal p, seasonal q, constant). A parameter vector has room for the largest
-order, and ends with the constant.
+order, and ends with the constant. It gives each polynomial by its partial autocorrelations (Jones
+1980), so the solver's simple bounds keep every trial stationary and invertible.
 """
 
 import numpy as np
@@ -21,19 +22,25 @@ ENDS = np.cumsum(LARGEST_ORDER)
 GOVERNED_BY = np.repeat(range(5), (*LARGEST_ORDER, 1))
 NEEDS_SIZE = np.concatenate([np.arange(1, size + 1) for size in (*LARGEST_ORDER, 1)])
 STABILITY_MARGIN = 0.999
+BOUNDS = np.array([*[STABILITY_MARGIN] * ENDS[-1], np.inf])
 SMALLEST_VARIANCE = 1e-24
+# After so many steps, the series whose fits have converged move on beside those that have not.
+STEPS_PER_TURN = 8
 
 
 def search_orders(rows: list[dict]) -> list[dict]:
-    """The lowest-AIC model found for each row's differenced series ``w``."""
+    """The lowest-AIC model found for each row's differenced series ``w``.
+
+    A row that has an ``order`` gets that one, or no model if it cannot be fitted.
+    """
     return in_blocks(rows, lambda row: (padded_width(len(row["w"])),), _search_block, 128)
 
 
 def search_and_replay(rows: list[dict]) -> list[dict]:
     """The same models with their residuals and forecasts, which saves a second trip to Python."""
     models = search_orders(rows)
-    replays = replay_models([row | model for row, model in zip(rows, models)])
-    return [replay | model for replay, model in zip(replays, models)]
+    replays = iter(replay_models([row | model for row, model in zip(rows, models) if model]))
+    return [model and next(replays) | model for model in models]
 
 
 def _search_block(rows, width):
@@ -41,48 +48,64 @@ def _search_block(rows, width):
     months = observed.sum(axis=1)
     scale = np.sqrt((w * w).sum(axis=1) / months)
     scale[scale == 0] = 1
-    w /= scale[:, None]
+    best, tried, aic, x, errors = _search(rows, w / scale[:, None], observed)
 
-    best, tried, converged = [None] * len(rows), [set() for _ in rows], [False] * len(rows)
-    aic, x, errors = np.full(len(rows), np.inf), np.zeros((len(rows), len(NEEDS_SIZE))), w.copy()
-    wanted = [
-        {(*order, int(row["allows_constant"])) for order in FIRST_ORDERS} | {(0, 0, 0, 0, 0)}
-        for row in rows
-    ]
-    while any(wanted):
-        owners = [at for at, new in enumerate(wanted) for _ in new]
-        orders = [order for new in wanted for order in sorted(new)]
-        fits = _fit(w[owners], observed[owners], orders, hints=x[owners])
-        for at, order, new_aic, new_x, new_errors, finished in zip(owners, orders, *fits):
-            tried[at].add(order)
-            if new_aic < aic[at]:
-                best[at], aic[at], x[at], errors[at] = order, new_aic, new_x, new_errors
-                converged[at] = bool(finished)
-        wanted = [
-            _neighbours(order, row["allows_constant"]) - seen
-            for order, row, seen in zip(best, rows, tried)
-        ]
-
-    used, variance = _used(best), (errors * errors).sum(axis=1) / months
-    spread = standard_errors(_slopes(x, errors, observed), used, variance)
-    x[:, -1], spread[:, -1] = x[:, -1] * scale, spread[:, -1] * scale
+    used, weights = _used([order or (0,) * 5 for order in best]), _weights(x)
+    on_bound = (np.abs(x) >= BOUNDS) @ (GOVERNED_BY[:, None] == GOVERNED_BY)
+    variance = (errors * errors).sum(axis=1) / months
+    spread = standard_errors(_slopes(weights, errors, observed), used & ~on_bound, variance)
+    weights[:, -1], spread[:, -1] = weights[:, -1] * scale, spread[:, -1] * scale
     for at, order in enumerate(best):
-        parts = np.split(x[at], ENDS)
+        if order is None:
+            yield {}
+            continue
+        parts = np.split(weights[at], ENDS)
         yield {
             **{name: part[:size] for name, part, size in zip(POLYNOMIALS, parts, order)},
-            "mu": x[at, -1],
+            "mu": weights[at, -1],
             "has_constant": bool(order[-1]),
             "std_errors": spread[at, used[at]],
             "sigma2": variance[at] * scale[at] ** 2,
             "aic": aic[at] + 2 * months[at] * np.log(scale[at]),
             "models_tried": len(tried[at]),
-            "converged": converged[at],
+            "converged": True,
         }
 
 
-def _neighbours(order, allows_constant):
-    *sizes, constant = order
-    near = {(*sizes, 1 - constant)} if allows_constant else set()
+def _search(rows, w, observed):
+    """Each series' best order, the orders tried, and the winner's AIC, parameters and residuals.
+
+    A fit stays among the ``running`` until it has converged, and only then does it compete.
+    """
+    regression = _Regression(w, observed)
+    best, tried = [None] * len(rows), [set() for _ in rows]
+    aic, x, errors = np.full(len(rows), np.inf), np.zeros((len(rows), len(NEEDS_SIZE))), w.copy()
+    running, idle = {}, range(len(rows))
+    while True:
+        due = [(at, new) for at in idle for new in sorted(_next(rows[at], best[at]) - tried[at])]
+        running |= zip(due, regression.starts(due, hints=x))
+        if not running:
+            return best, tried, aic, x, errors
+        owners, orders = map(list, zip(*running))
+        fits = _fit(w[owners], observed[owners], orders, np.array(list(running.values())))
+        running = {}
+        for at, order, new_aic, new_x, new_errors, converged in zip(owners, orders, *fits):
+            tried[at].add(order)
+            if not converged:
+                running[at, order] = new_x
+            elif new_aic < aic[at]:
+                best[at], aic[at], x[at], errors[at] = order, new_aic, new_x, new_errors
+        idle = sorted(set(owners) - {at for at, _ in running})
+
+
+def _next(row, best):
+    """The orders to try for a series whose best so far is ``best``."""
+    if "order" in row:
+        return {tuple(row["order"].tolist())}
+    if best is None:
+        return {(*order, int(row["allows_constant"])) for order in FIRST_ORDERS} | {(0,) * 5}
+    *sizes, constant = best
+    near = {(*sizes, 1 - constant)} if row["allows_constant"] else set()
     for move in MOVES:
         for sign in (1, -1):
             moved = [size + sign * by for size, by in zip(sizes, move)]
@@ -95,59 +118,109 @@ def _used(orders):
     return np.array(orders)[:, GOVERNED_BY] >= NEEDS_SIZE
 
 
-def _fit(w, observed, orders, hints):
-    """AIC, parameters, residuals and convergence of one order per row. Unstable fits never win."""
+class _Regression:
+    """Start values after Hannan and Rissanen (1982).
+
+    The residuals of a long autoregression stand in for the unknown shocks. That makes every order
+    a linear regression on some of the same columns, whose products are taken once per series.
+    """
+
+    def __init__(self, w, observed):
+        self._w, self._observed, self._mean = w, observed, w.sum(axis=1) / observed.sum(axis=1)
+        centred = (w - self._mean[:, None]) * observed
+        past = _lagged([(centred, lag) for lag in (*range(1, SEASON + 3), 2 * SEASON)], observed)
+        weights = self._solve(past @ past.mT, past @ centred[..., None])
+        shocks = centred - (weights[:, None] @ past)[:, 0]
+        columns = _lagged(_at_model_lags(centred, shocks, centred, shocks), observed)
+        self._gram, self._moments = columns @ columns.mT, columns @ centred[..., None]
+
+    def starts(self, due, hints):
+        """For each series and order, its regression estimate or its ``hint`` if that is better."""
+        if not due:
+            return []
+        at, orders = map(list, zip(*due))
+        used = _used(orders)
+        lags = used[:, :-1, None]
+        weights = self._solve(self._gram[at] * lags * lags.mT, self._moments[at] * lags)
+        trials = np.stack([np.column_stack([_partials(weights), self._mean[at]]), hints[at]])
+        trials[..., -1] = self._mean[at]
+        trials *= used
+        errors = _residuals(trials, self._w[at], self._observed[at])
+        return trials[(errors * errors).sum(axis=2).argmin(axis=0), range(len(at))]
+
+    @staticmethod
+    def _solve(gram, moments):
+        ridge = (1e-2 * gram[:, :1, :1] + SMALLEST_VARIANCE) * np.eye(gram.shape[1])
+        return np.linalg.solve(gram + ridge, moments)[..., 0]
+
+
+def _fit(w, observed, orders, starts):
+    """AIC, parameters, residuals and convergence of one order per row, after a turn of steps."""
     months, used = observed.sum(axis=1), _used(orders)
-    starts, bound = np.stack([np.zeros_like(hints), hints]), np.where(used, np.inf, 0)
-    starts[..., -1] = w.sum(axis=1) / months
-    x, errors, converged, stable = _converge(w, observed, starts * used, bound)
-    variance = np.maximum((errors * errors).sum(axis=1) / months, SMALLEST_VARIANCE)
-    aic = months * (np.log(2 * np.pi * variance) + 1) + 2 * (used.sum(axis=1) + 1)
-    return np.where(stable, aic, np.inf), x, errors, converged
+    bound = np.where(used, BOUNDS, 0)
 
+    def evaluate(trials, at):
+        errors = _residuals(trials, w[at], observed[at])
 
-def _converge(w, observed, starts, bound):
-    """Stable fits go on until they converge, so that no order competes with an unfinished AIC.
+        def jacobian(picks):
+            # A weight is linear in each partial autocorrelation, so a unit step gives its slope.
+            weights = _weights(trials[picks][:, None] + np.eye(used.shape[1] + 1, used.shape[1]))
+            by_weight = _slopes(weights[:, -1], errors[picks], observed[at[picks[1]]])
+            return (weights[:, :-1] - weights[:, -1:]) @ by_weight
 
-    A fit that a whole run of the solver leaves unstable has failed: there it may drift on and on.
-    """
+        return errors, jacobian
 
-    def residuals(x, at):
-        *weights, [mu] = np.split(np.moveaxis(x, -1, 0).copy(), ENDS)
-        errors = whiten(w[at].T[:, None] - mu, *weights)
-        return np.multiply(np.moveaxis(errors, 0, -1), observed[at], order="C")
+    x, errors, converged = minimise(evaluate, starts[None], -bound, bound, STEPS_PER_TURN)
+    variance = np.maximum((errors * errors).sum(axis=1) / months, SMALLEST_VARIANCE)
+    aic = months * (np.log(2 * np.pi * variance) + 1) + 2 * (used.sum(axis=1) + 1)
+    return np.where(converged, aic, np.inf), x, errors, converged
 
-    def jacobian(x, at, errors):
-        return _slopes(x, errors, observed[at])
 
-    x, errors, converged = minimise(residuals, jacobian, starts, -bound, bound)
-    ar, ma, seasonal_ar, seasonal_ma, _ = np.split(x, ENDS, axis=1)
-    stable = _is_stable(ar) & _is_stable(-ma) & _is_stable(seasonal_ar) & _is_stable(-seasonal_ma)
-    if (left := stable & ~converged).any():
-        finished = _converge(w[left], observed[left], x[left][None], bound[left])
-        x[left], errors[left], converged[left], stable[left] = finished
-    return x, errors, converged, stable
+def _residuals(x, w, observed):
+    *weights, [mu] = np.split(np.moveaxis(_weights(x), -1, 0), ENDS)
+    errors = whiten(w.T[:, None] - mu, *weights)
+    return np.multiply(np.moveaxis(errors, 0, -1), observed, order="C")
 
 
-def _slopes(x, errors, observed):
+def _slopes(weights, errors, observed):
     """The Jacobian: for a weight, the lagged residuals with its own polynomial divided out."""
-    ar, ma, seasonal_ar, seasonal_ma, _ = np.split(x.T.copy(), ENDS)
-    errors, slopes = errors.T.copy(), np.zeros((*x.shape, errors.shape[1]))
-    columns = iter(slopes.transpose(1, 0, 2))
-    for weights, step in ((-ar, 1), (ma, 1), (-seasonal_ar, SEASON), (seasonal_ma, SEASON)):
-        undone = np.negative(divide(errors, weights, step).T, order="C")
-        for lag in range(step, step * len(weights) + 1, step):
-            next(columns)[:, lag:] = undone[:, :-lag]
-    next(columns)[:] = -whiten(np.ones_like(errors), ar, ma, seasonal_ar, seasonal_ma).T
-    slopes.transpose(0, 2, 1)[~observed] = 0
-    return slopes
-
-
-def _is_stable(weights):
-    """Whether 1 - Σ weights[i]·B^(i+1) has all roots outside the unit circle (step-down test)."""
-    stable = np.ones(len(weights), bool)
-    while weights.shape[1]:
-        last, rest = weights[:, -1:], weights[:, :-1]
-        stable &= np.abs(last[:, 0]) < STABILITY_MARGIN
-        weights = (rest + last * rest[:, ::-1]) / (1 - last * last)
-    return stable
+    ar, ma, seasonal_ar, seasonal_ma, _ = np.split(weights.T.copy(), ENDS)
+    twice = np.negative(np.broadcast_to(errors.T[:, None], (errors.shape[1], 2, len(errors))))
+    monthly = divide(twice, np.stack([-ar, ma], axis=1), 1).transpose(1, 2, 0)
+    yearly = divide(twice, np.stack([-seasonal_ar, seasonal_ma], axis=1), SEASON).transpose(1, 2, 0)
+    of_constant = whiten(np.full(errors.T.shape, -1.0), ar, ma, seasonal_ar, seasonal_ma).T
+    return _lagged([*_at_model_lags(*monthly.copy(), *yearly.copy()), (of_constant, 0)], observed)
+
+
+def _at_model_lags(*series):
+    steps = zip(series, LARGEST_ORDER, (1, 1, SEASON, SEASON))
+    return [(values, step * lag) for values, size, step in steps for lag in range(1, size + 1)]
+
+
+def _lagged(columns, observed):
+    """For each series, a matrix with one row for each of the (values, lag) in ``columns``."""
+    rows, months = observed.shape
+    matrix = np.zeros((rows, len(columns), months))
+    for at, (values, lag) in enumerate(columns):
+        matrix[:, at, lag:] = values[:, : months - lag]
+    matrix.transpose(0, 2, 1)[~observed] = 0
+    return matrix
+
+
+def _weights(x):
+    """The polynomials of parameter vectors, by Levinson's recursion."""
+    weights = np.moveaxis(x, -1, 0).copy()
+    for part, sign in zip(np.split(weights, ENDS), (-1, 1, -1, 1)):
+        for size in range(1, len(part)):
+            part[:size] += sign * part[size] * part[size - 1 :: -1]
+    return np.moveaxis(weights, 0, -1).copy()
+
+
+def _partials(weights):
+    """The recursion run backwards, with unstable polynomials pulled well inside the bounds."""
+    x = weights.T.copy()
+    for part, sign in zip(np.split(x, ENDS), (-1, 1, -1, 1)):
+        for size in reversed(range(len(part))):
+            last = part[size] = np.clip(part[size], -0.95, 0.95)
+            part[:size] = (part[:size] - sign * last * part[:size][::-1]) / (1 - last * last)
+    return x.T

@@ -1,8 +1,15 @@
 """The Holt-Winters recursion over many series at once, and its least-squares parameters.
 
 A model's parameters are alpha, beta, gamma, phi, start level, start slope and start seasons.
+
+The search moves in other coordinates. Under strong damping, level and slope can run off together
+along a curved valley of the squared error. So it varies the first month's expected value and what
+damping leaves of the slope after two months, both as logarithms if the trend is multiplicative.
 """
 
+from itertools import cycle
+from typing import NamedTuple
+
 import numpy as np
 
 from milkshed.estimators.batching import in_blocks, padded_width, stack
@@ -26,8 +33,9 @@ DAMPED_STARTS = np.array(
 )
 # A phi of exactly 1 marks a model as undamped.
 DAMPED_PHI = 0, 1 - 1e-9
-# The step of the finite differences that stand in for derivatives.
-NUDGE = 1e-7
+ALPHA, BETA, GAMMA, PHI, LEVEL, SLOPE, SEASONS = range(7)
+# Keeps the search's coordinates finite down to a phi of 0.
+LEAST_CARRY = 1e-3
 
 
 def replay_models(rows: list[dict]) -> list[dict]:
@@ -54,7 +62,8 @@ def fit_variants(rows: list[dict]) -> list[dict]:
 def _replay_block(rows, width, trend, seasonal, size):
     y, observed = stack([row["y"] for row in rows], width)
     parameters, _ = stack([row["parameters"] for row in rows], size)
-    for row, path in zip(rows, _predict(y, observed, parameters, trend, seasonal).copy()):
+    [paths] = _Run(y, observed, parameters[None], trend, seasonal).fits.copy()
+    for row, path in zip(rows, paths):
         fits, forecasts = path[: len(row["y"])], path[len(row["y"]) :][: row["horizon"]]
         result = {"fits": fits, "sse": np.square(row["y"] - fits).sum(), "forecasts": forecasts}
         yield result if np.isfinite(forecasts).all() else {}
@@ -78,54 +87,65 @@ def _fit_block(rows, width, trend, seasonal, season_length):
     unit, place = np.where(in_litres, scale, 1.0), {key: at for at, key in enumerate(series)}
     for row in rows:
         at = place[row["y"].tobytes()]
-        x, spread, converged = (part[at] for part in found[row["damped"]])
+        _, parameters, spread, converged = (part[at] for part in found[row["damped"]])
         yield {
-            "parameters": _with_last_season(x, seasonal) * unit[at],
+            "parameters": parameters * unit[at],
             "std_errors": spread * unit[at, :-1],
             "converged": bool(converged),
         }
 
 
 def _starts(weights, state):
-    """Parameters by search, trial and series."""
+    """Coordinates by search, trial and series."""
     starts = np.empty((*weights.shape[:2], len(state), 4 + state.shape[1]))
     starts[..., :4], starts[..., 4:] = weights[:, :, None], state
+    starts[..., LEVEL] += starts[..., PHI] * starts[..., SLOPE]
+    starts[..., SLOPE] *= starts[..., PHI] ** 2 + LEAST_CARRY
     return starts
 
 
 def _search(y, observed, starts, phi_range, trend, seasonal):
-    """Each series' parameters, standard errors and convergence, from the best of its searches."""
+    """Coordinates, parameters, standard errors and convergence of each series' best search."""
     series_of = np.tile(np.arange(len(y)), len(starts))
 
-    def residuals(x, at):
+    def evaluate(x, at):
         values, real = y[series_of[at]], observed[series_of[at]]
-        fits = _predict(values, real, _with_last_season(x, seasonal), trend, seasonal)
-        errors = np.subtract(values, fits, order="C")
+        run = _Run(values, real, _parameters(x, trend, seasonal), trend, seasonal)
+        errors = np.subtract(run.fits, values, order="C")
         errors[:, ~real] = 0
-        return errors
-
-    def jacobian(x, at, errors):
-        changes = residuals(x + NUDGE * np.eye(x.shape[1])[:, None, :], at)
-        changes -= errors
-        changes *= 1 / NUDGE
-        return changes.transpose(1, 0, 2)
+        # Single precision is enough to choose a step.
+        return errors, lambda picks: _by_coordinate(run.derivatives(picks, np.float32), x[picks])
 
     trials = np.concatenate(starts, axis=1)
     lower, upper = np.full_like(trials[0], -np.inf), np.full_like(trials[0], np.inf)
     lower[:, :4], upper[:, :4] = (0, 0, 0, phi_range[0]), (1, 1, 1, phi_range[1])
-    trials = np.clip(trials, lower, upper)
-    x, errors, converged = minimise(residuals, jacobian, trials, lower, upper)
+    x, errors, converged = minimise(evaluate, np.clip(trials, lower, upper), lower, upper)
     best = squared(errors).reshape(len(starts), -1).argmin(axis=0) * len(y) + np.arange(len(y))
+
+    parameters, everyone = _parameters(x[best], trend, seasonal), (0, np.arange(len(y)))
+    slopes = _Run(y, observed, parameters[None], trend, seasonal).derivatives(everyone, np.float64)
     variance, is_free = squared(errors[best]) / observed.sum(axis=1), (x > lower) & (x < upper)
-    spread = standard_errors(jacobian(x[best], best, errors[best]), is_free[best], variance)
-    return x[best], spread, converged[best]
+    spread = standard_errors(slopes, is_free[best], variance)
+    if trend == "mul":
+        spread[:, LEVEL:SEASONS] *= parameters[:, LEVEL:SEASONS]
+    return x[best], parameters, spread, converged[best]
 
 
-def _with_last_season(x, seasonal):
+def _parameters(x, trend, seasonal):
     """Start seasons average 0, or 1 as factors; otherwise they could trade off with the level."""
-    others = x[..., 6:]
+    slope = x[..., SLOPE] / (x[..., PHI] ** 2 + LEAST_CARRY)
+    state, others = np.stack([x[..., LEVEL] - x[..., PHI] * slope, slope], -1), x[..., SEASONS:]
     last = (others.shape[-1] + 1) * (seasonal == "mul") - others.sum(axis=-1, keepdims=True)
-    return np.concatenate([x, last], axis=-1)
+    state = np.exp(state) if trend == "mul" else state
+    return np.concatenate([x[..., :LEVEL], state, others, last], axis=-1)
+
+
+def _by_coordinate(slopes, x):
+    """Turn derivatives by parameter into those by the coordinates ``x``, in place."""
+    phi, carry = x[:, [PHI]], x[:, [PHI]] ** 2 + LEAST_CARRY
+    slopes[:, SLOPE] = (slopes[:, SLOPE] - phi * slopes[:, LEVEL]) / carry
+    slopes[:, PHI] -= x[:, [SLOPE]] / carry * (slopes[:, LEVEL] + 2 * phi * slopes[:, SLOPE])
+    return slopes
 
 
 def _start_state(y, observed, trend, seasonal, season_length):
@@ -137,7 +157,7 @@ def _start_state(y, observed, trend, seasonal, season_length):
     line = values.sum(axis=1, keepdims=True) / months + slope * time
     level = line[:, :1] - slope
     if trend == "mul":
-        level, slope, line = np.exp(level), np.exp(slope), np.exp(line)
+        line = np.exp(line)
     elif seasonal == "mul":
         lowest = np.where(observed, y, np.inf).min(axis=1, keepdims=True)
         slope = np.where((observed & (line <= 0)).any(axis=1, keepdims=True), 0, slope)
@@ -151,28 +171,104 @@ def _start_state(y, observed, trend, seasonal, season_length):
     return np.column_stack([level, slope, seasons[:, :-1]])
 
 
-def _predict(y, observed, parameters, trend, seasonal):
-    """One-step predictions in error-correction form; NaN where a multiplicative model fails.
+class _Run:
+    """The recursion in error-correction form, for ``parameters`` by trial and series.
 
-    After a series' end there are no errors to correct, so the predictions become its forecasts.
+    ``fits`` has the one-step predictions, or NaN where a multiplicative model fails. After a
+    series' end there are no errors to correct, so the predictions become its forecasts.
     """
-    alpha, beta, gamma, phi, level, slope, *seasons = np.moveaxis(parameters, -1, 0).copy()
-    is_damped, must_be_positive = (phi != 1).any(), "mul" in (trend, seasonal)
-    fits = np.empty((y.shape[1], *level.shape))
-    lowest = np.minimum(level, y.min(axis=1, where=observed, initial=np.inf))
-    for month, (value, is_real) in enumerate(zip(y.T.copy(), observed.T.copy())):
-        season = seasons[month % len(seasons)]
-        if is_damped:
-            slope = slope**phi if trend == "mul" else slope * phi
-        expected = level * slope if trend == "mul" else level + slope
-        combine = np.multiply if seasonal == "mul" else np.add
-        error = (value - combine(expected, season, out=fits[month])) * is_real
-        lift = alpha * (error / season if seasonal == "mul" else error)
-        season += gamma * (error / expected if seasonal == "mul" else error)
-        slope = slope + beta * (lift / level if trend == "mul" else lift)
-        level = expected + lift
-        if must_be_positive:
-            np.minimum(lowest, np.minimum(level, expected), out=lowest, where=is_real)
-    if must_be_positive:
-        fits[:, ~(lowest > 0)] = np.nan
-    return np.moveaxis(fits, 0, -1)
+
+    def __init__(self, y, observed, parameters, trend, seasonal):
+        self._y, self._observed, self._parameters = y, observed, parameters
+        self._grows, self._scales = grows, scales = trend == "mul", seasonal == "mul"
+        alpha, beta, gamma, phi, level, slope, *seasons = np.moveaxis(parameters, -1, 0).copy()
+        is_damped, combine = (phi != 1).any(), np.multiply if scales else np.add
+        self._fits, self._expected, levels = paths = np.empty((3, y.shape[1], *level.shape))
+        months = zip(y.T.copy(), observed.T.astype(float, order="C"), cycle(seasons), *paths)
+        for value, is_real, season, fit, expected, new_level in months:
+            if is_damped:
+                slope = slope**phi if grows else slope * phi
+            (np.multiply if grows else np.add)(level, slope, out=expected)
+            error = (value - combine(expected, season, out=fit)) * is_real
+            lift = alpha * (error / season if scales else error)
+            season += gamma * (error / expected if scales else error)
+            slope = slope + beta * (lift / level if grows else lift)
+            level = np.add(expected, lift, out=new_level)
+        self.fits = np.moveaxis(self._fits, 0, -1)
+        if grows or scales:
+            is_sound = (levels > 0) & (self._expected > 0) & (y.T[:, None] > 0)
+            self.fits[~(is_sound | ~observed.T[:, None]).all(axis=0)] = np.nan
+
+    def derivatives(self, picks, precision):
+        """How the fits of some (trials, series) change with each parameter but the last season.
+
+        The derivatives of the states are carried from month to month by the chain rule. Under a
+        multiplicative trend, level and slope are taken as logarithms throughout.
+        """
+        grows, scales = self._grows, self._scales
+        alpha, _, gamma, phi, *starts = self._parameters[picks].T.astype(precision, order="C")
+        unit = np.eye(LEVEL + len(starts) - 1, dtype=precision)[..., None].repeat(len(phi), axis=2)
+        level, slope, *seasons = *unit[LEVEL:], -unit[SEASONS:].sum(axis=0)
+        fits = np.empty((self._y.shape[1], *level.shape), precision)
+        months = map(_Month, *(path.astype(precision, order="C") for path in self._months(picks)))
+        for month, season, fit in zip(months, cycle(seasons), fits):
+            slope *= phi
+            slope[PHI] += month.slope
+            level += slope
+            expected = level * month.expected if grows else level
+            if scales:
+                np.add(expected * month.season, season * month.expected, out=fit)
+                drop = alpha * (expected + season * month.by_season)
+                season -= gamma * (season + expected * month.by_expected)
+            else:
+                drop = alpha * np.add(expected, season, out=fit)
+                season -= gamma * fit
+            drop[ALPHA] -= month.level_error
+            season[GAMMA] += month.season_error
+            slope -= month.beta * (drop + level * month.lift if grows else drop)
+            slope[BETA] += month.growth
+            level = (expected - drop) / month.level if grows else expected - drop
+        # Turned in pieces that fit the processor's cache.
+        by_series = np.empty(fits.shape[::-1], precision)
+        for parameter in range(len(unit)):
+            by_series[:, parameter] = fits[:, parameter].T
+        by_series.transpose(0, 2, 1)[~self._observed[picks[1]]] = 0
+        return by_series
+
+    def _months(self, picks):
+        alpha, beta, _, phi, _, start_slope = self._parameters[picks].T[:SEASONS].copy()
+        fits, expected = (path[:, *picks].copy() for path in (self._fits, self._expected))
+        y = self._y[picks[1]].T.copy()
+        season = by_season = by_expected = level_error = season_error = y - fits
+        if self._scales:
+            season = fits / expected
+            level_error, season_error = level_error / season, season_error / expected
+            by_season, by_expected = y / (season * season), y / (expected * expected)
+        growth = lift = alpha * level_error
+        share, change, slopes = np.broadcast_to(beta, y.shape), beta * lift, [start_slope]
+        if self._grows:
+            share, growth = beta / (expected + change), lift / (expected + change)
+            change, slopes = np.log1p(change / expected), [np.log(start_slope)]
+        for step in change[:-1]:
+            slopes.append(phi * slopes[-1] + step)
+        states = expected, expected + lift, np.array(slopes), season
+        errors = level_error, season_error, by_season, by_expected
+        return _Month(*states, *errors, lift, share, growth)
+
+
+class _Month(NamedTuple):
+    """What the chain rule needs of a month: its states, its errors and the slope's update."""
+
+    expected: np.ndarray
+    level: np.ndarray
+    slope: np.ndarray
+    season: np.ndarray
+    # The error as level and season see it, and how fast each falls as the other state rises.
+    level_error: np.ndarray
+    season_error: np.ndarray
+    by_season: np.ndarray
+    by_expected: np.ndarray
+    # The level's correction, and how the slope follows that and beta.
+    lift: np.ndarray
+    beta: np.ndarray
+    growth: np.ndarray

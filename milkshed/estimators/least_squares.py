@@ -8,13 +8,16 @@ import numpy as np
 MAX_STEPS = 500
 # A problem is solved when a step lowers its squared error by less than this share.
 TOLERANCE = 1e-5
-# Multiples of the current damping that every step tries side by side.
-DAMPING_TRIALS = np.array([0.1, 3.0])
+LEAST_DAMPING = 1e-6
+# The multiples of the current damping, and of each step's length, that are tried side by side.
+# The few problems that outlast the first steps creep along valleys, where more trials pay.
+FIRST_STEPS = 10
+FIRST_TRIALS = np.array([0.2]), np.array([0.5, 1.0])
+LATER_TRIALS = np.array([0.02, 0.3, 5.0]), np.array([0.5, 1.0, 3.0])
 
 
 def minimise(
-    residuals: Callable,
-    jacobian: Callable,
+    evaluate: Callable,
     starts: np.ndarray,
     lower: np.ndarray,
     upper: np.ndarray,
@@ -23,26 +26,33 @@ def minimise(
     """Each problem's parameters, residuals and whether it converged, from its best of ``starts``.
 
     ``lower`` and ``upper`` are (problems, parameters), and equal bounds fix a parameter. ``starts``
-    has a leading axis of trials. ``residuals(x, rows)`` maps (trials, rows, parameters) to (trials,
-    rows, months), and ``jacobian(x, rows, errors)`` gives (rows, parameters, months).
+    has a leading axis of trials. ``evaluate(x, rows)`` maps (trials, rows, parameters) to residuals
+    (trials, rows, months), and to a function that gives the Jacobian (picks, parameters, months)
+    at some picks of trial and row. So what the residuals took to compute can be used again.
     """
     everyone = np.arange(len(lower))
-    start_errors = residuals(starts, everyone)
-    best = squared(start_errors).argmin(axis=0), everyone
-    x, errors = starts[best], start_errors[best]
+    trial_errors, jacobian = evaluate(starts, everyone)
+    best = squared(trial_errors).argmin(axis=0), everyone
+    x, errors = starts[best], trial_errors[best]
     sse, damping = squared(errors), np.full(len(x), 1e-2)
-    rows = everyone[np.isfinite(sse) & (sse > 0)]
-    for _ in range(max_steps or MAX_STEPS):
-        if not len(rows):
-            break
-        slopes = jacobian(x[rows], rows, errors[rows])
-        gradient = _finite((slopes @ errors[rows, :, None])[..., 0])
-        free = np.where(gradient > 0, x[rows] > lower[rows], x[rows] < upper[rows])
-        dampings = DAMPING_TRIALS[:, None] * damping[rows]
-        curvature, norm = _damped_curvature(slopes, free, dampings)
-        steps = np.linalg.solve(curvature, (gradient * free / norm)[None, ..., None])[..., 0]
-        trials = np.clip(x[rows] - steps / norm, lower[rows], upper[rows])
-        trial_errors = residuals(trials, rows)
+    gram, gradient = np.zeros((*x.shape, x.shape[1])), np.zeros(x.shape)
+    rows = everyone
+    better = goes_on = np.isfinite(sse) & (sse > 0)
+    for step in range(max_steps or MAX_STEPS):
+        if (fresh := better & goes_on).any():
+            slopes, moved = jacobian((best[0][fresh], best[1][fresh])), rows[fresh]
+            gram[moved] = _finite(slopes @ slopes.mT)
+            gradient[moved] = _finite(slopes @ errors[moved, :, None].astype(slopes.dtype))[..., 0]
+        if not len(rows := rows[goes_on]):
+            return x, errors, np.ones(len(x), bool)
+        free = np.where(gradient[rows] > 0, x[rows] > lower[rows], x[rows] < upper[rows])
+        factors, lengths = FIRST_TRIALS if step < FIRST_STEPS else LATER_TRIALS
+        dampings = np.maximum(factors[:, None] * damping[rows], LEAST_DAMPING)
+        curvature, norm = _damped_curvature(gram[rows], free, dampings)
+        moves = np.linalg.solve(curvature, (gradient[rows] * free / norm)[None, ..., None])[..., 0]
+        moves = np.concatenate([length / norm * moves for length in lengths])
+        trials = np.clip(x[rows] - moves, lower[rows], upper[rows])
+        trial_errors, jacobian = evaluate(trials, rows)
         trial_sse = squared(trial_errors)
 
         best = trial_sse.argmin(axis=0), np.arange(len(rows))
@@ -51,25 +61,26 @@ def minimise(
         moved, chosen = rows[better], (best[0][better], best[1][better])
         x[moved], errors[moved] = trials[chosen], trial_errors[chosen]
         sse[moved] = trial_sse[chosen]
-        damping[rows] = np.where(better, np.maximum(dampings[best], 1e-8), damping[rows] * 300)
-        rows = rows[(np.abs(gain) > TOLERANCE) & (damping[rows] < 1e6)]
-    return x, errors, ~np.isin(everyone, rows)
+        taken = dampings[best[0] % len(factors), best[1]]
+        damping[rows] = np.where(better, taken, damping[rows] * 300)
+        goes_on = (np.abs(gain) > TOLERANCE) & (damping[rows] < 1e6)
+    return x, errors, ~np.isin(everyone, rows[goes_on])
 
 
 def standard_errors(slopes: np.ndarray, estimated: np.ndarray, variance: np.ndarray) -> np.ndarray:
     """From the Jacobian at the optimum; NaN for parameters that were not freely ``estimated``."""
-    curvature, norm = _damped_curvature(slopes, estimated, np.full(len(slopes), 1e-10))
+    gram = _finite(slopes @ slopes.mT)
+    curvature, norm = _damped_curvature(gram, estimated, np.full(len(slopes), 1e-10))
     spread = np.abs(np.diagonal(np.linalg.inv(curvature), axis1=1, axis2=2)) * variance[:, None]
     return np.where(estimated, np.sqrt(spread) / norm, np.nan)
 
 
-def _damped_curvature(slopes, free, damping):
+def _damped_curvature(gram, free, damping):
     """J'J of the free parameters, each scaled to unit length, plus damping; and the scales."""
-    gram = _finite(slopes @ slopes.transpose(0, 2, 1))
     norm = np.maximum(np.sqrt(np.diagonal(gram, axis1=1, axis2=2)), 1e-4)
     factor = free / norm
-    gram *= factor[:, :, None] * factor[:, None, :]
-    return gram + damping[..., None, None] * np.eye(gram.shape[-1]), norm
+    scaled = gram * factor[:, :, None] * factor[:, None, :]
+    return scaled + damping[..., None, None] * np.eye(gram.shape[-1]), norm
 
 
 def squared(errors: np.ndarray) -> np.ndarray:

@@ -59,6 +59,27 @@ def search(packed: DataFrame, horizon: int | str = 0) -> DataFrame:
     )
 
 
+def refit(packed: DataFrame, horizon: int | str = 0) -> DataFrame:
+    """Estimate and replay the model that the columns of ``chosen_orders`` name for each series.
+
+    A series on which that fails keeps its row, with nulls for the model.
+    """
+    yearly = f"IF(seasonal_d = 1, {arrays.differences('y', 12)}, y)"
+    inputs = {
+        **{name: name for name in ("y", "d", "seasonal_d")},
+        "w": f"aggregate(array_repeat(0, d), {yearly}, (w, once) -> {arrays.differences('w')})",
+        "order": "array(p, q, seasonal_p, seasonal_q, int(has_constant))",
+        "horizon": str(horizon),
+    }
+    return estimate(
+        with_columns(packed, last_period=LAST_PERIOD),
+        search_and_replay,
+        inputs,
+        results=f"{SEARCH_RESULTS}, {REPLAY_RESULTS}",
+        consumed=["periods", "y", "has_constant"],
+    )
+
+
 def chosen_orders(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     orders = named(**ORDERS)
     return models.select(*keys, "n", *orders, "has_constant", "sigma2", "aic", "models_tried")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.estimators.holt_winters import fit_variants, replay_models
-from milkshed.functions import metrics
+from milkshed.functions import arrays, metrics
 from milkshed.functions.dates import months_apart
 from milkshed.functions.sql import named, over, with_columns
 from milkshed.operators.packed import (
@@ -95,6 +95,18 @@ def grid_search(
     return with_columns(scored, is_best=f"candidate_id <=> {best}")
 
 
+def refit(packed: DataFrame, horizon: int) -> DataFrame:
+    """Estimate the variant that the ``GRID`` columns name for each series, and forecast with it.
+
+    The result has the columns of a saved model. They are null where the variant fails.
+    """
+    inputs = {name: name for name in ("y", *GRID)} | {"horizon": str(horizon)}
+    dated = with_columns(packed, last_period=LAST_PERIOD)
+    fitted = estimate(dated, fit_variants, inputs, FIT_RESULTS, consumed=["periods", "y"])
+    scalars = {name: f"parameters[{at}]" for at, name in enumerate(SCALARS)}
+    return with_columns(fitted, **scalars, start_seasons=arrays.after("parameters", len(SCALARS)))
+
+
 def scoreboard(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return candidates.select(*keys, "candidate_id", *GRID, *WEIGHTS, *SCORES, "is_best")
 

@@ -175,6 +175,31 @@ def test_no_order_competes_with_an_unfinished_fit(monkeypatch, steps_per_run):
     assert competing and all(competing)
 
 
+def test_every_parameter_vector_within_the_bounds_is_stable():
+    x = np.random.default_rng(0).uniform(-0.999, 0.999, (200, len(estimator.BOUNDS)))
+    for weights in estimator._weights(x):
+        for part, sign in zip(np.split(weights, estimator.ENDS), (-1, 1, -1, 1)):
+            assert np.abs(np.roots([1, *sign * part])).max() < 1
+    inside = 0.9 * x
+    assert estimator._partials(estimator._weights(inside)[:, :-1]) == pytest.approx(inside[:, :-1])
+
+
+def test_the_regression_starts_near_a_planted_model():
+    w = simulate(seed=2, months=2880, mu=3, ar=[0.6], ma=[0.4])[None]
+    regression = estimator._Regression(w, np.ones(w.shape, bool))
+    [start] = regression.starts([(0, (1, 1, 0, 0, 1))], np.zeros((1, len(estimator.BOUNDS))))
+    assert start[start != 0] == pytest.approx([0.6, 0.4, 3], abs=0.15)
+
+
+def test_given_orders_are_estimated_to_the_fit_that_the_search_found(spark):
+    series = packed(spark, season=seasonal_volumes(144, 1), walk=simulate(2, 90, ma=[0.6]).cumsum())
+    found = arima.chosen_orders(arima.search(series), ["name"])
+    orders = found.drop("sigma2", "models_tried").withColumnRenamed("aic", "searched")
+    for model in records(arima.refit(orders.join(series, "name"))):
+        assert (len(model["ar"]), len(model["seasonal_ma"])) == (model["p"], model["seasonal_q"])
+        assert model["aic"] == pytest.approx(model["searched"], abs=5)
+
+
 def test_a_searched_model_replays_to_its_own_variance(spark):
     series = packed(
         spark, seasonal=seasonal_volumes(144, seed=1), walk=simulate(2, 90, ma=[0.6]).cumsum()

@@ -7,7 +7,7 @@ from statistics import NormalDist, median
 import numpy as np
 import pytest
 
-from milkshed.estimators import least_squares
+from milkshed.estimators import holt_winters, least_squares
 from milkshed.estimators.holt_winters import fit_variants
 from milkshed.functions import metrics
 from milkshed.operators import smoothing
@@ -106,6 +106,17 @@ def test_damping_takes_its_whole_range_and_never_fits_worse(real_markets):
         assert model["sse"] <= twin * (1 + 1e-6)
 
 
+@pytest.mark.parametrize("form", list(product(("add", "mul"), repeat=2)))
+def test_carried_derivatives_equal_finite_differences(form):
+    y, observed = seasonal_volumes(48, 1)[None] / 1e5, np.arange(48)[None] < 41
+    x = np.array([0.3, 0.2, 0.1, 0.8, 0.9, 0.01, *np.array([0.1, -0.2, 0.05]) + (form[1] == "mul")])
+    trials = (x + 1e-7 * np.eye(len(x) + 1, len(x)))[:, None]
+    run = holt_winters._Run(y, observed, holt_winters._parameters(trials, *form), *form)
+    carried = holt_winters._by_coordinate(run.derivatives(([-1], [0]), np.float64), x[None])
+    differences = (run.fits[:-1, 0] - run.fits[-1]) / 1e-7 * observed
+    assert carried[0] == pytest.approx(differences, abs=1e-4)
+
+
 def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
     monkeypatch.setattr(least_squares, "MAX_STEPS", 1)
     row = {"y": seasonal_volumes(90, 1), "horizon": 1, **dict(zip(smoothing.GRID, VARIANTS[0]))}
