@@ -24,20 +24,20 @@ def after_mark(rows: DataFrame, high_water_mark: date | None) -> DataFrame:
     return rows.where(f"period > DATE '{high_water_mark}'") if high_water_mark else rows
 
 
-def new_in_sequence(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that loading each office's editions one by one, oldest first, would append.
+def new_in_sequence(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Of volume lines, what loading each office's editions one by one, oldest first, would append.
 
     An edition's mark is the latest period among what is stored and all earlier editions, so a
     running maximum over one row per edition replaces a loop over dates.
     """
-    rows = rereadable(rows)
+    lines = rereadable(lines)
     loaded = stored.selectExpr("office_id", "date(NULL) AS snapshot_date", "period")
-    periods = rows.select(*EDITION, "period").unionByName(loaded)
+    periods = lines.selectExpr(*EDITION, "array_max(figures.period) AS period").unionByName(loaded)
     reaches = periods.groupBy(*EDITION).agg(*named(reach="max(period)"))
     earlier = over(["office_id"], "snapshot_date NULLS FIRST", EARLIER_ROWS)
     marks = reaches.select(*EDITION, *named(mark=f"max(reach) {earlier}"))
-    marked = lookup_join(rows, marks, EDITION)
-    return marked.where("mark IS NULL OR period > mark").drop("mark")
+    later = "filter(figures, x -> mark IS NULL OR x.period > mark)"
+    return with_columns(lookup_join(lines, marks, EDITION), figures=later).drop("mark")
 
 
 def newest_figures(rows: DataFrame) -> DataFrame:

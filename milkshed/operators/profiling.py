@@ -1,6 +1,7 @@
 """Checks on the stored tables, to run before their contents are trusted."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -123,15 +124,18 @@ def per_market(rows: DataFrame, **figures: str) -> DataFrame:
 def before_and_after(
     before: DataFrame, after: DataFrame, keys: Sequence[str], summed: Sequence[str] = ()
 ) -> DataFrame:
-    """Row counts, and sums of the ``summed`` columns, of two states of a table side by side."""
-    states = {"before": before, "after": after}
-    before, after = (
-        rows.selectExpr(*keys, *summed, f"'{state}' AS state") for state, rows in states.items()
-    )
+    return side_by_side({"before": before, "after": after}, keys, summed)
+
+
+def side_by_side(
+    states: Mapping[str, DataFrame], keys: Sequence[str], summed: Sequence[str] = ()
+) -> DataFrame:
+    """Row counts, and sums of the ``summed`` columns, of several named states of a table."""
+    tagged = (states[name].selectExpr(*keys, *summed, f"'{name}' AS state") for name in states)
     measures = {"rows": "count(*)"} | {column: f"sum({column})" for column in summed}
     figures = {
         f"{name}_{state}": f"coalesce({measure} FILTER (WHERE state = '{state}'), 0)"
         for name, measure in measures.items()
         for state in states
     }
-    return before.unionByName(after).groupBy(*keys).agg(*named(**figures))
+    return reduce(DataFrame.union, tagged).groupBy(*keys).agg(*named(**figures))

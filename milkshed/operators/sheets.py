@@ -5,12 +5,13 @@ rows*, each with a map from column number to text, and is unpivoted against its
 one row, of at most the 16,384 columns that a spreadsheet has, is ever gathered in one place.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from milkshed.functions import cells as cell
 from milkshed.functions.sql import first_label, named, with_columns, with_steps
 from milkshed.skew import lookup_join
-from milkshed.sources.schemas import columns_of
 
 # The sheet that each kind of report must have. The first name ends in a space.
 SHEET_NAMES = {"volume": "VOLUMEN REGIONAL Y DEPTAL ", "price": "PRECIO ($) TOTAL DEP"}
@@ -22,6 +23,8 @@ AREA_COLUMN = 3
 ROWS_PER_BLOCK = 32
 
 EDITION = ("office_id", "snapshot_date")
+PRICED_AREA = (*EDITION, "area_code")
+VOLUME_COLUMNS = ("market_id", "region", "period", "volume", "area_name", "area_code")
 # Sheets read from workbooks also carry their file, as one edition can land more than once.
 SHEET_IDENTITY = (*EDITION, "sheet", "landed_at", "file_id")
 IS_DATA_CELL = f"row_no >= {HEADER_ROW} AND col_no >= {LABEL_COLUMN} AND cell_text != ''"
@@ -75,59 +78,86 @@ def grid(rows: DataFrame) -> DataFrame:
 
 
 def report_lines(rows: DataFrame) -> DataFrame:
-    """The cells of the rows that count, as one *line* of ``figures`` per name and block of rows.
+    """The cells of the rows that count, as one *line* per name and block of rows.
 
-    Names are matched line by line, which moves far fewer rows than matching every cell would.
-    A block's rows already lie together, so gathering its lines takes no further shuffle.
+    A line's ``figures`` are its numbers and blanks. Its ``strays`` are the cells whose text is
+    neither a number nor the not-available mark. Names are matched, and volumes paired with prices,
+    line by line, which moves far fewer rows than doing so for every cell would. A block's rows
+    already lie together, so gathering its lines takes no further shuffle.
     """
-    figures = named(figures="collect_list(struct(row_no, col_no, period, cell_text, value))")
+    gathered = "collect_list(struct(row_no, col_no, period, {})) FILTER (WHERE {})".format
+    lists = named(
+        figures=gathered("value", "value IS NOT NULL OR cell_text IS NULL"),
+        strays=gathered("cell_text", f"value IS NULL AND cell_text != '{NOT_AVAILABLE}'"),
+    )
     cells = grid(rows).where("row_counts")
-    lines = cells.groupBy(*_identity(rows), "block", "kind", "region", "name").agg(*figures)
+    lines = cells.groupBy(*_identity(rows), "block", "kind", "region", "name").agg(*lists)
     return lines.drop("sheet", "block")
 
 
-def stray_cells(lines: DataFrame) -> DataFrame:
-    """Cells to quarantine: their text is neither a number nor the not-available mark."""
-    stray = _cells_of(lines).where(f"value IS NULL AND cell_text != '{NOT_AVAILABLE}'")
-    return stray.select(*EDITION, "kind", "row_no", "col_no", "name", "period", "cell_text")
+def stray_cells(lines: DataFrame, origin: Sequence[str] = EDITION) -> DataFrame:
+    """The cells to quarantine, with their place."""
+    stray = lines.selectExpr("*", "inline(strays)")
+    return stray.select(*origin, "kind", "row_no", "col_no", "name", "period", "cell_text")
+
+
+def volume_lines(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Volume lines with their standard areas."""
+    return _matched(lines, lookup, "volume")
+
+
+def price_lines(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """An area of an edition with a map of ``prices`` by month. A repeated month parts its line."""
+    whole = "array(map_from_arrays(figures.period, figures.value))"
+    parted = "transform(figures, figure -> map(figure.period, figure.value))"
+    maps = f"IF(size(array_distinct(figures.period)) = size(figures), {whole}, {parted})"
+    return _matched(lines, lookup, "price").selectExpr(*PRICED_AREA, f"explode({maps}) AS prices")
 
 
 def matched_volumes(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Volume cells with their standard areas. A blank gives a null volume; text gives no row."""
-    cells = _matched_cells(lines, lookup, "volume")
-    figures = cells.where("value IS NOT NULL OR cell_text IS NULL")
-    return figures.withColumnRenamed("value", "volume")
+    return _cells_of(volume_lines(lines, lookup), "volume")
 
 
 def volume_rows(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Fact-shaped rows of each edition, before prices are attached."""
-    return matched_volumes(lines, lookup).select(
-        *EDITION, "market_id", "region", "period", "volume", "area_name", "area_code"
-    )
+    return matched_volumes(lines, lookup).select(*EDITION, *VOLUME_COLUMNS)
 
 
 def price_rows(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Numeric prices under standard area codes."""
-    figures = _matched_cells(lines, lookup, "price").where("value IS NOT NULL")
-    return figures.selectExpr(*EDITION, "area_code", "period", "value AS price")
+    prices = _cells_of(_matched(lines, lookup, "price"), "price")
+    return prices.select(*PRICED_AREA, "period", "price")
 
 
 def with_prices(volumes: DataFrame, prices: DataFrame, keep_unpriced: bool = True) -> DataFrame:
-    """Pair each volume with the prices of its own edition, area and month.
+    """From volume and price lines, each volume with every price of its edition, area and month.
 
-    Adaptive execution can split a hot key on either side of an inner join, but not on the price
-    side of a left join. So the volumes without a price are found on their own.
+    Whole lines are joined, once, and only then taken apart. Adaptive execution can split a hot key
+    on either side of an inner join, but not on the price side of a left join. So the months that
+    have no price get a line of null prices instead.
     """
-    key = [*EDITION, "area_code", "period"]
-    paired = volumes.join(prices, key)
-    if keep_unpriced:
-        unpriced = volumes.join(prices.select(key).distinct(), key, "left_anti")
-        paired = paired.unionByName(unpriced, allowMissingColumns=True)
-    return paired.select(*EDITION, *columns_of("monthly_intake"))
+    offered = prices.union(_missing_prices(volumes, prices)) if keep_unpriced else prices
+    months = _cells_of(volumes.join(offered, list(PRICED_AREA)), "volume")
+    paired = months.where("map_contains_key(prices, period)")
+    return paired.selectExpr(*EDITION, *VOLUME_COLUMNS, "prices[period] AS price")
 
 
 def fact_rows(lines: DataFrame, lookup: DataFrame, keep_unpriced: bool = True) -> DataFrame:
-    return with_prices(volume_rows(lines, lookup), price_rows(lines, lookup), keep_unpriced)
+    return with_prices(volume_lines(lines, lookup), price_lines(lines, lookup), keep_unpriced)
+
+
+def _missing_prices(volumes: DataFrame, prices: DataFrame) -> DataFrame:
+    """Null prices for the months that have only a volume. Months are shuffled as bits of a word."""
+    reported = volumes.selectExpr(*PRICED_AREA, "explode(figures.period) AS month", "0L AS priced")
+    months = reported.union(prices.selectExpr(*PRICED_AREA, "explode(map_keys(prices))", "1L"))
+    number = "(12 * year(month) + month(month) - 1)"
+    bits = f"bit_or(shiftleft(1L, {number} % 64)) & ~bit_or(shiftleft(priced, {number} % 64))"
+    words = months.groupBy(*PRICED_AREA, *named(first=f"{number} & -64")).agg(*named(bits=bits))
+    numbers = "filter(sequence(first, first + 63), n -> getbit(bits, n - first) = 1)"
+    entry = "struct(make_date(int(n div 12), n % 12 + 1, 1), double(NULL))"
+    missing = f"map_from_entries(transform({numbers}, n -> {entry}))"
+    return words.where("bits != 0").selectExpr(*PRICED_AREA, missing)
 
 
 def _with_headings(rows: DataFrame) -> DataFrame:
@@ -156,14 +186,14 @@ def _identity(rows: DataFrame) -> list[str]:
     return [column for column in SHEET_IDENTITY if column in rows.columns]
 
 
-def _cells_of(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("*", "inline(figures)").drop("figures")
+def _cells_of(lines: DataFrame, measure: str) -> DataFrame:
+    return lines.selectExpr("*", f"inline(figures) AS (row_no, col_no, period, {measure})")
 
 
-def _matched_cells(lines: DataFrame, lookup: DataFrame, kind: str) -> DataFrame:
+def _matched(lines: DataFrame, lookup: DataFrame, kind: str) -> DataFrame:
     """Names match exactly and within their office. Unknown ones vanish; ambiguous ones multiply."""
     aliases = lookup.selectExpr(
         "office_id", f"{kind}_alias AS name", "market_id", "area_code", "area_name"
     )
     # Both sides are shuffled as they are, so adaptive execution can split a name that is hot.
-    return _cells_of(lines.where(f"kind = '{kind}'").join(aliases, ["office_id", "name"]))
+    return lines.where(f"kind = '{kind}'").join(aliases, ["office_id", "name"])

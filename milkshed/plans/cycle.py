@@ -34,7 +34,7 @@ def run_monthly_cycle(
 
     summary = per_market(fact.read(), last_period="max(period)")
     for figures in (
-        per_market(fact.read(fact.filled_under(label)), rows_appended="count(*)"),
+        per_market(fact.read(fact.last_written_by(label)), rows_appended="count(*)"),
         per_market(run, forecast_rows="count(*)", forecast_total="sum(forecast_volume)"),
         per_market(errors, error_rows="count(*)"),
     ):

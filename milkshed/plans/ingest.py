@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from milkshed.operators import editions, report_files, sheet_audits, sheets
 from milkshed.sources.outputs import Outputs
 from milkshed.sources.scratch import materialize
-from milkshed.sources.stored_table import Layout, StoredTable, by_bucket
+from milkshed.sources.stored_table import Layout, StoredTable
 from milkshed.sources.warehouse import FACT, Warehouse
 
 # Storing an edition rewrites only the editions of its own date and bucket of offices.
 EDITION_ROWS = Layout(
-    f"office_id bigint, snapshot_date date, {FACT.schema}",
-    f"concat(snapshot_date, '_', {by_bucket('office_id', 8)})",
+    f"office_id bigint, snapshot_date date, {FACT.schema}", "snapshot_date", bucketed_by="office_id"
 )
 
 
@@ -100,8 +99,8 @@ def replay_editions(warehouse: Warehouse, cells: DataFrame, lookup: DataFrame) -
     """
     table = warehouse.table("replayed_intake", EDITION_ROWS)
     lines = unpivot_sheets(sheets.sheet_rows(cells), warehouse.outputs("replay"))
-    new_volumes = editions.new_in_sequence(sheets.volume_rows(lines, lookup), table.read())
-    table.append(sheets.with_prices(new_volumes, sheets.price_rows(lines, lookup)))
+    new_volumes = editions.new_in_sequence(sheets.volume_lines(lines, lookup), table.read())
+    table.append(sheets.with_prices(new_volumes, sheets.price_lines(lines, lookup)))
     return table.read()
 
 

@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 
 from milkshed.operators import editions, runs, sheets
 from milkshed.operators.profiling import before_and_after
-from milkshed.plans.ingest import high_water_mark, open_edition, unpivot_sheets
+from milkshed.plans.ingest import EDITION_ROWS, high_water_mark, open_edition, unpivot_sheets
 from milkshed.plans.together import run_together
+from milkshed.sources.outputs import Outputs
 from milkshed.sources.stored_table import StoredTable
 from milkshed.sources.warehouse import Warehouse, vintage_partition
+from milkshed.streaming.intake import scores_table, series_table
 
 
 def delete_vintage(warehouse: Warehouse, vintage: str) -> DataFrame:
-    """Remove every run with exactly this name; returns row counts per name before and after."""
+    """Remove every run with exactly this name; returns row counts per name before and after.
+
+    A vintage has a partition of its own, so no data is rewritten.
+    """
     table = warehouse.forecasts
     before = table.read()
-    table.delete(F.col("vintage") == vintage, [vintage_partition(vintage)])
+    table.drop([vintage_partition(vintage)])
     return before_and_after(before, table.read(), ["vintage"])
 
 
@@ -48,6 +53,30 @@ def delete_periods(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     return before_and_after(before, fact.read(), ["period"])
 
 
+def repair_periods(
+    warehouse: Warehouse,
+    files: DataFrame,
+    lookup: DataFrame,
+    first: date,
+    last: date,
+    snapshot_date: date,
+    cells: DataFrame | None = None,
+) -> DataFrame:
+    """Put an edition's figures in the place of a date range, whatever later months are stored.
+
+    The edition's months after the latest one outside the range are appended too, all in one commit.
+    No stored row outside the range is read or changed, so a repair can be repeated at any time.
+    Returns the row counts per month before and after.
+    """
+    fact, outputs = warehouse.fact, warehouse.outputs("repair_periods")
+    before, replaced = fact.read(), _months(fact, first, last)
+    offered = _edition_rows(files, cells, lookup, snapshot_date, outputs)
+    mark, period = high_water_mark(fact, replaced), F.col("period")
+    wanted = offered.where(period.between(first, last) | (period > mark)) if mark else offered
+    fact.replace(wanted, replaced)
+    return outputs.write("rows_per_month", before_and_after(before, fact.read(), ["period"]))
+
+
 def reload_periods(
     warehouse: Warehouse,
     files: DataFrame,
@@ -60,27 +89,18 @@ def reload_periods(
     """Delete recent months and load an edition again, so that its revised figures come in.
 
     The load appends only months after the latest one left, so the range should reach the end of
-    the fact. Both happen in one commit. Run again, the repair replaces the months that it loaded,
-    so files that were late or corrected still come in. Returns rows and litres per market and
-    month, before and after.
+    the fact; ``repair_periods`` mends any range. Both steps are one commit. Run again for late or
+    corrected files, it also renews the later months that it appended itself, but only those that
+    nothing else has written to since. Returns rows and litres per market and month, before and
+    after.
     """
     fact, outputs = warehouse.fact, warehouse.outputs("reload")
     before, label = fact.read(), f"reload {first} to {last} from {snapshot_date}"
-    replaced = _months(fact, first, last) | fact.filled_under(label)
+    replaced = _months(fact, first, last) | fact.last_written_by(label)
     kept = fact.partitions() - replaced
     # The first run's mark still holds, or months stored since then would keep the range empty.
     mark = fact.state().notes.get(label) or str(high_water_mark(fact, replaced) or date.min)
-
-    def from_workbooks() -> DataFrame:
-        rows = open_edition(files, snapshot_date, outputs / "workbooks")
-        return sheets.fact_rows(unpivot_sheets(rows, outputs / "workbooks"), lookup)
-
-    def from_cells() -> DataFrame:
-        sent = sheets.with_both_sheets(cells.where(F.col("snapshot_date") == snapshot_date))
-        return sheets.fact_rows(unpivot_sheets(sheets.sheet_rows(sent), outputs / "cells"), lookup)
-
-    loads = [from_workbooks] if cells is None else [from_workbooks, from_cells]
-    offered = reduce(DataFrame.unionByName, run_together(warehouse.spark, *loads))
+    offered = _edition_rows(files, cells, lookup, snapshot_date, outputs)
     outputs.write("rows_per_month", before_and_after(before, fact.read(kept), ["period"]))
     new_rows = editions.after_mark(offered, date.fromisoformat(mark))
     stored_since = F.col("period").cast("string").isin([month for month in kept if month > mark])
@@ -88,6 +108,23 @@ def reload_periods(
     return before_and_after(before, fact.read(), ["market_id", "period"], summed=["volume"])
 
 
+def lay_out_again(warehouse: Warehouse) -> list[str]:
+    """Rewrite the tables that have outgrown their buckets or have an older layout, and list them.
+
+    A table's first rows decide its buckets, so run this when the markets have multiplied.
+    """
+    declared = (
+        warehouse.fact,
+        warehouse.forecasts,
+        warehouse.nation.forecasts,
+        series_table(warehouse),
+        scores_table(warehouse),
+        *(warehouse.table(name, EDITION_ROWS) for name in ("edition_history", "replayed_intake")),
+    )
+    tables = {table.folder.path: table for table in (*warehouse.tables(), *declared)}
+    return [path for path, table in tables.items() if table.lay_out_again()]
+
+
 def unused_folders(warehouse: Warehouse) -> list[str]:
     """List the folders that no stored table uses any longer; nothing is removed.
 
@@ -100,3 +137,24 @@ def _months(fact: StoredTable, first: date, last: date) -> set[str]:
     if first > last:
         raise ValueError(f"the range starts on {first}, after its end on {last}")
     return fact.partitions_between(first, last)
+
+
+def _edition_rows(
+    files: DataFrame,
+    cells: DataFrame | None,
+    lookup: DataFrame,
+    snapshot_date: date,
+    outputs: Outputs,
+) -> DataFrame:
+    """One date's fact rows from the offices that send workbooks and from those that send cells."""
+
+    def from_workbooks() -> DataFrame:
+        rows = open_edition(files, snapshot_date, outputs / "workbooks")
+        return sheets.fact_rows(unpivot_sheets(rows, outputs / "workbooks"), lookup)
+
+    def from_cells() -> DataFrame:
+        sent = sheets.with_both_sheets(cells.where(F.col("snapshot_date") == snapshot_date))
+        return sheets.fact_rows(unpivot_sheets(sheets.sheet_rows(sent), outputs / "cells"), lookup)
+
+    loads = [from_workbooks] if cells is None else [from_workbooks, from_cells]
+    return reduce(DataFrame.unionByName, run_together(files.sparkSession, *loads))

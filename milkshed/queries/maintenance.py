@@ -1,12 +1,13 @@
 """Inspect, delete and repair stored rows."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milkshed.operators import runs
-from milkshed.operators.profiling import per_market
-from milkshed.plans import maintenance, publish, repair
+from milkshed.operators.profiling import per_market, side_by_side
+from milkshed.plans import ingest, maintenance, publish, repair
 from milkshed.queries.defaults import (
     FORECAST_CUTOFF,
     REPAIR_FIRST,
@@ -74,6 +75,25 @@ def reload_period_range(
     return maintenance.reload_periods(warehouse, files, lookup, first, last, snapshot_date, cells)
 
 
+def repeatable_range_repair(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = REPAIR_FIRST,
+    last: date = REPAIR_LAST,
+    snapshot_date: date = SNAPSHOT_DATE,
+) -> DataFrame:
+    """Repair a range, merge revisions and repair it again; every month after each of the steps."""
+    warehouse = warehouse_with(spark, data_dir, "monthly_intake")
+    files, lookup = landed_reports(spark, data_dir), read_lookup(spark, data_dir)
+    dates, cells = (first, last, snapshot_date), read_cells(spark, data_dir)
+    mend = partial(maintenance.repair_periods, warehouse, files, lookup, *dates, cells)
+    merge, states = partial(ingest.merge_revisions, warehouse, cells, lookup), {}
+    for name, step in (("repaired", mend), ("merged", merge), ("final", mend)):
+        step()
+        states[name] = warehouse.fact.read()
+    return side_by_side(states, ["market_id", "period"], summed=["volume"])
+
+
 def repair_and_republish(
     spark: SparkSession,
     data_dir: str,

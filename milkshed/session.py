@@ -8,6 +8,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Writing many folders and unpivoting sheets take longer than their few bytes suggest.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The JVM does not compile longer methods, and the text exports would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A stored table has a folder per month, and so few are listed faster without a job.

@@ -31,6 +31,11 @@ class Folder:
     def file_system(self):
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def uri(self) -> str:
+        """The full, percent-encoded address."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -44,10 +49,12 @@ class Folder:
         """The visible entries in name order; none if the folder is absent."""
         if not self.exists():
             return []
-        names = (
-            entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path)
-        )
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # Joined in the JVM, since a call for every entry takes longer than the listing.
+        jvm, entries = self.spark._jvm, self.file_system.listStatus(self.hadoop_path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = as_sequence(self.spark, paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         stream = self.file_system.open((self / name).hadoop_path)
@@ -66,3 +73,8 @@ class Folder:
             stream.close()
         if target.exists() or not self.file_system.rename(draft.hadoop_path, target.hadoop_path):
             raise FileExistsError(f"{target.path} was written by another job; run this one again")
+
+
+def as_sequence(spark: SparkSession, array):
+    """A Java array as a Scala sequence, without bringing its elements to Python."""
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)

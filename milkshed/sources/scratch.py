@@ -33,7 +33,11 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
 
 def rereadable(frame: DataFrame) -> DataFrame:
     """``frame`` as a scan of files, which is cheap to use twice: materialized unless it is one."""
-    return frame if _is_scan(frame._jdf.queryExecution().optimizedPlan()) else materialize(frame)
+    return frame if is_scan(frame) else materialize(frame)
+
+
+def is_scan(frame: DataFrame) -> bool:
+    return _is_scan(frame._jdf.queryExecution().optimizedPlan())
 
 
 def materialize_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

@@ -3,23 +3,32 @@
 Plain Parquet has no transactions: a job that stops during an append or an overwrite leaves half
 a change behind. So Spark writes each change to a new folder under ``data/``, and a small file
 under ``commits/`` then lists the partition folders that make up the table. Only the partitions
-that a change touches are rewritten. No file is ever altered or removed, so a DataFrame taken
-before a change keeps reading what it saw. A table has one writer at a time.
+that a change touches are rewritten, or of large partitions only the buckets. No file is ever
+altered or removed, so a DataFrame taken before a change keeps reading what it saw. A table has one
+writer at a time.
 """
 
 import json
 import logging
+import math
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from milkshed.functions.sql import with_columns
 from milkshed.skew import lookup_join
 from milkshed.sources.folders import Folder
+from milkshed.sources.scratch import is_scan
+
+# A session setting and its default: the rows of the fullest partition that one bucket should hold.
+BUCKET_ROWS = "spark.milkshed.bucketRows", 10_000_000
+# Every bucket of every partition is a line in each commit.
+MOST_BUCKETS = 256
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +38,12 @@ class Layout:
     """A table's columns, and the SQL expression that assigns a row to its partition.
 
     If that is just a column, Spark itself skips the partitions that a filter on it rules out.
+    Partitions that are large when the table is created are split by a hash of ``bucketed_by``.
     """
 
     schema: str
     partition: str
+    bucketed_by: str | None = None
 
 
 def by_bucket(column: str, buckets: int) -> str:
@@ -41,10 +52,11 @@ def by_bucket(column: str, buckets: int) -> str:
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of a table: its folders, the partitions that each label filled, and notes."""
+    """The state of a table: its folders, the partitions that each label wrote last, and notes."""
 
-    layout: dict[str, str]
+    layout: dict[str, str | None]
     number: int = 0
+    buckets: int = 1
     folders: list[str] = field(default_factory=list)
     labels: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, str] = field(default_factory=dict)
@@ -69,16 +81,8 @@ class StoredTable:
         return cls(folder, Layout(**json.loads(commits.read_text(names[-1]))["layout"]))
 
     def state(self) -> Commit:
-        """The latest commit. The folder is listed once, as a stream's commits keep growing."""
-        commits = self.folder / "commits"
-        number = self._last_seen or max(map(_commit_number, commits.names()), default=0)
-        while (commits / _commit_name(number + 1)).exists():
-            number += 1
-        if not number:
-            return Commit(asdict(self.layout))
-        self._last_seen = number
-        state = Commit(**json.loads(commits.read_text(_commit_name(number))))
-        if state.layout != asdict(self.layout):
+        state = self._latest_commit()
+        if Layout(**state.layout) != self.layout:
             raise ValueError(f"{self.folder.path} was created with another layout: {state.layout}")
         return state
 
@@ -89,13 +93,17 @@ class StoredTable:
         """The current rows, of the whole table or of some partitions."""
         return self._scan(_within(self.state().folders, partitions))
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions and buckets that ``rows`` fall in."""
+        return self._scan(self._folders_near(rows, self.state()))
+
     def partitions_between(self, first: date | None, last: date | None) -> set[str]:
         """Of a table partitioned by a date, those in a range; either end may be open."""
         low, high = str(first or date.min), str(last or date.max)
         return {partition for partition in self.partitions() if low <= partition <= high}
 
-    def filled_under(self, label: str) -> set[str]:
-        """The partitions that changes with this label wrote to, unless they have gone since."""
+    def last_written_by(self, label: str) -> set[str]:
+        """The partitions that changes with this label wrote to, and no other change since."""
         return set(self.state().labels.get(label, ()))
 
     def append(
@@ -112,7 +120,7 @@ class StoredTable:
         notes: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Put ``rows`` in the place of the whole table or of some partitions, and return them."""
-        state, added = self.state(), self._write(rows)
+        state, added = self._stage(rows)
         self._commit(state, added, _within(state.folders, partitions), label, notes)
         return self._scan(added)
 
@@ -132,7 +140,7 @@ class StoredTable:
         touched = _within(state.folders, self.partitions_of(matches))
         if touched:
             kept = self._scan(touched).where(~condition.eqNullSafe(True))
-            self._commit(state, add=self._write(kept), drop=touched)
+            self._commit(state, add=self._write(kept, state), drop=touched)
         return matches
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -140,20 +148,27 @@ class StoredTable:
 
         ``rows`` is evaluated once. In partitions that are new it is stored as it is.
         """
-        state, incoming = self.state(), self._write(rows)
-        stored = _within(state.folders, _partitions(incoming))
-        overlapping = _within(incoming, _partitions(stored))
-        merged = self._write(combine(self._scan(stored), self._scan(overlapping))) if stored else []
-        self._commit(state, add=incoming + merged, drop=stored + overlapping)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+        state, incoming = self._stage(rows)
+        stored, overlapping = _beside(state.folders, incoming), _beside(incoming, state.folders)
+        if stored:
+            incoming += self._write(combine(self._scan(stored), self._scan(overlapping)), state)
+        self._commit(state, add=incoming, drop=stored + overlapping)
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
+    ) -> list[str]:
         """Put ``rows`` in the place of every stored row that has one of their keys.
 
-        The keys must determine the partition. Returns the folders of the rows that came in.
+        If some keys are to be left without rows, ``replaced`` lists them along with the others.
+        The keys must determine the partition and the bucket. Returns the folders of the new rows.
         """
-        state, incoming = self.state(), self._write(rows)
-        touched = _within(state.folders, _partitions(incoming))
-        survivors = self._write_without(touched, incoming, keys)
+        state, incoming = self._stage(rows)
+        if replaced is None:
+            touched = _beside(state.folders, incoming)
+            replaced = self._scan(_beside(incoming, touched))
+        else:
+            touched = self._folders_near(replaced, state)
+        survivors = self._write_without(touched, replaced, keys, state)
         self._commit(state, add=incoming + survivors, drop=touched)
         return incoming
 
@@ -163,31 +178,50 @@ class StoredTable:
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose key their partition lacks, and return all that were offered."""
-        state, offered = self.state(), self._write(rows)
-        stored = _within(state.folders, _partitions(offered))
-        overlapping = _within(offered, _partitions(stored))
-        unseen = self._write_without(overlapping, stored, keys)
+        state, offered = self._stage(rows)
+        stored, overlapping = _beside(state.folders, offered), _beside(offered, state.folders)
+        unseen = self._write_without(overlapping, self._scan(stored), keys, state)
         self._commit(state, add=offered + unseen, drop=overlapping)
         return self._scan(offered)
 
     def compact(self, most_folders: int = 32) -> None:
         """Rewrite the partitions that many small appends have scattered over more folders."""
         state = self.state()
-        counts = Counter(map(_partition, state.folders))
-        crowded = _within(state.folders, [part for part in counts if counts[part] > most_folders])
-        if crowded:
-            self._commit(state, add=self._write(self._scan(crowded)), drop=crowded)
+        counts = Counter(map(_place, state.folders))
+        if crowded := [folder for folder in state.folders if counts[_place(folder)] > most_folders]:
+            self._commit(state, add=self._write(self._scan(crowded), state), drop=crowded)
+
+    def lay_out_again(self) -> bool:
+        """Rewrite a table that has outgrown its buckets or has another layout; whether it had."""
+        old = self._latest_commit()
+        rows = StoredTable(self.folder, Layout(**old.layout)).read()
+        new = replace(old, layout=asdict(self.layout), buckets=self._buckets_for(rows))
+        if new != old:
+            self._commit(new, add=self._write(rows, new), drop=old.folders)
+        return new != old
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced data and stopped jobs, which a retention job may remove."""
-        used, data = set(self.state().folders), self.folder / "data"
-        written = (f"data/{name}/{part}" for name in data.names() for part in (data / name).names())
+        used, changes = set(self.state().folders), (self.folder / "data").names()
+        parts = self._inside(f"data/{change}" for change in changes)
+        written = (folder for part in parts for folder in self._inside([part]) or [part])
         return [(self.folder / folder).path for folder in written if folder not in used]
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall in. Layouts keep their number small."""
         return [row[0] for row in rows.selectExpr(self.layout.partition).distinct().collect()]
 
+    def _latest_commit(self) -> Commit:
+        """The folder is listed once, as a stream's commits keep growing."""
+        commits = self.folder / "commits"
+        number = self._last_seen or max(map(_commit_number, commits.names()), default=0)
+        while (commits / _commit_name(number + 1)).exists():
+            number += 1
+        if not number:
+            return Commit(asdict(self.layout))
+        self._last_seen = number
+        return Commit(**json.loads(commits.read_text(_commit_name(number))))
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         spark = self.folder.spark
         if not folders:
@@ -205,32 +239,68 @@ class StoredTable:
         types = {column.name: column.dataType.simpleString() for column in self.schema}
         return [f"cast({value or name} AS {kind}) AS {name}" for name, kind in types.items()]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write typed rows where no reader looks yet, in few files for each partition."""
-        name = f"data/change={uuid.uuid4().hex}"
-        placed = rows.selectExpr(*self._typed()).selectExpr("*", f"{self.layout.partition} AS part")
-        clustered = placed.hint("rebalance", "part")
-        clustered.write.partitionBy("part").parquet((self.folder / name).path)
-        return [f"{name}/{part}" for part in (self.folder / name).names()]
+    def _stage(self, rows: DataFrame) -> tuple[Commit, list[str]]:
+        """The current state, and ``rows`` written for it. A table's first rows set its buckets."""
+        state = self.state()
+        if state.folders or not self.layout.bucketed_by:
+            return state, self._write(rows, state)
+        # Rows that take work are written before they are counted, and again only if they are many.
+        draft = None if is_scan(rows) else self._write(rows, replace(state, buckets=1))
+        rows = rows if draft is None else self._scan(draft)
+        state = replace(state, buckets=self._buckets_for(rows))
+        return state, self._write(rows, state) if draft is None or state.buckets > 1 else draft
+
+    def _buckets_for(self, rows: DataFrame) -> int:
+        name, default = BUCKET_ROWS
+        limit = int(self.folder.spark.conf.get(name, str(default)))
+        if not self.layout.bucketed_by or rows.count() <= limit:
+            return 1
+        sizes = rows.selectExpr(f"{self.layout.partition} AS part").groupBy("part").count()
+        return min(math.ceil(sizes.selectExpr("max(count)").first()[0] / limit), MOST_BUCKETS)
+
+    def _levels(self, state: Commit) -> dict[str, str]:
+        bucket = {"bucket": by_bucket(self.layout.bucketed_by, state.buckets)}
+        return {"part": self.layout.partition} | (bucket if state.buckets > 1 else {})
+
+    def _folders_near(self, rows: DataFrame, state: Commit) -> list[str]:
+        if not state.folders:
+            return []
+        places = rows.selectExpr(*self._levels(state).values()).distinct().collect()
+        return _beside(state.folders, ("/bucket=".join(map(str, place)) for place in places))
+
+    def _write(self, rows: DataFrame, state: Commit) -> list[str]:
+        """Write typed rows where no reader looks yet, in few files for each folder."""
+        name, levels = f"data/change={uuid.uuid4().hex}", self._levels(state)
+        placed = with_columns(rows.selectExpr(*self._typed()), **levels)
+        # The batches of a stream with state run without adaptive execution, which the hint needs.
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        placed = placed.hint("rebalance", *levels) if is_adaptive else placed.repartition(*levels)
+        placed.write.partitionBy(*levels).parquet((self.folder / name).path)
+        parts = self._inside([name])
+        return self._inside(parts) if state.buckets > 1 else parts
+
+    def _inside(self, folders: Iterable[str]) -> list[str]:
+        entries = ((folder, name) for folder in folders for name in (self.folder / folder).names())
+        return [f"{folder}/{name}" for folder, name in entries if "=" in name]
 
     def _write_without(
-        self, folders: list[str], others: list[str], keys: Sequence[str]
+        self, folders: list[str], others: DataFrame, keys: Sequence[str], state: Commit
     ) -> list[str]:
         if not folders:
             return []
-        unwanted = self._scan(others).select(*keys).distinct()
-        return self._write(lookup_join(self._scan(folders), unwanted, keys, how="left_anti"))
+        unwanted = others.select(*keys).distinct()
+        return self._write(lookup_join(self._scan(folders), unwanted, keys, "left_anti"), state)
 
     def _commit(self, state: Commit, add=(), drop=(), label=None, notes=None) -> None:
-        folders, labels = sorted({*state.folders, *add} - set(drop)), dict(state.labels)
+        changed = _partitions([*add, *drop])
+        labels = {name: set(partitions) - changed for name, partitions in state.labels.items()}
         if label:
             labels[label] = _partitions(add).union(labels.get(label, ()))
-        live = _partitions(folders)
-        following = Commit(
-            layout=state.layout,
+        following = replace(
+            state,
             number=state.number + 1,
-            folders=folders,
-            labels={name: left for name in labels if (left := sorted(live & set(labels[name])))},
+            folders=sorted({*state.folders, *add} - set(drop)),
+            labels={name: sorted(partitions) for name, partitions in labels.items() if partitions},
             notes={**state.notes, **(notes or {})},
         )
         text = json.dumps(asdict(following), indent=1)
@@ -246,10 +316,20 @@ def _commit_number(name: str) -> int:
     return int(name.removesuffix(".json"))
 
 
-def _partition(folder: str) -> str:
+def _place(folder: str) -> str:
+    """The partition, followed by the bucket if there is one."""
     return folder.rpartition("/part=")[2]
 
 
+def _beside(folders: Sequence[str], others: Iterable[str]) -> list[str]:
+    taken = set(map(_place, others))
+    return [folder for folder in folders if _place(folder) in taken]
+
+
+def _partition(folder: str) -> str:
+    return _place(folder).partition("/")[0]
+
+
 def _partitions(folders: Iterable[str]) -> set[str]:
     return set(map(_partition, folders))
 

@@ -1,6 +1,6 @@
 """Where everything is kept: the stored tables and job outputs under one root folder."""
 
-import zlib
+import hashlib
 from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
@@ -11,16 +11,16 @@ from milkshed.sources.schemas import SCHEMAS
 from milkshed.sources.stored_table import Layout, StoredTable
 
 TABLES_FOLDER = "stored_tables"
-VINTAGE_BUCKETS = 16
 
-FACT = Layout(SCHEMAS["monthly_intake"], "period")
-# Vintage names are free text of any length, so they are hashed instead of naming folders.
-FORECASTS = Layout(SCHEMAS["stored_forecasts"], f"crc32(binary(vintage)) % {VINTAGE_BUCKETS}")
+# A range delete drops whole months, and a revision rewrites one bucket of markets in its month.
+FACT = Layout(SCHEMAS["monthly_intake"], "period", bucketed_by="market_id")
+# Vintage names are free text of any length, so their digests name the folders.
+FORECASTS = Layout(SCHEMAS["stored_forecasts"], "sha2(vintage, 256)")
 
 
-def vintage_partition(vintage: str) -> int:
-    """The partition of the forecast table that holds every run of a vintage."""
-    return zlib.crc32(vintage.encode()) % VINTAGE_BUCKETS
+def vintage_partition(vintage: str) -> str:
+    """The partition of the forecast table that holds every run of a vintage, and nothing else."""
+    return hashlib.sha256(vintage.encode()).hexdigest()
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,22 @@
 """Start a stream that hands its micro-batches to a function."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from milkshed.sources.scratch import scratch_scope
 
+# State lives on the executors' disks instead of their heap, and a batch uploads only its changes.
+# The session's own choice comes first, and a checkpoint keeps the store that it began with.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame], None], every: str | None
@@ -19,4 +29,18 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(apply_and_tidy_up).trigger(**trigger).start()
+    with _unless_set(stream.sparkSession, STATE_SETTINGS):
+        return writer.foreachBatch(apply_and_tidy_up).trigger(**trigger).start()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they can be taken back after."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

@@ -36,8 +36,7 @@ def follow_weeks(
         arrived = ledger.insert_new(weekly.distinct_deliveries(batch), ["delivery_id"])
         # Weeks are taken from all that arrived, so a stop between the two writes is made good.
         touched = arrived.select(*weekly.WEEK).distinct()
-        nearby = ledger.read(ledger.partitions_of(arrived))
-        known = lookup_join(nearby, touched, weekly.WEEK, "left_semi")
+        known = lookup_join(ledger.read_near(arrived), touched, weekly.WEEK, "left_semi")
         totals.upsert(weekly.weekly_totals(known, strike_days), weekly.WEEK)
         ledger.compact()
 

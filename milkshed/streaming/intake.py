@@ -1,10 +1,8 @@
 """Follow appended fact rows: keep the monthly series and the forecast scores current.
 
 The state is a few running sums per market and month, so it grows with the markets and not with
-the rows. A late row changes its month's sums, and that month alone is passed on.
-
-Spark turns adaptive execution off in a stream that has state, and with it the splitting of hot
-keys and the clustering of writes. So the changed months are handed to the warehouse's own session.
+the rows, and it is kept off the heap. A late row changes its month's sums. That month of that
+market alone is passed on, and only its bucket of markets is rewritten.
 """
 
 from pyspark.sql import DataFrame
@@ -25,11 +23,13 @@ SERIES = Layout(
     "market_id bigint, period date, row_count bigint, avg_price double, volume double, "
     "daily_volume double",
     "period",
+    bucketed_by="market_id",
 )
 SCORES = Layout(
     "market_id bigint, vintage string, run_ts timestamp_ntz, period date, actual double, "
     "forecast_volume double, volume_error double, rel_error double, is_alert boolean",
     "period",
+    bucketed_by="market_id",
 )
 
 
@@ -49,8 +49,7 @@ def follow_series(
     totals = named(row_count="count(*)", avg_price=series.STRICT_PRICE, volume=series.STRICT_VOLUME)
 
     def store(changed: DataFrame) -> None:
-        rows = materialize(with_columns(changed, daily_volume=per_day()), warehouse.spark)
-        table.upsert(rows, MONTH)
+        table.upsert(with_columns(changed, daily_volume=per_day()), MONTH)
 
     months = series.between(fact).groupBy(*MONTH).agg(*totals)
     return start(months, warehouse.stream_checkpoint("series"), store, every)
@@ -63,6 +62,7 @@ def follow_scores(
     table = scores_table(warehouse)
 
     def score(changed: DataFrame) -> None:
+        # The stream's own session has no adaptive execution, which the join needs for hot keys.
         actuals = materialize(changed, warehouse.spark)
         if periods := table.partitions_of(actuals):
             scores = accuracy.alerts(forecasts.where(F.col("period").isin(periods)), actuals)

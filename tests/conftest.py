@@ -8,9 +8,12 @@ from pyspark.sql import SparkSession
 
 from milkshed import skew
 from milkshed.sources.folders import Folder
+from milkshed.sources.stored_table import BUCKET_ROWS
 from milkshed.sources.warehouse import Warehouse
 from tests import awkward, builders
 
+MOUNT_POINT = "fs.viewfs.mounttable.store.link./tests"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,6 +25,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "512")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        # A store that only Spark can reach: viewfs://store/tests is the tests' temporary folder.
+        .config(f"spark.hadoop.{MOUNT_POINT}", tmp_path_factory.getbasetemp().as_uri())
         # Not UTC, so that a result which depends on the session's zone fails.
         .config("spark.sql.session.timeZone", "America/Santiago")
         .getOrCreate()
@@ -52,6 +57,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse.at(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def remote_path(tmp_path) -> str:
+    """``tmp_path`` under an address that only Spark's own file systems know."""
+    return f"viewfs://store/tests/{tmp_path.name}"
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Plan as for tables too large to broadcast, in which a few rows already make a hot key."""
@@ -67,6 +78,14 @@ def as_if_large(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def small_buckets(spark):
+    """Stored tables get a bucket for every ten rows of a month."""
+    spark.conf.set(BUCKET_ROWS[0], "10")
+    yield
+    spark.conf.unset(BUCKET_ROWS[0])
+
+
 @pytest.fixture
 def stopped_at_commit(monkeypatch):
     """A context in which a job makes ``survived`` commits to ``table`` and dies at the next.

@@ -4,6 +4,7 @@ import os
 import re
 import subprocess
 import sys
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 import milkshed
 from milkshed import skew
 from milkshed.operators.editions import FACT_KEY, with_merge_action
-from milkshed.operators.sheets import SHEET_NAMES
+from milkshed.operators.sheets import SHEET_NAMES, with_prices
 from milkshed.queries.catalog import all_queries
 from milkshed.queries.defaults import SNAPSHOT_DATE
 from milkshed.sources import scratch
@@ -183,6 +184,30 @@ def test_a_name_repeated_very_often_is_never_paired_with_itself(spark, tmp_path)
     assert QUERIES["upsert_revised_months"](spark, folder).count() == 1
 
 
+def test_volumes_meet_prices_in_one_join_that_splits_a_hot_area(spark, as_if_large, capsys):
+    def lines(count: int, hot: int, *columns: str):
+        area = f"IF(id < {hot}, 0, id - {hot}) AS area_code"
+        edition = "1L AS office_id", "DATE '2023-10-06' AS snapshot_date"
+        return spark.range(count, numPartitions=8).selectExpr(*edition, area, *columns)
+
+    months = "array(DATE '2023-08-01', DATE '1999-12-01')"
+    reported = f"transform({months}, period -> struct(5, 4, period AS period, 5D)) AS figures"
+    volumes = lines(50, 0, "1L AS market_id", "1 AS region", "'Vega' AS area_name", reported)
+    prices = lines(20_050, 20_000, "map(DATE '2023-08-01', double(id)) AS prices")
+    small_parts = "skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"
+    for name in small_parts:
+        spark.conf.set(f"spark.sql.adaptive.{name}", "8k")
+    try:
+        paired = with_prices(volumes, prices)
+        counts = Counter((row.period.year, row.price is None) for row in paired.collect())
+    finally:
+        for name in small_parts:
+            spark.conf.unset(f"spark.sql.adaptive.{name}")
+    assert counts == {(2023, False): 20_050, (1999, True): 50}
+    final_plan = plan_of(paired, capsys).partition("== Initial Plan")[0]
+    assert re.findall(r"Join\S*", final_plan) == ["Join(skew=true)"]
+
+
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_relational_queries_stay_in_the_jvm_and_shuffle_little(spark, data_dir, capsys, name):
     plan = plan_of(QUERIES[name](spark, data_dir), capsys)

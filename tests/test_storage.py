@@ -1,12 +1,14 @@
 """Stored tables, job outputs, text exports and the deletes that work on them."""
 
 import re
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from milkshed.operators.editions import FACT_KEY
 from milkshed.plans import ingest, maintenance
 from milkshed.plans.setup import initialise
 from milkshed.plans.together import run_together
@@ -61,6 +63,50 @@ def test_a_range_delete_writes_no_data_file(fact, warehouse):
     assert len(fact.unused_folders()) == 3
 
 
+def data_files(warehouse) -> set[Path]:
+    return set(Path(warehouse.root.path).rglob("*.parquet"))
+
+
+def test_deleting_a_vintage_writes_no_data_file(spark, awkward_dir, warehouse):
+    initialise(warehouse, stored_forecasts=read_forecasts(spark, awkward_dir))
+    files = data_files(warehouse)
+    maintenance.delete_vintage(warehouse, VINTAGE)
+    assert data_files(warehouse) == files and len(warehouse.forecasts.unused_folders()) == 1
+    kept = [row for row in awkward.forecasts() if row[4] != VINTAGE]
+    assert_same_rows(warehouse.forecasts.read(), kept)
+
+
+def test_one_revised_row_rewrites_one_bucket_of_its_month(spark, warehouse, small_buckets):
+    rows, fact = [row for key in range(40) for row in fact_rows(key, [1, 2, 3])], warehouse.fact
+    fact.append(frame(spark, "monthly_intake", rows))
+    assert len(files := data_files(warehouse)) == 3 * 4
+
+    revised = fact_rows(7, [1, 20])[1]
+    fact.upsert(frame(spark, "monthly_intake", [revised]), FACT_KEY)
+    [replaced] = map(Path, fact.unused_folders())
+    assert replaced.parent.name == "part=2010-02-01"
+    assert {path.parts[-3:-1] for path in data_files(warehouse) - files} == {replaced.parts[-2:]}
+    rows[3 * 7 + 1] = revised
+    assert_same_rows(fact.read(), rows)
+
+    maintenance.delete_periods(warehouse, date(2010, 3, 1), date(2010, 3, 1))
+    assert ingest.high_water_mark(fact) == date(2010, 2, 1)
+    assert_same_rows(fact.read().where("period > '2010-01-01'"), rows[1::3])
+
+
+def test_grown_and_older_tables_can_be_laid_out_again(spark, fact, warehouse, small_buckets):
+    added = [row for key in range(2, 21) for row in fact_rows(key, [5])]
+    fact.append(frame(spark, "monthly_intake", added))
+    by_month = warehouse.table("stored_forecasts", replace(FORECASTS, partition="period"))
+    by_month.append(frame(spark, "stored_forecasts", awkward.forecasts()[:30]))
+
+    rewritten = maintenance.lay_out_again(warehouse)
+    assert [Path(path).name for path in rewritten] == ["monthly_intake", "stored_forecasts"]
+    assert fact.state().buckets == 2 and maintenance.lay_out_again(warehouse) == []
+    assert_same_rows(fact.read(), THREE_YEARS + added)
+    assert_same_rows(warehouse.forecasts.read(), awkward.forecasts()[:30])
+
+
 def test_a_dated_read_takes_only_its_months(spark, fact, warehouse, capsys):
     assert len(read_fact(spark, warehouse.root.path, date(2010, 3, 31)).inputFiles()) == 3
     fact.read().where("period >= '2012-11-01'").explain()
