@@ -13,6 +13,12 @@ from milkshed.operators.sheets import AREA_COLUMN, EDITION, HEADER_ROW, LABEL_CO
 
 TOTAL_LABEL = "Total"
 TOTAL_TOLERANCE = 0.5
+LOAD_TOTALS = {
+    "row_count": "count(*)",
+    "volume_sum": "coalesce(sum(volume), 0D)",
+    "price_sum": "coalesce(sum(price), 0D)",
+    "unpriced_rows": "count_if(price IS NULL)",
+}
 
 
 def name_problems(cells: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -72,13 +78,7 @@ def total_check(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def month_totals(fact_rows: DataFrame) -> DataFrame:
     """Row counts and plain sums per month, to check a load by eye."""
-    totals = named(
-        row_count="count(*)",
-        volume_sum="coalesce(sum(volume), 0D)",
-        price_sum="coalesce(sum(price), 0D)",
-        unpriced_rows="count_if(price IS NULL)",
-    )
-    return fact_rows.groupBy("period").agg(*totals)
+    return fact_rows.groupBy("period").agg(*named(**LOAD_TOTALS))
 
 
 def batch_totals(

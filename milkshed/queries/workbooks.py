@@ -10,7 +10,7 @@ from milkshed.queries.defaults import CYCLE_CUTOFF, LANDING_DAY, SNAPSHOT_DATE
 from milkshed.queries.sandbox import empty_warehouse, warehouse_with
 from milkshed.sources.landing import landed_reports, landing_path, stream_reports
 from milkshed.sources.tables import read_lookup
-from milkshed.streaming import reports
+from milkshed.streaming import editions, reports
 
 
 def snapshot_select(spark: SparkSession, data_dir: str, day: date = LANDING_DAY) -> DataFrame:
@@ -64,3 +64,11 @@ def stream_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files = stream_reports(spark, landing_path(spark, data_dir, "report_files"))
     reports.follow_volumes(warehouse, files, read_lookup(spark, data_dir)).awaitTermination()
     return reports.volumes_table(warehouse).read().drop("landed_at", "row_no", "col_no")
+
+
+def stream_edition_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every edition's two files, what holds it up or what it loaded, from streaming the files."""
+    warehouse = empty_warehouse(spark)
+    files = stream_reports(spark, landing_path(spark, data_dir, "report_files"))
+    editions.follow_editions(warehouse, files, read_lookup(spark, data_dir)).awaitTermination()
+    return editions.edition_ledger(warehouse)

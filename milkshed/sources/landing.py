@@ -1,24 +1,34 @@
 """Folders in which offices and companies drop their files.
 
 Files arrive either loose or packed into a Parquet table with one row per file, which is the better
-form for millions of small files. Both forms are read into the same columns. Only a stream does not
-see a loose file of zero bytes.
+form for millions of small files. Both forms are read into the same columns.
 """
 
-import pyarrow as pa
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from milkshed.functions.sql import named
 from milkshed.sources.folders import Folder
-from milkshed.sources.tables import file_stream, read_parquet, stream_parquet, table_path
+from milkshed.sources.manifest import LooseFiles
+from milkshed.sources.tables import read_parquet, stream_parquet, table_path
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FILE_NAME = "substring_index(path, '/', -1)"
 # The folder nearest to the file that is named like ``office=17`` gives the office. Files outside
 # such a folder belong to office 0, which suits a single source of reports.
 OFFICE_OF_PATH = "coalesce(try_cast(regexp_extract(path, '.*/office=(-?[0-9]+)/') AS bigint), 0)"
 
 
+@dataclass(frozen=True)
+class WatchedFolder:
+    """Loose reports for a stream to follow, by listing the folder at every trigger."""
+
+    files: LooseFiles
+
+    def reports(self, listed: DataFrame) -> DataFrame:
+        return _as_report_files(self.files.with_content(listed))
+
+
 def landing_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """A data folder's sub-folder ``name`` of loose files if it has one, else its packed table."""
     loose = Folder(spark, str(data_dir)) / name
@@ -36,13 +46,11 @@ def read_reports(spark: SparkSession, landing: str) -> DataFrame:
     return _as_report_files(read_loose_files(spark, landing))
 
 
-def stream_reports(
-    spark: SparkSession, landing: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """``read_reports`` as a stream. A corrected file must land under a path of its own."""
+def stream_reports(spark: SparkSession, landing: str) -> DataFrame | WatchedFolder:
+    """``read_reports`` for a stream. A loose file that is written again counts as a new one."""
     if _is_packed(landing):
-        return stream_parquet(spark, landing, "report_files", files_per_batch)
-    return _as_report_files(_loose_files(file_stream(spark, files_per_batch), landing))
+        return stream_parquet(spark, landing, "report_files")
+    return WatchedFolder(LooseFiles(Folder(spark, str(landing))))
 
 
 def read_weekly_files(spark: SparkSession, landing: str) -> DataFrame:
@@ -59,36 +67,22 @@ def read_weekly_files(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def read_loose_files(spark: SparkSession, landing: str) -> DataFrame:
-    """Every file under ``landing``. Spark lists those of zero bytes but gives them no row."""
-    files, same_form = _loose_files(spark.read, landing), "replace({}, ':///', ':/') AS uri".format
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    scanned = files.selectExpr(same_form("_metadata.file_path"))
-    unread = listed.selectExpr(same_form("uri")).join(scanned, "uri", "left_anti")
-    # These are part of a listing that this process already holds.
-    empty = [Folder.at_uri(spark, row.uri) for row in unread.collect()]
-    if not empty:
-        return files
-    stamps = [(file.path, file.modified_ms()) for file in empty]
-    found = spark.createDataFrame(stamps, "path string, ms bigint")
-    return files.union(found.selectExpr("path", "timestamp_millis(ms)", "0", "binary('')"))
+    """Every file under ``landing``, also those of zero bytes."""
+    files = LooseFiles(Folder(spark, str(landing)))
+    return files.with_content(files.manifest())
 
 
 def _is_packed(landing: str) -> bool:
     return str(landing).rstrip("/").endswith(".parquet")
 
 
-def _loose_files(reader, landing: str) -> DataFrame:
-    reader = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    return reader.option("recursiveFileLookup", True).load(str(landing))
-
-
 def _as_report_files(files: DataFrame) -> DataFrame:
     return files.select(
         named(
-            file_id="xxhash64(path)",
+            file_id="xxhash64(path, modified_ms, length)",
             office_id=OFFICE_OF_PATH,
             file_name=FILE_NAME,
-            landed_at="cast(modificationTime AS timestamp_ntz)",
+            landed_at="cast(timestamp_millis(modified_ms) AS timestamp_ntz)",
             content="content",
         )
     )

@@ -5,10 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milkshed.functions.sql import named
 from milkshed.operators import report_files, sheets
+from milkshed.sources.landing import WatchedFolder
 from milkshed.sources.scratch import materialize
 from milkshed.sources.stored_table import Layout, StoredTable, by_bucket
 from milkshed.sources.warehouse import Warehouse
-from milkshed.streaming.batches import start
+from milkshed.streaming.landings import start_on_reports
 
 FIGURE = ("office_id", "area_code", "region", "period")
 # A stored row keeps its whole place in this order, so the order of arrival never matters.
@@ -32,7 +33,10 @@ def rejected_table(warehouse: Warehouse) -> StoredTable:
 
 
 def follow_volumes(
-    warehouse: Warehouse, files: DataFrame, lookup: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    files: DataFrame | WatchedFolder,
+    lookup: DataFrame,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Merge each landed volume report into ``volumes_table``, or name it in ``rejected_table``."""
     volumes, rejected = volumes_table(warehouse), rejected_table(warehouse)
@@ -44,7 +48,7 @@ def follow_volumes(
         reported = sheets.matched_volumes(sheets.report_lines(opened), lookup.distinct())
         volumes.merge(_newest(reported), lambda old, new: _newest(old.unionByName(new)))
 
-    return start(files, warehouse.stream_checkpoint("volumes"), apply, every)
+    return start_on_reports(warehouse, "volumes", files, apply, every)
 
 
 def _newest(cells: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,9 +14,10 @@ from milkshed.sources.landing import stream_reports
 from milkshed.sources.stored_table import StoredTable
 from milkshed.sources.tables import read_forecasts, read_lookup, read_table, stream_parquet
 from milkshed.streaming import deliveries, intake, reports
+from milkshed.streaming.batches import STATE_SETTINGS
 from tests import awkward, brute_force
 from tests.builders import arrow_table, fact_rows
-from tests.comparison import assert_same_rows, records, run_statement
+from tests.comparison import assert_same_rows, records, run_statement, tuples
 from tests.test_workbooks import kind_and_date
 
 [LATE_MONTH] = fact_rows(1, [5], date(2023, 2, 1))
@@ -108,6 +110,25 @@ def test_a_batch_writes_one_file_per_month_however_many_tasks_hold_state(
     assert (stored.count(), len(stored.inputFiles())) == (120, 3)
 
 
+def test_state_is_off_the_heap_and_a_late_row_rewrites_one_bucket(
+    spark, warehouse, tmp_path, small_buckets
+):
+    (folder := tmp_path / "incoming").mkdir()
+    rows = [row for market in range(40) for row in fact_rows(market, [5, 6], date(2023, 1, 1))]
+    for name, part in (("first", rows), ("late", [LATE_MONTH])):
+        pq.write_table(arrow_table("monthly_intake", part), folder / f"{name}.parquet")
+        query = intake.follow_series(warehouse, stream_parquet(spark, folder, "monthly_intake"))
+        query.awaitTermination()
+
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 1 and "rocksdbPutCount" in state.customMetrics
+    assert any(Path(warehouse.stream_checkpoint("series")).rglob("2.changelog"))
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    table = intake.series_table(warehouse)
+    assert [Path(path).parent.name for path in table.unused_folders()] == ["part=2023-02-01"]
+    assert tuples(table.read().selectExpr("count(*)", "sum(volume)")) == [(80, 445)]
+
+
 def test_forecast_scores(spark, warehouse, awkward_dir, feed):
     forecasts = read_forecasts(spark, awkward_dir)
     partitions_used_by = feed(
@@ -159,6 +180,7 @@ def test_loose_workbooks_can_be_followed(spark, warehouse, awkward_dir, tmp_path
     folder = tmp_path / "landing" / f"office={office}"
     folder.mkdir(parents=True)
     (folder / name).write_bytes(content)
+    (folder / "volumen..2024_01_01.xlsx").touch()
     files = stream_reports(spark, tmp_path / "landing")
     reports.follow_volumes(warehouse, files, read_lookup(spark, awkward_dir)).awaitTermination()
     figures = {
@@ -169,3 +191,5 @@ def test_loose_workbooks_can_be_followed(spark, warehouse, awkward_dir, tmp_path
         "area_code", "region", "period", "volume"
     )
     assert_same_rows(stored, [(*key, volume) for key, volume in figures.items()])
+    rejected = reports.rejected_table(warehouse).read().drop("file_id")
+    assert tuples(rejected) == [(office, "volumen..2024_01_01.xlsx", "empty")]
