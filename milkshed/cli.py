@@ -20,6 +20,7 @@ from milkshed.operators.boosted_trend import Specification
 from milkshed.plans import (
     cycle,
     develop,
+    families,
     ingest,
     maintenance,
     national,
@@ -37,7 +38,7 @@ from milkshed.sources.landing import read_reports, read_weekly_files, stream_rep
 from milkshed.sources.scratch import scratch_scope
 from milkshed.sources.tables import read_parquet, stream_parquet
 from milkshed.sources.warehouse import Warehouse
-from milkshed.streaming import deliveries, intake, reports
+from milkshed.streaming import deliveries, editions, intake, reports
 
 Reader = Callable[[SparkSession, str], object]
 
@@ -115,6 +116,7 @@ JOBS = {
     "replay-editions": Command(ingest.replay_editions),
     "merge-revisions": Command(ingest.merge_revisions),
     "study": Command(study.run_study),
+    "forecast-best": Command(families.forecast_with_best_family),
     "develop": Command(develop.develop_model),
     "publish": Command(publish.publish_vintage),
     "backfill": Command(publish.backfill_vintages),
@@ -129,11 +131,15 @@ JOBS = {
     "prune-runs": Command(maintenance.prune_runs),
     "delete-periods": Command(maintenance.delete_periods),
     "reload-periods": Command(maintenance.reload_periods),
+    "repair-periods": Command(maintenance.repair_periods),
     "repair": Command(repair.repair_and_republish),
+    "lay-out-again": Command(maintenance.lay_out_again),
     "unused-folders": Command(maintenance.unused_folders),
     "load-weekly": Command(weekly.load_weekly_files, {"files": read_weekly_files}),
     "export-weekly": Command(weekly.export_weekly_split),
     "follow-reports": Command(reports.follow_volumes, {"files": stream_reports}),
+    "follow-editions": Command(editions.follow_editions, {"files": stream_reports}),
+    "edition-ledger": Command(editions.edition_ledger),
     "follow-series": Command(intake.follow_series, STREAMED_FACT),
     "follow-scores": Command(intake.follow_scores, STREAMED_FACT),
     "follow-deliveries": Command(deliveries.follow_weeks, STREAMED_DELIVERIES),

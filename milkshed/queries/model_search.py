@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milkshed.operators import arima, smoothing
 from milkshed.operators.series import MARKET, between
-from milkshed.plans import study
-from milkshed.queries.defaults import FIT_CHART_START, TEST_END, TRAIN_END
-from milkshed.queries.sandbox import empty_warehouse
+from milkshed.plans import families, study
+from milkshed.queries.defaults import FIT_CHART_START, FORECAST_CUTOFF, TEST_END, TRAIN_END
+from milkshed.queries.sandbox import empty_warehouse, warehouse_with
 from milkshed.sources.tables import read_fact
 
 
@@ -66,6 +66,18 @@ def model_study(
     return study.run_study(empty_warehouse(spark), fact, train_end, test_end)
 
 
+def best_family_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    train_end: date = TRAIN_END,
+    test_end: date = TEST_END,
+    cutoff: date = FORECAST_CUTOFF,
+) -> DataFrame:
+    """13 months from the model family that did best on each market's test months."""
+    warehouse, fact = warehouse_with(spark, data_dir), read_fact(spark, data_dir, cutoff)
+    return families.forecast_with_best_family(warehouse, fact, train_end, test_end, cutoff)
+
+
 def _split(spark: SparkSession, data_dir: str, train_end: date, test_end: date) -> DataFrame:
     series = study.study_series(read_fact(spark, data_dir, test_end), test_end)
     return study.comparable(series, train_end)
