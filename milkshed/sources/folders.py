@@ -4,6 +4,8 @@ import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +38,16 @@ class Folder:
         """The full, percent-encoded address."""
         return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
 
+    @cached_property
+    def is_known_to_arrow(self) -> bool:
+        """Whether Python code can open files here itself, which needs a store that PyArrow has."""
+        try:
+            store, path = FileSystem.from_uri(self.uri)
+            store.get_file_info(path)
+        except (OSError, ArrowException):
+            return False
+        return True
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

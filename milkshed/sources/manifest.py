@@ -73,11 +73,8 @@ class LooseFiles:
 
     @cached_property
     def _is_known_to_arrow(self) -> bool:
-        try:
-            store, root = FileSystem.from_uri(self.folder.uri)
-            return store.get_file_info(root).type != FileType.NotFound
-        except (OSError, pa.ArrowException):
-            return False
+        """A pattern is no folder, and is left to Spark."""
+        return self.folder.is_known_to_arrow and self.folder.exists()
 
     def _scan(self) -> DataFrame:
         reader = self.folder.spark.read.format("binaryFile")
