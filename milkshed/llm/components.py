@@ -51,7 +51,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _rewire(links: pa.Table | pa.RecordBatch, parts: int, home: int) -> pa.Table:
     ends = np.stack([links["node"].to_numpy(), links["parent"].to_numpy()]).astype(np.int64)
     nodes, (low, high) = np.unique(np.sort(ends, axis=0), return_inverse=True)
-    root, part = local_roots(len(nodes), low, high), (mix(nodes) % np.uint64(parts)).astype(np.int32)
+    root = local_roots(len(nodes), low, high)
+    part = (mix(nodes) % np.uint64(parts)).astype(np.int32)
     _, heads, star = np.unique(root * parts + part, return_index=True, return_inverse=True)
     own = np.arange(len(nodes))
     parent = np.where(heads[star] == own, root, heads[star])

@@ -1,7 +1,12 @@
-"""Peel one encoding off a text, and remember where each decoded character came from."""
+"""Peel one encoding off a text, and remember where each decoded character came from.
+
+What a decoding gives may be far larger than memory, so it comes as a series of overlapping layers.
+An encoded run belongs to the layer that it starts in, and is followed from there to its end.
+"""
 
 import base64
 import bz2
+import codecs
 import lzma
 import re
 import unicodedata
@@ -9,6 +14,8 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import chain
 from urllib.parse import unquote
 
 # One character in percent-encoding: a UTF-8 lead byte with its continuation bytes, or any byte.
@@ -19,29 +26,31 @@ UNICODE_ESCAPE = (
     r"|&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};"
     "|[\uff01-\uff5e\u00ad\u200b-\u200d\u2060\ufeff]"
 )
+LONGEST_ESCAPE = 12
 BASE64_START = r"[A-Za-z0-9+/_-]{16}"
 # Either alphabet, on one line or wrapped as in mail and key files.
 BASE64_RUN = re.compile(
     r"(?<![\w+/-])(?=[\w+/-]{16})(?:[\w+/-]{60,76}\r?\n(?=[\w+/-]))*[\w+/-]+={0,2}", re.ASCII
 )
+BASE64_SEQUEL = re.compile(rb"[\w+/\r\n-]*")
 # The leading bytes of gzip, zlib, bzip2 and xz streams.
 COMPRESSIONS = (
     ("gzip", (b"\x1f\x8b",), lambda: zlib.decompressobj(31)),
     ("zlib", (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"), lambda: zlib.decompressobj()),
     ("bzip2", (b"BZh",), lambda: bz2.BZ2Decompressor()),
-    ("xz", (b"\xfd7zXZ\x00",), lambda: lzma.LZMADecompressor(memlimit=1 << 28)),
+    ("xz", (b"\xfd7zXZ\x00",), lambda: lzma.LZMADecompressor()),
 )
 STREAM_START = re.compile(
     b"|".join(re.escape(magic) for _, magics, _ in COMPRESSIONS for magic in magics)
 )
 # Streams are fed in pieces, so a false start costs little however much data follows it.
 FED_BYTES = 256
+CHUNK_BYTES = 4 << 20
+OVERLAP_BYTES = 64 << 10
 
 Span = tuple[int, int]
-
-
-class LimitExceeded(Exception):
-    """Unwrapping stopped before the end of a layer."""
+# Gives some bytes piece by piece, anew at every call.
+Pieces = Callable[[], Iterator[bytes]]
 
 
 @dataclass(frozen=True)
@@ -51,6 +60,9 @@ class Layer:
     ``rewrites`` pairs spans of the text with the escapes that they replace; between those, the
     characters map one to one. Without rewrites, every character stands for the whole source.
     Bytes that are not UTF-8 travel as surrogate escapes.
+
+    In a series, a layer unwraps the runs that start in its ``own`` characters and reads on in the
+    ``rest``. The series shares the kinds of escape that were ``unescaped`` up to its end.
     """
 
     text: str
@@ -58,6 +70,9 @@ class Layer:
     encoding: str = ""
     source: Span = (0, 0)
     rewrites: list[tuple[Span, Span]] = field(default_factory=list)
+    own: range = range(1 << 62)
+    rest: Pieces | None = None
+    unescaped: set[str] = field(default_factory=set)
 
     def trace(self, start: int, end: int) -> tuple[Span, list[str]]:
         """The span of the original text behind a span of this one, and the encodings between."""
@@ -68,6 +83,12 @@ class Layer:
             layer = layer.parent
         return (start, end), encodings[::-1]
 
+    def closes_cycle(self) -> bool:
+        outer = self.parent
+        while outer and outer.text != self.text:
+            outer = outer.parent
+        return outer is not None
+
     def _behind(self, position: int) -> Span:
         if not self.rewrites:
             return self.source
@@ -77,24 +98,53 @@ class Layer:
         return escape if position < end else (plain, plain + 1)
 
 
-def unwrap(layer: Layer, limit: int) -> Iterator[Layer]:
-    """Every layer that one decoding step makes of ``layer``; none inflates beyond ``limit``."""
-    yield from _unescaped_lines(layer, "url", PERCENT_ESCAPE, _percent_character)
-    yield from _unescaped_lines(layer, "unicode", UNICODE_ESCAPE, _unicode_character)
+def unwrap(layer: Layer, spend: Callable[[int], None]) -> Iterator[Layer]:
+    """Every layer that one decoding step makes of ``layer``. ``spend`` hears of the bytes read."""
+    yield from _unescaped(layer, "url", re.compile(PERCENT_ESCAPE), _percent_character)
+    yield from _unescaped(layer, "unicode", re.compile(UNICODE_ESCAPE), _unicode_character)
     yield from _base64_runs(layer)
-    yield from _inflated(layer, limit)
+    yield from _inflated(layer, spend)
+
+
+def _series(pieces: Pieces, parent: Layer, encoding: str, source: Span) -> Iterator[Layer]:
+    held, passed, size = bytearray(), 0, CHUNK_BYTES + 2 * OVERLAP_BYTES
+    member = partial(Layer, parent=parent, encoding=encoding, source=source, unescaped=set())
+
+    def own(end: int) -> range:
+        return range(len(_text(held[: OVERLAP_BYTES * (passed > 0)])), len(_text(held[:end])))
 
+    for piece in pieces():
+        held += piece
+        while len(held) > size:
+            rest = partial(_beyond, pieces, passed + size)
+            yield member(_text(held[:size]), own=own(size - OVERLAP_BYTES), rest=rest)
+            del held[:CHUNK_BYTES]
+            passed += CHUNK_BYTES
+    yield member(_text(held), own=own(len(held))) if passed else member(_text(held))
 
-def _unescaped_lines(
-    layer: Layer, encoding: str, escape: str, decode: Callable[[str], str]
+
+def _beyond(pieces: Pieces, skipped: int) -> Iterator[bytes]:
+    for piece in pieces():
+        if len(piece) > skipped:
+            yield piece[skipped:]
+        skipped = max(skipped - len(piece), 0)
+
+
+def _unescaped(
+    layer: Layer, encoding: str, escape: re.Pattern, decode: Callable[[str], str]
 ) -> Iterator[Layer]:
     """Whole lines are decoded, because a secret may be escaped only in part."""
-    text, pattern, end = layer.text, re.compile(escape), 0
-    while first := pattern.search(text, end):
+    text, end = layer.text, 0
+    while encoding not in layer.unescaped and (first := escape.search(text, end)):
         start = done = text.rfind("\n", 0, first.start()) + 1
         end = text.find("\n", first.end()) % (len(text) + 1)
+        if layer.rest:
+            layer.unescaped.add(encoding)
+            to_the_end = partial(_unescaped_pieces, text[start:], layer.rest, escape, decode)
+            yield from _series(to_the_end, layer, encoding, (start, end))
+            return
         pieces, rewrites, length = [], [], 0
-        for match in pattern.finditer(text, start, end):
+        for match in escape.finditer(text, start, end):
             plain, decoded = text[done : match.start()], decode(match[0])
             length += len(plain) + len(decoded)
             pieces += plain, decoded
@@ -103,6 +153,17 @@ def _unescaped_lines(
         yield Layer("".join(pieces) + text[done:end], layer, encoding, (start, end), rewrites)
 
 
+def _unescaped_pieces(held: str, rest: Pieces, escape: re.Pattern, decode: Callable):
+    for more in codecs.iterdecode(rest(), "utf-8", "surrogateescape"):
+        held += more
+        cut = max(len(held) - LONGEST_ESCAPE, 0)
+        near_cut = escape.finditer(held, max(cut - LONGEST_ESCAPE, 0))
+        cut = min([cut, *(match.start() for match in near_cut if match.end() > cut)])
+        yield _bytes(escape.sub(lambda match: decode(match[0]), held[:cut]))
+        held = held[cut:]
+    yield _bytes(escape.sub(lambda match: decode(match[0]), held))
+
+
 def _percent_character(escape: str) -> str:
     return unquote(escape, errors="surrogateescape")
 
@@ -118,51 +179,94 @@ def _unicode_character(escape: str) -> str:
 def _base64_runs(layer: Layer) -> Iterator[Layer]:
     """A run is tried at all four alignments, as a path or a prefix may be glued to its start."""
     for run in BASE64_RUN.finditer(layer.text):
-        digits = "".join(run[0].rstrip("=").split())
-        for skipped in range(4):
-            usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
-            data = base64.urlsafe_b64decode(usable + "==")
-            yield Layer(data.decode(errors="surrogateescape"), layer, "base64", run.span())
+        is_cut = not layer.text[run.end() : run.end() + 3].strip("\r\n")
+        for skipped in range(4) if run.start() in layer.own else ():
+            decoded = partial(_base64_pieces, run[0][skipped:], layer.rest if is_cut else None)
+            yield from _series(decoded, layer, "base64", run.span())
+
+
+def _base64_pieces(start: str, rest: Pieces | None) -> Iterator[bytes]:
+    digits = b""
+    for piece in chain([start.encode()], rest() if rest else ()):
+        sequel = BASE64_SEQUEL.match(piece)[0]
+        digits += sequel.translate(None, b"\r\n")
+        whole = len(digits) - len(digits) % 4
+        yield base64.urlsafe_b64decode(digits[:whole])
+        digits = digits[whole:]
+        if len(sequel) < len(piece):
+            break
+    if len(digits) > 1:
+        yield base64.urlsafe_b64decode(digits + b"==")
 
 
-def _inflated(layer: Layer, limit: int) -> Iterator[Layer]:
+def _inflated(layer: Layer, spend: Callable[[int], None]) -> Iterator[Layer]:
     """Streams may start at any byte. A cut-off or corrupt one gives what it holds up to there."""
-    data = layer.text.encode(errors="surrogateescape")
+    data = _bytes(layer.text)
     at = counted = start = 0
-    unread = len(data) + limit
     while magic := STREAM_START.search(data, at):
-        name, _, open_stream = next(known for known in COMPRESSIONS if magic[0] in known[1])
-        first = magic.start()
-        inflated, used, is_whole = _read_stream(open_stream, memoryview(data)[first:], limit)
-        if inflated:
-            start, counted = start + _characters(data[counted:first]), first
-            end = min(start + _characters(data[first : first + used]), len(layer.text))
-            yield Layer(inflated.decode(errors="surrogateescape"), layer, name, (start, end))
-        limit, unread = limit - len(inflated), unread - used
-        if min(limit, unread) < 0:
-            raise LimitExceeded
-        at = first + (used if is_whole else 1)
-
-
-def _read_stream(open_stream: Callable, data: memoryview, limit: int) -> tuple[bytes, int, bool]:
-    """A stream's content, the number of bytes that gave it, and whether it came to its end.
-
-    A decompressor gives nothing of a piece that it rejects, so that is fed again byte by byte.
-    """
-    damaged = len(data)
-    while True:
-        stream, inflated, used = open_stream(), bytearray(), 0
+        name, _, decompressor = next(known for known in COMPRESSIONS if magic[0] in known[1])
+        first, at = magic.start(), magic.start() + 1
+        start, counted = start + len(_text(data[counted:first])), first
+        if start in layer.own:
+            stream = _Stream(decompressor, memoryview(data)[first:], layer.rest)
+            if stream.measure(spend):
+                end = min(start + len(_text(data[first : first + stream.used])), len(layer.text))
+                at = first + stream.used if stream.is_whole else at
+                yield from _series(stream.content, layer, name, (start, end))
+
+
+class _Stream:
+    """Compressed bytes, which are inflated anew whenever their content is wanted."""
+
+    def __init__(self, decompressor: Callable, start: memoryview, rest: Pieces | None):
+        self._decompressor, self._start, self._rest = decompressor, start, rest
+        self._damaged, self.used, self.is_whole = None, 0, False
+
+    def measure(self, spend: Callable[[int], None]) -> int:
+        """The content's size. Sets how many bytes are ``used`` and whether the stream ``is_whole``.
+
+        A decompressor gives nothing of a piece that it rejects, so that is fed again byte by byte.
+        """
+        stream, size, self.used = self._decompressor(), 0, 0
         try:
-            while used < len(data) and len(inflated) <= limit and not stream.eof:
-                piece = data[used : used + (FED_BYTES if used < damaged else 1)]
-                inflated += stream.decompress(piece, limit + 1 - len(inflated))
-                used += len(piece)
-            return bytes(inflated), used - len(stream.unused_data), stream.eof
+            for fed, inflated in self._steps(stream):
+                self.used, size = self.used + fed, size + len(inflated)
+                spend(fed + len(inflated))
         except (zlib.error, lzma.LZMAError, OSError):
-            if used >= damaged:
-                return bytes(inflated), used, False
-            damaged = used
+            if self._damaged is None:
+                self._damaged = self.used
+                return self.measure(spend)
+        self.used, self.is_whole = self.used - len(stream.unused_data), stream.eof
+        return size
+
+    def content(self) -> Iterator[bytes]:
+        try:
+            yield from (inflated for _, inflated in self._steps(self._decompressor()))
+        except (zlib.error, lzma.LZMAError, OSError):
+            return
+
+    def _steps(self, stream) -> Iterator[tuple[int, bytes]]:
+        used = 0
+        for data in chain([self._start], self._rest() if self._rest else ()):
+            first = used
+            while used - first < len(data):
+                is_sound = self._damaged is None or used < self._damaged
+                piece = data[used - first : used - first + (FED_BYTES if is_sound else 1)]
+                inflated = stream.decompress(piece, CHUNK_BYTES)
+                while inflated and not stream.eof:
+                    yield 0, inflated
+                    # Only zlib hands back the input that it has not used.
+                    unused = getattr(stream, "unconsumed_tail", b"")
+                    inflated = stream.decompress(unused, CHUNK_BYTES)
+                yield len(piece), inflated
+                used += len(piece)
+                if stream.eof:
+                    return
+
+
+def _text(data: bytes) -> str:
+    return data.decode(errors="surrogateescape")
 
 
-def _characters(data: bytes) -> int:
-    return len(data.decode(errors="surrogateescape"))
+def _bytes(text: str) -> bytes:
+    return text.encode(errors="surrogateescape")

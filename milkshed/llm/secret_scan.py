@@ -2,29 +2,24 @@
 
 A worklist starts with the text itself. Each layer is scanned and then unwrapped into further
 layers, until no decoding yields anything new. Findings are traced back to the original text.
+The newest layer is unwrapped first, so only one layer of each depth is held at a time.
 """
 
 import hashlib
+import math
 import re
-from collections import deque
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from milkshed.llm.layers import (
-    BASE64_START,
-    PERCENT_ESCAPE,
-    UNICODE_ESCAPE,
-    Layer,
-    LimitExceeded,
-    unwrap,
-)
+from milkshed.llm.layers import BASE64_START, PERCENT_ESCAPE, UNICODE_ESCAPE, Layer, unwrap
 from milkshed.llm.tasks import map_texts
 
-MAX_DECODED_BYTES = 32 << 20
 SECRET = "struct<kind: string, start: bigint, end: bigint, encodings: array<string>>"
 
 
@@ -58,18 +53,25 @@ RULES = (
 )
 
 
+class _AllowanceSpent(Exception):
+    """An encoded run has needed more work than it was allowed."""
+
+
 def find_secrets(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, max_decoded_bytes: int = MAX_DECODED_BYTES
+    docs: DataFrame, rules: Sequence[Rule] = RULES, max_decoded_bytes: int | None = None
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``secrets`` by start and then rule, and ``is_complete``.
 
     Spans count code points of the original text and exclude their end. A secret's ``encodings``
     are listed from the outside in; those in plain sight have none. Inside base64, a secret spans
-    the whole encoded run. A text whose layers outgrow 16 times its own size by more than
-    ``max_decoded_bytes``, such as a decompression bomb, is not complete and should be set aside.
+    the whole encoded run.
+
+    Layers of any size are scanned, in bounded memory. To bound the time that a decompression bomb
+    takes as well, give ``max_decoded_bytes``: an encoded run that needs more work is left there,
+    other runs still have their own allowance, and the text is not complete.
 
     Null and empty texts have no secrets. Every row gives one row, whatever its id, and nothing is
-    shuffled.
+    shuffled. Extra columns of any name are ignored, and an empty table stays empty.
     """
     clues = [*(rule.pattern for rule in rules), PERCENT_ESCAPE, UNICODE_ESCAPE, BASE64_START]
 
@@ -86,27 +88,36 @@ def find_secrets(
 
 
 def scan(
-    text: str, rules: Sequence[Rule] = RULES, max_decoded_bytes: int = MAX_DECODED_BYTES
+    text: str, rules: Sequence[Rule] = RULES, max_decoded_bytes: int | None = None
 ) -> tuple[list[tuple], bool]:
     """The secrets of one text, and whether all of its layers were scanned."""
-    worklist, seen, found = deque([Layer(text)]), set(), {}
-    budget = max_decoded_bytes + 16 * len(text.encode())
+    worklist, depths, found, spent = [iter([Layer(text)])], {}, {}, Counter()
+    is_complete = True
+
+    def spend(origin: tuple[int, int] | None, count: int) -> None:
+        spent[origin] += count
+        if origin and max_decoded_bytes is not None and spent[origin] > max_decoded_bytes:
+            raise _AllowanceSpent
+
     while worklist:
-        layer = worklist.popleft()
+        try:
+            layer = next(worklist[-1])
+        except (StopIteration, _AllowanceSpent) as stop:
+            is_complete &= isinstance(stop, StopIteration)
+            worklist.pop()
+            continue
+        origin = layer.trace(0, len(layer.text))[0] if layer.parent else None
+        # The same content from the same place repeats another route, unless more follows it.
+        state = hashlib.sha256(layer.text.encode(errors="surrogateescape")).digest(), origin
+        if not layer.text or layer.closes_cycle() or depths.get(state, math.inf) <= len(worklist):
+            continue
+        if not layer.rest and not layer.own.start:
+            depths[state] = len(worklist)
         for order, rule in enumerate(rules):
             for span in rule.spans(layer.text):
                 (start, end), encodings = layer.trace(*span)
-                found.setdefault((start, order, end), (rule.kind, start, end, encodings))
-        try:
-            for inner in unwrap(layer, budget):
-                content = inner.text.encode(errors="surrogateescape")
-                if (budget := budget - len(content)) < 0:
-                    break
-                # The same content from the same place closes a cycle, or repeats another route.
-                state = hashlib.sha256(content).digest(), inner.trace(0, len(inner.text))[0]
-                if content and state not in seen:
-                    seen.add(state)
-                    worklist.append(inner)
-        except LimitExceeded:
-            budget = -1
-    return [found[place] for place in sorted(found)], budget >= 0
+                known = found.get((start, order, end))
+                if not known or len(encodings) < len(known[3]):
+                    found[start, order, end] = rule.kind, start, end, encodings
+        worklist.append(unwrap(layer, partial(spend, origin)))
+    return [found[place] for place in sorted(found)], is_complete

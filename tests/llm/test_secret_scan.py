@@ -6,13 +6,14 @@ import gzip
 import hashlib
 import lzma
 import re
+import tracemalloc
 import zlib
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from milkshed.llm import queries, secret_scan
+from milkshed.llm import layers, queries, secret_scan
 from milkshed.llm.__main__ import main
 from milkshed.llm.layers import Layer
 from milkshed.llm.secret_scan import scan
@@ -127,6 +128,30 @@ def test_bombs_are_reported_and_damaged_streams_are_survived():
     assert scan(in_base64(packed[:3] + bytes(range(200, 255)))) == ([], True)
 
 
+def test_a_huge_layer_hides_nothing_and_needs_little_memory(monkeypatch):
+    monkeypatch.setattr(layers, "CHUNK_BYTES", 1 << 18)
+    bomb = in_base64(gzip.compress(b" " * 12_000_000 + KEY.encode()))
+    beside = WRAPPERS["base64"](WRAPPERS["url"](KEY))
+    tracemalloc.start()
+    secrets, is_complete = scan(f"{bomb} {beside}")
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [secret[3] for secret in secrets] == [["base64", "gzip"], ["base64", "url"]]
+    assert is_complete and peak < 4_000_000
+    assert scan(f"{bomb} {beside}", max_decoded_bytes=10_000) == (secrets[1:], False)
+
+
+@pytest.mark.parametrize("inner", WRAPPERS)
+@pytest.mark.parametrize("outer", ["base64", "base64 xz"])
+def test_a_run_is_followed_across_the_chunks_of_its_layer(monkeypatch, outer, inner):
+    monkeypatch.setattr(layers, "CHUNK_BYTES", 300)
+    monkeypatch.setattr(layers, "OVERLAP_BYTES", 200)
+    for length in range(0, 300, 37):
+        deepest = WRAPPERS["base64 zlib"](f"{prose(length, 400)} {f'{KEY} ' * 20}")
+        text = WRAPPERS[outer](f"{'é' * length} {WRAPPERS[inner](f'{deepest} ')} {prose(1, 99)}")
+        assert [secret[:3] for secret in scan(text)[0]] == [("access", 0, len(text))]
+
+
 def test_odd_rows(spark):
     long = prose(1, 300_000)
     rows = [(1, None), (2, ""), (3, "%zz %ff \\ud800 &#9999999;"), (4, f"{long} {KEY}")]

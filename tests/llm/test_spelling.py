@@ -9,7 +9,7 @@ from tests.llm.made_up import documents, in_order, prose, with_clashes
 
 
 def occurrences(spark, words):
-    return with_clashes(spark.createDataFrame([(word,) for word in words], "word string").coalesce(2))
+    return with_clashes(spark.createDataFrame(list(zip(words)), "word string").coalesce(2))
 
 
 def test_forms_ties_and_roots_of_odd_documents(spark):
@@ -33,7 +33,8 @@ def test_crowded_chunks_lose_no_pair(spark, as_if_large, small_crowd):
     dense = ["".join(letters) for size in range(8) for letters in product("ab", repeat=size)]
     dense += [f"inter{middle}ation" for middle in dense[:63]] + ["a😀b", "a😁b"]
     words = [word for word in dense for _ in range(draw.choice([1, 1, 2, 5, 11]))]
-    found = spelling.group_variants(occurrences(spark, [*words, None]), 0, 1, small_crowd=small_crowd)
+    given = occurrences(spark, [*words, None])
+    found = spelling.group_variants(given, 0, 1, small_crowd=small_crowd)
     assert in_order(found.collect()) == in_order(plain.variants(words, 0, 1))
 
 
