@@ -4,16 +4,19 @@ Every record is a gzip member of its own, so it can be read without its neighbou
 holds each record's file, offset, length, URL and digest. To read, filter the index like any table;
 the chosen ranges are sorted and merged, so that neighbouring records cost one request.
 
-Executors open the archives with PyArrow, so the folder must be on a file system that it knows.
+Executors open the archives with PyArrow. On a store that it lacks, Spark's own writer and reader
+stand in. Each archive is then the one file in a folder of its name, and is read whole.
 """
 
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import groupby
 from operator import itemgetter
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -50,24 +53,21 @@ def write_archives(
     Of equal payloads with at least ``min_revisit_bytes``, the one with the largest id is stored as
     a response and the others revisit it. A null ``html`` is an empty payload, and a page without a
     URL is archived under a URN. A repeated row gives a repeated record, a page without an id is
-    always a response, and an empty table gives an empty index.
+    always a response, and an empty table gives an empty index. Pages may have any length, and
+    extra columns of any name are ignored.
 
     An archive is named after its content and appears whole, and only the index says which archives
     count, so a task that is retried or lost does no harm.
     """
     folder = Folder(pages.sparkSession, path)
-    records_uri, date = _uri(folder / "records"), f"{captured_at.astimezone(UTC):%FT%TZ}"
+    records, date = folder / "records", f"{captured_at.astimezone(UTC):%FT%TZ}"
     bodies = pages.selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload")
     bodies = bodies.withColumn("content", F.unhex(F.sha2("payload", 256)))
-
-    def write_archive(batch, arrow_schema):
-        yield pa.RecordBatch.from_pylist(_write_file(records_uri, batch, date), arrow_schema)
-
+    store = _store_directly if records.is_known_to_arrow else _store_through_spark
     with scratch_scope():
         revisits = _revisits(bodies.where(F.length("payload") >= min_revisit_bytes))
         planned = bodies.join(revisits.hint("shuffle_hash"), ["page_id", "content"], "left")
-        index = map_batches(planned.drop("content"), write_archive, StructType.fromDDL(INDEX))
-        index.write.parquet((folder / "index").path)
+        store(planned.drop("content"), records, date).write.parquet((folder / "index").path)
     return read_index(pages.sparkSession, path)
 
 
@@ -81,8 +81,10 @@ def read_records(selected: DataFrame, path: str) -> DataFrame:
     A revisit has no ``payload``, but states the size and digest of the one that it refers to.
     A response whose payload does not match its digest fails the job.
     """
-    records_uri = _uri(Folder(selected.sparkSession, path) / "records")
-    places = selected.select("file", "offset", "length")
+    records = Folder(selected.sparkSession, path) / "records"
+    records_uri, places = records.uri, selected.select("file", "offset", "length")
+    if not records.is_known_to_arrow:
+        return _read_through_spark(places, records)
     places = spread(places, ["file", f"offset div {MAX_READ_BYTES}"])
 
     def read_batch(batch, arrow_schema):
@@ -124,30 +126,66 @@ def _revisits(bodies: DataFrame) -> DataFrame:
     return copies.where("page_id < original.page_id").drop("lowest").distinct()
 
 
-def _uri(folder: Folder) -> str:
-    return folder.file_system.makeQualified(folder.hadoop_path).toUri().toASCIIString()
-
-
-def _write_file(records_uri: str, pages: pa.RecordBatch, date: str) -> list[dict]:
-    file_system, root = FileSystem.from_uri(records_uri)
-    file_system.create_dir(root)
-    draft, content, entries = f"{root}/_{uuid.uuid4().hex}", hashlib.sha256(), []
-    with file_system.open_output_stream(draft, compression=None) as archive:
-        for row in pages.to_struct_array():
-            page = row.as_py()
-            entry = {
-                "page_id": page["page_id"],
-                "url": page["url"],
-                "record_type": "revisit" if page["original"] else "response",
-                "payload_digest": hashlib.sha1(page["payload"]).hexdigest(),
-            }
-            member = gzip.compress(_record(page | entry, date), COMPRESSION_LEVEL, mtime=0)
-            entries.append(entry | {"offset": archive.tell(), "length": len(member)})
-            archive.write(member)
-            content.update(member)
-    name = f"{content.hexdigest()[:32]}.warc.gz"
-    file_system.move(draft, f"{root}/{name}")
-    return [entry | {"file": name} for entry in entries]
+def _store_directly(pages: DataFrame, records: Folder, date: str) -> DataFrame:
+    records_uri = records.uri
+
+    def write_archive(batch, arrow_schema):
+        file_system, root = FileSystem.from_uri(records_uri)
+        file_system.create_dir(root)
+        draft = f"{root}/_{uuid.uuid4().hex}"
+        with file_system.open_output_stream(draft, compression=None) as archive:
+            entries = _write_members(archive, batch, date)
+        file_system.move(draft, f"{root}/{entries[0]['file']}")
+        yield pa.RecordBatch.from_pylist(entries, arrow_schema)
+
+    return map_batches(pages, write_archive, StructType.fromDDL(INDEX))
+
+
+def _store_through_spark(pages: DataFrame, records: Folder, date: str) -> DataFrame:
+    """An archive is one line of the text writer. The line ends in an empty gzip member."""
+
+    def pack_archive(batch, arrow_schema):
+        entries = _write_members(archive := io.BytesIO(), batch, date)
+        entries[0]["archive"] = archive.getvalue()
+        yield pa.RecordBatch.from_pylist(entries, arrow_schema)
+
+    schema = StructType.fromDDL(f"{INDEX}, archive binary")
+    packed = materialize(map_batches(pages, pack_archive, schema))
+    lines = packed.where("archive IS NOT NULL").selectExpr("file", "string(archive)")
+    ending = {"lineSep": gzip.compress(b"", mtime=0).decode("latin-1"), "encoding": "ISO-8859-1"}
+    lines.dropDuplicates(["file"]).write.partitionBy("file").options(**ending).text(records.path)
+    return packed.drop("archive")
+
+
+def _read_through_spark(places: DataFrame, records: Folder) -> DataFrame:
+    reader = places.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True)
+    archives = reader.load(records.path)
+    archives = archives.selectExpr("regexp_extract(path, '.*/file=([^/]+)/') AS file", "content")
+    spans = places.groupBy("file").agg(F.collect_list(F.struct("offset", "length")).alias("spans"))
+    members = "explode(transform(spans, span -> substr(content, span.offset + 1, span.length)))"
+
+    def parse_batch(batch, arrow_schema):
+        yield pa.RecordBatch.from_pylist(list(map(_parse, batch[0].to_pylist())), arrow_schema)
+
+    cut_out = archives.join(spans.hint("shuffle_hash"), "file").selectExpr(members)
+    return map_batches(cut_out, parse_batch, StructType.fromDDL(RECORDS))
+
+
+def _write_members(archive: BinaryIO, pages: pa.RecordBatch, date: str) -> list[dict]:
+    content, entries = hashlib.sha256(), []
+    for row in pages.to_struct_array():
+        page = row.as_py()
+        entry = {
+            "page_id": page["page_id"],
+            "url": page["url"],
+            "record_type": "revisit" if page["original"] else "response",
+            "payload_digest": hashlib.sha1(page["payload"]).hexdigest(),
+        }
+        member = gzip.compress(_record(page | entry, date), COMPRESSION_LEVEL, mtime=0)
+        entries.append(entry | {"offset": archive.tell(), "length": len(member)})
+        archive.write(member)
+        content.update(member)
+    return [entry | {"file": f"{content.hexdigest()[:32]}.warc.gz"} for entry in entries]
 
 
 def _record(page: dict, date: str) -> bytes:

@@ -66,12 +66,28 @@ def test_only_the_selected_records_are_read(archive):
     assert sorted(row.page_id for row in found.collect()) == [3, 5]
 
 
+def test_revisits_follow_the_plain_rule_on_a_store_that_only_spark_reaches(
+    spark, tmp_path, remote_path
+):
+    rows = [(at * 37 % 101, None, prose(at % 20, 15 * (at % 20))) for at in range(100)]
+    index = warc.write_archives(pages(spark, rows).coalesce(2), remote_path, CAPTURED_AT)
+    found = warc.read_records(index, remote_path).select("page_id", "refers_to", "payload")
+    largest = {html: page_id for page_id, _, html in sorted(rows) if len(html) >= 1000}
+    assert in_order(found.collect()) == in_order(
+        (key, largest[html], None) if key < largest.get(html, key) else (key, None, html.encode())
+        for key, _, html in rows
+    )
+    archives = (gzip.decompress(path.read_bytes()) for path in tmp_path.glob("records/*/part-*"))
+    assert sum(archive.count(b"WARC/1.1\r\n") for archive in archives) == 100
+
+
 def test_near_ranges_share_a_read_of_bounded_length():
     spans = [(0, 10), (10, 10), (25, 10), (100, 10), (110, 500), (610, 10)]
     reads = list(warc.coalesce_ranges(spans, max_gap=5, max_read=100))
     assert reads == [spans[:3], [spans[3]], [spans[4]], [spans[5]]]
 
 
-def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
-    index = warc.write_archives(pages(spark, []), str(tmp_path), CAPTURED_AT)
-    assert warc.read_records(index, str(tmp_path)).collect() == []
+def test_an_empty_table_gives_an_empty_archive(spark, tmp_path, remote_path):
+    for folder in (f"{tmp_path}/near", f"{remote_path}/far"):
+        index = warc.write_archives(pages(spark, []), folder, CAPTURED_AT)
+        assert warc.read_records(index, folder).collect() == []
