@@ -1,14 +1,16 @@
 """Approximate nearest neighbours by inner product, over learned partitions.
 
-A router, fitted on a bounded sample, puts every vector into its most probable partition. A query
-visits its several most probable partitions, and the vectors there are reranked by their exact
-inner product. How many it must visit is measured: some vectors are searched by brute force against
-all rows, and the number of probes is the least that reaches the target recall for them.
+Two levels of routers, each fitted on a bounded sample, put every vector into its most probable
+partition, so the partitions multiply with the rows. A query visits its several most probable
+partitions, and the vectors there are reranked by their exact inner product. How many it must visit
+is measured: some vectors are searched by brute force against all rows, and the number of probes is
+the least that reaches the target recall for them.
 
 A vector that is null, empty or zero, or that has a null or non-finite component, takes no part,
 and neither does a row without an id. Shorter vectors count as padded with zeros.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,11 +18,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milkshed.llm.routing import SCORED_CELLS, Router, fit_router
+from milkshed.llm.routing import SCORED_CELLS, Router, RouterTree, fit_router
 from milkshed.llm.tasks import bounds_of, extended, lists, share
 from milkshed.llm.vectors import HAS_DIRECTION, drawn, matrix
 from milkshed.skew import task_count
@@ -29,39 +31,48 @@ from milkshed.workers import map_batches
 
 SAMPLE_ROWS = 16_384
 SAMPLE_ROWS_PER_PARTITION = 64
+PARTITION_ROWS = 2048
 TRIAL_QUERIES = 256
 # A task compares at most about this many queries with as many vectors, however full a partition is.
 BLOCK_ROWS = 16_384
 MATCHES = "query_id bigint, vec_id bigint, score double, partition int"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class VectorIndex:
     """All usable ``vectors`` with their ``partition``, and how many each partition has."""
 
-    router: Router
+    router: RouterTree
     vectors: DataFrame
     sizes: np.ndarray
 
     @property
     def width(self) -> int:
-        return len(self.router.weights) - 1
+        return len(self.router.root.weights) - 1
+
 
+def build_index(
+    vectors: DataFrame, sample_rows: int = SAMPLE_ROWS, partition_rows: int = PARTITION_ROWS
+) -> VectorIndex:
+    """Index every row of ``vec_id`` and ``embedding``. Extra columns of any name are ignored.
 
-def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> VectorIndex:
-    """Index every row of ``vec_id`` and ``embedding``; a larger sample gives more partitions."""
+    A router learns from at most ``sample_rows`` vectors, and has a part for every 64 of them. The
+    root's parts are cut into partitions of about ``partition_rows``: by default up to 65,536.
+    """
     usable = rereadable(_usable(vectors))
     width = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
     sample = matrix(drawn(usable, sample_rows, "fit")["embedding"], width)
     sample = sample if len(sample) else np.ones((1, width))
-    router = fit_router(sample, max(len(sample) // SAMPLE_ROWS_PER_PARTITION, 1))
-
-    def place(batch, arrow_schema):
-        homes = router.home(matrix(batch["embedding"], width)).astype(np.int32)
-        yield pa.record_batch([*batch.columns, homes], schema=arrow_schema)
-
-    placed = materialize(map_batches(usable, place, extended(usable, "partition int")))
-    return VectorIndex(router, placed, _counts(placed, router.partitions))
+    root = fit_router(sample, max(len(sample) // SAMPLE_ROWS_PER_PARTITION, 1))
+    children = [Router(np.zeros((width + 1, 1)))] * root.partitions
+    index = _placed(usable, RouterTree(root, children))
+    if index.sizes.max() < 2 * partition_rows:
+        return index
+    for part, weights in _inner_routers(index, sample_rows, partition_rows).collect():
+        children[part] = Router(np.frombuffer(weights, "<f4").reshape(width + 1, -1))
+    return _placed(usable, RouterTree(root, children))
 
 
 def search(
@@ -77,15 +88,16 @@ def search(
     finds its own id, and it finds all other rows if there are fewer than ``k``. A repeated row
     counts once, and empty tables give an empty result.
     """
-    router, sizes, width = index.router, index.sizes, index.width
+    router, sizes, width = share(queries.sparkSession, index.router), index.sizes, index.width
     probes = 1 + int(np.searchsorted(measure_recall(index, k), recall))
 
     def route(batch, arrow_schema):
-        ranked = router.ranked(matrix(batch["embedding"], width))
-        rows_before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
-        visited = ((np.arange(len(sizes)) < probes) | (rows_before <= k)) & (sizes[ranked] > 0)
-        visits = lists(ranked[visited].astype(np.int32), bounds_of(visited.sum(axis=1)))
-        yield pa.record_batch([*batch.columns, visits], schema=arrow_schema)
+        for part in pa.table(batch).to_batches(math.ceil(SCORED_CELLS / len(sizes))):
+            ranked = router.value.ranked(matrix(part["embedding"], width))
+            rows_before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
+            visited = ((np.arange(len(sizes)) < probes) | (rows_before <= k)) & (sizes[ranked] > 0)
+            visits = lists(ranked[visited].astype(np.int32), bounds_of(visited.sum(axis=1)))
+            yield pa.record_batch([*part.columns, visits], schema=arrow_schema)
 
     def rerank(visitors, residents):
         return pa.concat_tables(_best_matches(visitors, residents, width, k))
@@ -93,11 +105,12 @@ def search(
     asking = _usable(queries)
     routed = materialize(map_batches(asking, route, extended(asking, "visits array<int>")))
     visitors = routed.selectExpr("vec_id", "embedding", "explode(visits) AS partition")
+    visits = _counts(visitors, len(sizes))
+    log.info("Probing %d of %d partitions: %.3g scores", probes, len(sizes), 1.0 * sizes @ visits)
     row_blocks, query_blocks = (
-        np.maximum(np.ceil(counts / block_rows), 1).astype(int)
-        for counts in (sizes, _counts(visitors, len(sizes)))
+        np.maximum(np.ceil(counts / block_rows), 1).astype(np.int32) for counts in (sizes, visits)
     )
-    tasks = task_count(queries, int(row_blocks @ query_blocks) - len(sizes))
+    tasks = task_count(queries, row_blocks.astype(int) @ query_blocks - len(sizes))
     cell = "partition", "row_block", "query_block"
     visitors = _blocked(visitors, query_block=query_blocks, row_block=row_blocks)
     residents = _blocked(index.vectors, row_block=row_blocks, query_block=query_blocks)
@@ -131,6 +144,41 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(f"vec_id IS NOT NULL AND {HAS_DIRECTION}")
 
 
+def _placed(usable: DataFrame, router: RouterTree) -> VectorIndex:
+    shared, width = share(usable.sparkSession, router), len(router.root.weights) - 1
+
+    def place(batch, arrow_schema):
+        homes = shared.value.home(matrix(batch["embedding"], width)).astype(np.int32)
+        yield pa.record_batch([*batch.columns, homes], schema=arrow_schema)
+
+    placed = materialize(map_batches(usable, place, extended(usable, "partition int")))
+    return VectorIndex(router, placed, _counts(placed, router.partitions))
+
+
+def _inner_routers(index: VectorIndex, sample_rows: int, partition_rows: int) -> DataFrame:
+    """The weights of a router for each full partition, which a task fits on a sample of it."""
+    sizes, width = index.sizes, index.width
+    rates = np.where(sizes >= 2 * partition_rows, sample_rows / np.maximum(sizes, 1), 0)
+    draw = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(1 << 40)) / (1 << 40)
+    samples = _beside(index.vectors, rate=rates).where(draw < F.col("rate")).distinct()
+
+    def fit(key, sample):
+        part, points = key[0].as_py(), matrix(sample.sort_by("vec_id")["embedding"], width)
+        count = min(sizes[part] // partition_rows, len(points) // SAMPLE_ROWS_PER_PARTITION)
+        weights = fit_router(points, max(count, 1)).weights.astype("<f4").tobytes()
+        return pa.table({"part": [part], "weights": [weights]})
+
+    by_part = samples.repartitionById(len(sizes), "partition").groupBy("partition")
+    return by_part.applyInArrow(fit, "part bigint, weights binary")
+
+
+def _beside(frame: DataFrame, **of_partitions: np.ndarray) -> DataFrame:
+    """Add figures of each row's partition. The routers bound how many partitions there are."""
+    figures = pa.table(of_partitions)
+    figures = figures.append_column("partition", pa.array(range(len(figures)), pa.int32()))
+    return frame.join(F.broadcast(frame.sparkSession.createDataFrame(figures)), "partition")
+
+
 def _counts(frame: DataFrame, partitions: int) -> np.ndarray:
     counted = dict(frame.groupBy("partition").count().collect())
     return np.array([counted.get(partition, 0) for partition in range(partitions)])
@@ -138,14 +186,10 @@ def _counts(frame: DataFrame, partitions: int) -> np.ndarray:
 
 def _blocked(frame: DataFrame, **blocks: np.ndarray) -> DataFrame:
     """Deal rows to one of their partition's blocks of the first kind, and to all of the second."""
-
-    def of_partition(counts: np.ndarray) -> Column:
-        return F.expr(f"array({', '.join(map(str, counts))})[partition]")
-
-    (own, own_counts), (other, other_counts) = blocks.items()
-    dealt = F.pmod(F.hash("vec_id"), of_partition(own_counts))
-    copied = F.explode(F.sequence(F.lit(0), of_partition(other_counts) - 1))
-    return frame.select("*", dealt.alias(own), copied.alias(other))
+    own, other = blocks
+    dealt = F.pmod(F.hash("vec_id"), own).alias(own)
+    copied = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+    return _beside(frame, **blocks).select(*frame.columns, dealt, copied)
 
 
 def _nearest(matches: DataFrame, k: int) -> DataFrame:

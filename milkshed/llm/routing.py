@@ -2,15 +2,17 @@
 
 The neighbour graph of a sample is cut into parts of nearly equal size so that few links are cut.
 A softmax classifier then learns to predict the parts of a vector's neighbours, which extends the
-partition to any vector and ranks the parts for a query.
+partition to any vector and ranks the parts for a query. Full parts are cut again in the same way.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from milkshed.llm.learning import fit_softmax
+from milkshed.llm.learning import fit_softmax, log_softmax
+from milkshed.llm.tasks import bounds_of
 
 GRAPH_NEIGHBOURS = 20
 IMBALANCE = 1.05
@@ -27,12 +29,35 @@ class Router:
     def partitions(self) -> int:
         return self.weights.shape[1]
 
+    def log_chances(self, features: np.ndarray) -> np.ndarray:
+        return log_softmax(features @ self.weights)
+
+
+@dataclass(frozen=True)
+class RouterTree:
+    """A ``root`` router, and a router within each of its parts. Their parts are the partitions."""
+
+    root: Router
+    children: Sequence[Router]
+
+    @property
+    def partitions(self) -> int:
+        return sum(child.partitions for child in self.children)
+
     def ranked(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, all partitions from the most probable to the least."""
-        return np.argsort(-_features(vectors) @ self.weights, axis=1, kind="stable")
+        features = _features(vectors)
+        parts = zip(self.root.log_chances(features).T, self.children)
+        chances = np.hstack([part[:, None] + child.log_chances(features) for part, child in parts])
+        return np.argsort(-chances, axis=1, kind="stable")
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
-        return np.argmax(_features(vectors) @ self.weights, axis=1)
+        features = _features(vectors)
+        parts = np.argmax(features @ self.root.weights, axis=1)
+        homes = bounds_of([child.partitions for child in self.children])[parts]
+        for part, child in enumerate(self.children):
+            homes[parts == part] += np.argmax(features[parts == part] @ child.weights, axis=1)
+        return homes
 
 
 def fit_router(sample: np.ndarray, partitions: int) -> Router:

@@ -55,6 +55,17 @@ def test_clusters_need_few_probes_and_a_hot_vector_is_split(spark):
     assert asked == list(range(0, 3000, 10)) and recall >= 0.9
 
 
+def test_partitions_multiply_with_the_rows_beyond_what_one_sample_gives(spark):
+    random = np.random.default_rng(2)
+    points = random.normal(size=(60, 24)).repeat(70, axis=0) + random.normal(size=(4200, 24)) / 3
+    rows = list(enumerate(points.tolist()))
+    index = neighbours.build_index(frame := vectors(spark, rows), 512, partition_rows=100)
+    assert index.router.root.partitions == 8 and 30 < len(index.sizes) <= 42
+    assert index.sizes.sum() == 4200
+    found = neighbours.search(index, frame.where("vec_id % 20 = 0"), 10).collect()
+    assert recall_of(found, rows, 10)[1] >= 0.9
+
+
 def test_unusable_vectors_ties_and_fewer_rows_than_asked_for(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [2.0]), (None, [9.0, 9.0])]
