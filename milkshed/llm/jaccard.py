@@ -27,7 +27,8 @@ from milkshed.sources.scratch import materialize, materialize_steps, rereadable
 from milkshed.workers import map_batches
 
 # A block of texts, and a bucket of the index, is sized to hold about this many entries.
-ENTRIES_PER_TASK = 750_000
+ENTRIES_PER_BLOCK = 750_000
+BLOCKS_PER_TASK = 64
 # A pair in a list is due if the larger text probes, their sizes allow a link, and they meet anew.
 IS_DUE = """(other_size, other) < (one_size, one)
     AND other_size <= one_largest AND one_size <= other_largest
@@ -100,10 +101,10 @@ def _join(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
 def _consult(texts: DataFrame, step: Screen | FindLeaders | Probe) -> DataFrame:
     """Build the index over ``texts`` and let every block of them use it."""
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
-    tasks = task_count(texts, size * step.entries_per_byte, ENTRIES_PER_TASK)
-    block = F.pmod(F.hash("doc_id", "text"), F.lit(tasks))
-    blocks = texts.withColumn("block", block).repartition(tasks, "block")
-    return materialize(Tally(tasks, step.totals).run(blocks, step.post, step.use, step.results))
+    count = task_count(texts, size * step.entries_per_byte, ENTRIES_PER_BLOCK)
+    blocks = texts.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(count)))
+    tally = Tally(count, step.totals, tasks=task_count(texts, count, BLOCKS_PER_TASK))
+    return materialize(tally.run(blocks, step.post, step.use, step.results))
 
 
 def _distinct_sets(screened: DataFrame) -> DataFrame:

@@ -4,8 +4,12 @@ Documents are dealt into blocks of bounded size. A block adds up its keys and se
 to their hash buckets. A bucket adds up the blocks and answers only for keys that several blocks
 hold. So a key costs a few bytes of shuffle, and at most one entry per block however hot it is.
 Within a bucket keys are cut to 32 bits; the rare keys that then collide share their totals.
+
+Among very many buckets, a block would have hardly an entry for each. Blocks and buckets then form
+groups, and a relay for each pair of groups sorts the post, which keeps the parcels large.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -18,14 +22,20 @@ from milkshed.workers import ship_code
 
 Columns = Mapping[str, np.ndarray]
 PARCELS = "receiver int, sender int, entries binary"
+DIRECT_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
 class Tally:
-    """``fields`` gives each total's type and the NumPy function that combines two of its values."""
+    """``fields`` gives each total's type and the NumPy function that combines two of its values.
+
+    There are as many ``buckets`` as blocks, and each of the ``tasks`` takes several in turn.
+    """
 
     buckets: int
     fields: Mapping[str, tuple[type, np.ufunc]]
+    tasks: int = 1
+    direct_buckets: int = DIRECT_BUCKETS
 
     def run(
         self,
@@ -54,9 +64,9 @@ class Tally:
             return use(block, partial(self.totals_of, answers=parcels))
 
         ship_code()
-        sent = blocks.groupBy("block").applyInArrow(send, PARCELS)
-        by_bucket = sent.repartitionById(self.buckets, "receiver").groupBy("receiver")
-        answers = by_bucket.applyInArrow(answer, PARCELS).groupBy("receiver")
+        blocks = blocks.repartition(self.tasks, "block")
+        sent = self._relayed(blocks.groupBy("block").applyInArrow(send, PARCELS))
+        answers = self._relayed(self._at_receivers(sent, answer)).groupBy("receiver")
         return blocks.groupBy("block").cogroup(answers).applyInArrow(receive, results)
 
     def totals_of(
@@ -74,7 +84,27 @@ class Tally:
     @property
     def _entry(self) -> np.dtype:
         totals = [(name, kind) for name, (kind, _) in self.fields.items()]
-        return np.dtype([("key", np.uint32), *totals]).newbyteorder("<")
+        # On the way to a relay this names an entry's receiver, and from there its sender.
+        peer = [("peer", np.int32)] if self._group > 1 else []
+        return np.dtype([("key", np.uint32), *peer, *totals]).newbyteorder("<")
+
+    @property
+    def _group(self) -> int:
+        return math.isqrt(self.buckets) + 1 if self.buckets > self.direct_buckets else 1
+
+    def _at_receivers(self, parcels: DataFrame, handle: Callable) -> DataFrame:
+        delivered = parcels.repartitionById(self.tasks, "receiver")
+        return delivered.groupBy("receiver").applyInArrow(handle, PARCELS)
+
+    def _relayed(self, parcels: DataFrame) -> DataFrame:
+        def forward(arrived):
+            senders, entries = self._unpacked(arrived)
+            order = np.argsort(entries["peer"], stable=True)
+            receivers, entries = entries["peer"][order], entries[order]
+            entries["peer"] = senders[order]
+            return _packed(receivers, 0, entries)
+
+        return self._at_receivers(parcels, forward) if self._group > 1 else parcels
 
     def _slotted(self, keys: np.ndarray, values: Columns) -> tuple[np.ndarray, Columns]:
         """A slot is a key's bucket followed by the key's low 32 bits."""
@@ -94,23 +124,34 @@ class Tally:
         return in_order[starts], totals, place
 
     def _parcels(self, receivers: np.ndarray, sender: int, keys, totals: Columns) -> pa.Table:
-        """One row for each run of entries with the same receiver."""
-        entries = np.empty(len(keys), self._entry)
+        entries, group = np.empty(len(keys), self._entry), self._group
         for name, column in {"key": keys, **totals}.items():
             entries[name] = column
-        starts = np.flatnonzero(np.diff(receivers, prepend=-1))
-        packed = [run.tobytes() for run in np.split(entries, starts)[1:]]
-        return pa.table(
-            {
-                "receiver": receivers[starts].astype(np.int32),
-                "sender": np.full(len(starts), sender, np.int32),
-                "entries": pa.array(packed, pa.binary()),
-            }
-        )
+        if group == 1:
+            return _packed(receivers, sender, entries)
+        entries["peer"] = receivers
+        return _packed(sender // group * group + receivers // group, sender, entries)
 
     def _opened(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The entries of all parcels, and the sender of each."""
+        """The block or bucket that each entry comes from, and the entries of all parcels."""
+        senders, entries = self._unpacked(parcels)
+        return entries["peer"].astype(np.int64) if self._group > 1 else senders, entries
+
+    def _unpacked(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         packed = parcels["entries"].to_pylist()
         sizes = [len(run) // self._entry.itemsize for run in packed]
         senders = np.repeat(parcels["sender"].to_numpy().astype(np.int64), sizes)
         return senders, np.frombuffer(b"".join(packed), self._entry)
+
+
+def _packed(receivers: np.ndarray, sender: int, entries: np.ndarray) -> pa.Table:
+    """One parcel for each run of entries with the same receiver."""
+    starts = np.flatnonzero(np.diff(receivers, prepend=-1))
+    packed = [run.tobytes() for run in np.split(entries, starts)[1:]]
+    return pa.table(
+        {
+            "receiver": receivers[starts].astype(np.int32),
+            "sender": np.full(len(starts), sender, np.int32),
+            "entries": pa.array(packed, pa.binary()),
+        }
+    )

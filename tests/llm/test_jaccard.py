@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 from unittest.mock import patch
 
@@ -15,6 +15,7 @@ from milkshed.llm.components import connected_components
 from milkshed.llm.probes import Probe, Screen
 from milkshed.llm.segments import Similarity, allocate
 from milkshed.llm.tally import Tally
+from milkshed.llm.words import mix
 from tests.llm.made_up import documents, in_order, prose
 
 
@@ -165,3 +166,19 @@ def test_the_shared_documents_equal_brute_force(spark, data_dir, table):
     rows = [(row["doc_id"], row["text"]) for row in table("documents")]
     found = queries.near_duplicate_groups(spark, data_dir)
     assert in_order(found.collect()) == groups_by_brute_force(rows)
+
+
+@pytest.mark.parametrize("direct_buckets", [1, 100])
+def test_a_few_tasks_tally_many_blocks_directly_or_through_relays(spark, direct_buckets):
+    def post(block):
+        keys = mix(block["key"].to_numpy())
+        return keys, {"n": np.ones(len(keys))}
+
+    def use(block, look_up):
+        return pa.table({"key": block["key"], "n": look_up(*post(block))["n"]})
+
+    rows = spark.range(3000).selectExpr("int(id % 37) AS block", "id * id % 1999 AS key")
+    tally = Tally(37, {"n": (np.int64, np.add)}, tasks=3, direct_buckets=direct_buckets)
+    totals = tally.run(rows, post, use, "key bigint, n bigint").collect()
+    counts = Counter(at * at % 1999 for at in range(3000))
+    assert Counter(map(tuple, totals)) == {(key, n): n for key, n in counts.items()}
