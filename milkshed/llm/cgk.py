@@ -65,6 +65,18 @@ def closest_passage(pattern: str, text: str) -> tuple[int, int, int]:
     return edits, end - _best_end(pattern[::-1], text[:end][::-1])[1], end
 
 
+def edit_distance(one: str, other: str) -> int:
+    """By dynamic programming, for short strings."""
+    if one == other:
+        return 0
+    row = list(range(len(other) + 1))
+    for count, wanted in enumerate(one, 1):
+        above, row = row, [count]
+        for at, seen in enumerate(other):
+            row.append(min(above[at] + (wanted != seen), above[at + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
 def _best_end(pattern: str, text: str) -> tuple[int, int]:
     """Myers' bit-parallel search (JACM 1999): the least distance and where it is first reached."""
     places: dict[str, int] = {}

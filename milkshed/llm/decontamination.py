@@ -2,24 +2,27 @@
 
 Item-sized windows of every text are embedded by random walks, which turn edit distance into
 Hamming distance. Repeated bit sampling pairs windows with items, and each pair is then verified by
-its exact edit distance. The corpus is only scanned: the items' index is sent to the texts.
+its exact edit distance. The corpus is only scanned: the items are sent to the texts, and each
+worker indexes them once.
 """
 
+import logging
 import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from functools import cached_property, reduce
+from itertools import pairwise, product
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milkshed.llm.cgk import closest_passage
+from milkshed.llm.cgk import closest_passage, edit_distance
 from milkshed.llm.leak_index import SHORTEST_PASSAGE, STRIDE, LeakIndex, allowed_edits, symbols_of
 from milkshed.llm.tasks import bounds_of, share, text_function
 from milkshed.llm.words import python_strings
@@ -30,9 +33,10 @@ LEAK = pa.struct(
 )
 LEAKS = f"array<struct<{', '.join(f'{field.name}: bigint' for field in LEAK)}>>"
 INDEXED_CHARACTERS = 1_000_000
-WORD_OR_SIGN = re.compile(r"\w+|\S")
 INSIDE_WORD = re.compile(r"(?<=\w)\w")
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -40,12 +44,14 @@ class LeakRule:
 
     Case and the length of white space do not count. A line with ``min_line_chars`` or more, such as
     a question without its answer, leaks on its own. Unedited copies are always found, and copies
-    with the most edits allowed at least at the rate ``recall``.
+    with the most edits allowed, scattered or in stretches, at least at the rate ``recall``. An item
+    under 24 characters with fewer than ``min_words`` words is no evidence, and is only logged.
     """
 
     edit_share: float = 0.1
     recall: float = 0.9
     min_line_chars: int = 40
+    min_words: int = 1
 
     def __post_init__(self):
         if not (0 <= self.edit_share <= 0.1 and 0 < self.recall < 1):
@@ -62,7 +68,9 @@ def find_leaks(
 
     A leak gives the ``item_id``, the ``line_no`` from 1 if only that line leaked, the ``edits``,
     and its span in code points. Null and empty texts leak nothing, and repeated rows stay repeated.
-    Items under 24 characters match only unedited and as whole words, null and blank ones never.
+    Items under 24 characters are too short for a window, and are searched for exactly, with their
+    edits, as whole words. Null and blank items never match. Texts may have any length, extra
+    columns of any name stay inside ``document``, and an empty table gives an empty result.
 
     One index holds about ``indexed_characters`` of items, which bounds what is broadcast. A larger
     benchmark takes one scan of the corpus for each such share, and a join to gather their leaks.
@@ -94,9 +102,12 @@ def find_leaks(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(min_words=3)
 ) -> DataFrame:
-    """The rows, with all their columns, that leak no item."""
+    """The rows, with all their columns, that leak no item.
+
+    By default an item such as "the" or "of course" drops nothing, as it would empty the corpus.
+    """
     return find_leaks(docs, benchmark, rule).where("size(leaks) = 0").select("document.*")
 
 
@@ -111,12 +122,19 @@ class Matcher:
     """Finds candidates in the index and keeps those that are within the allowed edit distance."""
 
     def __init__(self, passages: Sequence[Passage], rule: LeakRule):
-        self._short = _ShortPassages([x for x in passages if len(x.text) < SHORTEST_PASSAGE])
         long = (passage for passage in passages if len(passage.text) >= SHORTEST_PASSAGE)
+        self._given, self._rule = passages, rule
         self._passages = sorted(long, key=lambda passage: passage.text)
+
+    @cached_property
+    def _short(self) -> "_ShortPassages":
+        short = [passage for passage in self._given if len(passage.text) < SHORTEST_PASSAGE]
+        return _ShortPassages(short, self._rule.edit_share)
+
+    @cached_property
+    def _index(self) -> LeakIndex | None:
         symbols = [symbols_of(_code_points(passage.text)) for passage in self._passages]
-        self._allowed = allowed_edits(list(map(len, symbols)), rule.edit_share).tolist()
-        self._index = LeakIndex(symbols, rule.edit_share, rule.recall) if symbols else None
+        return LeakIndex(symbols, self._rule.edit_share, self._rule.recall) if symbols else None
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         stream, starts = _Stream(texts), defaultdict(list)
@@ -129,7 +147,8 @@ class Matcher:
         return pa.array(map(_outermost, leaks), pa.list_(LEAK))
 
     def _confirmed(self, stream: "_Stream", row: int, number: int, starts: list[int]):
-        passage, allowed = self._passages[number], self._allowed[number]
+        passage = self._passages[number]
+        allowed = int(allowed_edits(len(passage.text), self._rule.edit_share))
         slack, regions = allowed + 2 * STRIDE, []
         for start in sorted(starts):
             if not regions or start - regions[-1][0] > len(passage.text) // 2:
@@ -145,26 +164,41 @@ class Matcher:
 
 
 class _ShortPassages:
-    """Passages too short for a window, which are looked up by their first word."""
+    """Passages too short for a window. Of one part more than the edits allowed, one stays whole."""
 
-    def __init__(self, passages: Sequence[Passage]):
-        self._by_text, self._lengths = defaultdict(list), defaultdict(set)
+    def __init__(self, passages: Sequence[Passage], edit_share: float):
+        self._parts = ahocorasick.Automaton()
         for passage in passages:
-            self._by_text[passage.text].append(passage)
-            self._lengths[WORD_OR_SIGN.match(passage.text)[0]].add(len(passage.text))
+            length = len(passage.text)
+            parts = int(allowed_edits(length, edit_share)) + 1
+            for start, end in pairwise(length * cut // parts for cut in range(parts + 1)):
+                part = passage.text[start:end]
+                self._parts.add_word(part, [*self._parts.get(part, ()), (passage, parts - 1, end)])
+        self._parts.make_automaton()
 
     def leaks(self, stream: "_Stream", row: int) -> Iterator[tuple]:
-        if not self._by_text:
+        if not len(self._parts):
             return
         low = stream.bounds[row]
         text = stream.text(low, stream.bounds[row + 1])
-        for word in WORD_OR_SIGN.finditer(text):
-            for length in self._lengths.get(word[0], ()):
-                start, end = word.start(), word.start() + length
-                if end <= len(text) and not INSIDE_WORD.match(text, end):
-                    for passage in self._by_text.get(text[start:end], ()):
-                        first, last = (stream.original(row, low + at) for at in (start, end - 1))
-                        yield passage.item_id, passage.line_no, 0, first, last + 1
+        for last, owners in self._parts.iter(text):
+            for passage, allowed, part_end in owners:
+                if found := _closest_words(passage.text, text, last + 1 - part_end, allowed):
+                    edits, start, end = found
+                    start, end = (stream.original(row, low + at) for at in (start, end - 1))
+                    yield passage.item_id, passage.line_no, edits, start, end + 1
+
+
+def _closest_words(wanted: str, text: str, near: int, allowed: int) -> tuple[int, int, int] | None:
+    """Edits and span of the whole words most like ``wanted`` that start about ``near``, if any."""
+
+    def word_edges(middle: int) -> list[int]:
+        around = range(max(middle - allowed, 0), min(middle + allowed, len(text)) + 1)
+        return [at for at in around if not INSIDE_WORD.match(text, at)]
+
+    spans = product(word_edges(near), word_edges(near + len(wanted)))
+    found = ((edit_distance(wanted, text[start:end]), start, end) for start, end in spans)
+    return min((match for match in found if match[0] <= allowed), default=None)
 
 
 class _Stream:
@@ -199,7 +233,9 @@ def _passages(items: Sequence[tuple[int, str]], rule: LeakRule) -> Iterator[Pass
     for item_id, text in items:
         stream = _Stream(pa.array([text, *text.split("\n")]))
         whole, *lines = (stream.text(*span).strip() for span in pairwise(stream.bounds))
-        if whole:
+        if whole and len(whole) < SHORTEST_PASSAGE and len(whole.split()) < rule.min_words:
+            log.warning("Benchmark item %s, %r, is too short to be searched for", item_id, whole)
+        elif whole:
             yield Passage(item_id, None, whole)
         for line_no, line in enumerate(lines, 1):
             if max(rule.min_line_chars, SHORTEST_PASSAGE) <= len(line) < len(whole):

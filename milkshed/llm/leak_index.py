@@ -2,8 +2,10 @@
 
 Passages are grouped by length, and each group is matched against windows of nearly that length.
 A text has a window at every few characters; the passages are indexed at every shift in between, so
-an unedited copy always has a window with exactly the keys of its passage. For edited copies, walks
-are added until trial copies with the most edits allowed are found at the target rate.
+an unedited copy always has a window with exactly the keys of its passage. Walks recover from
+scattered edits but seldom from a whole stretch that is cut or added, so each end of a passage also
+has a shorter window, one of which lies clear of any such stretch. Walks are added until trial
+copies with the most edits allowed are found at the target rate, for every kind of edit.
 
 Embedding is costly, so a window is first checked by counting. Of a passage's q-grams that do not
 overlap, k edits destroy at most k and shift the others by at most k against each other. A stretch
@@ -28,7 +30,10 @@ LONGEST_GRAM = 12
 SURVIVING_GRAMS = 4
 COUNTED_SYMBOLS = 1 << 16
 WALKS_PER_TRY = 4
-TRIAL_COPIES = 300
+TRIAL_COPIES = 100
+# A trial copy's edits lie in so many stretches; the last number scatters them all.
+TRIAL_STRETCHES = (1, 2, 4, LONGEST_PIECE)
+SHORTEST_END = 6
 
 
 def symbols_of(codes: np.ndarray) -> np.ndarray:
@@ -50,24 +55,30 @@ class LeakIndex:
         lengths = np.array([len(piece) for piece in pieces])
         edits = allowed_edits(lengths, edit_share)
         self._grams = _Grams(pieces, lengths, edits)
-        self._groups = []
         widths = np.array(WINDOW_WIDTHS)[np.digitize(lengths - STRIDE + 1, WINDOW_WIDTHS) - 1]
-        self._edits, self._widths = edits, widths
+        self._edits, self._widths, self._views = edits, widths, []
         for width in np.unique(widths).tolist():
             members = np.flatnonzero(widths == width)
-            tables = _Tables(width, [pieces[member] for member in members], edits[members], recall)
-            self._groups.append((width, members, tables))
+            own = [pieces[member] for member in members]
+            end = max(int((width + STRIDE - 1) * (1 - edit_share) / 2) - STRIDE + 1, SHORTEST_END)
+            walks = range(_walks_needed(width, end, own, edits[members], recall))
+            whole, part = Walks(width, walks), Walks(end, walks)
+            first, last = np.zeros_like(lengths), lengths - end - STRIDE + 1
+            for view, starts in ((whole, first), (part, first), (part, last)):
+                self._views.append((width, members, starts, _Tables(view, own, starts[members])))
 
     def candidates(self, symbols: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """For each collision: the passage, and where its copy and the window would start."""
         suspects, places = self._grams.possible_copies(symbols)
-        for width, members, tables in self._groups:
-            near = np.unique(places[self._widths[suspects] == width])
+        for width, members, view_starts, tables in self._views:
+            is_own = self._widths[suspects] == width
+            near = np.unique(places[is_own] + view_starts[suspects[is_own]])
             slack = self._edits[members].max()
             windows = _windows_between(np.maximum(near - slack, 0), near + slack + STRIDE)
-            starts, member, shifts = tables.collisions(symbols, windows[windows < len(symbols)])
+            found = np.stack(tables.collisions(symbols, windows[windows < len(symbols)]))
+            starts, member, shifts = found[:, np.isin(members[found[1]], suspects[is_own])]
             pieces = members[member]
-            copies = starts - shifts - self._offsets[pieces]
+            copies = starts - shifts - view_starts[pieces] - self._offsets[pieces]
             yield from zip(self._owners[pieces].tolist(), copies.tolist(), starts.tolist())
 
 
@@ -127,15 +138,15 @@ def allowed_edits(lengths, edit_share: float):
 
 
 class _Tables:
-    """The hash tables of the pieces that share a window width, as one sorted array.
+    """The hash tables of one window in each of some pieces, as one sorted array.
 
     The low bits of an entry give its piece and shift, and the others are those of its key.
     """
 
-    def __init__(self, width: int, pieces: list[np.ndarray], edits: np.ndarray, recall: float):
+    def __init__(self, walks: Walks, pieces: list[np.ndarray], starts: np.ndarray):
         symbols, bounds = np.concatenate(pieces), bounds_of([len(piece) for piece in pieces])
-        shifted = ranges(bounds[:-1], np.full(len(pieces), STRIDE))
-        self._walks = Walks(width, range(_walks_needed(width, pieces, edits, recall)))
+        shifted = ranges(bounds[:-1] + starts, np.full(len(pieces), STRIDE))
+        self._walks = walks
         self._low_bits = np.uint64((1 << len(shifted).bit_length()) - 1)
         keys = np.vstack([self._walks.keys(symbols, at) for at in self._walks.batches(shifted)])
         entries = keys & ~self._low_bits | np.arange(len(shifted), dtype=np.uint64)[:, None]
@@ -157,27 +168,38 @@ class _Tables:
         return starts, *np.divmod(entries, STRIDE)
 
 
-def _walks_needed(width: int, pieces: list[np.ndarray], edits: np.ndarray, recall: float) -> int:
-    """Walks enough to miss at most half as many trial copies as the target ``recall`` allows."""
+def _walks_needed(
+    width: int, end: int, pieces: list[np.ndarray], edits: np.ndarray, recall: float
+) -> int:
+    """Walks enough to miss, of each kind of trial copy, at most half of what ``recall`` allows."""
     random, originals, copies = np.random.default_rng(width), [], []
-    for number in random.integers(len(pieces), size=TRIAL_COPIES):
-        piece, shift = pieces[number], random.integers(STRIDE)
-        edited = piece.tolist()
-        for kind, place, symbol in zip(
-            *(random.choice(among, edits[number]) for among in (3, len(piece), piece))
-        ):
-            edited[place : place + (kind > 0)] = [symbol] * int(kind < 2)
-        originals.append(piece[shift : shift + width])
-        copies.append(np.resize(np.array(edited[shift:], np.uint8), width))
-    symbols, missed, walks = np.concatenate(originals + copies), np.arange(TRIAL_COPIES), 0
-    while len(missed) > TRIAL_COPIES * (1 - recall) / 2:
-        starts = np.concatenate([missed, missed + TRIAL_COPIES]) * width
-        keys = Walks(width, range(walks, walks + WALKS_PER_TRY)).keys(symbols, starts)
-        missed = missed[(keys[: len(missed)] != keys[len(missed) :]).all(axis=1)]
+    for stretches in np.repeat(TRIAL_STRETCHES, TRIAL_COPIES):
+        number = random.integers(len(pieces))
+        originals.append(pieces[number])
+        copies.append(_edited(pieces[number], edits[number], stretches, random))
+    symbols, bounds = np.concatenate(originals + copies), bounds_of([*map(len, originals + copies)])
+    shifts = np.tile(random.integers(STRIDE, size=len(copies)), 2)
+    first, last = bounds[:-1] + shifts, bounds[1:] - end - shifts
+    missed, walks = np.arange(len(copies)), 0
+    while np.bincount(missed // TRIAL_COPIES).max(initial=0) > TRIAL_COPIES * (1 - recall) / 2:
+        for size, starts in ((end, first), (end, last), (width, first)):
+            both = starts[np.concatenate([missed, missed + len(copies)])]
+            keys = Walks(size, range(walks, walks + WALKS_PER_TRY)).keys(symbols, both)
+            missed = missed[(keys[: len(missed)] != keys[len(missed) :]).all(axis=1)]
         walks += WALKS_PER_TRY
     return walks
 
 
+def _edited(piece: np.ndarray, edits: int, stretches: int, random) -> np.ndarray:
+    """A copy in which some stretches, of ``edits`` symbols in all, are added, replaced or cut."""
+    copy, filler = piece.tolist(), random.choice(piece, edits).tolist()
+    draws = random.integers((3, len(piece)), size=(min(stretches, edits), 2)).tolist()
+    for number, (kind, place) in enumerate(draws):
+        stretch = filler[number :: len(draws)]
+        copy[place : place + len(stretch) * (kind > 0)] = stretch * (kind < 2)
+    return np.array(copy, np.uint8)
+
+
 def _windows_between(lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
     """The distinct multiples of the stride in ranges whose lows and highs both ascend."""
     first, after = lows // STRIDE, highs // STRIDE + 1

@@ -2,6 +2,7 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -71,13 +72,54 @@ def test_items_with_replaced_words_or_without_their_end_are_leaks():
         assert sum(map(bool, found.to_pylist())) >= 0.9 * len(items)
 
 
-def test_short_items_match_as_whole_words():
+@pytest.mark.parametrize("stretches", [1, 2, 3])
+@pytest.mark.parametrize("cut, added", [(1, 0), (0, 1), (1, 1)])
+def test_stretches_cut_or_added_anywhere_reach_the_target_recall(stretches, cut, added):
+    draw, texts = random.Random(stretches), []
+    items = [prose(at, 5 + 2 * at) for at in range(30)]
+    for at in range(300):
+        # The damage is made up for the test.
+        copy, size = items[at % 30], len(items[at % 30]) // 10 // stretches
+        for _ in range(stretches):
+            place, clause = draw.randrange(len(copy) - size), prose(draw.random(), 40)[:size]
+            copy = copy[:place] + clause * added + copy[place + size * cut :]
+        texts.append(f"{prose(500 + at, 4)} {copy} {prose(900 + at, 2)}")
+    matcher = Matcher([Passage(at, None, text) for at, text in enumerate(items)], LeakRule())
+    assert sum(map(bool, matcher.leaks(pa.array(texts)).to_pylist())) >= 0.9 * len(texts)
+
+
+def test_leaks_are_the_pairs_within_the_edit_distance():
+    items = [prose(at, 5 + at) for at in range(8)]
+    texts = [
+        f"{prose(50 + at, 2)} {corrupted(items[at % 8], at % 7, at)} {prose(90 + at, 2)}"
+        for at in range(56)
+    ]
+    near = {
+        (row, key, edits)
+        for row, text in enumerate(texts)
+        for key, item in enumerate(items)
+        if (edits := distance(item, " ".join(text.split()), anywhere=True)) <= len(item) // 10
+    }
+    matcher = Matcher([Passage(at, None, text) for at, text in enumerate(items)], LeakRule())
+    leaks = enumerate(matcher.leaks(pa.array(texts)).to_pylist())
+    found = {(row, leak["item_id"], leak["edits"]) for row, own in leaks for leak in own}
+    assert found <= near and len(found) >= 0.9 * len(near) > 20
+
+
+def test_a_common_word_as_an_item_drops_nothing_and_is_logged(spark, caplog):
+    docs = documents(spark, [(1, "the first text"), (2, "so what is tha capital?")])
+    items = benchmark(spark, [(1, "the"), (2, "What is the capital")])
+    assert [row.doc_id for row in decontamination.drop_contaminated(docs, items).collect()] == [1]
+    assert "'the', is too short" in caplog.text
+
+
+def test_short_items_match_as_whole_words_with_their_edits():
     items = [Passage(1, None, "capital of peru"), Passage(2, None, "(2 + 2)?")]
     texts = ["é  Capital \t of PERU.", "capital of perugia", "xcapital of peru"]
     texts += ["capital ", "of peru", "is(2 + 2)?4"]
     found = Matcher(items, LeakRule()).leaks(pa.array(texts)).to_pylist()
     spans = [[(leak["item_id"], leak["start"], leak["end"]) for leak in own] for own in found]
-    assert spans == [[(1, 3, 20)], [], [], [], [], [(2, 2, 10)]]
+    assert spans == [[(1, 3, 20)], [], [(1, 0, 16)], [], [], [(2, 2, 10)]]
 
 
 def test_leaks_are_located_in_odd_rows_with_any_number_of_shares(spark):
