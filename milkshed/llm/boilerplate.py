@@ -6,19 +6,20 @@ aggregation, within a crawl or across crawls. Only lines whose estimate is too n
 to trust are counted exactly.
 
 A document that is copied to many sites is content too, of which deduplication should keep one. So
-the sites of a widespread line are counted again, with copies moved to the site of their original.
+every distinct text *votes* for its lines once, under the first of its sites.
 
 Lines end at line feeds and are compared by a 64-bit hash, without the white space around them.
 Blank lines are never boilerplate. A null site is no site, but its documents are cleaned too.
 """
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milkshed.functions.sql import named, over
+from milkshed.functions.sql import named
 from milkshed.skew import lookup_join
 from milkshed.sources.scratch import materialize, materialize_steps
 
@@ -26,40 +27,39 @@ MIN_SITES = 3
 SKETCH_BITS = 10
 # An estimate is trusted if it lies this many standard errors from the threshold.
 TRUSTED_ERRORS = 6
-# Texts that share fewer word pairs than this may agree by chance, however short they are.
-MIN_SHARED_PAIRS = 10
-# A text this long that lies almost wholly in other documents is an article that they quote.
-ARTICLE_CHARS = 400
-QUOTED_PERCENT = 90
+WHITE_SPACE = r"' \t\r\u000B\u000C'"
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, bits: int = SKETCH_BITS
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    bits: int = SKETCH_BITS,
+    valid_votes: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Every row as a struct ``document``, with its ``clean_text``, ``n_lines`` and ``n_removed``.
 
-    A line goes if at least ``min_sites`` distinct sites have it, not counting sites that only have
-    a copy of another's document. A long text that would lose nearly everything stays whole. Null
-    and empty texts stay as they are and have no lines. Repeated rows stay repeated, texts may have
-    any length, and an empty table gives an empty result.
-    """
+    A line goes, from every text, if it has votes from at least ``min_sites`` distinct sites. Of the
+    votes for those lines, ``valid_votes`` may strike some out before they are counted again.
 
-    def widespread(lines: DataFrame, counted: DataFrame) -> DataFrame:
-        common = widespread_lines(counted, site_sketches(counted, bits), min_sites, bits)
-        return lookup_join(lines, common, ["line_hash"], "left_semi")
+    Null and empty texts stay as they are and have no lines. Repeated rows stay repeated, texts may
+    have any length, extra columns of any name stay inside ``document``, and an empty table gives
+    an empty result.
+    """
 
     def find_removals():
-        lines = materialize(line_occurrences(docs, site))
-        suspects = materialize(widespread(lines, lines))
-        removed = widespread(suspects, materialize(_original_sites(suspects, docs)))
-        losses = removed.groupBy("doc_key", "doc_chars").agg(
-            *named(removed="collect_set(line_no)", lost="sum(line_chars + 1)")
-        )
-        is_article = f"doc_chars >= {ARTICLE_CHARS} AND 100 * lost >= {QUOTED_PERCENT} * doc_chars"
-        return losses.where(f"NOT ({is_article})").select("doc_key", "removed")
+        hashed = materialize(hashed_lines(docs, site))
+        votes = line_votes(hashed)
+        common = widespread_lines(votes, site_sketches(votes, bits), min_sites, bits)
+        if valid_votes:
+            deciding = lookup_join(votes, common, ["line_hash"], "left_semi")
+            common = _exactly_counted(valid_votes(deciding), min_sites)
+        lines = hashed.selectExpr("doc_key", "posexplode(hashes) AS (line_no, line_hash)")
+        removed = lookup_join(lines, common, ["line_hash"], "left_semi")
+        return removed.groupBy("doc_key").agg(*named(removed="collect_set(line_no)"))
 
     removals = materialize_steps(docs.sparkSession, find_removals)
-    packed = docs.select(_doc_key(), F.struct("*").alias("document"))
+    packed = docs.select(doc_key(), F.struct("*").alias("document"))
     # A hash join does not sort the texts, so they are written once and never spilled.
     marked = packed.join(removals.hint("shuffle_hash"), "doc_key", "left")
     marked = marked.select("document", "removed", _lines(F.col("document.text")).alias("lines"))
@@ -72,21 +72,27 @@ def remove_boilerplate(
     )
 
 
-def line_occurrences(docs: DataFrame, site: str) -> DataFrame:
-    """One narrow row per non-blank line: its document, site, number and hash, and both lengths."""
-    length = F.length("text").cast("long").alias("doc_chars")
-    owned = docs.select(_doc_key(), length, F.col(site).cast("string").alias("site"), "text")
-    numbered = F.posexplode(_lines(F.col("text"))).alias("line_no", "line")
-    content = F.btrim("line", F.lit(" \t\r\x0b\x0c"))
-    lines = owned.select("doc_key", "doc_chars", "site", numbered).where(content != "")
-    described = {"line_hash": F.xxhash64(content), "line_chars": F.length("line")}
-    return lines.withColumns(described).drop("line")
+def hashed_lines(docs: DataFrame, site: str) -> DataFrame:
+    """Each row's ``doc_key`` and ``site``, and the ``hashes`` of its lines; null for blank ones."""
+    lines = _lines(F.col("text")).alias("lines")
+    contents = f"transform(lines, line -> btrim(line, {WHITE_SPACE}))"
+    hashes = f"transform({contents}, content -> IF(content = '', NULL, xxhash64(content)))"
+    split = docs.select(doc_key(), F.col(site).cast("string").alias("site"), lines)
+    return split.selectExpr("doc_key", "site", f"{hashes} AS hashes")
+
+
+def line_votes(hashed: DataFrame) -> DataFrame:
+    """A row per distinct text and ``line_hash``, with its ``site``, ``doc_key`` and ``n_lines``."""
+    firsts = named(doc_key="min(doc_key)", site="min(site)", hashes="array_distinct(first(hashes))")
+    texts = materialize(hashed.where("site IS NOT NULL").groupBy("doc_key.text_hash").agg(*firsts))
+    lines = named(n_lines="size(hashes)", line_hash="explode(hashes)")
+    return texts.select("doc_key", "site", *lines).where("line_hash IS NOT NULL")
 
 
-def site_sketches(lines: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
+def site_sketches(votes: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """A ``sketch`` of each line's sites. A task sends one per line, however hot the line is."""
     sketch = F.hll_sketch_agg(F.xxhash64("site"), bits)
-    return lines.where("site IS NOT NULL").groupBy("line_hash").agg(sketch.alias("sketch"))
+    return votes.groupBy("line_hash").agg(sketch.alias("sketch"))
 
 
 def merge_sketches(*crawls: DataFrame) -> DataFrame:
@@ -96,67 +102,27 @@ def merge_sketches(*crawls: DataFrame) -> DataFrame:
 
 
 def widespread_lines(
-    lines: DataFrame, sketches: DataFrame, min_sites: int, bits: int = SKETCH_BITS
+    votes: DataFrame, sketches: DataFrame, min_sites: int, bits: int = SKETCH_BITS
 ) -> DataFrame:
     """Each ``line_hash`` on ``min_sites`` or more, its ``sites``, and whether that ``is_exact``."""
     margin = 1 + min_sites * TRUSTED_ERRORS * 1.04 / math.sqrt(2**bits)
     estimates = sketches.select("line_hash", F.hll_sketch_estimate("sketch").alias("sites"))
     likely = materialize(estimates.where(F.col("sites") >= min_sites - margin))
     is_sure = F.col("sites") > min_sites + margin
-    doubtful = lookup_join(lines, likely.where(~is_sure), ["line_hash"], "left_semi")
-    counted = doubtful.groupBy("line_hash").agg(F.count_distinct("site").alias("sites"))
-    confirmed = counted.where(F.col("sites") >= min_sites).withColumn("is_exact", F.lit(True))
+    doubtful = lookup_join(votes, likely.where(~is_sure), ["line_hash"], "left_semi")
+    confirmed = _exactly_counted(doubtful, min_sites).withColumn("is_exact", F.lit(True))
     return confirmed.unionByName(likely.where(is_sure).withColumn("is_exact", F.lit(False)))
 
 
-def _original_sites(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each ``line_hash`` with the ``site`` of every text that holds it and is not a copy.
-
-    Equal texts count once, for the site of the smallest id. Near copies are found by comparing a
-    line's texts with one leader, so the work does not grow with the square of their number.
-    """
-    by_text = lines.where("site IS NOT NULL").groupBy("line_hash", "doc_key.text_hash", "doc_chars")
-    firsts = by_text.agg(*named(first="min(struct(doc_key, site))"))
-    holders = materialize(firsts.select("line_hash", "doc_chars", "first.*"))
-    led = materialize(lookup_join(holders, _leaders(holders), ["line_hash"]))
-    comparable = "doc_chars < 2 * leader_chars AND leader_chars < 2 * doc_chars"
-    pairs = led.where(f"doc_key != leader AND {comparable}").select("doc_key", "leader")
-    copies = _near_copies(materialize(pairs.distinct()), docs)
-    return led.join(copies, ["doc_key", "leader"], "left_anti").select("line_hash", "site")
-
-
-def _leaders(holders: DataFrame) -> DataFrame:
-    """Each line's text of median length, which lies among the near copies if most texts are."""
-    lengths = holders.groupBy("line_hash", "doc_chars").agg(
-        *named(texts="count(*)", leader="min(doc_key)")
-    )
-    ranked = lengths.selectExpr(
-        "*",
-        f"sum(texts) {over(['line_hash'], 'doc_chars')} AS so_far",
-        f"sum(texts) {over(['line_hash'])} AS total",
-    )
-    medians = ranked.where("2 * (so_far - texts) < total AND total <= 2 * so_far")
-    return medians.selectExpr("line_hash", "leader", "doc_chars AS leader_chars")
+def doc_key() -> Column:
+    """Tells apart even different texts under one id, or under none."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_key")
 
 
-def _near_copies(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs of ``doc_key`` and ``leader`` in which each has most of the other's word pairs."""
-    wanted = pairs.selectExpr("explode(array(doc_key, leader)) AS doc_key").distinct()
-    texts = docs.select(_doc_key(), "text").join(wanted.hint("shuffle_hash"), "doc_key", "semi")
-    words = F.array_remove(F.split("text", r"\s"), "").alias("words")
-    hashes = "array_distinct(transform(words, (word, at) -> xxhash64(word, get(words, at + 1))))"
-    split = texts.dropDuplicates(["doc_key"]).select("doc_key", words)
-    sets = materialize(split.selectExpr("doc_key", f"{hashes} AS own"))
-    leading = sets.selectExpr("doc_key AS leader", "own AS other")
-    both = lookup_join(pairs.join(sets, "doc_key"), leading, ["leader"], counted=pairs)
-    needed = f"greatest({MIN_SHARED_PAIRS}, size(own) DIV 2 + 1, size(other) DIV 2 + 1)"
-    return both.where(f"size(array_intersect(own, other)) >= {needed}").select("doc_key", "leader")
+def _exactly_counted(votes: DataFrame, min_sites: int) -> DataFrame:
+    counted = votes.groupBy("line_hash").agg(F.count_distinct("site").alias("sites"))
+    return counted.where(F.col("sites") >= min_sites)
 
 
 def _lines(text: Column) -> Column:
     return F.split(F.nullif(text, F.lit("")), "\n")
-
-
-def _doc_key() -> Column:
-    """Tells apart even different texts under one id, or under none."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_key")

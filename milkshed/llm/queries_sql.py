@@ -24,41 +24,14 @@ WITH numbered AS MATERIALIZED (
     SELECT *, regexp_replace(line, '^[ \t\r\v\f]+|[ \t\r\v\f]+$', '', 'g') AS content
     FROM (SELECT row_no, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
           FROM numbered)
-), originals AS MATERIALIZED (
-    SELECT row_no, doc_id, length(text) AS chars FROM numbered WHERE source IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY text ORDER BY doc_id NULLS FIRST, source) = 1
-), holders AS (
-    SELECT *, quantile_disc(chars, 0.5) OVER (PARTITION BY content) AS leader_chars
-    FROM (SELECT DISTINCT content, row_no, doc_id, source, chars
-          FROM lines JOIN originals USING (row_no) WHERE content != '')
-    QUALIFY count(DISTINCT source) OVER (PARTITION BY content) >= 3
-), led AS MATERIALIZED (
-    SELECT *, first_value(row_no) OVER (
-        PARTITION BY content ORDER BY chars != leader_chars, doc_id NULLS FIRST) AS leader
-    FROM holders
-), compared AS MATERIALIZED (
-    SELECT DISTINCT row_no, leader, unnest([row_no, leader]) AS member FROM led
-    WHERE row_no != leader AND chars < 2 * leader_chars AND leader_chars < 2 * chars
-), word_pairs AS MATERIALIZED (
-    SELECT DISTINCT row_no AS member, unnest(words) AS word, unnest(words[2:]) AS next_word
-    FROM (SELECT row_no, regexp_extract_all(text, '[^ \t\n\r\v\f]+') AS words
-          FROM numbered WHERE row_no IN (SELECT member FROM compared))
-), copies AS (
-    SELECT row_no, leader
-    FROM (SELECT row_no, leader, bool_or(member = row_no) AS own, bool_or(member = leader) AS other
-          FROM compared JOIN word_pairs USING (member) GROUP BY row_no, leader, word, next_word)
-    GROUP BY row_no, leader
-    HAVING count_if(own AND other) >= greatest(10, count_if(own) // 2 + 1, count_if(other) // 2 + 1)
+), voters AS (
+    SELECT min(row_no) AS row_no, min(source) AS site FROM numbered GROUP BY text
 ), common AS MATERIALIZED (
-    SELECT content FROM led ANTI JOIN copies USING (row_no, leader)
-    GROUP BY content HAVING count(DISTINCT source) >= 3
-), articles AS (
-    SELECT row_no FROM lines JOIN common USING (content) JOIN numbered USING (row_no)
-    GROUP BY row_no, length(text)
-    HAVING length(text) >= 400 AND 100 * sum(length(line) + 1) >= 90 * length(text)
+    SELECT content FROM lines JOIN voters USING (row_no) WHERE content != ''
+    GROUP BY content HAVING count(DISTINCT site) >= 3
 ), rebuilt AS (
     SELECT row_no, count(*) AS n_kept, string_agg(line, chr(10) ORDER BY line_no) AS kept
-    FROM lines WHERE content NOT IN (FROM common) OR row_no IN (FROM articles) GROUP BY row_no
+    FROM lines WHERE content NOT IN (FROM common) GROUP BY row_no
 )
 SELECT doc_id, CASE WHEN lines IS NULL THEN text ELSE coalesce(kept, '') END AS text,
        CAST(coalesce(len(lines), 0) AS INTEGER) AS n_lines,

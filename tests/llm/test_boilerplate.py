@@ -1,6 +1,9 @@
+import random
 import re
+from collections import defaultdict
 
-from milkshed.llm import boilerplate, queries
+import corpus_pipeline
+from milkshed.llm import boilerplate, corpus, queries
 from tests.llm.made_up import documents, in_order, prose
 
 
@@ -38,10 +41,10 @@ def test_lines_go_by_their_sites_not_their_copies(spark, as_if_large):
 def test_exact_counts_settle_what_merged_sketches_leave_in_doubt(spark):
     spreads = [5, *range(290, 311), 900]
     rows = [
-        (at, "\n".join(prose(sites, 5) for sites in spreads if at < sites), f"site {at}")
+        (at, "\n".join([str(at), *(prose(sites, 5) for sites in spreads if at < sites)]), str(at))
         for at in range(900)
     ]
-    lines = boilerplate.line_occurrences(documents(spark, rows), "source")
+    lines = boilerplate.line_votes(boilerplate.hashed_lines(documents(spark, rows), "source"))
     crawls = lines.where("doc_key.doc_id < 200"), lines.where("doc_key.doc_id >= 100")
     sketches = boilerplate.merge_sketches(*(boilerplate.site_sketches(x, 7) for x in crawls))
     found = boilerplate.widespread_lines(lines, sketches, min_sites=300, bits=7).collect()
@@ -49,12 +52,44 @@ def test_exact_counts_settle_what_merged_sketches_leave_in_doubt(spark):
     assert [600 < row.sites < 1200 for row in found if not row.is_exact] == [True]
 
 
-def test_an_article_that_many_longer_pages_quote_stays_whole(spark):
-    article = f"{prose(1, 60)}\n{prose(2, 60)}"
-    pages = {at: prose(10 + at, 300) for at in range(20)}
-    rows = [(at, f"{page}\n{article}", f"site {at}") for at, page in pages.items()]
-    cleaned = boilerplate.remove_boilerplate(documents(spark, [*rows, (20, article, "author")]))
-    assert dict(cleaned.select("document.doc_id", "clean_text").collect()) == pages | {20: article}
+def test_pages_of_any_length_lose_a_footer_of_any_length(spark):
+    footer = "\n".join(prose(900 + at, 12) for at in range(5))
+    pages = {at: prose(at, 30 if at < 20 else 200) for at in range(40)}
+    rows = [(at, f"{page}\n{footer}", f"site {at % 20}") for at, page in pages.items()]
+    rows += [(40 + times, "\n".join([footer] * times), "site 0") for times in (1, 40)]
+    cleaned = boilerplate.remove_boilerplate(documents(spark, rows))
+    emptied = {41: "", 80: ""}
+    assert dict(cleaned.select("document.doc_id", "clean_text").collect()) == pages | emptied
+    kept = corpus_pipeline.strip_boilerplate(spark, documents(spark, rows), "")
+    assert dict(kept.select("doc_id", "text").collect()) == pages
+
+
+def test_the_result_equals_a_plain_count_of_sites(spark):
+    draw, sites_of_text, sites_of_line = random.Random(0), defaultdict(set), defaultdict(set)
+    lines = [prose(at, 1 + at % 70) for at in range(300)]
+    texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 6))) for _ in range(200)]
+    rows = [(at, draw.choice(texts), f"site {draw.randrange(12)}") for at in range(400)]
+    for _, text, site in rows:
+        sites_of_text[text].add(site)
+    for text, sites in sites_of_text.items():
+        for line in text.split("\n"):
+            sites_of_line[line].add(min(sites))
+    cleaned = boilerplate.remove_boilerplate(documents(spark, rows))
+    assert dict(cleaned.select("document.doc_id", "clean_text").collect()) == {
+        key: "\n".join(line for line in text.split("\n") if len(sites_of_line[line]) < 3)
+        for key, text, _ in rows
+    }
+
+
+def test_copies_too_distant_to_be_dropped_do_not_strip_their_original(spark):
+    original, rows = "\n".join(prose(at, 3 + 8 * at) for at in range(10)), []
+    for at in range(20):
+        # Every 28th word of a copy is changed, made up for the test.
+        words = enumerate(original.split(" "))
+        rows.append((at, " ".join(word + "x" * (no % 28 == at) for no, word in words), str(at)))
+    docs = documents(spark, [*rows, (99, original, "author")])
+    kept = corpus_pipeline.strip_boilerplate(spark, docs, "")
+    assert kept.where("doc_id = 99").first().text == original
 
 
 def test_a_corpus_of_three_sources_loses_the_line_that_they_share(spark):
@@ -77,5 +112,7 @@ def test_no_step_leaves_the_jvm(spark, data_dir, monkeypatch, capsys):
 
     monkeypatch.setattr(type(spark.range(0)), "write", property(explained))
     queries.boilerplate_removal(spark, data_dir).explain()
+    docs = corpus.read(spark, data_dir, "documents")
+    corpus_pipeline.strip_boilerplate(spark, docs, data_dir).explain()
     plans = capsys.readouterr().out
     assert "partial_hll_sketch_agg" in plans and not re.search("Python|Arrow|Pandas|RDD", plans)
