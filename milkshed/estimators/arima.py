@@ -31,7 +31,8 @@ STEPS_PER_TURN = 8
 def search_orders(rows: list[dict]) -> list[dict]:
     """The lowest-AIC model found for each row's differenced series ``w``.
 
-    A row that has an ``order`` gets that one, or no model if it cannot be fitted.
+    A row that has an earlier model keeps its order and starts from its weights. It gets no model
+    if that order cannot be fitted.
     """
     return in_blocks(rows, lambda row: (padded_width(len(row["w"])),), _search_block, 128)
 
@@ -79,7 +80,7 @@ def _search(rows, w, observed):
     """
     regression = _Regression(w, observed)
     best, tried = [None] * len(rows), [set() for _ in rows]
-    aic, x, errors = np.full(len(rows), np.inf), np.zeros((len(rows), len(NEEDS_SIZE))), w.copy()
+    aic, x, errors = np.full(len(rows), np.inf), _earlier(rows), w.copy()
     running, idle = {}, range(len(rows))
     while True:
         due = [(at, new) for at in idle for new in sorted(_next(rows[at], best[at]) - tried[at])]
@@ -98,10 +99,19 @@ def _search(rows, w, observed):
         idle = sorted(set(owners) - {at for at, _ in running})
 
 
+def _earlier(rows):
+    """The parameter vectors of the rows' earlier models; zeros without one."""
+    parts = (
+        stack([row.get(name, []) for row in rows], size)[0]
+        for name, size in zip((*POLYNOMIALS, None), (*LARGEST_ORDER, 1))
+    )
+    return _partials(np.hstack(list(parts)), STABILITY_MARGIN)
+
+
 def _next(row, best):
     """The orders to try for a series whose best so far is ``best``."""
-    if "order" in row:
-        return {tuple(row["order"].tolist())}
+    if "has_constant" in row:
+        return {(*(len(row[name]) for name in POLYNOMIALS), int(row["has_constant"]))}
     if best is None:
         return {(*order, int(row["allows_constant"])) for order in FIRST_ORDERS} | {(0,) * 5}
     *sizes, constant = best
@@ -216,11 +226,11 @@ def _weights(x):
     return np.moveaxis(weights, 0, -1).copy()
 
 
-def _partials(weights):
-    """The recursion run backwards, with unstable polynomials pulled well inside the bounds."""
+def _partials(weights, bound=0.95):
+    """The recursion run backwards, with unstable polynomials pulled in to the ``bound``."""
     x = weights.T.copy()
     for part, sign in zip(np.split(x, ENDS), (-1, 1, -1, 1)):
         for size in reversed(range(len(part))):
-            last = part[size] = np.clip(part[size], -0.95, 0.95)
+            last = part[size] = np.clip(part[size], -bound, bound)
             part[:size] = (part[:size] - sign * last * part[:size][::-1]) / (1 - last * last)
     return x.T

@@ -36,6 +36,7 @@ SEARCH_RESULTS = (
     "converged boolean"
 )
 REPLAY_RESULTS = "e array<double>, sigma2 double, forecasts array<double>, psi array<double>"
+KEPT_IN_REFIT = ("d", "seasonal_d", "has_constant", *POLYNOMIALS)
 ORDERS = {
     "p": "size(ar)",
     "d": "d",
@@ -60,15 +61,14 @@ def search(packed: DataFrame, horizon: int | str = 0) -> DataFrame:
 
 
 def refit(packed: DataFrame, horizon: int | str = 0) -> DataFrame:
-    """Estimate and replay the model that the columns of ``chosen_orders`` name for each series.
+    """Estimate and replay the model beside each series again, keeping its orders.
 
     A series on which that fails keeps its row, with nulls for the model.
     """
     yearly = f"IF(seasonal_d = 1, {arrays.differences('y', 12)}, y)"
     inputs = {
-        **{name: name for name in ("y", "d", "seasonal_d")},
+        **{name: name for name in ("y", *KEPT_IN_REFIT)},
         "w": f"aggregate(array_repeat(0, d), {yearly}, (w, once) -> {arrays.differences('w')})",
-        "order": "array(p, q, seasonal_p, seasonal_q, int(has_constant))",
         "horizon": str(horizon),
     }
     return estimate(
@@ -76,7 +76,7 @@ def refit(packed: DataFrame, horizon: int | str = 0) -> DataFrame:
         search_and_replay,
         inputs,
         results=f"{SEARCH_RESULTS}, {REPLAY_RESULTS}",
-        consumed=["periods", "y", "has_constant"],
+        consumed=["periods", "y", "has_constant", *POLYNOMIALS],
     )
 
 

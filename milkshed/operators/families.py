@@ -38,12 +38,12 @@ def boosted_trials(split: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def smoothing_trials(split: DataFrame, keys: Sequence[str]) -> DataFrame:
     winners = smoothing.winners(smoothing.grid_search(split, keys), keys)
-    return _trials(winners, keys, "smoothing", **{name: name for name in smoothing.GRID})
+    return _trials(winners, keys, "smoothing", smoothing.GRID)
 
 
 def arima_trials(split: DataFrame, keys: Sequence[str]) -> DataFrame:
     models = arima.search(split, horizon="size(test_y)")
-    return _trials(models, keys, "arima", **arima.ORDERS, has_constant="has_constant")
+    return _trials(models, keys, "arima", arima.KEPT_IN_REFIT)
 
 
 def stacked(*parts: DataFrame) -> DataFrame:
@@ -91,6 +91,6 @@ def forecast_rows(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     return months.select(*keys, "period", *choice, "forecast_volume")
 
 
-def _trials(models: DataFrame, keys: Sequence[str], family: str, **choice: str) -> DataFrame:
-    described = named(family=f"'{family}'", **TEST_ERRORS, **choice)
-    return models.select(*keys, "last_period", "test_y", "forecasts", *described)
+def _trials(models: DataFrame, keys: Sequence[str], family: str, choice=()) -> DataFrame:
+    described = named(family=f"'{family}'", **TEST_ERRORS)
+    return models.select(*keys, "last_period", "test_y", "forecasts", *described, *choice)

@@ -37,7 +37,12 @@ def rereadable(frame: DataFrame) -> DataFrame:
 
 
 def is_scan(frame: DataFrame) -> bool:
-    return _is_scan(frame._jdf.queryExecution().optimizedPlan())
+    return _is_scan(frame._jdf.queryExecution().analyzed())
+
+
+def scanned_bytes(scan: DataFrame) -> int:
+    """Spark's estimate from the sizes of the files, which takes no job."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def materialize_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

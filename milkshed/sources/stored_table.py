@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from milkshed.functions.sql import with_columns
 from milkshed.skew import lookup_join
 from milkshed.sources.folders import Folder
-from milkshed.sources.scratch import is_scan
+from milkshed.sources.scratch import is_scan, scanned_bytes
 
 # A session setting and its default: the rows of the fullest partition that one bucket should hold.
 BUCKET_ROWS = "spark.milkshed.bucketRows", 10_000_000
@@ -253,10 +253,12 @@ class StoredTable:
     def _buckets_for(self, rows: DataFrame) -> int:
         name, default = BUCKET_ROWS
         limit = int(self.folder.spark.conf.get(name, str(default)))
-        if not self.layout.bucketed_by or rows.count() <= limit:
+        # Files with fewer bytes than a bucket may have rows are cheap to rewrite in any case.
+        if not self.layout.bucketed_by or scanned_bytes(rows) <= limit:
             return 1
         sizes = rows.selectExpr(f"{self.layout.partition} AS part").groupBy("part").count()
-        return min(math.ceil(sizes.selectExpr("max(count)").first()[0] / limit), MOST_BUCKETS)
+        fullest = sizes.selectExpr("max(count)").first()[0] or 1
+        return min(math.ceil(fullest / limit), MOST_BUCKETS)
 
     def _levels(self, state: Commit) -> dict[str, str]:
         bucket = {"bucket": by_bucket(self.layout.bucketed_by, state.buckets)}

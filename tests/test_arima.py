@@ -12,8 +12,10 @@ from milkshed.estimators import arima as estimator
 from milkshed.estimators import least_squares
 from milkshed.estimators.arima import search_orders
 from milkshed.operators import arima
+from milkshed.operators.packed import split_after
 from milkshed.queries import model_search, saved_models
 from milkshed.queries.defaults import TEST_END, TRAIN_END
+from milkshed.sources.scratch import materialize
 from tests import brute_force
 from tests.builders import add_months, packed, read_rows, seasonal_volumes
 from tests.comparison import assert_same_rows, records
@@ -191,13 +193,15 @@ def test_the_regression_starts_near_a_planted_model():
     assert start[start != 0] == pytest.approx([0.6, 0.4, 3], abs=0.15)
 
 
-def test_given_orders_are_estimated_to_the_fit_that_the_search_found(spark):
-    series = packed(spark, season=seasonal_volumes(144, 1), walk=simulate(2, 90, ma=[0.6]).cumsum())
-    found = arima.chosen_orders(arima.search(series), ["name"])
-    orders = found.drop("sigma2", "models_tried").withColumnRenamed("aic", "searched")
-    for model in records(arima.refit(orders.join(series, "name"))):
-        assert (len(model["ar"]), len(model["seasonal_ma"])) == (model["p"], model["seasonal_q"])
-        assert model["aic"] == pytest.approx(model["searched"], abs=5)
+def test_a_refit_keeps_the_orders_and_beats_the_old_weights_on_the_longer_series(spark):
+    series = packed(spark, waves=seasonal_volumes(163, 1), walk=simulate(2, 163, ma=[0.6]).cumsum())
+    found = arima.search(split_after(series, TRAIN_END)).select("name", "mu", *arima.KEPT_IN_REFIT)
+    earlier = materialize(found.join(series, "name"))
+    old = {model["name"]: model for model in records(arima.replay(earlier))}
+    for model in records(arima.refit(earlier.drop("mu"))):
+        before = old[model["name"]]
+        assert all(np.size(model[name]) == np.size(before[name]) for name in arima.KEPT_IN_REFIT)
+        assert model["sigma2"] < before["sigma2"]
 
 
 def test_a_searched_model_replays_to_its_own_variance(spark):

@@ -115,7 +115,9 @@ def test_state_is_off_the_heap_and_a_late_row_rewrites_one_bucket(
 ):
     (folder := tmp_path / "incoming").mkdir()
     rows = [row for market in range(40) for row in fact_rows(market, [5, 6], date(2023, 1, 1))]
+    table = intake.series_table(warehouse)
     for name, part in (("first", rows), ("late", [LATE_MONTH])):
+        before = set(table.state().folders)
         pq.write_table(arrow_table("monthly_intake", part), folder / f"{name}.parquet")
         query = intake.follow_series(warehouse, stream_parquet(spark, folder, "monthly_intake"))
         query.awaitTermination()
@@ -124,8 +126,8 @@ def test_state_is_off_the_heap_and_a_late_row_rewrites_one_bucket(
     assert state.numRowsUpdated == 1 and "rocksdbPutCount" in state.customMetrics
     assert any(Path(warehouse.stream_checkpoint("series")).rglob("2.changelog"))
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
-    table = intake.series_table(warehouse)
-    assert [Path(path).parent.name for path in table.unused_folders()] == ["part=2023-02-01"]
+    [rewritten] = before - set(table.state().folders)
+    assert len(before) == 2 * 4 and "/part=2023-02-01/bucket=" in rewritten
     assert tuples(table.read().selectExpr("count(*)", "sum(volume)")) == [(80, 445)]
 
 
