@@ -116,7 +116,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The language is ``und``, with no family and no confidence, for a null text, for a text without
     a letter, and under a model that learned nothing. Whole texts are read, every row gives one
-    row whatever its id, and nothing is shuffled.
+    row whatever its id, and nothing is shuffled. Of languages with equally many wins, the one that
+    did best in its worst duel is chosen, and then the first by name. Extra columns of any name are
+    ignored, and an empty table stays empty.
     """
     shared = share(docs.sparkSession, model)
     results = "family string, language string, confidence double"

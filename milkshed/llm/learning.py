@@ -6,10 +6,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DRAWS = 1 << 40
+# A fit has converged when its latest steps gave less than this share of its whole gain.
+TOLERANCE = 1e-4
+LATEST_STEPS = 10
 
 
 @dataclass(frozen=True)
@@ -21,12 +24,16 @@ class SampleBound:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound
+    docs: DataFrame,
+    labels: DataFrame,
+    bound: SampleBound,
+    describe: Callable[[str], Column] = F.col,
 ) -> tuple[pa.Array, np.ndarray]:
     """Whole texts and their labels, drawn by a hash of ``doc_id`` and so the same on every run.
 
     ``labels`` has ``doc_id`` and ``label``. Rows with a null in either are not drawn, a repeated
     row is drawn once, and a text that would fill half of its label's share alone is passed over.
+    With ``describe``, the executors send what that makes of each text instead of the text.
     """
     known = labels.select("doc_id", "label").dropna()
     counts = dict(known.groupBy("label").count().collect())
@@ -43,8 +50,9 @@ def labelled_sample(
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.join(F.broadcast(drawn), "doc_id").where(F.length("text") <= characters // 2)
     filled = texts.distinct().withColumn("filled", F.sum(F.length("text")).over(in_turn))
-    sample = filled.where(F.col("filled") <= characters).select("turn", "label", "text").toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
+    columns = "turn", "label", F.xxhash64("text").alias("tie"), describe("text").alias("text")
+    sample = filled.where(F.col("filled") <= characters).select(*columns).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in sample.column_names[:-1]])
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 
 
@@ -73,7 +81,6 @@ def minimise(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]],
     start: np.ndarray,
     penalty: float | np.ndarray,
-    steps: int = 100,
 ) -> np.ndarray:
     """L-BFGS on ``loss``, which returns its value and gradient, plus a ridge ``penalty``."""
 
@@ -83,7 +90,8 @@ def minimise(
 
     point, history = start, deque(maxlen=8)
     value, gradient = penalised(point)
-    for _ in range(steps):
+    first, latest = value, deque([np.inf, value], maxlen=LATEST_STEPS + 1)
+    while latest[0] - value > TOLERANCE * (first - value):
         direction = _descent(gradient, history)
         for length in 0.5 ** np.arange(25):
             new_value, new_gradient = penalised(point + length * direction)
@@ -95,6 +103,7 @@ def minimise(
         if np.vdot(move, change) > 1e-20:
             history.append((move, change))
         point, value, gradient = point + move, new_value, new_gradient
+        latest.append(value)
     return point
 
 

@@ -7,6 +7,7 @@ good and bad is a quantile of the merits of the whole corpus.
 """
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.llm.learning import SampleBound, labelled_sample, minimise, sigmoid
-from milkshed.llm.tasks import map_texts, owners_of, text_function, text_slices
+from milkshed.llm.tasks import map_texts, owners_of, text_function
 from milkshed.llm.words import hash_strings, mix, split_words, utf8_bytes
 from milkshed.sources.scratch import materialize
 
@@ -62,8 +63,7 @@ class Grading:
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows, with all their columns, that score at least one half. Nothing is shuffled."""
-        merit = text_function(lambda texts, ranker=self.ranker: ranker.merits(texts), "double")
-        return docs.where(self._score(merit("text")) >= 0.5)
+        return docs.where(self._score(_merit_column(self.ranker)) >= 0.5)
 
     def _score(self, merit: Column) -> Column:
         return 1 / (1 + F.exp(self.threshold - merit))
@@ -83,16 +83,26 @@ def grade(
     Only a sample within ``bound`` is learned from. Null labels are ignored, and without two
     different labels all merits are equal and nothing is rejected. A null text counts as empty and
     is ranked like any other. Every row gives one row, whatever its id and however long its text.
+    Extra columns of any name are not read, and an empty table has no merits.
     """
-    texts, grades = labelled_sample(docs, labels, bound)
-    ranker = fit_ranker(texts, preference_pairs(grades))
+    ranker = _learn(docs, labels, bound)
     merits = materialize(
         map_texts(docs.select("doc_id", "text"), lambda part: [ranker.merits(part)], "merit double")
     )
-    bins, counts = _histogram(merits, F.count("*"))
-    if reject_share is None:
-        reject_share = counts[bins < _best_cut(merits, labels)].sum() / max(counts.sum(), 1)
-    return Grading(ranker, merits, _quantile(bins, counts, reject_share))
+    return Grading(ranker, merits, _threshold(merits, labels, reject_share))
+
+
+def keep_good(
+    docs: DataFrame,
+    labels: DataFrame,
+    reject_share: float | None = None,
+    bound: SampleBound = SampleBound(),
+) -> DataFrame:
+    """What ``grade`` and then ``keep`` leave of the same rows, with each text described once."""
+    merit = _merit_column(_learn(docs, labels, bound)).alias("merit")
+    ranked = materialize(docs.select("doc_id", merit, F.struct("*").alias("document")))
+    threshold = _threshold(ranked.drop("document"), labels, reject_share)
+    return ranked.where(F.col("merit") >= threshold).select("document.*")
 
 
 def preference_pairs(grades: np.ndarray) -> np.ndarray:
@@ -105,12 +115,11 @@ def preference_pairs(grades: np.ndarray) -> np.ndarray:
     return np.concatenate(pairs)
 
 
-def fit_ranker(texts: pa.Array, preferences: np.ndarray) -> Ranker:
-    """Fit to rows of (winner, loser), which are positions in ``texts``."""
+def fit_ranker(described: Sequence[np.ndarray], preferences: np.ndarray) -> Ranker:
+    """Fit to rows of (winner, loser), which are positions among the texts' ``features``."""
     if not len(preferences):
         return Ranker(np.zeros(1))
-    described = np.concatenate([features(part) for _, part in text_slices(texts)])
-    winners, losers = preferences.T
+    described, (winners, losers) = np.stack(described, dtype=np.float64), preferences.T
 
     def logistic_loss(weights):
         merits = described @ weights
@@ -119,7 +128,7 @@ def fit_ranker(texts: pa.Array, preferences: np.ndarray) -> Ranker:
         pull = np.bincount(losers, upsets, len(merits)) - np.bincount(winners, upsets, len(merits))
         return np.logaddexp(0, -margins).mean(), pull @ described
 
-    return Ranker(minimise(logistic_loss, np.zeros(described.shape[1]), PENALTY, steps=300))
+    return Ranker(minimise(logistic_loss, np.zeros(described.shape[1]), PENALTY))
 
 
 def features(texts: pa.Array) -> np.ndarray:
@@ -146,6 +155,23 @@ def features(texts: pa.Array) -> np.ndarray:
     return np.hstack([np.sqrt(shares), np.clip(beyond_knots / np.diff(WORD_COUNT_KNOTS), 0, 1) / 4])
 
 
+def _learn(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Ranker:
+    describe = text_function(lambda texts: list(features(texts).astype(np.float32)), "array<float>")
+    described, grades = labelled_sample(docs, labels, bound, describe)
+    return fit_ranker(described.to_numpy(zero_copy_only=False), preference_pairs(grades))
+
+
+def _merit_column(ranker: Ranker) -> Column:
+    return text_function(ranker.merits, "double")("text")
+
+
+def _threshold(merits: DataFrame, labels: DataFrame, reject_share: float | None) -> float:
+    bins, counts = _histogram(merits, F.count("*"))
+    if reject_share is None:
+        reject_share = counts[bins < _best_cut(merits, labels)].sum() / max(counts.sum(), 1)
+    return _quantile(bins, counts, reject_share)
+
+
 def _shares(owners: np.ndarray, kinds: np.ndarray, texts: int, width: int) -> np.ndarray:
     counts = np.bincount(owners * width + kinds, minlength=texts * width).reshape(texts, width)
     return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)

@@ -25,7 +25,6 @@ WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128,
 # How the UTF-8 of dashes, curly quotes and other general punctuation starts.
 PUNCTUATION_PREFIX = b"\xe2\x80"
 PART_LENGTHS = range(4, 9)
-MOST_CUES = 4096
 COUNTED_BYTES = 512 << 10
 # The least G statistic of a cue's lean to toxic documents; 6.6 is significant at 1%.
 LEAST_EVIDENCE = 6.6
@@ -101,7 +100,7 @@ def judge(docs: DataFrame, model: ToxicityModel, offending: float = OFFENDING) -
 
     A sentence is given by its span in code points, end excluded, and its own score. Null texts and
     texts without a word score 0. Whole texts are read, every row gives one row whatever its id,
-    and nothing is shuffled.
+    and nothing is shuffled. Extra columns of any name are ignored; an empty table stays empty.
     """
     results = f"score double, sentences array<{SENTENCE}>"
     texts = docs.select("doc_id", "text")
@@ -193,7 +192,7 @@ def _recurring_cues(texts: pa.Array) -> np.ndarray:
 
 
 def _select_cues(texts: pa.Array, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cues that lean most clearly to toxic documents, in order, and their G statistics."""
+    """All cues that lean clearly to toxic documents, in order, and their G statistics."""
     cues = _recurring_cues(texts.filter(is_toxic))
     toxic, every = np.zeros((2, len(cues)), np.int64)
     for rows, part in text_slices(texts, COUNTED_BYTES):
@@ -207,9 +206,7 @@ def _select_cues(texts: pa.Array, is_toxic: np.ndarray) -> tuple[np.ndarray, np.
         seen * np.log(np.maximum(seen, 1) / (every * rate))
         for seen, rate in ((toxic, is_toxic.mean()), (every - toxic, 1 - is_toxic.mean()))
     )
-    best = np.sort(np.argsort(-evidence, kind="stable")[:MOST_CUES])
-    best = best[evidence[best] >= LEAST_EVIDENCE]
-    return cues[best], evidence[best]
+    return cues[evidence >= LEAST_EVIDENCE], evidence[evidence >= LEAST_EVIDENCE]
 
 
 def _fit(text_of, holders, held, is_toxic, evidence) -> tuple[np.ndarray, float]:
@@ -228,7 +225,7 @@ def _fit(text_of, holders, held, is_toxic, evidence) -> tuple[np.ndarray, float]
 
     start = np.append(np.sqrt(-START_BIAS * evidence / evidence.max(initial=1)), 0)
     doubt = np.append(np.maximum(SURE_EVIDENCE / evidence, 1) ** 3, 1)
-    found = minimise(both_losses, start, SPARSITY * doubt, steps=200)
+    found = minimise(both_losses, start, SPARSITY * doubt)
     return found[:-1] ** 2, float(START_BIAS + found[-1])
 
 

@@ -1,15 +1,21 @@
 """Quality, language and toxicity: held-out accuracy, and defined results for odd rows."""
 
+import math
 import zlib
+from collections import Counter
+from functools import cache
+from itertools import combinations
 from statistics import mean
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from milkshed.llm import language, quality, queries, toxicity
 from milkshed.llm.learning import SampleBound, labelled_sample, minimise
-from tests.llm.made_up import documents, labels, prose
+from milkshed.llm.words import hash_strings
+from tests.llm.made_up import documents, in_order, labels, prose
 
 ODD_ROWS = [(-1, None), (-2, ""), (-3, " 12 ?!\n"), (None, prose(1, 60)), *[(-4, prose(2, 60))] * 2]
 DIALECTS = {
@@ -51,7 +57,8 @@ def test_a_sample_keeps_its_bounds_and_rare_labels(spark):
 def test_preferences_order_three_grades():
     texts = [f"{prose(at, 90 - 40 * (at % 3))} {junk(at, 1 + 40 * (at % 3))}" for at in range(120)]
     pairs = quality.preference_pairs(2 - np.arange(60) % 3)
-    merits = quality.fit_ranker(pa.array(texts[:60]), pairs).merits(pa.array(texts[60:]))
+    ranker = quality.fit_ranker(quality.features(pa.array(texts[:60])), pairs)
+    merits = ranker.merits(pa.array(texts[60:]))
     best, middle, worst = merits.reshape(-1, 3).T
     assert best.min() > middle.max() and middle.min() > worst.max()
 
@@ -65,6 +72,7 @@ def test_quality_is_cut_at_the_quantile_and_odd_rows_are_scored(spark):
     assert len(scores) == 200 and all(0 <= row.score <= 1 for row in scores)
     kept = grading.keep(docs)
     assert kept.columns == docs.columns
+    assert in_order(quality.keep_good(docs, marks).collect()) == in_order(kept.collect())
     assert {row.doc_id for row in kept.where("doc_id >= 0").select("doc_id").collect()} == {
         *(at for at in range(193) if at % 4),
         500,
@@ -121,6 +129,49 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words():
     assert scores[0] == 0 and scores[1] >= 0.7
 
 
+def test_the_ranker_minimises_the_plain_loss_of_its_pairs():
+    texts = pa.array(f"{prose(at, 60 - at)} {junk(at, 1 + at)}" for at in range(50))
+    described, grades = quality.features(texts), np.random.default_rng(0).integers(3, size=50)
+    pairs = quality.preference_pairs(grades)
+    assert all(grades[winner] > grades[loser] for winner, loser in pairs)
+
+    differences = np.array([described[winner] - described[loser] for winner, loser in pairs])
+    ridge, best = quality.PENALTY * np.eye(described.shape[1]), np.zeros(described.shape[1])
+    for _ in range(30):
+        upsets = 1 / (1 + np.exp(differences @ best))
+        curvature = (differences.T * upsets * (1 - upsets)) @ differences / len(pairs) + ridge
+        best += np.linalg.solve(curvature, upsets @ differences / len(pairs) - ridge @ best)
+
+    def loss(weights):
+        losses = (math.log1p(math.exp(-margin)) for margin in differences @ weights)
+        return mean(losses) + weights @ ridge @ weights / 2
+
+    assert loss(quality.fit_ranker(described, pairs).weights) == pytest.approx(loss(best), abs=1e-3)
+
+
+def test_the_language_with_most_duels_won_is_chosen_and_ties_are_settled():
+    random, codes = np.random.default_rng(0), ["da", "is", "no", "sv"]
+    margins = random.integers(-2, 3, size=(500, 6)) / 4
+    chosen, _ = language.Family(np.array(codes), np.eye(6)).choose(margins)
+    for code, row in zip(chosen, margins):
+        own = {name: [] for name in codes}
+        for (first, second), margin in zip(combinations(codes, 2), row):
+            own[first].append(margin)
+            own[second].append(-margin)
+        assert code == max(codes, key=lambda name: (sum(x > 0 for x in own[name]), min(own[name])))
+
+
+def test_a_score_is_the_noisy_or_of_its_sentences():
+    weights, bias = {"ka": 2.0, "lomi": 5.5, "te": 0.5}, -4.0
+    cues = hash_strings(pa.array(f"<{word}>" for word in weights))
+    model = toxicity.ToxicityModel(cues, np.array(list(weights.values())), bias)
+    texts = [prose(at, 3 * at) for at in range(80)]
+    for text, score in zip(texts, model.judge(pa.array(texts))[0]):
+        held = [set(sentence.split()) & set(weights) for sentence in text.split(".")]
+        logits = [bias + sum(map(weights.get, words)) for words in held if words]
+        assert score == pytest.approx(1 - math.prod(1 / (1 + math.exp(x)) for x in logits))
+
+
 @pytest.mark.parametrize("rows, marks", [([], []), (ODD_ROWS, []), (ODD_ROWS[:2], [(-1, 1)])])
 def test_with_nothing_to_learn_from_all_documents_pass(spark, rows, marks):
     docs, known = documents(spark, rows), labels(spark, marks)
@@ -131,19 +182,47 @@ def test_with_nothing_to_learn_from_all_documents_pass(spark, rows, marks):
     assert [row.language for row in named.collect()] == ["und"] * len(rows)
 
 
+@pytest.fixture(scope="module")
+def shared_rows(spark, data_dir):
+    return cache(lambda query: query(spark, data_dir).collect())
+
+
 @pytest.mark.parametrize(
     "query, column, least",
     [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.93)],
 )
-def test_held_out_labels_of_the_shared_documents(spark, data_dir, table, query, column, least):
-    rows = query(spark, data_dir).collect()
+def test_held_out_labels_of_the_shared_documents(shared_rows, table, query, column, least):
+    rows = shared_rows(query)
     truth = {row["doc_id"]: row[column] for row in table("labels")}
     assert len(rows) == len(table("documents"))
     assert held_out_accuracy(rows, truth, "predicted", 3, 1) >= least
 
 
-def test_held_out_languages_of_the_shared_documents(spark, data_dir, table):
-    rows = queries.document_languages(spark, data_dir).collect()
+def test_recall_and_precision_on_held_out_toxic_documents(shared_rows, table):
+    truth = {row["doc_id"]: row["toxic"] for row in table("labels")}
+    held_out = (row for row in shared_rows(queries.toxicity_scores) if row.held_out)
+    cases = Counter((truth.get(row.doc_id), row.predicted) for row in held_out)
+    assert cases[1, 1] >= 0.75 * (cases[1, 1] + cases[1, 0])
+    assert cases[1, 1] >= 0.9 * (cases[1, 1] + cases[0, 1])
+
+
+def test_held_out_languages_of_the_shared_documents(shared_rows, table):
+    rows = shared_rows(queries.document_languages)
     truth = {row["doc_id"]: row["lang"] for row in table("documents")}
     assert len(rows) == len(truth)
     assert held_out_accuracy(rows, truth, "lang_pred", 4, 2) >= 0.99
+
+
+def test_held_out_labels_change_no_score(spark, shared_rows, table, tmp_path):
+    tables = {name: table(name) for name in ("documents", "labels")}
+    for row in tables["labels"]:
+        if zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1:
+            row.update(quality=1 - row["quality"], toxic=1 - row["toxic"])
+    for row in tables["documents"]:
+        if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2:
+            row.update(lang="xx")
+    for name, rows in tables.items():
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
+    for query in (queries.quality_scores, queries.toxicity_scores, queries.document_languages):
+        scores = {row.doc_id: row.score for row in query(spark, str(tmp_path)).collect()}
+        assert scores == pytest.approx({row.doc_id: row.score for row in shared_rows(query)})
