@@ -6,11 +6,12 @@ Every stage accepts an empty table, nulls in any column, repeated rows and texts
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milkshed.llm import boilerplate, bpe, corpus, decontamination, jaccard, quality
+from milkshed.llm import boilerplate, bpe, copy_votes, corpus, decontamination, jaccard, quality
 from milkshed.session import get_session
 from milkshed.sources.scratch import materialize_steps, scratch_scope
 
@@ -19,7 +20,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that the quality ranking rejects. A null text is ranked as empty."""
     labels = corpus.read(spark, sf_dir, "labels")
     labels = corpus.training_labels(labels, "quality", corpus.LABEL_FOLD)
-    return quality.grade(docs, labels).keep(docs)
+    return quality.keep_good(docs, labels)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +29,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Copies of one document do not make its lines shared, so the next stage can keep one of them.
     ``n_chars`` follows a text that changes. Null and empty texts pass as they are.
     """
-    cleaned = boilerplate.remove_boilerplate(docs)
+    originals = partial(copy_votes.without_near_copies, docs=docs)
+    cleaned = boilerplate.remove_boilerplate(docs, valid_votes=originals)
     is_unchanged = F.col("n_removed") == 0
     shorter = F.col("document").withField("text", F.col("clean_text"))
     if "n_chars" in docs.columns:
