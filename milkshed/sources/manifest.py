@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milkshed.functions.sql import with_columns
-from milkshed.skew import spread
+from milkshed.skew import spread, task_count
 from milkshed.sources.folders import Folder, as_sequence
 from milkshed.sources.scratch import materialize
 from milkshed.workers import map_batches, ship_code
 
 MANIFEST = "path string, length bigint, modified_ms bigint"
 ENTRIES_PER_BATCH = 10_000
+BYTES_PER_TASK = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,9 @@ class LooseFiles:
             return pa.array([_content(store, path) for path in paths.to_pylist()], pa.binary())
 
         ship_code()
-        return spread(listed, ["path"]).withColumn("content", F.arrow_udf(read, "binary")("path"))
+        tasks = task_count(listed, listed.agg(F.sum("length")).first()[0] or 0, BYTES_PER_TASK)
+        content = F.arrow_udf(read, "binary")("path")
+        return listed.repartition(tasks, "path").withColumn("content", content)
 
     @cached_property
     def _is_known_to_arrow(self) -> bool:
