@@ -78,8 +78,13 @@ class LeakIndex:
             found = np.stack(tables.collisions(symbols, windows[windows < len(symbols)]))
             starts, member, shifts = found[:, np.isin(members[found[1]], suspects[is_own])]
             pieces = members[member]
-            copies = starts - shifts - view_starts[pieces] - self._offsets[pieces]
+            piece_starts = starts - shifts - view_starts[pieces]
+            copies = piece_starts - self._offsets[pieces]
             yield from zip(self._owners[pieces].tolist(), copies.tolist(), starts.tolist())
+            # A place that is going to be verified needs no further window.
+            met, wanted = np.sort((pieces << 32) + piece_starts), (suspects << 32) + places
+            is_open = met.searchsorted(wanted - STRIDE) == met.searchsorted(wanted + STRIDE)
+            suspects, places = suspects[is_open], places[is_open]
 
 
 class _Grams:
