@@ -36,23 +36,30 @@ def without_near_copies(
     leaders = votes.groupBy("line_hash").agg(*named(leader="min(claim).doc_key"))
     led = materialize(lookup_join(votes.drop("claim"), leaders, ["line_hash"]))
 
-    pairs = led.where("doc_key != leader").select("doc_key", "leader")
-    sets = materialize(_shingle_sets(docs, led.select("doc_key"), similarity.words))
-    leading = sets.selectExpr("doc_key AS leader", "own AS other")
-    both = lookup_join(pairs.distinct().join(sets, "doc_key"), leading, ["leader"], counted=pairs)
-    least, whole = similarity.ratio
-    is_enough = f"{{}} * {whole + least}L >= (size(own) + size(other)) * {least}L".format
-    comparable = both.where(is_enough("least(size(own), size(other))"))
-    copies = comparable.where(is_enough("size(array_intersect(own, other))"))
-    return led.join(copies, ["doc_key", "leader"], "left_anti")
-
-
-def _shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    wanted = wanted.distinct().hint("shuffle_hash")
-    texts = docs.select(doc_key(), "text").join(wanted, "doc_key", "left_semi")
-    lowered = F.translate("text", CAPITALS, CAPITALS.lower())
-    distinct = texts.dropDuplicates(["doc_key"]).withColumn("text", lowered)
-    split = with_steps(distinct, words=r"array_remove(split(text, r'\s'), '')")
-    shingle = f"xxhash64({', '.join(f'get(words, at + {step})' for step in range(words))})"
+    followers = led.groupBy("doc_key").agg(*named(leaders="collect_set(leader)"))
+    sets = materialize(_with_shingles(followers, docs, similarity.words))
+    return led.join(_similar_pairs(sets, *similarity.ratio), ["doc_key", "leader"], "left_anti")
+
+
+def _with_shingles(wanted: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """Add each text's ``own`` set of hashed shingles, and its size ``n``."""
+    texts = docs.select(doc_key(), "text").join(wanted.hint("shuffle_hash"), "doc_key")
+    lowered = texts.withColumn("text", F.translate("text", CAPITALS, CAPITALS.lower()))
+    split = with_steps(lowered, words=r"array_remove(split(text, r'\s'), '')")
+    shingle = f"hash({', '.join(f'get(words, at + {step})' for step in range(words))})"
     shingles = f"transform(sequence(0, greatest(size(words) - {words}, 0)), at -> {shingle})"
-    return split.selectExpr("doc_key", f"array_distinct({shingles}) AS own")
+    sets = split.selectExpr(*wanted.columns, f"array_distinct({shingles}) AS own")
+    return sets.dropDuplicates(["doc_key"]).withColumn("n", F.size("own"))
+
+
+def _similar_pairs(sets: DataFrame, least: int, whole: int) -> DataFrame:
+    """The texts and ``leaders`` whose sets are similar. Sets move only if their sizes allow it."""
+    is_enough = f"{{}} * {whole + least}L >= (n + other_n) * {least}L".format
+    leading = sets.where("array_contains(leaders, doc_key)")
+    leading = leading.selectExpr("doc_key AS leader", "own AS other", "n AS other_n")
+    pairs = sets.selectExpr("doc_key", "n", "explode(array_remove(leaders, doc_key)) AS leader")
+    sized = lookup_join(pairs, leading.drop("other"), ["leader"])
+    comparable = sized.where(is_enough("least(n, other_n)")).hint("shuffle_hash")
+    with_own = sets.select("doc_key", "own").join(comparable, "doc_key")
+    both = lookup_join(with_own, leading.drop("other_n"), ["leader"], counted=pairs)
+    return both.where(is_enough("size(array_intersect(own, other))"))
