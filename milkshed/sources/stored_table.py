@@ -201,7 +201,7 @@ class StoredTable:
         return new != old
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced data and stopped jobs, which a retention job may remove."""
+        """Folders of replaced data, drafts and stopped jobs, which a retention job may remove."""
         used, changes = set(self.state().folders), (self.folder / "data").names()
         parts = self._inside(f"data/{change}" for change in changes)
         written = (folder for part in parts for folder in self._inside([part]) or [part])

@@ -78,7 +78,7 @@ def test_deleting_a_vintage_writes_no_data_file(spark, awkward_dir, warehouse):
 
 def test_one_revised_row_rewrites_one_bucket_of_its_month(spark, warehouse, small_buckets):
     rows, fact = [row for key in range(40) for row in fact_rows(key, [1, 2, 3])], warehouse.fact
-    fact.append(frame(spark, "monthly_intake", rows))
+    fact.append(materialize(frame(spark, "monthly_intake", rows)))
     assert len(files := data_files(warehouse)) == 3 * 4
 
     revised = fact_rows(7, [1, 20])[1]
