@@ -20,13 +20,14 @@ from milkshed.operators.packed import LAST_PERIOD, months_ahead
 FAMILIES = ("boosted", "smoothing", "arima")
 SCORES = tuple(f"{family}_mape" for family in FAMILIES)
 # A model has its family's parameters in the column of that name, as that family's tables have them.
-MODEL_SCHEMA = f"""family string, {" double, ".join(SCORES)} double, is_fallback boolean,
-    last_period date, forecasts array<double>,
+MODEL_SCHEMA = f"""family string, boosted_mape double, smoothing_mape double, arima_mape double,
+    is_fallback boolean, last_period date, forecasts array<double>,
     boosted struct<{boosted_trend.MODEL_SCHEMA}>,
-    smoothing struct<trend string, seasonal string, season_length int,
-        {" double, ".join(smoothing.SCALARS)} double, start_seasons array<double>>,
-    arima struct<d int, seasonal_d int, mu double,
-        {" array<double>, ".join(POLYNOMIALS)} array<double>>"""
+    smoothing struct<trend string, seasonal string, season_length int, alpha double, beta double,
+        gamma double, phi double, start_level double, start_slope double,
+        start_seasons array<double>>,
+    arima struct<d int, seasonal_d int, mu double, ar array<double>, ma array<double>,
+        seasonal_ar array<double>, seasonal_ma array<double>>"""
 HAS_FORECAST = f"nvl(forall(forecasts, x -> {is_finite('x')}), false)"
 
 
