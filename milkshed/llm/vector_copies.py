@@ -29,6 +29,8 @@ from milkshed.workers import map_batches
 
 SAMPLE_ROWS = 4096
 SLICE_ROWS = 1024
+# Even a bucket that would fit in one slice gets a tile for every so many rows, to share its work.
+ROWS_PER_TILE = 16
 # A task's vectors have about this many components in all, and so has one step of its pairs.
 TASK_COMPONENTS = 1 << 23
 STEP_COMPONENTS = 1 << 21
@@ -103,7 +105,8 @@ def _reranked(coded: DataFrame, quantiser: Quantiser, threshold: float, slice_ro
     keys = coded.selectExpr("number", "scope", "posexplode(code) AS (table_no, key)")
     entries = keys.selectExpr("number", "table_no", "xxhash64(scope, key) AS bucket")
     shared = entries.groupBy("table_no", "bucket").count().where("count > 1")
-    shared = materialize(with_columns(shared, slices=f"int(ceil(count / {slice_rows}))"))
+    slices = f"int(greatest(ceil(count / {slice_rows}), sqrt(2 * count / {ROWS_PER_TILE})))"
+    shared = materialize(with_columns(shared, slices=slices))
     placed = lookup_join(entries, shared.drop("count"), ["table_no", "bucket"])
     visits = named(visits="collect_list(struct(table_no, bucket, slices))")
     visitors = coded.join(placed.groupBy("number").agg(*visits), "number")
