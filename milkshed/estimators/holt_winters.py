@@ -197,6 +197,7 @@ class _Run:
         self.fits = np.moveaxis(self._fits, 0, -1)
         if grows or scales:
             is_sound = (levels > 0) & (self._expected > 0) & (y.T[:, None] > 0)
+            is_sound[0] &= parameters[..., LEVEL] > 0
             self.fits[~(is_sound | ~observed.T[:, None]).all(axis=0)] = np.nan
 
     def derivatives(self, picks, precision):
