@@ -3,7 +3,7 @@
 Equal vectors are counted and go on as one. The rest are given the binary codes of ``quantiser``,
 and Spark counts the keys of every table without moving a vector. Only a vector that shares a key
 is sent to that bucket, where the pairs that are close in Hamming distance are reranked by their
-exact cosine. A pair counts in the first table that it meets in.
+exact cosine. A pair counts in the first table that it meets in, or as ``vector_crowds`` says.
 
 A full bucket is cut into slices, and each pair of slices is a *tile* that any task can take. Tasks
 return a count per vector and a spanning forest, so the links themselves are never rows.
@@ -22,6 +22,7 @@ from milkshed.functions.sql import named, with_columns
 from milkshed.llm.components import connected_components, local_roots
 from milkshed.llm.quantiser import Quantiser, fit_quantiser, rescaled
 from milkshed.llm.tasks import extended, lists, ranges
+from milkshed.llm.vector_crowds import NO_HOME, core_links, with_crowds
 from milkshed.llm.vectors import HAS_DIRECTION, drawn, matrix
 from milkshed.skew import lookup_join, task_count
 from milkshed.sources.scratch import materialize, materialize_steps
@@ -29,11 +30,13 @@ from milkshed.workers import map_batches
 
 SAMPLE_ROWS = 4096
 SLICE_ROWS = 1024
+CROWD_ROWS = 64
 # Even a bucket that would fit in one slice gets a tile for every so many rows, to share its work.
 ROWS_PER_TILE = 16
 # A task's vectors have about this many components in all, and so has one step of its pairs.
 TASK_COMPONENTS = 1 << 23
 STEP_COMPONENTS = 1 << 21
+BUCKET = ("table_no", "bucket")
 
 
 def similar_groups(
@@ -43,6 +46,7 @@ def similar_groups(
     recall: float = 0.999,
     sample_rows: int = SAMPLE_ROWS,
     slice_rows: int = SLICE_ROWS,
+    crowd_rows: int = CROWD_ROWS,
 ) -> DataFrame:
     """Each row's ``vec_id``, ``n_links``, ``component_id`` and whether it is the one ``kept``.
 
@@ -73,7 +77,9 @@ def similar_groups(
         sample = matrix(sample["embedding"], width) if len(sample) else np.ones((1, width or 1))
         quantiser = fit_quantiser(sample, count, threshold, recall)
         coded = materialize(_with_codes(distinct.drop("digest"), quantiser))
-        found = materialize(_reranked(coded, quantiser, threshold, slice_rows))
+        visitors = with_crowds(_visitors(coded), threshold, crowd_rows)
+        seats = _seats(visitors, slice_rows, crowd_rows)
+        found = materialize(_reranked(seats, quantiser, threshold).union(core_links(visitors)))
         return _per_row(rows.select("vec_id", "digest"), distinct, found)
 
     return materialize_steps(vectors.sparkSession, build)
@@ -100,25 +106,52 @@ def _with_codes(distinct: DataFrame, quantiser: Quantiser) -> DataFrame:
     return map_batches(distinct, encode, extended(distinct, "code array<bigint>"))
 
 
-def _reranked(coded: DataFrame, quantiser: Quantiser, threshold: float, slice_rows: int):
-    """What each task finds for the vector ``number``: its ``links``, and a ``parent`` in reach."""
+def _visitors(coded: DataFrame) -> DataFrame:
+    """The vectors that share a key, each with its ``visits`` to such buckets."""
     keys = coded.selectExpr("number", "scope", "posexplode(code) AS (table_no, key)")
     entries = keys.selectExpr("number", "table_no", "xxhash64(scope, key) AS bucket")
-    shared = entries.groupBy("table_no", "bucket").count().where("count > 1")
-    slices = f"int(greatest(ceil(count / {slice_rows}), sqrt(2 * count / {ROWS_PER_TILE})))"
-    shared = materialize(with_columns(shared, slices=slices))
-    placed = lookup_join(entries, shared.drop("count"), ["table_no", "bucket"])
-    visits = named(visits="collect_list(struct(table_no, bucket, slices))")
-    visitors = coded.join(placed.groupBy("number").agg(*visits), "number")
-    visitors = visitors.selectExpr(*coded.columns, "inline(visits)")
-
-    copies = with_columns(
-        visitors, own="int(pmod(hash(number), slices))", other="explode(sequence(0, slices - 1))"
+    shared = materialize(entries.groupBy(*BUCKET).count().where("count > 1"))
+    visits = named(visits="collect_list(struct(count, table_no, bucket))")
+    return coded.join(lookup_join(entries, shared, BUCKET).groupBy("number").agg(*visits), "number")
+
+
+def _seats(visitors: DataFrame, slice_rows: int, crowd_rows: int) -> DataFrame:
+    """One row per visit, with its ``own`` slice of the bucket and how many slices it ``meets``.
+
+    A *party* is a crowd away from its home, or a core at home: vectors that need not meet here.
+    The slices of a bucket's largest party come last, and meet only the ``loose`` ones before them.
+    """
+    visits = visitors.selectExpr("*", "inline(visits)").drop("visits")
+    visits = with_columns(visits, party="IF(table_no != home OR is_core, crowd, NULL)")
+    is_crowded = F.col("count") >= crowd_rows
+    parties = visits.where(is_crowded).where("party IS NOT NULL").groupBy(*BUCKET, "party").count()
+    largest = materialize(parties.groupBy(*BUCKET).agg(*named(largest="max(struct(count, party))")))
+    crowded = lookup_join(visits.where(is_crowded), largest, BUCKET, "left")
+
+    def slices(rows: str) -> str:
+        return f"int(greatest(ceil({rows} / {slice_rows}), sqrt(2 * {rows} / {ROWS_PER_TILE})))"
+
+    sliced = with_columns(
+        crowded.unionByName(visits.where(~is_crowded), allowMissingColumns=True),
+        spared=slices("nvl(largest.count, 0)"),
+        loose=slices("(count - nvl(largest.count, 0))"),
+        is_spared="party = largest.party",
     )
+    return with_columns(
+        sliced.where("loose > 0"),
+        own="IF(is_spared, loose + pmod(hash(number), spared), pmod(hash(number), loose))",
+        meets="IF(is_spared, loose, loose + spared)",
+    )
+
+
+def _reranked(seats: DataFrame, quantiser: Quantiser, threshold: float) -> DataFrame:
+    """What each task finds for the vector ``number``: its ``links``, and a ``parent`` in reach."""
+    sent = seats.agg(F.sum("meets")).first()[0] or 0
+    tasks = task_count(seats, sent * (quantiser.width + quantiser.tables), TASK_COMPONENTS)
+    copies = with_columns(seats, other="explode(sequence(0, meets - 1))")
+    carried = ("number", "vec_id", "copies", "scope", "embedding", "code", "home", "is_core")
     tile = "struct(table_no, bucket, least(own, other) AS low, greatest(own, other) AS high)"
-    sent = shared.agg(F.sum(F.col("count") * F.col("slices"))).first()[0] or 0
-    tasks = task_count(coded, sent * (quantiser.width + quantiser.tables), TASK_COMPONENTS)
-    tiles = copies.select(*coded.columns, *named(tile=tile, is_second="own > other"))
+    tiles = copies.select(*carried, *named(tile=tile, is_second="own > other"))
     tiles = with_columns(tiles, task=f"pmod(hash(tile), {tasks})").repartitionById(tasks, "task")
 
     def rerank(members: pa.Table) -> pa.Table:
@@ -136,11 +169,16 @@ def _rerank_tiles(members: pa.Table, radius: int, threshold: float) -> pa.Table:
     lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
     codes = np.asarray(pc.list_flatten(members["code"])).reshape(len(members), -1)
     table_no, copies = members["tile.table_no"].to_numpy(), members["copies"].to_numpy()
+    home, is_core = members["home"].to_numpy(), members["is_core"].to_numpy()
     links, root = np.zeros(len(members), np.int64), np.arange(len(members))
     for one, other in _pairs(members.select(order), STEP_COMPONENTS // (width + codes.shape[1])):
         differences = codes[one] ^ codes[other]
-        meet_first = (differences == 0).argmax(axis=1) == table_no[one]
-        is_close = meet_first & (np.bitwise_count(differences).sum(axis=1) <= radius)
+        is_shared, homes = differences == 0, home[one]
+        in_crowd = (homes != NO_HOME) & (homes == home[other])
+        in_crowd &= is_shared[np.arange(len(one)), homes]
+        is_due = np.where(in_crowd, homes, is_shared.argmax(axis=1)) == table_no[one]
+        is_due &= ~(in_crowd & is_core[one] & is_core[other])
+        is_close = is_due & (np.bitwise_count(differences).sum(axis=1) <= radius)
         one, other = one[is_close], other[is_close]
         products = np.einsum("ij,ij->i", vectors[one], vectors[other])
         is_link = products / (lengths[one] * lengths[other]) >= threshold

@@ -36,7 +36,33 @@ def test_nearly_all_links_are_found_and_no_other(spark, width, offset, slice_row
     assert np.mean([own[2:] == true[2:] for own, true in zip(found, expected, strict=True)]) > 0.99
 
 
-def test_odd_rows(spark, as_if_large):
+@pytest.mark.parametrize("crowd_rows", [2, vector_copies.CROWD_ROWS])
+def test_a_crowd_with_a_core_and_a_fringe_equals_brute_force(spark, crowd_rows):
+    random = np.random.default_rng(0)
+    noise = random.normal(size=(400, 16)) * np.linspace(0.001, 0.04, 400)[:, None]
+    vectors = (0.25 + noise) * random.uniform(0.1, 10, size=(400, 1))
+    vectors = np.vstack([vectors, vectors[::9], -vectors[:5], random.normal(size=(300, 16))])
+    rows = [(at, x.tolist(), int(at % 4 == 0)) for at, x in enumerate(random.permutation(vectors))]
+    found = grouped(spark, rows, recall=1, slice_rows=32, crowd_rows=crowd_rows)
+    assert found == in_order(plain.vector_groups(rows))
+
+
+def test_a_tight_crowd_is_counted_without_a_comparison(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a tile was compared")
+
+    monkeypatch.setattr(vector_copies, "_rerank_tiles", refuse)
+    jittered = "transform(sequence(1, 16), at -> at + sin(hash(id, at)) / 1e6) AS embedding"
+    scattered = "transform(sequence(1, 16), at -> sin(hash(id, at))) AS embedding"
+    crowd = spark.range(10_000).selectExpr("id AS vec_id", jittered, "0L AS label")
+    others = spark.range(10_000, 30_000).selectExpr("id", scattered, "id")
+    found = vector_copies.similar_groups(crowd.union(others), within="label")
+    sizes = found.groupBy("n_links", found.component_id == 0).count()
+    assert in_order(sizes.collect()) == in_order([(9_999, True, 10_000), (0, False, 20_000)])
+
+
+@pytest.mark.parametrize("crowd_rows", [2, vector_copies.CROWD_ROWS])
+def test_odd_rows(spark, as_if_large, crowd_rows):
     just_inside, just_outside = ([c, math.sqrt(1 - c * c)] for c in (0.98 + 1e-12, 0.98 - 1e-12))
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(1, [1.0, 0.0], 0), (2, just_inside, 0), (3, [1.0, 0.0], 1), (4, just_outside, 1)]
@@ -45,7 +71,8 @@ def test_odd_rows(spark, as_if_large):
     rows += [(10, [-1.0, 0.0], 0)] * 3 + [(20 + at, x, 0) for at, x in enumerate(unusable * 2)]
     alone = [(key, 0, key, True) for key in (3, 4, 7, 8, 9, None, *range(20, 32))]
     linked = [(1, 1, 1, True), (2, 1, 1, False), (5, 1, 5, True), (6, 1, 5, False)]
-    assert grouped(spark, rows) == in_order(alone + linked + [(10, 2, 10, True)] * 3)
+    found = grouped(spark, rows, crowd_rows=crowd_rows)
+    assert found == in_order(alone + linked + [(10, 2, 10, True)] * 3)
 
 
 def test_an_empty_table_has_no_groups(spark):
