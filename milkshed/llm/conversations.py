@@ -2,8 +2,9 @@
 
 Spark puts the messages in order, finds their faults and cuts them into blocks, all without their
 texts. A *piece* is what one block holds of one conversation, and the parser of ``role_grammar``
-only ever sees a piece. Of a conversation that spans blocks, just a few costs per piece meet in one
-task, which chooses the stacks at the joins. So a conversation may have any length.
+only ever sees a piece. Of a conversation that spans blocks, a few costs per piece are chained to
+choose the stacks at the joins. Where the pieces are too many for one chain, each run of them is
+merged into one larger piece first. So no group is unbounded, whatever a chat's length.
 """
 
 from functools import cache
@@ -16,23 +17,34 @@ from pyspark.sql import functions as F
 from milkshed.functions.sql import first_label, named, over, with_columns
 from milkshed.llm.role_grammar import NEW_ROLES, NO_ROLE, Costs, RoleParser
 from milkshed.llm.tasks import bounds_of, extended, owners_of
-from milkshed.skew import task_count
+from milkshed.skew import task_count, with_group_totals
 from milkshed.sources.scratch import materialize, materialize_steps, rereadable
 from milkshed.workers import map_batches
 
 BLOCK_MESSAGES = 1024
+CHAIN_PIECES = 1024
 TIE_CHARACTERS = 48
 WHITE_SPACE = r"' \t\n\u000B\u000C\r'"
 DIGEST = "unhex(sha2(concat(length(nvl(role, '')), ':', nvl(role, ''), nvl(text, '')), 256))"
 LEGAL_NEIGHBOURS = "('su', 'ua', 'au')"
 # The ways through a piece, in the order of their audits. ``turns`` counts the messages left.
 ROUTES = "routes array<struct<entry: int, exit: int, cost: bigint, turns: bigint>>"
+# How the parse of a whole conversation begins and ends.
+ENDS = {
+    "entry": str(RoleParser.START),
+    "exit": str(RoleParser.ACCEPTED),
+    "turns_before": "0L",
+    "previous": "''",
+}
 CHOICE = "block bigint, entry int, exit int, turns_before bigint, previous string"
 STEPS = "step bigint, action string, new_initial string, new_turn bigint, previous string"
 
 
 def plan_repairs(
-    messages: DataFrame, costs: Costs = Costs(), block_messages: int = BLOCK_MESSAGES
+    messages: DataFrame,
+    costs: Costs = Costs(),
+    block_messages: int = BLOCK_MESSAGES,
+    chain_pieces: int = CHAIN_PIECES,
 ) -> DataFrame:
     """The cheapest edits of every conversation, one per row, in the order of ``block``, ``step``.
 
@@ -48,13 +60,15 @@ def plan_repairs(
     and the text's opening, then by its digest. A repeated row is a duplicate. Rows without a
     ``conv_id`` form one conversation, and an empty table gives no edits.
     """
+    if block_messages < 1 or chain_pieces < 2:
+        raise ValueError("a block needs a message, and a chain two pieces")
 
     def build() -> DataFrame:
         pieces = materialize(_pieces(materialize(_in_order(messages)), block_messages))
-        ends = {"entry": str(RoleParser.START), "exit": str(RoleParser.ACCEPTED)}
-        whole = with_columns(pieces.where("is_whole"), **ends, turns_before="0L", previous="''")
+        whole = with_columns(pieces.where("is_whole"), **ENDS)
         parts = pieces.where("NOT is_whole")
-        stitched = parts.join(_choices(_routes(parts, costs)), ["conversation", "block"])
+        choices = _choices(_routes(parts, costs), chain_pieces)
+        stitched = parts.join(choices, ["conversation", "block"])
         return _described(_steps(whole.unionByName(stitched), costs), costs)
 
     return materialize_steps(messages.sparkSession, build)
@@ -147,32 +161,63 @@ def _routes(parts: DataFrame, costs: Costs) -> DataFrame:
         routes = list(map(routes_of, batch["initials"].to_pylist(), batch["faults"].to_pylist()))
         yield pa.record_batch([*batch.columns, routes], schema=arrow_schema)
 
-    return map_batches(given, add_routes, extended(given, ROUTES))
+    routed = map_batches(given, add_routes, extended(given, ROUTES))
+    return routed.selectExpr("conversation", "block", "right(initials, 1) AS last", "routes")
 
 
-def _choices(routed: DataFrame) -> DataFrame:
+def _choices(routed: DataFrame, chain_pieces: int) -> DataFrame:
     """Where each piece's parse begins and ends in its conversation's least repair."""
-    chains = routed.groupBy("conversation").agg(
-        *named(pieces="sort_array(collect_list(struct(block, right(initials, 1), routes)))")
-    )
+    sized = with_group_totals(routed, ["conversation"], is_long=f"count(*) > {chain_pieces}")
+    run = named(run=f"IF(is_long, block div {chain_pieces}, 0)")
+    pieces = named(pieces="sort_array(collect_list(struct(block, last, routes)))")
+    chains = sized.groupBy("conversation", "is_long", *run).agg(*pieces)
+    chains = materialize(chains.withColumnRenamed("run", "block"))
+    bounded, runs = with_columns(chains.where("NOT is_long"), **ENDS), chains.where("is_long")
+    if not runs.isEmpty():
+        ends_of_runs = _choices(_merged(runs), chain_pieces)
+        bounded = bounded.unionByName(runs.join(ends_of_runs, ["conversation", "block"]))
 
     def choose(batch, arrow_schema):
-        for conversation, pieces in zip(batch["conversation"], batch["pieces"]):
-            blocks, lasts, routes = pieces.values.flatten()
-            _, ranks = _least_chains(routes)[RoleParser.START, RoleParser.ACCEPTED]
-            firsts = bounds_of(routes.value_lengths().to_numpy())[:-1]
-            entries, exits, _, turns = routes.flatten().take(firsts + list(ranks)).flatten()
+        all_ends = batch.select(list(ENDS)).to_pylist()
+        for conversation, chain, ends in zip(batch["conversation"], batch["pieces"], all_ends):
+            blocks, lasts, routes = chain.values.flatten()
+            _, ranks = _least_chains(routes)[ends["entry"], ends["exit"]]
+            entries, exits, _, turns = _taken(routes, ranks).flatten()
             columns = (
                 pa.repeat(conversation, len(blocks)),
                 blocks,
                 entries,
                 exits,
-                bounds_of(turns.to_numpy())[:-1],
-                ["", *lasts.to_pylist()[:-1]],
+                ends["turns_before"] + bounds_of(turns.to_numpy())[:-1],
+                [ends["previous"], *lasts.to_pylist()[:-1]],
             )
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
-    return map_batches(chains, choose, extended(chains.select("conversation"), CHOICE))
+    return map_batches(bounded, choose, extended(chains.select("conversation"), CHOICE))
+
+
+def _merged(runs: DataFrame) -> DataFrame:
+    """Each run of pieces as one piece. Its routes' ranks sort as their joined audits would."""
+    last = named(last="element_at(pieces, -1).last")
+    given = runs.select("conversation", "block", *last, "pieces")
+
+    def merge(batch, arrow_schema):
+        merged = []
+        for chain in batch["pieces"]:
+            routes = chain.values.field("routes")
+            found = sorted(
+                (ranks, *ends, cost, _taken(routes, ranks).field("turns").sum().as_py())
+                for ends, (cost, ranks) in _least_chains(routes).items()
+            )
+            merged.append([route[1:] for route in found])
+        yield pa.record_batch([*batch.columns[:-1], merged], schema=arrow_schema)
+
+    return map_batches(given, merge, extended(given.drop("pieces"), ROUTES))
+
+
+def _taken(routes: pa.ListArray, ranks: bytes) -> pa.StructArray:
+    firsts = bounds_of(routes.value_lengths().to_numpy())[:-1]
+    return routes.flatten().take(firsts + list(ranks))
 
 
 def _least_chains(routes: pa.ListArray) -> dict[tuple[int, int], tuple[int, bytes]]:

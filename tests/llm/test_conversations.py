@@ -77,6 +77,21 @@ def test_odd_conversations_are_repaired_alike_however_they_are_cut(spark, block_
     assert_repaired_plainly(spark, rows, block_messages=block_messages)
 
 
+def test_pieces_that_are_too_many_for_one_chain_are_merged_in_levels(spark, monkeypatch):
+    longest, merged = [], conversations._merged
+
+    def measured(runs):
+        longest.append(runs.selectExpr("max(size(pieces))").first()[0])
+        return merged(runs)
+
+    monkeypatch.setattr(conversations, "_merged", measured)
+    rows = chatter(3, 1, 900) + chatter(4, None, 60) + chatter(5, 2, 7)
+    # One role throughout has very many repairs of equal cost.
+    rows += [(3, turn, "user", f"Line {turn}.") for turn in range(201)]
+    assert_repaired_plainly(spark, rows, block_messages=1, chain_pieces=24)
+    assert len(longest) >= 2 and max(longest) == 24
+
+
 def test_a_long_conversation_is_parsed_in_several_blocks(spark):
     role = "IF(id % 2 = 0, 'user', 'assistant') AS role"
     turns = spark.range(20_000).selectExpr("1L AS conv_id", "id AS turn", role, "id || '.' AS text")
