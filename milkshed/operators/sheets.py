@@ -134,12 +134,14 @@ def with_prices(volumes: DataFrame, prices: DataFrame, keep_unpriced: bool = Tru
     """From volume and price lines, each volume with every price of its edition, area and month.
 
     Whole lines are joined, once, and only then taken apart. Adaptive execution can split a hot key
-    on either side of an inner join, but not on the price side of a left join. So the months that
-    have no price get a line of null prices instead.
+    on either side of an inner join, but not on the price side of a left join. So each area gets
+    one more line instead, which has no prices and takes the months that its other lines lack.
     """
-    offered = prices.union(_missing_prices(volumes, prices)) if keep_unpriced else prices
-    months = _cells_of(volumes.join(offered, list(PRICED_AREA)), "volume")
-    paired = months.where("map_contains_key(prices, period)")
+    offered, takes_month = prices, "map_contains_key(prices, period)"
+    if keep_unpriced:
+        offered = prices.unionByName(_priced_months(volumes, prices), allowMissingColumns=True)
+        takes_month = f"nvl({takes_month}, NOT array_contains(priced, period))"
+    paired = _cells_of(volumes.join(offered, list(PRICED_AREA)), "volume").where(takes_month)
     return paired.selectExpr(*EDITION, *VOLUME_COLUMNS, "prices[period] AS price")
 
 
@@ -147,17 +149,11 @@ def fact_rows(lines: DataFrame, lookup: DataFrame, keep_unpriced: bool = True) -
     return with_prices(volume_lines(lines, lookup), price_lines(lines, lookup), keep_unpriced)
 
 
-def _missing_prices(volumes: DataFrame, prices: DataFrame) -> DataFrame:
-    """Null prices for the months that have only a volume. Months are shuffled as bits of a word."""
-    reported = volumes.selectExpr(*PRICED_AREA, "explode(figures.period) AS month", "0L AS priced")
-    months = reported.union(prices.selectExpr(*PRICED_AREA, "explode(map_keys(prices))", "1L"))
-    number = "(12 * year(month) + month(month) - 1)"
-    bits = f"bit_or(shiftleft(1L, {number} % 64)) & ~bit_or(shiftleft(priced, {number} % 64))"
-    words = months.groupBy(*PRICED_AREA, *named(first=f"{number} & -64")).agg(*named(bits=bits))
-    numbers = "filter(sequence(first, first + 63), n -> getbit(bits, n - first) = 1)"
-    entry = "struct(make_date(int(n div 12), n % 12 + 1, 1), double(NULL))"
-    missing = f"map_from_entries(transform({numbers}, n -> {entry}))"
-    return words.where("bits != 0").selectExpr(*PRICED_AREA, missing)
+def _priced_months(volumes: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each area's ``priced`` months, which the calendar bounds. No volume figure is read."""
+    months = prices.selectExpr(*PRICED_AREA, "explode(map_keys(prices)) AS month")
+    areas = months.unionByName(volumes.select(*PRICED_AREA), allowMissingColumns=True)
+    return areas.groupBy(*PRICED_AREA).agg(*named(priced="collect_set(month)"))
 
 
 def _with_headings(rows: DataFrame) -> DataFrame:

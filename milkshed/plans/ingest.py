@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milkshed.operators import editions, report_files, sheet_audits, sheets
+from milkshed.plans.together import run_together
 from milkshed.sources.outputs import Outputs
 from milkshed.sources.scratch import materialize
 from milkshed.sources.stored_table import Layout, StoredTable
@@ -27,31 +28,50 @@ def audit_landing(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Give every landed file a status, and write the list of those that cannot be loaded."""
     outputs = warehouse.outputs("landing_audit")
     statuses = outputs.write("files", report_files.audit(files))
-    outputs.write("rejected_files", report_files.rejected(statuses))
+    _name_rejected(statuses, outputs)
     return statuses
 
 
 def open_workbooks(files: DataFrame, outputs: Outputs) -> DataFrame:
     """Open each file once, name those that are rejected, and return the sheet rows."""
     opened = materialize(report_files.open_reports(files))
-    outputs.write("rejected_files", report_files.rejected(report_files.file_statuses(opened)))
+    _name_rejected(report_files.file_statuses(opened), outputs)
     return opened
 
 
 def open_edition(files: DataFrame, snapshot_date: date | None, outputs: Outputs) -> DataFrame:
     """The sheet rows of one edition per office. Offices that lack a readable report are named."""
-    opened = open_workbooks(report_files.edition_files(files, snapshot_date), outputs)
-    skipped = report_files.skipped_editions(report_files.file_statuses(opened))
-    return opened.join(outputs.write("skipped_offices", skipped), list(sheets.EDITION), "left_anti")
+    chosen = report_files.edition_files(files, snapshot_date)
+    opened = materialize(report_files.open_reports(chosen))
+    statuses = report_files.file_statuses(opened)
+    skipped, _ = run_together(
+        files.sparkSession,
+        lambda: outputs.write("skipped_offices", report_files.skipped_editions(statuses)),
+        lambda: _name_rejected(statuses, outputs),
+    )
+    return opened.join(skipped, list(sheets.EDITION), "left_anti")
 
 
 def unpivot_sheets(rows: DataFrame, outputs: Outputs) -> DataFrame:
     """Turn sheet rows into report lines once, and quarantine the cells that hold stray text."""
     lines = materialize(sheets.report_lines(rows))
-    outputs.write("quarantined_cells", sheets.stray_cells(lines))
+    _quarantine(lines, outputs)
     return lines
 
 
+def offered_rows(
+    rows: DataFrame, lookup: DataFrame, outputs: Outputs, keep_unpriced: bool = True
+) -> DataFrame:
+    """The fact rows that sheet rows offer. Stray cells are quarantined before any can be stored."""
+    lines = materialize(sheets.report_lines(rows))
+    offered, _ = run_together(
+        rows.sparkSession,
+        lambda: sheets.fact_rows(lines, lookup, keep_unpriced),
+        lambda: _quarantine(lines, outputs),
+    )
+    return offered
+
+
 def ingest_reports(
     warehouse: Warehouse,
     files: DataFrame,
@@ -66,8 +86,8 @@ def ingest_reports(
     one commit, so a stop loads nothing and a second run finds nothing new.
     """
     outputs, fact = warehouse.outputs("ingest"), warehouse.fact
-    lines = unpivot_sheets(open_edition(files, snapshot_date, outputs), outputs)
-    offered = sheets.fact_rows(lines, lookup, keep_unpriced)
+    rows = open_edition(files, snapshot_date, outputs)
+    offered = offered_rows(rows, lookup, outputs, keep_unpriced)
     appended = fact.append(editions.after_mark(offered, high_water_mark(fact)), label)
     outputs.write("month_totals", sheet_audits.month_totals(appended))
     return appended
@@ -86,7 +106,7 @@ def preview_load(
 def store_edition_history(warehouse: Warehouse, cells: DataFrame, lookup: DataFrame) -> DataFrame:
     """Keep what every edition said; an edition that is offered again replaces its own rows."""
     history = warehouse.table("edition_history", EDITION_ROWS)
-    rows = _edition_rows(cells, lookup, warehouse.outputs("edition_history"))
+    rows = offered_rows(sheets.sheet_rows(cells), lookup, warehouse.outputs("edition_history"))
     history.upsert(rows, sheets.EDITION)
     return history.read()
 
@@ -107,12 +127,16 @@ def replay_editions(warehouse: Warehouse, cells: DataFrame, lookup: DataFrame) -
 def merge_revisions(warehouse: Warehouse, cells: DataFrame, lookup: DataFrame) -> DataFrame:
     """Upsert each area's newest figures, and return the whole fact with each row's ``action``."""
     # Equal rows count once in a merge, so repeated lookup rows need not multiply them first.
-    rows = _edition_rows(cells, lookup.distinct(), warehouse.outputs("merge"))
+    rows = offered_rows(sheets.sheet_rows(cells), lookup.distinct(), warehouse.outputs("merge"))
     fact = warehouse.fact
     before = fact.read()
     merged = fact.upsert(editions.newest_figures(rows), editions.FACT_KEY)
     return editions.with_merge_action(*fact.read_apart(merged), before)
 
 
-def _edition_rows(cells: DataFrame, lookup: DataFrame, outputs: Outputs) -> DataFrame:
-    return sheets.fact_rows(unpivot_sheets(sheets.sheet_rows(cells), outputs), lookup)
+def _name_rejected(statuses: DataFrame, outputs: Outputs) -> None:
+    outputs.save("rejected_files", report_files.rejected(statuses), "parquet")
+
+
+def _quarantine(lines: DataFrame, outputs: Outputs) -> None:
+    outputs.save("quarantined_cells", sheets.stray_cells(lines), "parquet")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from milkshed.operators import editions, runs, sheets
 from milkshed.operators.profiling import before_and_after
-from milkshed.plans.ingest import EDITION_ROWS, high_water_mark, open_edition, unpivot_sheets
+from milkshed.plans.ingest import EDITION_ROWS, high_water_mark, offered_rows, open_edition
 from milkshed.plans.together import run_together
 from milkshed.sources.outputs import Outputs
 from milkshed.sources.stored_table import StoredTable
@@ -150,11 +150,11 @@ def _edition_rows(
 
     def from_workbooks() -> DataFrame:
         rows = open_edition(files, snapshot_date, outputs / "workbooks")
-        return sheets.fact_rows(unpivot_sheets(rows, outputs / "workbooks"), lookup)
+        return offered_rows(rows, lookup, outputs / "workbooks")
 
     def from_cells() -> DataFrame:
         sent = sheets.with_both_sheets(cells.where(F.col("snapshot_date") == snapshot_date))
-        return sheets.fact_rows(unpivot_sheets(sheets.sheet_rows(sent), outputs / "cells"), lookup)
+        return offered_rows(sheets.sheet_rows(sent), lookup, outputs / "cells")
 
     loads = [from_workbooks] if cells is None else [from_workbooks, from_cells]
     return reduce(DataFrame.unionByName, run_together(files.sparkSession, *loads))

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 import milkshed
 from milkshed import skew
 from milkshed.operators.editions import FACT_KEY, with_merge_action
-from milkshed.operators.sheets import SHEET_NAMES, with_prices
+from milkshed.operators.sheets import SHEET_NAMES, sheet_rows, with_prices
+from milkshed.plans.ingest import offered_rows
 from milkshed.queries.catalog import all_queries
 from milkshed.queries.defaults import SNAPSHOT_DATE
 from milkshed.sources import scratch
 from milkshed.sources.stored_table import StoredTable
+from milkshed.sources.tables import read_cells, read_lookup
 from tests.builders import fact_rows, frame, write_tables
 from tests.comparison import assert_same_rows, tuples
 
@@ -208,6 +210,16 @@ def test_volumes_meet_prices_in_one_join_that_splits_a_hot_area(spark, as_if_lar
     assert re.findall(r"Join\S*", final_plan) == ["Join(skew=true)"]
 
 
+def test_pairing_reads_the_volume_figures_once(spark, awkward_dir, warehouse, capsys):
+    rows, outputs = sheet_rows(read_cells(spark, awkward_dir)), warehouse.outputs("load")
+    offered = offered_rows(rows, read_lookup(spark, awkward_dir), outputs)
+    scans = re.split(r"^\(\d+\) ", plan_of(offered, capsys), flags=re.MULTILINE)
+    assert sum("EqualTo(kind,volume)" in scan and "figures" in scan for scan in scans) == 1
+    strays = tuples(QUERIES["stray_sheet_cells"](spark, awkward_dir))
+    assert strays
+    assert_same_rows(outputs.read("quarantined_cells"), strays)
+
+
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_relational_queries_stay_in_the_jvm_and_shuffle_little(spark, data_dir, capsys, name):
     plan = plan_of(QUERIES[name](spark, data_dir), capsys)
