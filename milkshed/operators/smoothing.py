@@ -38,9 +38,9 @@ GRID = {
     "season_length": (4, 6, 12),
 }
 # A damped candidate starts from its undamped twin, so a task takes one such pair of many series.
-# The last pairs are the costliest, so they are numbered backwards and start first.
+# The costliest pairs start first: long seasons, and among those the multiplicative parts.
 TWINS = 12
-TWIN_NO = "11 - int(candidate_id div 12 * 6 + candidate_id % 6)"
+TWIN_NO = "11 - (4 * (candidate_id % 3) + 2 * int(trend = 'mul') + int(seasonal = 'mul'))"
 SERIES_PER_TASK = 512
 WEIGHTS = ("alpha", "beta", "gamma", "phi")
 SCALARS = (*WEIGHTS, "start_level", "start_slope")
