@@ -5,6 +5,7 @@ expressions, so a saved model needs no Python to be used; only fitting calls Num
 """
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -27,6 +28,7 @@ from milkshed.operators.packed import (
     shorter_than,
     split_after,
 )
+from milkshed.skew import spread
 
 MODELLABLE = GAP | HAS_NULL | shorter_than(36)
 # ``line`` is the level at train_start and the slope per day, and ``waves`` the sine weights
@@ -36,6 +38,7 @@ PARAMETERS = (
     "split_features array<int>, split_values array<double>, leaves array<double>"
 )
 MODEL_SCHEMA = f"spec string, train_start date, train_end date, step_days double, {PARAMETERS}"
+FITS_PER_TASK = 1024
 
 
 @dataclass(frozen=True)
@@ -84,6 +87,13 @@ def with_specifications(
     return targets.withColumn("spec", F.create_map(pairs)[F.col("target")])
 
 
+def in_fit_tasks(rows: DataFrame, keys: Sequence[str], fits: int) -> DataFrame:
+    """Spread about so many ``fits``; more series take more tasks, not more memory in each."""
+    # A whole number of tasks per core leaves no core idle at the end.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return spread(rows, keys, cores * math.ceil(fits / (cores * FITS_PER_TASK)))
+
+
 def fit(packed: DataFrame, results: str = PARAMETERS) -> DataFrame:
     """Add a model to each packed series, as its ``spec`` column or else the default specifies."""
     if "spec" not in packed.columns:

@@ -21,6 +21,8 @@ from milkshed.workers import map_batches
 
 FIRST_PERIOD = "get(periods, 0)"
 LAST_PERIOD = "try_element_at(periods, -1)"
+# Results can be far larger than their series, so those of a whole Arrow batch are never held.
+ROWS_AT_ONCE = 384
 
 # A rule maps the reason for skipping a series to the condition under which it applies.
 Rules = Mapping[str, str]
@@ -114,8 +116,9 @@ def estimate(
     inputs: Mapping[str, str],
     results: str,
     consumed: Sequence[str] = (),
+    rows_at_once: int = ROWS_AT_ONCE,
 ) -> DataFrame:
-    """Add the ``results`` columns that a NumPy estimator computes, one Arrow batch at a time.
+    """Add the ``results`` columns that a NumPy estimator computes, ``rows_at_once`` at a time.
 
     ``inputs`` names the SQL expressions that the estimator receives for each row. It returns a
     dictionary per row, and whatever it leaves out becomes null. Catalyst cannot prune across this
@@ -125,11 +128,13 @@ def estimate(
     kept, names = len(passed), list(inputs)
 
     def add_results(batch, arrow_schema):
-        columns = map(_python_values, batch.columns[kept:])
-        with np.errstate(all="ignore"):
-            found = estimator([dict(zip(names, values)) for values in zip(*columns)])
-        added = [[row.get(name) for row in found] for name in arrow_schema.names[kept:]]
-        yield pa.record_batch([*batch.columns[:kept], *added], schema=arrow_schema)
+        for start in range(0, len(batch), rows_at_once):
+            piece = batch.slice(start, rows_at_once)
+            columns = map(_python_values, piece.columns[kept:])
+            with np.errstate(all="ignore"):
+                found = estimator([dict(zip(names, values)) for values in zip(*columns)])
+            added = [[row.get(name) for row in found] for name in arrow_schema.names[kept:]]
+            yield pa.record_batch([*piece.columns[:kept], *added], schema=arrow_schema)
 
     arguments = named(**{f"input_{name}": formula for name, formula in inputs.items()})
     prepared = packed.select(*(field.name for field in passed), *arguments)

@@ -54,10 +54,15 @@ def compare_saved_with_refit(warehouse: Warehouse, fact: DataFrame, saved_until:
     """Save both targets as of a date, load them, and forecast with and without retraining."""
     store, model_key = ModelStore(warehouse), [*MARKET, "target"]
     markets = materialize(usable(pack(monthly_volume(fact, MARKET), MARKET), GAP | HAS_NULL))
-    early = spread(usable(split_after(markets, saved_until), MODELLABLE), MARKET)
+    early, count = usable(split_after(markets, saved_until), MODELLABLE), markets.count()
+    early = boosted_trend.in_fit_tasks(early, MARKET, count)
     for target in features.TARGETS:
         models = boosted_trend.fit(features.for_targets(early, [target]))
         store.save(target, models, Specification())
 
-    loaded = store.load(*features.TARGETS).join(features.for_targets(markets), model_key)
-    return boosted_trend.before_and_after_refit(spread(loaded, model_key), model_key)
+    # Both sides are spread alike before they are joined, so the large model rows move only once.
+    loaded, series = (
+        boosted_trend.in_fit_tasks(rows, model_key, count * len(features.TARGETS))
+        for rows in (store.load(*features.TARGETS), features.for_targets(markets))
+    )
+    return boosted_trend.before_and_after_refit(loaded.join(series, model_key), model_key)

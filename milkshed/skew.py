@@ -29,9 +29,10 @@ def task_count(frame: DataFrame, work: float = 0, work_per_task: float = 1) -> i
     return max(spark.sparkContext.defaultParallelism, configured, math.ceil(work / work_per_task))
 
 
-def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(frame: DataFrame, keys: Sequence[str], least_tasks: int = 0) -> DataFrame:
     """Partition by ``keys`` ahead of CPU-heavy work, which adaptive execution sizes by bytes."""
-    return frame.repartition(task_count(frame), *map(F.expr, keys)) if keys else frame
+    tasks = task_count(frame, least_tasks)
+    return frame.repartition(tasks, *map(F.expr, keys)) if keys else frame
 
 
 def lookup_join(
