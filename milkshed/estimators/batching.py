@@ -25,10 +25,17 @@ def stack(series: list[np.ndarray], width: int | None = None) -> tuple[np.ndarra
     return matrix, observed
 
 
+def pieces(count: int, size: int) -> list[slice]:
+    """``count`` rows in the fewest even parts of at most ``size``."""
+    parts = math.ceil(count / size)
+    return [slice(at * count // parts, (at + 1) * count // parts) for at in range(parts)]
+
+
 def in_blocks(
     rows: list[dict], shape_of: Callable, fit_block: Callable, block_size: int
 ) -> list[dict]:
     """Call ``fit_block(rows, *shape)`` on rows of equal shape; results keep the input order."""
+    _keep_freed_memory()
     positions = defaultdict(list)
     for position, row in enumerate(rows):
         positions[shape_of(row)].append(position)
@@ -38,3 +45,11 @@ def in_blocks(
             for position, result in zip(block, fit_block([rows[at] for at in block], *shape)):
                 results[position] = result
     return results
+
+
+def _keep_freed_memory() -> None:
+    """Once it has freed one array this large, glibc reuses the memory of all smaller ones.
+
+    Otherwise it hands each step's arrays back to the system and has them zeroed again.
+    """
+    np.empty(31 * 2**20, np.uint8)

@@ -12,8 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from milkshed.estimators.batching import in_blocks, padded_width, stack
-from milkshed.estimators.least_squares import minimise, squared, standard_errors
+from milkshed.estimators.batching import in_blocks, padded_width, pieces, stack
+from milkshed.estimators.least_squares import TRIALS_AT_ONCE, minimise, squared, standard_errors
 
 # Trial values of alpha, beta, gamma and phi. The squared error has several valleys, so each row
 # is a search of its own, which starts from the best of its trials.
@@ -36,6 +36,8 @@ DAMPED_PHI = 0, 1 - 1e-9
 ALPHA, BETA, GAMMA, PHI, LEVEL, SLOPE, SEASONS = range(7)
 # Keeps the search's coordinates finite down to a phi of 0.
 LEAST_CARRY = 1e-3
+# A block steps on until its slowest series has converged, which costs little if many share it.
+SERIES_PER_BLOCK = 2048
 
 
 def replay_models(rows: list[dict]) -> list[dict]:
@@ -54,7 +56,7 @@ def fit_variants(rows: list[dict]) -> list[dict]:
     def shape(row):
         return padded_width(len(row["y"])), row["trend"], row["seasonal"], row["season_length"]
 
-    fits = in_blocks(rows, shape, _fit_block, 1024)
+    fits = in_blocks(rows, shape, _fit_block, 2 * SERIES_PER_BLOCK)
     paths = replay_models([row | fit for row, fit in zip(rows, fits)])
     return [path and path | fit for path, fit in zip(paths, fits)]
 
@@ -112,9 +114,13 @@ def _search(y, observed, starts, phi_range, trend, seasonal):
         values, real = y[series_of[at]], observed[series_of[at]]
         run = _Run(values, real, _parameters(x, trend, seasonal), trend, seasonal)
         errors = np.subtract(run.fits, values, order="C")
-        errors[:, ~real] = 0
-        # Single precision is enough to choose a step.
-        return errors, lambda picks: _by_coordinate(run.derivatives(picks, np.float32), x[picks])
+        np.copyto(errors, 0, where=~real)
+
+        def jacobian(picks):
+            # Single precision is enough to choose a step.
+            yield _by_coordinate(run.derivatives(picks, np.float32), x[picks])
+
+        return errors, jacobian
 
     trials = np.concatenate(starts, axis=1)
     lower, upper = np.full_like(trials[0], -np.inf), np.full_like(trials[0], np.inf)
@@ -122,10 +128,12 @@ def _search(y, observed, starts, phi_range, trend, seasonal):
     x, errors, converged = minimise(evaluate, np.clip(trials, lower, upper), lower, upper)
     best = squared(errors).reshape(len(starts), -1).argmin(axis=0) * len(y) + np.arange(len(y))
 
-    parameters, everyone = _parameters(x[best], trend, seasonal), (0, np.arange(len(y)))
-    slopes = _Run(y, observed, parameters[None], trend, seasonal).derivatives(everyone, np.float64)
+    parameters = _parameters(x[best], trend, seasonal)
+    run, spread = _Run(y, observed, parameters[None], trend, seasonal), np.empty(x[best].shape)
     variance, is_free = squared(errors[best]) / observed.sum(axis=1), (x > lower) & (x < upper)
-    spread = standard_errors(slopes, is_free[best], variance)
+    for at in pieces(len(y), TRIALS_AT_ONCE // 4):
+        slopes = run.derivatives((0, np.arange(len(y))[at]), np.float64)
+        spread[at] = standard_errors(slopes, is_free[best[at]], variance[at])
     if trend == "mul":
         spread[:, LEVEL:SEASONS] *= parameters[:, LEVEL:SEASONS]
     return x[best], parameters, spread, converged[best]
@@ -184,7 +192,8 @@ class _Run:
         alpha, beta, gamma, phi, level, slope, *seasons = np.moveaxis(parameters, -1, 0).copy()
         is_damped, combine = (phi != 1).any(), np.multiply if scales else np.add
         self._fits, self._expected, levels = paths = np.empty((3, y.shape[1], *level.shape))
-        months = zip(y.T.copy(), observed.T.astype(float, order="C"), cycle(seasons), *paths)
+        self._by_month = y.T.copy()
+        months = zip(self._by_month, observed.T.astype(float, order="C"), cycle(seasons), *paths)
         for value, is_real, season, fit, expected, new_level in months:
             if is_damped:
                 slope = slope**phi if grows else slope * phi
@@ -212,23 +221,38 @@ class _Run:
         level, slope, *seasons = *unit[LEVEL:], -unit[SEASONS:].sum(axis=0)
         fits = np.empty((self._y.shape[1], *level.shape), precision)
         months = map(_Month, *(path.astype(precision, order="C") for path in self._months(picks)))
+        is_damped, (drop, term, grown) = (phi != 1).any(), np.empty((3, *level.shape), precision)
+        # Products of equal shapes are much faster than those that broadcast.
+        alpha, gamma, phi = (np.tile(weight, (len(unit), 1)) for weight in (alpha, gamma, phi))
         for month, season, fit in zip(months, cycle(seasons), fits):
-            slope *= phi
+            if is_damped:
+                slope *= phi
             slope[PHI] += month.slope
             level += slope
-            expected = level * month.expected if grows else level
+            expected = np.multiply(level, month.expected, out=grown) if grows else level
             if scales:
-                np.add(expected * month.season, season * month.expected, out=fit)
-                drop = alpha * (expected + season * month.by_season)
-                season -= gamma * (season + expected * month.by_expected)
+                np.multiply(expected, month.season, out=drop)
+                np.add(drop, np.multiply(season, month.expected, out=term), out=fit)
+                np.multiply(season, month.by_season, out=drop)
+                drop += expected
+                drop *= alpha
+                np.multiply(expected, month.by_expected, out=term)
+                term += season
+                term *= gamma
             else:
-                drop = alpha * np.add(expected, season, out=fit)
-                season -= gamma * fit
+                np.multiply(alpha, np.add(expected, season, out=fit), out=drop)
+                np.multiply(gamma, fit, out=term)
+            season -= term
             drop[ALPHA] -= month.level_error
             season[GAMMA] += month.season_error
-            slope -= month.beta * (drop + level * month.lift if grows else drop)
+            if grows:
+                np.multiply(level, month.lift, out=term)
+                term += drop
+            slope -= np.multiply(month.beta, term if grows else drop, out=term)
             slope[BETA] += month.growth
-            level = (expected - drop) / month.level if grows else expected - drop
+            np.subtract(expected, drop, out=level)
+            if grows:
+                level /= month.level
         # Turned in pieces that fit the processor's cache.
         by_series = np.empty(fits.shape[::-1], precision)
         for parameter in range(len(unit)):
@@ -238,8 +262,9 @@ class _Run:
 
     def _months(self, picks):
         alpha, beta, _, phi, _, start_slope = self._parameters[picks].T[:SEASONS].copy()
-        fits, expected = (path[:, *picks].copy() for path in (self._fits, self._expected))
-        y = self._y[picks[1]].T.copy()
+        at, paths = np.multiply(picks[0], len(self._y)) + picks[1], (self._fits, self._expected)
+        fits, expected = (path.reshape(len(path), -1).take(at, axis=1) for path in paths)
+        y = self._by_month.take(picks[1], axis=1)
         season = by_season = by_expected = level_error = season_error = y - fits
         if self._scales:
             season = fits / expected

@@ -13,9 +13,13 @@ POLYNOMIALS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
 
 def multiply(values: np.ndarray, weights: np.ndarray, step: int) -> np.ndarray:
     """Apply 1 + Σ weights[i]·B^(step·(i+1)), where B steps back one month."""
-    result = values.copy()
-    for lag, weight in enumerate(_trimmed(weights), 1):
-        result[lag * step :] += weight * values[: -lag * step]
+    result, weights = values.copy(), _trimmed(weights)
+    # A year at a time stays in the processor's cache for all lags.
+    for start in range(0, len(values), SEASON):
+        end = min(start + SEASON, len(values))
+        for lag, weight in zip(range(step, end, step), weights):
+            first = max(start, lag)
+            result[first:end] += weight * values[first - lag : end - lag]
     return result
 
 
@@ -27,9 +31,10 @@ def divide(values: np.ndarray, weights: np.ndarray, step: int) -> np.ndarray:
         return values
     blocks = np.concatenate([values, np.zeros((reach * step, *values.shape[1:]))])
     blocks = blocks.reshape(-1, step, *values.shape[1:])
-    for following, block in enumerate(blocks[:-reach], 1):
+    term = np.empty(blocks[:reach].shape)
+    for following, block in enumerate(blocks[: -reach - 1], 1):
         later = blocks[following : following + reach]
-        later -= weights * block
+        later -= np.multiply(weights, block, out=term)
     return blocks[:-reach].reshape(values.shape)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from milkshed.estimators.arima import search_and_replay
+from milkshed.estimators.arima import SERIES_PER_BLOCK, search_and_replay
 from milkshed.estimators.lag_filters import POLYNOMIALS, replay_models
 from milkshed.functions import arrays
 from milkshed.functions.normal import Z_95
@@ -57,6 +57,7 @@ def search(packed: DataFrame, horizon: int | str = 0) -> DataFrame:
         inputs=inputs | {"allows_constant": "d + seasonal_d < 2", "horizon": str(horizon)},
         results=f"{SEARCH_RESULTS}, {REPLAY_RESULTS}",
         consumed=["periods", "y", "w"],
+        rows_at_once=SERIES_PER_BLOCK,
     )
 
 
@@ -77,6 +78,7 @@ def refit(packed: DataFrame, horizon: int | str = 0) -> DataFrame:
         inputs,
         results=f"{SEARCH_RESULTS}, {REPLAY_RESULTS}",
         consumed=["periods", "y", "has_constant", *POLYNOMIALS],
+        rows_at_once=SERIES_PER_BLOCK,
     )
 
 

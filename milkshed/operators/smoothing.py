@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milkshed.estimators.holt_winters import fit_variants, replay_models
+from milkshed.estimators.holt_winters import SERIES_PER_BLOCK, fit_variants, replay_models
 from milkshed.functions import arrays, metrics
 from milkshed.functions.dates import months_apart
 from milkshed.functions.sql import named, over, with_columns
@@ -40,8 +40,11 @@ GRID = {
 # A damped candidate starts from its undamped twin, so a task takes one such pair of many series.
 # The costliest pairs start first: long seasons, and among those the multiplicative parts.
 TWINS = 12
-TWIN_NO = "11 - (4 * (candidate_id % 3) + 2 * int(trend = 'mul') + int(seasonal = 'mul'))"
-SERIES_PER_TASK = 512
+SEASON_NO = f"int(array_position(array{GRID['season_length']}, season_length) - 1)"
+TWIN_NO = f"11 - (4 * {SEASON_NO} + 2 * int(trend = 'mul') + int(seasonal = 'mul'))"
+# A little under one block, as hashing deals the series unevenly.
+SERIES_PER_TASK = SERIES_PER_BLOCK * 7 // 8
+ROWS_AT_ONCE = 2 * SERIES_PER_BLOCK
 WEIGHTS = ("alpha", "beta", "gamma", "phi")
 SCALARS = (*WEIGHTS, "start_level", "start_slope")
 REPLAY_RESULTS = "sse double, forecasts array<double>"
@@ -80,14 +83,13 @@ def grid_search(
     candidates = f"inline(array({', '.join(variants)})) AS (candidate_id, {', '.join(GRID)})"
     series = split.select(*keys, "y", "test_y", *named(n="size(y)", last_period=LAST_PERIOD))
     series = rereadable(series)
-    shares = math.ceil(task_count(series, TWINS * series.count(), SERIES_PER_TASK) / TWINS)
-    task = F.expr(f"{TWIN_NO} + {TWINS} * pmod(hash({', '.join(keys) or 0}), {shares})")
     fitted = estimate(
-        series.selectExpr("*", candidates).repartitionById(TWINS * shares, task),
+        in_variant_tasks(series.selectExpr("*", candidates), keys, series.count()),
         fit_variants,
         inputs={name: name for name in ("y", *GRID)} | {"horizon": "size(test_y)"},
         results=f"{FIT_RESULTS}, fits array<double>" if with_fits else FIT_RESULTS,
         consumed=[] if with_fits else ["y"],
+        rows_at_once=ROWS_AT_ONCE,
     )
     weights = {name: f"parameters[{at}]" for at, name in enumerate(WEIGHTS)}
     scored = _with_scores(with_columns(fitted, **weights))
@@ -95,6 +97,13 @@ def grid_search(
     return with_columns(scored, is_best=f"candidate_id <=> {best}")
 
 
+def in_variant_tasks(rows: DataFrame, keys: Sequence[str], series: int) -> DataFrame:
+    """Give each task one pair of variants, each pair being fitted to about so many ``series``."""
+    shares = math.ceil(task_count(rows, TWINS * series, SERIES_PER_TASK) / TWINS)
+    task = F.expr(f"{TWIN_NO} + {TWINS} * pmod(hash({', '.join(keys) or 0}), {shares})")
+    return rows.repartitionById(TWINS * shares, task)
+
+
 def refit(packed: DataFrame, horizon: int) -> DataFrame:
     """Estimate the variant that the ``GRID`` columns name for each series, and forecast with it.
 
@@ -102,7 +111,7 @@ def refit(packed: DataFrame, horizon: int) -> DataFrame:
     """
     inputs = {name: name for name in ("y", *GRID)} | {"horizon": str(horizon)}
     dated = with_columns(packed, last_period=LAST_PERIOD)
-    fitted = estimate(dated, fit_variants, inputs, FIT_RESULTS, consumed=["periods", "y"])
+    fitted = estimate(dated, fit_variants, inputs, FIT_RESULTS, ["periods", "y"], ROWS_AT_ONCE)
     scalars = {name: f"parameters[{at}]" for at, name in enumerate(SCALARS)}
     return with_columns(fitted, **scalars, start_seasons=arrays.after("parameters", len(SCALARS)))
 
@@ -140,7 +149,8 @@ def _replay_saved(packed: DataFrame, models: DataFrame, keys: Sequence[str]) ->
         "horizon": str(SAVED_HORIZON),
     }
     pairs = pair_with_models(series.drop("periods"), models.where("size(start_seasons) > 0"), keys)
-    return estimate(pairs, replay_models, inputs, REPLAY_RESULTS, consumed=["y", "start_seasons"])
+    consumed = ["y", "start_seasons"]
+    return estimate(pairs, replay_models, inputs, REPLAY_RESULTS, consumed, ROWS_AT_ONCE)
 
 
 def _with_scores(replayed: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milkshed.operators import families
+from milkshed.operators import families, smoothing
+from milkshed.operators.boosted_trend import in_fit_tasks
 from milkshed.operators.features import MONTHLY
 from milkshed.operators.packed import GAP, HAS_NULL, pack, skipped, split_after, usable
 from milkshed.operators.series import MARKET, monthly_volume
 from milkshed.plans.model_store import ModelStore
 from milkshed.plans.study import COMPARABLE, in_search_tasks
 from milkshed.plans.together import run_together, write_together
-from milkshed.skew import spread
 from milkshed.sources.scratch import materialize
 from milkshed.sources.stored_table import Layout, StoredTable
 from milkshed.sources.warehouse import Warehouse
@@ -53,13 +53,17 @@ def forecast_with_best_family(
     )
     chosen = materialize(families.winners(trials, MARKET).join(whole, list(MARKET)))
 
-    def retrained(family: str, markets: DataFrame) -> DataFrame:
-        return families.retrain(spread(markets, MARKET), MARKET, family)
-
+    markets, winners = chosen.count(), chosen.where("family = 'smoothing'")
+    # The four pairs of variants with a yearly season share most of the wins.
+    placed = {
+        "smoothing": smoothing.in_variant_tasks(winners, MARKET, markets // 4),
+        "arima": in_search_tasks(chosen.where("family = 'arima'")),
+    }
     challengers = together(
-        *(retrained(name, chosen.where(f"family = '{name}'")) for name in ("smoothing", "arima"))
+        *(families.retrain(rows, MARKET, family) for family, rows in placed.items())
     ).where(families.HAS_FORECAST)
-    others = retrained("boosted", chosen.join(challengers, list(MARKET), "left_anti"))
+    rest = in_fit_tasks(chosen.join(challengers, list(MARKET), "left_anti"), MARKET, markets)
+    others = families.retrain(rest, MARKET, "boosted")
     models = best_models_table(warehouse).replace(families.stacked(challengers, others))
 
     tables = {

@@ -29,7 +29,7 @@ from milkshed.sources.scratch import materialize, rereadable
 from milkshed.sources.warehouse import Warehouse
 
 COMPARABLE = arima.FITTABLE | GAP_WITH_TEST | NO_TEST_MONTH
-SEARCHES_PER_TASK = 256
+SEARCHES_PER_TASK = 640
 
 
 def study_series(fact: DataFrame, last: date | None) -> DataFrame:

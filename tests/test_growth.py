@@ -3,7 +3,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from milkshed.operators import boosted_trend
+from milkshed.estimators import least_squares
+from milkshed.operators import boosted_trend, smoothing
 from milkshed.operators.packed import estimate
 from milkshed.queries.catalog import all_queries
 from tests.builders import fact_rows, seasonal_volumes, write_tables
@@ -31,3 +32,33 @@ def test_more_saved_models_are_refitted_in_more_tasks(spark, tmp_path, as_if_lar
     rows = [row for key in range(32) for row in fact_rows(key, seasonal_volumes(36, key))]
     refitted = QUERIES["saved_model_refit"](spark, write_tables(tmp_path, monthly_intake=rows))
     assert tasks_of(refitted) > 12
+
+
+def test_many_problems_are_solved_in_pieces_with_the_results_they_have_alone():
+    rates, months, held = np.linspace(0.1, 2, 5000), np.arange(12) / 12, []
+
+    def solve(rates):
+        def evaluate(x, at):
+            held.append(x.shape[0] * x.shape[1])
+            fits = np.exp(x * months)
+            errors = fits - np.exp(rates[at, None] * months)
+            return errors, lambda picks: np.array_split((months * fits[picks])[:, None], 3)
+
+        zeros = np.zeros((len(rates), 1))
+        with np.errstate(all="ignore"):
+            return least_squares.minimise(evaluate, zeros[None], zeros - 5, zeros + 5)[0][:, 0]
+
+    found = solve(rates)
+    np.testing.assert_allclose(found, rates)
+    np.testing.assert_equal(found[4321], solve(rates[4321:4322])[0])
+    assert max(held) < 2000
+
+
+def test_a_task_refits_winners_of_one_pair_of_variants_only(spark, tmp_path, monkeypatch):
+    offered, refit = [], smoothing.refit
+    monkeypatch.setattr(smoothing, "refit", lambda *a: offered.append(a[0]) or refit(*a))
+    rows = [row for key in range(40) for row in fact_rows(key, seasonal_volumes(163, key, 0.05))]
+    QUERIES["best_family_forecast"](spark, write_tables(tmp_path, monthly_intake=rows))
+    placed = tuples(offered[0].select(F.spark_partition_id(), "trend", "seasonal", "season_length"))
+    assert len(set(placed)) == len({row[0] for row in placed}) == len({row[1:] for row in placed})
+    assert len(set(placed)) > 1
