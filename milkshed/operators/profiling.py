@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from milkshed.functions.dates import months_apart
 from milkshed.functions.sql import first_label, named, over, with_columns
 from milkshed.operators.series import between
+from milkshed.skew import bounded_tasks
+from milkshed.sources.scratch import rereadable
 
 SHORTEST_SERIES = 36
 # Sketch sizes: about 0.8% error on distinct counts and 0.1% rank error on quantiles.
@@ -54,25 +56,34 @@ def period_coverage(fact: DataFrame) -> DataFrame:
     An area is absent in a month between its first and last. Rather than listing those months per
     area, each area adds one where it starts and takes one away after it ends; the running sum is
     the number of areas that should have reported.
+
+    Areas are dealt into lots of a bounded number of rows. Each lot is summed up to market months
+    where it lies, so even a huge market moves on with only one row per lot and month.
     """
-    areas = fact.groupBy("market_id", "area_code", "period").agg(
+    missing = named(no_volume="volume IS NULL", no_price="price IS NULL")
+    rows = rereadable(fact.select("market_id", "area_code", "period", *missing))
+    tasks = bounded_tasks(rows)
+    lots = with_columns(rows, lot=f"pmod(hash(market_id, area_code), {tasks})")
+    lots = lots.repartitionById(tasks, "lot")
+    areas = lots.groupBy("lot", "market_id", "area_code", "period").agg(
         *named(
             row_count="count(*)",
-            null_volumes="count_if(volume IS NULL)",
-            null_prices="count_if(price IS NULL)",
+            null_volumes="count_if(no_volume)",
+            null_prices="count_if(no_price)",
         )
     )
-    of_area = over(["market_id", "area_code"])
+    of_area = over(["area_code", "market_id", "lot"])
     marked = with_columns(
         areas,
         area_count="1",
         opened=f"int(period = min(period) {of_area})",
         ended=f"int(period = max(period) {of_area})",
     )
-    sums = named(**{name: f"sum({name})" for name in marked.columns[3:]})
+    sums = named(**{name: f"sum({name})" for name in marked.columns[4:]})
+    parts = marked.groupBy("lot", "market_id", "period").agg(*sums).repartition(tasks, "market_id")
     in_time = over(["market_id"], "period")
     months = with_columns(
-        marked.groupBy("market_id", "period").agg(*sums),
+        parts.groupBy("market_id", "period").agg(*sums),
         continuing=f"sum(opened - ended) {in_time}",
         following=f"coalesce(lead(period) {in_time}, add_months(period, 1))",
     )

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from milkshed.functions.sql import named, over, with_columns
 from milkshed.sources.scratch import materialize, rereadable
 
-# A session setting and its default.
+# Session settings and their defaults.
 HOT_KEY_ROWS = "spark.milkshed.hotKeyRows", 200_000
+TASK_ROWS = "spark.milkshed.taskRows", 500_000
 # Rows are counted per hash bucket of their key, so the count shuffles and collects little however
 # many keys there are. A hot bucket also has more than HOT_FACTOR times its even share.
 KEY_BUCKETS = 16_384
@@ -35,6 +36,15 @@ def spread(frame: DataFrame, keys: Sequence[str], least_tasks: int = 0) -> DataF
     return frame.repartition(tasks, *map(F.expr, keys)) if keys else frame
 
 
+def bounded_tasks(scan: DataFrame) -> int:
+    """Partitions for grouping or sorting ``scan``, so that a task's share does not grow with it.
+
+    Adaptive execution merges small partitions, but never splits those of an aggregate or window.
+    """
+    name, default = TASK_ROWS
+    return task_count(scan, scan.count(), int(scan.sparkSession.conf.get(name, str(default))))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -1,18 +1,44 @@
 """What one task holds, and what a job moves, as the tables grow."""
 
+import re
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from milkshed.estimators import least_squares
 from milkshed.operators import boosted_trend, smoothing
 from milkshed.operators.packed import estimate
-from milkshed.queries.catalog import all_queries
+from milkshed.queries.catalog import all_queries, all_statements
 from tests.builders import fact_rows, seasonal_volumes, write_tables
-from tests.comparison import tuples
+from tests.comparison import assert_same_rows, run_statement, tuples
 
 QUERIES = all_queries()
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Steps with many groups take a task for every twenty rows."""
+    spark.conf.set("spark.milkshed.taskRows", "20")
+    yield
+    spark.conf.unset("spark.milkshed.taskRows")
+
+
+@pytest.fixture
+def many_areas(tmp_path) -> str:
+    """A fact of 2,000 rows in one market, with gaps, nulls and rows that were loaded twice."""
+    areas = (fact_rows(1, [None, *range(area, area + 21)], area=area) for area in range(100))
+    rows = [row for months in areas for row in months[:9] + months[12:] + months[-1:]]
+    return write_tables(tmp_path / "areas", monthly_intake=rows)
+
+
+def shuffle_widths(rows, capsys) -> list[int]:
+    """The number of partitions of each shuffle, from the scan onwards."""
+    rows.explain()
+    widths = re.findall(r"Exchange \w+\(.*, (\d+)\), [A-Z]", capsys.readouterr().out)
+    return [int(width) for width in reversed(widths)]
+
+
 def tasks_of(rows) -> int:
     return len({row[0] for row in rows.select(F.spark_partition_id(), "*").collect()})
 
@@ -62,3 +88,9 @@ def test_a_task_refits_winners_of_one_pair_of_variants_only(spark, tmp_path, mon
     placed = tuples(offered[0].select(F.spark_partition_id(), "trend", "seasonal", "season_length"))
     assert len(set(placed)) == len({row[0] for row in placed}) == len({row[1:] for row in placed})
     assert len(set(placed)) > 1
+
+
+def test_coverage_takes_more_tasks_for_more_rows(spark, many_areas, small_tasks, capsys):
+    coverage = QUERIES["period_coverage"](spark, many_areas)
+    assert shuffle_widths(coverage, capsys) == [100, 100]
+    assert_same_rows(coverage, run_statement(all_statements()["period_coverage"], many_areas))
