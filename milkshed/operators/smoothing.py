@@ -127,8 +127,15 @@ def winners(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranked.where("place = 1").drop("place")
 
 
+def with_replayed_fits(chosen: DataFrame, split: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``y`` and ``fits`` to a few candidates, so that the search need not keep them for all."""
+    fitted = chosen.where("parameters IS NOT NULL").join(split.select(*keys, "y"), list(keys))
+    inputs = {name: name for name in ("y", "trend", "seasonal", "parameters")} | {"horizon": "0"}
+    return estimate(fitted, replay_models, inputs, "fits array<double>")
+
+
 def fit_and_forecast(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per training and test month of candidates that were searched ``with_fits``."""
+    """One row per training and test month of candidates that have their ``y`` and ``fits``."""
     months = "arrays_zip(concat(y, test_y), concat(fits, forecasts))"
     paired = f"cast({months} AS array<struct<actual: double, prediction: double>>)"
     return candidates.selectExpr("*", f"posexplode({paired}) AS (t, month)").selectExpr(

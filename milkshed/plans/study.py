@@ -70,7 +70,7 @@ def run_study(warehouse: Warehouse, fact: DataFrame, train_end: date, test_end:
     """
     outputs = warehouse.outputs("study")
     series = materialize(study_series(fact, test_end))
-    split = comparable(series, train_end)
+    split = materialize(comparable(series, train_end))
 
     def diagnose() -> None:
         months, training = unpack(series, MARKET), split_after(series, train_end)
@@ -85,11 +85,12 @@ def run_study(warehouse: Warehouse, fact: DataFrame, train_end: date, test_end:
         write_together(outputs, tables)
 
     def search_smoothing() -> DataFrame:
-        candidates = materialize(smoothing.grid_search(split, MARKET, with_fits=True))
-        winners = smoothing.winners(candidates, MARKET)
+        candidates = materialize(smoothing.grid_search(split, MARKET))
+        winners = materialize(smoothing.winners(candidates, MARKET))
+        replayed = smoothing.with_replayed_fits(winners, split, MARKET)
         tables = {
             "smoothing_scoreboard": smoothing.scoreboard(candidates, MARKET),
-            "smoothing_forecasts": smoothing.fit_and_forecast(winners, MARKET),
+            "smoothing_forecasts": smoothing.fit_and_forecast(replayed, MARKET),
         }
         write_together(outputs, tables)
         return winners

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from milkshed.estimators import least_squares
 from milkshed.operators import boosted_trend, smoothing
 from milkshed.operators.packed import estimate
+from milkshed.plans import study
 from milkshed.queries.catalog import all_queries, all_statements
-from tests.builders import fact_rows, seasonal_volumes, write_tables
+from milkshed.queries.defaults import TEST_END, TRAIN_END
+from tests.builders import fact_rows, frame, seasonal_volumes, write_tables
 from tests.comparison import assert_same_rows, run_statement, tuples
 
 QUERIES = all_queries()
@@ -94,3 +96,18 @@ def test_coverage_takes_more_tasks_for_more_rows(spark, many_areas, small_tasks,
     coverage = QUERIES["period_coverage"](spark, many_areas)
     assert shuffle_widths(coverage, capsys) == [100, 100]
     assert_same_rows(coverage, run_statement(all_statements()["period_coverage"], many_areas))
+
+
+def test_the_study_keeps_monthly_fits_for_its_winners_only(spark, warehouse, monkeypatch):
+    stored, materialize = [], study.materialize
+    monkeypatch.setattr(study, "materialize", lambda x: stored.extend(x.columns) or materialize(x))
+    rows = [row for key in range(3) for row in fact_rows(key, seasonal_volumes(156, key))]
+    fact, keys = frame(spark, "monthly_intake", rows), ["market_id"]
+    study.run_study(warehouse, fact, TRAIN_END, TEST_END)
+    assert "candidate_id" in stored and "fits" not in stored
+
+    split = study.comparable(study.study_series(fact, TEST_END), TRAIN_END)
+    winners = smoothing.winners(smoothing.grid_search(split, keys, with_fits=True), keys)
+    expected = tuples(smoothing.fit_and_forecast(winners, keys))
+    assert len(expected) == len(rows)
+    assert_same_rows(warehouse.outputs("study").read("smoothing_forecasts"), expected, tolerance=0)
