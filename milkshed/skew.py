@@ -21,6 +21,8 @@ TASK_ROWS = "spark.milkshed.taskRows", 500_000
 # many keys there are. A hot bucket also has more than HOT_FACTOR times its even share.
 KEY_BUCKETS = 16_384
 HOT_FACTOR = 4
+# The 64-bit words of a key filter, which bound what is broadcast however many keys there are.
+FILTER_WORDS = 2**20
 
 
 def task_count(frame: DataFrame, work: float = 0, work_per_task: float = 1) -> int:
@@ -71,6 +73,22 @@ def lookup_join(
     return joined.select(*own_columns, *added_columns)
 
 
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose key ``others`` may have, and those whose key it lacks.
+
+    This is a Bloom filter with two bits per key, so only the first part needs an exact join. Of the
+    absent keys it holds about 1% if ``others`` has 3 million keys, and 20% if it has 20 million.
+    """
+    key = _key_hash(rows, keys)
+    # Shifts take their distance modulo 64.
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {at})))" for at in (40, 48))
+    place = {"word_no": f"pmod({key}, {FILTER_WORDS})", "key_bits": bits}
+    words = others.select(named(**place)).groupBy("word_no").agg(*named(word="bit_or(key_bits)"))
+    probed = with_columns(rows, **place).join(F.broadcast(words), "word_no", "left")
+    may_match = F.expr("nvl(word, 0) & key_bits = key_bits")
+    return tuple(probed.where(side).select(rows.columns) for side in (may_match, ~may_match))
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """Put aggregates of each row's group beside it."""
     grouped = _with_group_key(rereadable(rows), keys)
@@ -122,12 +140,16 @@ def _with_group_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_columns(rows, group_key=f"struct({', '.join(keys)})")
 
 
-def _slices_of_key(rows: DataFrame, keys: Sequence[str]) -> str:
-    """An expression for the number of tasks that a key's rows must be dealt to."""
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
     types = dict(rows.dtypes)
     # The casts make both sides of a join hash alike.
     typed = ", ".join(f"cast({key} AS {types[key]})" for key in keys)
-    bucket = f"int(pmod(xxhash64({typed}), {KEY_BUCKETS}))"
+    return f"xxhash64({typed})"
+
+
+def _slices_of_key(rows: DataFrame, keys: Sequence[str]) -> str:
+    """An expression for the number of tasks that a key's rows must be dealt to."""
+    bucket = f"int(pmod({_key_hash(rows, keys)}, {KEY_BUCKETS}))"
     counts = dict(rows.groupBy(F.expr(bucket)).count().collect())
     name, default = HOT_KEY_ROWS
     even_share = sum(counts.values()) / KEY_BUCKETS

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from milkshed.functions.sql import with_columns
-from milkshed.skew import lookup_join
+from milkshed.skew import lookup_join, sift
 from milkshed.sources.folders import Folder
 from milkshed.sources.scratch import is_scan, scanned_bytes
 
@@ -250,9 +250,12 @@ class StoredTable:
         state = replace(state, buckets=self._buckets_for(rows))
         return state, self._write(rows, state) if draft is None or state.buckets > 1 else draft
 
-    def _buckets_for(self, rows: DataFrame) -> int:
+    def _bucket_rows(self) -> int:
         name, default = BUCKET_ROWS
-        limit = int(self.folder.spark.conf.get(name, str(default)))
+        return int(self.folder.spark.conf.get(name, str(default)))
+
+    def _buckets_for(self, rows: DataFrame) -> int:
+        limit = self._bucket_rows()
         # Files with fewer bytes than a bucket may have rows are cheap to rewrite in any case.
         if not self.layout.bucketed_by or scanned_bytes(rows) <= limit:
             return 1
@@ -290,8 +293,12 @@ class StoredTable:
     ) -> list[str]:
         if not folders:
             return []
-        unwanted = others.select(*keys).distinct()
-        return self._write(lookup_join(self._scan(folders), unwanted, keys, "left_anti"), state)
+        rows, unwanted = self._scan(folders), others.select(*keys).distinct()
+        if scanned_bytes(rows) <= self._bucket_rows():
+            return self._write(lookup_join(rows, unwanted, keys, "left_anti"), state)
+        # A change often touches many partitions but few of their rows, and only those are joined.
+        suspects, cleared = sift(rows, others, keys)
+        return self._write(lookup_join(suspects, unwanted, keys, "left_anti").union(cleared), state)
 
     def _commit(self, state: Commit, add=(), drop=(), label=None, notes=None) -> None:
         changed = _partitions([*add, *drop])

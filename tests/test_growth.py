@@ -6,12 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from milkshed import skew
 from milkshed.estimators import least_squares
 from milkshed.operators import boosted_trend, smoothing
+from milkshed.operators.editions import FACT_KEY, with_merge_action
 from milkshed.operators.packed import estimate
 from milkshed.plans import study
 from milkshed.queries.catalog import all_queries, all_statements
 from milkshed.queries.defaults import TEST_END, TRAIN_END
+from milkshed.sources import stored_table
 from tests.builders import fact_rows, frame, seasonal_volumes, write_tables
 from tests.comparison import assert_same_rows, run_statement, tuples
 
@@ -34,6 +37,16 @@ def many_areas(tmp_path) -> str:
     return write_tables(tmp_path / "areas", monthly_intake=rows)
 
 
+@pytest.fixture
+def large_fact(spark, warehouse):
+    """The rows of a stored fact whose files count as large, and one revised row for each month."""
+    spark.conf.set(stored_table.BUCKET_ROWS[0], "200")
+    rows = [row for key in range(300) for row in fact_rows(key, [1, 2, None])]
+    warehouse.fact.append(frame(spark, "monthly_intake", rows))
+    yield rows, fact_rows(0, [7, None, 9])
+    spark.conf.unset(stored_table.BUCKET_ROWS[0])
+
+
 def shuffle_widths(rows, capsys) -> list[int]:
     """The number of partitions of each shuffle, from the scan onwards."""
     rows.explain()
@@ -111,3 +124,21 @@ def test_the_study_keeps_monthly_fits_for_its_winners_only(spark, warehouse, mon
     expected = tuples(smoothing.fit_and_forecast(winners, keys))
     assert len(expected) == len(rows)
     assert_same_rows(warehouse.outputs("study").read("smoothing_forecasts"), expected, tolerance=0)
+
+
+def test_an_upsert_joins_only_rows_that_it_may_replace(spark, warehouse, large_fact, monkeypatch):
+    (rows, revised), joined, join = large_fact, [], stored_table.lookup_join
+    monkeypatch.setattr(stored_table, "lookup_join", lambda *a: joined.append(a[0]) or join(*a))
+    warehouse.fact.upsert(frame(spark, "monthly_intake", revised), FACT_KEY)
+    assert_same_rows(joined[0], rows[:3])
+    assert_same_rows(warehouse.fact.read(), revised + rows[3:])
+
+
+def test_a_crowded_key_filter_changes_no_result(spark, warehouse, large_fact, monkeypatch):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 1)
+    (rows, revised), fact = large_fact, warehouse.fact
+    added, before = [row for key in range(300, 315) for row in fact_rows(key, [4, 5])], fact.read()
+    folders = fact.upsert(frame(spark, "monthly_intake", revised + added), FACT_KEY)
+    parts = {"replaced": revised, "inserted": added, "kept": rows[3:]}
+    expected = [(*row, action) for action, part in parts.items() for row in part]
+    assert_same_rows(with_merge_action(*fact.read_apart(folders), before), expected)
