@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from milkshed.functions.sql import with_columns
@@ -29,6 +29,10 @@ from milkshed.sources.scratch import is_scan, scanned_bytes
 BUCKET_ROWS = "spark.milkshed.bucketRows", 10_000_000
 # Every bucket of every partition is a line in each commit.
 MOST_BUCKETS = 256
+# Rows that a change leaves alone are copied without a shuffle, until their files have become so
+# many per bucket. A task sorts what it copies by folder, so it reads only a small split.
+MOST_COPIED_FILES = 16
+COPY_SPLIT = "spark.sql.files.maxPartitionBytes", "16m"
 
 log = logging.getLogger(__name__)
 
@@ -223,7 +227,18 @@ class StoredTable:
         return Commit(**json.loads(commits.read_text(_commit_name(number))))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        spark = self.folder.spark
+        return self._scan_in(self.folder.spark, folders)
+
+    def _scan_in_small_splits(self, folders: Sequence[str]) -> DataFrame:
+        """The size of splits is a setting of the reading session, so this scan gets its own."""
+        reader = self.folder.spark.newSession()
+        for name, value in self.folder.spark.conf.getAll.items() - reader.conf.getAll.items():
+            if reader.conf.isModifiable(name) or not name.startswith("spark."):
+                reader.conf.set(name, value)
+        reader.conf.set(*COPY_SPLIT)
+        return self._scan_in(reader, folders)
+
+    def _scan_in(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return spark.range(0).selectExpr(*self._typed("NULL"))
         paths, column = [(self.folder / folder).path for folder in folders], self.layout.partition
@@ -273,13 +288,18 @@ class StoredTable:
         places = rows.selectExpr(*self._levels(state).values()).distinct().collect()
         return _beside(state.folders, ("/bucket=".join(map(str, place)) for place in places))
 
-    def _write(self, rows: DataFrame, state: Commit) -> list[str]:
-        """Write typed rows where no reader looks yet, in few files for each folder."""
+    def _write(self, rows: DataFrame, state: Commit, copied: DataFrame | None = None) -> list[str]:
+        """Write typed rows where no reader looks yet, in few files for each folder.
+
+        ``copied`` rows come from the table's own files, so they need not be gathered by folder.
+        """
         name, levels = f"data/change={uuid.uuid4().hex}", self._levels(state)
         placed = with_columns(rows.selectExpr(*self._typed()), **levels)
         # The batches of a stream with state run without adaptive execution, which the hint needs.
         is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
         placed = placed.hint("rebalance", *levels) if is_adaptive else placed.repartition(*levels)
+        if copied is not None:
+            placed = placed.union(with_columns(copied, **levels))
         placed.write.partitionBy(*levels).parquet((self.folder / name).path)
         parts = self._inside([name])
         return self._inside(parts) if state.buckets > 1 else parts
@@ -298,7 +318,11 @@ class StoredTable:
             return self._write(lookup_join(rows, unwanted, keys, "left_anti"), state)
         # A change often touches many partitions but few of their rows, and only those are joined.
         suspects, cleared = sift(rows, others, keys)
-        return self._write(lookup_join(suspects, unwanted, keys, "left_anti").union(cleared), state)
+        survivors = lookup_join(suspects, unwanted, keys, "left_anti")
+        if len(rows.inputFiles()) > MOST_COPIED_FILES * len(set(map(_place, folders))):
+            return self._write(survivors.union(cleared), state)
+        _, copied = sift(self._scan_in_small_splits(folders), others, keys)
+        return self._write(survivors, state, copied)
 
     def _commit(self, state: Commit, add=(), drop=(), label=None, notes=None) -> None:
         changed = _partitions([*add, *drop])

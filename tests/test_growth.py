@@ -142,3 +142,25 @@ def test_a_crowded_key_filter_changes_no_result(spark, warehouse, large_fact, mo
     parts = {"replaced": revised, "inserted": added, "kept": rows[3:]}
     expected = [(*row, action) for action, part in parts.items() for row in part]
     assert_same_rows(with_merge_action(*fact.read_apart(folders), before), expected)
+
+
+def test_an_upsert_shuffles_no_untouched_row(spark, warehouse, large_fact, monkeypatch):
+    (rows, revised), gathered, write = large_fact, [], stored_table.StoredTable._write
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    monkeypatch.setattr(
+        stored_table.StoredTable, "_write", lambda *a: gathered.extend(tuples(a[1])) or write(*a)
+    )
+    warehouse.fact.upsert(frame(spark, "monthly_intake", revised), FACT_KEY)
+    assert_same_rows(gathered, revised)
+    assert_same_rows(warehouse.fact.read(), revised + rows[3:])
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+
+
+def test_an_upsert_gathers_files_that_have_become_many(spark, warehouse, large_fact, monkeypatch):
+    monkeypatch.setattr(stored_table, "MOST_COPIED_FILES", 1)
+    (rows, revised), fact = large_fact, warehouse.fact
+    fact.append(frame(spark, "monthly_intake", rows))
+    before = set(fact.read().inputFiles())
+    _, kept = fact.read_apart(fact.upsert(frame(spark, "monthly_intake", revised), FACT_KEY))
+    assert len(set(kept.inputFiles()) - before) == 3
+    assert_same_rows(kept, rows[3:] * 2)
