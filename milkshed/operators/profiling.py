@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from milkshed.functions.dates import months_apart
 from milkshed.functions.sql import first_label, named, over, with_columns
-from milkshed.operators.series import between
+from milkshed.operators.series import between, placed_for_rollup
 from milkshed.skew import bounded_tasks
 from milkshed.sources.scratch import rereadable
 
@@ -20,7 +20,7 @@ QUANTILE_ACCURACY = 1000
 def series_status(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count each series' gaps, double loads and null months, and name its first problem."""
     # Regions are small numbers, so a bit mask counts the distinct ones without a second shuffle.
-    months = between(fact).groupBy(*keys, "period").agg(
+    months = placed_for_rollup(between(fact), keys).groupBy(*keys, "period").agg(
         *named(
             is_repeated="count(*) > bit_count(bit_or(shiftleft(1L, region)))",
             has_null="count(volume) < count(*)",

@@ -1,7 +1,7 @@
 """Roll the fact up to monthly series, and work on those series row by row.
 
-Every rollup is a plain aggregation with map-side partial sums, so a huge market costs no more to
-shuffle than a small one. Windows run only afterwards, on at most one row per calendar month.
+A market's rollup is a plain aggregation with map-side partial sums, so a huge market costs no more
+to shuffle than a small one. Windows run only afterwards, on at most one row per calendar month.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from milkshed.functions.dates import per_day
 from milkshed.functions.sql import named, over, with_columns
+from milkshed.skew import in_bounded_tasks
 
 MARKET = ("market_id",)
 AREA = ("market_id", "area_code")
@@ -38,6 +39,11 @@ def between(
     return rows
 
 
+def placed_for_rollup(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An area has about one row a month, so summing before the shuffle would only fill memory."""
+    return in_bounded_tasks(fact, keys) if "area_code" in keys else fact
+
+
 def monthly_volume(
     fact: DataFrame,
     keys: Sequence[str],
@@ -48,7 +54,8 @@ def monthly_volume(
 ) -> DataFrame:
     """Litres per series and month. One missing volume makes the month null unless skipped."""
     volume = LENIENT_VOLUME if skip_missing else STRICT_VOLUME
-    return between(fact, first, last).groupBy(*keys, "period").agg(*named(volume=volume))
+    rows = placed_for_rollup(between(fact, first, last), keys)
+    return rows.groupBy(*keys, "period").agg(*named(volume=volume))
 
 
 def priced_series(fact: DataFrame, keys: Sequence[str], last: date | None = None) -> DataFrame:

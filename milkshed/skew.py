@@ -47,6 +47,12 @@ def bounded_tasks(scan: DataFrame) -> int:
     return task_count(scan, scan.count(), int(scan.sparkSession.conf.get(name, str(default))))
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys``, so that groups and windows within them need no further shuffle."""
+    rows = rereadable(rows)
+    return rows.repartition(bounded_tasks(rows), *map(F.expr, keys))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -164,3 +164,12 @@ def test_an_upsert_gathers_files_that_have_become_many(spark, warehouse, large_f
     _, kept = fact.read_apart(fact.upsert(frame(spark, "monthly_intake", revised), FACT_KEY))
     assert len(set(kept.inputFiles()) - before) == 3
     assert_same_rows(kept, rows[3:] * 2)
+
+
+@pytest.mark.parametrize(
+    "name", ["latest_months", "first_differences", "fraction_split", "series_status"]
+)
+def test_area_series_take_more_tasks_for_more_rows(spark, many_areas, small_tasks, capsys, name):
+    result = QUERIES[name](spark, many_areas)
+    assert shuffle_widths(result, capsys) == [100]
+    assert_same_rows(result, run_statement(all_statements()[name], many_areas))
