@@ -31,7 +31,7 @@ def boost(
         # The open nodes: each one's series, its place in the heap, and its number of months.
         owner, node, size = np.arange(len(lengths)), np.zeros_like(lengths), lengths
         order = by_value
-        for _ in range(spec["depth"]):
+        for levels_left in reversed(range(spec["depth"])):
             start = size.cumsum() - size
             barred = _repeats(features, order) if has_ties else None
             column, left_size = _best_cuts(grains.take(order), barred, start, size, penalty)
@@ -42,7 +42,9 @@ def boost(
             split_features[owner, tree, node] = column
             split_values[owner[split], tree, node[split]] = (below + above) / 2
 
-            order = _left_parts_first(order, column, start + left_size, size)
+            goes_left = _goes_left(order, column, start + left_size, size)
+            # Leaves are not cut again, so one listing of their months is enough.
+            order = _left_parts_first(order if levels_left else order[:1], goes_left)
             owner = np.concatenate([owner, owner[split]])
             node = np.concatenate([2 * node + 1, 2 * node[split] + 2])
             size = np.concatenate([left_size, (size - left_size)[split]])
@@ -64,34 +66,42 @@ def _best_cuts(grains, barred, start, size, penalty):
     through = sums[0, start + size - 1]
     total = np.diff(through, prepend=0)
     node = np.repeat(np.arange(len(size)), size)
-    left_size = np.arange(1, len(node) + 1) - start[node]
-    right_size = size[node] - left_size
-    left_weight, right_weight = 1 / (left_size + penalty), 1 / np.maximum(right_size + penalty, 1)
-    before, through = (through - total)[node], through[node]
+    left_size = np.arange(1, len(node) + 1) - start.take(node)
+    weight = 1 / np.maximum(np.arange(size.max() + 1) + penalty, 1)
+    left_weight, right_weight = weight.take(left_size), weight.take(size.take(node) - left_size)
+    before, through = (through - total).take(node), through.take(node)
 
     def score(running, at=slice(None)):
-        left, right = (running - before[at]) * 1.0, (through[at] - running) * 1.0
-        return left * left * left_weight[at] + right * right * right_weight[at]
+        left, right = (running - before[at]).astype(float), (through[at] - running).astype(float)
+        for side, side_weight in ((left, left_weight), (right, right_weight)):
+            side *= side
+            side *= side_weight[at]
+        return np.add(left, right, out=left)
 
     if barred is not None:
         sums = np.where(barred, np.nan, sums)
     # The score is convex in the running sum, so only its extremes over the features can win.
     scores = np.fmax(score(np.fmax.reduce(sums)), score(np.fmin.reduce(sums)))
-    scores[right_size == 0] = 0
+    scores[start + size - 1] = 0
     top = np.fmax.reduceat(scores, start)
     top[top <= np.square(total * 1.0) / (size + penalty)] = np.inf
 
     [at] = np.nonzero(scores == top[node])
-    column = (score(sums[:, at], at) == scores[at]).argmax(axis=0)
+    column = (score(sums.take(at, axis=1), at) == scores[at]).argmax(axis=0)
     choice = np.where(np.isinf(top), size, np.iinfo(int).max)
     np.minimum.at(choice, node[at], column * (len(node) + 1) + left_size[at])
     return np.divmod(choice, len(node) + 1)
 
 
-def _left_parts_first(order, column, left_end, size):
+def _goes_left(order, column, left_end, size):
     place = np.arange(order.shape[1])
     along_split_feature = order.take(np.repeat(column * len(place), size) + place)
     goes_left = np.empty(len(place), bool)
     goes_left[along_split_feature] = place < np.repeat(left_end, size)
-    left = goes_left.take(order)
-    return np.hstack([order[side].reshape(len(order), -1) for side in (left, ~left)])
+    return goes_left
+
+
+def _left_parts_first(order, goes_left):
+    """``compress`` does not branch per month, which makes it far faster than indexing by a mask."""
+    left = goes_left.take(order).ravel()
+    return np.hstack([order.compress(side).reshape(len(order), -1) for side in (left, ~left)])

@@ -132,10 +132,11 @@ def _append_run(
 
 def _refit(warehouse: Warehouse, packed: DataFrame, targets: Sequence[str]) -> DataFrame:
     store = ModelStore(warehouse)
-    series = features.for_targets(usable(packed, MODELLABLE), targets)
+    fits = packed.count() * len(targets)
+    markets = boosted_trend.in_fit_tasks(usable(packed, MODELLABLE), warehouse.keys, fits)
+    series = features.for_targets(markets, targets)
     saved = {target: store.specification(target) for target in targets}
-    specified = boosted_trend.with_specifications(series, saved)
-    return boosted_trend.fit(spread(specified, [*warehouse.keys, "target"]))
+    return boosted_trend.fit(boosted_trend.with_specifications(series, saved))
 
 
 def _stacked(months: DataFrame, kind: str, actual: str, prediction: str) -> DataFrame:

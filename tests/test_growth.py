@@ -11,7 +11,8 @@ from milkshed.estimators import least_squares
 from milkshed.operators import boosted_trend, smoothing
 from milkshed.operators.editions import FACT_KEY, with_merge_action
 from milkshed.operators.packed import estimate
-from milkshed.plans import study
+from milkshed.plans import publish, study
+from milkshed.plans.setup import initialise
 from milkshed.queries.catalog import all_queries, all_statements
 from milkshed.queries.defaults import TEST_END, TRAIN_END
 from milkshed.sources import stored_table
@@ -173,3 +174,14 @@ def test_area_series_take_more_tasks_for_more_rows(spark, many_areas, small_task
     result = QUERIES[name](spark, many_areas)
     assert shuffle_widths(result, capsys) == [100]
     assert_same_rows(result, run_statement(all_statements()[name], many_areas))
+
+
+def test_more_markets_are_published_in_more_tasks(spark, warehouse, monkeypatch, capsys):
+    monkeypatch.setattr(boosted_trend, "FITS_PER_TASK", 2)
+    offered, fit = [], boosted_trend.fit
+    monkeypatch.setattr(boosted_trend, "fit", lambda rows: offered.append(rows) or fit(rows))
+    markets = skew.task_count(spark.range(1)) + 4
+    rows = [row for key in range(markets) for row in fact_rows(key, seasonal_volumes(36, key))]
+    initialise(warehouse)
+    run = publish.publish_vintage(warehouse, frame(spark, "monthly_intake", rows), TEST_END)
+    assert run.count() == 13 * markets and shuffle_widths(offered[0], capsys)[0] >= markets
