@@ -42,8 +42,13 @@ def shorter_than(months: int) -> dict[str, str]:
 
 def pack(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gather a series with one ``volume`` per ``period`` into one row."""
+    return pack_in_place(spread(series, keys), keys)
+
+
+def pack_in_place(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same for months that are already partitioned by ``keys``, in the tasks they lie in."""
     months = named(months="sort_array(collect_list(struct(period, volume)))")
-    gathered = spread(series, keys).groupBy(*keys).agg(*months)
+    gathered = series.groupBy(*keys).agg(*months)
     return gathered.selectExpr(*keys, "months.period AS periods", "months.volume AS y")
 
 

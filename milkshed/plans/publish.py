@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from milkshed.operators import accuracy, boosted_trend, features, runs
 from milkshed.operators.boosted_trend import MODELLABLE
-from milkshed.operators.packed import pack, skipped, split_after, unpack, usable
+from milkshed.operators.packed import pack, pack_in_place, skipped, split_after, unpack, usable
 from milkshed.operators.reports import STORED_PREFIX
 from milkshed.operators.series import AREA, MARKET, monthly_volume
 from milkshed.plans.model_store import ModelStore
 from milkshed.plans.together import run_together
-from milkshed.skew import spread, with_group_totals
+from milkshed.skew import with_group_totals
 from milkshed.sources.outputs import Outputs
 from milkshed.sources.scratch import materialize
 from milkshed.sources.text_exports import export_text
@@ -95,10 +95,10 @@ def forecast_and_export(
 def forecast_areas(warehouse: Warehouse, fact: DataFrame, cutoff: date | None = None) -> DataFrame:
     """Forecast every area on its own, with the sum over its market's areas beside each month."""
     outputs = warehouse.outputs("area_forecast")
-    areas = materialize(pack(monthly_volume(fact, AREA, cutoff), AREA))
+    areas = materialize(pack_in_place(monthly_volume(fact, AREA, cutoff), AREA))
     outputs.write("skipped_areas", skipped(areas, AREA, MODELLABLE))
-    models = boosted_trend.fit(spread(usable(areas, MODELLABLE), AREA))
-    ahead = boosted_trend.forecast(models, AREA)
+    to_fit = boosted_trend.in_fit_tasks(usable(areas, MODELLABLE), AREA, areas.count())
+    ahead = boosted_trend.forecast(boosted_trend.fit(to_fit), AREA)
     return with_group_totals(
         ahead.selectExpr(*AREA, "period", "forecast AS forecast_volume"),
         [*MARKET, "period"],

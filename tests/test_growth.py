@@ -185,3 +185,14 @@ def test_more_markets_are_published_in_more_tasks(spark, warehouse, monkeypatch,
     initialise(warehouse)
     run = publish.publish_vintage(warehouse, frame(spark, "monthly_intake", rows), TEST_END)
     assert run.count() == 13 * markets and shuffle_widths(offered[0], capsys)[0] >= markets
+
+
+def test_more_areas_are_fitted_in_more_tasks(spark, warehouse, monkeypatch, capsys):
+    monkeypatch.setattr(boosted_trend, "FITS_PER_TASK", 1)
+    offered, fit = [], boosted_trend.fit
+    monkeypatch.setattr(boosted_trend, "fit", lambda rows: offered.append(rows) or fit(rows))
+    areas = skew.task_count(spark.range(1)) + 4
+    rows = [row for at in range(areas) for row in fact_rows(1, seasonal_volumes(36, at), area=at)]
+    ahead = publish.forecast_areas(warehouse, frame(spark, "monthly_intake", rows))
+    assert tuples(ahead.groupBy("areas").count()) == [(areas, 13 * areas)]
+    assert shuffle_widths(offered[0], capsys)[0] >= areas
