@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from milkshed.functions.dates import monday_of
 from milkshed.functions.sql import named, with_columns
 from milkshed.operators.profiling import DISTINCT_SKETCH_BITS
+from milkshed.skew import in_bounded_tasks
 
 WEEK = ("week_start", "company")
 WEEK_SCHEMA = (
@@ -20,22 +21,39 @@ def rollup(deliveries: DataFrame, strike_days: DataFrame) -> DataFrame:
 
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each dated delivery once, with its ``week_start``. Resent rows are exact copies."""
-    dated = deliveries.where("delivery_date IS NOT NULL")
-    once = dated.select(
+    """Each dated delivery once, with ``week_start`` and ``lot``. Resent rows are exact copies."""
+    dated = deliveries.where("delivery_date IS NOT NULL").select(
         "delivery_id", "company", "producer_id", "delivery_date", "litres"
-    ).distinct()
-    return with_columns(once, week_start=monday_of("delivery_date"))
+    )
+    return in_lots(with_columns(dated, week_start=monday_of("delivery_date"))).distinct()
+
+
+def in_lots(deliveries: DataFrame) -> DataFrame:
+    """Give deliveries their ``lot``, and bring a week's lot together, in tasks of bounded size.
+
+    A lot is a producer, which splits a very large company, or one delivery if that has no producer.
+    Copies share their lot, so they are dropped and producers are counted after this one shuffle.
+    """
+    lots = with_columns(deliveries, lot="coalesce(producer_id, delivery_id)")
+    return in_bounded_tasks(lots, [*WEEK, "lot"])
 
 
 def weekly_totals(distinct: DataFrame, strike_days: DataFrame) -> DataFrame:
-    """The distinct count shuffles by producer first, which also splits a very large company."""
-    weeks = distinct.groupBy(*WEEK).agg(
+    """Add up deliveries that are ``in_lots``; no lot has more than one producer."""
+    lots = distinct.groupBy(*WEEK, "lot").agg(
         *named(
-            total_litres="coalesce(sum(litres), 0)",
+            litres="sum(litres)",
             first_date="min(delivery_date)",
             last_date="max(delivery_date)",
-            producers="count(DISTINCT producer_id)",
+            has_producer="count(producer_id) > 0",
+        )
+    )
+    weeks = lots.groupBy(*WEEK).agg(
+        *named(
+            total_litres="coalesce(sum(litres), 0)",
+            first_date="min(first_date)",
+            last_date="max(last_date)",
+            producers="count_if(has_producer)",
         )
     )
     strike_weeks = strike_days.select(

@@ -37,7 +37,7 @@ def follow_weeks(
         # Weeks are taken from all that arrived, so a stop between the two writes is made good.
         touched = arrived.select(*weekly.WEEK).distinct()
         known = lookup_join(ledger.read_near(arrived), touched, weekly.WEEK, "left_semi")
-        totals.upsert(weekly.weekly_totals(known, strike_days), weekly.WEEK)
+        totals.upsert(weekly.weekly_totals(weekly.in_lots(known), strike_days), weekly.WEEK)
         ledger.compact()
 
     return start(deliveries.drop("remark"), warehouse.stream_checkpoint("weeks"), apply, every)

@@ -1,6 +1,7 @@
 """What one task holds, and what a job moves, as the tables grow."""
 
 import re
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -48,6 +49,19 @@ def large_fact(spark, warehouse):
     spark.conf.unset(stored_table.BUCKET_ROWS[0])
 
 
+@pytest.fixture
+def many_deliveries(tmp_path) -> str:
+    """2,000 rows, a tenth resent. Some lack a producer, and have the id of one as their own."""
+    days = [date(2022, 1, 3) + timedelta(at // 20) for at in range(1800)]
+    rows = [
+        (at, f"C{at % 2}", at % 7 or None, day, at % 11 or None, datetime(2023, 1, 1), None)
+        for at, day in enumerate(days)
+    ]
+    rows[2] = (2, "C0", None, *rows[2][3:])
+    strikes = [(days[300], None)]
+    return write_tables(tmp_path / "deliveries", deliveries=rows + rows[:200], strike_days=strikes)
+
+
 def shuffle_widths(rows, capsys) -> list[int]:
     """The number of partitions of each shuffle, from the scan onwards."""
     rows.explain()
@@ -196,3 +210,9 @@ def test_more_areas_are_fitted_in_more_tasks(spark, warehouse, monkeypatch, caps
     ahead = publish.forecast_areas(warehouse, frame(spark, "monthly_intake", rows))
     assert tuples(ahead.groupBy("areas").count()) == [(areas, 13 * areas)]
     assert shuffle_widths(offered[0], capsys)[0] >= areas
+
+
+def test_more_deliveries_are_rolled_up_in_more_tasks(spark, many_deliveries, small_tasks, capsys):
+    weeks = QUERIES["weekly_rollup"](spark, many_deliveries)
+    assert sorted(shuffle_widths(weeks, capsys)) == [8, 8, 100]
+    assert_same_rows(weeks, run_statement(all_statements()["weekly_rollup"], many_deliveries))
