@@ -12,7 +12,7 @@ from milkshed.estimators import least_squares
 from milkshed.operators import boosted_trend, smoothing
 from milkshed.operators.editions import FACT_KEY, with_merge_action
 from milkshed.operators.packed import estimate
-from milkshed.plans import publish, study
+from milkshed.plans import publish, study, weekly
 from milkshed.plans.setup import initialise
 from milkshed.queries.catalog import all_queries, all_statements
 from milkshed.queries.defaults import TEST_END, TRAIN_END
@@ -216,3 +216,13 @@ def test_more_deliveries_are_rolled_up_in_more_tasks(spark, many_deliveries, sma
     weeks = QUERIES["weekly_rollup"](spark, many_deliveries)
     assert sorted(shuffle_widths(weeks, capsys)) == [8, 8, 100]
     assert_same_rows(weeks, run_statement(all_statements()["weekly_rollup"], many_deliveries))
+
+
+def test_the_weekly_export_rolls_up_in_bounded_tasks(
+    spark, many_deliveries, small_tasks, monkeypatch, capsys
+):
+    name, steps, materialize = "weekly_split_export", [], weekly.materialize
+    monkeypatch.setattr(weekly, "materialize", lambda x: steps.append(x) or materialize(x))
+    exported = QUERIES[name](spark, many_deliveries)
+    assert max(shuffle_widths(steps[0], capsys)) == 100
+    assert_same_rows(exported, run_statement(all_statements()[name], many_deliveries))
