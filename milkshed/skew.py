@@ -7,6 +7,7 @@ their rows, not their bytes, take the same steps at every size, and compute thei
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ KEY_BUCKETS = 16_384
 HOT_FACTOR = 4
 # The 64-bit words of a key filter, which bound what is broadcast however many keys there are.
 FILTER_WORDS = 2**20
+# Sending this many rows to a shuffle takes about the memory of grouping one.
+SEND_FACTOR = 8
+# Every pass reads the files again. Beyond so many, tasks send more rows each and may spill them.
+MOST_PASSES = 16
 
 
 def task_count(frame: DataFrame, work: float = 0, work_per_task: float = 1) -> int:
@@ -43,14 +48,24 @@ def bounded_tasks(scan: DataFrame) -> int:
 
     Adaptive execution merges small partitions, but never splits those of an aggregate or window.
     """
-    name, default = TASK_ROWS
-    return task_count(scan, scan.count(), int(scan.sparkSession.conf.get(name, str(default))))
+    return task_count(scan, scan.count(), _task_rows(scan))
 
 
 def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by ``keys``, so that groups and windows within them need no further shuffle."""
-    rows = rereadable(rows)
-    return rows.repartition(bounded_tasks(rows), *map(F.expr, keys))
+    """Partition by ``keys``, so that groups and windows within them need no further shuffle.
+
+    A task holds all that it sends to a wide shuffle, and Spark splits files by their compressed
+    bytes, never within a row group. So splits of very many rows are read in several passes, each
+    of which sends its own share of the keys.
+    """
+    rows, by = rereadable(rows), [F.expr(key) for key in keys]
+    splits = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    task_rows = _task_rows(rows)
+    passes = min(math.ceil(max(splits, default=0) / (SEND_FACTOR * task_rows)), MOST_PASSES)
+    if passes > 1:
+        share = F.pmod(F.hash(*by), passes)
+        rows = reduce(DataFrame.union, [rows.where(share == at) for at in range(passes)])
+    return rows.repartition(task_count(rows, sum(splits), task_rows), *by)
 
 
 def lookup_join(
@@ -141,6 +156,11 @@ def number_within(
     )
 
 
+def _task_rows(rows: DataFrame) -> int:
+    name, default = TASK_ROWS
+    return int(rows.sparkSession.conf.get(name, str(default)))
+
+
 def _with_group_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inside a struct, null keys match each other in a join as they do in a window."""
     return with_columns(rows, group_key=f"struct({', '.join(keys)})")

@@ -226,3 +226,23 @@ def test_the_weekly_export_rolls_up_in_bounded_tasks(
     exported = QUERIES[name](spark, many_deliveries)
     assert max(shuffle_widths(steps[0], capsys)) == 100
     assert_same_rows(exported, run_statement(all_statements()[name], many_deliveries))
+
+
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        ("weekly_split_export", "many_deliveries"),
+        ("weekly_rollup", "many_deliveries"),
+        ("latest_months", "many_areas"),
+    ],
+)
+def test_no_task_shuffles_all_of_a_full_file(
+    spark, small_tasks, monkeypatch, request, name, tables
+):
+    folder, frames = request.getfixturevalue(tables), type(spark.range(0))
+    sent, repartition = [], frames.repartition
+    monkeypatch.setattr(frames, "repartition", lambda *a: sent.append(a[0]) or repartition(*a))
+    result = QUERIES[name](spark, folder)
+    sizes = [size for _, size in tuples(sent[0].groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 2000 and max(sizes) <= 300
+    assert_same_rows(result, run_statement(all_statements()[name], folder))
