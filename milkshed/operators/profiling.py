@@ -1,5 +1,6 @@
 """Checks on the stored tables, to run before their contents are trusted."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -16,6 +17,9 @@ SHORTEST_SERIES = 36
 DISTINCT_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
 
+# The rows of a table at one time, whole or in distinct parts.
+State = DataFrame | Sequence[DataFrame]
+
 
 def series_status(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count each series' gaps, double loads and null months, and name its first problem."""
@@ -133,19 +137,29 @@ def per_market(rows: DataFrame, **figures: str) -> DataFrame:
 
 
 def before_and_after(
-    before: DataFrame, after: DataFrame, keys: Sequence[str], summed: Sequence[str] = ()
+    before: State, after: State, keys: Sequence[str], summed: Sequence[str] = ()
 ) -> DataFrame:
     return side_by_side({"before": before, "after": after}, keys, summed)
 
 
 def side_by_side(
-    states: Mapping[str, DataFrame], keys: Sequence[str], summed: Sequence[str] = ()
+    states: Mapping[str, State], keys: Sequence[str], summed: Sequence[str] = ()
 ) -> DataFrame:
-    """Row counts, and sums of the ``summed`` columns, of several named states of a table."""
-    tagged = (states[name].selectExpr(*keys, *summed, f"'{name}' AS state") for name in states)
+    """Row counts, and sums of the ``summed`` columns, of several named states of a table.
+
+    A part that several states share is read once, and counts in each of them.
+    """
+    holders = defaultdict(set)
+    for state, rows in states.items():
+        for part in [rows] if isinstance(rows, DataFrame) else rows:
+            holders[part].add(state)
+    tagged = (
+        part.selectExpr(*keys, *summed, *(f"{state in names} AS `in_{state}`" for state in states))
+        for part, names in holders.items()
+    )
     measures = {"rows": "count(*)"} | {column: f"sum({column})" for column in summed}
     figures = {
-        f"{name}_{state}": f"coalesce({measure} FILTER (WHERE state = '{state}'), 0)"
+        f"{name}_{state}": f"coalesce({measure} FILTER (WHERE `in_{state}`), 0)"
         for name, measure in measures.items()
         for state in states
     }

@@ -69,12 +69,13 @@ def repair_periods(
     Returns the row counts per month before and after.
     """
     fact, outputs = warehouse.fact, warehouse.outputs("repair_periods")
-    before, replaced = fact.read(), _months(fact, first, last)
+    before, replaced = fact.state(), _months(fact, first, last)
     offered = _edition_rows(files, cells, lookup, snapshot_date, outputs)
     mark, period = high_water_mark(fact, replaced), F.col("period")
     wanted = offered.where(period.between(first, last) | (period > mark)) if mark else offered
     fact.replace(wanted, replaced)
-    return outputs.write("rows_per_month", before_and_after(before, fact.read(), ["period"]))
+    states = fact.read_states(before, fact.state())
+    return outputs.write("rows_per_month", before_and_after(*states, ["period"]))
 
 
 def reload_periods(

@@ -90,8 +90,9 @@ def repeatable_range_repair(
     merge, states = partial(ingest.merge_revisions, warehouse, cells, lookup), {}
     for name, step in (("repaired", mend), ("merged", merge), ("final", mend)):
         step()
-        states[name] = warehouse.fact.read()
-    return side_by_side(states, ["market_id", "period"], summed=["volume"])
+        states[name] = warehouse.fact.state()
+    stored = dict(zip(states, warehouse.fact.read_states(*states.values())))
+    return side_by_side(stored, ["market_id", "period"], summed=["volume"])
 
 
 def repair_and_republish(

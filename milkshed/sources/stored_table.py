@@ -12,7 +12,7 @@ import json
 import logging
 import math
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -101,6 +101,20 @@ class StoredTable:
         """The current rows of the partitions and buckets that ``rows`` fall in."""
         return self._scan(self._folders_near(rows, self.state()))
 
+    def read_states(self, *states: Commit) -> list[list[DataFrame]]:
+        """The rows of each state in parts. Folders that states share are the same part in each."""
+        holders, groups = defaultdict(list), defaultdict(list)
+        for at, state in enumerate(states):
+            for folder in state.folders:
+                holders[folder].append(at)
+        for folder, held_by in holders.items():
+            groups[tuple(held_by)].append(folder)
+        parts = {held_by: self._scan(folders) for held_by, folders in groups.items()}
+        return [
+            [part for held_by, part in parts.items() if at in held_by] or [self._scan([])]
+            for at in range(len(states))
+        ]
+
     def partitions_between(self, first: date | None, last: date | None) -> set[str]:
         """Of a table partitioned by a date, those in a range; either end may be open."""
         low, high = str(first or date.min), str(last or date.max)
