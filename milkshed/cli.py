@@ -84,15 +84,19 @@ class Command(NamedTuple):
     function: Callable
     readers: Mapping[str, Reader] = {}
 
+    def parameters(self) -> list[inspect.Parameter]:
+        """All but the keyword-only parameters, which are for callers in Python."""
+        parameters = inspect.signature(self.function).parameters.values()
+        return [parameter for parameter in parameters if parameter.kind != parameter.KEYWORD_ONLY]
+
     def options(self) -> list[inspect.Parameter]:
         """The parameters that the user gives; the session and stored tables are supplied."""
         supplied = {"spark", "fact", "forecasts"} - set(self.readers)
-        parameters = inspect.signature(self.function).parameters.values()
-        return [parameter for parameter in parameters if parameter.name not in supplied]
+        return [parameter for parameter in self.parameters() if parameter.name not in supplied]
 
     def run(self, spark: SparkSession, given: Mapping[str, object]):
         readers, values = READERS | dict(self.readers), {}
-        for name in inspect.signature(self.function).parameters:
+        for name in (parameter.name for parameter in self.parameters()):
             if name == "spark":
                 values[name] = spark
             elif name not in given:

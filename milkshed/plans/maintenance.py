repeatable_range_repair: read the edition once for both repairs

Symptom: Each of the two repairs opened the same workbooks, scanned the cells three times and joined volumes to prices again.
Evidence: At ten times sf0.1 the second reading took 9 Spark executions and 44 stages, for rows that the first had already produced.
Fix: read_edition computes the edition's rows once, and repair_periods accepts them as offered. Each repair still commits and counts its months from the stored table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1938 -> 1479 s, shuffle 6.02 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 5.39 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7615 -> 5930 s, shuffle 45.53 -> 38.65 GB, spill 5.35 -> 3.89 GB, read 39.47 -> 33.95 GB, longest task 79 -> 81 s, peak JVM execution memory of a task 625 -> 625 MB; with hot keys, at 1 GB of input CPU 1888 -> 1487 s, shuffle 5.60 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 5.29 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -11,10 +11,13 @@ from milkshed.operators.profiling import before_and_after
 from milkshed.plans.ingest import EDITION_ROWS, high_water_mark, offered_rows, open_edition
 from milkshed.plans.together import run_together
 from milkshed.sources.outputs import Outputs
+from milkshed.sources.scratch import materialize
 from milkshed.sources.stored_table import StoredTable
 from milkshed.sources.warehouse import Warehouse, vintage_partition
 from milkshed.streaming.intake import scores_table, series_table
 
+REPAIR_JOB = "repair_periods"
+
 
 def delete_vintage(warehouse: Warehouse, vintage: str) -> DataFrame:
     """Remove every run with exactly this name; returns row counts per name before and after.
@@ -53,6 +56,18 @@ def delete_periods(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     return before_and_after(before, fact.read(), ["period"])
 
 
+def read_edition(
+    warehouse: Warehouse,
+    files: DataFrame,
+    lookup: DataFrame,
+    snapshot_date: date,
+    cells: DataFrame | None = None,
+) -> DataFrame:
+    """One date's fact rows, computed once for several repairs. Unusable input is named here."""
+    offered = _edition_rows(files, cells, lookup, snapshot_date, warehouse.outputs(REPAIR_JOB))
+    return materialize(offered.select(warehouse.fact.schema.names))
+
+
 def repair_periods(
     warehouse: Warehouse,
     files: DataFrame,
@@ -61,16 +76,20 @@ def repair_periods(
     last: date,
     snapshot_date: date,
     cells: DataFrame | None = None,
+    *,
+    offered: DataFrame | None = None,
 ) -> DataFrame:
     """Put an edition's figures in the place of a date range, whatever later months are stored.
 
     The edition's months after the latest one outside the range are appended too, all in one commit.
     No stored row outside the range is read or changed, so a repair can be repeated at any time.
-    Returns the row counts per month before and after.
+    Returns the row counts per month before and after. From Python, repairs of one edition can
+    share the rows that ``read_edition`` gave as ``offered``; its reports are then not read again.
     """
-    fact, outputs = warehouse.fact, warehouse.outputs("repair_periods")
+    fact, outputs = warehouse.fact, warehouse.outputs(REPAIR_JOB)
     before, replaced = fact.state(), _months(fact, first, last)
-    offered = _edition_rows(files, cells, lookup, snapshot_date, outputs)
+    if offered is None:
+        offered = _edition_rows(files, cells, lookup, snapshot_date, outputs)
     mark, period = high_water_mark(fact, replaced), F.col("period")
     wanted = offered.where(period.between(first, last) | (period > mark)) if mark else offered
     fact.replace(wanted, replaced)

@@ -86,7 +86,10 @@ def repeatable_range_repair(
     warehouse = warehouse_with(spark, data_dir, "monthly_intake")
     files, lookup = landed_reports(spark, data_dir), read_lookup(spark, data_dir)
     dates, cells = (first, last, snapshot_date), read_cells(spark, data_dir)
-    mend = partial(maintenance.repair_periods, warehouse, files, lookup, *dates, cells)
+    offered = maintenance.read_edition(warehouse, files, lookup, snapshot_date, cells)
+    mend = partial(
+        maintenance.repair_periods, warehouse, files, lookup, *dates, cells, offered=offered
+    )
     merge, states = partial(ingest.merge_revisions, warehouse, cells, lookup), {}
     for name, step in (("repaired", mend), ("merged", merge), ("final", mend)):
         step()

@@ -3,10 +3,14 @@
 from collections import Counter
 from datetime import date
 
+from milkshed.cli import JOBS
+from milkshed.operators import report_files, sheets
 from milkshed.operators.profiling import side_by_side
+from milkshed.plans import maintenance
+from milkshed.queries.defaults import REPAIR_FIRST, REPAIR_LAST, SNAPSHOT_DATE
 from milkshed.queries.maintenance import repeatable_range_repair
 from milkshed.sources.outputs import Outputs
-from tests.builders import fact_rows, frame
+from tests.builders import ONE_AREA, edition_files, fact_rows, frame
 from tests.comparison import assert_same_rows
 
 JANUARY, FEBRUARY = date(2010, 1, 1), date(2010, 2, 1)
@@ -30,11 +34,30 @@ def calls_of(monkeypatch, owner, name: str) -> list[tuple]:
 
 def test_a_repeated_repair_reads_nothing_twice_for_its_figures(spark, awkward_dir, monkeypatch):
     written = calls_of(monkeypatch, Outputs, "save")
+    opened = calls_of(monkeypatch, report_files, "open_reports")
+    sent = calls_of(monkeypatch, sheets, "with_both_sheets")
     result = repeatable_range_repair(spark, awkward_dir)
+    assert len(opened) == len(sent) == 1
     counts = [rows for _, name, rows, _ in written if name == "rows_per_month"]
     assert [max(scans_per_file(rows).values()) for rows in (*counts, result)] == [1, 1, 1]
 
 
+def test_repairs_that_share_an_edition_keep_its_nulls_and_repeats(spark, warehouse):
+    may, august = REPAIR_FIRST, date(2023, 8, 1)
+    files = frame(spark, "report_files", edition_files(SNAPSHOT_DATE, may, [5, "", "nd", 8]))
+    lookup = frame(spark, "area_lookup", ONE_AREA * 2)
+    repair = warehouse, files, lookup, REPAIR_FIRST, REPAIR_LAST, SNAPSHOT_DATE
+    offered = maintenance.read_edition(warehouse, files, lookup, SNAPSHOT_DATE)
+    expected = [(may, 5.0), (date(2023, 6, 1), None), (august, 8.0)] * 4
+    for _ in range(2):
+        maintenance.repair_periods(*repair, offered=offered)
+        assert_same_rows(warehouse.fact.read().select("period", "volume"), expected)
+
+
+def test_a_shared_edition_is_no_option_of_the_command():
+    assert "offered" not in [option.name for option in JOBS["repair-periods"].options()]
+
+
 def test_shared_folders_count_in_every_state_that_has_them(spark, warehouse):
     fact, states = warehouse.fact, {"empty": warehouse.fact.state()}
     fact.append(frame(spark, "monthly_intake", fact_rows(1, [5, None]) * 2 + [NO_MARKET, NO_MONTH]))
