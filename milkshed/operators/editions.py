@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milkshed.functions.sql import EARLIER_ROWS, named, over, with_columns
 from milkshed.operators.sheets import EDITION
-from milkshed.skew import lookup_join, sift, with_group_totals
+from milkshed.skew import lookup_join, with_group_totals
 from milkshed.sources.schemas import columns_of
 from milkshed.sources.scratch import rereadable
 
@@ -49,9 +49,11 @@ def newest_figures(rows: DataFrame) -> DataFrame:
 
 
 def with_merge_action(incoming: DataFrame, kept: DataFrame, before: DataFrame) -> DataFrame:
-    """The two parts of a merged fact, labelled as ``replaced``, ``inserted`` or ``kept``."""
+    """The two parts of a merged fact, labelled as ``replaced``, ``inserted`` or ``kept``.
+
+    Of the fact ``before`` the merge, the rows that may have been replaced are enough.
+    """
     key = list(FACT_KEY)
-    stored, _ = sift(before.select(key), incoming, key)
-    replaced = with_columns(stored.distinct(), action="'replaced'")
+    replaced = with_columns(before.select(key).distinct(), action="'replaced'")
     labelled = lookup_join(incoming, replaced, key, "left")
     return with_columns(kept, action="'kept'").unionByName(labelled.fillna("inserted", ["action"]))

@@ -129,9 +129,8 @@ def merge_revisions(warehouse: Warehouse, cells: DataFrame, lookup: DataFrame) -
     # Equal rows count once in a merge, so repeated lookup rows need not multiply them first.
     rows = offered_rows(sheets.sheet_rows(cells), lookup.distinct(), warehouse.outputs("merge"))
     fact = warehouse.fact
-    before = fact.read()
     merged = fact.upsert(editions.newest_figures(rows), editions.FACT_KEY)
-    return editions.with_merge_action(*fact.read_apart(merged), before)
+    return editions.with_merge_action(*fact.read_apart(merged), merged.suspects)
 
 
 def _name_rejected(statuses: DataFrame, outputs: Outputs) -> None:

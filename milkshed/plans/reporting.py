@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from milkshed.operators import reports
-from milkshed.operators.series import priced_series
+from milkshed.operators.series import between, priced_series
 from milkshed.plans.together import run_together, write_together
 from milkshed.sources.scratch import materialize
 from milkshed.sources.text_exports import export_text, read_export
@@ -48,7 +48,9 @@ def _combined_and_errors(
     fact: DataFrame, forecasts: DataFrame, cutoff: date, keys: Sequence[str]
 ) -> dict[str, DataFrame]:
     actuals = materialize(priced_series(fact, keys, cutoff))
+    # Months outside the series have no actual, so their forecasts stay out of the join's shuffle.
+    due = between(forecasts, last=cutoff)
     return {
         "combined": reports.combined_series(actuals, forecasts, keys),
-        "errors": reports.forecast_errors(actuals, forecasts, keys),
+        "errors": reports.forecast_errors(actuals, due, keys),
     }

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from milkshed.functions.sql import with_columns
 from milkshed.skew import lookup_join, sift
 from milkshed.sources.folders import Folder
-from milkshed.sources.scratch import is_scan, scanned_bytes
+from milkshed.sources.scratch import is_scan, materialize, scanned_bytes
 
 # A session setting and its default: the rows of the fullest partition that one bucket should hold.
 BUCKET_ROWS = "spark.milkshed.bucketRows", 10_000_000
@@ -66,6 +66,14 @@ class Commit:
     notes: dict[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Upserted:
+    """The folders of an upsert's new rows. The ``suspects`` include every row that it replaced."""
+
+    folders: list[str]
+    suspects: DataFrame
+
+
 class StoredTable:
     """A table in ``folder``. It reads as empty until its first change creates it."""
 
@@ -174,11 +182,11 @@ class StoredTable:
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
-    ) -> list[str]:
+    ) -> Upserted:
         """Put ``rows`` in the place of every stored row that has one of their keys.
 
         If some keys are to be left without rows, ``replaced`` lists them along with the others.
-        The keys must determine the partition and the bucket. Returns the folders of the new rows.
+        The keys must determine the partition and the bucket.
         """
         state, incoming = self._stage(rows)
         if replaced is None:
@@ -186,19 +194,20 @@ class StoredTable:
             replaced = self._scan(_beside(incoming, touched))
         else:
             touched = self._folders_near(replaced, state)
-        survivors = self._write_without(touched, replaced, keys, state)
+        survivors, suspects = self._write_without(touched, replaced, keys, state)
         self._commit(state, add=incoming + survivors, drop=touched)
-        return incoming
+        return Upserted(incoming, suspects)
 
-    def read_apart(self, folders: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """The current rows in two parts: those of some folders, and all others."""
+    def read_apart(self, upserted: Upserted) -> tuple[DataFrame, DataFrame]:
+        """The current rows in two parts: those that an upsert brought, and all others."""
+        folders = upserted.folders
         return self._scan(folders), self._scan(sorted(set(self.state().folders) - set(folders)))
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose key their partition lacks, and return all that were offered."""
         state, offered = self._stage(rows)
         stored, overlapping = _beside(state.folders, offered), _beside(offered, state.folders)
-        unseen = self._write_without(overlapping, self._scan(stored), keys, state)
+        unseen, _ = self._write_without(overlapping, self._scan(stored), keys, state)
         self._commit(state, add=offered + unseen, drop=overlapping)
         return self._scan(offered)
 
@@ -324,19 +333,21 @@ class StoredTable:
 
     def _write_without(
         self, folders: list[str], others: DataFrame, keys: Sequence[str], state: Commit
-    ) -> list[str]:
+    ) -> tuple[list[str], DataFrame]:
+        """The folders written, and the old rows whose key ``others`` may have."""
         if not folders:
-            return []
+            return [], self._scan([])
         rows, unwanted = self._scan(folders), others.select(*keys).distinct()
+        suspects, cleared = sift(rows, others, keys)
         if scanned_bytes(rows) <= self._bucket_rows():
-            return self._write(lookup_join(rows, unwanted, keys, "left_anti"), state)
+            return self._write(lookup_join(rows, unwanted, keys, "left_anti"), state), suspects
         # A change often touches many partitions but few of their rows, and only those are joined.
-        suspects, cleared = sift(rows, others, keys)
+        suspects = materialize(suspects)
         survivors = lookup_join(suspects, unwanted, keys, "left_anti")
         if len(rows.inputFiles()) > MOST_COPIED_FILES * len(set(map(_place, folders))):
-            return self._write(survivors.union(cleared), state)
+            return self._write(survivors.union(cleared), state), suspects
         _, copied = sift(self._scan_in_small_splits(folders), others, keys)
-        return self._write(survivors, state, copied)
+        return self._write(survivors, state, copied), suspects
 
     def _commit(self, state: Commit, add=(), drop=(), label=None, notes=None) -> None:
         changed = _partitions([*add, *drop])
